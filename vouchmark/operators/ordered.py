@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda v, _: F.sum(v), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over the later rows, 0 for the last."""
+    return replace(sum_before(value), backward=True)
+
+
 def count_before() -> Running:
     """The number of earlier rows."""
     return sum_before(F.lit(1))

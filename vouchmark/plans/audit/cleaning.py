@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.times import to_local_time
@@ -21,9 +21,14 @@ def clean_table(tables: Tables, name: str) -> DataFrame:
     return localize_rows(kept.select(*rows.columns), name)
 
 
-def payment_versions(tables: Tables) -> DataFrame:
-    """The different payment rows, each with its first place in the file and its number of ``copies``."""
-    return dedupe_rows(tables.normalized("paid_transactions").drop(ROW_NUMBER), FILE_ORDER, count_as="copies")
+def payment_versions(payments: DataFrame) -> DataFrame:
+    """The different normalized payment rows, each with its first place in the file and its number of ``copies``."""
+    return dedupe_rows(payments.drop(ROW_NUMBER), FILE_ORDER, count_as="copies")
+
+
+def is_paid() -> Column:
+    """Whether a raw payment row has the status PAID, in any case."""
+    return F.col("transaction_status").rlike(r"\A(?i:paid)\z")
 
 
 def clean_tables(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def clean_tables(spark: SparkSession, source: Source, output_dir: str | None = N
 
 def clean_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Give finance the payments without repeats, each with its UTC and its local time."""
-    return payment_versions(Tables(spark, source)).select(
+    return payment_versions(Tables(spark, source).normalized("paid_transactions")).select(
         F.col(FILE_ORDER).alias("row_no"),
         "transaction_id",
         "transaction_status",

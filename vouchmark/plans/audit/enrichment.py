@@ -13,8 +13,8 @@ from vouchmark.operators.joins import lookup_join
 from vouchmark.plans.audit.cleaning import payment_versions
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.snapshots import latest_leads, latest_members, reward_states
+from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, Tables
-from vouchmark.workspace import concurrently, materialize
 
 # The category of each referral source. A referral from a lead takes the lead's own.
 SOURCE_CATEGORIES = {"User Sign Up": "Online", "Draft Transaction": "Offline"}
@@ -23,10 +23,15 @@ UNKNOWN_CATEGORY = "Unknown"
 
 
 class Lookups:
-    """The six tables that referrals are joined to, reduced and named as in the report. Each is built on demand."""
+    """The six tables that referrals are joined to, reduced and named as in the report. Each is built on demand.
 
-    def __init__(self, tables: Tables) -> None:
+    With ``only_for``, a stored batch of referrals, the large tables are first cut down to the rows that the
+    batch points at. A small batch then costs a scan of them, but no shuffle.
+    """
+
+    def __init__(self, tables: Tables, only_for: DataFrame | None = None) -> None:
         self._tables = tables
+        self._only_for = only_for
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -46,7 +51,7 @@ class Lookups:
 
     @cached_property
     def referrers(self) -> DataFrame:
-        return latest_members(self._tables.normalized("user_logs")).withColumnsRenamed(
+        return latest_members(self._relevant("user_logs", "referrer_id")).withColumnsRenamed(
             {
                 "user_id": "referrer_id",
                 "name": "referrer_name",
@@ -58,11 +63,12 @@ class Lookups:
     @cached_property
     def payments(self) -> DataFrame:
         renames = {"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"}
-        return payment_versions(self._tables).drop("copies").withColumnsRenamed(renames)
+        versions = payment_versions(self._relevant("paid_transactions", "transaction_id"))
+        return versions.drop("copies").withColumnsRenamed(renames)
 
     @cached_property
     def reward_logs(self) -> DataFrame:
-        return reward_states(self._tables.normalized("user_referral_logs")).select(
+        return reward_states(self._relevant("user_referral_logs", "referral_id")).select(
             F.col("user_referral_id").alias("referral_id"),
             F.col("created_at").alias("last_log_at_utc"),
             F.col("latest_created_at").alias("newest_log_at_utc"),
@@ -71,16 +77,16 @@ class Lookups:
 
     @cached_property
     def leads(self) -> DataFrame:
-        return latest_leads(self._tables.normalized("lead_log")).select(
+        return latest_leads(self._relevant("lead_log", "referee_id")).select(
             F.col("lead_id").alias("referee_id"), F.col("source_category").alias("lead_category")
         )
 
-    def stored(self) -> Lookups:
-        """Reduce the large tables once and keep the results, for joining many batches of referrals."""
-        names = ("referrers", "payments", "reward_logs", "leads")
-        reduced = concurrently(self._tables.spark, materialize, [getattr(self, name) for name in names])
-        self.referrers, self.payments, self.reward_logs, self.leads = reduced
-        return self
+    def _relevant(self, name: str, pointer: str) -> DataFrame:
+        rows = self._tables.normalized(name)
+        if self._only_for is None:
+            return rows
+        key = SOURCE_TABLES[name].join_key
+        return lookup_join(rows, self._only_for.select(F.col(pointer).alias(key)).distinct(), key, "left_semi")
 
 
 def join_status(referrals: DataFrame, lookups: Lookups) -> DataFrame:

@@ -64,7 +64,7 @@ def payment_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """List the payment ids that have contradicting rows, and the extra report rows that they cause."""
     tables = Tables(spark, source)
     conflicts = (
-        payment_versions(tables)
+        payment_versions(tables.normalized("paid_transactions"))
         .where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(

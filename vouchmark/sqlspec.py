@@ -1,7 +1,11 @@
 """Plain SQL statements of what the jobs return, used to cross-check them with DuckDB.
 
-Each statement is a file in the ``sql`` folder beside its job. A line ``-- needs: a, b`` names other statements
-that it reads as tables.
+Each statement is a file in the ``sql`` folder beside its job. Its first line can be one of:
+
+``-- needs: a, b``
+    It reads the statements ``a`` and ``b`` as tables.
+``-- rerun: a with t = b, u = c``
+    It is the statement ``a`` with the input tables ``t`` and ``u`` replaced by the statements ``b`` and ``c``.
 """
 
 from __future__ import annotations
@@ -9,23 +13,31 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
+_NEEDS = re.compile(r"-- needs: (.+)")
+_RERUN = re.compile(r"-- rerun: (\w+) with ")
 
 
 def statement(name: str, *more_roots: Path) -> str:
     """The named statement, with everything it needs put in front as common table expressions."""
     roots = (Path(__file__).parent, *more_roots)
-    files = {path.stem: path for root in roots for path in root.rglob("*.sql")}
-    texts: dict[str, str] = {}
+    return _assemble(name, {path.stem: path for root in roots for path in root.rglob("*.sql")}, {})
+
 
+def _assemble(name: str, files: dict[str, Path], texts: dict[str, str]) -> str:
     def gather(wanted: str) -> None:
-        if wanted not in texts:
-            text = files[wanted].read_text(encoding="utf-8")
-            for line in _NEEDS.findall(text):
-                for needed in line.split(","):
-                    gather(needed.strip())
-            texts[wanted] = text
+        if wanted in texts:
+            return
+        text = files[wanted].read_text(encoding="utf-8")
+        if needs := _NEEDS.match(text):
+            for needed in needs[1].split(", "):
+                gather(needed)
+        elif rerun := _RERUN.match(text):
+            stand_ins = dict(re.findall(r"(\w+) = (\w+)", text))
+            for needed in stand_ins.values():
+                gather(needed)
+            text = _assemble(rerun[1], files, {table: f"FROM {other}\n" for table, other in stand_ins.items()})
+        texts[wanted] = text
 
     gather(name)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM {name}\n"
