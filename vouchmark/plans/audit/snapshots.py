@@ -1,4 +1,4 @@
-"""The three history logs, each reduced to one row per key."""
+"""The history logs, each reduced to one row per key."""
 
 from __future__ import annotations
 
@@ -42,6 +42,12 @@ def referrer_clubs(tables: Tables) -> DataFrame:
     return latest_members(tables.parsed("user_logs")).select(F.col("user_id").alias("referrer_id"), "homeclub")
 
 
+def review_labels(tables: Tables) -> DataFrame:
+    """Each checked referral's ``label``: the staff's last decided verdict on whether it is fraud."""
+    verdicts = latest_per_key(tables.raw("referral_reviews"), "referral_id", F.col("id"), ["is_fraud"])
+    return verdicts.withColumnRenamed("is_fraud", "label")
+
+
 def member_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the member history to one current record per member, as the audit sees it."""
     return latest_members(Tables(spark, source).normalized("user_logs"))

@@ -19,6 +19,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def size(self) -> int:
+        """The bytes in all the files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names of the entries in the folder; none if it doesn't exist."""
         return sorted(path.getName() for path in self._matches("*"))

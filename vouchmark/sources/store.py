@@ -20,7 +20,11 @@ _BATCH = "_batch"
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches. Every ``compact_every`` batches are folded into one."""
+    """A table whose rows are those of all its batches.
+
+    After every ``compact_every`` batches they are folded into one, provided that the table has grown by a
+    quarter since it last was. That keeps the rewriting to a fixed multiple of what was added.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 50) -> None:
         self._spark = spark
@@ -38,7 +42,7 @@ class AppendTable:
         if label in self.labels():
             return False
         self._write(label, rows)
-        if len(self._live_batches()) > self._compact_every:
+        if self._compaction_is_due():
             self.compact()
         return True
 
@@ -55,6 +59,13 @@ class AppendTable:
         if len(self._live_batches()) > 1:
             self._write(_COMPACTED, self.read())
 
+    def _compaction_is_due(self) -> bool:
+        batches = self._live_batches()
+        if len(batches) % self._compact_every:
+            return False
+        base, *added = (Location(self._spark, f"{self._folder}/{name}").size() for name in batches)
+        return 4 * sum(added) >= base
+
     def _write(self, label: str, rows: DataFrame) -> None:
         number = 1 + max((int(name.partition("-")[0]) for name in self._location.children()), default=0)
         numbered = rows.withColumn(_BATCH, F.lit(number))
