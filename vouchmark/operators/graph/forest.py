@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
-from vouchmark.workspace import LoopState
+from vouchmark.workspace import ScratchTable
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
     """``node, parent, root, depth`` for every node, roots included. Chains that never end have no root or depth."""
-    state, is_open = LoopState(), ~F.col("ended")
+    state, is_open = ScratchTable(), ~F.col("ended")
     start = _with_roots(parents).select(
         "node",
         "parent",
@@ -46,7 +46,7 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
     With a reach of k, ``size`` counts the nodes less than k levels below a node, itself included, and ``top`` is
     its ancestor k levels up. Handing ``size`` to ``top`` doubles the reach without listing any ancestor pairs.
     """
-    state, has_top = LoopState(), F.isnotnull("top")
+    state, has_top = ScratchTable(), F.isnotnull("top")
     start = _with_roots(parents).select(
         "node",
         "children",

@@ -9,7 +9,7 @@ from vouchmark.functions.csv_fields import TYPE_PATTERNS, present_value, split_f
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.sinks import publish_parquet
-from vouchmark.sources.tables import Source, Tables
+from vouchmark.sources.tables import FILE_ORDER, Source, Tables
 from vouchmark.workspace import concurrently, output_folder
 
 
@@ -25,6 +25,12 @@ def csv_load_audit(spark: SparkSession, source: str, output_dir: str | None = No
     return load.audit()
 
 
+def csv_referrals(spark: SparkSession, source: str) -> DataFrame:
+    """List the referral rows that a folder of CSV exports yields, each with its file and line number."""
+    rows = CsvLoad.from_folder(spark, source).accepted("user_referrals")
+    return rows.select(f"{FILE_ORDER}.*", *SOURCE_TABLES["user_referrals"].exported_columns)
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all the values of each column, from ``file_name, line_no, line_text``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.times import month_label
@@ -12,7 +12,7 @@ from vouchmark.plans.audit.report import ROW_ID, build_report
 from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import output_folder
+from vouchmark.workspace import materialize, new_folder, output_folder
 
 MONTH = "referral_month"
 UNKNOWN_MONTH = "unknown"
@@ -31,7 +31,7 @@ def publish_months(report: DataFrame, folder: str, months: Sequence[str] | None
     afterwards, so a stop leaves it either complete or due to be written again. Other months aren't touched.
     """
     spark = report.sparkSession
-    rows = report.withColumn(MONTH, F.coalesce(month_label(F.col("referral_at")), F.lit(UNKNOWN_MONTH)))
+    rows = report.withColumn(MONTH, _month())
     if months is not None:
         rows = rows.where(F.col(MONTH).isin(list(months)))
     if not redo:
@@ -77,3 +77,21 @@ def report_monthly_backfill(
     folder = f"{output_folder(spark, output_dir)}/report_by_month"
     publish_months(build_report(Tables(spark, source)), folder, months, redo)
     return measure_months(spark, folder)
+
+
+def backfill_rehearsal(spark: SparkSession, source: Source) -> DataFrame:
+    """Rehearse recovery on the shared storage: stop a backfill early, resume it, redo one month, and measure.
+
+    The result equals that of an undisturbed backfill if the storage swaps folders the way the backfill needs.
+    """
+    folder = new_folder(spark, "rehearsal")
+    report = materialize(build_report(Tables(spark, source)))
+    first, last = report.agg(F.min(_month()), F.max(_month())).first()
+    publish_months(report, folder, [first])
+    publish_months(report, folder)
+    publish_months(report, folder, [last], redo=True)
+    return measure_months(spark, folder)
+
+
+def _month() -> Column:
+    return F.coalesce(month_label(F.col("referral_at")), F.lit(UNKNOWN_MONTH))

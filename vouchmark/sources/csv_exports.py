@@ -14,7 +14,7 @@ from vouchmark.functions.numbers import is_true, total
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, UnkeyedTables
-from vouchmark.workspace import materialize
+from vouchmark.workspace import ScratchTable
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -34,14 +34,23 @@ class CsvLoad:
 
     def __init__(self, lines: DataFrame) -> None:
         """Judge the result of ``located_lines``, which must come straight from the file scan."""
-        parsed = materialize(_parse(lines))
-        splits = materialize(_describe_splits(parsed))
+        self._scratch = ScratchTable(), ScratchTable()
+        parsed, _ = self._scratch[0].save(_parse(lines))
+        splits, _ = self._scratch[1].save(_describe_splits(parsed))
         line_no = F.col("scan_place") + F.col("line_shift")
         outcome = F.when(F.col("header_ok"), F.col("outcome")).otherwise("bad_header")
         self._lines = parsed.join(splits, _SPLIT).withColumns(
             {"line_no": line_no, "outcome": F.when((line_no > 1) & F.col("outcome").isNotNull(), outcome)}
         )
 
+    def __enter__(self) -> CsvLoad:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        """Remove the load's scratch tables, which a long-running stream would otherwise pile up."""
+        for table in self._scratch:
+            table.clear()
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> CsvLoad:
         """Load every file under a folder."""

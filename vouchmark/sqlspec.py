@@ -17,10 +17,14 @@ _NEEDS = re.compile(r"-- needs: (.+)")
 _RERUN = re.compile(r"-- rerun: (\w+) with ")
 
 
+def statement_files(*more_roots: Path) -> dict[str, Path]:
+    """The statements of the library, and of any further folders, by name."""
+    return {path.stem: path for root in (Path(__file__).parent, *more_roots) for path in root.rglob("*.sql")}
+
+
 def statement(name: str, *more_roots: Path) -> str:
     """The named statement, with everything it needs put in front as common table expressions."""
-    roots = (Path(__file__).parent, *more_roots)
-    return _assemble(name, {path.stem: path for root in roots for path in root.rglob("*.sql")}, {})
+    return _assemble(name, statement_files(*more_roots), {})
 
 
 def _assemble(name: str, files: dict[str, Path], texts: dict[str, str]) -> str:

@@ -52,27 +52,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows that meet ``where`` (default: all) during the write."""
-    return LoopState().save(rows, where)
+    return ScratchTable().save(rows, where)
 
 
-class LoopState:
-    """The state of an iterative job. Each save writes a new table and removes the one it replaces."""
+class ScratchTable:
+    """A table that is soon out of date, such as a loop's state. Each save removes the one that it replaces."""
 
     def __init__(self) -> None:
         self._written: Location | None = None
 
     def save(self, rows: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
-        """Store the next state; return it with the number of its rows that meet ``count_where``."""
+        """Store the rows; return them with the number that meet ``count_where``."""
         spark = rows.sparkSession
         folder = new_folder(spark, "scratch")
         seen = Observation()
         tally = F.count("*") if count_where is None else F.count_if(count_where)
         stored = _write_and_read(rows.observe(seen, tally.alias("rows")), folder)
-        if self._written is not None:
-            self._written.remove()
+        self.clear()
         self._written = Location(spark, folder)
         return stored, seen.get["rows"]
 
+    def clear(self) -> None:
+        """Remove what this object last saved."""
+        if self._written is not None:
+            self._written.remove()
+            self._written = None
+
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle."""
