@@ -40,4 +40,5 @@ def heavy_values(rows: DataFrame, min_share: float) -> DataFrame:
         union_all(map(summarize, rows.columns))
         .select("column_name", "filled_rows", F.inline("frequent").alias("value", "approx_rows"))
         .where(F.col("approx_rows") >= threshold * F.col("filled_rows"))
+        .select("column_name", "value", "filled_rows", "approx_rows")
     )

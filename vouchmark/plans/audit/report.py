@@ -13,7 +13,7 @@ from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.sinks import publish_csv, publish_parquet
-from vouchmark.sources.tables import FILE_ORDER, Source, Tables
+from vouchmark.sources.tables import FILE_ORDER, Source, SourceError, Tables
 from vouchmark.workspace import output_folder
 
 ROW_ID = "referral_details_id"
@@ -113,10 +113,13 @@ def referral_report_from_csv(
 ) -> DataFrame:
     """Run the audit from files to file: a folder of raw CSV exports in, the CSV report out.
 
-    Lines that can't be loaded are kept in ``rejected_lines`` with their file, place and reason.
+    Lines that can't be loaded are kept in ``rejected_lines`` with their file, place and reason. A ``strict`` run
+    stops at such a line, as it does at an unreadable time or unknown zone.
     """
     folder = output_folder(spark, output_dir)
     load = CsvLoad.from_folder(spark, source)
+    if strict and (line := load.rejected().first()):
+        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
     report = _publish_report(load.tables(), folder, strict, options)
     publish_parquet(load.rejected(), f"{folder}/rejected_lines")
     return report

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.plans.insights.referrers import scorecards
@@ -24,30 +24,37 @@ def referrer_segments(spark: SparkSession, source: Source, segments: int = 5, st
         "invalid_z": F.col("invalid_rate"),
         "reward_z": F.log1p("reward_days"),
     }
-    raw, count = materialize_counted(scorecards(Tables(spark, source)).withColumns(measures).select("referrer_id", *measures))
+    cards = scorecards(Tables(spark, source))
+    referrers, count = materialize_counted(cards.withColumns(measures).select("referrer_id", *measures))
     if not count:
-        return raw.withColumn("segment", F.lit(0))
-    moments = raw.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
-    points = raw.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, moments)}
-    )
+        return referrers.withColumn("segment", F.lit(0))
+    standardized = _z_scores(referrers, list(measures))
+    # The patterns are laid out by the exact measures: a z-score's last digit depends on the order of a sum.
+    patterns = weighted_patterns(referrers, list(measures))
+    points = patterns.select(array_to_vector(F.array(*standardized.values())).alias("features"), "weight")
     distances = [
         F.struct(sum((F.col(name) - at) ** 2 for name, at in zip(measures, centre)), F.lit(segment).alias("segment"))
-        for segment, centre in enumerate(_best_centres(points, list(measures), segments, starts))
+        for segment, centre in enumerate(_best_centres(points, segments, starts))
     ]
-    return points.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    return referrers.withColumns(standardized).withColumn("segment", F.array_min(F.array(*distances))["segment"])
 
 
-def _best_centres(points: DataFrame, columns: list[str], segments: int, starts: int) -> list[list[float]]:
+def _z_scores(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
+    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    return {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(columns, moments)
+    }
+
+
+def _best_centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
     """The centres of the tightest of several runs, since one run of k-means can settle on a poor optimum."""
-    features = array_to_vector(F.array(*columns)).alias("features")
-    patterns = weighted_patterns(points, columns).select(features, "weight").persist()
 
     def run(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(patterns)
+        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(points)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
+    points.persist()
     try:
         return min(concurrently(points.sparkSession, run, range(starts)))[1]
     finally:
-        patterns.unpersist()
+        points.unpersist()
