@@ -81,8 +81,16 @@ def test_repeated_keys_multiply_rows_and_repeated_rows_keep_their_first_place(sp
     ]
 
 
+def test_a_missing_table_stops_the_run(spark, tmp_path):
+    files = {f"{name}/1.csv": [header] for name, header in HEADERS.items() if name != "user_logs"}
+    with pytest.raises(SourceError, match="missing: user_logs"):
+        referral_report_from_csv(spark, write_files(tmp_path, files))
+
+
 def test_a_strict_run_stops_at_a_rejected_line(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"user_referrals.csv": [HEADERS["user_referrals"], "too,short"]})
+    files = {f"{name}.csv": [header] for name, header in HEADERS.items()}
+    files["user_referrals.csv"].append("too,short")
+    folder = write_files(tmp_path / "in", files)
     with pytest.raises(SourceError, match="bad_shape in user_referrals.csv, line 2"):
         referral_report_from_csv(spark, folder, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()

@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import configured, frame
-from vouchmark.operators.joins import flag_matches, lookup_join
+from vouchmark.operators.joins import crowded_keys, fan_out_join, flag_matches, lookup_join
 
 # Thresholds scaled down so that a hundred thousand rows behave like a large table.
 AS_IF_LARGE = {
@@ -45,7 +46,24 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         assert largest_task_share(lookup_join(rows, lookup, "key").withColumn("id", used)) < 0.1
 
 
-def test_rows_without_a_key_are_spread_even_without_adaptive_execution(spark):
-    joined = lookup_join(a_third_with(spark, None), aggregated_lookup(spark), "key", spread_by="id")
+@pytest.mark.parametrize("key, crowded", [(None, []), (7, [7])])
+def test_null_and_crowded_keys_are_spread_even_without_adaptive_execution(spark, key, crowded):
+    joined = lookup_join(a_third_with(spark, key), aggregated_lookup(spark), "key", spread_by="id", crowded=crowded)
     with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
         assert largest_task_share(joined.withColumn("id", F.col("id") + F.zeroifnull("found"))) < 0.1
+
+
+def test_a_key_that_crowds_the_lookup_is_found_and_dealt_out(spark):
+    lookup = spark.range(900_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
+    rows = spark.range(-1, 5000).select(F.col("id").alias("key"), F.col("id").alias("row"))
+    assert crowded_keys(lookup, "key") == [-1]
+    with configured(spark, AS_IF_LARGE):
+        assert largest_task_share(fan_out_join(rows, lookup, "key", "row", crowded=[], crowded_in_lookup=[-1])) < 0.1
+
+
+def test_dealing_a_key_out_changes_no_result(spark):
+    rows = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "orphan")], "id bigint, key string")
+    lookup = frame(spark, [("a", "x"), ("a", None), ("b", "y"), (None, "z")], "key string, found string")
+    expected = lookup_join(rows, lookup, "key").collect()
+    for crowded, crowded_in_lookup in (["a", "orphan"], []), ([], ["a"]), (["a", "b"], ["a"]):
+        assert_same_rows(fan_out_join(rows, lookup, "key", "id", crowded, crowded_in_lookup).collect(), expected)

@@ -49,7 +49,7 @@ def test_a_scan_bridges_slices_that_a_filter_emptied(spark):
 
 def test_a_hot_group_is_cut_into_even_slices(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
-    sizes = ordered.SlicedOrder(["key"], ["id"]).slice(rows, slices=30).groupBy("_slice").count()
+    sizes = ordered.SlicedOrder(["key"], ["id"]).slice(rows, slices=30).groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 60_000 / 30
 
 

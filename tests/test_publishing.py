@@ -9,6 +9,9 @@ import pytest
 from tests.rows import log_entry, member, payment, referral, write_table, write_tables
 from vouchmark.cli import main
 from vouchmark.plans.audit.cleaning import clean_tables
+from vouchmark.plans.audit.explain import verdict_policy_comparison
+from vouchmark.plans.insights.dashboard import report_summary
+from vouchmark.plans.quality.consistency import join_coverage
 from vouchmark.plans.quality.faults import source_value_quarantine
 from vouchmark.plans.quality.profiles import table_profiles
 from vouchmark.sources.schemas import SOURCE_TABLES
@@ -24,6 +27,15 @@ def test_each_table_gets_one_profile_even_when_empty(spark, tmp_path):
     assert lines[:2] == ["column_name,position,data_type,null_count,distinct_count", "id,1,bigint,0,0"]
 
 
+@pytest.mark.parametrize(
+    "job, rows", [(clean_tables, 7), (join_coverage, 6), (verdict_policy_comparison, 5), (report_summary, 1)]
+)
+def test_a_result_with_fixed_rows_keeps_them_when_the_tables_are_empty(spark, tmp_path, job, rows):
+    found = job(spark, write_tables(tmp_path, user_referral_statuses=[], referral_rewards=[])).collect()
+    assert len(found) == rows
+    assert not any(measure for row in found for measure in row[1:])
+
+
 def test_clean_copies_are_stored_with_local_typed_times(spark, tmp_path):
     payments = [payment(), payment(transaction_status="paid")]
     clean_tables(spark, write_tables(tmp_path / "in", paid_transactions=payments), str(tmp_path))

@@ -7,7 +7,6 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import FAILED, NO_DAYS, PENDING, TOWEL, log_entry, member, payment, referral, write_tables
 from vouchmark import sqlspec
-from vouchmark.plans.audit.enrichment import Lookups
 from vouchmark.plans.audit.options import AuditOptions
 from vouchmark.plans.audit.report import REPORT_COLUMNS, audit, build_report, data_dictionary, referral_report
 from vouchmark.plans.audit.snapshots import member_snapshot
@@ -60,7 +59,7 @@ def cases_dir(tmp_path_factory):
 
 def audited(spark, folder, **options):
     tables = Tables(spark, folder)
-    rows = audit(tables.deduplicated("user_referrals"), Lookups(tables), AuditOptions(**options)).collect()
+    rows = audit(tables.deduplicated("user_referrals"), tables, AuditOptions(**options)).collect()
     return {row.referral_id: row for row in rows}
 
 

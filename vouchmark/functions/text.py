@@ -13,10 +13,12 @@ _APOSTROPHE = r"\u02BC"
 def title_case(text: Column | str) -> Column:
     """Capitalize each run of cased letters: ``o'zel 3ka`` becomes ``O'Zel 3Ka``.
 
-    ``initcap`` starts a word only after a space, so one is put before every run and taken out again.
+    ``initcap`` starts a word only after a space. That is enough for plain letters and spaces; in other text a
+    space is put before every run and taken out again.
     """
     spaced = F.regexp_replace(text, f"{_CASED}+|{_APOSTROPHE}", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|{_APOSTROPHE})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|{_APOSTROPHE})", "")
+    return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), by_runs).otherwise(F.initcap(text))
 
 
 def comparable_name(name: Column | str) -> Column:

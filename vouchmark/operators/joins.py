@@ -6,9 +6,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is crowded from about this many rows on. A table below the size can't hold enough of them to matter.
+CROWDED_ROWS = 25_000
+_SMALL_TABLE_BYTES = 8 * 2**20
+# These two bound the copies that salting adds to a lookup. Keys beyond them are joined the ordinary way.
+_MAX_CROWDED_KEYS = 25
+_MAX_PARTS = 8_192
+
 
 def lookup_join(
     rows: DataFrame,
@@ -16,30 +23,68 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str | None = None,
+    crowded: Sequence = (),
 ) -> DataFrame:
     """Add a lookup's columns to the rows with the same key. Null keys match nothing.
 
-    Both sides also join on a *lane*, which is the key's hash. It changes no result and does two things:
+    Both sides also join on a *lane*, normally the key's hash. It changes no result, only where the work is done:
 
     * Rows without a key take their lane from ``spread_by``, so they don't gather in one partition.
-    * A lookup that was just aggregated by the key is shuffled anew. Adaptive execution splits a hot key only
-      when both sides come straight from a shuffle, and would otherwise leave it in one task.
+    * Rows whose first key column has one of the ``crowded`` values are salted: ``spread_by`` deals them out over
+      many lanes, and each lane gets a copy of their lookup rows.
+    * A lookup that was just aggregated by the key is shuffled anew. That lets adaptive execution split any other
+      hot key, which it does only when both sides come straight from a shuffle.
 
     Spark broadcasts the lookup when it measures it to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    partners = {key: f"_lookup_{key}" for key in keys}
-    lane = F.xxhash64(*keys)
+    lane = lookup_lane = F.xxhash64(*keys)
     if spread_by:
         lane = F.when(reduce(or_, map(F.isnull, keys)), F.xxhash64(spread_by)).otherwise(lane)
-    equal = [F.col(key) == F.col(partner) for key, partner in partners.items()]
-    condition = reduce(and_, equal, lane == F.xxhash64(*partners.values()))
-    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop(*partners.values())
+    if crowded:
+        parts = _parts(rows, keys[0], crowded)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        lane, lookup_lane = F.xxhash64(lane, F.pmod(F.hash(spread_by), parts)), F.xxhash64(lookup_lane, "_salt")
+    lookup = lookup.withColumn("_lane", lookup_lane).drop("_salt")
+    partners = {key: f"_lookup_{key}" for key in keys}
+    condition = reduce(and_, (F.col(key) == F.col(partners[key]) for key in keys), lane == F.col("_lane"))
+    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop("_lane", *partners.values())
 
 
-def flag_matches(
-    rows: DataFrame, known: DataFrame, flag: str, spread_by: str | None = None
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: Sequence, crowded_in_lookup: Sequence
 ) -> DataFrame:
+    """A left ``lookup_join`` for a lookup that can itself have very many rows per key.
+
+    Adaptive execution can't split the right side of a left join. So the lookup's rows with a key in
+    ``crowded_in_lookup``, all of which must occur there, are dealt into parts that different tasks join.
+    """
+    if not crowded_in_lookup:
+        return lookup_join(rows, lookup, key, spread_by=spread_by, crowded=crowded)
+    parts = _parts(rows, key, crowded_in_lookup)
+    dealt = lookup.withColumns({"_part": F.pmod(F.hash(*lookup.columns), parts), "_found": F.lit(True)})
+    copies = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = lookup_join(copies, dealt, [key, "_part"], spread_by=spread_by, crowded=crowded)
+    return joined.where(F.isnotnull("_found") | (parts == 1)).drop("_part", "_found")
+
+
+def flag_matches(rows: DataFrame, known: DataFrame, flag: str, spread_by: str | None = None) -> DataFrame:
     """Add ``flag``: whether the row's values in the columns of ``known`` occur there. It is never null."""
     lookup = known.dropna().distinct().withColumn(flag, F.lit(True))
     return lookup_join(rows, lookup, known.columns, spread_by=spread_by).withColumn(flag, F.isnotnull(flag))
+
+
+def crowded_keys(table: DataFrame, key: str) -> list:
+    """The most crowded values of a stored table's column, from one scan of it and a count of a thin sample."""
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < _SMALL_TABLE_BYTES:
+        return []
+    sightings = 25
+    counts = table.select(key).dropna().sample(fraction=sightings / CROWDED_ROWS, seed=0).groupBy(key).count()
+    busiest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
+    return [row[key] for row in busiest.collect()]
+
+
+def _parts(rows: DataFrame, key: str, crowded: Sequence) -> Column:
+    """Into how many parts a row's key is split: several per partition, so that hashing spreads them evenly."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.col(key).isin(list(crowded)), min(4 * partitions, _MAX_PARTS)).otherwise(1)

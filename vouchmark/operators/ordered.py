@@ -1,9 +1,9 @@
 """Running totals, ranks and neighbours in groups of any size.
 
-A window puts a whole group in one task. Here the sorted rows are cut into *slices* of about equal size, at
-cut points drawn from a sample, so a hot group spans many slices and small groups share one. Windows run
-inside a slice. What a group carries from one slice into the next is worked out from per-slice totals, of
-which there are at most two per slice, and is then merged in. The result is exact wherever the cuts fall.
+A window puts a whole group in one task. Here the sorted rows are cut into *slices* of bounded size, at
+points drawn from a sample, so a hot group falls into many slices and most small groups stay whole. Windows run
+inside a slice. What a group carries from one slice into the next is worked out from the totals of its slices,
+of which there are at most two per cut, and is then merged in. The result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -85,16 +85,22 @@ class SlicedOrder:
         self._order = list(order)
 
     def slice(self, rows: DataFrame, slices: int | None = None) -> DataFrame:
-        """Store the rows and give each its slice. By default the number of slices follows the row count."""
+        """Store the rows and give each its slice. By default the number of cuts follows the row count."""
         stored, row_count = materialize_counted(rows)
-        slices = min(slices or _slice_count(stored, row_count), MAX_SLICES)
         position = F.struct(*self._keys, *self._order)
-        cuts, cut_count = _sample_cuts(stored.select(position.alias("position")), row_count, slices)
-
-        sliced = stored.withColumn(_SLICE, _cuts_below(position, cuts, cut_count))
-        around = [F.get(cuts, F.col(_SLICE) - 1), F.get(cuts, F.col(_SLICE))]
-        below, above = (self._in_group_of(cut) for cut in around)
-        return sliced.withColumn(_SPLIT, below | above)
+        group = "xxhash64(0" + "".join(f", `{key}`" for key in self._keys) + ")"
+        places = stored.select(F.struct(position.alias("position"), F.expr(group).alias("group")).alias("place"))
+        found = _sample_cuts(places, row_count, min(slices or _slice_count(stored, row_count), MAX_SLICES))
+
+        cuts = F.sort_array(F.from_json(F.lit(found.positions), ArrayType(places.schema[0].dataType[0].dataType)))
+        is_cut = F.expr(f"{group} IN ({', '.join(map(str, set(found.groups)))})") if found.groups else F.lit(False)
+        sliced = stored.withColumns({_SPLIT: is_cut, _SLICE: F.lit(0)})
+        # A binary search for the number of cuts before the row, with one projection per bit of the answer.
+        for bit in reversed(range(len(found.groups).bit_length())):
+            further = F.col(_SLICE) + 2**bit
+            is_beyond = F.col(_SPLIT) & (F.get(cuts, further - 1) < position)
+            sliced = sliced.withColumn(_SLICE, F.when(is_beyond, further).otherwise(F.col(_SLICE)))
+        return sliced
 
     def scan(self, sliced: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure to rows that came from ``slice``."""
@@ -108,7 +114,7 @@ class SlicedOrder:
             name: measure.merge(F.col(f"_carried_{name}"), F.col(f"_inside_{name}"))
             for name, measure in measures.items()
         }
-        # At most two groups cross the ends of a slice, which bounds this side by twice the number of slices.
+        # Only groups with a cut are here, each with one row more than it has cuts, and MAX_SLICES bounds the cuts.
         carried = F.broadcast(self._carried(sliced, measures))
         joined = sliced.withColumns(inside).join(carried, self._part() == F.col("_part"), "left")
         return joined.withColumns(merged).drop(*inside, *carried.columns)
@@ -117,8 +123,11 @@ class SlicedOrder:
         order = F.struct(*self._order)
         totals = (
             sliced.where(F.col(_SPLIT))
-            .groupBy(*self._keys, _SLICE, _SPLIT)
-            .agg(*(measure.total(measure.value, order).alias(f"_total_{name}") for name, measure in measures.items()))
+            .groupBy(*self._keys, _SLICE)
+            .agg(
+                F.max(_SPLIT).alias(_SPLIT),
+                *(measure.total(measure.value, order).alias(f"_total_{name}") for name, measure in measures.items()),
+            )
         )
         carried = (
             measure.fold(F.col(f"_total_{name}"))
@@ -131,12 +140,6 @@ class SlicedOrder:
     def _part(self) -> Column:
         return F.struct(*self._keys, _SLICE)
 
-    def _in_group_of(self, cut: Column) -> Column:
-        same = cut.isNotNull()
-        for key in self._keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
-
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
     """Add running measures to the rows, in a single scan."""
@@ -166,24 +169,16 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
     return max(2, min(wanted, row_count // MIN_SLICE_ROWS), math.ceil(row_count / MAX_SLICE_ROWS))
 
 
-def _sample_cuts(positions: DataFrame, row_count: int, slices: int) -> tuple[Column, int]:
-    """Sorted cut points as an array constant, and their number. The sample's size depends only on ``slices``."""
+def _sample_cuts(places: DataFrame, row_count: int, slices: int) -> Row:
+    """The ``positions`` of the cuts, as JSON, and the hashes of their ``groups``.
+
+    The size of the sample depends on the number of slices alone, so it is bounded however large the table is.
+    """
     sample_size = min(row_count, slices * _SAMPLES_PER_SLICE)
     stride = max(1, sample_size // slices)
-    sample = positions.sample(fraction=sample_size / max(row_count, 1), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % stride == 0)
-    text, cut_count = sample.agg(cuts.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType))), cut_count
-
-
-def _cuts_below(position: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: the number of cuts that sort before ``position``."""
-    strides = F.lit([2**bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) < position, found + stride).otherwise(found),
-    )
+    sample = places.sample(fraction=sample_size / max(row_count, 1), seed=0)
+    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, at: (at + 1) % stride == 0)
+    return sample.agg(F.to_json(cuts["position"]).alias("positions"), cuts["group"].alias("groups")).first()
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:

@@ -39,6 +39,12 @@ def any_true(flag: Column | str) -> Column:
     return F.coalesce(F.bool_or(flag), F.lit(False))
 
 
+def shared_keys(rows: DataFrame, key: str, between: str) -> DataFrame:
+    """The keys that occur with more than one value of ``between``, found without a distinct count's extra shuffle."""
+    fingerprint = F.xxhash64(between)
+    return rows.groupBy(key).agg((F.min(fingerprint) < F.max(fingerprint)).alias("shared")).where("shared").select(key)
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Column, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key. Each column takes its own last non-null value, so a result can mix rows."""
     latest = [last_present(F.col(name), order).alias(name) for name in columns]

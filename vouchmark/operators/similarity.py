@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.reduce import shared_keys
 from vouchmark.operators.reshape import as_rows
 from vouchmark.workspace import materialize
 
@@ -56,17 +58,32 @@ def one_edit_links(rows: DataFrame, scope: str, text: str) -> DataFrame:
 def _shared_stems(rows: DataFrame, scope: str, text: str) -> DataFrame:
     """The stems that several texts of a scope have, each with those texts and the deleted ``position``."""
     whole, position = F.col(text), F.col("position")
-    texts = materialize(rows.select(scope, text).dropna().distinct().withColumn("text_id", _digest(scope, whole)))
+    texts = materialize(_sharing_a_half(rows, scope, text).withColumn("text_id", _digest(scope, whole)))
     shortened = F.when(position == _WHOLE, whole).otherwise(F.overlay(whole, F.lit(""), position, 1))
     stems = texts.withColumn("position", F.explode(F.sequence(F.lit(_WHOLE), F.length(text)))).select(
         "text_id", "position", _digest(scope, shortened).alias("stem")
     )
-    # Deleting any letter of a run gives the same stem, so a stem counts as shared only between different texts.
-    text_key = F.col("text_id.high")
-    shared = stems.groupBy("stem").agg((F.min(text_key) < F.max(text_key)).alias("shared")).where("shared")
+    shared = shared_keys(stems, "stem", "text_id")
     return materialize(stems.join(shared, "stem", "left_semi").join(texts, "text_id").drop("text_id"))
 
 
+def _sharing_a_half(rows: DataFrame, scope: str, text: str) -> DataFrame:
+    """The distinct texts that can have a neighbour at all, found with four keys each instead of one per character.
+
+    One edit leaves either the first or the last half of the shorter text untouched. Every text offers its two
+    halves both as the shorter and as the longer of a pair, so this loses no pair.
+    """
+    length = F.length(text)
+    halves = [
+        F.xxhash64(scope, shorter, F.lit(side), end(text, F.floor(shorter / 2).cast("int")))
+        for shorter in (length, length - 1)
+        for side, end in enumerate((F.left, F.right))
+    ]
+    keyed = rows.select(scope, text).dropna().withColumn("half", F.explode(F.array(*halves)))
+    shared = shared_keys(keyed, "half", text)
+    return lookup_join(keyed, shared, "half", "left_semi").select(scope, text).distinct()
+
+
 def _deletions(members: DataFrame, scope: str, text: str) -> DataFrame:
     """Each text with every ``neighbour`` that is one character shorter. A stem is the whole of one text at most."""
     shorter = members.where(F.col("position") == _WHOLE).select("stem", F.col(text).alias("neighbour"))

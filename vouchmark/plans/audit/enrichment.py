@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.functions.text import extract_number
 from vouchmark.functions.times import to_local_time
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import fan_out_join, lookup_join
 from vouchmark.plans.audit.cleaning import payment_versions
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.snapshots import latest_leads, latest_members, reward_states
-from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, Tables
 
 # The category of each referral source. A referral from a lead takes the lead's own.
@@ -22,101 +19,72 @@ LEAD_SOURCE = "Lead"
 UNKNOWN_CATEGORY = "Unknown"
 
 
-class Lookups:
-    """The six tables that referrals are joined to, reduced and named as in the report. Each is built on demand.
+def referrer_records(tables: Tables) -> DataFrame:
+    """The members' current records, under the names that the report gives to a referrer's columns."""
+    return latest_members(tables.normalized("user_logs")).withColumnsRenamed(
+        {
+            "user_id": "referrer_id",
+            "name": "referrer_name",
+            "phone_number": "referrer_phone_number",
+            "homeclub": "referrer_homeclub",
+        }
+    )
 
-    With ``only_for``, a stored batch of referrals, the large tables are first cut down to the rows that the
-    batch points at. A small batch then costs a scan of them, but no shuffle.
-    """
 
-    def __init__(self, tables: Tables, only_for: DataFrame | None = None) -> None:
-        self._tables = tables
-        self._only_for = only_for
-
-    @cached_property
-    def statuses(self) -> DataFrame:
-        return self._tables.deduplicated("user_referral_statuses").select(
-            F.col("id").alias("user_referral_status_id"),
-            F.col("description").alias("referral_status"),
-            F.col(FILE_ORDER).alias("status_order"),
-        )
-
-    @cached_property
-    def rewards(self) -> DataFrame:
-        return self._tables.deduplicated("referral_rewards").select(
-            F.col("id").alias("referral_reward_id"),
-            extract_number("reward_value").alias("num_reward_days"),
-            F.col(FILE_ORDER).alias("reward_order"),
-        )
-
-    @cached_property
-    def referrers(self) -> DataFrame:
-        return latest_members(self._relevant("user_logs", "referrer_id")).withColumnsRenamed(
-            {
-                "user_id": "referrer_id",
-                "name": "referrer_name",
-                "phone_number": "referrer_phone_number",
-                "homeclub": "referrer_homeclub",
-            }
-        )
-
-    @cached_property
-    def payments(self) -> DataFrame:
-        renames = {"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"}
-        versions = payment_versions(self._relevant("paid_transactions", "transaction_id"))
-        return versions.drop("copies").withColumnsRenamed(renames)
-
-    @cached_property
-    def reward_logs(self) -> DataFrame:
-        return reward_states(self._relevant("user_referral_logs", "referral_id")).select(
-            F.col("user_referral_id").alias("referral_id"),
-            F.col("created_at").alias("last_log_at_utc"),
-            F.col("latest_created_at").alias("newest_log_at_utc"),
-            "is_reward_granted",
-        )
-
-    @cached_property
-    def leads(self) -> DataFrame:
-        return latest_leads(self._relevant("lead_log", "referee_id")).select(
-            F.col("lead_id").alias("referee_id"), F.col("source_category").alias("lead_category")
-        )
-
-    def _relevant(self, name: str, pointer: str) -> DataFrame:
-        rows = self._tables.normalized(name)
-        if self._only_for is None:
-            return rows
-        key = SOURCE_TABLES[name].join_key
-        return lookup_join(rows, self._only_for.select(F.col(pointer).alias(key)).distinct(), key, "left_semi")
-
-
-def join_status(referrals: DataFrame, lookups: Lookups) -> DataFrame:
+def join_status(referrals: DataFrame, tables: Tables) -> DataFrame:
     """Add ``referral_status``."""
-    return lookup_join(referrals, lookups.statuses, "user_referral_status_id", spread_by="referral_id")
+    statuses = tables.deduplicated("user_referral_statuses").select(
+        F.col("id").alias("user_referral_status_id"),
+        F.col("description").alias("referral_status"),
+        F.col(FILE_ORDER).alias("status_order"),
+    )
+    return lookup_join(referrals, statuses, "user_referral_status_id", spread_by="referral_id")
 
 
-def join_reward(referrals: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``num_reward_days``."""
-    return lookup_join(referrals, lookups.rewards, "referral_reward_id", spread_by="referral_id")
+def join_reward(referrals: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ``reward_value`` and the ``num_reward_days`` that it names."""
+    rewards = tables.deduplicated("referral_rewards").select(
+        F.col("id").alias("referral_reward_id"),
+        "reward_value",
+        extract_number("reward_value").alias("num_reward_days"),
+        F.col(FILE_ORDER).alias("reward_order"),
+    )
+    return lookup_join(referrals, rewards, "referral_reward_id", spread_by="referral_id")
 
 
-def join_referrer(referrals: DataFrame, lookups: Lookups) -> DataFrame:
+def join_referrer(referrals: DataFrame, tables: Tables) -> DataFrame:
     """Add the referrer's current record, whatever the referral's date."""
-    return lookup_join(referrals, lookups.referrers, "referrer_id", spread_by="referral_id")
+    return tables.join_to_referrals(referrals, referrer_records(tables), "referrer_id")
 
 
-def join_payment(referrals: DataFrame, lookups: Lookups) -> DataFrame:
+def join_payment(referrals: DataFrame, tables: Tables) -> DataFrame:
     """Add the cited payment. A payment with contradicting rows gives the referral one row for each."""
-    return lookup_join(referrals, lookups.payments, "transaction_id", spread_by="referral_id")
+    payments = (
+        payment_versions(tables.normalized("paid_transactions"))
+        .drop("copies")
+        .withColumnsRenamed({"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"})
+    )
+    crowded = (tables.crowded(name, "transaction_id") for name in ("user_referrals", "paid_transactions"))
+    return fan_out_join(referrals, payments, "transaction_id", "referral_id", *crowded)
 
 
-def join_reward_log(referrals: DataFrame, lookups: Lookups) -> DataFrame:
+def join_reward_log(referrals: DataFrame, tables: Tables) -> DataFrame:
     """Add the reward log's state. Both sides were just reduced by this key, so the join needs no shuffle."""
-    return referrals.join(lookups.reward_logs, "referral_id", "left").fillna({"is_reward_granted": False})
+    states = reward_states(tables.normalized("user_referral_logs")).select(
+        F.col("user_referral_id").alias("referral_id"),
+        F.col("created_at").alias("last_log_at_utc"),
+        F.col("latest_created_at").alias("newest_log_at_utc"),
+        "is_reward_granted",
+    )
+    return referrals.join(states, "referral_id", "left").fillna({"is_reward_granted": False})
 
 
-def join_lead(referrals: DataFrame, lookups: Lookups) -> DataFrame:
+def join_lead(referrals: DataFrame, tables: Tables) -> DataFrame:
     """Add the category that the referee has as a sales lead."""
-    return lookup_join(referrals, lookups.leads, "referee_id", spread_by="referral_id")
+    leads = latest_leads(tables.normalized("lead_log")).select(
+        F.col("lead_id").alias("referee_id"), F.col("source_category").alias("lead_category")
+    )
+    return tables.join_to_referrals(referrals, leads, "referee_id")
 
 
 def add_source_category(rows: DataFrame) -> DataFrame:
@@ -151,20 +119,20 @@ def show_local_times(rows: DataFrame, options: AuditOptions = DEFAULTS) -> DataF
     )
 
 
-def add_verdict_inputs(referrals: DataFrame, lookups: Lookups, options: AuditOptions = DEFAULTS) -> DataFrame:
-    """Add what the standard rules look at: status, reward, referrer and payment, with local times."""
-    for join in (join_status, join_reward, join_payment, join_referrer):
-        referrals = join(referrals, lookups)
+def add_verdict_inputs(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
+    """Add what the standard rules look at, with local times. The payment, which can multiply rows, comes last."""
+    for join in (join_status, join_reward, join_referrer, join_payment):
+        referrals = join(referrals, tables)
     return show_local_times(referrals, options).fillna({"is_deleted": False})
 
 
-def add_channel(rows: DataFrame, lookups: Lookups) -> DataFrame:
+def add_channel(rows: DataFrame, tables: Tables) -> DataFrame:
     """Look up the lead and add ``referral_source_category``."""
-    return add_source_category(join_lead(rows, lookups))
+    return add_source_category(join_lead(rows, tables))
 
 
-def enrich(referrals: DataFrame, lookups: Lookups, options: AuditOptions = DEFAULTS) -> DataFrame:
+def enrich(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
     """Add all six lookups to distinct, normalized referrals. The joins that add the fewest bytes come first."""
-    rows = add_verdict_inputs(add_channel(join_reward_log(referrals, lookups), lookups), lookups, options)
+    rows = add_verdict_inputs(add_channel(join_reward_log(referrals, tables), tables), tables, options)
     logged_at = "last_log_at_utc" if options.log_pick == "arrival" else "newest_log_at_utc"
     return rows.withColumn("reward_granted_at", to_local_time(logged_at, "timezone_homeclub"))

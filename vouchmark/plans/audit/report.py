@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from vouchmark.operators.ordered import sequential_id
 from vouchmark.operators.profiling import describe
-from vouchmark.plans.audit.enrichment import Lookups, add_channel, add_verdict_inputs, enrich, join_reward_log
+from vouchmark.plans.audit.enrichment import add_channel, add_verdict_inputs, enrich, join_reward_log
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
-from vouchmark.sources.csv_exports import CsvLoad
+from vouchmark.sources.csv_exports import CsvLoad, require_all_tables
 from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.sources.tables import FILE_ORDER, Source, SourceError, Tables
 from vouchmark.workspace import output_folder
@@ -47,9 +47,9 @@ REPORT_COLUMNS = {
 _ROW_ORDER = [FILE_ORDER, "referral_id", "status_order", "reward_order", "payment_order"]
 
 
-def audit(referrals: DataFrame, lookups: Lookups, options: AuditOptions = DEFAULTS) -> DataFrame:
+def audit(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
     """Enrich and judge distinct, normalized referrals. The result has every report column but the row id."""
-    return add_verdict(enrich(referrals, lookups, options), options)
+    return add_verdict(enrich(referrals, tables, options), options)
 
 
 def judged_rows(tables: Tables, with_reward_log: bool = False, with_channel: bool = False) -> DataFrame:
@@ -57,13 +57,12 @@ def judged_rows(tables: Tables, with_reward_log: bool = False, with_channel: boo
 
     The standard verdict needs neither the reward log nor the leads, so they are read only on request.
     """
-    lookups = Lookups(tables)
     rows = tables.deduplicated("user_referrals")
     if with_reward_log:
-        rows = join_reward_log(rows, lookups)
+        rows = join_reward_log(rows, tables)
     if with_channel:
-        rows = add_channel(rows, lookups)
-    return add_verdict(add_verdict_inputs(rows, lookups))
+        rows = add_channel(rows, tables)
+    return add_verdict(add_verdict_inputs(rows, tables))
 
 
 def per_referral(judged: DataFrame, *columns: str) -> DataFrame:
@@ -84,7 +83,7 @@ def content_columns() -> list[str]:
 
 def build_report(tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
     """The report. Each column carries its description as a comment, which Parquet and catalogs keep."""
-    judged = audit(tables.deduplicated("user_referrals"), Lookups(tables), options)
+    judged = audit(tables.deduplicated("user_referrals"), tables, options)
     numbered = with_row_ids(judged, *content_columns(), first_id=options.first_id)
     return _with_descriptions(numbered)
 
@@ -116,19 +115,20 @@ def referral_report_from_csv(
     Lines that can't be loaded are kept in ``rejected_lines`` with their file, place and reason. A ``strict`` run
     stops at such a line, as it does at an unreadable time or unknown zone.
     """
+    require_all_tables(spark, source)
     folder = output_folder(spark, output_dir)
-    load = CsvLoad.from_folder(spark, source)
-    if strict and (line := load.rejected().first()):
-        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
-    report = _publish_report(load.tables(), folder, strict, options)
-    publish_parquet(load.rejected(), f"{folder}/rejected_lines")
+    with CsvLoad.from_folder(spark, source) as load:
+        if strict and (line := load.rejected().first()):
+            raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
+        report = _publish_report(load.tables(), folder, strict, options)
+        publish_parquet(load.rejected(), f"{folder}/rejected_lines")
     return report
 
 
 def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each report column's name, type, meaning and a real example, as CSV in ``data_dictionary``."""
     tables = Tables(spark, source)
-    judged = audit(tables.deduplicated("user_referrals"), Lookups(tables))
+    judged = audit(tables.deduplicated("user_referrals"), tables)
     # Any report with rows holds the first id, so the rows needn't be numbered to show an example of it.
     rows = judged.withColumn(ROW_ID, F.lit(DEFAULTS.first_id).cast("bigint"))
     return publish_csv(describe(_with_descriptions(rows)), f"{output_folder(spark, output_dir)}/data_dictionary")

@@ -10,13 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.functions.text import extract_number, title_case
+from vouchmark.functions.text import title_case
 from vouchmark.functions.times import parse_date, parse_timestamp, strip_timezone, to_local_time
-from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.ordered import sequential_id
 from vouchmark.plans.audit import enrichment
 from vouchmark.plans.audit.cleaning import clean_table
-from vouchmark.plans.audit.enrichment import Lookups
 from vouchmark.plans.audit.explain import CHECKS
 from vouchmark.plans.audit.options import DEFAULTS
 from vouchmark.plans.audit.report import audit, content_columns, judged_rows
@@ -64,11 +62,7 @@ def payment_instants(spark: SparkSession, source: Source) -> DataFrame:
 
 def referral_reward_wording(spark: SparkSession, source: Source) -> DataFrame:
     """Show the wording of every referral's reward and the number of days read from it."""
-    tables = Tables(spark, source)
-    wording = tables.distinct("referral_rewards", "reward_value").withColumnRenamed("id", "referral_reward_id")
-    days = wording.withColumn("num_reward_days", extract_number("reward_value"))
-    referrals = tables.distinct("user_referrals", "referral_reward_id")
-    return lookup_join(referrals, days, "referral_reward_id", spread_by="referral_id")
+    return _after(enrichment.join_reward, spark, source, "referral_reward_id", "reward_value", "num_reward_days")
 
 
 def distinct_referrals(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,7 +94,7 @@ def granted_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 def referrer_directory(spark: SparkSession, source: Source) -> DataFrame:
     """List the members under the column names that the report gives to referrers."""
-    return Lookups(Tables(spark, source)).referrers
+    return enrichment.referrer_records(Tables(spark, source))
 
 
 def referral_statuses(spark: SparkSession, source: Source) -> DataFrame:
@@ -186,7 +180,7 @@ def numbered_referrals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _after(
-    step: Callable[[DataFrame, Lookups], DataFrame], spark: SparkSession, source: Source, *columns: str
+    step: Callable[[DataFrame, Tables], DataFrame], spark: SparkSession, source: Source, *columns: str
 ) -> DataFrame:
     tables = Tables(spark, source)
-    return step(tables.deduplicated("user_referrals"), Lookups(tables)).select("referral_id", *columns)
+    return step(tables.deduplicated("user_referrals"), tables).select("referral_id", *columns)

@@ -84,13 +84,15 @@ def duplicate_member_accounts(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("referrer_id").alias("user_id"))
         .agg(F.count_distinct("referral_id").alias("referrals"))
     )
-    duplicates = lookup_join(holders.drop("first_id"), shared, "phone_number", "inner")
+    crowded = tables.crowded("user_logs", "phone_number")
+    duplicates = lookup_join(holders.drop("first_id"), shared, "phone_number", "inner", "user_id", crowded)
     return lookup_join(duplicates, made, "user_id").fillna({"referrals": 0})
 
 
 def repeat_referee_credit(spark: SparkSession, source: Source) -> DataFrame:
     """Settle who gets the credit when a person was referred more than once: the earliest referral wins."""
-    referrals = Tables(spark, source).distinct("user_referrals", "referee_id", "referrer_id", "referral_at")
+    tables = Tables(spark, source)
+    referrals = tables.distinct("user_referrals", "referee_id", "referrer_id", "referral_at")
     contested = (
         referrals.groupBy("referee_id")
         .agg(F.count("*").alias("claims"), F.min(nulls_last("referral_at", "referral_id", "referrer_id")).alias("first"))
@@ -101,7 +103,8 @@ def repeat_referee_credit(spark: SparkSession, source: Source) -> DataFrame:
             F.col("first.referral_at").alias("first_at"),
         )
     )
-    claims = lookup_join(referrals, contested, "referee_id", "inner").withColumn("undated", F.isnull("referral_at"))
+    claims = tables.join_to_referrals(referrals, contested, "referee_id", "inner")
+    claims = claims.withColumn("undated", F.isnull("referral_at"))
     return sequential_id(claims, "claim_no", ["undated", "referral_at", "referral_id"], keys=["referee_id"]).select(
         "referral_id",
         "referee_id",

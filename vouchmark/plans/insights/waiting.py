@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import total
 from vouchmark.functions.times import DAY_MS, millis_between, month_label
-from vouchmark.operators.joins import flag_matches, lookup_join
 from vouchmark.operators.percentiles import distribution, percentile
 from vouchmark.plans.audit.cleaning import is_paid
-from vouchmark.plans.audit.enrichment import Lookups, join_status
+from vouchmark.plans.audit.enrichment import join_status
 from vouchmark.plans.audit.snapshots import referrer_clubs
 from vouchmark.plans.audit.verdicts import PENDING
 from vouchmark.sources.tables import Source, Tables
@@ -31,7 +30,7 @@ def payment_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.min("transaction_at").alias("paid_at"))
     )
-    delays = lookup_join(referrals, first_paid, "transaction_id", "inner").select(
+    delays = tables.join_to_referrals(referrals, first_paid, "transaction_id", "inner").select(
         "referral_source", millis_between(F.col("referral_at"), F.col("paid_at")).alias("delay")
     )
     delay, count = F.col("delay"), F.col("count")
@@ -75,14 +74,14 @@ def pending_referral_aging(spark: SparkSession, source: Source) -> DataFrame:
     """Show each club's pending referrals by age as of the newest referral, and how many are already paid."""
     tables = Tables(spark, source)
     referrals = tables.distinct("user_referrals", "user_referral_status_id", "referrer_id", "transaction_id", "referral_at")
-    pending = join_status(referrals, Lookups(tables)).where(F.col("referral_status") == PENDING)
-    located = lookup_join(pending, referrer_clubs(tables), "referrer_id", spread_by="referral_id")
-    paid = tables.raw("paid_transactions").where(is_paid()).select("transaction_id")
+    pending = join_status(referrals, tables).where(F.col("referral_status") == PENDING)
+    located = tables.join_to_referrals(pending, referrer_clubs(tables), "referrer_id")
+    paid = tables.raw("paid_transactions").where(is_paid()).select("transaction_id", F.lit(True).alias("paid"))
     now = tables.parsed("user_referrals").agg(F.max("referral_at")).scalar()
     age = F.col("age")
     band = F.coalesce(*(F.when(age >= least, name) for name, least in AGE_BANDS.items()), F.lit("unknown"))
     return (
-        flag_matches(located, paid, "paid", spread_by="referral_id")
+        tables.join_to_referrals(located, paid.distinct(), "transaction_id")
         .withColumn("age", F.floor(millis_between(F.col("referral_at"), now) / DAY_MS))
         .groupBy("homeclub", band.alias("age_band"))
         .agg(F.count("*").alias("pending"), F.count_if("paid").alias("already_paid"), F.max(age).alias("oldest_days"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import total
-from vouchmark.operators.joins import lookup_join
 from vouchmark.plans.audit.snapshots import referrer_clubs
 from vouchmark.sources.tables import Source, Tables
 from vouchmark.workspace import materialize
@@ -39,8 +38,9 @@ def club_referral_forecast(
     if known_days < 2 * _WEEK:
         raise ValueError("The forecast needs at least two weeks to learn from.")
     day, count = F.col("day"), F.col("count")
+    referrals = tables.distinct("user_referrals", "referrer_id", "referral_at")
     counts = materialize(
-        lookup_join(tables.distinct("user_referrals", "referrer_id", "referral_at"), referrer_clubs(tables), "referrer_id", "inner")
+        tables.join_to_referrals(referrals, referrer_clubs(tables), "referrer_id", "inner")
         .select(F.upper("homeclub").alias("club"), F.date_diff(F.col("referral_at").cast("date"), start).alias("day"))
         .where(F.isnotnull("club") & day.between(0, known_days + horizon - 1))
         .groupBy("club", "day")

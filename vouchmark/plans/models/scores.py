@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchmark.functions.numbers import is_true
 from vouchmark.functions.text import comparable_club
 from vouchmark.operators.joins import lookup_join
-from vouchmark.plans.audit.enrichment import Lookups, join_status
+from vouchmark.plans.audit.enrichment import join_status
 from vouchmark.plans.audit.snapshots import referrer_clubs, review_labels
 from vouchmark.plans.audit.verdicts import FAILED, SUCCESSFUL
 from vouchmark.plans.models.classifier import HOLD_OUT_FROM, is_held_out, train_and_score
@@ -51,7 +51,7 @@ def referral_success_model(
     tables = Tables(spark, source)
     made = tables.distinct("user_referrals", "referral_at", "referral_source", "referrer_id", "user_referral_status_id")
     status = F.col("referral_status")
-    referrals = join_status(made, Lookups(tables)).withColumns(
+    referrals = join_status(made, tables).withColumns(
         {
             "label": F.when(status == SUCCESSFUL, True).when(status == FAILED, False),
             "held_out": is_held_out("referral_at", hold_out_from),

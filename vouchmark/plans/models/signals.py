@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import is_true
 from vouchmark.operators.joins import lookup_join
-from vouchmark.operators.reshape import as_rows
+from vouchmark.operators.reshape import union_all
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.plans.fraud.identities import add_self_matches
@@ -31,7 +31,7 @@ WARNING_SIGNS = (
     "granted_twice",
 )
 # Not suspicious in themselves, but they change what the warning signs mean.
-CIRCUMSTANCES = ("has_reward", "is_successful", "referrer_on_file", "placeholder_phone")
+CIRCUMSTANCES = ("has_reward", "is_successful", "referrer_on_file")
 
 # A phone given this often is a stand-in for "no phone", not a person's.
 PLACEHOLDER_USES = 50
@@ -43,31 +43,43 @@ _KEPT = ("referrer_id", "referee_id", "referee_name", "referee_phone", "transact
 def referral_signals(tables: Tables) -> DataFrame:
     """One row per referral: ``referrer_id``, its UTC time ``made_at``, the warning signs and the circumstances."""
     referrals = materialize(_own_signs(tables))
-    rows = add_self_matches(referrals, tables.raw("user_logs"))
-    people = _people(referrals)
-    lookups = {
-        ("referrer_id", "slot"): _bursts(referrals),
-        ("referrer_id",): people.select(F.col("person").alias("referrer_id"), F.col("referred").alias("referrer_referred")),
-        ("referee_id",): people.withColumnRenamed("person", "referee_id"),
-        ("referee_phone",): _repeated(referrals, "referee_phone", "phone_uses"),
-        ("transaction_id",): _repeated(referrals, "transaction_id", "payment_uses"),
-    }
-    for keys, lookup in lookups.items():
-        rows = lookup_join(rows, lookup, keys, spread_by="referral_id")
-    signs = {
-        "in_burst": F.col("in_burst"),
-        "self_referral": F.col("same_id") | F.col("same_phone") | F.col("same_name"),
-        "shared_phone": F.col("phone_uses") < PLACEHOLDER_USES,
-        "placeholder_phone": F.col("phone_uses") >= PLACEHOLDER_USES,
-        "repeat_referee": F.col("referred") > 1,
-        "referee_already_refers": F.col("refers_since") < F.col("made_at") + timedelta(days=1),
-        "inside_chain": (F.col("referrer_referred") > 0) & F.isnotnull("refers_since"),
-        "shared_payment": F.isnotnull("payment_uses"),
-    }
-    flagged = rows.withColumns({name: is_true(sign) for name, sign in signs.items()})
+    shown = _comparative_signs(referrals, tables)
+    sightings = (rows.select("referral_id", F.lit(sign).alias("sign")) for sign, rows in shown.items())
+    signs = (
+        union_all(sightings)
+        .groupBy("referral_id")
+        .agg(*(F.bool_or(F.col("sign") == sign).alias(sign) for sign in shown))
+    )
+    flagged = referrals.join(signs, "referral_id", "left").fillna(False)
     return flagged.select("referral_id", "referrer_id", "made_at", *WARNING_SIGNS, *CIRCUMSTANCES)
 
 
+def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """The referrals that show each of the signs that take other rows to see. Each search moves only its own key."""
+
+    def matching(keys: DataFrame, rows: DataFrame = referrals) -> DataFrame:
+        crowded = tables.crowded("user_referrals", keys.columns[0]) if len(keys.columns) == 1 else ()
+        return lookup_join(rows, keys, keys.columns, "left_semi", "referral_id", crowded)
+
+    def used(column: str, times: Column) -> DataFrame:
+        return referrals.groupBy(column).count().where(times).select(column)
+
+    count = F.col("count")
+    referrers = referrals.groupBy(F.col("referrer_id").alias("referee_id")).agg(F.min("made_at").alias("refers_since"))
+    of_referrers = tables.join_to_referrals(referrals, referrers, "referee_id", "inner")
+    referred = referrals.select(F.col("referee_id").alias("referrer_id")).distinct()
+    matched = add_self_matches(referrals, tables.raw("user_logs"))
+    return {
+        "in_burst": matching(_bursts(referrals)),
+        "self_referral": matched.where(F.col("same_id") | F.col("same_phone") | F.col("same_name")),
+        "shared_phone": matching(used("referee_phone", count.between(2, PLACEHOLDER_USES - 1))),
+        "shared_payment": matching(used("transaction_id", count > 1)),
+        "repeat_referee": matching(used("referee_id", count > 1)),
+        "referee_already_refers": of_referrers.where(F.col("refers_since") < F.col("made_at") + timedelta(days=1)),
+        "inside_chain": matching(referred, of_referrers),
+    }
+
+
 def _own_signs(tables: Tables) -> DataFrame:
     """The signs that a referral shows without being compared with other referrals."""
     made_at = F.col("referral_at_utc")
@@ -89,7 +101,6 @@ def _own_signs(tables: Tables) -> DataFrame:
             F.bool_or(F.col("transaction_at_utc") < made_at).alias("paid_beforehand"),
         )
         .join(grants.where("granted_twice"), "referral_id", "left")
-        .fillna(False)
     )
 
 
@@ -100,22 +111,5 @@ def _bursts(referrals: DataFrame) -> DataFrame:
     active_slots = F.greatest(F.max("slot").over(referrer) - F.min("slot").over(referrer), F.lit(30 * _SLOTS_PER_DAY))
     usual = 3 * F.sum("count").over(referrer) / active_slots
     slots = referrals.groupBy("referrer_id", "slot").count().dropna()
-    return slots.select("referrer_id", "slot", ((nearby >= 3) & (nearby > 20 * usual)).alias("in_burst")).where("in_burst")
-
-
-def _people(referrals: DataFrame) -> DataFrame:
-    """Per person who refers or was referred repeatedly: how often they were referred, and since when they refer."""
-    roles = [
-        {"person": F.col("referee_id"), "referred": 1, "refers_since": F.lit(None).cast("timestamp_ntz")},
-        {"person": F.col("referrer_id"), "referred": 0, "refers_since": F.col("made_at")},
-    ]
-    return (
-        referrals.select(as_rows(roles))
-        .groupBy("person")
-        .agg(F.sum("referred").alias("referred"), F.min("refers_since").alias("refers_since"))
-        .where((F.col("referred") > 1) | F.isnotnull("refers_since"))
-    )
-
-
-def _repeated(referrals: DataFrame, column: str, count_name: str) -> DataFrame:
-    return referrals.groupBy(column).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
+    in_burst = (nearby >= 3) & (nearby > 20 * usual)
+    return slots.withColumn("in_burst", in_burst).where("in_burst").select("referrer_id", "slot")

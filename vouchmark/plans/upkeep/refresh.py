@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
-from vouchmark.plans.audit.enrichment import Lookups, add_verdict_inputs
+from vouchmark.plans.audit.enrichment import add_verdict_inputs
 from vouchmark.plans.audit.options import DEFAULTS
 from vouchmark.plans.audit.report import REPORT_COLUMNS, ROW_ID, audit, content_columns, with_row_ids
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.upkeep.versions import VERSION, loaded_versions, superseding, updated_versions
 from vouchmark.sources.store import KeyedTable
-from vouchmark.sources.tables import Source, Tables, title_rows
+from vouchmark.sources.tables import BatchTables, Source, Tables, title_rows
 from vouchmark.workspace import materialize, materialize_counted, output_folder
 
 
@@ -27,7 +27,7 @@ def report_incremental_refresh(spark: SparkSession, source: Source, output_dir:
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/report_table", key=["referral_id"])
     if not stored.labels():
         loaded = loaded_versions(tables).dropDuplicates(["referral_id"])
-        stored.add("load", _report_rows(loaded, Lookups(tables), DEFAULTS.first_id))
+        stored.add("load", _report_rows(loaded, tables, DEFAULTS.first_id))
 
     current = stored.read()
     changed, changes = materialize_counted(
@@ -35,7 +35,7 @@ def report_incremental_refresh(spark: SparkSession, source: Source, output_dir:
     )
     if changes:
         next_id = current.agg(F.max(ROW_ID) + 1).first()[0] or DEFAULTS.first_id
-        stored.add(f"refresh-{next_id}", _report_rows(changed, Lookups(tables, only_for=changed), next_id))
+        stored.add(f"refresh-{next_id}", _report_rows(changed, BatchTables(spark, source, changed), next_id))
     return stored.read().select(*REPORT_COLUMNS)
 
 
@@ -48,7 +48,8 @@ def report_verdict_changes(spark: SparkSession, source: Source) -> DataFrame:
     loaded = loaded_versions(tables)
     new = materialize(superseding(updated_versions(tables), loaded))
     old = lookup_join(loaded, new.select("referral_id"), "referral_id", "left_semi")
-    judged = add_verdict(add_verdict_inputs(old.dropDuplicates(["referral_id"]).unionByName(new), Lookups(tables)))
+    both = materialize(old.dropDuplicates(["referral_id"]).unionByName(new))
+    judged = add_verdict(add_verdict_inputs(both, BatchTables(spark, source, both)))
 
     sides = {"old": F.isnull("update_no"), "new": F.isnotnull("update_no")}
     # Status and days are the same in all the rows of a version. The least verdict is true only if all are.
@@ -70,7 +71,7 @@ def report_verdict_changes(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.where(before != after).select("referral_id", change.alias("change"), *pairs.columns[1:])
 
 
-def _report_rows(versions: DataFrame, lookups: Lookups, first_id: int) -> DataFrame:
+def _report_rows(versions: DataFrame, tables: Tables, first_id: int) -> DataFrame:
     """Numbered report rows, each with the ``version`` of the referral that it was made from."""
     referrals = title_rows(versions, "user_referrals").withColumn("version", F.struct(*VERSION))
-    return with_row_ids(audit(referrals, lookups), *content_columns(), "version", first_id=first_id)
+    return with_row_ids(audit(referrals, tables), *content_columns(), "version", first_id=first_id)

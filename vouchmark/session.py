@@ -10,7 +10,11 @@ SETTINGS = {
     # Joins count on adaptive execution to split hot keys and to broadcast sides measured to be small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Beyond 2,000 partitions Spark records only the average size of most shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loops and streams run the same generated code again and again, so it should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

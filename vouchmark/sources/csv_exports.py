@@ -13,7 +13,7 @@ from vouchmark.functions.csv_fields import fits_type, present_value, split_field
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
-from vouchmark.sources.tables import FILE_ORDER, UnkeyedTables
+from vouchmark.sources.tables import FILE_ORDER, SourceError, UnkeyedTables
 from vouchmark.workspace import ScratchTable
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -83,6 +83,13 @@ class CsvLoad:
         )
 
 
+def require_all_tables(spark: SparkSession, folder: str) -> None:
+    """Raise ``SourceError`` if a source table has neither a subfolder nor a file of its name."""
+    found = {name.removesuffix(".csv") for name in Location(spark, folder).children()}
+    if missing := [name for name in SOURCE_TABLES if name not in found]:
+        raise SourceError(f"These tables are missing: {', '.join(missing)}.")
+
+
 def located_lines(text: DataFrame, folder: str) -> DataFrame:
     """Give each line of a text scan or stream its file, relative to ``folder``, and the start of its split."""
     depth = Location(text.sparkSession, folder).depth()

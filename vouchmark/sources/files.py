@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
 class Location:
-    """A folder on local disk, HDFS or an object store."""
+    """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,6 +34,21 @@ class Location:
         """The names of the subfolders that were written to the end."""
         return sorted(path.getParent().getName() for path in self._matches(f"*/{SUCCESS_MARKER}"))
 
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the Parquet table here, partition columns included, or None if there is no table.
+
+        This reads one footer, where Spark's schema inference would list every file and run a job.
+        """
+        if not self._system.exists(self._path):
+            return None
+        files, depth = self._system.listFiles(self._path, True), self.depth()
+        while files.hasNext():
+            file = files.next().getPath()
+            names = file.toUri().getPath().split("/")[depth + 1 :]
+            if not any(name.startswith(("_", ".")) for name in names):
+                return self._footer_columns(file) + [name.partition("=")[0] for name in names[:-1] if "=" in name]
+        return None
+
     def mark_complete(self) -> None:
         """Record that the folder was written to the end."""
         self._system.create(self._new_path(self._path, SUCCESS_MARKER), True).close()
@@ -39,5 +57,12 @@ class Location:
         """Delete the folder. Only for scratch tables that this run made itself."""
         self._system.delete(self._path, True)
 
+    def _footer_columns(self, file: object) -> list[str]:
+        parquet = self._jvm.org.apache.parquet.hadoop
+        opened = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(file, self._system.getConf()))
+        with closing(opened) as reader:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+
     def _matches(self, pattern: str) -> list:
         return [entry.getPath() for entry in self._system.globStatus(self._new_path(self._path, pattern)) or []]

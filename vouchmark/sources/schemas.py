@@ -13,7 +13,7 @@ class TableSpec:
 
     ``order`` is the column that gives the file order. Rows equal in ``identity`` are copies of each other.
     ``times`` and ``days`` hold UTC text, which ``zone`` localizes. ``titled`` columns get title case.
-    ``join_key`` is the column by which the audit finds the table's rows, where it can be missing.
+    A referral finds its rows in a large table by matching its own ``joined_from`` with their ``join_key``.
     """
 
     columns: dict[str, str]
@@ -24,6 +24,7 @@ class TableSpec:
     zone: str | None = None
     titled: tuple[str, ...] = ()
     join_key: str | None = None
+    joined_from: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -88,6 +89,7 @@ SOURCE_TABLES = {
         zone="timezone_homeclub",
         titled=("name",),
         join_key="user_id",
+        joined_from="referrer_id",
     ),
     "paid_transactions": TableSpec(
         {
@@ -105,6 +107,7 @@ SOURCE_TABLES = {
         zone="timezone_transaction",
         titled=("transaction_status", "transaction_type"),
         join_key="transaction_id",
+        joined_from="transaction_id",
     ),
     "user_referral_logs": TableSpec(
         {
@@ -116,6 +119,7 @@ SOURCE_TABLES = {
         },
         times=("created_at",),
         join_key="user_referral_id",
+        joined_from="referral_id",
     ),
     "lead_log": TableSpec(
         {
@@ -130,6 +134,7 @@ SOURCE_TABLES = {
         times=("created_at",),
         zone="timezone_location",
         join_key="lead_id",
+        joined_from="referee_id",
     ),
 }
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.text import title_case
 from vouchmark.functions.times import known_zone, parse_date, parse_timestamp, to_local_time
+from vouchmark.operators.joins import crowded_keys, lookup_join
 from vouchmark.operators.reduce import dedupe_rows
+from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import TABLES
 
 Source = str | Mapping[str, DataFrame]
@@ -32,6 +33,7 @@ class Tables:
         self.spark = spark
         self._source = source
         self._opened: dict[str, DataFrame] = {}
+        self._crowded: dict[tuple[str, str], list] = {}
 
     def raw(self, name: str) -> DataFrame:
         """The rows as they were exported."""
@@ -55,18 +57,23 @@ class Tables:
         """The normalized rows, each once. Columns that a job doesn't use are never read."""
         return self.normalized(name).dropDuplicates(list(TABLES[name].identity))
 
+    def crowded(self, name: str, column: str) -> list:
+        """The values of a column that are on a great many of the table's rows."""
+        if (name, column) not in self._crowded:
+            self._crowded[name, column] = crowded_keys(self.raw(name), column)
+        return self._crowded[name, column]
+
+    def join_to_referrals(self, referrals: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join a lookup to rows made from ``user_referrals``, with the null and crowded values of ``key`` spread."""
+        return lookup_join(referrals, lookup, key, how, "referral_id", self.crowded("user_referrals", key))
+
     def _open(self, name: str) -> DataFrame:
         spec = TABLES[name]
         if isinstance(self._source, Mapping):
-            if name not in self._source:
-                raise SourceError(f"Table {name} is missing.")
-            _check_columns(name, self._source[name])
+            _check_columns(name, self._source[name].columns if name in self._source else None)
             return self._source[name].select(*spec.columns)
         path = f"{self._source}/{name}.parquet"
-        try:
-            _check_columns(name, self.spark.read.parquet(path))
-        except AnalysisException as error:
-            raise SourceError(f"Table {name} is missing from {self._source}.") from error
+        _check_columns(name, Location(self.spark, path).parquet_columns())
         return self.spark.read.schema(spec.ddl).parquet(path)
 
 
@@ -89,6 +96,31 @@ class UnkeyedTables(Tables):
         return self._source[name]
 
 
+class BatchTables(Tables):
+    """The tables as one stored batch of referrals sees them.
+
+    For a batch that is small enough to broadcast, the large tables are cut down to the rows that it points at
+    while they are scanned, so they are never shuffled. A larger batch gets them whole.
+    """
+
+    MAX_BROADCAST_KEYS = 500_000
+
+    def __init__(self, spark: SparkSession, source: Source, batch: DataFrame) -> None:
+        super().__init__(spark, source)
+        self._batch = batch
+        self._is_small = batch.count() <= self.MAX_BROADCAST_KEYS
+
+    def parsed(self, name: str) -> DataFrame:
+        spec, rows = TABLES[name], self.raw(name)
+        if self._is_small and spec.joined_from:
+            wanted = self._batch.select(F.col(spec.joined_from).alias(spec.join_key))
+            rows = rows.join(F.broadcast(wanted), spec.join_key, "left_semi")
+        return parse_rows(rows, name)
+
+    def crowded(self, name: str, column: str) -> list:
+        return crowded_keys(self._batch, column) if name == "user_referrals" else super().crowded(name, column)
+
+
 def parsed_columns(name: str) -> dict[str, Column]:
     """How each of a table's time, day and zone columns is read."""
     spec = TABLES[name]
@@ -115,7 +147,9 @@ def localize_rows(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(spec.main_time, to_local_time(spec.main_time, spec.zone)) if spec.zone else rows
 
 
-def _check_columns(name: str, rows: DataFrame) -> None:
-    missing = [column for column in TABLES[name].columns if column not in rows.columns]
+def _check_columns(name: str, found: list[str] | None) -> None:
+    if found is None:
+        raise SourceError(f"Table {name} is missing.")
+    missing = [column for column in TABLES[name].columns if column not in found]
     if missing:
         raise SourceError(f"Table {name} lacks these columns: {', '.join(missing)}.")

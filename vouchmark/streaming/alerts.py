@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import is_true
 from vouchmark.functions.times import floor_to_minutes
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import parse_rows
 from vouchmark.streaming.job import StreamJob
@@ -74,13 +74,15 @@ class TransactionReuse(StreamJob):
     def store(self, label: str, batch: DataFrame) -> None:
         super().store(label, batch.withColumn("arrived_in", F.lit(label)))
         cited = self.table.read_batch(label).select("transaction_id").distinct()
-        citations = lookup_join(self.table.read(), cited, "transaction_id", "left_semi")
+        stored = self.table.read()
+        crowded = crowded_keys(stored, "transaction_id")
+        citations = lookup_join(stored, cited, "transaction_id", "left_semi", "referral_id", crowded)
         owners = citations.groupBy("transaction_id").agg(
             F.min(F.struct("row_no", "referral_id", "referrer_id", "arrived_in")).alias("owner")
         )
         is_news = (F.col("arrived_in") == label) | (F.col("owner.arrived_in") == label)
         alerts = (
-            lookup_join(citations, owners, "transaction_id", "inner")
+            lookup_join(citations, owners, "transaction_id", "inner", "referral_id", crowded)
             .where(is_news & (F.col("referral_id") != F.col("owner.referral_id")))
             .select(
                 "referral_id",

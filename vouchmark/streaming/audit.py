@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchmark.plans.audit.enrichment import Lookups
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import audit, content_columns
 from vouchmark.sources.csv_exports import TEXT_OPTIONS, CsvLoad, located_lines
 from vouchmark.sources.schemas import TABLES
 from vouchmark.sources.store import AppendTable
-from vouchmark.sources.tables import FILE_ORDER, Source, Tables, parse_rows, parsed_columns, title_rows
+from vouchmark.sources.tables import FILE_ORDER, BatchTables, Source, parse_rows, parsed_columns, title_rows
 from vouchmark.streaming.job import FILE_OPTIONS, StreamJob
 
 _REFERRALS = "user_referrals"
@@ -34,8 +33,8 @@ class ReferralAudit(StreamJob):
         # The joins run on the stored batch, outside the stream, where adaptive execution can split hot keys.
         super().store(label, batch)
         arrived = self.table.read_batch(label)
-        lookups = Lookups(Tables(self.spark, self._source), only_for=arrived)
-        self.report.add(label, audit(arrived, lookups, self._options).select(*content_columns()))
+        tables = BatchTables(self.spark, self._source, arrived)
+        self.report.add(label, audit(arrived, tables, self._options).select(*content_columns()))
 
     def result(self) -> DataFrame:
         return self.report.read()
