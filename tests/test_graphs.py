@@ -71,7 +71,7 @@ def test_roots_are_found_in_few_steps(spark, forest, saves):
 def test_subtrees_are_measured_in_few_steps(spark, forest, saves):
     parents, lines = forest
     expected = []
-    for node in filter(lines.get, lines):
+    for node in filter(lines.get, set(parents.values())):
         depths = [line.index(node) for line in lines.values() if line and node in line]
         expected.append((node, depths.count(1), len(depths) - 1, max(depths)))
     assert_same_rows(measure_subtrees(frame(spark, list(parents.items()), "node bigint, parent bigint")).collect(), expected)

@@ -113,3 +113,6 @@ def test_a_backfill_writes_only_the_months_that_are_due(spark, tmp_path):
     assert files_in(january).isdisjoint(first_january)
     assert files_in(folder) - files_in(january) == others
     assert spark.read.parquet(folder).count() == 4
+
+    assert publish_months(report.where("month(referral_at) > 1"), folder, ["2025-01"], redo=True) == ["2025-01"]
+    assert spark.read.parquet(folder).count() == 3

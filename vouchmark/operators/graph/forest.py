@@ -1,7 +1,7 @@
 """Chains of parents, given as one ``node, parent`` row per node that has a parent.
 
 Both operators double the distance that a node can see with every step (pointer jumping), so a chain of a
-million takes twenty steps. A chain may run into a circle.
+million takes twenty steps. Leaves, usually most of the nodes, stay out of the loop. A chain may run into a circle.
 """
 
 from __future__ import annotations
@@ -10,72 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
-from vouchmark.workspace import ScratchTable
+from vouchmark.workspace import ScratchTable, materialize
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
     """``node, parent, root, depth`` for every node, roots included. Chains that never end have no root or depth."""
-    state, is_open = ScratchTable(), ~F.col("ended")
-    start = _with_roots(parents).select(
+    nodes = materialize(_all_nodes(parents))
+    above = _rooted(nodes.where(F.col("children") > 0)).withColumnRenamed("node", "parent")
+    is_root = F.isnull("parent")
+    return lookup_join(nodes, above, "parent", spread_by="node").select(
         "node",
         "parent",
-        F.coalesce("parent", "node").alias("top"),
-        F.isnotnull("parent").cast("bigint").alias("depth"),
-        F.isnull("parent").alias("ended"),
-    )
-    nodes, open_count = state.save(start, is_open)
-    while open_count:
-        above = nodes.select(F.col("node").alias("top"), F.struct("top", "depth", "ended").alias("above"))
-        jumped = lookup_join(nodes.where(is_open), above, "top", "inner").select(
-            "node", "parent", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.ended"
-        )
-        nodes, still_open = state.save(nodes.where("ended").unionByName(jumped), is_open)
-        # The shallowest open chain that has an end reaches it in each step. If none did, none has an end.
-        if still_open == open_count:
-            break
-        open_count = still_open
-    ended = F.col("ended")
-    return nodes.select(
-        "node", "parent", F.when(ended, F.col("top")).alias("root"), F.when(ended, F.col("depth")).alias("depth")
+        F.when(is_root, F.col("node")).otherwise(F.col("top")).alias("root"),
+        F.when(is_root, 0).otherwise(F.col("depth") + 1).alias("depth"),
     )
 
 
 def measure_subtrees(parents: DataFrame) -> DataFrame:
-    """``node, children, descendants, height`` for every node whose chain of parents ends.
+    """``node, children, descendants, height`` for every node that has children and whose chain of parents ends.
 
-    With a reach of k, ``size`` counts the nodes less than k levels below a node, itself included, and ``top`` is
-    its ancestor k levels up. Handing ``size`` to ``top`` doubles the reach without listing any ancestor pairs.
+    With a reach of k, a node knows its descendants down to k levels, and ``top`` is its ancestor k levels up.
+    Handing that count to ``top`` doubles the reach without ever listing pairs of ancestor and descendant.
     """
     state, has_top = ScratchTable(), F.isnotnull("top")
-    start = _with_roots(parents).select(
-        "node",
-        "children",
-        F.col("parent").alias("top"),
-        F.lit(1).cast("bigint").alias("size"),
-        F.lit(0).cast("bigint").alias("height"),
+    start = _all_nodes(parents).where(F.col("children") > 0).withColumnRenamed("parent", "top")
+    nodes, climbing = state.save(
+        start.withColumns({"descendants": F.col("children"), "height": F.lit(1).cast("bigint")}), has_top
     )
-    nodes, climbing = state.save(start, has_top)
     reach = 1
     while climbing:
         climbers = nodes.where(has_top)
         above = climbers.select(F.col("node").alias("top"), F.col("top").alias("next_top"))
         jumps = lookup_join(climbers, above, "top", "inner").select("node", F.col("next_top").alias("top"))
-        handed_up = climbers.select(F.col("top").alias("node"), "size", (F.col("height") + reach).alias("height"))
+        handed_up = climbers.select(F.col("top").alias("node"), "descendants", (F.col("height") + reach).alias("height"))
         merged = (
             nodes.drop("top")
             .unionByName(handed_up, allowMissingColumns=True)
             .unionByName(jumps, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("size").alias("size"), *(F.max(name).alias(name) for name in ("children", "top", "height")))
+            .agg(
+                F.sum("descendants").alias("descendants"),
+                *(F.max(name).alias(name) for name in ("children", "top", "height")),
+            )
         )
         nodes, still_climbing = state.save(merged, has_top)
         if still_climbing == climbing:
             break
         climbing, reach = still_climbing, 2 * reach
-    return nodes.where(~has_top).select("node", "children", (F.col("size") - 1).alias("descendants"), "height")
+    return nodes.where(~has_top).select("node", "children", "descendants", "height")
+
+
+def _rooted(nodes: DataFrame) -> DataFrame:
+    """``node, top, depth`` for the nodes whose chain ends, with its root as ``top``."""
+    state, is_open = ScratchTable(), ~F.col("ended")
+    start = nodes.select(
+        "node",
+        F.coalesce("parent", "node").alias("top"),
+        F.isnotnull("parent").cast("bigint").alias("depth"),
+        F.isnull("parent").alias("ended"),
+    )
+    chains, open_count = start, None
+    while open_count != 0:
+        above = chains.select(F.col("node").alias("top"), F.struct("top", "depth", "ended").alias("above"))
+        jumped = lookup_join(chains.where(is_open), above, "top", "inner").select(
+            "node", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.ended"
+        )
+        chains, still_open = state.save(chains.where("ended").unionByName(jumped), is_open)
+        # The shortest open chain that has an end reaches it in each step. If none did, none has an end.
+        if still_open == open_count:
+            break
+        open_count = still_open
+    return chains.where("ended").drop("ended")
 
 
-def _with_roots(parents: DataFrame) -> DataFrame:
+def _all_nodes(parents: DataFrame) -> DataFrame:
     """``node, parent, children`` for every node. A root's parent is null."""
     ends = parents.select(F.stack(F.lit(2), "node", "parent", F.lit(0), "parent", F.lit(None), F.lit(1)))
     return (

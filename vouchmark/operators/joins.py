@@ -76,7 +76,7 @@ def flag_matches(rows: DataFrame, known: DataFrame, flag: str, spread_by: str |
 
 def crowded_keys(table: DataFrame, key: str) -> list:
     """The most crowded values of a stored table's column, from one scan of it and a count of a thin sample."""
-    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < _SMALL_TABLE_BYTES:
+    if _input_bytes(table) < _SMALL_TABLE_BYTES:
         return []
     sightings = 25
     counts = table.select(key).dropna().sample(fraction=sightings / CROWDED_ROWS, seed=0).groupBy(key).count()
@@ -84,6 +84,12 @@ def crowded_keys(table: DataFrame, key: str) -> list:
     return [row[key] for row in busiest.collect()]
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are read from, which Spark knows without running a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+
+
 def _parts(rows: DataFrame, key: str, crowded: Sequence) -> Column:
     """Into how many parts a row's key is split: several per partition, so that hashing spreads them evenly."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

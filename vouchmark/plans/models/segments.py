@@ -13,7 +13,7 @@ from vouchmark.sources.tables import Source, Tables
 from vouchmark.workspace import concurrently, materialize_counted
 
 
-def referrer_segments(spark: SparkSession, source: Source, segments: int = 5, starts: int = 8) -> DataFrame:
+def referrer_segments(spark: SparkSession, source: Source, segments: int = 5, starts: int = 3) -> DataFrame:
     """Group referrers by volume, success, invalid share and rewards, for targeting campaigns and audits.
 
     The four measures are standardized and clustered with k-means. Segments are numbered by rising volume.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vouchmark.operators.graph.forest import measure_subtrees, trace_roots
 from vouchmark.operators.graph.spread import page_rank
@@ -19,7 +18,7 @@ def referral_lineage(spark: SparkSession, source: Source) -> DataFrame:
 def referral_downline(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each sponsor's whole reach: the people they brought in, directly and in later generations."""
     subtrees = measure_subtrees(sponsors(Tables(spark, source)))
-    return subtrees.where(F.col("children") > 0).toDF("person_id", "direct_referees", "downline", "depth")
+    return subtrees.toDF("person_id", "direct_referees", "downline", "depth")
 
 
 def referrer_influence(spark: SparkSession, source: Source, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -11,6 +11,7 @@ from vouchmark.functions.times import month_label
 from vouchmark.plans.audit.report import ROW_ID, build_report
 from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
+from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
 from vouchmark.workspace import materialize, new_folder, output_folder
 
@@ -31,15 +32,20 @@ def publish_months(report: DataFrame, folder: str, months: Sequence[str] | None
     afterwards, so a stop leaves it either complete or due to be written again. Other months aren't touched.
     """
     spark = report.sparkSession
-    rows = report.withColumn(MONTH, _month())
+    rows, complete = report.withColumn(MONTH, _month()), complete_months(spark, folder)
     if months is not None:
         rows = rows.where(F.col(MONTH).isin(list(months)))
+        complete = [month for month in complete if month in months]
     if not redo:
-        rows = rows.where(~F.col(MONTH).isin(complete_months(spark, folder)))
+        rows = rows.where(~F.col(MONTH).isin(complete))
     seen = Observation()
     writer = rows.observe(seen, F.collect_set(MONTH).alias("months")).write.partitionBy(MONTH)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-    written = sorted(seen.get["months"])
+    # A redone month that has lost all its rows wasn't swapped by that write, and must not keep the old ones.
+    emptied = [month for month in complete if redo and month not in seen.get["months"]]
+    for month in emptied:
+        publish_parquet(report.limit(0), f"{folder}/{MONTH}={month}")
+    written = sorted([*seen.get["months"], *emptied])
     for month in written:
         Location(spark, f"{folder}/{MONTH}={month}").mark_complete()
     return written
