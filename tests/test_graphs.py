@@ -8,7 +8,7 @@ from tests.rows import frame, referral, write_tables
 from vouchmark.operators.graph.components import connected_components, strong_components
 from vouchmark.operators.graph.forest import measure_subtrees, trace_roots
 from vouchmark.plans.network.lineage import referrer_influence
-from vouchmark.workspace import ScratchTable
+from vouchmark.workspace import LoopState
 
 EDGES = "src bigint, dst bigint"
 
@@ -41,8 +41,8 @@ def groups(components):
 @pytest.fixture
 def saves(monkeypatch):
     """A list that grows by one for every step that an algorithm stores."""
-    steps, save = [], ScratchTable.save
-    monkeypatch.setattr(ScratchTable, "save", lambda *arguments: steps.append(1) or save(*arguments))
+    steps, save = [], LoopState.save
+    monkeypatch.setattr(LoopState, "save", lambda *arguments: steps.append(1) or save(*arguments))
     return steps
 
 

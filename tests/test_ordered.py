@@ -1,5 +1,6 @@
 import random
 from datetime import datetime, timedelta
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def test_scans_equal_a_plain_loop_wherever_the_cuts_fall(spark, slices):
         neighbours = before[-1] if before else None, after[0] if after else None
         expected.append((at, sum(place < at for place, _ in group), sum(before), max(before, default=None), *neighbours))
 
-    value, order = F.col("value"), ordered.SlicedOrder(["key"], ["at"])
+    value = F.col("value")
     measures = {
         "rank": ordered.count_before(),
         "sum": ordered.sum_before(value),
@@ -36,23 +37,31 @@ def test_scans_equal_a_plain_loop_wherever_the_cuts_fall(spark, slices):
         "last": ordered.last_before(value),
         "next": ordered.first_after(value),
     }
-    sliced = order.slice(frame(spark, rows, "key string, at bigint, value bigint"), slices)
-    assert_same_rows(order.scan(sliced, **measures).select("at", *measures).collect(), expected)
+    sliced = ordered.OrderedRows.of(frame(spark, rows, "key string, at bigint, value bigint"), ["key"], ["at"], slices)
+    assert_same_rows(sliced.scan(**measures).rows.select("at", *measures).collect(), expected)
 
 
 def test_a_scan_bridges_slices_that_a_filter_emptied(spark):
-    order = ordered.SlicedOrder([], ["id"])
-    kept = order.slice(spark.range(1000), slices=50).where(F.col("id").isin(3, 500, 998))
-    scanned = order.scan(kept, previous=ordered.last_before(F.col("id")))
+    kept = ordered.OrderedRows.of(spark.range(1000), [], ["id"], slices=50).where(F.col("id").isin(3, 500, 998))
+    scanned = kept.scan(previous=ordered.last_before(F.col("id"))).rows
     assert sorted(scanned.select("id", "previous").collect()) == [(3, None), (500, 3), (998, 500)]
 
 
-def test_a_hot_group_is_cut_into_even_slices(spark):
+def test_a_hot_group_is_shared_evenly_between_tasks(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
-    sizes = ordered.SlicedOrder(["key"], ["id"]).slice(rows, slices=30).groupBy("key", "_slice").count()
+    ranked = ordered.OrderedRows.of(rows, ["key"], ["id"], slices=30).scan(rank=ordered.count_before()).rows
+    sizes = ranked.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 60_000 / 30
 
 
+def test_planning_stays_quick_with_as_many_slices_as_a_cluster_needs(spark):
+    sliced = ordered.OrderedRows.of(spark.range(100_000), [], ["id"], slices=20_000)
+    started = monotonic()
+    sliced.scan(rank=ordered.count_before()).rows._jdf.queryExecution().executedPlan()
+    assert sliced.slices == 20_000
+    assert monotonic() - started < 30
+
+
 def test_ids_have_no_gaps_when_the_order_has_huge_ones(spark):
     rows = spark.range(25_000).withColumn("place", F.col("id") * F.col("id") * F.col("id") - 2**62).repartition(5)
     numbered = ordered.sequential_id(rows, "number", ["place"], start=101)

@@ -16,7 +16,7 @@ from vouchmark.plans.quality.faults import source_value_quarantine
 from vouchmark.plans.quality.profiles import table_profiles
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.streaming.state import RewardLogState
-from vouchmark.workspace import ScratchTable, shared_folder
+from vouchmark.workspace import LoopState, materialize, scratch_scope, shared_folder
 
 
 def test_each_table_gets_one_profile_even_when_empty(spark, tmp_path):
@@ -70,12 +70,21 @@ def test_the_command_line_runs_a_stream_until_its_backlog_is_done(spark, tmp_pat
 
 def test_scratch_tables_lie_in_the_shared_folder_and_replace_each_other(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before, state = set(shared.iterdir()), ScratchTable()
+    before, state = set(shared.iterdir()), LoopState()
     rows, _ = state.save(spark.range(5))
     assert state.save(rows.where("id > 1"))[1] == 3
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = materialize(spark.range(5))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        assert materialize(outside).count() == 5
+    assert (set(shared.iterdir()), outside.count()) == (before, 5)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

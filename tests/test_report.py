@@ -124,6 +124,14 @@ def test_a_rerun_replaces_the_published_csv(spark, cases_dir, tmp_path):
     assert (row["referral_details_id"], row["referee_name"], row["referee_id"]) == ("101", ' "Zu", É ', "")
 
 
+def test_the_part_files_list_the_rows_in_order(spark, medium_dir, tmp_path):
+    referral_report(spark, medium_dir, str(tmp_path))
+    parts = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.glob("referral_report/*.csv"))]
+    ids = [int(row["referral_details_id"]) for lines in parts for row in csv.DictReader(lines)]
+    assert len(parts) > 1
+    assert ids == list(range(101, 101 + len(ids)))
+
+
 @pytest.mark.parametrize("fault", [{"transaction_at": "yesterday"}, {"timezone_transaction": "Mars/Base"}])
 def test_a_strict_run_stops_before_writing(spark, tmp_path, fault):
     folder = write_tables(tmp_path, user_referrals=[referral("r")], paid_transactions=[payment("uncited", **fault)])

@@ -11,11 +11,13 @@ from vouchmark.catalog import STREAM_JOBS, batch_jobs
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.session import build_session
 from vouchmark.sources.sinks import publish_csv, publish_parquet
+from vouchmark.workspace import scratch_scope
 
 _PUBLISHERS = {"parquet": publish_parquet, "csv": publish_csv}
 _AUDIT_OPTIONS = dataclasses.asdict(DEFAULTS)
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = _parser().parse_args(argv)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.reshape import as_rows, union_all
-from vouchmark.workspace import ScratchTable, materialize
+from vouchmark.workspace import LoopState, materialize
 
 _ENDS = ("src", "dst")
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood in a shuffled order, which merges a fixed share of the nodes in each step. The graph shrinks
     geometrically, however long its paths are, and the renamings are then chained from the last to the first.
     """
-    state = ScratchTable()
+    state = LoopState()
     graph, remaining = state.save(_undirected(edges))
     if not remaining:
         return graph.toDF("node", "component")
@@ -70,7 +70,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     that reaches it, and the first that it reaches. Where the two agree they name the node's component. Other
     components lie within nodes that have the same pair of labels, so all other edges are dropped.
     """
-    state = ScratchTable()
+    state = LoopState()
     graph, remaining = state.save(edges.select(*_ENDS).where(F.col("src") != F.col("dst")).distinct())
     found = [edges.select(*_ENDS).limit(0).toDF("node", "component")]
     while remaining:
@@ -93,7 +93,7 @@ def _first_in_reach(graph: DataFrame, seed: int) -> DataFrame:
     A node hears from its neighbours and from the node that it is labelled with. That shortcut carries a label
     down a long path in a logarithmic number of steps.
     """
-    state = ScratchTable()
+    state = LoopState()
     arcs = both_directions(graph)
     ends = arcs.select("forward", F.explode(F.array(*_ENDS)).alias("node"), _shuffled("src", seed).alias("label"))
     labels, changed = ends.groupBy("forward", "node").agg(F.min("label").alias("label")), True

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchmark.operators.graph.components import both_directions
 from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.reshape import union_all
-from vouchmark.workspace import ScratchTable, materialize, materialize_counted
+from vouchmark.workspace import LoopState, materialize, materialize_counted
 
 _STEPS_PER_JOB = 5
 
@@ -18,7 +18,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
 
     The search starts from all seeds at once and keeps one row per node, so a hub is passed through only once.
     """
-    state = ScratchTable()
+    state = LoopState()
     reached, frontier_size = state.save(seeds.distinct().withColumns({"hops": F.lit(0), "seed": F.col("node")}))
     for hops in range(1, max_hops + 1):
         if not frontier_size:
@@ -61,7 +61,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 def _waves(arcs: DataFrame, steps: int) -> DataFrame:
     """``node, amount, hop`` for hops 1 to ``steps``. Edges that no wave can use any more are dropped on the way."""
     wave = materialize(arcs.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("amount"), F.lit(1).alias("hop")))
-    stored, live = [wave], ScratchTable()
+    stored, live = [wave], LoopState()
     for first_hop in range(2, steps + 1, _STEPS_PER_JOB):
         arcs, arc_count = live.save(lookup_join(arcs, wave.select(F.col("node").alias("src")), "src", "left_semi"))
         if not arc_count:

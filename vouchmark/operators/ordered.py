@@ -1,9 +1,9 @@
 """Running totals, ranks and neighbours in groups of any size.
 
-A window puts a whole group in one task. Here the sorted rows are cut into *slices* of bounded size, at
-points drawn from a sample, so a hot group falls into many slices and most small groups stay whole. Windows run
-inside a slice. What a group carries from one slice into the next is worked out from the totals of its slices,
-of which there are at most two per cut, and is then merged in. The result is exact wherever the cuts fall.
+A window puts a whole group in one task. Here the sorted rows are cut into *slices* of about equal size, at
+points drawn from a sample, so a hot group spans many slices and small groups share one. Each slice is one task,
+and windows run inside it. What a group carries from one slice into the next is worked out from the totals of
+its slices, of which there are at most two per cut. The result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -11,19 +11,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vouchmark.functions.numbers import is_true
 from vouchmark.operators.reduce import first_present, last_present
+from vouchmark.operators.reshape import as_rows
 from vouchmark.workspace import materialize_counted
 
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 20
+_SAMPLES_PER_SLICE = 100
+_MAX_SAMPLES = 1_000_000
 
+# Helper columns: the slice of a row, and whether a cut runs through its group.
 _SLICE = "_slice"
 _SPLIT = "_split"
 
@@ -73,78 +79,73 @@ def first_after(value: Column) -> Running:
     return Running(value, _nearest, first_present, _prefer_inside, backward=True)
 
 
-class SlicedOrder:
+@dataclass(frozen=True)
+class OrderedRows:
     """Rows grouped by ``keys`` (none: one group) and sorted by ``order``, ascending with nulls first.
 
-    ``order`` must tell the rows of a group apart. Call ``slice`` once, then ``scan`` as often as needed,
-    with filters and new columns in between; all the scans share one shuffle.
+    ``order`` must tell the rows of a group apart. Scans can be chained, with filters and new columns in between,
+    and all share one shuffle. Its partitions are in order, so files written from the result are too.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._order = list(order)
+    keys: Sequence[str]
+    order: Sequence[str]
+    sliced: DataFrame
+    slices: int
+    shuffled: bool = False
 
-    def slice(self, rows: DataFrame, slices: int | None = None) -> DataFrame:
-        """Store the rows and give each its slice. By default the number of cuts follows the row count."""
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> OrderedRows:
+        """Store the rows and cut them into slices. By default the number of slices follows the row count."""
         stored, row_count = materialize_counted(rows)
-        position = F.struct(*self._keys, *self._order)
-        group = "xxhash64(0" + "".join(f", `{key}`" for key in self._keys) + ")"
-        places = stored.select(F.struct(position.alias("position"), F.expr(group).alias("group")).alias("place"))
-        found = _sample_cuts(places, row_count, min(slices or _slice_count(stored, row_count), MAX_SLICES))
-
-        cuts = F.sort_array(F.from_json(F.lit(found.positions), ArrayType(places.schema[0].dataType[0].dataType)))
-        is_cut = F.expr(f"{group} IN ({', '.join(map(str, set(found.groups)))})") if found.groups else F.lit(False)
-        sliced = stored.withColumns({_SPLIT: is_cut, _SLICE: F.lit(0)})
-        # A binary search for the number of cuts before the row, with one projection per bit of the answer.
-        for bit in reversed(range(len(found.groups).bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            is_beyond = F.col(_SPLIT) & (F.get(cuts, further - 1) < position)
-            sliced = sliced.withColumn(_SLICE, F.when(is_beyond, further).otherwise(F.col(_SLICE)))
-        return sliced
-
-    def scan(self, sliced: DataFrame, **measures: Running) -> DataFrame:
-        """Add one column per measure to rows that came from ``slice``."""
-        inside = {
-            f"_inside_{name}": measure.fold(measure.value).over(
-                _earlier([*self._keys, _SLICE, _SPLIT], self._order, measure.backward)
-            )
-            for name, measure in measures.items()
-        }
-        merged = {
-            name: measure.merge(F.col(f"_carried_{name}"), F.col(f"_inside_{name}"))
-            for name, measure in measures.items()
-        }
+        position = F.struct(*keys, *order)
+        slices = min(slices or _slice_count(stored, row_count), MAX_SLICES)
+        cuts = _sample_cuts(stored.select(position.alias("position")), row_count, slices)
+        return cls(keys, order, _locate(stored, keys, position, cuts), len(cuts) + 1)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as a plain DataFrame."""
+        return self.sliced.drop(_SLICE, _SPLIT)
+
+    def where(self, condition: Column) -> OrderedRows:
+        """Keep some rows. Later scans see only those."""
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def with_columns(self, **columns: Column) -> OrderedRows:
+        """Add columns for later scans to use."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
+    def scan(self, **measures: Running) -> OrderedRows:
+        """Add one column per measure."""
+        inside, merged = {}, {}
+        for name, measure in measures.items():
+            window = _earlier([*self.keys, _SLICE, _SPLIT], self.order, measure.backward)
+            inside[f"_inside_{name}"] = measure.fold(measure.value).over(window)
+            merged[name] = measure.merge(F.col(f"_carried_{name}"), F.col(f"_inside_{name}"))
+        placed = self.sliced if self.shuffled else self.sliced.repartitionById(self.slices, _SLICE)
         # Only groups with a cut are here, each with one row more than it has cuts, and MAX_SLICES bounds the cuts.
-        carried = F.broadcast(self._carried(sliced, measures))
-        joined = sliced.withColumns(inside).join(carried, self._part() == F.col("_part"), "left")
-        return joined.withColumns(merged).drop(*inside, *carried.columns)
-
-    def _carried(self, sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
-        order = F.struct(*self._order)
-        totals = (
-            sliced.where(F.col(_SPLIT))
-            .groupBy(*self._keys, _SLICE)
-            .agg(
-                F.max(_SPLIT).alias(_SPLIT),
-                *(measure.total(measure.value, order).alias(f"_total_{name}") for name, measure in measures.items()),
-            )
-        )
-        carried = (
-            measure.fold(F.col(f"_total_{name}"))
-            .over(_earlier([*self._keys, _SPLIT], [_SLICE], measure.backward))
-            .alias(f"_carried_{name}")
-            for name, measure in measures.items()
+        carried = F.broadcast(self._carried(measures))
+        joined = placed.withColumns(inside).join(carried, F.struct(*self.keys, _SLICE) == F.col("_into"), "left")
+        return replace(self, sliced=joined.withColumns(merged).drop(*inside, *carried.columns), shuffled=True)
+
+    def _carried(self, measures: dict[str, Running]) -> DataFrame:
+        """What each group with a cut brings into each of its slices. This needs no shuffle of the rows."""
+        totals, carried = [], []
+        for name, measure in measures.items():
+            window = _earlier([*self.keys, _SPLIT], [_SLICE], measure.backward)
+            totals.append(measure.total(measure.value, F.struct(*self.order)).alias(f"_total_{name}"))
+            carried.append(measure.fold(F.col(f"_total_{name}")).over(window).alias(f"_carried_{name}"))
+        return (
+            self.sliced.where(F.col(_SPLIT))
+            .groupBy(*self.keys, _SLICE)
+            .agg(F.max(_SPLIT).alias(_SPLIT), *totals)
+            .select(F.struct(*self.keys, _SLICE).alias("_into"), *carried)
         )
-        return totals.select(self._part().alias("_part"), *carried)
-
-    def _part(self) -> Column:
-        return F.struct(*self._keys, _SLICE)
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
     """Add running measures to the rows, in a single scan."""
-    sliced_order = SlicedOrder(keys, order)
-    return sliced_order.scan(sliced_order.slice(rows), **measures).drop(_SLICE, _SPLIT)
+    return OrderedRows.of(rows, keys, order).scan(**measures).rows
 
 
 def sequential_id(
@@ -163,22 +164,37 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def _slice_count(rows: DataFrame, row_count: int) -> int:
-    """Several slices per shuffle partition, so that hashing spreads them evenly, within the size limits."""
-    wanted = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(wanted, row_count // MIN_SLICE_ROWS), math.ceil(row_count / MAX_SLICE_ROWS))
+def _sample_cuts(positions: DataFrame, row_count: int, slices: int) -> list[str]:
+    """The sorted points between slices, as JSON. The sample's size is bounded however large the table is."""
+    sample_size = min(row_count, slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+    sample = positions.sample(fraction=sample_size / max(row_count, 1), seed=0)
+    stride = F.ceil(F.size("sample") / slices)
+    cuts = F.filter("sample", lambda _, at: (at > 0) & (at % stride == 0))
+    in_order = sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    return in_order.select(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
 
 
-def _sample_cuts(places: DataFrame, row_count: int, slices: int) -> Row:
-    """The ``positions`` of the cuts, as JSON, and the hashes of their ``groups``.
+def _locate(rows: DataFrame, keys: Sequence[str], position: Column, cuts: list[str]) -> DataFrame:
+    """Add the helper columns by a binary search of the cuts, which finds one bit of the slice per step.
 
-    The size of the sample depends on the number of slices alone, so it is bounded however large the table is.
+    A search passes the cuts on both sides of its slice, so it also sees whether one runs through the group.
     """
-    sample_size = min(row_count, slices * _SAMPLES_PER_SLICE)
-    stride = max(1, sample_size // slices)
-    sample = places.sample(fraction=sample_size / max(row_count, 1), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, at: (at + 1) % stride == 0)
-    return sample.agg(F.to_json(cuts["position"]).alias("positions"), cuts["group"].alias("groups")).first()
+    cuts_type = ArrayType(rows.select(position).schema[0].dataType)
+    located = rows.withColumns({_SLICE: F.lit(0), _SPLIT: F.lit(False)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit("[" + ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"), cuts_type)
+        cut = F.get(level, F.col(_SLICE))
+        in_group = reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in keys), cut.isNotNull())
+        step = {_SLICE: 2 * F.col(_SLICE) + is_true(cut <= position).cast("int"), _SPLIT: F.col(_SPLIT) | in_group}
+        # A step is a one-row generator, because the optimizer takes exponential time to see through projections.
+        located = located.select(*rows.columns, as_rows([step]))
+    return located
+
+
+def _slice_count(rows: DataFrame, row_count: int) -> int:
+    """One slice per shuffle partition, as far as the limits on a slice's size allow."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, min(partitions, row_count // MIN_SLICE_ROWS), math.ceil(row_count / MAX_SLICE_ROWS))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:

@@ -14,7 +14,7 @@ from vouchmark.plans.quality.faults import require_readable
 from vouchmark.sources.csv_exports import CsvLoad, require_all_tables
 from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.sources.tables import FILE_ORDER, Source, SourceError, Tables
-from vouchmark.workspace import output_folder
+from vouchmark.workspace import output_folder, scratch_scope
 
 ROW_ID = "referral_details_id"
 
@@ -88,6 +88,7 @@ def build_report(tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
     return _with_descriptions(numbered)
 
 
+@scratch_scope()
 def referral_report(
     spark: SparkSession,
     source: Source,
@@ -103,6 +104,7 @@ def referral_report(
     return _publish_report(Tables(spark, source), output_dir, strict, options)
 
 
+@scratch_scope()
 def referral_report_from_csv(
     spark: SparkSession,
     source: str,
@@ -117,11 +119,11 @@ def referral_report_from_csv(
     """
     require_all_tables(spark, source)
     folder = output_folder(spark, output_dir)
-    with CsvLoad.from_folder(spark, source) as load:
-        if strict and (line := load.rejected().first()):
-            raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
-        report = _publish_report(load.tables(), folder, strict, options)
-        publish_parquet(load.rejected(), f"{folder}/rejected_lines")
+    load = CsvLoad.from_folder(spark, source)
+    if strict and (line := load.rejected().first()):
+        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
+    report = _publish_report(load.tables(), folder, strict, options)
+    publish_parquet(load.rejected(), f"{folder}/rejected_lines")
     return report
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.times import HOUR_MS, millis_between
-from vouchmark.operators.ordered import SlicedOrder, last_before
+from vouchmark.operators.ordered import OrderedRows, last_before
 from vouchmark.plans.audit.snapshots import latest_leads
 from vouchmark.sources.tables import Source, Tables
 
@@ -15,13 +15,14 @@ def lead_stage_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count how leads move between sales stages, and how long they stay in one before moving."""
     entries = Tables(spark, source).distinct("lead_log", "lead_id", "current_status", "created_at").dropna()
     status, time = F.col("current_status"), F.col("created_at")
-    timeline = SlicedOrder(["lead_id"], ["created_at", "id"])
-    stays = timeline.scan(timeline.slice(entries), from_status=last_before(status)).where(
-        ~status.eqNullSafe(F.col("from_status"))
+    stays = (
+        OrderedRows.of(entries, keys=["lead_id"], order=["created_at", "id"])
+        .scan(from_status=last_before(status))
+        .where(~status.eqNullSafe(F.col("from_status")))
+        .scan(entered_at=last_before(time))
     )
     return (
-        timeline.scan(stays, entered_at=last_before(time))
-        .where(F.isnotnull("from_status"))
+        stays.rows.where(F.isnotnull("from_status"))
         .groupBy("from_status", status.alias("to_status"))
         .agg(
             F.count("*").alias("moves"),

@@ -13,7 +13,7 @@ from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import materialize, new_folder, output_folder
+from vouchmark.workspace import materialize, new_folder, output_folder, scratch_scope
 
 MONTH = "referral_month"
 UNKNOWN_MONTH = "unknown"
@@ -69,6 +69,7 @@ def measure_months(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def report_monthly_backfill(
     spark: SparkSession,
     source: Source,
@@ -85,6 +86,7 @@ def report_monthly_backfill(
     return measure_months(spark, folder)
 
 
+@scratch_scope()
 def backfill_rehearsal(spark: SparkSession, source: Source) -> DataFrame:
     """Rehearse recovery on the shared storage: stop a backfill early, resume it, redo one month, and measure.
 

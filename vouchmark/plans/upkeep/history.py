@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.operators.ordered import SlicedOrder, count_before, first_after, last_before, sum_before
+from vouchmark.operators.ordered import OrderedRows, count_before, first_after, last_before, sum_before
 from vouchmark.plans.upkeep.versions import VERSION, loaded_versions, updated_versions
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import output_folder
+from vouchmark.workspace import output_folder, scratch_scope
 
 TRACKED_MEMBER_COLUMNS = ("homeclub", "membership_expired_date", "is_deleted")
 
 
+@scratch_scope()
 def referral_status_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Keep the periods in which each referral had a given status and reward, in ``referral_status_history``.
 
@@ -28,11 +29,13 @@ def referral_status_history(spark: SparkSession, source: Source, output_dir: str
         .groupBy("referral_id", "updated_at")
         .agg(F.max_by(F.struct("user_referral_status_id", "referral_reward_id"), F.struct(*VERSION)).alias("state"))
     )
-    timeline = SlicedOrder(["referral_id"], ["updated_at"])
-    starts = timeline.scan(timeline.slice(versions), previous=last_before(state)).where(
-        ~state.eqNullSafe(F.col("previous"))
+    changes = (
+        OrderedRows.of(versions, keys=["referral_id"], order=["updated_at"])
+        .scan(previous=last_before(state))
+        .where(~state.eqNullSafe(F.col("previous")))
+        .scan(earlier=count_before(), valid_to=first_after(time))
     )
-    periods = timeline.scan(starts, earlier=count_before(), valid_to=first_after(time)).select(
+    periods = changes.rows.select(
         "referral_id", (F.col("earlier") + 1).alias("period_no"), "state.*", time.alias("valid_from"), "valid_to"
     )
     return publish_parquet(periods, f"{output_folder(spark, output_dir)}/referral_status_history")
@@ -49,18 +52,18 @@ def member_history(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.isnotnull("user_id"))
         .withColumn("membership_expired_date", F.col("membership_expired_date").cast("date"))
     )
-    timeline = SlicedOrder(["user_id"], ["id"])
-    compared = timeline.scan(
-        timeline.slice(entries),
-        **{f"earlier_{name}": last_before(F.col(name)) for name in ("id", *TRACKED_MEMBER_COLUMNS)},
-        later_id=first_after(F.col("id")),
-    )
+    earlier_values = {f"earlier_{name}": last_before(F.col(name)) for name in ("id", *TRACKED_MEMBER_COLUMNS)}
     before = F.struct(*(F.col(f"earlier_{name}").alias(name) for name in TRACKED_MEMBER_COLUMNS))
     state = F.struct(*(F.coalesce(name, f"earlier_{name}").alias(name) for name in TRACKED_MEMBER_COLUMNS))
-    marked = compared.withColumns({"state": state, "opens": (F.isnull("earlier_id") | (state != before)).cast("int")})
+    numbered = (
+        OrderedRows.of(entries, keys=["user_id"], order=["id"])
+        .scan(**earlier_values, later_id=first_after(F.col("id")))
+        .with_columns(state=state, opens=(F.isnull("earlier_id") | (state != before)).cast("int"))
+        .scan(opened=sum_before(F.col("opens")))
+        .with_columns(version_no=F.col("opened") + F.col("opens"))
+    )
     return (
-        timeline.scan(marked, opened=sum_before(F.col("opens")))
-        .select("user_id", (F.col("opened") + F.col("opens")).alias("version_no"), "state.*", "id", "later_id")
+        numbered.rows.select("user_id", "version_no", "state.*", "id", "later_id")
         .groupBy("user_id", "version_no", *TRACKED_MEMBER_COLUMNS)
         .agg(
             F.min("id").alias("first_id"),

@@ -13,9 +13,10 @@ from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.upkeep.versions import VERSION, loaded_versions, superseding, updated_versions
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import BatchTables, Source, Tables, title_rows
-from vouchmark.workspace import materialize, materialize_counted, output_folder
+from vouchmark.workspace import materialize, materialize_counted, output_folder, scratch_scope
 
 
+@scratch_scope()
 def report_incremental_refresh(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Keep the report in the stored table ``report_table``, and apply the referral exports to it.
 

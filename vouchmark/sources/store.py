@@ -105,14 +105,22 @@ class KeyedTable(AppendTable):
         self._key = key
         self._version = version
 
-    def read(self) -> DataFrame:
-        """The current rows. Of the oldest batch, usually most of the table, only changed keys are compared."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that agree with a row of ``only`` in some of the key columns.
+
+        Of the oldest batch, usually most of the table, only the keys that later batches touched are compared.
+        """
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            rows = self._scan(names)
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
+
         batches = self._live_batches()
-        base = self._scan(batches[:1])
+        base = scan(batches[:1])
         if len(batches) == 1:
             return base.drop(_BATCH)
         key, rank = F.struct(*self._key), F.struct(*self._version, _BATCH)
-        changes = self._scan(batches[1:])
+        changes = scan(batches[1:])
         changed_keys = changes.select(key.alias("_key")).distinct()
         same_key = key == F.col("_key")
         if self._version:

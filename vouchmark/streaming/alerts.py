@@ -47,8 +47,8 @@ class ReferrerSessions(StreamJob):
     def store(self, label: str, batch: DataFrame) -> None:
         super().store(label, batch)
         active = self.table.read_batch(label).select("referrer_id").distinct()
-        slots = self.table.read().join(active, "referrer_id", "left_semi")
-        self.alerts.add(label, _sessions(slots).where(F.col("referrals") >= SPREE_REFERRALS))
+        sessions = _sessions(self.table.read(only=active))
+        self.alerts.add(label, sessions.where(F.col("referrals") >= SPREE_REFERRALS))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

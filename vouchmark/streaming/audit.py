@@ -11,6 +11,7 @@ from vouchmark.sources.schemas import TABLES
 from vouchmark.sources.store import AppendTable
 from vouchmark.sources.tables import FILE_ORDER, BatchTables, Source, parse_rows, parsed_columns, title_rows
 from vouchmark.streaming.job import FILE_OPTIONS, StreamJob
+from vouchmark.workspace import scratch_scope
 
 _REFERRALS = "user_referrals"
 
@@ -57,10 +58,11 @@ class CsvIngest(StreamJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
 
+    @scratch_scope()
     def store(self, label: str, batch: DataFrame) -> None:
-        with CsvLoad(batch) as load:
-            self.rejected.add(label, load.rejected())
-            self.table.add(label, load.accepted(_REFERRALS).withColumns(parsed_columns(_REFERRALS)))
+        load = CsvLoad(batch)
+        self.rejected.add(label, load.rejected())
+        self.table.add(label, load.accepted(_REFERRALS).withColumns(parsed_columns(_REFERRALS)))
 
     def result(self) -> DataFrame:
         return self.table.read().select(f"{FILE_ORDER}.file_name", *TABLES[_REFERRALS].exported_columns)

@@ -9,8 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ from vouchmark.sources.files import Location
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -47,45 +51,59 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"))
+    return _write_scratch(rows)[0]
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows that meet ``where`` (default: all) during the write."""
-    return ScratchTable().save(rows, where)
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows while they are written."""
+    return LoopState().save(rows)
 
 
-class ScratchTable:
-    """A table that is soon out of date, such as a loop's state. Each save removes the one that it replaces."""
+class LoopState:
+    """The state of an iterative job. Each save writes a new table and removes the one that it replaces."""
 
     def __init__(self) -> None:
         self._written: Location | None = None
 
     def save(self, rows: DataFrame, count_where: Column | None = None) -> tuple[DataFrame, int]:
-        """Store the rows; return them with the number that meet ``count_where``."""
-        spark = rows.sparkSession
-        folder = new_folder(spark, "scratch")
+        """Store the rows; return them with the number that meet ``count_where`` (default: all)."""
         seen = Observation()
         tally = F.count("*") if count_where is None else F.count_if(count_where)
-        stored = _write_and_read(rows.observe(seen, tally.alias("rows")), folder)
-        self.clear()
-        self._written = Location(spark, folder)
+        replaced = self._written
+        stored, self._written = _write_scratch(rows.observe(seen, tally.alias("rows")))
+        if replaced:
+            replaced.remove()
         return stored, seen.get["rows"]
 
-    def clear(self) -> None:
-        """Remove what this object last saved."""
-        if self._written is not None:
-            self._written.remove()
-            self._written = None
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables made inside a block or function when it ends.
+
+    Only DataFrames that read published files stay usable afterwards.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.remove()
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = Location(spark, folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(table)
+    return spark.read.schema(rows.schema).parquet(folder), table
