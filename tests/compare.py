@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from vouchmark import sqlspec
 from vouchmark.sources.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -24,6 +25,12 @@ def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tu
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def records(name: str, folder: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    columns, rows = run_sql(sqlspec.statement(name), folder)
+    return [{column: value for (column, _), value in zip(columns, row)} for row in rows]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The same columns, types and rows, in any row order."""
     columns, expected = run_sql(statement, folder)

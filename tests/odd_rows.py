@@ -26,7 +26,9 @@ BAD_TIMES = [
     "2025-01-01T10:00:00.1234Z",
     "2025-01-01T10:00:00+07:00",
 ]
-DAYS = ["2025-01-31", "2025-02-01", "2026-06-01", "2026-06-01", "2026-06-02", "9999-12-20", "2025-02-30", "2026-6-1", ""]
+DAYS = [
+    "2025-01-31", "2025-02-01", "2026-06-01", "2026-06-01", "2026-06-02", "9999-12-20", "2025-02-30", "2026-6-1", ""
+]
 ZONES = ["Asia/Jakarta"] * 4 + ["Asia/Kolkata", "Australia/Sydney", "America/New_York", "asia/jakarta", "+07:00", ""]
 CLUBS = ["NORTH", "NORTH", "NORTH", "north", " NORTH ", 'SÜD, "ALT"', ""]
 NAMES = [
@@ -101,5 +103,7 @@ def _export(rng: random.Random, name: str, rows: list[dict]) -> list[dict]:
     lines = []
     for file, first in {"odd 1+%41": header, "odd_é": header, "odd_blank": None, "odd_wide": header + ",more"}.items():
         texts = [first, *(spoil(",".join(field(row.get(c)) for c in columns)) for row in rows if rng.random() < 0.6)]
-        lines += [{"file_name": f"{name}/{file}.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)]
+        lines += [
+            {"file_name": f"{name}/{file}.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)
+        ]
     return lines

@@ -81,7 +81,9 @@ def payment(transaction_id: str | None = "pay", **changes: object) -> dict:
 
 
 def log_entry(referral_id: str | None, created_at: str | None, granted: bool | None = False) -> dict:
-    return {"id": next(_numbers), "user_referral_id": referral_id, "created_at": created_at, "is_reward_granted": granted}
+    return {
+        "id": next(_numbers), "user_referral_id": referral_id, "created_at": created_at, "is_reward_granted": granted
+    }
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:

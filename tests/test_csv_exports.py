@@ -3,26 +3,13 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.csv_files import HEADERS, referral_line, write_files
 from tests.rows import configured
 from vouchmark.plans.audit.report import referral_report_from_csv
 from vouchmark.plans.quality.exports import csv_load_audit
 from vouchmark.sources.csv_exports import CsvLoad
-from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import SourceError
 
-HEADERS = {name: ",".join(spec.exported_columns) for name, spec in SOURCE_TABLES.items()}
-
-
-def write_files(folder, files, line_end="\n"):
-    for name, lines in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
-    return str(folder)
-
-
-def referral_line(referral_id, name="x", status=1):
-    return f"2024-05-10T03:00:00.25Z,{referral_id},,{name},,1,Lead,,t,NA,{status}"
-
 
 def test_every_line_gets_one_outcome(spark, tmp_path):
     good = ["1,r,null,junk time,TRUE", '-2," r ","N/A",,"false"']
@@ -62,11 +49,15 @@ def test_repeated_keys_multiply_rows_and_repeated_rows_keep_their_first_place(sp
         "user_referrals": [referral_line("b", '" a,""é"" "'), referral_line("null"), referral_line("b", '" A,""É"" "')],
         "user_referral_statuses": ["1,Menunggu,", "1,Berhasil,", "1,Menunggu,"],
         "paid_transactions": ["t,VOID,,,,NEW", "t,PAID,,,,NEW", "t,void,,,,new"],
-        "user_referral_logs": ["9,b,,2024-05-01T00:00:00Z,", "1,b,,2024-05-02T00:00:00Z,", "9,b,,2024-05-01T00:00:00Z,"],
+        "user_referral_logs": [
+            "9,b,,2024-05-01T00:00:00Z,", "1,b,,2024-05-02T00:00:00Z,", "9,b,,2024-05-01T00:00:00Z,"
+        ],
     }
     files = {f"{name}.csv": [header, *rows.get(name, [])] for name, header in HEADERS.items()}
     files["user_referrals/later.csv"] = [HEADERS["user_referrals"], referral_line("b", status=7), "too,short"]
-    report = sorted(referral_report_from_csv(spark, write_files(tmp_path / "in", files), str(tmp_path / "out")).collect())
+    report = sorted(
+        referral_report_from_csv(spark, write_files(tmp_path / "in", files), str(tmp_path / "out")).collect()
+    )
 
     statuses, payments = ("Menunggu", "Berhasil"), ("Void", "Paid")
     expected = [(referral_id, status, paid) for referral_id in ("b", None) for status in statuses for paid in payments]

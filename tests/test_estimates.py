@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import run_sql
+from tests.compare import records
 from tests.rows import configured
-from vouchmark import sqlspec
 from vouchmark.operators.sketches import heavy_values
 from vouchmark.plans.fraud.sampling import audit_sample
 from vouchmark.plans.insights.reach import approx_referee_reach
@@ -17,17 +16,14 @@ from vouchmark.plans.insights.waiting import approx_grant_wait_percentiles
 from vouchmark.plans.quality.profiles import WATCHED_KEYS, approx_heavy_keys, approx_table_profiles
 
 
-def records(name, folder):
-    columns, rows = run_sql(sqlspec.statement(name), folder)
-    return [{column: value for (column, _), value in zip(columns, row)} for row in rows]
-
-
 def nearly(exact):
     return pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_approximate_profiles_are_close_to_exact_ones(spark, mixed_dir):
-    found = {row[:2]: (row.null_count, row.approx_distinct) for row in approx_table_profiles(spark, mixed_dir).collect()}
+    found = {
+        row[:2]: (row.null_count, row.approx_distinct) for row in approx_table_profiles(spark, mixed_dir).collect()
+    }
     assert found == {
         (row["table_name"], row["column_name"]): (row["null_count"], nearly(row["distinct_count"]))
         for row in records("column_profiles", mixed_dir)
@@ -72,7 +68,9 @@ def test_wait_percentiles_are_real_waits_of_about_the_right_rank(spark, medium_d
     for row in records("parsed_referrals", medium_dir):
         if row["referral_at"] and grants[row["referral_id"]]:
             for month in (f"{row['referral_at']:%Y-%m}", "all"):
-                waits[month].append(round((min(grants[row["referral_id"]]) - row["referral_at"]).total_seconds() * 1000))
+                waits[month].append(
+                    round((min(grants[row["referral_id"]]) - row["referral_at"]).total_seconds() * 1000)
+                )
     found = approx_grant_wait_percentiles(spark, medium_dir).collect()
     assert {row[:2] for row in found} == {(month, len(group)) for month, group in waits.items()}
     for month, size, *estimates in found:

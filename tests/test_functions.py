@@ -65,7 +65,9 @@ def test_arithmetic_ignores_the_sessions_daylight_saving(spark):
         floor, utc = times.floor_to_minutes(time, 10), times.strip_timezone(text.cast("timestamp"))
         return F.struct(times.millis_between(midnight, time), floor, times.month_label(time), utc == time)
 
-    assert apply(spark, measures, ["2025-03-09T02:39:59.999Z"]) == [(9_599_999, datetime(2025, 3, 9, 2, 30), "2025-03", True)]
+    assert apply(spark, measures, ["2025-03-09T02:39:59.999Z"]) == [
+        (9_599_999, datetime(2025, 3, 9, 2, 30), "2025-03", True)
+    ]
 
 
 @few_batches

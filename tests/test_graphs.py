@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from tests.brute_force import reachable
 from tests.compare import assert_same_rows
 from tests.rows import frame, referral, write_tables
 from vouchmark.operators.graph.components import connected_components, strong_components
@@ -13,20 +14,6 @@ from vouchmark.workspace import LoopState
 EDGES = "src bigint, dst bigint"
 
 
-def reachable(edges):
-    """Each node with the nodes that it reaches, itself included."""
-    onward = defaultdict(set)
-    for src, dst in edges:
-        onward[src].add(dst)
-    reach = {}
-    for start in {node for edge in edges for node in edge}:
-        seen, frontier = {start}, {start}
-        while frontier := {dst for src in frontier for dst in onward[src]} - seen:
-            seen |= frontier
-        reach[start] = frozenset(seen)
-    return reach
-
-
 def path(first, last):
     return [(node, node + 1) for node in range(first, last)]
 
@@ -74,7 +61,9 @@ def test_subtrees_are_measured_in_few_steps(spark, forest, saves):
     for node in filter(lines.get, set(parents.values())):
         depths = [line.index(node) for line in lines.values() if line and node in line]
         expected.append((node, depths.count(1), len(depths) - 1, max(depths)))
-    assert_same_rows(measure_subtrees(frame(spark, list(parents.items()), "node bigint, parent bigint")).collect(), expected)
+    assert_same_rows(
+        measure_subtrees(frame(spark, list(parents.items()), "node bigint, parent bigint")).collect(), expected
+    )
     assert len(saves) < 15
 
 

@@ -17,12 +17,15 @@ ROWS = 120_000
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("id")).collect()]
+    """The share of the rows in the fullest task. Reading ``id`` keeps the optimizer from dropping the join."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max("id"))
+    sizes = [task.size for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
 def a_third_with(spark, key):
-    return spark.range(0, ROWS, 1, 16).withColumn("key", F.when(F.col("id") % 3 == 0, key).otherwise(F.col("id") % 5000))
+    number = F.col("id")
+    return spark.range(0, ROWS, 1, 16).withColumn("key", F.when(number % 3 == 0, key).otherwise(number % 5000))
 
 
 def aggregated_lookup(spark):
@@ -54,9 +57,10 @@ def test_null_and_crowded_keys_are_spread_even_without_adaptive_execution(spark,
 
 
 def test_a_key_that_crowds_the_lookup_is_found_and_dealt_out(spark):
-    lookup = spark.range(900_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    just_too_small, lookup = (spark.range(size).withColumn("key", key) for size in (2**20 - 1, 2**20))
     rows = spark.range(-1, 5000).select(F.col("id").alias("key"), F.col("id").alias("row"))
-    assert crowded_keys(lookup, "key") == [-1]
+    assert (crowded_keys(just_too_small, "key"), crowded_keys(lookup, "key")) == ([], [-1])
     with configured(spark, AS_IF_LARGE):
         assert largest_task_share(fan_out_join(rows, lookup, "key", "row", crowded=[], crowded_in_lookup=[-1])) < 0.1
 

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import records
 from tests.rows import configured, member, payment, referral, write_tables
-from tests.test_estimates import records
 from vouchmark.plans.models.forecast import club_referral_forecast, extrapolate
 from vouchmark.plans.models.people import person_resolution
 from vouchmark.plans.models.scores import fraud_score_model, referral_success_model, referrer_anomaly_scores
@@ -39,10 +39,13 @@ def changed_copy(source, target, table, referral_ids, changes):
     ],
     ids=["fraud", "success"],
 )
-def test_a_classifier_predicts_held_out_labels_without_seeing_them(spark, medium_dir, tmp_path, job, least_auc, table, hidden):
+def test_a_classifier_predicts_held_out_labels_without_seeing_them(
+    spark, medium_dir, tmp_path, job, least_auc, table, hidden
+):
     scored = job(spark, medium_dir, str(tmp_path))
     rows = scored.collect()
-    assert sorted(row[0] for row in rows) == sorted(row["referral_id"] for row in records("parsed_referrals", medium_dir))
+    referrals = records("parsed_referrals", medium_dir)
+    assert sorted(row.referral_id for row in rows) == sorted(row["referral_id"] for row in referrals)
     assert all(0 <= row[3] <= 1 for row in rows)
     labelled = [(row.label, row[3]) for row in rows if row.held_out and row.label is not None]
     share, mean_score = np.mean(labelled, axis=0)
@@ -60,7 +63,10 @@ def test_segments_are_tight_settled_and_repeatable(spark, medium_dir):
     rows = sorted(referrer_segments(spark, medium_dir).collect())
     cards = sorted(records("referrer_scorecard", medium_dir), key=lambda card: card["referrer_id"])
     raw = np.array(
-        [[np.log(c["referrals"]), c["successful"] / c["referrals"], c["invalid_rate"], np.log1p(c["reward_days"])] for c in cards]
+        [
+            [np.log(c["referrals"]), c["successful"] / c["referrals"], c["invalid_rate"], np.log1p(c["reward_days"])]
+            for c in cards
+        ]
     )
     points, segments = np.array([row[1:5] for row in rows]), np.array([row.segment for row in rows])
     assert points == pytest.approx((raw - raw.mean(axis=0)) / raw.std(axis=0))
@@ -82,7 +88,8 @@ def test_the_forecast_beats_the_daily_mean_on_unseen_weeks(spark, data_root):
     rows = club_referral_forecast(spark, folder).collect()
     assert len(rows) == 28 * len({club for club, _ in counts})
     assert all(row.actual == counts[row.club, row.referral_day] and row.forecast >= 0 for row in rows)
-    assert sum((row.forecast - row.actual) ** 2 for row in rows) <= 0.7 * sum((row.baseline - row.actual) ** 2 for row in rows)
+    error = {name: sum((row[name] - row.actual) ** 2 for row in rows) for name in ("forecast", "baseline")}
+    assert error["forecast"] <= 0.7 * error["baseline"]
 
 
 def test_extrapolation_follows_trend_and_weekday_but_stays_above_zero():

@@ -20,14 +20,18 @@ def minute(number):
 def test_scans_equal_a_plain_loop_wherever_the_cuts_fall(spark, slices):
     rng = random.Random(slices)
     keys = ["hot"] * 8 + [None, None, *"abcdefgh"]
-    rows = [(rng.choice(keys), at, rng.choice([None] * 20 + list(range(-3, 9)))) for at in rng.sample(range(10**15), 400)]
+    rows = [
+        (rng.choice(keys), at, rng.choice([None] * 20 + list(range(-3, 9)))) for at in rng.sample(range(10**15), 400)
+    ]
     expected = []
     for key, at, _ in rows:
         group = sorted(row[1:] for row in rows if row[0] == key)
         before = [value for place, value in group if place < at and value is not None]
         after = [value for place, value in group if place > at and value is not None]
         neighbours = before[-1] if before else None, after[0] if after else None
-        expected.append((at, sum(place < at for place, _ in group), sum(before), max(before, default=None), *neighbours))
+        expected.append(
+            (at, sum(place < at for place, _ in group), sum(before), max(before, default=None), *neighbours)
+        )
 
     value = F.col("value")
     measures = {
@@ -68,6 +72,14 @@ def test_ids_have_no_gaps_when_the_order_has_huge_ones(spark):
     assert numbered.where(F.col("number") == F.col("id") + 101).count() == 25_000
 
 
+def test_top_rows_are_limited_before_the_shuffle(spark):
+    top = ordered.top_per_group(
+        spark.range(1000).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2, "place"
+    )
+    assert "Partial" in top._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert sorted(top.collect()) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
+
+
 def test_trailing_counts_include_both_ends_and_ties(spark):
     rng = random.Random(3)
     events = [(rng.choice("aab"), minute(10 * rng.randrange(60))) for _ in range(150)]
@@ -82,12 +94,19 @@ def test_trailing_counts_include_both_ends_and_ties(spark):
 def test_nearest_join_equals_a_search_of_all_candidates(spark):
     rng = random.Random(4)
     rows, candidates = (
-        [(rng.choice(["a", "a", "b", None]), rng.choice([None, *map(minute, range(0, 2000, 10))]), at) for at in range(120)]
+        [
+            (rng.choice(["a", "a", "b", None]), rng.choice([None, *map(minute, range(0, 2000, 10))]), at)
+            for at in range(120)
+        ]
         for _ in range(2)
     )
     expected = []
     for key, time, row_id in rows:
-        gaps = [(abs(at - time), time - at, value) for other, at, value in candidates if key and other == key and time and at]
+        gaps = [
+            (abs(at - time), time - at, value)
+            for other, at, value in candidates
+            if key and other == key and time and at
+        ]
         expected.append((row_id, min((gap for gap in gaps if gap[0] <= timedelta(minutes=30)), default=[None])[-1]))
     joined = nearest_join(
         frame(spark, rows, "key string, time timestamp_ntz, id bigint"),

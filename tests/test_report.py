@@ -36,8 +36,12 @@ CASES = {
     "referrer not on file": ({"referrer_id": "stranger"}, {}, {}, "D", "D"),
     "expired that morning": ({}, {"membership_expired_date": "2024-05-10"}, {}, "D", "D"),
     "unreadable time": ({"referral_at": "not recorded"}, {}, {}, "D", "D"),
-    "end of month": ({"referral_at": "2024-05-31T10:00:00Z"}, {}, {"transaction_at": "2024-05-31T11:00:00Z"}, "D", "V1"),
-    "referrer further east": ({}, {"timezone_homeclub": "Asia/Makassar"}, {"transaction_at": "2024-05-10T03:00:01Z"}, "V1", "V1"),
+    "end of month": (
+        {"referral_at": "2024-05-31T10:00:00Z"}, {}, {"transaction_at": "2024-05-31T11:00:00Z"}, "D", "V1"
+    ),
+    "referrer further east": (
+        {}, {"timezone_homeclub": "Asia/Makassar"}, {"transaction_at": "2024-05-10T03:00:01Z"}, "V1", "V1"
+    ),
     "payment without zone": ({}, {}, {"timezone_transaction": None}, "V1", "V1"),
 }
 
@@ -46,7 +50,9 @@ CASES = {
 def cases_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("cases"),
-        user_referrals=[referral(name, referrer_id=name, transaction_id=name) | case[0] for name, case in CASES.items()],
+        user_referrals=[
+            referral(name, referrer_id=name, transaction_id=name) | case[0] for name, case in CASES.items()
+        ],
         user_logs=[member(name) | case[1] for name, case in CASES.items()],
         paid_transactions=[payment(name) | case[2] for name, case in CASES.items()],
         user_referral_logs=[
@@ -115,7 +121,9 @@ def test_a_snapshot_mixes_rows_and_a_row_without_expiry_sorts_last(spark, tmp_pa
 def test_a_rerun_replaces_the_published_csv(spark, cases_dir, tmp_path):
     output = tmp_path / "new" / "output"
     referral_report(spark, cases_dir, str(output))
-    folder = write_tables(tmp_path, user_referrals=[referral("only", referee_name=' "zu", é ')], user_logs=[member(None)])
+    folder = write_tables(
+        tmp_path, user_referrals=[referral("only", referee_name=' "zu", é ')], user_logs=[member(None)]
+    )
     referral_report(spark, folder, str(output), strict=True)
 
     files = [list(csv.reader(path.read_text("utf-8").splitlines())) for path in output.glob("referral_report/*.csv")]
@@ -154,6 +162,8 @@ def test_the_dictionary_describes_the_report_with_real_examples(spark, mixed_dir
     entries = data_dictionary(spark, mixed_dir).collect()
     assert_same_rows([entry[:3] for entry in entries], [(name, at, kind) for at, (name, kind) in enumerate(columns, 1)])
     assert len({entry.description for entry in entries}) == len(columns)
-    readers = {"bigint": int, "double": float, "string": str, "boolean": "true".__eq__, "timestamp_ntz": datetime.fromisoformat}
+    readers = {
+        "bigint": int, "double": float, "string": str, "boolean": "true".__eq__, "timestamp_ntz": datetime.fromisoformat
+    }
     for entry in entries:
         assert readers[entry.data_type](entry.example) in {row[entry.position - 1] for row in report}

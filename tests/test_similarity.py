@@ -1,18 +1,11 @@
 import random
 
+from tests.brute_force import one_edit_apart, reachable
 from tests.compare import assert_same_rows
 from tests.rows import frame
-from tests.test_graphs import reachable
 from vouchmark.operators.similarity import one_edit_links, one_edit_neighbours
 
 
-def one_edit_apart(one, other):
-    shorter, longer = sorted((one, other), key=len)
-    if len(shorter) == len(longer):
-        return sum(a != b for a, b in zip(one, other)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
-
-
 def sample_texts():
     rng = random.Random(5)
     short = {(rng.choice("st"), "".join(rng.choices("aab😀é ", k=rng.randint(1, 5)))) for _ in range(250)}

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.csv_files import HEADERS, referral_line, write_files
 from tests.odd_rows import odd_tables
 from tests.rows import configured, log_entry, payment, referral, write_table, write_tables
-from tests.test_csv_exports import HEADERS, referral_line, write_files
 from vouchmark import sqlspec
 from vouchmark.streaming.alerts import ReferrerSessions, TransactionReuse
 from vouchmark.streaming.audit import CsvIngest, ReferralAudit
@@ -78,7 +78,9 @@ def test_the_streamed_members_equal_the_batch_snapshot(spark, tmp_path):
 
 
 def test_reward_state_follows_file_order_not_arrival(spark, tmp_path):
-    entries = [log_entry("r", "2024-05-10T09:00:00Z", True), log_entry("r", "2024-05-10T08:00:00Z"), log_entry("r", "?", None)]
+    entries = [
+        log_entry("r", "2024-05-10T09:00:00Z", True), log_entry("r", "2024-05-10T08:00:00Z"), log_entry("r", "?", None)
+    ]
     feed = Feed(spark, tmp_path, RewardLogState)
     last_id = entries[2]["id"]
     assert feed.deliver([*entries[1:], log_entry(None, None)]).collect() == [("r", last_id, at("08:00"), False, None)]
@@ -88,7 +90,9 @@ def test_reward_state_follows_file_order_not_arrival(spark, tmp_path):
 def test_hourly_counts_take_late_rows_and_ignore_resent_ones(spark, tmp_path):
     first = made("a", "03:00:00", referral_source=None)
     feed = Feed(spark, tmp_path, HourlyReferrals)
-    feed.deliver([first, referral("next year", referral_at="2025-05-10T03:00:00Z"), made("broken", "25:00:00")], crash=True)
+    feed.deliver(
+        [first, referral("next year", referral_at="2025-05-10T03:00:00Z"), made("broken", "25:00:00")], crash=True
+    )
     late = made("b", "03:59:59.999", referral_source=None, referrer_id=None, referral_reward_id=None)
     expected = [(at("03:00"), None, 2, 1, 1), (datetime(2025, 5, 10, 3), "User Sign Up", 1, 1, 0)]
     assert_same_rows(feed.deliver([first, late]).collect(), expected)
@@ -105,7 +109,8 @@ def test_a_late_referral_merges_two_sessions(spark, tmp_path):
 
 
 def test_reuse_alerts_are_corrected_when_the_owner_arrives_late(spark, tmp_path):
-    owner, second, third, fourth = referral("owner", referrer_id="bo"), referral("2nd"), referral("3rd"), referral("4th")
+    owner = referral("owner", referrer_id="bo")
+    second, third, fourth = referral("2nd"), referral("3rd"), referral("4th")
     feed = Feed(spark, tmp_path, TransactionReuse)
     assert feed.deliver([second, third, third]).collect() == [("3rd", "pay", "2nd", True)]
     feed.deliver([owner, second], crash=True)
@@ -122,10 +127,17 @@ def test_payments_match_within_thirty_days_whichever_comes_first(spark, tmp_path
     ]
     feed = Feed(spark, tmp_path, PaymentMatch)
     assert not any(row.matched for row in feed.deliver([referrals["late"]], [payment("early")]).collect())
-    result = feed.deliver(list(referrals.values()), [last_moment, payment("late"), payment("early"), *misses], crash=True)
+    result = feed.deliver(
+        list(referrals.values()), [last_moment, payment("late"), payment("early"), *misses], crash=True
+    )
     assert_same_rows(
         result.select("referral_id", "transaction_at", "matched").collect(),
-        [("early", at("04:00"), True), ("late", at("04:00"), True), ("late", datetime(2024, 6, 9, 3), True), ("unpaid", None, False)],
+        [
+            ("early", at("04:00"), True),
+            ("late", at("04:00"), True),
+            ("late", datetime(2024, 6, 9, 3), True),
+            ("unpaid", None, False),
+        ],
     )
     assert [feed.new_job().overdue(datetime(2024, 6, day)).count() for day in (9, 10)] == [0, 1]
 
@@ -136,5 +148,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     feed.deliver()
     write_files(feed.inbox, {"user_referrals/a.csv": [header, referral_line("s")], "user_referrals/c.csv": ["id", "1"]})
     loaded = feed.deliver(crash=True).select("file_name", "referral_id", "referral_at").collect()
-    assert sorted(loaded) == [(f"user_referrals/{file}.csv", name, at("03:00:00.250")) for file, name in ("as", "br", "br")]
+    assert sorted(loaded) == [
+        (f"user_referrals/{file}.csv", name, at("03:00:00.250")) for file, name in ("as", "br", "br")
+    ]
     assert sorted(row.reason for row in feed.new_job().rejected.read().collect()) == ["bad_header", "bad_shape"]

@@ -51,7 +51,9 @@ def test_upsert_ends_the_same_after_a_stop_a_late_export_and_a_replay(spark, tmp
         update("new", 3, updated_at=LATER),
     ]
     output = str(tmp_path / "out")
-    referral_upsert(spark, write_tables(tmp_path / "partial", user_referrals=loaded, referral_updates=updates[3:]), output)
+    referral_upsert(
+        spark, write_tables(tmp_path / "partial", user_referrals=loaded, referral_updates=updates[3:]), output
+    )
     next(Path(output).glob("referral_table/*export-2024-06-03/_SUCCESS")).unlink()
 
     whole = write_tables(tmp_path / "whole", user_referrals=loaded, referral_updates=updates * 2)

@@ -66,6 +66,11 @@ def same_month(first: Column | str, second: Column | str) -> Column:
     return month_number(first) == month_number(second)
 
 
+def month_start(time: Column) -> Column:
+    """The date on which a time's month begins."""
+    return F.trunc(time.cast("date"), "month")
+
+
 def month_label(time: Column) -> Column:
     """The month of a time or date as ``yyyy-MM``."""
     return F.substring_index(time.cast("date").cast("string"), "-", 2)

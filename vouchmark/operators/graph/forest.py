@@ -42,7 +42,9 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
         climbers = nodes.where(has_top)
         above = climbers.select(F.col("node").alias("top"), F.col("top").alias("next_top"))
         jumps = lookup_join(climbers, above, "top", "inner").select("node", F.col("next_top").alias("top"))
-        handed_up = climbers.select(F.col("top").alias("node"), "descendants", (F.col("height") + reach).alias("height"))
+        handed_up = climbers.select(
+            F.col("top").alias("node"), "descendants", (F.col("height") + reach).alias("height")
+        )
         merged = (
             nodes.drop("top")
             .unionByName(handed_up, allowMissingColumns=True)

@@ -60,7 +60,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
 def _waves(arcs: DataFrame, steps: int) -> DataFrame:
     """``node, amount, hop`` for hops 1 to ``steps``. Edges that no wave can use any more are dropped on the way."""
-    wave = materialize(arcs.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("amount"), F.lit(1).alias("hop")))
+
+    def arriving(sent: DataFrame, hop: int) -> DataFrame:
+        amount = F.sum(F.col("amount") * F.col("share"))
+        return sent.groupBy(F.col("dst").alias("node")).agg(amount.alias("amount"), F.lit(hop).alias("hop"))
+
+    wave = materialize(arriving(arcs.withColumn("amount", F.lit(1.0)), hop=1))
     stored, live = [wave], LoopState()
     for first_hop in range(2, steps + 1, _STEPS_PER_JOB):
         arcs, arc_count = live.save(lookup_join(arcs, wave.select(F.col("node").alias("src")), "src", "left_semi"))
@@ -69,8 +74,7 @@ def _waves(arcs: DataFrame, steps: int) -> DataFrame:
         hops, batch = range(first_hop, min(first_hop + _STEPS_PER_JOB, steps + 1)), []
         for hop in hops:
             sent = lookup_join(arcs, wave.select(F.col("node").alias("src"), "amount"), "src", "inner")
-            amount = F.sum(F.col("amount") * F.col("share"))
-            wave = sent.groupBy(F.col("dst").alias("node")).agg(amount.alias("amount"), F.lit(hop).alias("hop"))
+            wave = arriving(sent, hop)
             batch.append(wave)
         stored.append(materialize(union_all(batch)))
         wave = stored[-1].where(F.col("hop") == hops[-1])

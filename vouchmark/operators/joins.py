@@ -9,9 +9,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is crowded from about this many rows on. A table below the size can't hold enough of them to matter.
+# A key is crowded from about this many rows on. A table below the size fits in one task, and isn't probed.
 CROWDED_ROWS = 25_000
 _SMALL_TABLE_BYTES = 8 * 2**20
+# How often a key that is just crowded shows up in the sample.
+_SIGHTINGS = 25
 # These two bound the copies that salting adds to a lookup. Keys beyond them are joined the ordinary way.
 _MAX_CROWDED_KEYS = 25
 _MAX_PARTS = 8_192
@@ -78,7 +80,7 @@ def crowded_keys(table: DataFrame, key: str) -> list:
     """The most crowded values of a stored table's column, from one scan of it and a count of a thin sample."""
     if _input_bytes(table) < _SMALL_TABLE_BYTES:
         return []
-    sightings = 25
+    sightings = min(_SIGHTINGS, CROWDED_ROWS)
     counts = table.select(key).dropna().sample(fraction=sightings / CROWDED_ROWS, seed=0).groupBy(key).count()
     busiest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
     return [row[key] for row in busiest.collect()]

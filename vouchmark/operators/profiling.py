@@ -1,15 +1,14 @@
-"""Column profiles of any DataFrame. Each reads its input once, however many columns it has."""
+"""Column profiles of any DataFrames, given by name. The passes over a table don't grow with its columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchmark.functions.numbers import total
 from vouchmark.operators.ordered import top_per_group
-from vouchmark.operators.reshape import as_rows, union_all
-from vouchmark.operators.sketches import distinct_sketch
+from vouchmark.operators.reshape import constant_rows, union_all
+from vouchmark.operators.sketches import by_task_group, distinct_estimate, distinct_sketch
 
 Named = dict[str, DataFrame]
 
@@ -18,12 +17,11 @@ _COLUMN = ["table_name", "column_name"]
 
 def null_counts(tables: Named) -> DataFrame:
     """Per column: its position from 1, its type and its number of nulls."""
-
-    def count(table: str, rows: DataFrame) -> DataFrame:
-        counts = rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in rows.columns))
-        return counts.select(_describe_columns(table, rows, null_count=F.col))
-
-    return union_all(count(table, rows) for table, rows in tables.items())
+    counts = {
+        table: rows.selectExpr(*(f"count_if(`{name}` IS NULL) AS `{name}`" for name in rows.columns))
+        for table, rows in tables.items()
+    }
+    return _layouts(tables).drop("description").join(_cells(counts, "null_count"), _COLUMN)
 
 
 def profile(tables: Named) -> DataFrame:
@@ -31,53 +29,44 @@ def profile(tables: Named) -> DataFrame:
 
     All tables share two shuffles. The first is keyed by value, so no column has to fit in one task.
     """
-    spark = next(iter(tables.values())).sparkSession
-    counts = value_counts(tables).groupBy(*_COLUMN).agg(
-        F.sum(F.when(F.isnull("value"), F.col("row_count"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+    counts = (
+        value_counts(tables)
+        .groupBy(*_COLUMN)
+        .agg(total("row_count", F.isnull("value")).alias("null_count"), F.count("value").alias("distinct_count"))
     )
-    columns = union_all(spark.range(0, 1, 1, 1).select(_describe_columns(*table)) for table in tables.items())
-    return columns.join(counts, _COLUMN, "left").fillna(0, ["null_count", "distinct_count"])
+    return _layouts(tables).drop("description").join(counts, _COLUMN, "left").fillna(0)
 
 
 def approximate_profile(tables: Named) -> DataFrame:
     """Per column: exact row and null counts and an estimate of its distinct values. Only sketches are shuffled."""
 
-    def estimate(table: str, rows: DataFrame) -> DataFrame:
-        measures = rows.agg(
-            F.count("*").alias("_rows"),
-            *(
-                F.struct(
-                    F.count(name).alias("filled"), F.hll_sketch_estimate(distinct_sketch(name)).alias("estimate")
-                ).alias(name)
-                for name in rows.columns
-            ),
+    def summarize(rows: DataFrame) -> DataFrame:
+        summaries = (
+            F.struct(F.count("*").alias("rows"), F.count(name).alias("filled"), distinct_sketch(name).alias("sketch"))
+            for name in rows.columns
         )
-        return measures.select(
-            as_rows(
-                {
-                    "table_name": table,
-                    "column_name": name,
-                    "row_count": F.col("_rows"),
-                    "null_count": F.col("_rows") - F.col(name)["filled"],
-                    "approx_distinct": F.least(F.col(name)["estimate"], F.col(name)["filled"]),
-                }
-                for name in rows.columns
-            )
+        return by_task_group(rows).agg(*summaries).drop("_task_group").toDF(*rows.columns)
+
+    row_count, filled = F.sum("summary.rows"), F.sum("summary.filled")
+    estimates = (
+        _cells({table: summarize(rows) for table, rows in tables.items()}, "summary")
+        .groupBy(*_COLUMN)
+        .agg(
+            row_count.alias("row_count"),
+            (row_count - filled).alias("null_count"),
+            F.least(distinct_estimate("summary.sketch"), filled).alias("approx_distinct"),
         )
-
-    return union_all(estimate(table, rows) for table, rows in tables.items())
+    )
+    return _layouts(tables).select(*_COLUMN).join(estimates, _COLUMN, "left").fillna(0)
 
 
 def value_counts(tables: Named) -> DataFrame:
     """The number of rows per column and value, as text. Null is counted like a value."""
-
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-        return as_text.unpivot([], rows.columns, "column_name", "value").withColumn("table_name", F.lit(table))
-
-    all_cells = union_all(cells(table, rows) for table, rows in tables.items())
-    return all_cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+    texts = {
+        table: rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
+        for table, rows in tables.items()
+    }
+    return _cells(texts, "value").groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
 
 
 def top_values(tables: Named, limit: int) -> DataFrame:
@@ -94,26 +83,30 @@ def top_values(tables: Named, limit: int) -> DataFrame:
 
 def describe(rows: DataFrame) -> DataFrame:
     """Per column: its position, type and comment, and its greatest value as an example."""
-    examples = rows.agg(*(F.max(name).cast("string").alias(name) for name in rows.columns))
-    return examples.select(
-        _describe_columns("", rows, description=lambda name: rows.schema[name].metadata.get("comment", ""), example=F.col)
-    ).drop("table_name")
+    examples = rows.selectExpr(*(f"string(max(`{name}`)) AS `{name}`" for name in rows.columns))
+    return _layouts({"": rows}).join(_cells({"": examples}, "example"), _COLUMN).drop("table_name")
 
 
-def columns_of_type(rows: DataFrame, data_type: str) -> Sequence[str]:
-    """The names of the columns that have the given type."""
-    return [name for name, found in rows.dtypes if found == data_type]
+def _cells(tables: Named, value_name: str) -> DataFrame:
+    """One row per table, row and column."""
+    return union_all(
+        rows.unpivot(F.lit(table).alias("table_name"), rows.columns, "column_name", value_name)
+        for table, rows in tables.items()
+    )
 
 
-def _describe_columns(table: str, rows: DataFrame, **more) -> Column:
-    """One row per column; ``more`` maps further output names to functions of the column's name."""
-    return as_rows(
+def _layouts(tables: Named) -> DataFrame:
+    """One row per column, from the schemas alone, so that empty tables have theirs too."""
+    columns = (
         {
             "table_name": table,
-            "column_name": name,
+            "column_name": field.name,
             "position": position,
-            "data_type": data_type,
-            **{output: value_of(name) for output, value_of in more.items()},
+            "data_type": field.dataType.simpleString(),
+            "description": field.metadata.get("comment"),
         }
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        for table, rows in tables.items()
+        for position, field in enumerate(rows.schema, start=1)
     )
+    ddl = "table_name string, column_name string, position int, data_type string, description string"
+    return constant_rows(next(iter(tables.values())).sparkSession, columns, ddl)

@@ -1,20 +1,27 @@
-"""Turning columns into rows."""
+"""Putting rows together, and turning columns into rows."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda first, second: first.unionByName(second), parts)
 
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator for ``select`` that gives one row per record. Values that aren't columns are constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]
     return F.inline(F.array(*structs))
+
+
+def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]], ddl: str) -> DataFrame:
+    """A few fixed rows as part of the plan. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    rows = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{ddl}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows))

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vouchmark.operators.reshape import union_all
 
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KiB.
 _REGISTER_BITS = 14
+_MERGE_FAN_IN = 500
+
+
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """Group a scan by runs of tasks, so that its sketches are merged in two levels and not all by one task."""
+    return rows.groupBy(F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("_task_group"))
 
 
 def distinct_sketch(column: str) -> Column:
@@ -18,7 +24,12 @@ def distinct_sketch(column: str) -> Column:
 
     The values are hashed first, because the sketch takes few types and would skip empty text.
     """
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+    return F.expr(f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {_REGISTER_BITS})")
+
+
+def distinct_estimate(sketches: str) -> Column:
+    """Aggregate: the number of different values in the union of some ``distinct_sketch`` results."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
 def heavy_values(rows: DataFrame, min_share: float) -> DataFrame:
@@ -27,18 +38,21 @@ def heavy_values(rows: DataFrame, min_share: float) -> DataFrame:
     Values below half that share are never reported, and those in between may be. A frequent-items sketch
     that tracks k values is off by at most 3.5/k of the rows, which is held to a quarter of ``min_share``.
     """
-    threshold = 0.75 * min_share
     reported, tracked = math.ceil(2 / min_share), math.ceil(3.5 * 4 / min_share)
 
-    def summarize(name: str) -> DataFrame:
-        frequent = F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked))
-        return rows.where(F.isnotnull(name)).agg(
-            F.lit(name).alias("column_name"), F.count("*").alias("filled_rows"), frequent.alias("frequent")
+    def sketch(name: str) -> DataFrame:
+        return by_task_group(rows.select(name).dropna()).agg(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("filled_rows"),
+            F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias("sketch"),
         )
 
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        union_all(map(summarize, rows.columns))
+        union_all(map(sketch, rows.columns))
+        .groupBy("column_name")
+        .agg(F.sum("filled_rows").alias("filled_rows"), frequent.alias("frequent"))
         .select("column_name", "filled_rows", F.inline("frequent").alias("value", "approx_rows"))
-        .where(F.col("approx_rows") >= threshold * F.col("filled_rows"))
+        .where(F.col("approx_rows") >= 0.75 * min_share * F.col("filled_rows"))
         .select("column_name", "value", "filled_rows", "approx_rows")
     )

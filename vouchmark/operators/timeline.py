@@ -50,10 +50,14 @@ def nearest_join(
     A tie goes to the later candidate, then to the lowest value. ``nearest`` is null if the row lacks a key or
     time, or if no candidate lies within the tolerance.
     """
-    offers = candidates.dropna(subset=[key, time]).groupBy(key, time).agg(F.min(value).alias(value))
-    timeline = rows.unionByName(offers.select(key, time, F.struct(time, value).alias("offer")), allowMissingColumns=True)
-    offer = F.col("offer")
+    offers = (
+        candidates.dropna(subset=[key, time])
+        .groupBy(key, time)
+        .agg(F.struct(time, F.min(value).alias(value)).alias("offer"))
+    )
+    timeline = rows.unionByName(offers, allowMissingColumns=True)
+    offer, before, after = F.col("offer"), F.col("before"), F.col("after")
     scanned = running(timeline, [key], [time, row_id], before=last_before(offer), after=first_after(offer))
-    wait, delay = F.col("after")[time] - F.col(time), F.col(time) - F.col("before")[time]
-    nearest = F.when((wait <= tolerance) & ~is_true(delay < wait), F.col("after")).when(delay <= tolerance, F.col("before"))
+    wait, delay = after[time] - F.col(time), F.col(time) - before[time]
+    nearest = F.when((wait <= tolerance) & ~is_true(delay < wait), after).when(delay <= tolerance, before)
     return scanned.where(offer.isNull()).select(*rows.columns, nearest.alias("nearest"))

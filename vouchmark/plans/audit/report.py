@@ -133,7 +133,8 @@ def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None
     judged = audit(tables.deduplicated("user_referrals"), tables)
     # Any report with rows holds the first id, so the rows needn't be numbered to show an example of it.
     rows = judged.withColumn(ROW_ID, F.lit(DEFAULTS.first_id).cast("bigint"))
-    return publish_csv(describe(_with_descriptions(rows)), f"{output_folder(spark, output_dir)}/data_dictionary")
+    entries = describe(_with_descriptions(rows)).repartition(1).sortWithinPartitions("position")
+    return publish_csv(entries, f"{output_folder(spark, output_dir)}/data_dictionary")
 
 
 def _publish_report(tables: Tables, output_dir: str | None, strict: bool, options: AuditOptions) -> DataFrame:

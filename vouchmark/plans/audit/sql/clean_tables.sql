@@ -1,6 +1,7 @@
 -- needs: distinct_referrals, local_members, clean_payments, parsed_reward_logs, local_leads
 WITH lookups AS (
-    SELECT 'user_referral_statuses' AS table_name, (SELECT count(*) FROM user_referral_statuses) AS rows_read, created_at
+    SELECT 'user_referral_statuses' AS table_name, (SELECT count(*) FROM user_referral_statuses) AS rows_read,
+        created_at
     FROM (SELECT DISTINCT * FROM user_referral_statuses)
     UNION ALL
     SELECT 'referral_rewards', (SELECT count(*) FROM referral_rewards), created_at
@@ -12,7 +13,8 @@ WITH lookups AS (
     FROM lookups
     UNION ALL SELECT 'user_referrals', (SELECT count(*) FROM user_referrals), referral_at FROM distinct_referrals
     UNION ALL SELECT 'user_logs', (SELECT count(*) FROM user_logs), membership_expired_date FROM local_members
-    UNION ALL SELECT 'paid_transactions', (SELECT count(*) FROM paid_transactions), transaction_at_local FROM clean_payments
+    UNION ALL SELECT 'paid_transactions', (SELECT count(*) FROM paid_transactions), transaction_at_local
+        FROM clean_payments
     UNION ALL SELECT 'user_referral_logs', (SELECT count(*) FROM user_referral_logs), created_at FROM parsed_reward_logs
     UNION ALL SELECT 'lead_log', (SELECT count(*) FROM lead_log), created_at FROM local_leads
 )

@@ -138,14 +138,15 @@ def referral_channels(spark: SparkSession, source: Source) -> DataFrame:
 
 def referral_defaults(spark: SparkSession, source: Source) -> DataFrame:
     """Show the five columns that get a default value when the joins leave them empty."""
-    zones = ("timezone_homeclub", "timezone_transaction")
-    return _after(enrichment.enrich, spark, source, *zones, "referral_source_category", "is_deleted", "is_reward_granted")
+    zones, flags = ("timezone_homeclub", "timezone_transaction"), ("is_deleted", "is_reward_granted")
+    return _after(enrichment.enrich, spark, source, *zones, "referral_source_category", *flags)
 
 
 def enriched_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """List the referrals with everything that the rules can look at, before any rule is applied."""
     shown = [name for name in content_columns() if name not in ("referral_id", VALID)]
-    return _after(enrichment.enrich, spark, source, *shown, "membership_expired_date", "is_deleted", "is_reward_granted")
+    hidden = ("membership_expired_date", "is_deleted", "is_reward_granted")
+    return _after(enrichment.enrich, spark, source, *shown, *hidden)
 
 
 def payment_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -164,7 +165,7 @@ def referral_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unnumbered_report(spark: SparkSession, source: Source) -> DataFrame:
-    """List the report's rows without their ids. It is wholly lazy, so later filters reach the scans."""
+    """List the report's rows without their ids, which saves sorting them."""
     return _after(audit, spark, source, *(name for name in content_columns() if name != "referral_id"))
 
 

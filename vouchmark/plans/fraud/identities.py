@@ -93,9 +93,10 @@ def repeat_referee_credit(spark: SparkSession, source: Source) -> DataFrame:
     """Settle who gets the credit when a person was referred more than once: the earliest referral wins."""
     tables = Tables(spark, source)
     referrals = tables.distinct("user_referrals", "referee_id", "referrer_id", "referral_at")
+    earliest = F.min(nulls_last("referral_at", "referral_id", "referrer_id"))
     contested = (
         referrals.groupBy("referee_id")
-        .agg(F.count("*").alias("claims"), F.min(nulls_last("referral_at", "referral_id", "referrer_id")).alias("first"))
+        .agg(F.count("*").alias("claims"), earliest.alias("first"))
         .where(F.col("claims") > 1)
         .select(
             "referee_id",

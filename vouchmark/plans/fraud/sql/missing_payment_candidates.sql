@@ -10,5 +10,6 @@ WITH orphans AS (
 SELECT referral_id, homeclub, transaction_id AS candidate_transaction_id,
     epoch_ms(transaction_at) - epoch_ms(referral_at) AS gap_ms
 FROM orphans
-LEFT JOIN unclaimed ON transaction_location = homeclub AND abs(epoch_ms(transaction_at) - epoch_ms(referral_at)) <= 1800000
+LEFT JOIN unclaimed ON transaction_location = homeclub
+    AND abs(epoch_ms(transaction_at) - epoch_ms(referral_at)) <= 1800000
 QUALIFY row_number() OVER (PARTITION BY referral_id ORDER BY abs(gap_ms), gap_ms DESC, transaction_id) = 1

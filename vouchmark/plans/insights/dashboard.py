@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import total
 from vouchmark.functions.times import month_label
-from vouchmark.operators.reshape import as_rows
+from vouchmark.operators.reshape import as_rows, constant_rows
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.sinks import publish_csv
@@ -33,7 +33,7 @@ def summarize(report: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Data
     groups = [overall, *({"dimension": name, "dimension_value": F.col(name)} for name in dimensions)]
     rows = _with_month(report).select(as_rows(groups), VALID, "num_reward_days")
     # A row without a verdict adds to no measure, but gives an empty report its overall line.
-    neutral = report.sparkSession.range(0, 1, 1, 1).select(as_rows([overall]))
+    neutral = constant_rows(report.sparkSession, [{"dimension": "all"}], "dimension string")
     return (
         rows.unionByName(neutral, allowMissingColumns=True)
         .groupBy("dimension", "dimension_value")
@@ -58,9 +58,10 @@ def report_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     ``rolled_up`` tells a total from a missing value: it adds 4 for the club, 2 for the category and 1 for the month.
     """
+    dimensions = ["referrer_homeclub", "referral_source_category", "referral_month"]
     return (
         _with_month(judged_rows(Tables(spark, source), with_channel=True))
-        .cube("referrer_homeclub", "referral_source_category", "referral_month")
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.count("*").alias("report_rows"),
@@ -68,7 +69,7 @@ def report_cube(spark: SparkSession, source: Source) -> DataFrame:
             F.count_distinct("referrer_id").alias("referrers"),
             total("num_reward_days").alias("reward_days"),
         )
-        .transform(lambda cube: cube.select("rolled_up", *cube.drop("rolled_up").columns))
+        .select("rolled_up", *dimensions, "report_rows", "invalid_rows", "referrers", "reward_days")
     )
 
 
@@ -84,11 +85,12 @@ def daily_referral_trend(spark: SparkSession, source: Source) -> DataFrame:
     # From here on a club has one row per day, so its windows are bounded by the calendar.
     next_busy_day = F.lead("busy_day").over(Window.partitionBy(club).orderBy("busy_day"))
     is_busy = F.col(day) == F.col("busy_day")
+    counts = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("report_rows", "invalid_rows")]
     calendar = (
         busy_days.withColumn("quiet_until", F.coalesce(F.date_sub(next_busy_day, 1), "busy_day"))
         .withColumn(day, F.explode(F.sequence(F.unix_date("busy_day"), F.unix_date("quiet_until"))))
         .withColumn(day, F.date_from_unix_date(day))
-        .select(club, day, *(F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("report_rows", "invalid_rows")))
+        .select(club, day, *counts)
     )
     week = Window.partitionBy(club).orderBy(day).rowsBetween(-6, 0)
     rows_7d = F.sum("report_rows").over(week)

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.operators.sketches import distinct_sketch
+from vouchmark.operators.sketches import distinct_estimate, distinct_sketch
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
 from vouchmark.workspace import output_folder
 
 
 def daily_summaries(referrals: DataFrame) -> DataFrame:
-    """Per UTC day of distinct, parsed referrals: their number, and sketches of their referrers and referee phones."""
-    return (
-        referrals.where(F.isnotnull("referral_at"))
-        .groupBy(F.col("referral_at").cast("date").alias("day"))
-        .agg(
-            F.count("*").alias("referrals"),
-            distinct_sketch("referrer_id").alias("referrers"),
-            distinct_sketch("referee_phone").alias("phones"),
-        )
+    """Per UTC day of parsed referrals: their number, and sketches of their referrers and referee phones.
+
+    Repeats don't affect a sketch, so the sketches are built during the scan, where a task sees only a few days.
+    """
+    days = referrals.where(F.isnotnull("referral_at")).groupBy(F.col("referral_at").cast("date").alias("day"))
+    sketches = days.agg(
+        distinct_sketch("referrer_id").alias("referrers"), distinct_sketch("referee_phone").alias("phones")
     )
+    return days.agg(F.count_distinct("referral_id").alias("referrals")).join(sketches, "day")
 
 
 def trailing_reach(summaries: DataFrame, span_days: int) -> DataFrame:
@@ -32,8 +31,8 @@ def trailing_reach(summaries: DataFrame, span_days: int) -> DataFrame:
         .agg(
             F.min("days_later").alias("quiet_days"),
             F.sum("referrals").alias("referrals"),
-            F.hll_sketch_estimate(F.hll_union_agg("referrers")).alias("approx_referrers"),
-            F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("approx_phones"),
+            distinct_estimate("referrers").alias("approx_referrers"),
+            distinct_estimate("phones").alias("approx_phones"),
         )
         .where(F.col("quiet_days") == 0)
         .drop("quiet_days")
@@ -47,6 +46,6 @@ def approx_referee_reach(
 
     The daily summaries are stored in ``daily_reach``, and a span of any length is answered from them alone.
     """
-    referrals = Tables(spark, source).distinct("user_referrals", "referral_at", "referrer_id", "referee_phone")
+    referrals = Tables(spark, source).parsed("user_referrals")
     stored = publish_parquet(daily_summaries(referrals), f"{output_folder(spark, output_dir)}/daily_reach")
     return trailing_reach(stored, span_days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import total
-from vouchmark.functions.times import month_label, month_number
+from vouchmark.functions.times import month_label, month_number, month_start
 from vouchmark.operators.ordered import top_per_group
 from vouchmark.plans.audit.report import judged_rows, per_referral
 from vouchmark.sources.tables import Source, Tables
@@ -43,17 +43,19 @@ def top_suspects_per_club(spark: SparkSession, source: Source, limit: int = 10)
     """Give each club its referrers with the most reward days on invalid referrals, and their share of them all."""
     club, at_risk = "referrer_homeclub", F.col("invalid_reward_days")
     shown = ["referrer_id", "referrer_name", "invalid", "invalid_reward_days"]
-    suspects = materialize(scorecards(Tables(spark, source)).where(F.isnotnull(club) & (at_risk > 0)).select(club, *shown))
+    cards = scorecards(Tables(spark, source))
+    suspects = materialize(cards.where(F.isnotnull(club) & (at_risk > 0)).select(club, *shown))
     worst = top_per_group(suspects, [club], [at_risk.desc(), F.desc("invalid"), F.asc("referrer_id")], limit, "place")
     club_totals = suspects.groupBy(club).agg(F.sum(at_risk).alias("club_days"))
-    return worst.join(club_totals, club).select(club, "place", *shown, (at_risk / F.col("club_days")).alias("club_share"))
+    share = at_risk / F.col("club_days")
+    return worst.join(club_totals, club).select(club, "place", *shown, share.alias("club_share"))
 
 
 def referrer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Track how many members keep referring in the UTC months after their first referral."""
     referrals = Tables(spark, source).distinct("user_referrals", "referrer_id", "referral_at").dropna()
     # Counting per month first leaves even the busiest referrer a handful of rows for the window.
-    months = referrals.groupBy("referrer_id", F.trunc(F.col("referral_at").cast("date"), "month").alias("month")).count()
+    months = referrals.groupBy("referrer_id", month_start(F.col("referral_at")).alias("month")).count()
     cells = (
         months.withColumn("cohort", F.min("month").over(Window.partitionBy("referrer_id")))
         .groupBy("cohort", "month")

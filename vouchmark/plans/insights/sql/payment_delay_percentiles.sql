@@ -6,7 +6,8 @@ WITH delays AS (
     GROUP BY referral_id, referral_source
     HAVING delay IS NOT NULL
 ), ranked AS (
-    SELECT *, 100 * count(*) OVER (PARTITION BY referral_source ORDER BY delay) // count(*) OVER (PARTITION BY referral_source)
+    SELECT *, 100 * count(*) OVER (PARTITION BY referral_source ORDER BY delay)
+        // count(*) OVER (PARTITION BY referral_source)
         AS reached
     FROM delays
 )

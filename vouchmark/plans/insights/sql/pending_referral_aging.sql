@@ -1,7 +1,8 @@
 -- needs: judged_rows
 WITH waiting AS (
     SELECT referral_id, referrer_homeclub AS homeclub, bool_or(is_paid) AS paid,
-        (epoch_ms((SELECT max(referral_at_utc) FROM judged_rows)) - epoch_ms(min(referral_at_utc))) // 86400000 AS age_days
+        (epoch_ms((SELECT max(referral_at_utc) FROM judged_rows)) - epoch_ms(min(referral_at_utc)))
+            // 86400000 AS age_days
     FROM judged_rows
     WHERE referral_status = 'Menunggu'
     GROUP BY 1, 2

@@ -73,7 +73,9 @@ def approx_grant_wait_percentiles(spark: SparkSession, source: Source, accuracy:
 def pending_referral_aging(spark: SparkSession, source: Source) -> DataFrame:
     """Show each club's pending referrals by age as of the newest referral, and how many are already paid."""
     tables = Tables(spark, source)
-    referrals = tables.distinct("user_referrals", "user_referral_status_id", "referrer_id", "transaction_id", "referral_at")
+    referrals = tables.distinct(
+        "user_referrals", "user_referral_status_id", "referrer_id", "transaction_id", "referral_at"
+    )
     pending = join_status(referrals, tables).where(F.col("referral_status") == PENDING)
     located = tables.join_to_referrals(pending, referrer_clubs(tables), "referrer_id")
     paid = tables.raw("paid_transactions").where(is_paid()).select("transaction_id", F.lit(True).alias("paid"))

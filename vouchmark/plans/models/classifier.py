@@ -58,7 +58,7 @@ def apply_model(rows: DataFrame, model_folder: str, score_name: str) -> DataFram
 def quality(scored: DataFrame, score_name: str) -> DataFrame:
     """One row on the labelled rows: their number, share of positives, mean score and exact area under the ROC curve."""
     label, score = F.col("label"), F.col(score_name)
-    levels = scored.where(label.isNotNull()).groupBy(score).agg(F.count_if(label).alias("yes"), F.count_if(~label).alias("no"))
+    levels = scored.groupBy(score).agg(F.count_if(label).alias("yes"), F.count_if(~label).alias("no"))
     yes, no = F.col("yes"), F.col("no")
     labelled = total(yes + no)
     return running(levels, [], [score_name], lower=sum_before(no)).agg(
@@ -70,7 +70,8 @@ def quality(scored: DataFrame, score_name: str) -> DataFrame:
 
 
 def _fit(training: DataFrame, encoder: Transformer) -> PipelineModel:
-    patterns = weighted_patterns(training.withColumn("target", F.col("label").cast("double")), [*encoder.getInputCols(), "target"])
+    numeric = training.withColumn("target", F.col("label").cast("double"))
+    patterns = weighted_patterns(numeric, [*encoder.getInputCols(), "target"])
     # Half a featureless example of each class is a weak prior. It keeps the fit defined when labels are scarce.
     prior = training.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(target, weight)")
     examples = patterns.unionByName(prior, allowMissingColumns=True).fillna(False).fillna(0)

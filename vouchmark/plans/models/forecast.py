@@ -53,9 +53,8 @@ def club_referral_forecast(
     chain_forecast = F.get(F.lit(extrapolate(chain, horizon).tolist()), day - known_days)
     chain_weekday = F.get(F.lit([float(chain[at::_WEEK].sum()) for at in range(_WEEK)]), day % _WEEK)
 
-    clubs = known.groupBy("club").agg(
-        F.sum(count).alias("referrals"), F.array(*(total(count, day % _WEEK == at) for at in range(_WEEK))).alias("weekdays")
-    )
+    by_weekday = F.array(*(total(count, day % _WEEK == at) for at in range(_WEEK)))
+    clubs = known.groupBy("club").agg(F.sum(count).alias("referrals"), by_weekday.alias("weekdays"))
     usual_share = F.col("referrals") / max(float(chain.sum()), 1.0)
     share = (F.get("weekdays", day % _WEEK) + _WEEKDAY_PRIOR * usual_share) / (chain_weekday + _WEEKDAY_PRIOR)
     return (

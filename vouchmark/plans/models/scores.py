@@ -6,9 +6,8 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.functions.numbers import is_true
+from vouchmark.functions.numbers import is_true, total
 from vouchmark.functions.text import comparable_club
-from vouchmark.operators.joins import lookup_join
 from vouchmark.plans.audit.enrichment import join_status
 from vouchmark.plans.audit.snapshots import referrer_clubs, review_labels
 from vouchmark.plans.audit.verdicts import FAILED, SUCCESSFUL
@@ -67,7 +66,7 @@ def referral_success_model(
         "has_referrer": F.isnotnull("referrer_id"),
         "track_record": F.round(F.zeroifnull(F.log(odds)), 2),
     }
-    examples = lookup_join(referrals, referrers, "referrer_id", spread_by="referral_id").withColumns(features)
+    examples = tables.join_to_referrals(referrals, referrers, "referrer_id").withColumns(features)
     return train_and_score(
         examples.select("referral_id", "label", "held_out", *features),
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096),
@@ -89,8 +88,8 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("referrer_id")
         .agg(F.count("*").alias("referrals"), *(F.count_if(sign).alias(sign) for sign in WARNING_SIGNS))
     )
-    overall = counts.agg(*(((F.sum(sign) + 0.5) / (F.sum("referrals") + 1)).alias(sign) for sign in WARNING_SIGNS)).first()
-    signs = F.array(*(_surprise(sign, overall[sign] or 0.5) for sign in WARNING_SIGNS))
+    totals = counts.agg(*(total(name).alias(name) for name in ("referrals", *WARNING_SIGNS))).first()
+    signs = F.array(*(_surprise(sign, (totals[sign] + 0.5) / (totals.referrals + 1)) for sign in WARNING_SIGNS))
     main = F.when(F.array_max("signs")["surprise"] > 0, F.array_max("signs"))
     return counts.withColumn("signs", signs).select(
         "referrer_id",

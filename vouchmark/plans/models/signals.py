@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchmark.functions.numbers import is_true
 from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.reshape import union_all
 from vouchmark.plans.audit.report import judged_rows
@@ -83,7 +82,8 @@ def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFr
 def _own_signs(tables: Tables) -> DataFrame:
     """The signs that a referral shows without being compared with other referrals."""
     made_at = F.col("referral_at_utc")
-    half_hour = F.unix_date(made_at.cast("date")) * _SLOTS_PER_DAY + F.hour(made_at) * 2 + F.floor(F.minute(made_at) / 30)
+    day = F.unix_date(made_at.cast("date"))
+    half_hour = day * _SLOTS_PER_DAY + F.hour(made_at) * 2 + F.floor(F.minute(made_at) / 30)
     grants = (
         tables.raw("user_referral_logs")
         .where("is_reward_granted")

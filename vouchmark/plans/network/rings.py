@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.functions.numbers import total
 from vouchmark.operators.graph.components import both_directions, connected_components, stars, strong_components
 from vouchmark.operators.graph.spread import nearest_seeds
 from vouchmark.operators.joins import lookup_join
@@ -21,12 +20,8 @@ def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
     ties = referrals.unpivot("referrer_id", ["transaction_id", "referee_phone"], "kind", "value")
     components = connected_components(stars(ties, "referrer_id", ["kind", "value"]))
     made = referrals.groupBy(F.col("referrer_id").alias("node")).agg(F.count_distinct("referral_id").alias("referrals"))
-    rings = (
-        components.join(made, "node")
-        .groupBy("component")
-        .agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"), F.sum("referrals").alias("ring_referrals"))
-    )
-    return lookup_join(components, rings, "component", "inner").drop("component").withColumnRenamed("node", "referrer_id")
+    rings = _with_group_totals(components.join(made, "node"))
+    return rings.toDF("referrer_id", "ring_id", "ring_size", "ring_referrals")
 
 
 def referral_cycles(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,13 +31,8 @@ def referral_cycles(spark: SparkSession, source: Source) -> DataFrame:
     from_member = lookup_join(arrows, members.toDF("src", "component"), "src", "inner")
     inside = lookup_join(from_member, members.toDF("dst", "component"), ["dst", "component"], "left_semi")
     # Everyone in a circle refers someone else in it, so its inner referrals name all its people.
-    circles = (
-        inside.groupBy("component", "src")
-        .agg(F.count_distinct("id").alias("referrals"))
-        .groupBy("component")
-        .agg(F.min("src").alias("circle_id"), F.count("*").alias("circle_size"), total("referrals").alias("inner_referrals"))
-    )
-    return lookup_join(members, circles, "component", "inner").drop("component").withColumnRenamed("node", "person_id")
+    people = inside.groupBy("component", F.col("src").alias("node")).agg(F.count_distinct("id").alias("referrals"))
+    return _with_group_totals(people).toDF("person_id", "circle_id", "circle_size", "inner_referrals")
 
 
 def fraud_proximity(spark: SparkSession, source: Source, max_hops: int = 3) -> DataFrame:
@@ -53,3 +43,12 @@ def fraud_proximity(spark: SparkSession, source: Source, max_hops: int = 3) -> D
     edges = both_directions(links(tables).select("referrer_id", "referee_id").toDF("src", "dst"))
     watched = nearest_seeds(edges, seeds.select(F.col("referrer_id").alias("node")).dropna(), max_hops)
     return watched.toDF("person_id", "hops", "nearest_seed_id")
+
+
+def _with_group_totals(members: DataFrame) -> DataFrame:
+    """Each node with its component's lowest node, number of nodes and sum of ``referrals``."""
+    members = materialize(members)
+    totals = members.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size"), F.sum("referrals").alias("total")
+    )
+    return lookup_join(members, totals, "component", "inner").select("node", "lowest", "size", "total")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.functions.text import comparable_club
-from vouchmark.operators.reshape import as_rows, union_all
+from vouchmark.operators.reshape import as_rows, constant_rows, union_all
 from vouchmark.plans.audit.cleaning import payment_versions
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, Source, Tables
@@ -43,11 +43,10 @@ def join_coverage(spark: SparkSession, source: Source) -> DataFrame:
         for link, (_, table, key) in LINKS.items()
     )
     # A neutral row per link keeps it in the result when both its tables are empty.
-    neutral = spark.range(0, 1, 1, 1).select(
-        as_rows({"link": link, "key": F.lit(None).cast("string"), "referrals": 0, "on_file": False} for link in LINKS)
-    )
+    neutral = constant_rows(spark, ({"link": link} for link in LINKS), "link string")
     per_key = (
-        union_all([named, *on_file, neutral])
+        union_all([named, *on_file])
+        .unionByName(neutral, allowMissingColumns=True)
         .groupBy("link", "key")
         .agg(F.sum("referrals").alias("referrals"), F.bool_or("on_file").alias("on_file"))
     )

@@ -31,9 +31,7 @@ def faulty_rows(tables: Tables, name: str) -> DataFrame:
 
 def require_readable(tables: Tables) -> None:
     """Raise ``SourceError`` if any source table holds an unreadable time or an unknown zone."""
-    problems = union_all(
-        faulty_rows(tables, name).select(F.lit(name).alias("table_name"), F.inline("problems")) for name in SOURCE_TABLES
-    )
+    problems = union_all(_one_row_per_fault(faulty_rows(tables, name), name) for name in SOURCE_TABLES)
     found = problems.where(F.col("problem") != MISSING_KEY).first()
     if found:
         raise SourceError(f"{found.problem} in {found.table_name}.{found.column_name}: {found.bad_value!r}")
@@ -49,12 +47,15 @@ def source_value_quarantine(spark: SparkSession, source: Source, output_dir: str
 
     def quarantine(name: str) -> DataFrame:
         stored = publish_parquet(faulty_rows(tables, name).distinct(), f"{folder}/quarantine/{name}")
-        row_id = F.col(SOURCE_TABLES[name].order)
-        return stored.select(F.lit(name).alias("table_name"), row_id.alias("row_id"), F.inline("problems"))
+        return _one_row_per_fault(stored, name, F.col(SOURCE_TABLES[name].order).alias("row_id"))
 
     return union_all(concurrently(spark, quarantine, SOURCE_TABLES))
 
 
+def _one_row_per_fault(faulty: DataFrame, name: str, *columns: Column) -> DataFrame:
+    return faulty.select(F.lit(name).alias("table_name"), *columns, F.inline("problems"))
+
+
 def _fault(column: str, problem: str, found: Column) -> Column:
     return F.when(
         found,

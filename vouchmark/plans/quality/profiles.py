@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import is_true, total
-from vouchmark.functions.times import month_label, month_number, parse_timestamp
+from vouchmark.functions.times import month_label, month_number, month_start, parse_timestamp
 from vouchmark.operators import profiling
 from vouchmark.operators.reshape import union_all
 from vouchmark.operators.sketches import heavy_values
@@ -51,8 +51,10 @@ def approx_table_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def column_top_values(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """List each text column's most frequent values, which exposes placeholders, odd spellings and hot keys."""
-    tables = _raw_tables(spark, source)
-    texts = {name: rows.select(*profiling.columns_of_type(rows, "string")) for name, rows in tables.items()}
+    texts = {
+        name: rows.select(*(column for column, data_type in rows.dtypes if data_type == "string"))
+        for name, rows in _raw_tables(spark, source).items()
+    }
     return profiling.top_values(texts, limit)
 
 
@@ -69,9 +71,9 @@ def monthly_profile_drift(spark: SparkSession, source: Source, jump_percent: int
     """Profile the referrals by UTC month and flag jumps in a column's share of nulls, a sign of a broken export."""
     referrals = Tables(spark, source).raw("user_referrals").drop("row_no").distinct()
     watched = [name for name in referrals.columns if name not in ("referral_id", "referral_at")]
-    month_start = F.trunc(parse_timestamp(F.col("referral_at")).cast("date"), "month")
+    month = month_start(parse_timestamp(F.col("referral_at")))
     months = (
-        referrals.select(month_start.alias("month"), *(F.col(name).cast("string") for name in watched))
+        referrals.select(month.alias("month"), *(F.col(name).cast("string") for name in watched))
         .where(F.isnotnull("month"))
         .unpivot("month", watched, "column_name", "value")
         .groupBy("month", "column_name", "value")

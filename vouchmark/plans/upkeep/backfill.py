@@ -25,7 +25,9 @@ def complete_months(spark: SparkSession, folder: str) -> list[str]:
     return [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(f"{MONTH}=")]
 
 
-def publish_months(report: DataFrame, folder: str, months: Sequence[str] | None = None, redo: bool = False) -> list[str]:
+def publish_months(
+    report: DataFrame, folder: str, months: Sequence[str] | None = None, redo: bool = False
+) -> list[str]:
     """Write the chosen months (default: all) in one pass and tell which were written.
 
     Complete months are skipped unless ``redo`` is set. A month's folder is swapped whole and marked complete

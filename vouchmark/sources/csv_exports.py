@@ -1,7 +1,8 @@
 """Loading raw CSV exports, with an outcome for every line.
 
 The files lie in ``<folder>/<table>/<name>.csv``, or in ``<folder>/<table>.csv`` where a table has only one.
-A record is one line. Large files are read in splits, side by side, and their lines are never shuffled.
+A record is one line. Large files are read in splits, side by side, and one row per split
+carries the line numbers and the header's verdict across them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from vouchmark.functions.numbers import is_true, total
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, SourceError, UnkeyedTables
-from vouchmark.workspace import materialize
+from vouchmark.workspace import materialize, materialize_counted
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -22,6 +23,7 @@ ACCEPTED = "accepted"
 REJECTIONS = ("bad_header", "bad_shape", "bad_type")
 
 _SPLIT = ["file_name", "split_start"]
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 class CsvLoad:
@@ -35,7 +37,9 @@ class CsvLoad:
     def __init__(self, lines: DataFrame) -> None:
         """Judge the result of ``located_lines``, which must come straight from the file scan."""
         parsed = materialize(_parse(lines))
-        splits = materialize(_describe_splits(parsed))
+        splits, split_count = materialize_counted(_describe_splits(parsed))
+        if split_count <= _MAX_BROADCAST_SPLITS:
+            splits = F.broadcast(splits)
         line_no = F.col("scan_place") + F.col("line_shift")
         outcome = F.when(F.col("header_ok"), F.col("outcome")).otherwise("bad_header")
         self._lines = parsed.join(splits, _SPLIT).withColumns(

@@ -68,8 +68,8 @@ class TransactionReuse(StreamJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", key=["referral_id"])
 
     def transform(self, referrals: DataFrame) -> DataFrame:
-        citations = referrals.where(F.isnotnull("transaction_id"))
-        return citations.select("transaction_id", "row_no", "referral_id", "referrer_id").dropDuplicates(["referral_id"])
+        citations = referrals.select("transaction_id", "row_no", "referral_id", "referrer_id")
+        return citations.where(F.isnotnull("transaction_id")).dropDuplicates(["referral_id"])
 
     def store(self, label: str, batch: DataFrame) -> None:
         super().store(label, batch.withColumn("arrived_in", F.lit(label)))
@@ -104,6 +104,10 @@ def _sessions(slots: DataFrame) -> DataFrame:
         slots.withColumn("opens", pause > timedelta(minutes=SESSION_GAP_MINUTES))
         .withColumn("session", F.count_if("opens").over(so_far))
         .groupBy("referrer_id", "session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("referrals").alias("referrals"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("referrals").alias("referrals"),
+        )
         .drop("session")
     )
