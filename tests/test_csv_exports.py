@@ -5,8 +5,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.csv_files import HEADERS, referral_line, write_files
 from tests.rows import configured
+from vouchmark.plans.audit.package import audit_package
 from vouchmark.plans.audit.report import referral_report_from_csv
-from vouchmark.plans.quality.exports import csv_load_audit
+from vouchmark.plans.quality.exports import csv_folder_schema, csv_load_audit
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.tables import SourceError
 
@@ -72,6 +73,23 @@ def test_repeated_keys_multiply_rows_and_repeated_rows_keep_their_first_place(sp
     ]
 
 
+def test_one_run_publishes_the_whole_package(spark, tmp_path):
+    files = {f"{name}.csv": [header] for name, header in HEADERS.items()} | {"notes.ini": ["[folder]", "icon=1"]}
+    files["user_referrals.csv"] += [referral_line("a"), referral_line("b")]
+    output = tmp_path / "out"
+    summary = audit_package(spark, write_files(tmp_path / "in", files), str(output))
+    assert summary.where("dimension = 'all'").first().invalid_rows == 2
+    published = {"referral_report": 2, "data_dictionary": 22, "profiles": 44}
+    assert {name: spark.read.csv(str(output / name), header=True).count() for name in published} == published
+
+
+def test_types_are_inferred_from_all_the_values_of_a_file(spark, tmp_path):
+    lines = ["id,amount,flag,note,blank", *["1,2,TRUE,3,"] * 500, '-2,1.5e3,false,"x",NA', "wrong,width"]
+    found = csv_folder_schema(spark, write_files(tmp_path, {"any.csv": lines})).orderBy("position").collect()
+    assert [row.inferred_type for row in found] == ["bigint", "double", "boolean", "string", "string"]
+    assert (found[0].present_values, found[-1].missing_values) == (501, 501)
+
+
 def test_a_missing_table_stops_the_run(spark, tmp_path):
     files = {f"{name}/1.csv": [header] for name, header in HEADERS.items() if name != "user_logs"}
     with pytest.raises(SourceError, match="missing: user_logs"):

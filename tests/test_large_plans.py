@@ -30,6 +30,8 @@ def as_if_large(spark, monkeypatch):
         "duplicate_member_accounts",
         "repeat_referee_credit",
         "member_history",
+        "referral_lineage",
+        "fraud_rings",
     ],
 )
 def test_salted_joins_and_many_slices_change_no_result(spark, mixed_dir, as_if_large, name):

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reshape import as_rows, union_all
 from vouchmark.workspace import LoopState, materialize
 
@@ -20,19 +20,15 @@ _ENDS = ("src", "dst")
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge as it is, with ``forward`` true, and turned around."""
-    return edges.select(
-        as_rows(
-            {"src": F.col(src), "dst": F.col(dst), "forward": src == "src"} for src, dst in (_ENDS, _ENDS[::-1])
-        )
-    )
+    src, dst = map(F.col, _ENDS)
+    return edges.select(as_rows([dict(src=src, dst=dst, forward=True), dict(src=dst, dst=src, forward=False)]))
 
 
 def stars(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges that connect the nodes with the same non-null ``shared`` values: one per node, to the lowest of them."""
     members = rows.select(*shared, F.col(node).alias("src")).dropna()
     centres = members.groupBy(*shared).agg(F.min("src").alias("dst"), F.max("src").alias("highest"))
-    crowded = centres.where(F.col("dst") != F.col("highest"))
-    return lookup_join(members, crowded, shared, "inner").select(*_ENDS)
+    return salted_join(members, centres.where(F.col("dst") != F.col("highest")), shared, "inner", "src").select(*_ENDS)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = renamings.pop()
     for renaming in reversed(renamings):
-        onward = lookup_join(renaming, components.toDF("component", "final"), "component")
+        onward = salted_join(renaming, components.toDF("component", "final"), "component", "left", "node")
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components)
 
@@ -117,15 +113,18 @@ def _trimmed(graph: DataFrame) -> DataFrame:
     """The edges that some edge leads into and some edge continues. No other edge can lie on a cycle."""
     trimmed = graph
     for end, other_end in (_ENDS[::-1], _ENDS):
-        trimmed = lookup_join(trimmed, graph.select(F.col(other_end).alias(end)).distinct(), end, "left_semi")
+        continued = graph.select(F.col(other_end).alias(end)).distinct()
+        trimmed = lookup_join(trimmed, continued, end, "left_semi", other_end, crowded_keys(graph, end))
     return trimmed
 
 
 def _at_both_ends(graph: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """The edges between the given nodes, with their ``column`` as ``src_<column>`` and ``dst_<column>``."""
-    for end in _ENDS:
-        graph = lookup_join(graph, nodes.select("node", column).toDF(end, f"{end}_{column}"), end, "inner")
-    return graph
+    edges = graph
+    for end, other_end in (_ENDS, _ENDS[::-1]):
+        at_end = nodes.select("node", column).toDF(end, f"{end}_{column}")
+        edges = lookup_join(edges, at_end, end, "inner", other_end, crowded_keys(graph, end))
+    return edges
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import LoopState, materialize
 
 
@@ -18,7 +18,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     nodes = materialize(_all_nodes(parents))
     above = _rooted(nodes.where(F.col("children") > 0)).withColumnRenamed("node", "parent")
     is_root = F.isnull("parent")
-    return lookup_join(nodes, above, "parent", spread_by="node").select(
+    return salted_join(nodes, above, "parent", "left", "node").select(
         "node",
         "parent",
         F.when(is_root, F.col("node")).otherwise(F.col("top")).alias("root"),
@@ -41,7 +41,7 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
     while climbing:
         climbers = nodes.where(has_top)
         above = climbers.select(F.col("node").alias("top"), F.col("top").alias("next_top"))
-        jumps = lookup_join(climbers, above, "top", "inner").select("node", F.col("next_top").alias("top"))
+        jumps = salted_join(climbers, above, "top", "inner", "node").select("node", F.col("next_top").alias("top"))
         handed_up = climbers.select(
             F.col("top").alias("node"), "descendants", (F.col("height") + reach).alias("height")
         )
@@ -74,7 +74,7 @@ def _rooted(nodes: DataFrame) -> DataFrame:
     chains, open_count = start, None
     while open_count != 0:
         above = chains.select(F.col("node").alias("top"), F.struct("top", "depth", "ended").alias("above"))
-        jumped = lookup_join(chains.where(is_open), above, "top", "inner").select(
+        jumped = salted_join(chains.where(is_open), above, "top", "inner", "node").select(
             "node", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.ended"
         )
         chains, still_open = state.save(chains.where("ended").unionByName(jumped), is_open)

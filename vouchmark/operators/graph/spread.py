@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.operators.graph.components import both_directions
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import LoopState, materialize, materialize_counted
 
@@ -18,13 +18,13 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
 
     The search starts from all seeds at once and keeps one row per node, so a hub is passed through only once.
     """
-    state = LoopState()
+    state, hubs = LoopState(), crowded_keys(edges, "src")
     reached, frontier_size = state.save(seeds.distinct().withColumns({"hops": F.lit(0), "seed": F.col("node")}))
     for hops in range(1, max_hops + 1):
         if not frontier_size:
             break
         frontier = reached.where(F.col("hops") == hops - 1).select(F.col("node").alias("src"), "seed")
-        touched = lookup_join(edges, frontier, "src", "inner").select("dst", F.lit(hops), "seed")
+        touched = lookup_join(edges, frontier, "src", "inner", "dst", hubs).select("dst", F.lit(hops), "seed")
         best = reached.union(touched).groupBy("node").agg(F.min(F.struct("hops", "seed")).alias("best"))
         reached, frontier_size = state.save(best.select("node", "best.*"), F.col("hops") == hops)
     return reached

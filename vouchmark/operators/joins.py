@@ -53,6 +53,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop("_lane", *partners.values())
 
 
+def salted_join(table: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """A ``lookup_join`` that first looks for crowded keys. The table should be stored, since it is read twice."""
+    return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on if isinstance(on, str) else on[0]))
+
+
 def fan_out_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: Sequence, crowded_in_lookup: Sequence
 ) -> DataFrame:

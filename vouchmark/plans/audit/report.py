@@ -11,7 +11,7 @@ from vouchmark.plans.audit.enrichment import add_channel, add_verdict_inputs, en
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
-from vouchmark.sources.csv_exports import CsvLoad, require_all_tables
+from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.sources.tables import FILE_ORDER, Source, SourceError, Tables
 from vouchmark.workspace import output_folder, scratch_scope
@@ -101,7 +101,7 @@ def referral_report(
     A missing table or column stops the run. An unreadable time or unknown zone counts as missing or, in a
     ``strict`` run, stops it before anything is written.
     """
-    return _publish_report(Tables(spark, source), output_dir, strict, options)
+    return publish_report(Tables(spark, source), output_folder(spark, output_dir), strict, options)
 
 
 @scratch_scope()
@@ -117,14 +117,8 @@ def referral_report_from_csv(
     Lines that can't be loaded are kept in ``rejected_lines`` with their file, place and reason. A ``strict`` run
     stops at such a line, as it does at an unreadable time or unknown zone.
     """
-    require_all_tables(spark, source)
-    folder = output_folder(spark, output_dir)
-    load = CsvLoad.from_folder(spark, source)
-    if strict and (line := load.rejected().first()):
-        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
-    report = _publish_report(load.tables(), folder, strict, options)
-    publish_parquet(load.rejected(), f"{folder}/rejected_lines")
-    return report
+    load = CsvLoad.of_all_tables(spark, source)
+    return publish_loaded_report(load, output_folder(spark, output_dir), strict, options)
 
 
 def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -133,15 +127,29 @@ def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None
     judged = audit(tables.deduplicated("user_referrals"), tables)
     # Any report with rows holds the first id, so the rows needn't be numbered to show an example of it.
     rows = judged.withColumn(ROW_ID, F.lit(DEFAULTS.first_id).cast("bigint"))
-    entries = describe(_with_descriptions(rows)).repartition(1).sortWithinPartitions("position")
-    return publish_csv(entries, f"{output_folder(spark, output_dir)}/data_dictionary")
+    return publish_dictionary(rows, output_folder(spark, output_dir))
 
 
-def _publish_report(tables: Tables, output_dir: str | None, strict: bool, options: AuditOptions) -> DataFrame:
+def publish_report(tables: Tables, folder: str, strict: bool, options: AuditOptions) -> DataFrame:
+    """Write the report into ``referral_report`` and return it as written."""
     if strict:
         require_readable(tables)
-    report = build_report(tables, options)
-    return publish_csv(report, f"{output_folder(tables.spark, output_dir)}/referral_report")
+    return publish_csv(build_report(tables, options), f"{folder}/referral_report")
+
+
+def publish_loaded_report(load: CsvLoad, folder: str, strict: bool, options: AuditOptions) -> DataFrame:
+    """Write the report on a load's accepted lines, and its other lines into ``rejected_lines``."""
+    if strict and (line := load.rejected().first()):
+        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
+    report = publish_report(load.tables(), folder, strict, options)
+    publish_parquet(load.rejected(), f"{folder}/rejected_lines")
+    return report
+
+
+def publish_dictionary(report: DataFrame, folder: str) -> DataFrame:
+    """Write a report's dictionary, one line per column, as a single file in ``data_dictionary``."""
+    entries = describe(_with_descriptions(report)).repartition(1).sortWithinPartitions("position")
+    return publish_csv(entries, f"{folder}/data_dictionary")
 
 
 def _with_descriptions(rows: DataFrame) -> DataFrame:

@@ -49,8 +49,12 @@ def summarize(report: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Data
 
 def report_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Feed the dashboard with valid and invalid counts and reward days, as CSV in ``report_summary``."""
-    summary = summarize(judged_rows(Tables(spark, source), with_channel=True))
-    return publish_csv(summary, f"{output_folder(spark, output_dir)}/report_summary")
+    return publish_summary(judged_rows(Tables(spark, source), with_channel=True), output_folder(spark, output_dir))
+
+
+def publish_summary(report: DataFrame, folder: str) -> DataFrame:
+    """Write a report's summary into ``report_summary``."""
+    return publish_csv(summarize(report), f"{folder}/report_summary")
 
 
 def report_cube(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.text import comparable_name
 from vouchmark.operators.graph.components import connected_components, stars
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import lookup_join, salted_join
 from vouchmark.operators.reduce import shared_keys
 from vouchmark.operators.similarity import one_edit_links
 from vouchmark.sources.tables import Source, Tables
@@ -28,10 +28,11 @@ def person_resolution(spark: SparkSession, source: Source) -> DataFrame:
     One row per identity. ``person_id`` is the person's lowest identity, and ``identities`` their number.
     """
     sightings = materialize(_sightings(Tables(spark, source)))
-    meetings = lookup_join(sightings, shared_keys(sightings, "context", "identity_id"), "context", "left_semi")
+    shared = shared_keys(sightings, "context", "identity_id")
+    meetings = salted_join(sightings, shared, "context", "left_semi", "identity_id")
     components = connected_components(_links(materialize(meetings)))
     people = components.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("identities"))
-    linked = lookup_join(components, people, "component", "inner").withColumnRenamed("node", "identity_id")
+    linked = salted_join(components, people, "component", "inner", "node").withColumnRenamed("node", "identity_id")
     return (
         sightings.groupBy("identity_id")
         .agg(F.bool_or("is_member").alias("is_member"), F.bool_or(~F.col("is_member")).alias("is_referee"))

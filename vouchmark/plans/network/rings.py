@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.operators.graph.components import both_directions, connected_components, stars, strong_components
 from vouchmark.operators.graph.spread import nearest_seeds
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import lookup_join, salted_join
 from vouchmark.plans.audit.snapshots import review_labels
 from vouchmark.plans.network.links import links
 from vouchmark.sources.tables import Source, Tables
@@ -18,7 +18,7 @@ def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Group the referrers who are tied together, however indirectly, by shared payments or referee phones."""
     referrals = Tables(spark, source).raw("user_referrals").where(F.isnotnull("referrer_id"))
     ties = referrals.unpivot("referrer_id", ["transaction_id", "referee_phone"], "kind", "value")
-    components = connected_components(stars(ties, "referrer_id", ["kind", "value"]))
+    components = connected_components(stars(ties, "referrer_id", ["value", "kind"]))
     made = referrals.groupBy(F.col("referrer_id").alias("node")).agg(F.count_distinct("referral_id").alias("referrals"))
     rings = _with_group_totals(components.join(made, "node"))
     return rings.toDF("referrer_id", "ring_id", "ring_size", "ring_referrals")
@@ -28,7 +28,7 @@ def referral_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Find people who refer each other in circles of any length, which real newcomers can't do."""
     arrows = links(Tables(spark, source)).select("referrer_id", "referee_id", "referral_id").toDF("src", "dst", "id")
     members = materialize(strong_components(arrows))
-    from_member = lookup_join(arrows, members.toDF("src", "component"), "src", "inner")
+    from_member = salted_join(arrows, members.toDF("src", "component"), "src", "inner", "id")
     inside = lookup_join(from_member, members.toDF("dst", "component"), ["dst", "component"], "left_semi")
     # Everyone in a circle refers someone else in it, so its inner referrals name all its people.
     people = inside.groupBy("component", F.col("src").alias("node")).agg(F.count_distinct("id").alias("referrals"))
@@ -51,4 +51,4 @@ def _with_group_totals(members: DataFrame) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size"), F.sum("referrals").alias("total")
     )
-    return lookup_join(members, totals, "component", "inner").select("node", "lowest", "size", "total")
+    return salted_join(members, totals, "component", "inner", "node").select("node", "lowest", "size", "total")

@@ -73,3 +73,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Infer the column types of each file in ``export_lines``, to find those whose layout or types have drifted."""
     return infer_column_types(Tables(spark, source).raw("export_lines"))
+
+
+def csv_folder_schema(spark: SparkSession, source: str) -> DataFrame:
+    """Infer the column types of each CSV file under a folder, from all its values."""
+    return infer_column_types(CsvLoad.from_folder(spark, source).lines())

@@ -30,8 +30,13 @@ def column_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def table_profiles(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Profile every source column and publish one CSV per table in ``profiles/table_name=<table>``."""
-    profiles = column_profiles(spark, source).repartition("table_name").sortWithinPartitions("table_name", "position")
-    return publish_csv(profiles, f"{output_folder(spark, output_dir)}/profiles", partition_by=["table_name"])
+    return publish_profiles(_raw_tables(spark, source), output_folder(spark, output_dir))
+
+
+def publish_profiles(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write the profiles of some named tables into ``profiles``."""
+    profiles = profiling.profile(tables).repartition("table_name").sortWithinPartitions("table_name", "position")
+    return publish_csv(profiles, f"{folder}/profiles", partition_by=["table_name"])
 
 
 def column_null_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from vouchmark.functions.csv_fields import fits_type, present_value, split_fields
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.sources.files import Location
-from vouchmark.sources.schemas import SOURCE_TABLES
+from vouchmark.sources.schemas import LOOKUP_TABLES, SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, SourceError, UnkeyedTables
-from vouchmark.workspace import materialize, materialize_counted
+from vouchmark.workspace import concurrently, materialize, materialize_counted
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -51,6 +51,18 @@ class CsvLoad:
         """Load every file under a folder."""
         return cls(located_lines(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
 
+    @classmethod
+    def of_all_tables(cls, spark: SparkSession, folder: str) -> CsvLoad:
+        """Load a folder, but raise ``SourceError`` if a source table has neither a subfolder nor a file in it."""
+        found = {name.removesuffix(".csv") for name in Location(spark, folder).children()}
+        if missing := [name for name in SOURCE_TABLES if name not in found]:
+            raise SourceError(f"These tables are missing: {', '.join(missing)}.")
+        return cls.from_folder(spark, folder)
+
+    def lines(self) -> DataFrame:
+        """Every line as it was read, with its ``file_name`` and ``line_no``."""
+        return self._lines.select("file_name", "line_no", "line_text")
+
     def accepted(self, table: str) -> DataFrame:
         """A table's typed rows, with ``file_order`` made of ``file_name`` and ``line_no``."""
         columns = SOURCE_TABLES[table].exported_columns
@@ -61,7 +73,10 @@ class CsvLoad:
 
     def tables(self) -> UnkeyedTables:
         """The accepted rows of all seven source tables, ready for the audit."""
-        return UnkeyedTables(self._lines.sparkSession, {name: self.accepted(name) for name in SOURCE_TABLES})
+        spark, tables = self._lines.sparkSession, {name: self.accepted(name) for name in SOURCE_TABLES}
+        # Only when the lookups are stored apart from the other lines can Spark see that they are small.
+        lookups = concurrently(spark, materialize, [tables[name] for name in LOOKUP_TABLES])
+        return UnkeyedTables(spark, tables | dict(zip(LOOKUP_TABLES, lookups)))
 
     def rejected(self) -> DataFrame:
         """The lines set aside, with their place, text and reason."""
@@ -78,13 +93,6 @@ class CsvLoad:
         )
 
 
-def require_all_tables(spark: SparkSession, folder: str) -> None:
-    """Raise ``SourceError`` if a source table has neither a subfolder nor a file of its name."""
-    found = {name.removesuffix(".csv") for name in Location(spark, folder).children()}
-    if missing := [name for name in SOURCE_TABLES if name not in found]:
-        raise SourceError(f"These tables are missing: {', '.join(missing)}.")
-
-
 def located_lines(text: DataFrame, folder: str) -> DataFrame:
     """Give each line of a text scan or stream its file, relative to ``folder``, and the start of its split."""
     depth = Location(text.sparkSession, folder).depth()

@@ -138,6 +138,8 @@ SOURCE_TABLES = {
     ),
 }
 
+LOOKUP_TABLES = ("user_referral_statuses", "referral_rewards")
+
 TABLES = {
     **SOURCE_TABLES,
     "referral_updates": TableSpec(
