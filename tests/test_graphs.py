@@ -87,6 +87,12 @@ def test_strong_components_leave_out_what_only_leads_in_or_out(spark, saves):
     assert len(saves) < 60
 
 
+def test_a_long_chain_between_two_circles_is_cleared_away(spark, saves):
+    edges = path(0, 200) + [(1, 0), (200, 198)]
+    assert groups(strong_components(frame(spark, edges, EDGES))) == [[0, 1], [198, 199, 200]]
+    assert len(saves) < 45
+
+
 def test_influence_equals_twenty_plain_steps(spark, tmp_path):
     rng = random.Random(9)
     pairs = [(f"p{rng.randrange(40)}", f"p{rng.randrange(40)}") for _ in range(60)] + [("p1", None), (None, "p2")]

@@ -17,12 +17,18 @@ _PUBLISHERS = {"parquet": publish_parquet, "csv": publish_csv}
 _AUDIT_OPTIONS = dataclasses.asdict(DEFAULTS)
 
 
-@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    arguments = _parser().parse_args(argv)
-    spark = build_session()
+    """Run one job. Unusable input ends it with a message and a non-zero exit status."""
+    try:
+        _run(_parser().parse_args(argv))
+    except SourceError as error:
+        raise SystemExit(f"vouchmark: {error}") from error
+
+
+@scratch_scope()
+def _run(arguments: argparse.Namespace) -> None:
     job, settings = arguments.job, _settings(arguments)
+    spark = build_session()
     if arguments.name in STREAM_JOBS:
         stream = job(spark, f"{arguments.output}/{arguments.name}", **settings)
         stream.start(*stream.arrivals(arguments.input), every=arguments.every).awaitTermination()

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchmark.operators.graph.forest import ending_chains
 from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reshape import as_rows, union_all
 from vouchmark.workspace import LoopState, materialize
@@ -80,6 +81,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(labels.where(settled).select("node", F.col("labels.above").alias("component")))
         alike = _at_both_ends(graph, labels.where(~settled), "labels").where(F.col("src_labels") == F.col("dst_labels"))
         graph, remaining = state.save(alike.select(*_ENDS))
+        # A pass that settles little has met long chains without cycles, which are quicker to remove than to split.
+        if remaining > 0.5 * before:
+            graph, remaining = state.save(_without_tails(graph))
     return union_all(found)
 
 
@@ -118,6 +122,16 @@ def _trimmed(graph: DataFrame) -> DataFrame:
     return trimmed
 
 
+def _without_tails(graph: DataFrame) -> DataFrame:
+    """The graph without the chains and trees, of any length, that hang only from a node that nothing leads to."""
+    inward = ~F.col("forward")
+    neighbourhoods = both_directions(graph).withColumnRenamed("src", "node").groupBy("node")
+    # A node with several ways in counts as its own parent, so that chains which reach it never end.
+    parent = F.when(F.count_if(inward) > 1, F.col("node")).otherwise(F.max(F.when(inward, F.col("dst"))))
+    tails = ending_chains(materialize(neighbourhoods.agg(parent.alias("parent"))))
+    return salted_join(graph, tails.select(F.col("node").alias("src")), "src", "left_anti", "dst")
+
+
 def _at_both_ends(graph: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """The edges between the given nodes, with their ``column`` as ``src_<column>`` and ``dst_<column>``."""
     edges = graph

@@ -16,7 +16,7 @@ from vouchmark.workspace import LoopState, materialize
 def trace_roots(parents: DataFrame) -> DataFrame:
     """``node, parent, root, depth`` for every node, roots included. Chains that never end have no root or depth."""
     nodes = materialize(_all_nodes(parents))
-    above = _rooted(nodes.where(F.col("children") > 0)).withColumnRenamed("node", "parent")
+    above = ending_chains(nodes.where(F.col("children") > 0)).withColumnRenamed("node", "parent")
     is_root = F.isnull("parent")
     return salted_join(nodes, above, "parent", "left", "node").select(
         "node",
@@ -62,8 +62,8 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
     return nodes.where(~has_top).select("node", "children", "descendants", "height")
 
 
-def _rooted(nodes: DataFrame) -> DataFrame:
-    """``node, top, depth`` for the nodes whose chain ends, with its root as ``top``."""
+def ending_chains(nodes: DataFrame) -> DataFrame:
+    """``node, top, depth`` for the nodes whose chain ends, in ``top``. The input lists the roots, without parent."""
     state, is_open = LoopState(), ~F.col("ended")
     start = nodes.select(
         "node",
