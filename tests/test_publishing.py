@@ -62,6 +62,14 @@ def test_the_command_line_passes_options_to_batch_jobs(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "referral_bursts")).count() == 2
 
 
+def test_the_command_line_lists_its_jobs_and_reports_unusable_input(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    assert "referral_report" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="Table user_logs is missing"):
+        main(["member_snapshot", str(tmp_path), str(tmp_path)])
+
+
 def test_the_command_line_runs_a_stream_until_its_backlog_is_done(spark, tmp_path):
     write_table(tmp_path / "inbox/user_referral_logs/1.parquet", "user_referral_logs", [log_entry("r", None, True)])
     main(["stream_reward_log_state", str(tmp_path / "inbox"), str(tmp_path)])

@@ -41,7 +41,7 @@ def test_a_batch_that_fails_halfway_is_invisible_and_can_be_retried(spark, tmp_p
     assert sorted(row.id for row in table.read().collect()) == list(range(11))
 
 
-def test_upsert_ends_the_same_after_a_stop_a_late_export_and_a_replay(spark, tmp_path):
+def test_upsert_ends_the_same_after_a_stop_late_rows_and_a_replay(spark, tmp_path):
     loaded = [referral("tie"), referral("stale"), referral("undated", updated_at="?"), referral("untouched")]
     updates = [
         update("tie", 1, referrer_id=None),
@@ -52,9 +52,9 @@ def test_upsert_ends_the_same_after_a_stop_a_late_export_and_a_replay(spark, tmp
     ]
     output = str(tmp_path / "out")
     referral_upsert(
-        spark, write_tables(tmp_path / "partial", user_referrals=loaded, referral_updates=updates[3:]), output
+        spark, write_tables(tmp_path / "partial", user_referrals=loaded, referral_updates=updates[2:]), output
     )
-    next(Path(output).glob("referral_table/*export-2024-06-03/_SUCCESS")).unlink()
+    next(Path(output).glob("referral_table/*export-2024-06-03*/_SUCCESS")).unlink()
 
     whole = write_tables(tmp_path / "whole", user_referrals=loaded, referral_updates=updates * 2)
     merged = referral_upsert(spark, whole, output)

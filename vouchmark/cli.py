@@ -11,6 +11,7 @@ from vouchmark.catalog import STREAM_JOBS, batch_jobs
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.session import build_session
 from vouchmark.sources.sinks import publish_csv, publish_parquet
+from vouchmark.sources.tables import SourceError
 from vouchmark.workspace import scratch_scope
 
 _PUBLISHERS = {"parquet": publish_parquet, "csv": publish_csv}
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vouchmark", description="Audit the rewards of a member-referral scheme.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
     for name, job in {**batch_jobs(), **STREAM_JOBS}.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("input", help="folder of the input tables or, for a stream, the one where files land")

@@ -38,7 +38,7 @@ def join_status(referrals: DataFrame, tables: Tables) -> DataFrame:
         F.col("description").alias("referral_status"),
         F.col(FILE_ORDER).alias("status_order"),
     )
-    return lookup_join(referrals, statuses, "user_referral_status_id", spread_by="referral_id")
+    return lookup_join(referrals, statuses, "user_referral_status_id", spread_by=tables.referral_key)
 
 
 def join_reward(referrals: DataFrame, tables: Tables) -> DataFrame:
@@ -49,7 +49,7 @@ def join_reward(referrals: DataFrame, tables: Tables) -> DataFrame:
         extract_number("reward_value").alias("num_reward_days"),
         F.col(FILE_ORDER).alias("reward_order"),
     )
-    return lookup_join(referrals, rewards, "referral_reward_id", spread_by="referral_id")
+    return lookup_join(referrals, rewards, "referral_reward_id", spread_by=tables.referral_key)
 
 
 def join_referrer(referrals: DataFrame, tables: Tables) -> DataFrame:
@@ -65,18 +65,18 @@ def join_payment(referrals: DataFrame, tables: Tables) -> DataFrame:
         .withColumnsRenamed({"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"})
     )
     crowded = (tables.crowded(name, "transaction_id") for name in ("user_referrals", "paid_transactions"))
-    return fan_out_join(referrals, payments, "transaction_id", "referral_id", *crowded)
+    return fan_out_join(referrals, payments, "transaction_id", tables.referral_key, *crowded)
 
 
 def join_reward_log(referrals: DataFrame, tables: Tables) -> DataFrame:
-    """Add the reward log's state. Both sides were just reduced by this key, so the join needs no shuffle."""
+    """Add the time of the referral's last and newest log entries, and whether any granted its reward."""
     states = reward_states(tables.normalized("user_referral_logs")).select(
         F.col("user_referral_id").alias("referral_id"),
         F.col("created_at").alias("last_log_at_utc"),
         F.col("latest_created_at").alias("newest_log_at_utc"),
         "is_reward_granted",
     )
-    return referrals.join(states, "referral_id", "left").fillna({"is_reward_granted": False})
+    return tables.join_to_referrals(referrals, states, "referral_id").fillna({"is_reward_granted": False})
 
 
 def join_lead(referrals: DataFrame, tables: Tables) -> DataFrame:

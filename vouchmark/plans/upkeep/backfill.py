@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.times import month_label
+from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import ROW_ID, build_report
 from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
@@ -78,13 +79,14 @@ def report_monthly_backfill(
     output_dir: str | None = None,
     months: Sequence[str] | None = None,
     redo: bool = False,
+    options: AuditOptions = DEFAULTS,
 ) -> DataFrame:
     """Publish the report month by month, so that a stopped backfill resumes and one month can be redone.
 
     Rows keep the ids that they have in the whole report. The result measures every complete month.
     """
     folder = f"{output_folder(spark, output_dir)}/report_by_month"
-    publish_months(build_report(Tables(spark, source)), folder, months, redo)
+    publish_months(build_report(Tables(spark, source), options), folder, months, redo)
     return measure_months(spark, folder)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
 from vouchmark.plans.audit.enrichment import add_verdict_inputs
-from vouchmark.plans.audit.options import DEFAULTS
+from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import REPORT_COLUMNS, ROW_ID, audit, content_columns, with_row_ids
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.upkeep.versions import VERSION, loaded_versions, superseding, updated_versions
@@ -17,7 +19,9 @@ from vouchmark.workspace import materialize, materialize_counted, output_folder,
 
 
 @scratch_scope()
-def report_incremental_refresh(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def report_incremental_refresh(
+    spark: SparkSession, source: Source, output_dir: str | None = None, options: AuditOptions = DEFAULTS
+) -> DataFrame:
     """Keep the report in the stored table ``report_table``, and apply the referral exports to it.
 
     The first run stores the whole report. Every run then audits the referrals for which the exports hold a
@@ -28,15 +32,16 @@ def report_incremental_refresh(spark: SparkSession, source: Source, output_dir:
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/report_table", key=["referral_id"])
     if not stored.labels():
         loaded = loaded_versions(tables).dropDuplicates(["referral_id"])
-        stored.add("load", _report_rows(loaded, tables, DEFAULTS.first_id))
+        stored.add("load", _report_rows(loaded, tables, options))
 
     current = stored.read()
     changed, changes = materialize_counted(
         superseding(updated_versions(tables), current.select("referral_id", "version.*"))
     )
     if changes:
-        next_id = current.agg(F.max(ROW_ID) + 1).first()[0] or DEFAULTS.first_id
-        stored.add(f"refresh-{next_id}", _report_rows(changed, BatchTables(spark, source, changed), next_id))
+        next_id = current.agg(F.max(ROW_ID) + 1).first()[0] or options.first_id
+        rows = _report_rows(changed, BatchTables(spark, source, changed), replace(options, first_id=next_id))
+        stored.add(f"refresh-{next_id}", rows)
     return stored.read().select(*REPORT_COLUMNS)
 
 
@@ -72,7 +77,7 @@ def report_verdict_changes(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.where(before != after).select("referral_id", change.alias("change"), *pairs.columns[1:])
 
 
-def _report_rows(versions: DataFrame, tables: Tables, first_id: int) -> DataFrame:
+def _report_rows(versions: DataFrame, tables: Tables, options: AuditOptions) -> DataFrame:
     """Numbered report rows, each with the ``version`` of the referral that it was made from."""
     referrals = title_rows(versions, "user_referrals").withColumn("version", F.struct(*VERSION))
-    return with_row_ids(audit(referrals, tables), *content_columns(), "version", first_id=first_id)
+    return with_row_ids(audit(referrals, tables, options), *content_columns(), "version", first_id=options.first_id)

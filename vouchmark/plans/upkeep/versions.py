@@ -54,13 +54,13 @@ def referral_upsert(spark: SparkSession, source: Source, output_dir: str | None
     """Merge the daily referral exports, one day at a time, into the stored table ``referral_table``.
 
     A merge writes only that day's winners. Run again on the same folder, the job picks up the days that aren't
-    merged yet, so it resumes after a stop and takes in new exports.
+    merged yet or have grown since, so it resumes after a stop and takes in new exports.
     """
     tables = Tables(spark, source)
     stored = referral_table(spark, output_folder(spark, output_dir))
     stored.add("load", winning_versions(loaded_versions(tables)))
     updates = updated_versions(tables)
-    for day in sorted(row.export_date for row in updates.select("export_date").distinct().collect()):
+    for day, rows in sorted(updates.groupBy("export_date").count().collect()):
         export = updates.where(F.col("export_date") == F.lit(day.isoformat()).cast("date"))
-        stored.add(f"export-{day}", winning_versions(export))
+        stored.add(f"export-{day}-of-{rows}-rows", winning_versions(export))
     return stored.read().select(*TABLES["referral_updates"].exported_columns)

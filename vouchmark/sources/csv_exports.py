@@ -100,7 +100,7 @@ def located_lines(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.expr("TRIM(TRAILING chr(13) FROM value)").alias("line_text"),
     )
 
 

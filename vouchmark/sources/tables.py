@@ -29,6 +29,9 @@ class Tables:
     A table is opened, and its columns are checked, when a job first asks for it.
     """
 
+    # The column that tells distinct referrals apart.
+    referral_key = "referral_id"
+
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self._source = source
@@ -65,7 +68,10 @@ class Tables:
 
     def join_to_referrals(self, referrals: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Join a lookup to rows made from ``user_referrals``, with the null and crowded values of ``key`` spread."""
-        return lookup_join(referrals, lookup, key, how, "referral_id", self.crowded("user_referrals", key))
+        if key == self.referral_key:
+            # A unique key can't be hot, and a plain join reuses the partitioning that de-duplication left.
+            return referrals.join(lookup, key, how)
+        return lookup_join(referrals, lookup, key, how, self.referral_key, self.crowded("user_referrals", key))
 
     def _open(self, name: str) -> DataFrame:
         spec = TABLES[name]
@@ -83,6 +89,8 @@ class UnkeyedTables(Tables):
     Each given DataFrame brings its own ``file_order``. A repeated row counts once, at its first place.
     """
 
+    referral_key = FILE_ORDER
+
     def parsed(self, name: str) -> DataFrame:
         return self.raw(name).withColumns(parsed_columns(name))
 
