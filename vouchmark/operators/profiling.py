@@ -13,6 +13,8 @@ from vouchmark.operators.sketches import by_task_group, distinct_estimate, disti
 Named = dict[str, DataFrame]
 
 _COLUMN = ["table_name", "column_name"]
+# Cells carry the number of their column, counted across the tables, which is cheaper to shuffle than two names.
+_NUMBER = "column_number"
 
 
 def null_counts(tables: Named) -> DataFrame:
@@ -21,7 +23,7 @@ def null_counts(tables: Named) -> DataFrame:
         table: rows.selectExpr(*(f"count_if(`{name}` IS NULL) AS `{name}`" for name in rows.columns))
         for table, rows in tables.items()
     }
-    return _layouts(tables).drop("description").join(_cells(counts, "null_count"), _COLUMN)
+    return _per_column(tables, _cells(counts, "null_count"), "position", "data_type")
 
 
 def profile(tables: Named) -> DataFrame:
@@ -30,11 +32,11 @@ def profile(tables: Named) -> DataFrame:
     All tables share two shuffles. The first is keyed by value, so no column has to fit in one task.
     """
     counts = (
-        value_counts(tables)
-        .groupBy(*_COLUMN)
+        _value_counts(tables)
+        .groupBy(_NUMBER)
         .agg(total("row_count", F.isnull("value")).alias("null_count"), F.count("value").alias("distinct_count"))
     )
-    return _layouts(tables).drop("description").join(counts, _COLUMN, "left").fillna(0)
+    return _per_column(tables, counts, "position", "data_type").fillna(0)
 
 
 def approximate_profile(tables: Named) -> DataFrame:
@@ -50,23 +52,14 @@ def approximate_profile(tables: Named) -> DataFrame:
     row_count, filled = F.sum("summary.rows"), F.sum("summary.filled")
     estimates = (
         _cells({table: summarize(rows) for table, rows in tables.items()}, "summary")
-        .groupBy(*_COLUMN)
+        .groupBy(_NUMBER)
         .agg(
             row_count.alias("row_count"),
             (row_count - filled).alias("null_count"),
             F.least(distinct_estimate("summary.sketch"), filled).alias("approx_distinct"),
         )
     )
-    return _layouts(tables).select(*_COLUMN).join(estimates, _COLUMN, "left").fillna(0)
-
-
-def value_counts(tables: Named) -> DataFrame:
-    """The number of rows per column and value, as text. Null is counted like a value."""
-    texts = {
-        table: rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
-        for table, rows in tables.items()
-    }
-    return _cells(texts, "value").groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+    return _per_column(tables, estimates).fillna(0)
 
 
 def top_values(tables: Named, limit: int) -> DataFrame:
@@ -74,9 +67,10 @@ def top_values(tables: Named, limit: int) -> DataFrame:
     sizes = union_all(
         rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("table_rows")) for table, rows in tables.items()
     )
-    counts = value_counts(tables).where(F.isnotnull("value"))
-    top = top_per_group(counts, _COLUMN, [F.desc("row_count"), F.asc("value")], limit, "place")
-    return top.join(sizes, "table_name").select(
+    counts = _value_counts(tables).where(F.isnotnull("value"))
+    top = top_per_group(counts, [_NUMBER], [F.desc("row_count"), F.asc("value")], limit, "place")
+    named = _per_column(tables, top).where(F.isnotnull("place"))
+    return named.join(sizes, "table_name").select(
         *_COLUMN, "place", "value", "row_count", (F.col("row_count") / F.col("table_rows")).alias("share")
     )
 
@@ -84,29 +78,43 @@ def top_values(tables: Named, limit: int) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Per column: its position, type and comment, and its greatest value as an example."""
     examples = rows.selectExpr(*(f"string(max(`{name}`)) AS `{name}`" for name in rows.columns))
-    return _layouts({"": rows}).join(_cells({"": examples}, "example"), _COLUMN).drop("table_name")
+    described = _per_column({"": rows}, _cells({"": examples}, "example"), "position", "data_type", "description")
+    return described.drop("table_name")
 
 
-def _cells(tables: Named, value_name: str) -> DataFrame:
-    """One row per table, row and column."""
-    return union_all(
-        rows.unpivot(F.lit(table).alias("table_name"), rows.columns, "column_name", value_name)
+def _value_counts(tables: Named) -> DataFrame:
+    """The number of rows per column and value, as text. Null is counted like a value."""
+    texts = {
+        table: rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
         for table, rows in tables.items()
-    )
+    }
+    return _cells(texts, "value").groupBy(_NUMBER, "value").agg(F.count("*").alias("row_count"))
 
 
-def _layouts(tables: Named) -> DataFrame:
-    """One row per column, from the schemas alone, so that empty tables have theirs too."""
+def _cells(tables: Named, value_name: str) -> DataFrame:
+    """One row per table, row and column. All the columns must have the same type."""
+    parts, first_number = [], 0
+    for rows in tables.values():
+        cells = ", ".join(f"{number}, `{name}`" for number, name in enumerate(rows.columns, first_number))
+        parts.append(rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS ({_NUMBER}, {value_name})"))
+        first_number += len(rows.columns)
+    return union_all(parts)
+
+
+def _per_column(tables: Named, measures: DataFrame, *details: str) -> DataFrame:
+    """The measures behind their column's names and the chosen details. A column without measures has nulls."""
+    fields = [(table, *placed) for table, rows in tables.items() for placed in enumerate(rows.schema, start=1)]
     columns = (
         {
+            _NUMBER: number,
             "table_name": table,
             "column_name": field.name,
             "position": position,
             "data_type": field.dataType.simpleString(),
             "description": field.metadata.get("comment"),
         }
-        for table, rows in tables.items()
-        for position, field in enumerate(rows.schema, start=1)
+        for number, (table, position, field) in enumerate(fields)
     )
-    ddl = "table_name string, column_name string, position int, data_type string, description string"
-    return constant_rows(next(iter(tables.values())).sparkSession, columns, ddl)
+    ddl = f"{_NUMBER} int, table_name string, column_name string, position int, data_type string, description string"
+    layouts = constant_rows(measures.sparkSession, columns, ddl).select(_NUMBER, *_COLUMN, *details)
+    return layouts.join(measures, _NUMBER, "left").drop(_NUMBER)

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins count on adaptive execution to split hot keys and to broadcast sides measured to be small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a lookup is measured to be this small, hash it and spare the wide rows a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark records only the average size of most shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops and streams run the same generated code again and again, so it should stay compiled.
