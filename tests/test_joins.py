@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import configured, frame
-from vouchmark.operators.joins import crowded_keys, fan_out_join, flag_matches, lookup_join
+from vouchmark.operators.joins import crowded_keys, fan_out_join, lookup_join, salted_join
 
 # Thresholds scaled down so that a hundred thousand rows behave like a large table.
 AS_IF_LARGE = {
@@ -37,8 +37,6 @@ def test_null_keys_match_nothing_and_repeated_keys_fan_out(spark):
     lookup = frame(spark, [("a", "x"), ("a", "y"), (None, "z")], "key string, found string")
     joined = lookup_join(rows, lookup, "key", spread_by="id").select("id", "found")
     assert_same_rows(joined.collect(), [(1, "x"), (1, "y"), (2, None), (3, None)])
-    flagged = flag_matches(rows, lookup.select("key"), "known", spread_by="id").select("id", "known")
-    assert_same_rows(flagged.collect(), [(1, True), (2, False), (3, False)])
 
 
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
@@ -65,6 +63,19 @@ def test_a_key_that_crowds_the_lookup_is_found_and_dealt_out(spark):
         assert largest_task_share(fan_out_join(rows, lookup, "key", "row", crowded=[], crowded_in_lookup=[-1])) < 0.1
 
 
+def test_a_key_of_several_columns_is_salted_only_if_it_is_crowded_as_a_whole(spark):
+    rows = spark.range(2**20).withColumn("phone", F.lit("placeholder"))
+
+    def copies_the_lookup(name):
+        table = rows.withColumn("name", name)
+        joined = salted_join(table, table.select("phone", "name").distinct(), ["phone", "name"], "inner", "id")
+        assert joined.count() == 2**20
+        return "explode" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+    assert not copies_the_lookup(F.col("id") % 100_000)
+    assert copies_the_lookup(F.col("id") % 3)
+
+
 def test_dealing_a_key_out_changes_no_result(spark):
     rows = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "orphan")], "id bigint, key string")
     lookup = frame(spark, [("a", "x"), ("a", None), ("b", "y"), (None, "z")], "key string, found string")

@@ -29,6 +29,7 @@ def as_if_large(spark, monkeypatch):
         "missing_payment_candidates",
         "duplicate_member_accounts",
         "repeat_referee_credit",
+        "self_referrals",
         "member_history",
         "referral_lineage",
         "fraud_rings",

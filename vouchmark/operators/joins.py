@@ -55,7 +55,12 @@ def lookup_join(
 
 def salted_join(table: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
     """A ``lookup_join`` that first looks for crowded keys. The table should be stored, since it is read twice."""
-    return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on if isinstance(on, str) else on[0]))
+    if isinstance(on, str):
+        return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on))
+    # Only a key that is crowded as a whole is salted. Going by one column could copy much of the lookup.
+    table, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (table, lookup))
+    crowded = crowded_keys(table.dropna(subset=list(on)), "_key_hash")
+    return lookup_join(table, lookup, ["_key_hash", *on], how, spread_by, crowded).drop("_key_hash")
 
 
 def fan_out_join(
@@ -75,12 +80,6 @@ def fan_out_join(
     return joined.where(F.isnotnull("_found") | (parts == 1)).drop("_part", "_found")
 
 
-def flag_matches(rows: DataFrame, known: DataFrame, flag: str, spread_by: str | None = None) -> DataFrame:
-    """Add ``flag``: whether the row's values in the columns of ``known`` occur there. It is never null."""
-    lookup = known.dropna().distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, lookup, known.columns, spread_by=spread_by).withColumn(flag, F.isnotnull(flag))
-
-
 def crowded_keys(table: DataFrame, key: str) -> list:
     """The most crowded values of a stored table's column, from one scan of it and a count of a thin sample."""
     if _input_bytes(table) < _SMALL_TABLE_BYTES:

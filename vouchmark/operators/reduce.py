@@ -6,11 +6,13 @@ a third of the table costs no more than any other. They work on streams as well.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchmark.operators.reshape import union_all
+
 
 def dedupe_rows(rows: DataFrame, order: str, count_as: str | None = None) -> DataFrame:
     """Merge the rows that are equal in everything but ``order``, keeping their first place."""
@@ -45,6 +47,12 @@ def shared_keys(rows: DataFrame, key: str, between: str) -> DataFrame:
     return rows.groupBy(key).agg((F.min(fingerprint) < F.max(fingerprint)).alias("shared")).where("shared").select(key)
 
 
+def membership(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key that occurs in any of the named parts, with a flag per part that tells whether it does there."""
+    tagged = union_all(rows.select(*keys, F.lit(name).alias("part")) for name, rows in parts.items())
+    return tagged.groupBy(*keys).agg(*(F.bool_or(F.col("part") == name).alias(name) for name in parts))
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Column, columns: Sequence[str]) -> DataFrame:
     """One row per non-null key. Each column takes its own last non-null value, so a result can mix rows."""
     latest = [last_present(F.col(name), order).alias(name) for name in columns]

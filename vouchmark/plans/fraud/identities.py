@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vouchmark.functions.numbers import is_true
 from vouchmark.functions.text import comparable_name
 from vouchmark.functions.times import millis_between
-from vouchmark.operators.joins import flag_matches, lookup_join
+from vouchmark.operators.joins import lookup_join, salted_join
 from vouchmark.operators.ordered import sequential_id
-from vouchmark.operators.reduce import nulls_last
+from vouchmark.operators.reduce import membership, nulls_last
 from vouchmark.operators.similarity import one_edit_neighbours
 from vouchmark.sources.tables import Source, Tables
 
@@ -42,27 +42,28 @@ def shared_referee_phones(spark: SparkSession, source: Source) -> DataFrame:
 def self_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """Find members who referred themselves, under their own id or any phone or name that they ever had."""
     tables = Tables(spark, source)
-    referrals = tables.distinct("user_referrals", "referrer_id", "referee_id", "referee_phone", "referee_name")
-    return (
-        add_self_matches(referrals.where(F.isnotnull("referrer_id")), tables.raw("user_logs"))
-        .where(F.col("same_id") | F.col("same_phone") | F.col("same_name"))
-        .select("referral_id", "referrer_id", "same_id", "same_phone", "same_name")
-    )
+    return self_matches(tables.raw("user_referrals"), tables.raw("user_logs"))
 
 
-def add_self_matches(referrals: DataFrame, member_log: DataFrame) -> DataFrame:
-    """Add ``same_id``, ``same_phone`` and ``same_name``: what the referee shares with the referrer's history."""
+def self_matches(referrals: DataFrame, member_log: DataFrame) -> DataFrame:
+    """The referrals whose referee has the ``same_id``, ``same_phone`` or ``same_name`` as the referrer ever had."""
+    named = referrals.withColumn("plain_name", comparable_name("referee_name"))
     history = member_log.select(
         F.col("user_id").alias("referrer_id"),
         F.col("phone_number").alias("referee_phone"),
         comparable_name("name").alias("plain_name"),
     )
-    rows = referrals.withColumns(
-        {"plain_name": comparable_name("referee_name"), "same_id": is_true(F.col("referee_id") == F.col("referrer_id"))}
-    )
-    for flag, column in (("same_phone", "referee_phone"), ("same_name", "plain_name")):
-        rows = flag_matches(rows, history.select("referrer_id", column), flag, spread_by="referral_id")
-    return rows.drop("plain_name")
+
+    def sharing(column: str) -> DataFrame:
+        known = history.select("referrer_id", column).distinct()
+        return salted_join(named, known, known.columns, "left_semi", "referral_id")
+
+    matches = {
+        "same_id": referrals.where(F.col("referee_id") == F.col("referrer_id")),
+        "same_phone": sharing("referee_phone"),
+        "same_name": sharing("plain_name"),
+    }
+    return membership(matches, ["referral_id", "referrer_id"])
 
 
 def duplicate_member_accounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
-from vouchmark.operators.reshape import union_all
+from vouchmark.operators.reduce import membership
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.plans.audit.verdicts import VALID
-from vouchmark.plans.fraud.identities import add_self_matches
+from vouchmark.plans.fraud.identities import self_matches
 from vouchmark.sources.tables import Tables
 from vouchmark.workspace import materialize
 
@@ -42,13 +42,7 @@ _KEPT = ("referrer_id", "referee_id", "referee_name", "referee_phone", "transact
 def referral_signals(tables: Tables) -> DataFrame:
     """One row per referral: ``referrer_id``, its UTC time ``made_at``, the warning signs and the circumstances."""
     referrals = materialize(_own_signs(tables))
-    shown = _comparative_signs(referrals, tables)
-    sightings = (rows.select("referral_id", F.lit(sign).alias("sign")) for sign, rows in shown.items())
-    signs = (
-        union_all(sightings)
-        .groupBy("referral_id")
-        .agg(*(F.bool_or(F.col("sign") == sign).alias(sign) for sign in shown))
-    )
+    signs = membership(_comparative_signs(referrals, tables), ["referral_id"])
     flagged = referrals.join(signs, "referral_id", "left").fillna(False)
     return flagged.select("referral_id", "referrer_id", "made_at", *WARNING_SIGNS, *CIRCUMSTANCES)
 
@@ -67,10 +61,9 @@ def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFr
     referrers = referrals.groupBy(F.col("referrer_id").alias("referee_id")).agg(F.min("made_at").alias("refers_since"))
     of_referrers = tables.join_to_referrals(referrals, referrers, "referee_id", "inner")
     referred = referrals.select(F.col("referee_id").alias("referrer_id")).distinct()
-    matched = add_self_matches(referrals, tables.raw("user_logs"))
     return {
         "in_burst": matching(_bursts(referrals)),
-        "self_referral": matched.where(F.col("same_id") | F.col("same_phone") | F.col("same_name")),
+        "self_referral": self_matches(referrals, tables.raw("user_logs")),
         "shared_phone": matching(used("referee_phone", count.between(2, PLACEHOLDER_USES - 1))),
         "shared_payment": matching(used("transaction_id", count > 1)),
         "repeat_referee": matching(used("referee_id", count > 1)),
