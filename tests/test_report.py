@@ -107,6 +107,16 @@ def test_contradicting_payments_multiply_rows_in_file_order(spark, tmp_path):
     assert {field.name: field.metadata["comment"] for field in report.schema} == REPORT_COLUMNS
 
 
+def test_a_table_can_be_a_partitioned_folder_or_a_view(spark, cases_dir, tmp_path):
+    members = spark.read.parquet(f"{cases_dir}/user_logs.parquet")
+    members.write.partitionBy("is_deleted").parquet(str(tmp_path / "user_logs.parquet"))
+    members.createOrReplaceTempView("members")
+    expected = member_snapshot(spark, cases_dir).collect()
+    for source in (str(tmp_path), {"user_logs": spark.table("members")}):
+        assert_same_rows(member_snapshot(spark, source).collect(), expected)
+        assert Tables(spark, source).crowded("user_logs", "user_id") == []
+
+
 def test_a_snapshot_mixes_rows_and_a_row_without_expiry_sorts_last(spark, tmp_path):
     history = [
         member(membership_expired_date="never", homeclub="WEST", is_deleted=None),

@@ -87,6 +87,22 @@ def test_reward_state_follows_file_order_not_arrival(spark, tmp_path):
     assert feed.deliver(entries[:2], crash=True).collect() == [("r", last_id, at("08:00"), True, at("09:00"))]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RewardLogState(spark, str(tmp_path / "job"))
+    (inbox / "user_referral_logs").mkdir(parents=True)
+    query = job.start(*job.arrivals(str(inbox)), every="100 milliseconds")
+    try:
+        for granted in (False, True):
+            write_table(tmp_path / "landing.parquet", "user_referral_logs", [log_entry("r", None, granted)])
+            (tmp_path / "landing.parquet").rename(inbox / "user_referral_logs" / f"{granted}.parquet")
+            # The first call can return on a check for files that began before this one landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert [row.is_reward_granted for row in job.result().collect()] == [granted]
+    finally:
+        query.stop()
+
+
 def test_hourly_counts_take_late_rows_and_ignore_resent_ones(spark, tmp_path):
     first = made("a", "03:00:00", referral_source=None)
     feed = Feed(spark, tmp_path, HourlyReferrals)

@@ -31,6 +31,22 @@ def test_a_batch_replaces_all_rows_of_its_keys_before_and_after_compaction(spark
     assert not table.add("batch-1", frame(spark, [("a", 9)], "key string, n bigint"))
 
 
+def test_an_older_version_loses_even_after_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), key=["key"], version=["version"], compact_every=2)
+    for number, rows in enumerate([[("a", 5), ("b", None)], [("a", 7)], [("a", 6), ("b", 1)], [("a", 7)]]):
+        table.add(f"batch-{number}", frame(spark, rows, "key string, version bigint"))
+    assert sorted(table.read().collect()) == [("a", 7), ("b", 1)]
+
+
+def test_compaction_keeps_appended_rows_and_their_labels(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), compact_every=2)
+    for number in (0, 1, 2, 1):
+        table.add(f"batch-{number}", spark.range(number, number + 2))
+    assert list(tmp_path.glob("*-compacted"))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 1, 2, 2, 3]
+    assert sorted(row.id for row in table.read_batch("batch-1").collect()) == [1, 2]
+
+
 def test_a_batch_that_fails_halfway_is_invisible_and_can_be_retried(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.add("first", spark.range(3))

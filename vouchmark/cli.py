@@ -8,7 +8,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from vouchmark.catalog import STREAM_JOBS, batch_jobs
-from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
+from vouchmark.plans.audit.options import CHOICES, DEFAULTS, AuditOptions
 from vouchmark.session import build_session
 from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.sources.tables import SourceError
@@ -70,7 +70,7 @@ def _add_options(add: Callable[..., object], defaults: dict[str, object]) -> Non
         if isinstance(default, bool):
             add(flag, action="store_true")
         elif isinstance(default, int | float | str):
-            add(flag, type=type(default), default=default, help="default: %(default)s")
+            add(flag, type=type(default), default=default, choices=CHOICES.get(name), help="default: %(default)s")
 
 
 def _settings(arguments: argparse.Namespace) -> dict[str, object]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+
+CHOICES = {"time_basis": ("shown", "instant"), "log_pick": ("arrival", "latest")}
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,14 @@ class AuditOptions:
 
     default_timezone: str = "Asia/Jakarta"
     first_id: int = 101
-    time_basis: Literal["shown", "instant"] = "shown"
-    log_pick: Literal["arrival", "latest"] = "arrival"
+    time_basis: str = "shown"
+    log_pick: str = "arrival"
     require_reward_granted: bool = False
 
     def __post_init__(self) -> None:
-        if self.time_basis not in ("shown", "instant"):
-            raise ValueError(f"time_basis must be 'shown' or 'instant', not {self.time_basis!r}.")
-        if self.log_pick not in ("arrival", "latest"):
-            raise ValueError(f"log_pick must be 'arrival' or 'latest', not {self.log_pick!r}.")
+        for name, allowed in CHOICES.items():
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}.")
 
 
 DEFAULTS = AuditOptions()
