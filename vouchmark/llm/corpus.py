@@ -40,13 +40,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def annotate(
-    docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES, chunk_rows: int = 10_000
-) -> DataFrame:
-    """Add the columns that ``function`` computes from chunks of texts, replacing columns of the same names.
-
-    Only the text goes to Python, and nothing is shuffled.
-    """
+def from_text(function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES, chunk_rows: int = 10_000) -> Column:
+    """A struct of the columns that ``function`` computes from chunks of texts. Only the text goes to Python."""
     schema = arrow_schema(ddl)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,9 +50,19 @@ def annotate(
                 yield pa.record_batch(list(function(texts[rows])), schema=schema).to_struct_array()
 
     # Without the mark, the optimizer would copy the function into a later filter and run it twice.
-    found = F.arrow_udf(over_chunks, ddl).asNondeterministic()(whole_text())
-    helper = "_" * max(map(len, docs.columns)) + "found"
-    return docs.withColumn(helper, found).withColumns({name: F.col(helper)[name] for name in schema.names}).drop(helper)
+    return F.arrow_udf(over_chunks, ddl).asNondeterministic()(whole_text())
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, replacing columns of the same names."""
+    helper = _free_name(rows)
+    packed = rows.withColumn(helper, struct)
+    return packed.withColumns({name: F.col(helper)[name] for name in packed.schema[helper].dataType.names}).drop(helper)
+
+
+def annotate(docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Add the columns that ``function`` computes from chunks of texts."""
+    return with_fields(docs, from_text(function, ddl, chunk_bytes))
 
 
 def summarize(docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -80,11 +85,21 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spre
     return salted_join(rows, stored, key, how, spread_by)
 
 
-def filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose ``doc_id`` is (``left_semi``) or isn't (``left_anti``) listed. Null is an id like another."""
-    ids, count = materialize_counted(listed.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids, docs.doc_id.eqNullSafe(ids.doc_id), how)
+def row_key() -> Column:
+    """A narrow, never null key named ``row``, which tells documents apart even where ids are missing or repeated."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row")
+
+
+def filter_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``row_key`` is (``left_semi``) or isn't (``left_anti``) listed."""
+    key = _free_name(docs)
+    return attach(docs.withColumn(key, row_key()), listed.select(F.col("row").alias(key)), key, how).drop(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _free_name(rows: DataFrame) -> str:
+    """A name for a helper column, longer than any that the rows have."""
+    return "_" * max(map(len, rows.columns)) + "helper"

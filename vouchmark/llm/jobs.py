@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from vouchmark.llm.bpe import ByteVocabulary, encode_and_decode
 from vouchmark.llm.corpus import in_fold, read_table
+from vouchmark.llm.decontamination import flag_contamination
+from vouchmark.llm.deobfuscation import fit_restorer
 from vouchmark.llm.language import fit_languages, identify_languages
+from vouchmark.llm.near_duplicates import near_duplicate_groups
 from vouchmark.llm.quality import judge_quality
-from vouchmark.llm.tokenizing import read_tokenizer
+from vouchmark.llm.tokenizing import BYTE_TOKENIZER, read_tokenizer
+from vouchmark.llm.toxicity import fit_toxicity, score_toxicity
 from vouchmark.llm.warc_reader import read_warc
 from vouchmark.llm.warc_writer import PAGE_ID_HEADER, write_warc
 from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import materialize, output_folder
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language. A fifth are ``held_out`` of training, so that accuracy can be measured."""
@@ -75,6 +77,23 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("reasons"))
 
 
+def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Put every document in its group of near duplicates, and mark the one of each group that stays."""
+    return near_duplicate_groups(read_table(spark, source, "documents"))
+
+
+def document_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Say for every document whether an item of ``benchmark`` has leaked into it."""
+    return flag_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity. The ``labels`` of a fifth are ``held_out``, so that accuracy can be measured."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(5, 0)
+    model = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out), fit_restorer(docs))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits make eight of base 32, which are then put in the alphabet of RFC 4648."""
     digits = F.concat(*(F.lpad(F.conv(sha1_hex.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)))

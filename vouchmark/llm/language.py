@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.llm.arrays import byte_set, flat, lists, offsets_of, owners, utf8
-from vouchmark.llm.corpus import annotate
+from vouchmark.llm.corpus import from_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -55,8 +55,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000) -> LanguageMode
     Rows without a language or without a letter teach nothing. The sample follows from hashes of the texts, so
     neither row order nor partitioning changes the model.
     """
-    sample = annotate(_sample(labelled, sample_rows), _sparse_vectors, "buckets array<short>, values array<float>",
-                      chunk_rows=_CHUNK_ROWS)
+    features = from_text(_sparse_vectors, "buckets array<short>, values array<float>", chunk_rows=_CHUNK_ROWS)
+    sample = with_fields(_sample(labelled, sample_rows), features)
     rows = sample.drop("text").toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
     if not rows.num_rows:
         return LanguageModel([UNDETERMINED], np.ones((1, 0)), np.ones((_BUCKETS, 0)), np.ones((1, 0)))
@@ -75,21 +75,16 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000) -> LanguageMode
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.1) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, its ``margin`` over the runner-up, and whether it is ``ambiguous``.
 
-    A text that is null or has no letter is ``und`` with score 0, and is ambiguous; so is every text if the model
-    learned from nothing. Of tied languages the first by name wins. Every row, repeated or not, is judged by its whole
-    text alone, and columns that already have these names are replaced.
+    A text that is null or has no letter is ``und`` with score 0, and is ambiguous. A model that learned from nothing
+    calls every other text ``und`` too, but unambiguously. Of tied languages the first by name wins. Every row, repeated
+    or not, is judged by its whole text alone, and columns that already have these names are replaced.
     """
-    names = np.array(model.languages, object)
+    return with_fields(docs, _identified(model, min_margin))
 
-    def identify(texts: pa.Array) -> tuple:
-        shares = model.decode(_vectors(texts) @ model.weights)
-        shares *= pc.match_substring_regex(texts, r"\pL").to_numpy(False)[:, None] & (names != UNDETERMINED)
-        second, best = np.sort(np.pad(shares, ((0, 0), (1, 0))), axis=1)[:, -2:].T
-        predicted = np.where(best > 0, names[shares.argmax(axis=1)], UNDETERMINED)
-        return predicted, best, best - second, (best == 0) | (best - second < min_margin)
 
-    columns = "lang_pred string, score double, margin double, ambiguous boolean"
-    return annotate(docs, identify, columns, chunk_rows=_CHUNK_ROWS)
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.1) -> DataFrame:
+    """The rows that ``identify_languages`` doesn't find ambiguous, with their columns as they are."""
+    return docs.where(~_identified(model, min_margin)["ambiguous"])
 
 
 def make_codewords(languages: int) -> np.ndarray:
@@ -101,6 +96,20 @@ def make_codewords(languages: int) -> np.ndarray:
     return best[:, np.abs(best.sum(axis=0)) < languages]
 
 
+def _identified(model: LanguageModel, min_margin: float) -> Column:
+    names = np.array(model.languages, object)
+
+    def identify(texts: pa.Array) -> tuple:
+        shares = model.decode(_vectors(texts) @ model.weights)
+        shares *= pc.match_substring_regex(texts, r"\pL").to_numpy(False)[:, None]
+        second, best = np.sort(np.pad(shares, ((0, 0), (1, 0))), axis=1)[:, -2:].T
+        predicted = np.where(best > 0, names[shares.argmax(axis=1)], UNDETERMINED)
+        return predicted, best, best - second, (best == 0) | (best - second < min_margin)
+
+    columns = "lang_pred string, score double, margin double, ambiguous boolean"
+    return from_text(identify, columns, chunk_rows=_CHUNK_ROWS)
+
+
 def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang") != UNDETERMINED)
     counts = rows.groupBy("lang").count().limit(sample_rows + 1).collect()

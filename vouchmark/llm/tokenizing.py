@@ -11,6 +11,10 @@ import pyarrow as pa
 
 from vouchmark.llm.arrays import Pieces, byte_set, cut, utf8
 
+# The vocabulary files that the jobs use.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 # The larger a chunk, the smaller the share of its words that are distinct.
 TOKENIZER_CHUNK_BYTES = 2**23
 
