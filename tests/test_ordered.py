@@ -1,6 +1,5 @@
 import random
 from datetime import datetime, timedelta
-from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,12 +57,13 @@ def test_a_hot_group_is_shared_evenly_between_tasks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 2 * 60_000 / 30
 
 
-def test_planning_stays_quick_with_as_many_slices_as_a_cluster_needs(spark):
-    sliced = ordered.OrderedRows.of(spark.range(100_000), [], ["id"], slices=20_000)
-    started = monotonic()
-    sliced.scan(rank=ordered.count_before()).rows._jdf.queryExecution().executedPlan()
-    assert sliced.slices == 20_000
-    assert monotonic() - started < 30
+def test_the_plan_does_not_grow_with_the_number_of_slices(spark):
+    def plan_lines(slices):
+        sliced = ordered.OrderedRows.of(spark.range(100_000), [], ["id"], slices)
+        assert sliced.slices == slices
+        return sliced.scan(rank=ordered.count_before()).rows._jdf.queryExecution().executedPlan().toString().count("\n")
+
+    assert plan_lines(2) == plan_lines(100)
 
 
 def test_ids_have_no_gaps_when_the_order_has_huge_ones(spark):

@@ -1,37 +1,29 @@
 """Running totals, ranks and neighbours in groups of any size.
 
-A window puts a whole group in one task. Here the sorted rows are cut into *slices* of about equal size, at
-points drawn from a sample, so a hot group spans many slices and small groups share one. Each slice is one task,
-and windows run inside it. What a group carries from one slice into the next is worked out from the totals of
-its slices, of which there are at most two per cut. The result is exact wherever the cuts fall.
+A window puts a whole group in one task. Here Spark's range partitioning cuts the sorted rows into *slices* of about
+equal size, so a hot group spans many slices and small groups share one. Each slice is one task, and windows run
+inside it. What a group carries from one slice into the next is worked out from the totals of its slices, of which
+there are at most two per cut. The result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from vouchmark.functions.numbers import is_true
 from vouchmark.operators.reduce import first_present, last_present
-from vouchmark.operators.reshape import as_rows
-from vouchmark.workspace import materialize_counted
+from vouchmark.workspace import LoopState
 
-MIN_SLICE_ROWS = 5_000
-MAX_SLICE_ROWS = 4_000_000
+# Bounds what is broadcast about the slices.
 MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 100
-_MAX_SAMPLES = 1_000_000
 
-# Helper columns: the slice of a row, and whether a cut runs through its group.
+# Helper columns: the slice of a row, its place in that slice, and its group as one value that is never null.
 _SLICE = "_slice"
-_SPLIT = "_split"
+_PLACE = "_place"
+_GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -83,29 +75,32 @@ def first_after(value: Column) -> Running:
 class OrderedRows:
     """Rows grouped by ``keys`` (none: one group) and sorted by ``order``, ascending with nulls first.
 
-    ``order`` must tell the rows of a group apart. Scans can be chained, with filters and new columns in between,
-    and all share one shuffle. Its partitions are in order, so files written from the result are too.
+    Rows that tie in ``order`` come in any order. Scans can be chained, with filters and new columns in between, and
+    all share one shuffle.
     """
 
     keys: Sequence[str]
-    order: Sequence[str]
     sliced: DataFrame
     slices: int
+    cut_groups: DataFrame
     shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> OrderedRows:
-        """Store the rows and cut them into slices. By default the number of slices follows the row count."""
-        stored, row_count = materialize_counted(rows)
-        position = F.struct(*keys, *order)
-        slices = min(slices or _slice_count(stored, row_count), MAX_SLICES)
-        cuts = _sample_cuts(stored.select(position.alias("position")), row_count, slices)
-        return cls(keys, order, _locate(stored, keys, position, cuts), len(cuts) + 1)
+        """Sort the rows and store them with their slices, which are the shuffle's partitions unless a number is given."""
+        if (slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > MAX_SLICES:
+            slices = MAX_SLICES
+        ranged = rows.repartitionByRange(*filter(None, [slices]), *keys, *order).sortWithinPartitions(*keys, *order)
+        # The lower 33 bits of these ids count the rows of a partition.
+        placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id() % 2**33})
+        opens_slice = F.col(_PLACE) == 0
+        stored, filled = LoopState().save(placed, opens_slice)
+        return cls(keys, stored, max(filled, 1), stored.where(opens_slice).select(_group(keys).alias(_GROUP)))
 
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.sliced.drop(_SLICE, _SPLIT)
+        return self.sliced.drop(_SLICE, _PLACE)
 
     def where(self, condition: Column) -> OrderedRows:
         """Keep some rows. Later scans see only those."""
@@ -119,27 +114,27 @@ class OrderedRows:
         """Add one column per measure."""
         inside, merged = {}, {}
         for name, measure in measures.items():
-            window = _earlier([*self.keys, _SLICE, _SPLIT], self.order, measure.backward)
+            window = _earlier([_SLICE, *self.keys], _PLACE, measure.backward)
             inside[f"_inside_{name}"] = measure.fold(measure.value).over(window)
             merged[name] = measure.merge(F.col(f"_carried_{name}"), F.col(f"_inside_{name}"))
         placed = self.sliced if self.shuffled else self.sliced.repartitionById(self.slices, _SLICE)
-        # Only groups with a cut are here, each with one row more than it has cuts, and MAX_SLICES bounds the cuts.
         carried = F.broadcast(self._carried(measures))
-        joined = placed.withColumns(inside).join(carried, F.struct(*self.keys, _SLICE) == F.col("_into"), "left")
+        into = F.struct(_group(self.keys).alias(_GROUP), _SLICE)
+        joined = placed.withColumns(inside).join(carried, into == F.col("_into"), "left")
         return replace(self, sliced=joined.withColumns(merged).drop(*inside, *carried.columns), shuffled=True)
 
     def _carried(self, measures: dict[str, Running]) -> DataFrame:
-        """What each group with a cut brings into each of its slices. This needs no shuffle of the rows."""
+        """What each group that opens a slice brings into each of its slices. This needs no shuffle of the rows."""
         totals, carried = [], []
         for name, measure in measures.items():
-            window = _earlier([*self.keys, _SPLIT], [_SLICE], measure.backward)
-            totals.append(measure.total(measure.value, F.struct(*self.order)).alias(f"_total_{name}"))
+            window = _earlier([_GROUP], _SLICE, measure.backward)
+            totals.append(measure.total(measure.value, F.col(_PLACE)).alias(f"_total_{name}"))
             carried.append(measure.fold(F.col(f"_total_{name}")).over(window).alias(f"_carried_{name}"))
         return (
-            self.sliced.where(F.col(_SPLIT))
-            .groupBy(*self.keys, _SLICE)
-            .agg(F.max(_SPLIT).alias(_SPLIT), *totals)
-            .select(F.struct(*self.keys, _SLICE).alias("_into"), *carried)
+            self.sliced.join(F.broadcast(self.cut_groups), _group(self.keys) == F.col(_GROUP), "left_semi")
+            .groupBy(_group(self.keys).alias(_GROUP), _SLICE)
+            .agg(*totals)
+            .select(F.struct(_GROUP, _SLICE).alias("_into"), *carried)
         )
 
 
@@ -152,7 +147,14 @@ def sequential_id(
     rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
     """Number the rows, or those of each group, from ``start`` without gaps."""
-    return running(rows, keys, order, **{name: count_before()}).withColumn(name, F.col(name) + start)
+    if keys:
+        return running(rows, keys, order, **{name: count_before()}).withColumn(name, F.col(name) + start)
+    # With one group, a row's place in its slice is already its count there, so no window has to see the rows.
+    sliced = OrderedRows.of(rows, keys, order).sliced
+    before = F.zeroifnull(F.sum("count").over(_earlier([_GROUP], _SLICE, backward=False)))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("count"), F.min(_PLACE).alias(_GROUP))
+    shifted = sliced.join(F.broadcast(sizes.select(_SLICE, before.alias("_before"))), _SLICE)
+    return shifted.withColumn(name, F.col("_before") + F.col(_PLACE) + start).drop(_SLICE, _PLACE, "_before")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, name: str) -> DataFrame:
@@ -164,42 +166,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def _sample_cuts(positions: DataFrame, row_count: int, slices: int) -> list[str]:
-    """The sorted points between slices, as JSON. The sample's size is bounded however large the table is."""
-    sample_size = min(row_count, slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-    sample = positions.sample(fraction=sample_size / max(row_count, 1), seed=0)
-    stride = F.ceil(F.size("sample") / slices)
-    cuts = F.filter("sample", lambda _, at: (at > 0) & (at % stride == 0))
-    in_order = sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
-    return in_order.select(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
+def _group(keys: Sequence[str]) -> Column:
+    """Without keys, a value that all rows share. A constant wouldn't do, since Spark can't hash-join on one."""
+    return F.struct(*keys) if keys else F.col(_SLICE) >= 0
 
 
-def _locate(rows: DataFrame, keys: Sequence[str], position: Column, cuts: list[str]) -> DataFrame:
-    """Add the helper columns by a binary search of the cuts, which finds one bit of the slice per step.
-
-    A search passes the cuts on both sides of its slice, so it also sees whether one runs through the group.
-    """
-    cuts_type = ArrayType(rows.select(position).schema[0].dataType)
-    located = rows.withColumns({_SLICE: F.lit(0), _SPLIT: F.lit(False)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        level = F.from_json(F.lit("[" + ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"), cuts_type)
-        cut = F.get(level, F.col(_SLICE))
-        in_group = reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in keys), cut.isNotNull())
-        step = {_SLICE: 2 * F.col(_SLICE) + is_true(cut <= position).cast("int"), _SPLIT: F.col(_SPLIT) | in_group}
-        # A step is a one-row generator, because the optimizer takes exponential time to see through projections.
-        located = located.select(*rows.columns, as_rows([step]))
-    return located
-
-
-def _slice_count(rows: DataFrame, row_count: int) -> int:
-    """One slice per shuffle partition, as far as the limits on a slice's size allow."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(partitions, row_count // MIN_SLICE_ROWS), math.ceil(row_count / MAX_SLICE_ROWS))
-
-
-def _earlier(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
-    direction = F.desc if backward else F.asc
-    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+def _earlier(partition: Sequence[str], order: str, backward: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(F.desc(order) if backward else order)
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
