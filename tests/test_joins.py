@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import configured, frame
+from vouchmark.operators import joins
 from vouchmark.operators.joins import crowded_keys, fan_out_join, lookup_join, salted_join
 
 # Thresholds scaled down so that a hundred thousand rows behave like a large table.
@@ -47,38 +48,56 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
         assert largest_task_share(lookup_join(rows, lookup, "key").withColumn("id", used)) < 0.1
 
 
-@pytest.mark.parametrize("key, crowded", [(None, []), (7, [7])])
-def test_null_and_crowded_keys_are_spread_even_without_adaptive_execution(spark, key, crowded):
-    joined = lookup_join(a_third_with(spark, key), aggregated_lookup(spark), "key", spread_by="id", crowded=crowded)
+@pytest.mark.parametrize("key", [None, 7])
+def test_null_and_crowded_keys_are_spread_even_without_adaptive_execution(spark, key):
     with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(a_third_with(spark, key), aggregated_lookup(spark), "key", "left", "id")
         assert largest_task_share(joined.withColumn("id", F.col("id") + F.zeroifnull("found"))) < 0.1
 
 
 def test_a_key_that_crowds_the_lookup_is_found_and_dealt_out(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    just_too_small, lookup = (spark.range(size).withColumn("key", key) for size in (2**20 - 1, 2**20))
+    lookup = spark.range(2**20).withColumns({"key": key, "place": F.col("id")})
     rows = spark.range(-1, 5000).select(F.col("id").alias("key"), F.col("id").alias("row"))
-    assert (crowded_keys(just_too_small, "key"), crowded_keys(lookup, "key")) == ([], [-1])
+    assert [found.key for found in crowded_keys(lookup, "key", "id").collect()] == [-1]
     with configured(spark, AS_IF_LARGE):
-        assert largest_task_share(fan_out_join(rows, lookup, "key", "row", crowded=[], crowded_in_lookup=[-1])) < 0.1
+        assert largest_task_share(fan_out_join(rows, lookup, "key", "row", crowded=None)) < 0.1
+
+
+def test_a_hundred_hot_keys_are_all_split(spark):
+    rows = spark.range(6_000_000).withColumn("key", F.col("id") % 100)
+    parts = dict(crowded_keys(rows, "key", "id").collect())
+    assert sorted(parts) == list(range(100))
+    assert min(parts.values()) >= 25
+
+
+def test_a_resent_lookup_row_causes_no_copies(spark):
+    resent = spark.range(100_000).select(F.lit("a").alias("key"), F.lit("paid").alias("status"), "id")
+    versions = resent.groupBy("key", "status").agg(F.min("id").alias("place"))
+    assert crowded_keys(versions, "key", ["key", "status"]).isEmpty()
+    rows = spark.range(2000).withColumn("key", F.lit("a"))
+    assert fan_out_join(rows, versions, "key", "id", crowded=None).count() == 2000
 
 
 def test_a_key_of_several_columns_is_salted_only_if_it_is_crowded_as_a_whole(spark):
     rows = spark.range(2**20).withColumn("phone", F.lit("placeholder"))
 
-    def copies_the_lookup(name):
+    def salted_keys(name):
         table = rows.withColumn("name", name)
         joined = salted_join(table, table.select("phone", "name").distinct(), ["phone", "name"], "inner", "id")
         assert joined.count() == 2**20
-        return "explode" in joined._jdf.queryExecution().optimizedPlan().toString()
+        return crowded_keys(table, ["phone", "name"], "id").count()
 
-    assert not copies_the_lookup(F.col("id") % 100_000)
-    assert copies_the_lookup(F.col("id") % 3)
+    assert salted_keys(F.col("id") % 100_000) == 0
+    assert salted_keys(F.col("id") % 3) == 3
 
 
-def test_dealing_a_key_out_changes_no_result(spark):
+@pytest.mark.parametrize("crowded_rows", [1, 2, 25_000])
+def test_dealing_a_key_out_changes_no_result(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", crowded_rows)
     rows = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "orphan")], "id bigint, key string")
-    lookup = frame(spark, [("a", "x"), ("a", None), ("b", "y"), (None, "z")], "key string, found string")
+    found = [("a", "x", 1), ("a", None, 2), ("b", "y", 3), (None, "z", 4)]
+    lookup = frame(spark, found, "key string, found string, place bigint")
     expected = lookup_join(rows, lookup, "key").collect()
-    for crowded, crowded_in_lookup in (["a", "orphan"], []), ([], ["a"]), (["a", "b"], ["a"]):
-        assert_same_rows(fan_out_join(rows, lookup, "key", "id", crowded, crowded_in_lookup).collect(), expected)
+    for crowded in (None, crowded_keys(rows, "key", "id")):
+        assert_same_rows(fan_out_join(rows, lookup, "key", "id", crowded).collect(), expected)

@@ -6,18 +6,17 @@ from tests.compare import assert_matches_sql
 from tests.rows import configured
 from vouchmark import sqlspec
 from vouchmark.catalog import batch_jobs
-from vouchmark.operators import joins, ordered
+from vouchmark.operators import joins
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.sources.tables import BatchTables, Tables
 
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "CROWDED_ROWS", 3)
-    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 25)
     monkeypatch.setattr(BatchTables, "MAX_BROADCAST_KEYS", 0)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, settings):
         yield
 
 
@@ -36,7 +35,7 @@ def as_if_large(spark, monkeypatch):
     ],
 )
 def test_salted_joins_and_many_slices_change_no_result(spark, mixed_dir, as_if_large, name):
-    assert Tables(spark, mixed_dir).crowded("paid_transactions", "transaction_id")
+    assert not Tables(spark, mixed_dir).crowded("paid_transactions", "transaction_id").isEmpty()
     assert_matches_sql(batch_jobs()[name](spark, mixed_dir), sqlspec.statement(name), mixed_dir)
 
 

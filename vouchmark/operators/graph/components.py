@@ -43,19 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph, remaining = state.save(_undirected(edges))
     if not remaining:
         return graph.toDF("node", "component")
-    renamings: list[DataFrame] = []
+    renamings: list[tuple[DataFrame, int]] = []
     while remaining:
         # Keeping an order for two steps lets a hub gather all its neighbours, not just half of them each time.
         seed = len(renamings) // 2
         first = F.min(F.least(_shuffled("src", seed), _shuffled("dst", seed)))["node"]
-        renaming = materialize(both_directions(graph).groupBy(F.col("src").alias("node")).agg(first.alias("component")))
-        renamings.append(renaming)
-        renamed = _at_both_ends(graph, renaming, "component").select("src_component", "dst_component")
-        graph, remaining = state.save(_undirected(renamed.toDF(*_ENDS)))
-
-    components = renamings.pop()
-    for renaming in reversed(renamings):
-        onward = salted_join(renaming, components.toDF("component", "final"), "component", "left", "node")
+        neighbourhoods = both_directions(graph).groupBy(F.col("src").alias("node"))
+        renamings.append(materialize_counted(neighbourhoods.agg(first.alias("component"))))
+        renamed = _at_both_ends(graph, remaining, renamings[-1][0], "component")
+        graph, remaining = state.save(_undirected(renamed.select("src_component", "dst_component").toDF(*_ENDS)))
+
+    components, _ = renamings.pop()
+    for renaming, nodes in reversed(renamings):
+        onward = salted_join(renaming, components.toDF("component", "final"), "component", "left", "node", nodes)
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components)
 
@@ -72,26 +72,27 @@ def strong_components(edges: DataFrame) -> DataFrame:
     found = [edges.select(*_ENDS).limit(0).toDF("node", "component")]
     while remaining:
         before = remaining
-        graph, remaining = state.save(_trimmed(graph))
+        graph, remaining = state.save(_trimmed(graph, remaining))
         # Trimming is cheap but eats a long chain one link at a time, so it goes on only while it pays.
         if remaining < 0.75 * before:
             continue
-        labels = _first_in_reach(graph, seed=len(found))
+        labels = _first_in_reach(graph, remaining, seed=len(found))
         settled = F.col("labels.above") == F.col("labels.below")
         found.append(labels.where(settled).select("node", F.col("labels.above").alias("component")))
-        alike = _at_both_ends(graph, labels.where(~settled), "labels").where(F.col("src_labels") == F.col("dst_labels"))
-        graph, remaining = state.save(alike.select(*_ENDS))
+        unsettled = _at_both_ends(graph, remaining, labels.where(~settled), "labels")
+        graph, remaining = state.save(unsettled.where(F.col("src_labels") == F.col("dst_labels")).select(*_ENDS))
         # A pass that settles little has met long chains without cycles, which are quicker to remove than to split.
         if remaining > 0.5 * before:
             graph, remaining = state.save(_without_tails(graph))
     return union_all(found)
 
 
-def _first_in_reach(graph: DataFrame, seed: int) -> DataFrame:
+def _first_in_reach(graph: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """``node, labels``: the first node in the shuffled order that is ``above`` the node, and the first ``below``.
 
     A node hears from its neighbours and from the node that it is labelled with. That shortcut carries a label
-    down a long path in a logarithmic number of steps.
+    down a long path in a logarithmic number of steps. In the end a whole component hears from one node, so the join
+    is salted.
     """
     state = LoopState()
     arcs = both_directions(graph)
@@ -100,7 +101,8 @@ def _first_in_reach(graph: DataFrame, seed: int) -> DataFrame:
     while changed:
         shortcuts = labels.select(F.col("label.node").alias("src"), F.col("node").alias("dst"), "forward")
         senders = labels.select("forward", F.col("node").alias("src"), "label")
-        heard = lookup_join(arcs.unionByName(shortcuts), senders, ["forward", "src"], "inner")
+        # Each edge gives two arcs, and each of its ends two shortcuts at most.
+        heard = salted_join(arcs.unionByName(shortcuts), senders, ["forward", "src"], "inner", "dst", 6 * edge_count)
         best = (
             labels.select("forward", "node", "label", F.col("label").alias("previous"))
             .unionByName(heard.select("forward", F.col("dst").alias("node"), "label"), allowMissingColumns=True)
@@ -113,12 +115,13 @@ def _first_in_reach(graph: DataFrame, seed: int) -> DataFrame:
     return labels.groupBy("node").agg(pair.alias("labels"))
 
 
-def _trimmed(graph: DataFrame) -> DataFrame:
+def _trimmed(graph: DataFrame, edge_count: int) -> DataFrame:
     """The edges that some edge leads into and some edge continues. No other edge can lie on a cycle."""
     trimmed = graph
     for end, other_end in (_ENDS[::-1], _ENDS):
         continued = graph.select(F.col(other_end).alias(end)).distinct()
-        trimmed = lookup_join(trimmed, continued, end, "left_semi", other_end, crowded_keys(graph, end))
+        hubs = crowded_keys(graph, end, other_end, edge_count)
+        trimmed = lookup_join(trimmed, continued, end, "left_semi", other_end, hubs)
     return trimmed
 
 
@@ -132,12 +135,12 @@ def _without_tails(graph: DataFrame) -> DataFrame:
     return salted_join(graph, tails.select(F.col("node").alias("src")), "src", "left_anti", "dst")
 
 
-def _at_both_ends(graph: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+def _at_both_ends(graph: DataFrame, edge_count: int, nodes: DataFrame, column: str) -> DataFrame:
     """The edges between the given nodes, with their ``column`` as ``src_<column>`` and ``dst_<column>``."""
     edges = graph
     for end, other_end in (_ENDS, _ENDS[::-1]):
         at_end = nodes.select("node", column).toDF(end, f"{end}_{column}")
-        edges = lookup_join(edges, at_end, end, "inner", other_end, crowded_keys(graph, end))
+        edges = lookup_join(edges, at_end, end, "inner", other_end, crowded_keys(graph, end, other_end, edge_count))
     return edges
 
 

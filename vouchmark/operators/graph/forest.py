@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import salted_join
-from vouchmark.workspace import LoopState, materialize
+from vouchmark.workspace import LoopState, materialize_counted
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
     """``node, parent, root, depth`` for every node, roots included. Chains that never end have no root or depth."""
-    nodes = materialize(_all_nodes(parents))
+    nodes, node_count = materialize_counted(_all_nodes(parents))
     above = ending_chains(nodes.where(F.col("children") > 0)).withColumnRenamed("node", "parent")
     is_root = F.isnull("parent")
-    return salted_join(nodes, above, "parent", "left", "node").select(
+    return salted_join(nodes, above, "parent", "left", "node", node_count).select(
         "node",
         "parent",
         F.when(is_root, F.col("node")).otherwise(F.col("top")).alias("root"),
@@ -41,7 +41,8 @@ def measure_subtrees(parents: DataFrame) -> DataFrame:
     while climbing:
         climbers = nodes.where(has_top)
         above = climbers.select(F.col("node").alias("top"), F.col("top").alias("next_top"))
-        jumps = salted_join(climbers, above, "top", "inner", "node").select("node", F.col("next_top").alias("top"))
+        jumped = salted_join(climbers, above, "top", "inner", "node", climbing)
+        jumps = jumped.select("node", F.col("next_top").alias("top"))
         handed_up = climbers.select(
             F.col("top").alias("node"), "descendants", (F.col("height") + reach).alias("height")
         )
@@ -74,7 +75,7 @@ def ending_chains(nodes: DataFrame) -> DataFrame:
     chains, open_count = start, None
     while open_count != 0:
         above = chains.select(F.col("node").alias("top"), F.struct("top", "depth", "ended").alias("above"))
-        jumped = salted_join(chains.where(is_open), above, "top", "inner", "node").select(
+        jumped = salted_join(chains.where(is_open), above, "top", "inner", "node", open_count).select(
             "node", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.ended"
         )
         chains, still_open = state.save(chains.where("ended").unionByName(jumped), is_open)

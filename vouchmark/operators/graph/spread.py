@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.operators.graph.components import both_directions
-from vouchmark.operators.joins import crowded_keys, lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import LoopState, materialize, materialize_counted
 
@@ -18,7 +18,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
 
     The search starts from all seeds at once and keeps one row per node, so a hub is passed through only once.
     """
-    state, hubs = LoopState(), crowded_keys(edges, "src")
+    state, hubs = LoopState(), crowded_keys(edges, "src", "dst")
     reached, frontier_size = state.save(seeds.distinct().withColumns({"hops": F.lit(0), "seed": F.col("node")}))
     for hops in range(1, max_hops + 1):
         if not frontier_size:
@@ -43,7 +43,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         degrees.agg(F.count_if("forward").alias("out_degree"), F.count_if(~F.col("forward")).alias("in_degree"))
     )
     shares = nodes.select(F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-    waves = _waves(materialize(lookup_join(edges, shares, "src", "inner")), steps)
+    waves = _waves(*materialize_counted(salted_join(edges, shares, "src", "inner", "dst", node_count)), steps)
 
     volumes = {0: float(node_count), **dict(waves.groupBy("hop").sum("amount").collect())}
     bonuses = [1 / max(node_count, 1)]
@@ -58,7 +58,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     return nodes.join(received, "node", "left").select("node", "in_degree", rank.alias("rank"))
 
 
-def _waves(arcs: DataFrame, steps: int) -> DataFrame:
+def _waves(arcs: DataFrame, arc_count: int, steps: int) -> DataFrame:
     """``node, amount, hop`` for hops 1 to ``steps``. Edges that no wave can use any more are dropped on the way."""
 
     def arriving(sent: DataFrame, hop: int) -> DataFrame:
@@ -68,13 +68,14 @@ def _waves(arcs: DataFrame, steps: int) -> DataFrame:
     wave = materialize(arriving(arcs.withColumn("amount", F.lit(1.0)), hop=1))
     stored, live = [wave], LoopState()
     for first_hop in range(2, steps + 1, _STEPS_PER_JOB):
-        arcs, arc_count = live.save(lookup_join(arcs, wave.select(F.col("node").alias("src")), "src", "left_semi"))
+        reached = wave.select(F.col("node").alias("src"))
+        arcs, arc_count = live.save(salted_join(arcs, reached, "src", "left_semi", "dst", arc_count))
         if not arc_count:
             break
         hops, batch = range(first_hop, min(first_hop + _STEPS_PER_JOB, steps + 1)), []
         for hop in hops:
-            sent = lookup_join(arcs, wave.select(F.col("node").alias("src"), "amount"), "src", "inner")
-            wave = arriving(sent, hop)
+            senders = wave.select(F.col("node").alias("src"), "amount")
+            wave = arriving(salted_join(arcs, senders, "src", "inner", "dst", arc_count), hop)
             batch.append(wave)
         stored.append(materialize(union_all(batch)))
         wave = stored[-1].where(F.col("hop") == hops[-1])

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when a key is hot or missing."""
+"""Equi-joins that stay balanced when a key is hot or missing. All of them are lazy."""
 
 from __future__ import annotations
 
@@ -9,94 +9,100 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is crowded from about this many rows on. A table below the size fits in one task, and isn't probed.
+# A key is crowded from about this many rows on, if that is also a sixteenth of what a partition gets on average.
 CROWDED_ROWS = 25_000
-_SMALL_TABLE_BYTES = 8 * 2**20
-# How often a key that is just crowded shows up in the sample.
+_KEYS_PER_PARTITION = 16
+# How often a key that is just crowded shows up in the sample. A key gets one part per sighting.
 _SIGHTINGS = 25
-# These two bound the copies that salting adds to a lookup. Keys beyond them are joined the ordinary way.
-_MAX_CROWDED_KEYS = 25
-_MAX_PARTS = 8_192
+# More parts than this would spread a key no further.
+_PARTS_PER_PARTITION = 4
+
+Names = str | Sequence[str]
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    on: str | Sequence[str],
+    on: Names,
     how: str = "left",
     spread_by: str | None = None,
-    crowded: Sequence = (),
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Add a lookup's columns to the rows with the same key. Null keys match nothing.
 
     Both sides also join on a *lane*, normally the key's hash. It changes no result, only where the work is done:
 
     * Rows without a key take their lane from ``spread_by``, so they don't gather in one partition.
-    * Rows whose first key column has one of the ``crowded`` values are salted: ``spread_by`` deals them out over
+    * Rows whose leading key columns are among the ``crowded_keys`` are salted: ``spread_by`` deals them out over
       many lanes, and each lane gets a copy of their lookup rows.
     * A lookup that was just aggregated by the key is shuffled anew. That lets adaptive execution split any other
       hot key, which it does only when both sides come straight from a shuffle.
 
     Spark broadcasts the lookup when it measures it to be small.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
     lane = lookup_lane = F.xxhash64(*keys)
     if spread_by:
         lane = F.when(reduce(or_, map(F.isnull, keys)), F.xxhash64(spread_by)).otherwise(lane)
-    if crowded:
-        parts = _parts(rows, keys[0], crowded)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        lane, lookup_lane = F.xxhash64(lane, F.pmod(F.hash(spread_by), parts)), F.xxhash64(lookup_lane, "_salt")
+    if crowded is not None:
+        rows, lookup = _with_parts(rows, keys, crowded), _with_parts(lookup, keys, crowded)
+        lookup = lookup.withColumn("_salt", _each_part()).drop("_parts")
+        lane, lookup_lane = F.xxhash64(lane, F.pmod(F.hash(spread_by), "_parts")), F.xxhash64(lookup_lane, "_salt")
     lookup = lookup.withColumn("_lane", lookup_lane).drop("_salt")
     partners = {key: f"_lookup_{key}" for key in keys}
     condition = reduce(and_, (F.col(key) == F.col(partners[key]) for key in keys), lane == F.col("_lane"))
-    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop("_lane", *partners.values())
+    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop("_lane", "_parts", *partners.values())
+
 
+def salted_join(
+    table: DataFrame, lookup: DataFrame, on: Names, how: str, spread_by: str, row_count: int | None = None
+) -> DataFrame:
+    """A ``lookup_join`` that looks for crowded keys itself. The table should be stored, since it is read twice."""
+    return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on, spread_by, row_count))
 
-def salted_join(table: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """A ``lookup_join`` that first looks for crowded keys. The table should be stored, since it is read twice."""
-    if isinstance(on, str):
-        return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on))
-    # Only a key that is crowded as a whole is salted. Going by one column could copy much of the lookup.
-    table, lookup = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (table, lookup))
-    crowded = crowded_keys(table.dropna(subset=list(on)), "_key_hash")
-    return lookup_join(table, lookup, ["_key_hash", *on], how, spread_by, crowded).drop("_key_hash")
 
+def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: DataFrame | None) -> DataFrame:
+    """A left ``lookup_join`` for a lookup that can itself have very many distinct rows per key.
 
-def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: Sequence, crowded_in_lookup: Sequence
-) -> DataFrame:
-    """A left ``lookup_join`` for a lookup that can itself have very many rows per key.
+    Adaptive execution can't split the right side of a left join. So such a key's lookup rows are dealt into parts of
+    a thousand or more, which different tasks join. A row is copied once per part, far fewer times than it matches.
+    The last column of the lookup takes no part in the search, so that it can be an aggregate over the others.
+    """
+    content = lookup.columns[:-1]
+    wide = crowded_keys(lookup, key, content)
+    dealt = _with_parts(lookup, [key], wide).withColumns({"_part": F.pmod(F.hash(*content), "_parts"), "_found": F.lit(1)})
+    copies = _with_parts(rows, [key], wide).withColumns({"_part": _each_part(), "_whole": F.col("_parts") == 1})
+    joined = lookup_join(copies.drop("_parts"), dealt.drop("_parts"), [key, "_part"], "left", spread_by, crowded)
+    return joined.where(F.isnotnull("_found") | F.col("_whole")).drop("_part", "_found", "_whole")
+
+
+def crowded_keys(table: DataFrame, on: Names, spread_by: Names, row_count: int | None = None) -> DataFrame | None:
+    """Every crowded key with its number of ``_parts``; None if a known ``row_count`` is too low for any to exist.
 
-    Adaptive execution can't split the right side of a left join. So the lookup's rows with a key in
-    ``crowded_in_lookup``, all of which must occur there, are dealt into parts that different tasks join.
+    They are counted in a thin sample, which hashes of ``spread_by`` choose, so every evaluation finds the same keys.
+    By their definition there are at most sixteen per partition, which makes them safe to broadcast.
     """
-    if not crowded_in_lookup:
-        return lookup_join(rows, lookup, key, spread_by=spread_by, crowded=crowded)
-    parts = _parts(rows, key, crowded_in_lookup)
-    dealt = lookup.withColumns({"_part": F.pmod(F.hash(*lookup.columns), parts), "_found": F.lit(True)})
-    copies = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = lookup_join(copies, dealt, [key, "_part"], spread_by=spread_by, crowded=crowded)
-    return joined.where(F.isnotnull("_found") | (parts == 1)).drop("_part", "_found")
-
-
-def crowded_keys(table: DataFrame, key: str) -> list:
-    """The most crowded values of a stored table's column, from one scan of it and a count of a thin sample."""
-    if _input_bytes(table) < _SMALL_TABLE_BYTES:
-        return []
-    sightings = min(_SIGHTINGS, CROWDED_ROWS)
-    counts = table.select(key).dropna().sample(fraction=sightings / CROWDED_ROWS, seed=0).groupBy(key).count()
-    busiest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
-    return [row[key] for row in busiest.collect()]
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that the rows are read from, which Spark knows without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
-
-
-def _parts(rows: DataFrame, key: str, crowded: Sequence) -> Column:
-    """Into how many parts a row's key is split: several per partition, so that hashing spreads them evenly."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(F.col(key).isin(list(crowded)), min(4 * partitions, _MAX_PARTS)).otherwise(1)
+    if row_count is not None and row_count < CROWDED_ROWS:
+        return None
+    keys, sightings = _listed(on), min(_SIGHTINGS, CROWDED_ROWS)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = table.where(F.xxhash64(*_listed(spread_by)) % (CROWDED_ROWS // sightings) == 0)
+    counts = sample.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_seen"))
+    busiest = counts.where(F.col("_seen") >= sightings).orderBy(F.desc("_seen"), *keys)
+    parts = F.least("_seen", F.lit(_PARTS_PER_PARTITION * partitions)).cast("int")
+    return busiest.limit(_KEYS_PER_PARTITION * partitions).select(*keys, parts.alias("_parts"))
+
+
+def _with_parts(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    partners = [f"_crowded_{key}" for key in keys[: len(crowded.columns) - 1]]
+    condition = reduce(and_, (F.col(key) == F.col(partner) for key, partner in zip(keys, partners)))
+    joined = rows.join(F.broadcast(crowded.toDF(*partners, "_parts")), condition, "left")
+    return joined.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop(*partners)
+
+
+def _each_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+
+
+def _listed(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

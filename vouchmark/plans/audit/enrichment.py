@@ -64,8 +64,8 @@ def join_payment(referrals: DataFrame, tables: Tables) -> DataFrame:
         .drop("copies")
         .withColumnsRenamed({"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"})
     )
-    crowded = (tables.crowded(name, "transaction_id") for name in ("user_referrals", "paid_transactions"))
-    return fan_out_join(referrals, payments, "transaction_id", tables.referral_key, *crowded)
+    crowded = tables.crowded("user_referrals", "transaction_id")
+    return fan_out_join(referrals, payments, "transaction_id", tables.referral_key, crowded)
 
 
 def join_reward_log(referrals: DataFrame, tables: Tables) -> DataFrame:

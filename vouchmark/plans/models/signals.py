@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join
 from vouchmark.operators.reduce import membership
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.plans.audit.verdicts import VALID
@@ -51,7 +51,7 @@ def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFr
     """The referrals that show each of the signs that take other rows to see. Each search moves only its own key."""
 
     def matching(keys: DataFrame, rows: DataFrame = referrals) -> DataFrame:
-        crowded = tables.crowded("user_referrals", keys.columns[0]) if len(keys.columns) == 1 else ()
+        crowded = crowded_keys(referrals, keys.columns, "referral_id")
         return lookup_join(rows, keys, keys.columns, "left_semi", "referral_id", crowded)
 
     def used(column: str, times: Column) -> DataFrame:

@@ -18,6 +18,9 @@ Source = str | Mapping[str, DataFrame]
 
 FILE_ORDER = "file_order"
 
+# The columns by which a referral points at the large tables.
+_REFERENCES = ("referrer_id", "referee_id", "transaction_id")
+
 
 class SourceError(ValueError):
     """The input can't be used: a table or column is missing, or a strict run met a faulty value."""
@@ -36,7 +39,7 @@ class Tables:
         self.spark = spark
         self._source = source
         self._opened: dict[str, DataFrame] = {}
-        self._crowded: dict[tuple[str, str], list] = {}
+        self._crowded: dict[tuple[str, ...], DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         """The rows as they were exported."""
@@ -60,11 +63,13 @@ class Tables:
         """The normalized rows, each once. Columns that a job doesn't use are never read."""
         return self.normalized(name).dropDuplicates(list(TABLES[name].identity))
 
-    def crowded(self, name: str, column: str) -> list:
-        """The values of a column that are on a great many of the table's rows."""
-        if (name, column) not in self._crowded:
-            self._crowded[name, column] = crowded_keys(self.raw(name), column)
-        return self._crowded[name, column]
+    def crowded(self, name: str, column: str) -> DataFrame | None:
+        """The ``crowded_keys`` of a column. A referral's three references are searched together, in one scan."""
+        columns = _REFERENCES if name == "user_referrals" and column in _REFERENCES else (column,)
+        if (name, *columns) not in self._crowded:
+            values = self.parsed(name).select(F.explode(F.array(*columns)).alias("value"), FILE_ORDER)
+            self._crowded[name, *columns] = crowded_keys(values, "value", FILE_ORDER)
+        return self._crowded[name, *columns]
 
     def join_to_referrals(self, referrals: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Join a lookup to rows made from ``user_referrals``, with the null and crowded values of ``key`` spread."""
@@ -116,17 +121,19 @@ class BatchTables(Tables):
     def __init__(self, spark: SparkSession, source: Source, batch: DataFrame) -> None:
         super().__init__(spark, source)
         self._batch = batch
-        self._is_small = batch.count() <= self.MAX_BROADCAST_KEYS
+        self._batch_rows = batch.count()
 
     def parsed(self, name: str) -> DataFrame:
         spec, rows = TABLES[name], self.raw(name)
-        if self._is_small and spec.joined_from:
+        if self._batch_rows <= self.MAX_BROADCAST_KEYS and spec.joined_from:
             wanted = self._batch.select(F.col(spec.joined_from).alias(spec.join_key))
             rows = rows.join(F.broadcast(wanted), spec.join_key, "left_semi")
         return parse_rows(rows, name)
 
-    def crowded(self, name: str, column: str) -> list:
-        return crowded_keys(self._batch, column) if name == "user_referrals" else super().crowded(name, column)
+    def crowded(self, name: str, column: str) -> DataFrame | None:
+        if name == "user_referrals":
+            return crowded_keys(self._batch, column, FILE_ORDER, self._batch_rows)
+        return super().crowded(name, column)
 
 
 def parsed_columns(name: str) -> dict[str, Column]:

@@ -75,7 +75,7 @@ class TransactionReuse(StreamJob):
         super().store(label, batch.withColumn("arrived_in", F.lit(label)))
         cited = self.table.read_batch(label).select("transaction_id").distinct()
         stored = self.table.read()
-        crowded = crowded_keys(stored, "transaction_id")
+        crowded = crowded_keys(stored, "transaction_id", "referral_id")
         citations = lookup_join(stored, cited, "transaction_id", "left_semi", "referral_id", crowded)
         owners = citations.groupBy("transaction_id").agg(
             F.min(F.struct("row_no", "referral_id", "referrer_id", "arrived_in")).alias("owner")
