@@ -26,13 +26,14 @@ LEET = {
     "!": "il", "$": "s", "(": "c", "+": "t", "@": "a", "|": "il",
 }
 # Characters that can be put inside a word to break it up: blanks, punctuation, and some that are invisible.
-SPACERS = " \t*,-./_~­·​‌‍"
+SPACERS = " \t*,-./_~\u00ad\u00b7\u200b\u200c\u200d"
 RESTORE_CHUNK_BYTES = 2**22
 
 # The language model sees four symbols of five bits: 0 outside words, 1 to 26 for a to z, the rest for other letters.
 _ORDER, _BITS = 4, 5
 _CONTEXTS = 2 ** (_BITS * (_ORDER - 1))
 _DROPPED = -1
+_LOWER_CASE = 0x20
 _READINGS = 4
 # A longer span is decoded in lattices of this many characters, which bounds the steps of one search.
 _MAX_LATTICE = 2_048
@@ -103,7 +104,7 @@ class Restorer:
         spacing = np.isin(points, list(map(ord, SPACERS))) & neighbour(readable, -1) & neighbour(readable, 1)
         after_word = neighbour(readable, -2)[spacing]
         lattice.costs[spacing, -1] = np.where(after_word, channel.spacer, channel.spacer_after_lone_letter)
-        repeats = neighbour(readable, -1) & readable & (np.roll(points, 1) | 32 == points | 32)
+        repeats = neighbour(readable, -1) & readable & (np.roll(points, 1) | _LOWER_CASE == points | _LOWER_CASE)
         stretched = (neighbour(repeats, -1) | neighbour(repeats, 1))[repeats]
         lattice.costs[repeats, -1] = np.where(stretched, channel.stretched_letter, channel.doubled_letter)
         return lattice

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.llm.bpe import ByteVocabulary, encode_and_decode
-from vouchmark.llm.corpus import in_fold, read_table
+from vouchmark.llm.corpus import in_fold, read_table, whole_text
 from vouchmark.llm.decontamination import flag_contamination
 from vouchmark.llm.deobfuscation import fit_restorer
 from vouchmark.llm.language import fit_languages, identify_languages
+from vouchmark.llm.language_model import score_documents
 from vouchmark.llm.near_duplicates import near_duplicate_groups
 from vouchmark.llm.quality import judge_quality
-from vouchmark.llm.tokenizing import BYTE_TOKENIZER, read_tokenizer
+from vouchmark.llm.sharding import assign_shards
+from vouchmark.llm.token_files import read_token_files, write_token_files
+from vouchmark.llm.tokenizing import BYTE_TOKENIZER, WORD_TOKENIZER, read_tokenizer
 from vouchmark.llm.toxicity import fit_toxicity, score_toxicity
 from vouchmark.llm.warc_reader import read_warc
 from vouchmark.llm.warc_writer import PAGE_ID_HEADER, write_warc
@@ -94,6 +97,33 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def stored_tokens(
+    spark: SparkSession, source: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids to ``<output_dir>/tokens``, read them back, and give each one's place and CRC."""
+    folder = f"{output_folder(spark, output_dir)}/tokens"
+    tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    write_token_files(read_table(spark, source, "documents"), folder, tokenizer, end_id=2)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_perplexity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a language model of the corpus. A seventh are ``held_out`` of its training."""
+    return score_documents(read_table(spark, source, "documents"), held_out=in_fold(7, 2))
+
+
+def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
+    """Deal the documents into shards of nearly equal bytes, and number the slots of each.
+
+    The shards are drawn anew when their number changes, so no ``grown_shard`` can be promised.
+    """
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang", "source")
+    placed = assign_shards(docs.withColumn("text_crc32", F.crc32(whole_text().cast("binary"))), shards=shards)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits make eight of base 32, which are then put in the alphabet of RFC 4648."""
     digits = F.concat(*(F.lpad(F.conv(sha1_hex.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)))

@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The scorer is a noisy OR over *cues*, which are short pieces of words. Each cue that a text contains makes it toxic
-with the cue's own probability, so one insult counts as much in a long text as in a short one, and a learned stem also
-catches forms of a word that no labelled text had.
+The scorer is a noisy OR over *cues*, which are whole words and beginnings of words. Each time a text has a cue, that
+makes it toxic with the cue's own probability. So one insult counts as much in a long text as in a short one, and a
+learned stem also catches forms of a word that no labelled text had.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import Pieces, flat, lists, offsets_of, owners, run_starts, sums, utf8
+from vouchmark.llm.arrays import Pieces, flat, lists, mix, offsets_of, owners, ranges, split_words, sums, utf8
 from vouchmark.llm.corpus import annotate, from_text, summarize, whole_text, with_fields
 from vouchmark.llm.deobfuscation import RESTORE_CHUNK_BYTES, Restorer
 from vouchmark.llm.minhash import minima, shingle_sets
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import materialize
 
-# A cue is this many bytes of a lower-case word, counting the blanks around it, packed into one integer.
-_CUE_BYTES = (5, 6, 8)
+# A cue has at least this many bytes of a lower-case word, counting the blank after it.
+_MIN_CUE_BYTES = 4
+# Repeating a word adds to the evidence only this many times.
+_MAX_REPEATS = 2
 # The log-likelihood ratio, in nats, from which a cue is considered.
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 4.0
 # Each cue is taken to have been seen in this many more clean texts, so those that others explain fade away.
 _DOUBT = 1.0
 _ITERATIONS = 30
@@ -44,7 +46,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, restorer: Restorer, sample_rows: int = 8_000, max_cues: int = 20_000
+    docs: DataFrame, labels: DataFrame, restorer: Restorer, sample_rows: int = 10_000, max_cues: int = 20_000
 ) -> ToxicityModel:
     """Learn up to ``max_cues`` cues from at most ``sample_rows`` texts with a label of ``doc_id, toxic``, half of each.
 
@@ -112,9 +114,10 @@ def _candidate_cues(sample: DataFrame, restorer: Restorer, max_cues: int) -> np.
     """The cues whose texts are toxic more often than chance would allow."""
 
     def count_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        spans = restorer.restore(texts)
-        cues = pd.unique(_cues_of(spans.distinct)[0])
-        return cues, np.bincount(_cues_present(spans, cues)[0], minlength=len(cues))
+        words = _words(restorer.restore(texts))
+        found, offsets = _cues_of(words.distinct)
+        numbers, cues = pd.factorize(found)
+        return cues, np.bincount(_without_repeats(*words.expand(numbers, offsets), 1)[0], minlength=len(cues))
 
     rate = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     partial = union_all(
@@ -131,27 +134,34 @@ def _candidate_cues(sample: DataFrame, restorer: Restorer, max_cues: int) -> np.
     return ranked.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()["cue"].to_numpy()
 
 
-def _cues_of(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every cue of each span."""
-    blank, nothing = pa.scalar(" ", spans.type), pa.scalar("", spans.type)
-    words = pc.replace_substring_regex(pc.utf8_lower(spans), r"[^\pL\pM ]", " ")
-    data, offsets = utf8(pc.binary_join_element_wise(blank, words, blank, nothing))
-    windows = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    blanks = np.flatnonzero(data == ord(" "))
-    room = np.repeat(blanks[1:], np.diff(blanks)) - np.arange(max(len(data) - 1, 0)) + 1
-    at, kind = np.nonzero(room[:, None] >= _CUE_BYTES)
-    masks = np.array([256**size - 1 for size in _CUE_BYTES], np.uint64)
-    return (windows[at] & masks[kind]).view(np.int64), np.searchsorted(at, offsets)
+def _words(spans: Pieces) -> Pieces:
+    """The lower-case runs of letters in each text."""
+    words = split_words(pc.replace_substring_regex(pc.utf8_lower(spans.distinct), r"[^\pL\pM ]", " "))
+    return Pieces(words.distinct, *_without_repeats(*spans.expand(words.codes, words.offsets), _MAX_REPEATS))
+
+
+def _without_repeats(codes: np.ndarray, offsets: np.ndarray, allowed: int) -> tuple[np.ndarray, np.ndarray]:
+    pairs, kept = np.sort(owners(offsets) << 32 | codes), np.ones(len(codes), bool)
+    kept[allowed:] = pairs[allowed:] != pairs[:-allowed]
+    return pairs[kept].astype(np.int32), offsets_of(kept)[offsets]
+
+
+def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each word's cues."""
+    data, offsets = utf8(words)
+    data, lengths = np.insert(data, offsets[1:], ord(" ")), np.diff(offsets) + 1
+    places, offsets = ranges(0, lengths), offsets_of(lengths)
+    running = offsets_of(mix(places << 8 | data).view(np.int64))
+    long_enough = places >= _MIN_CUE_BYTES - 1
+    return (running[1:] - np.repeat(running[offsets[:-1]], lengths))[long_enough], offsets_of(long_enough)[offsets]
 
 
 def _cues_present(spans: Pieces, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the positions in ``cues`` of those that it contains, each once."""
-    found, offsets = _cues_of(spans.distinct)
+    """Per text, the positions in ``cues`` of those that its words have."""
+    words = _words(spans)
+    found, offsets = _cues_of(words.distinct)
     numbers = pd.Index(cues).get_indexer(found)
-    numbers, offsets = spans.expand(numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])
-    pairs = np.sort(owners(offsets) << 32 | numbers)
-    first = run_starts(pairs)
-    return pairs[first].astype(np.int32), offsets_of(first)[offsets]
+    return words.expand(numbers[numbers >= 0].astype(np.int32), offsets_of(numbers >= 0)[offsets])
 
 
 def _near_copies(marks: np.ndarray) -> np.ndarray:
