@@ -8,7 +8,8 @@ import pytest
 from tests.brute_force import reachable
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
-from vouchmark.llm import corpus, near_duplicates
+from tests.rows import frame
+from vouchmark.llm import corpus, linked_groups, near_duplicates
 from vouchmark.llm.arrays import flat
 from vouchmark.llm.minhash import MinHash, shingle_sets
 from vouchmark.llm.near_duplicates import near_duplicate_groups
@@ -52,6 +53,14 @@ def test_small_tiles_alone_find_every_link_without_any_broadcast(spark, monkeypa
     assert_same_rows(near_duplicate_groups(documents(spark, rows)).collect(), by_comparing_all_pairs(rows))
 
 
+def test_chains_and_hubs_are_connected_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linked_groups, "LINKS_PER_TASK", 60)
+    nodes = random.Random(2).sample(range(-(10**12), 10**12), 400)
+    links = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], leaf) for leaf in nodes[201:398]), tuple(nodes[398:])]
+    found = dict(linked_groups.linked_groups(frame(spark, links, "src long, dst long")).collect())
+    assert found == {node: min(group) for node, group in reachable(links + [link[::-1] for link in links]).items()}
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from vouchmark.llm.arrays import flat, lists, offsets_of, ranges, sums
 from vouchmark.llm.corpus import annotate, attach, filter_rows, row_key
+from vouchmark.llm.linked_groups import linked_groups
 from vouchmark.llm.minhash import MinHash, shingle_sets
-from vouchmark.operators.graph.components import connected_components
 from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import materialize, materialize_counted
 
@@ -77,12 +77,12 @@ def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataF
     shared = attach(banded, _spanning(banded, "bucket", "node"), "bucket", "left_semi", "row")
     members = materialize(shared.drop("row").distinct())
     sets = _full_sets(docs, attach(sketches, members.select("node").distinct(), "node", "left_semi", "row"), minhash)
-    components = connected_components(_links_to_smallest(members, sets, minhash))
+    components = linked_groups(_links_to_smallest(members, sets, minhash))
 
     labelled = materialize(_with_components(members, components))
     contested = attach(labelled, _spanning(labelled, "bucket", "component"), "bucket", "left_semi", "node")
     hopeful = attach(contested, _sharing_enough(contested, sets, minhash), "node", "left_semi", "bucket")
-    merged = connected_components(_links_in_tiles(materialize(hopeful), sets, minhash))
+    merged = linked_groups(_links_in_tiles(materialize(hopeful), sets, minhash))
     nodes = labelled.select(F.col("node").alias("member"), F.col("component").alias("node")).distinct()
     final = _with_components(nodes, merged, "member").select(F.col("member").alias("node"), "component")
     return final.where(F.col("node") != F.col("component"))
