@@ -55,7 +55,8 @@ def test_verdicts_agree_with_the_sample_labels(spark, medium_dir):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 2_000).tolist()
-    rows = frame(spark, [("all", at % 7, value) for at, value in enumerate([*values, None])], "k string, part int, v double")
+    parts = [("all", at % 7, value) for at, value in enumerate([*values, None])]
+    rows = frame(spark, parts, "k string, part int, v double")
     merged = quantiles.merge(quantiles.sketch(rows, ["k", "part"], "v"), ["k"])
     found = quantiles.quantiles(merged, ["k"], low=0.1, middle=0.5, high=0.99).first()
     exact = np.quantile(values, [0.1, 0.5, 0.99], method="inverted_cdf")

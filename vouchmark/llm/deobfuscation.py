@@ -86,7 +86,7 @@ class Restorer:
         follows_letters = letters_before[:-1] > letters_before[offsets[:-1]][span]
         precedes_letters = letters_before[1:] < letters_before[offsets[1:]][span]
         shape = len(points), _READINGS
-        lattice = _Lattice(np.zeros(shape, "<u4"), np.full(shape, _DROPPED, np.int8), np.full(shape, np.inf, np.float32))
+        lattice = _Lattice(np.zeros(shape, "<u4"), np.full(shape, _DROPPED, "i1"), np.full(shape, np.inf, "f4"))
         lattice.points[:, 0], lattice.symbols[:, 0], lattice.costs[:, 0] = points, symbols, 0
 
         signs = np.flatnonzero(~is_letter & (follows_letters | precedes_letters))

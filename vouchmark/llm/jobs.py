@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, source: str, output_dir: str | None = No
         )
     )
     responses = records.where(F.col("record_type") == "response")
-    targets = responses.select(F.col("record_id").alias("target"), F.struct("page_id", "size", "sha1").alias("original"))
+    targets = responses.select("record_id", F.struct("page_id", "size", "sha1")).toDF("target", "original")
     return salted_join(records, targets.distinct(), "target", "left", "record_id").select(
         "page_id",
         F.coalesce("original.size", "size").alias("payload_bytes"),
@@ -91,7 +91,7 @@ def document_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document for toxicity. The ``labels`` of a fifth are ``held_out``, so that accuracy can be measured."""
+    """Score every document for toxicity. The ``labels`` of a fifth are ``held_out``, to measure accuracy on."""
     docs, held_out = read_table(spark, source, "documents"), in_fold(5, 0)
     model = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out), fit_restorer(docs))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -82,8 +82,8 @@ def judge_quality(
         {"base_failed": (F.col("n_words") < min_words) | too_repetitive, "group": F.struct("lang", "source")}
     )
     limits = adaptive_limits(measured.where(~F.col("base_failed")), rules, fence, min_peers)
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    joined = attach(measured, limits.groupBy(F.struct("lang", "source").alias("group")).agg(by_rule.alias("limits")), "group")
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high")))).alias("limits")
+    joined = attach(measured, limits.groupBy(F.struct("lang", "source").alias("group")).agg(by_rule), "group")
 
     def if_broken(rule: Rule) -> Column:
         limit = F.col("limits")[rule.name]

@@ -56,7 +56,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, folder: str, target_bytes: int = 2**30, shards: int | None = None) -> None:
-    """Write the documents as Parquet into a new folder, with a subfolder ``shard=<n>`` for each of ``assign_shards``."""
+    """Write the documents as Parquet into a new folder, each in the ``shard=<n>`` that ``assign_shards`` gives it."""
     keyed = docs.drop("shard").select(F.struct("*").alias("document"), row_key())
     assigned = assign_shards(docs.select("doc_id", "text", "lang", "source", row_key()), target_bytes, shards)
     placed = attach(keyed, assigned.select("row", "shard").distinct(), "row", spread_by="row")

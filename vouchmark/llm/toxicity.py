@@ -121,8 +121,8 @@ def _candidate_cues(sample: DataFrame, restorer: Restorer, max_cues: int) -> np.
 
     rate = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     partial = union_all(
-        summarize(sample.where(sample.toxic == toxic), count_texts, "cue long, n long").withColumn("toxic", F.lit(toxic))
-        for toxic in (False, True)
+        summarize(sample.where(sample.toxic == side), count_texts, "cue long, n long").withColumn("toxic", F.lit(side))
+        for side in (False, True)
     )
     texts, toxic_texts = F.sum("n"), F.sum(F.col("n") * F.col("toxic").cast("int"))
 
