@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.rows import log_entry, member, payment, referral, write_table, write_tables
 from vouchmark.cli import main
@@ -15,6 +16,7 @@ from vouchmark.plans.quality.consistency import join_coverage
 from vouchmark.plans.quality.faults import source_value_quarantine
 from vouchmark.plans.quality.profiles import table_profiles
 from vouchmark.sources.schemas import SOURCE_TABLES
+from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.streaming.state import RewardLogState
 from vouchmark.workspace import LoopState, materialize, scratch_scope, shared_folder
 
@@ -36,6 +38,16 @@ def test_a_result_with_fixed_rows_keeps_them_when_the_tables_are_empty(spark, tm
     assert not any(measure for row in found for measure in row[1:])
 
 
+@pytest.mark.parametrize("publish", [publish_csv, publish_parquet])
+def test_a_failed_write_leaves_the_earlier_result_whole(spark, tmp_path, publish):
+    earlier = publish(spark.range(0, 8, 1, 4), str(tmp_path / "result"))
+    with pytest.raises(PySparkException, match="executor lost"):
+        publish(spark.range(8).where("assert_true(id < 7, 'executor lost') IS NULL"), str(tmp_path / "result"))
+    assert (earlier.count(), [path.name for path in tmp_path.iterdir()]) == (8, ["result"])
+    assert publish(spark.range(2), str(tmp_path / "result")).count() == 2
+    assert len(list(tmp_path.glob("_previous/result-*/part-*"))) == 4
+
+
 def test_clean_copies_are_stored_with_local_typed_times(spark, tmp_path):
     payments = [payment(), payment(transaction_status="paid")]
     clean_tables(spark, write_tables(tmp_path / "in", paid_transactions=payments), str(tmp_path))

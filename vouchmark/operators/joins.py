@@ -70,7 +70,8 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, c
     """
     content = lookup.columns[:-1]
     wide = crowded_keys(lookup, key, content)
-    dealt = _with_parts(lookup, [key], wide).withColumns({"_part": F.pmod(F.hash(*content), "_parts"), "_found": F.lit(1)})
+    part = F.pmod(F.hash(*content), "_parts")
+    dealt = _with_parts(lookup, [key], wide).withColumns({"_part": part, "_found": F.lit(True)})
     copies = _with_parts(rows, [key], wide).withColumns({"_part": _each_part(), "_whole": F.col("_parts") == 1})
     joined = lookup_join(copies.drop("_parts"), dealt.drop("_parts"), [key, "_part"], "left", spread_by, crowded)
     return joined.where(F.isnotnull("_found") | F.col("_whole")).drop("_part", "_found", "_whole")

@@ -87,7 +87,7 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> OrderedRows:
-        """Sort the rows and store them with their slices, which are the shuffle's partitions unless a number is given."""
+        """Sort the rows and store them with their slices. By default Spark decides on their number."""
         if (slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > MAX_SLICES:
             slices = MAX_SLICES
         ranged = rows.repartitionByRange(*filter(None, [slices]), *keys, *order).sortWithinPartitions(*keys, *order)

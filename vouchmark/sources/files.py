@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,34 @@ class Location:
         """The names of the subfolders that were written to the end."""
         return sorted(path.getParent().getName() for path in self._matches(f"*/{SUCCESS_MARKER}"))
 
+    def hidden_files(self, suffix: str) -> list[str]:
+        """The relative paths of such files under the folder that Spark's readers would skip for a leading _ or dot.
+
+        Files that a Hadoop job is still writing are left out.
+        """
+        found, depth, own_depth = set(), 1, self.depth()
+        while len(self._glob("/".join("*" * depth))):
+            for hidden in range(depth):
+                pattern = "/".join("[._]*" if level == hidden else "*" for level in range(depth)) + suffix
+                paths = (entry.getPath().toUri().getPath() for entry in self._glob(pattern) if entry.isFile())
+                found.update(path.split("/", own_depth + 1)[-1] for path in paths)
+            depth += 1
+        return sorted(name for name in found if "_temporary" not in name.split("/"))
+
+    def copy_to(self, target: Location) -> None:
+        """Copy a file."""
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def parquet_columns(self) -> list[str] | None:
         """The columns of the Parquet table here, partition columns included, or None if there is no table.
 
         This reads one footer, where Spark's schema inference would list every file and run a job.
         """
-        if not self._system.exists(self._path):
+        if not self.exists():
             return None
         files, depth = self._system.listFiles(self._path, True), self.depth()
         while files.hasNext():
@@ -53,8 +76,30 @@ class Location:
         """Record that the folder was written to the end."""
         self._system.create(self._new_path(self._path, SUCCESS_MARKER), True).close()
 
+    def read_text(self) -> str:
+        """The content of a small file; empty if it doesn't exist."""
+        if not self.exists():
+            return ""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode(errors="replace")
+
+    def write_text(self, text: str) -> None:
+        """Write a small file."""
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def rename(self, target: str) -> None:
+        """Give the file or folder a name that nothing has yet."""
+        path = self._new_path(target)
+        self._system.mkdirs(path.getParent())
+        if self._system.exists(path) or not self._system.rename(self._path, path):
+            raise OSError(f"Could not rename {self._path.toString()} to {target}.")
+
     def remove(self) -> None:
-        """Delete the folder. Only for scratch tables that this run made itself."""
+        """Delete the folder. Only for tables that this run made itself."""
         self._system.delete(self._path, True)
 
     def _footer_columns(self, file: object) -> list[str]:
@@ -65,4 +110,7 @@ class Location:
             return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
 
     def _matches(self, pattern: str) -> list:
-        return [entry.getPath() for entry in self._system.globStatus(self._new_path(self._path, pattern)) or []]
+        return [entry.getPath() for entry in self._glob(pattern)]
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._new_path(self._path, pattern)) or []

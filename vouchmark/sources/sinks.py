@@ -1,10 +1,19 @@
-"""Publishing results. Each function replaces an earlier result and returns the rows as they were stored."""
+"""Publishing results. Each function replaces an earlier result and returns the rows as they were stored.
+
+A result is written beside its folder and swapped in when it is whole, so a failed job leaves the earlier one as it
+was. The replaced result is kept in ``_previous``; nothing is deleted.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from vouchmark.sources.files import Location
 
 _CSV_FORMAT = {
     "header": "true",
@@ -21,12 +30,29 @@ _NULL_TOKEN = "\ufdd0\ufdd1"
 
 def publish_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV part files, each with a header. A null is an empty field and empty text is ``""``."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).options(**_CSV_FORMAT).csv(folder)
+    with _replacing(rows.sparkSession, folder) as draft:
+        rows.write.partitionBy(*partition_by).options(**_CSV_FORMAT).csv(draft)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_FORMAT)
     return reader.csv(folder, multiLine=True, nullValue=_NULL_TOKEN, mode="FAILFAST").select(*rows.columns)
 
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table."""
-    rows.write.mode("overwrite").parquet(folder)
+    with _replacing(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, target = f"{parent}{slash}_draft-{stamp}", Location(spark, folder)
+    try:
+        yield draft
+    except BaseException:
+        Location(spark, draft).remove()
+        raise
+    if target.exists():
+        target.rename(f"{parent}{slash}_previous/{name}-{stamp}")
+    Location(spark, draft).rename(folder)

@@ -24,6 +24,8 @@ from vouchmark.sources.files import Location
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_KEYS = 500_000
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -44,6 +46,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> tuple[str, Location]:
+    """A new folder that the surrounding ``scratch_scope``, if there is one, will remove."""
+    folder = new_folder(spark, "scratch")
+    location = Location(spark, folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(location)
+    return folder, location
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job publishes: the folder its caller chose, or else a new one."""
     return output_dir or new_folder(spark, "output")
@@ -59,6 +70,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return LoopState().save(rows)
 
 
+def materialize_parts(rows: DataFrame, by: str) -> Callable[..., DataFrame]:
+    """Store the rows in one folder per value of a plain text column. Return a function that scans some values' rows.
+
+    Such a scan lists only those folders, so the optimizer also knows their true size.
+    """
+    spark, schema = rows.sparkSession, rows.drop(by).schema
+    folder, location = scratch_folder(spark)
+    rows.write.partitionBy(by).parquet(folder)
+    written = set(location.children())
+
+    def scan(*values: str) -> DataFrame:
+        paths = [f"{folder}/{by}={value}" for value in values if f"{by}={value}" in written]
+        return spark.read.schema(schema).parquet(*paths) if paths else rows.drop(by).limit(0)
+
+    return scan
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Store some narrow rows, and mark them for broadcast if their count allows. Else a join will shuffle them."""
+    stored, count = materialize_counted(keys)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
+
+
 class LoopState:
     """The state of an iterative job. Each save writes a new table and removes the one that it replaces."""
 
@@ -100,10 +134,6 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder, table = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    table = Location(spark, folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(table)
-    return spark.read.schema(rows.schema).parquet(folder), table
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), table
