@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from vouchmark import sqlspec
@@ -45,6 +49,17 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{tuple(left)} != {right}"
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Run a module's selected cases by ``name`` together, since one alone leaves most cores idle on small tables."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
