@@ -4,12 +4,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.csv_files import HEADERS, referral_line, write_files
+from tests.plans import plan_of, written_plans
 from tests.rows import configured
 from vouchmark.plans.audit.package import audit_package
 from vouchmark.plans.audit.report import referral_report_from_csv
-from vouchmark.plans.quality.exports import csv_folder_schema, csv_load_audit
+from vouchmark.plans.quality.exports import csv_folder_schema, csv_load_audit, csv_referrals
 from vouchmark.sources.csv_exports import CsvLoad
-from vouchmark.sources.tables import SourceError
+from vouchmark.sources.tables import InputOptions, SourceError
 
 
 def test_every_line_gets_one_outcome(spark, tmp_path):
@@ -32,6 +33,35 @@ def test_every_line_gets_one_outcome(spark, tmp_path):
     assert sorted(rejected.select("line_no", "line_text").collect()) == list(enumerate(bad_shape + bad_type, 5))
 
 
+def test_files_that_spark_would_hide_are_accounted_for(spark, tmp_path):
+    names = [f"user_referrals/{name}.csv" for name in (".b", "_late", "_old/x", "a")]
+    lines = [HEADERS["user_referrals"], referral_line("r")]
+    files = dict.fromkeys([*names, "user_referrals/_temporary/0/part.csv"], lines)
+    audit = csv_load_audit(spark, write_files(tmp_path, files))
+    assert sorted(audit.select("file_name", "accepted").collect()) == [(name, 1) for name in names]
+
+
+def test_one_table_is_read_alone_and_stored_typed(spark, tmp_path):
+    files = {f"{name}/1.csv": [header, referral_line("r")] for name, header in HEADERS.items()}
+    with written_plans() as plans:
+        rows = csv_referrals(spark, write_files(tmp_path, files)).select("referral_reward_id")
+    assert rows.collect() == [(1,)]
+    assert all(f"(1 paths)[file:{tmp_path}/user_referrals]" in plan for plan in plans)
+    assert "ReadSchema: struct<bigint_5:bigint>" in plan_of(rows)
+
+
+def test_columns_can_be_found_by_name(spark, tmp_path):
+    files = {
+        "user_referral_statuses/moved.csv": ['note,"description",created_at,id', "x,Berhasil,,2", "short,line"],
+        "user_referral_statuses/lacking.csv": ["id,description", "1,Menunggu"],
+    }
+    folder, reading = write_files(tmp_path, files), InputOptions(columns_by_name=True)
+    assert CsvLoad.from_folder(spark, folder).accepted("user_referral_statuses").isEmpty()
+    load = CsvLoad.from_folder(spark, folder, reading=reading)
+    assert [row[:3] for row in load.accepted("user_referral_statuses").collect()] == [(2, "Berhasil", None)]
+    assert sorted(row.reason for row in load.rejected().collect()) == ["bad_header", "bad_shape"]
+
+
 def test_line_numbers_and_headers_carry_across_splits(spark, tmp_path):
     lines = [f"{number},status {number}," for number in range(2, 3000)]
     files = {

@@ -5,13 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import FAILED, NO_DAYS, PENDING, TOWEL, log_entry, member, payment, referral, write_tables
+from tests.plans import plan_of, written_plans
+from tests.rows import FAILED, NO_DAYS, PENDING, TOWEL, configured, log_entry, member, payment, referral, write_tables
 from vouchmark import sqlspec
+from vouchmark.plans.audit import steps
 from vouchmark.plans.audit.options import AuditOptions
 from vouchmark.plans.audit.report import REPORT_COLUMNS, audit, build_report, data_dictionary, referral_report
 from vouchmark.plans.audit.snapshots import member_snapshot
 from vouchmark.sources.schemas import SOURCE_TABLES
-from vouchmark.sources.tables import SourceError, Tables
+from vouchmark.sources.tables import InputOptions, SourceError, Tables
 
 NO_REWARD, NO_PAYMENT = {"referral_reward_id": None}, {"transaction_id": None}
 
@@ -107,6 +109,49 @@ def test_contradicting_payments_multiply_rows_in_file_order(spark, tmp_path):
     assert {field.name: field.metadata["comment"] for field in report.schema} == REPORT_COLUMNS
 
 
+def test_only_narrow_rows_are_stored_for_numbering(spark, cases_dir):
+    with written_plans() as plans:
+        report = build_report(Tables(spark, cases_dir), AuditOptions(time_basis="instant"))
+    [numbering] = plans
+    assert "rangepartitioning" in numbering
+    assert not [column for column in ("referee_name", "referee_phone", "phone_number") if column in numbering]
+    assert "twice" not in report.schema["transaction_at"].metadata["comment"]
+
+
+def test_the_unnumbered_report_is_lazy_and_a_filter_on_it_reaches_the_scan(spark, cases_dir):
+    spark.sparkContext.setJobGroup("building", "")
+    try:
+        rows = steps.unnumbered_report(spark, cases_dir).where("referral_source = 'Lead'")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("building") == []
+    assert "EqualTo(referral_source,Lead)" in plan_of(rows)
+
+
+def test_members_are_listed_by_local_expiry_with_missing_ones_last(spark, tmp_path):
+    history = [
+        member(id=1, membership_expired_date=None),
+        member(id=2, timezone_homeclub="Asia/Makassar"),
+        member(id=4),
+        member(id=3),
+        member(id=5, membership_expired_date="2024-12-31"),
+    ]
+    listed = steps.members_in_snapshot_order(spark, write_tables(tmp_path, user_logs=history))
+    assert [row.id for row in listed.collect()] == [5, 3, 4, 2, 1]
+
+
+def test_other_time_formats_and_repeated_ids_are_accepted_on_request(spark, tmp_path):
+    times = ["2024-05-10 03:00:00", "2024-05-10T03:00:00.000000+00:00", "2024-05-10 10:00+07:00"]
+    rows = [referral("same id", row_no=1, referee_name=time, referral_at=time) for time in times]
+    rows.append(rows[0] | {"row_no": 2})
+    folder = write_tables(tmp_path, user_referrals=rows, user_logs=[member()], paid_transactions=[payment()])
+    assert [row.referral_at for row in Tables(spark, folder).deduplicated("user_referrals").collect()] == [None]
+    reading = InputOptions(any_time_format=True, whole_row_copies=True)
+    found = sorted(referral_report(spark, folder, strict=True, reading=reading).collect())
+    expected = [(number, datetime(2024, 5, 10, 10), True) for number in (101, 102, 103)]
+    assert [(row[0], row.referral_at, row.is_business_logic_valid) for row in found] == expected
+
+
 def test_a_table_can_be_a_partitioned_folder_or_a_view(spark, cases_dir, tmp_path):
     members = spark.read.parquet(f"{cases_dir}/user_logs.parquet")
     members.write.partitionBy("is_deleted").parquet(str(tmp_path / "user_logs.parquet"))
@@ -143,7 +188,8 @@ def test_a_rerun_replaces_the_published_csv(spark, cases_dir, tmp_path):
 
 
 def test_the_part_files_list_the_rows_in_order(spark, medium_dir, tmp_path):
-    referral_report(spark, medium_dir, str(tmp_path))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        referral_report(spark, medium_dir, str(tmp_path), in_order=True)
     parts = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.glob("referral_report/*.csv"))]
     ids = [int(row["referral_details_id"]) for lines in parts for row in csv.DictReader(lines)]
     assert len(parts) > 1

@@ -8,14 +8,13 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from vouchmark.catalog import STREAM_JOBS, batch_jobs
-from vouchmark.plans.audit.options import CHOICES, DEFAULTS, AuditOptions
+from vouchmark.plans.audit.options import CHOICES
 from vouchmark.session import build_session
 from vouchmark.sources.sinks import publish_csv, publish_parquet
 from vouchmark.sources.tables import SourceError
 from vouchmark.workspace import scratch_scope
 
 _PUBLISHERS = {"parquet": publish_parquet, "csv": publish_csv}
-_AUDIT_OPTIONS = dataclasses.asdict(DEFAULTS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,8 +57,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--format", choices=_PUBLISHERS, default="parquet")
         if "months" in parameters:
             command.add_argument("--months", nargs="+", metavar="YYYY-MM")
-        defaults = {option: parameter.default for option, parameter in parameters.items()}
-        _add_options(command.add_argument, defaults | (_AUDIT_OPTIONS if "options" in parameters else {}))
+        _add_options(command.add_argument, {option: parameter.default for option, parameter in parameters.items()})
     return parser
 
 
@@ -67,7 +65,9 @@ def _add_options(add: Callable[..., object], defaults: dict[str, object]) -> Non
     """Offer every setting with a plain default as an option of the same name and type."""
     for name, default in defaults.items():
         flag = "--" + name.replace("_", "-")
-        if isinstance(default, bool):
+        if dataclasses.is_dataclass(default):
+            _add_options(add, dataclasses.asdict(default))
+        elif isinstance(default, bool):
             add(flag, action="store_true")
         elif isinstance(default, int | float | str):
             add(flag, type=type(default), default=default, choices=CHOICES.get(name), help="default: %(default)s")
@@ -77,6 +77,7 @@ def _settings(arguments: argparse.Namespace) -> dict[str, object]:
     given = vars(arguments)
     parameters = inspect.signature(arguments.job).parameters
     settings = {name: given[name] for name in parameters if name in given}
-    if "options" in parameters:
-        settings["options"] = AuditOptions(**{name: given[name] for name in _AUDIT_OPTIONS})
+    for name, parameter in parameters.items():
+        if dataclasses.is_dataclass(group := parameter.default):
+            settings[name] = dataclasses.replace(group, **{field: given[field] for field in dataclasses.asdict(group)})
     return settings

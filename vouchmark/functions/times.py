@@ -26,6 +26,15 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}T{_CLOCK}Z\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_any_timestamp(text: Column) -> Column:
+    """Read any ISO-like day or time: with a blank or ``T``, any fraction, and an offset or none, which means UTC."""
+    with_seconds = F.regexp_replace(F.trim(text), r"\A(.{11}\d\d:\d\d)(?!:)", "$1:00")
+    clock, offset = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?", r" ?(?:Z|UTC|[-+]\d\d(?::?\d\d)?)"
+    zoned, plain = (with_seconds.rlike(rf"\A{_DAY}{rest}\z") for rest in (clock + offset, f"(?:{clock})?"))
+    in_utc = strip_timezone(with_seconds.try_cast("timestamp"))
+    return F.when(zoned, in_utc).when(plain, with_seconds.try_cast("timestamp_ntz"))
+
+
 def parse_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` as that day's midnight. Any other text, or an impossible day, gives null."""
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("timestamp_ntz"))

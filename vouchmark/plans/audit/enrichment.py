@@ -97,7 +97,7 @@ def add_source_category(rows: DataFrame) -> DataFrame:
 
 
 def show_local_times(rows: DataFrame, options: AuditOptions = DEFAULTS) -> DataFrame:
-    """Fill in missing zones and show the times in them. The UTC times stay, as ``*_utc``.
+    """Fill in missing zones and deletion marks, and show the times in the zones. The UTC times stay, as ``*_utc``.
 
     On the ``shown`` basis a payment is first shifted into its own zone, if it has one, and that wall clock is
     then shifted again as though it were UTC. Published reports have always shown it this way.
@@ -109,6 +109,7 @@ def show_local_times(rows: DataFrame, options: AuditOptions = DEFAULTS) -> DataF
         paid_at = to_local_time(paid_at, "timezone_transaction")
     return rows.withColumns(
         {
+            "is_deleted": F.coalesce("is_deleted", F.lit(False)),
             "timezone_homeclub": home_zone,
             "timezone_transaction": payment_zone,
             "referral_at_utc": F.col("referral_at"),
@@ -123,7 +124,7 @@ def add_verdict_inputs(referrals: DataFrame, tables: Tables, options: AuditOptio
     """Add what the standard rules look at, with local times. The payment, which can multiply rows, comes last."""
     for join in (join_status, join_reward, join_referrer, join_payment):
         referrals = join(referrals, tables)
-    return show_local_times(referrals, options).fillna({"is_deleted": False})
+    return show_local_times(referrals, options)
 
 
 def add_channel(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -134,5 +135,10 @@ def add_channel(rows: DataFrame, tables: Tables) -> DataFrame:
 def enrich(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
     """Add all six lookups to distinct, normalized referrals. The joins that add the fewest bytes come first."""
     rows = add_verdict_inputs(add_channel(join_reward_log(referrals, tables), tables), tables, options)
+    return show_grant_time(rows, options)
+
+
+def show_grant_time(rows: DataFrame, options: AuditOptions) -> DataFrame:
+    """Add ``reward_granted_at`` to rows that went through ``join_reward_log`` and ``show_local_times``."""
     logged_at = "last_log_at_utc" if options.log_pick == "arrival" else "newest_log_at_utc"
     return rows.withColumn("reward_granted_at", to_local_time(logged_at, "timezone_homeclub"))

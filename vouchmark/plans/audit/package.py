@@ -10,7 +10,7 @@ from vouchmark.plans.insights.dashboard import publish_summary
 from vouchmark.plans.quality.profiles import publish_profiles
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.schemas import SOURCE_TABLES
-from vouchmark.sources.tables import FILE_ORDER
+from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions
 from vouchmark.workspace import output_folder, scratch_scope
 
 
@@ -21,6 +21,7 @@ def audit_package(
     output_dir: str | None = None,
     strict: bool = False,
     options: AuditOptions = DEFAULTS,
+    reading: InputOptions = USUAL_INPUT,
 ) -> DataFrame:
     """Turn a folder of CSV exports into the report, its dictionary and summary, and the source profiles.
 
@@ -28,8 +29,8 @@ def audit_package(
     report. The result is the summary.
     """
     folder = output_folder(spark, output_dir)
-    load = CsvLoad.of_all_tables(spark, source)
+    load = CsvLoad.of_all_tables(spark, source, reading)
     report = publish_loaded_report(load, folder, strict, options)
     publish_profiles({name: load.accepted(name).drop(FILE_ORDER) for name in SOURCE_TABLES}, folder)
-    publish_dictionary(report, folder)
+    publish_dictionary(report, folder, options)
     return publish_summary(report, folder)

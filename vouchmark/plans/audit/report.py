@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.ordered import sequential_id
 from vouchmark.operators.profiling import describe
+from vouchmark.plans.audit import enrichment
 from vouchmark.plans.audit.enrichment import add_channel, add_verdict_inputs, enrich, join_reward_log
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.sinks import publish_csv, publish_parquet
-from vouchmark.sources.tables import FILE_ORDER, Source, SourceError, Tables
+from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, Source, SourceError, Tables, open_tables
 from vouchmark.workspace import output_folder, scratch_scope
 
 ROW_ID = "referral_details_id"
@@ -43,8 +45,13 @@ REPORT_COLUMNS = {
     "reward_granted_at": "Time of the referral's last reward-log entry, whether or not that entry granted anything.",
     "is_business_logic_valid": "True if the referral passes the reward rules, false if someone should look at it.",
 }
+_ON_INSTANT_BASIS = {"transaction_at": "When the cited payment was taken, on the clock of the club that took it."}
 
 _ROW_ORDER = [FILE_ORDER, "referral_id", "status_order", "reward_order", "payment_order"]
+_NUMBERED_BY = [
+    *(FILE_ORDER, "referral_id", "referral_source"),
+    *("user_referral_status_id", "referral_reward_id", "transaction_id"),
+]
 
 
 def audit(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
@@ -81,11 +88,25 @@ def content_columns() -> list[str]:
     return [name for name in REPORT_COLUMNS if name != ROW_ID]
 
 
-def build_report(tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
-    """The report. Each column carries its description as a comment, which Parquet and catalogs keep."""
-    judged = audit(tables.deduplicated("user_referrals"), tables, options)
-    numbered = with_row_ids(judged, *content_columns(), first_id=options.first_id)
-    return _with_descriptions(numbered)
+def build_report(tables: Tables, options: AuditOptions = DEFAULTS, only: Column | None = None) -> DataFrame:
+    """The report, or its rows for ``only`` the referrals that meet a condition, with their ids in the whole.
+
+    The joins that can multiply rows decide the ids. They run on a referral's keys alone, and just those narrow rows
+    are sorted and stored. Each column carries its description as a comment, which Parquet and catalogs keep.
+    """
+    referrals, key = tables.deduplicated("user_referrals"), tables.referral_key
+    lead = F.when(F.col("referral_source") == enrichment.LEAD_SOURCE, F.col("referee_id"))
+    narrow = referrals.select(*_NUMBERED_BY, lead.alias("referee_id"))
+    for join in (add_channel, enrichment.join_status, enrichment.join_reward, enrichment.join_payment):
+        narrow = join(narrow, tables)
+    known = [name for name in referrals.columns if name not in _ROW_ORDER]
+    numbered = sequential_id(narrow.drop(*known), ROW_ID, _ROW_ORDER, start=options.first_id)
+
+    chosen = referrals if only is None else referrals.where(only)
+    wide = enrichment.join_referrer(join_reward_log(chosen, tables), tables)
+    rows = lookup_join(numbered.drop(*(name for name in _ROW_ORDER if name != key)), wide, key, "inner")
+    shown = enrichment.show_grant_time(enrichment.show_local_times(rows, options), options)
+    return _with_descriptions(add_verdict(shown, options), options)
 
 
 @scratch_scope()
@@ -95,13 +116,16 @@ def referral_report(
     output_dir: str | None = None,
     strict: bool = False,
     options: AuditOptions = DEFAULTS,
+    reading: InputOptions = USUAL_INPUT,
+    in_order: bool = False,
 ) -> DataFrame:
     """Audit every referral and publish the report as CSV in ``referral_report``.
 
     A missing table or column stops the run. An unreadable time or unknown zone counts as missing or, in a
-    ``strict`` run, stops it before anything is written.
+    ``strict`` run, stops it before anything is written. For one more shuffle, the files list the rows ``in_order``.
     """
-    return publish_report(Tables(spark, source), output_folder(spark, output_dir), strict, options)
+    tables = open_tables(spark, source, reading)
+    return publish_report(tables, output_folder(spark, output_dir), strict, options, in_order)
 
 
 @scratch_scope()
@@ -111,14 +135,16 @@ def referral_report_from_csv(
     output_dir: str | None = None,
     strict: bool = False,
     options: AuditOptions = DEFAULTS,
+    reading: InputOptions = USUAL_INPUT,
+    in_order: bool = False,
 ) -> DataFrame:
     """Run the audit from files to file: a folder of raw CSV exports in, the CSV report out.
 
     Lines that can't be loaded are kept in ``rejected_lines`` with their file, place and reason. A ``strict`` run
     stops at such a line, as it does at an unreadable time or unknown zone.
     """
-    load = CsvLoad.of_all_tables(spark, source)
-    return publish_loaded_report(load, output_folder(spark, output_dir), strict, options)
+    load = CsvLoad.of_all_tables(spark, source, reading)
+    return publish_loaded_report(load, output_folder(spark, output_dir), strict, options, in_order)
 
 
 def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -130,27 +156,31 @@ def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None
     return publish_dictionary(rows, output_folder(spark, output_dir))
 
 
-def publish_report(tables: Tables, folder: str, strict: bool, options: AuditOptions) -> DataFrame:
+def publish_report(tables: Tables, folder: str, strict: bool, options: AuditOptions, in_order: bool) -> DataFrame:
     """Write the report into ``referral_report`` and return it as written."""
     if strict:
         require_readable(tables)
-    return publish_csv(build_report(tables, options), f"{folder}/referral_report")
+    report = build_report(tables, options)
+    return publish_csv(report.orderBy(ROW_ID) if in_order else report, f"{folder}/referral_report")
 
 
-def publish_loaded_report(load: CsvLoad, folder: str, strict: bool, options: AuditOptions) -> DataFrame:
+def publish_loaded_report(
+    load: CsvLoad, folder: str, strict: bool, options: AuditOptions, in_order: bool = False
+) -> DataFrame:
     """Write the report on a load's accepted lines, and its other lines into ``rejected_lines``."""
     if strict and (line := load.rejected().first()):
         raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
-    report = publish_report(load.tables(), folder, strict, options)
+    report = publish_report(load.tables(), folder, strict, options, in_order)
     publish_parquet(load.rejected(), f"{folder}/rejected_lines")
     return report
 
 
-def publish_dictionary(report: DataFrame, folder: str) -> DataFrame:
+def publish_dictionary(report: DataFrame, folder: str, options: AuditOptions = DEFAULTS) -> DataFrame:
     """Write a report's dictionary, one line per column, as a single file in ``data_dictionary``."""
-    entries = describe(_with_descriptions(report)).repartition(1).sortWithinPartitions("position")
+    entries = describe(_with_descriptions(report, options)).repartition(1).sortWithinPartitions("position")
     return publish_csv(entries, f"{folder}/data_dictionary")
 
 
-def _with_descriptions(rows: DataFrame) -> DataFrame:
-    return rows.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in REPORT_COLUMNS.items()))
+def _with_descriptions(rows: DataFrame, options: AuditOptions) -> DataFrame:
+    texts = REPORT_COLUMNS | (_ON_INSTANT_BASIS if options.time_basis == "instant" else {})
+    return rows.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in texts.items()))

@@ -165,8 +165,9 @@ def referral_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unnumbered_report(spark: SparkSession, source: Source) -> DataFrame:
-    """List the report's rows without their ids, which saves sorting them."""
-    return _after(audit, spark, source, *(name for name in content_columns() if name != "referral_id"))
+    """List the report's rows without their ids. Building this runs no job, and filters on a referral reach its scan."""
+    tables = Tables(spark, source)
+    return audit(tables.normalized("user_referrals").distinct(), tables).select(*content_columns())
 
 
 def anonymous_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,17 +9,19 @@ from vouchmark.functions.csv_fields import TYPE_PATTERNS, present_value, split_f
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.sinks import publish_parquet
-from vouchmark.sources.tables import FILE_ORDER, Source, Tables
+from vouchmark.sources.tables import FILE_ORDER, InputOptions, Source, Tables
 from vouchmark.workspace import concurrently, output_folder
 
 
-def csv_load_audit(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def csv_load_audit(
+    spark: SparkSession, source: str, output_dir: str | None = None, columns_by_name: bool = False
+) -> DataFrame:
     """Load a folder of CSV exports into typed tables and account for every line of every file.
 
     Accepted rows go to ``loaded/<table>`` with their file order, and the others to ``rejected_lines``.
     """
     folder = output_folder(spark, output_dir)
-    load = CsvLoad.from_folder(spark, source)
+    load = CsvLoad.from_folder(spark, source, reading=InputOptions(columns_by_name=columns_by_name))
     outputs = {f"loaded/{name}": load.accepted(name) for name in SOURCE_TABLES} | {"rejected_lines": load.rejected()}
     concurrently(spark, lambda name: publish_parquet(outputs[name], f"{folder}/{name}"), outputs)
     return load.audit()
@@ -27,7 +29,7 @@ def csv_load_audit(spark: SparkSession, source: str, output_dir: str | None = No
 
 def csv_referrals(spark: SparkSession, source: str) -> DataFrame:
     """List the referral rows that a folder of CSV exports yields, each with its file and line number."""
-    rows = CsvLoad.from_folder(spark, source).accepted("user_referrals")
+    rows = CsvLoad.from_folder(spark, source, "user_referrals").accepted("user_referrals")
     return rows.select(f"{FILE_ORDER}.*", *SOURCE_TABLES["user_referrals"].exported_columns)
 
 

@@ -21,7 +21,7 @@ def faulty_rows(tables: Tables, name: str) -> DataFrame:
     spec = SOURCE_TABLES[name]
     faults = [
         _fault(column, UNKNOWN_ZONE if column == spec.zone else UNREADABLE_TIME, F.isnotnull(column) & read.isNull())
-        for column, read in parsed_columns(name).items()
+        for column, read in parsed_columns(name, tables.reading).items()
     ]
     if spec.join_key:
         faults.append(_fault(spec.join_key, MISSING_KEY, F.isnull(spec.join_key)))

@@ -1,27 +1,33 @@
 """Loading raw CSV exports, with an outcome for every line.
 
 The files lie in ``<folder>/<table>/<name>.csv``, or in ``<folder>/<table>.csv`` where a table has only one.
-A record is one line. Large files are read in splits, side by side, and one row per split
-carries the line numbers and the header's verdict across them.
+A record is one line. Large files are read in splits, side by side. A first pass, which parses nothing, leaves one
+row per split to carry the line numbers and the header across them. The second stores each table's rows, typed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.csv_fields import fits_type, present_value, split_fields
 from vouchmark.functions.numbers import is_true, total
+from vouchmark.operators.reshape import as_rows
 from vouchmark.sources.files import Location
-from vouchmark.sources.schemas import LOOKUP_TABLES, SOURCE_TABLES
-from vouchmark.sources.tables import FILE_ORDER, SourceError, UnkeyedTables
-from vouchmark.workspace import concurrently, materialize, materialize_counted
+from vouchmark.sources.schemas import SOURCE_TABLES
+from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, SourceError, UnkeyedTables
+from vouchmark.workspace import materialize_counted, materialize_parts, scratch_folder
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_header", "bad_shape", "bad_type")
 
+_LAYOUTS = {name: spec.exported_columns for name, spec in SOURCE_TABLES.items()}
+_NOT_ACCEPTED = "other"
 _SPLIT = ["file_name", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -29,68 +35,71 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 class CsvLoad:
     """The lines of some export files, each judged against the declared schema of its table.
 
-    A file whose first line isn't exactly its table's header is rejected whole (``bad_header``). Otherwise a
-    line is rejected for broken quoting or a wrong number of fields (``bad_shape``), or for junk in a number
-    or boolean (``bad_type``). Empty lines have no outcome. Times and zones stay text.
+    A file whose first line isn't exactly its table's header is rejected whole (``bad_header``); with
+    ``columns_by_name`` it only has to name all the columns. Otherwise a line is rejected for broken quoting or a
+    wrong number of fields (``bad_shape``), or for junk in a number or boolean (``bad_type``). Empty lines have no
+    outcome. Times and zones stay text.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, reading: InputOptions = USUAL_INPUT) -> None:
         """Judge the result of ``located_lines``, which must come straight from the file scan."""
-        parsed = materialize(_parse(lines))
-        splits, split_count = materialize_counted(_describe_splits(parsed))
-        if split_count <= _MAX_BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        line_no = F.col("scan_place") + F.col("line_shift")
-        outcome = F.when(F.col("header_ok"), F.col("outcome")).otherwise("bad_header")
-        self._lines = parsed.join(splits, _SPLIT).withColumns(
-            {"line_no": line_no, "outcome": F.when((line_no > 1) & F.col("outcome").isNotNull(), outcome)}
-        )
+        self._reading = reading
+        placed = lines.withColumn("scan_place", F.monotonically_increasing_id())
+        splits, split_count = materialize_counted(_describe_splits(placed, reading.columns_by_name))
+        joined = placed.join(F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits, _SPLIT)
+        self._lines = joined.withColumn("line_no", F.col("scan_place") + F.col("line_shift"))
+        self._stored = materialize_parts(_parse(self._lines), "part")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> CsvLoad:
-        """Load every file under a folder."""
-        return cls(located_lines(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, table: str | None = None, reading: InputOptions = USUAL_INPUT
+    ) -> CsvLoad:
+        """Load every file under a folder, or only those of one table."""
+        entries = [name for name in (table, f"{table}.csv") if table and Location(spark, f"{folder}/{name}").exists()]
+        paths = [f"{folder}/{name}" for name in entries] if table else [folder]
+        lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(paths), folder)
+        copies, _ = scratch_folder(spark)
+        if reveal_hidden_files(spark, folder, copies, table):
+            lines = lines.unionByName(revealed_lines(spark.read.options(**TEXT_OPTIONS).text(copies), copies))
+        return cls(lines, reading)
 
     @classmethod
-    def of_all_tables(cls, spark: SparkSession, folder: str) -> CsvLoad:
+    def of_all_tables(cls, spark: SparkSession, folder: str, reading: InputOptions = USUAL_INPUT) -> CsvLoad:
         """Load a folder, but raise ``SourceError`` if a source table has neither a subfolder nor a file in it."""
         found = {name.removesuffix(".csv") for name in Location(spark, folder).children()}
         if missing := [name for name in SOURCE_TABLES if name not in found]:
             raise SourceError(f"These tables are missing: {', '.join(missing)}.")
-        return cls.from_folder(spark, folder)
+        return cls.from_folder(spark, folder, reading=reading)
 
     def lines(self) -> DataFrame:
-        """Every line as it was read, with its ``file_name`` and ``line_no``."""
+        """Every line as it is read, with its ``file_name`` and ``line_no``."""
         return self._lines.select("file_name", "line_no", "line_text")
 
     def accepted(self, table: str) -> DataFrame:
         """A table's typed rows, with ``file_order`` made of ``file_name`` and ``line_no``."""
-        columns = SOURCE_TABLES[table].exported_columns
-        return self._lines.where((F.col("table_name") == table) & (F.col("outcome") == ACCEPTED)).select(
-            *(F.get("values", at).try_cast(columns[name]).alias(name) for at, name in enumerate(columns)),
+        return self._stored(table).select(
+            *(F.col(_slot(at, kind)).alias(name) for at, (name, kind) in enumerate(_LAYOUTS[table].items())),
             F.struct("file_name", "line_no").alias(FILE_ORDER),
         )
 
     def tables(self) -> UnkeyedTables:
         """The accepted rows of all seven source tables, ready for the audit."""
-        spark, tables = self._lines.sparkSession, {name: self.accepted(name) for name in SOURCE_TABLES}
-        # Only when the lookups are stored apart from the other lines can Spark see that they are small.
-        lookups = concurrently(spark, materialize, [tables[name] for name in LOOKUP_TABLES])
-        return UnkeyedTables(spark, tables | dict(zip(LOOKUP_TABLES, lookups)))
+        tables = {name: self.accepted(name) for name in SOURCE_TABLES}
+        return UnkeyedTables(self._lines.sparkSession, tables, self._reading)
 
     def rejected(self) -> DataFrame:
         """The lines set aside, with their place, text and reason."""
-        return self._lines.where(F.col("outcome") != ACCEPTED).select(
-            "file_name", "line_no", "line_text", F.col("outcome").alias("reason")
-        )
+        rows = self._stored(_NOT_ACCEPTED).where(F.isnotnull("outcome"))
+        return rows.select("file_name", "line_no", "line_text", F.col("outcome").alias("reason"))
 
     def audit(self) -> DataFrame:
         """Per file, the lines with each outcome and the missing values in its accepted lines."""
-        missing = F.size("values") - F.size(F.array_compact("values"))
-        return self._lines.groupBy("file_name", "table_name", "header_ok").agg(
+        files = self._stored(*SOURCE_TABLES, _NOT_ACCEPTED).groupBy("file_name", "header_ok")
+        counts = files.agg(
             *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, *REJECTIONS)),
-            total(missing, F.col("outcome") == ACCEPTED).alias("missing_values"),
+            total("missing_values").alias("missing_values"),
         )
+        return counts.select("file_name", _table_name().alias("table_name"), *counts.columns[1:])
 
 
 def located_lines(text: DataFrame, folder: str) -> DataFrame:
@@ -104,44 +113,85 @@ def located_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Everything that can be said about a line without looking at any other."""
-    line = F.col("line_text")
-    fields = lines.withColumns(
-        {
-            "scan_place": F.monotonically_increasing_id(),
-            "table_name": F.regexp_replace("file_name", r"(?s)/.*|\.csv\z", ""),
-            "values": F.transform(split_fields(line), present_value),
-        }
-    )
-    layouts = {name: spec.exported_columns for name, spec in SOURCE_TABLES.items()}
-    header = _per_table({name: ",".join(columns) for name, columns in layouts.items()})
-    types = _per_table({name: list(columns.values()) for name, columns in layouts.items()})
-    outcome = (
-        F.when(line == "", None)
-        .when(~is_true(F.array_size("values") == F.array_size(types)), "bad_shape")
-        .when(F.array_contains(F.zip_with("values", types, fits_type), False), "bad_type")
-        .otherwise(ACCEPTED)
-    )
-    return fields.withColumns({"is_header": is_true(line == header), "outcome": outcome})
+def reveal_hidden_files(spark: SparkSession, folder: str, copies: str, table: str | None = None) -> bool:
+    """Spark skips names that start with _ or a dot. Copy such CSV files, once, to names that it reads.
+
+    Every name on a copy's path gets an x in front. Tell whether there are any.
+    """
+    hidden = Location(spark, folder).hidden_files(".csv")
+    wanted = [name for name in hidden if table in (None, name.partition("/")[0])]
+    for name in wanted:
+        target = f"{copies}/x{name.replace('/', '/x')}"
+        if not Location(spark, target).exists():
+            draft = Location(spark, f"{copies}/_{uuid.uuid4().hex}")
+            Location(spark, f"{folder}/{name}").copy_to(draft)
+            draft.rename(target)
+    return bool(wanted)
+
+
+def revealed_lines(text: DataFrame, copies: str) -> DataFrame:
+    """``located_lines`` of those copies, under the names of their originals."""
+    return located_lines(text, copies).withColumn("file_name", F.regexp_replace("file_name", r"(\A|/)x", "$1"))
+
 
+def _describe_splits(placed: DataFrame, by_name: bool) -> DataFrame:
+    """Per split: what to add to ``scan_place`` to get the line number, and what its file's header says.
 
-def _describe_splits(parsed: DataFrame) -> DataFrame:
-    """Per split: what to add to ``scan_place`` to get the line number, and whether its file's header fits."""
-    splits = parsed.groupBy(*_SPLIT).agg(
+    That is whether it fits, its ``width``, and the ``places`` of the table's columns in it.
+    """
+    splits = placed.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.min("scan_place").alias("first_place"),
-        F.min_by("is_header", "scan_place").alias("starts_with_header"),
+        F.min_by("line_text", "scan_place").alias("first_line"),
     )
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    return splits.select(
+    headed = splits.select(
         *_SPLIT,
         (lines_before + 1 - F.col("first_place")).alias("line_shift"),
-        F.first("starts_with_header").over(so_far).alias("header_ok"),
+        _table_name().alias("table_name"),
+        F.first("first_line").over(so_far).alias("header"),
     )
+    declared, names = _per_table(list), split_fields(F.col("header"))
+    places = F.transform(declared, lambda name: F.array_position(names, name).cast("int") - 1)
+    fits = F.array_min(places) >= 0 if by_name else F.col("header") == F.array_join(declared, ",")
+    verdicts = {"header_ok": is_true(fits), "width": F.array_size(names), "places": places}
+    return headed.withColumns(verdicts).drop("header")
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """An accepted line becomes typed values in the ``part`` of its table. Only other lines keep their text."""
+    line, types = F.col("line_text"), _per_table(lambda columns: list(columns.values()))
+    fields = lines.select("*", as_rows([dict(fields=split_fields(line))]))
+    values = F.transform("places", lambda place: present_value(F.get("fields", place)))
+    outcome = (
+        F.when((line == "") | (F.col("line_no") == 1), None)
+        .when(~F.col("header_ok"), "bad_header")
+        .when(~is_true(F.array_size("fields") == F.col("width")), "bad_shape")
+        .when(F.array_contains(F.zip_with("values", types, fits_type), False), "bad_type")
+        .otherwise(ACCEPTED)
+    )
+    judged = fields.select("*", as_rows([dict(values=values)])).select("*", as_rows([dict(outcome=outcome)]))
+    accepted = is_true(F.col("outcome") == ACCEPTED)
+    slots = sorted({place for columns in _LAYOUTS.values() for place in enumerate(columns.values())})
+    return judged.select(
+        *("file_name", "line_no", "header_ok", "outcome"),
+        F.when(accepted, F.col("table_name")).otherwise(_NOT_ACCEPTED).alias("part"),
+        F.when(~accepted, line).alias("line_text"),
+        F.when(accepted, F.size("values") - F.size(F.array_compact("values"))).alias("missing_values"),
+        *(F.when(accepted, F.get("values", at).try_cast(kind)).alias(_slot(at, kind)) for at, kind in slots),
+    )
+
+
+def _slot(place: int, kind: str) -> str:
+    """The stored column for values of this type at this place, in whichever table."""
+    return f"{kind}_{place}"
+
+
+def _table_name() -> Column:
+    return F.regexp_replace("file_name", r"(?s)/.*|\.csv\z", "")
 
 
-def _per_table(values: dict[str, str | list[str]]) -> Column:
-    lookup = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
-    return F.try_element_at(lookup, "table_name")
+def _per_table(describe: Callable[[dict[str, str]], list[str]]) -> Column:
+    pairs = ((name, describe(columns)) for name, columns in _LAYOUTS.items())
+    return F.try_element_at(F.create_map(*(F.lit(item) for pair in pairs for item in pair)), "table_name")

@@ -138,8 +138,6 @@ SOURCE_TABLES = {
     ),
 }
 
-LOOKUP_TABLES = ("user_referral_statuses", "referral_rewards")
-
 TABLES = {
     **SOURCE_TABLES,
     "referral_updates": TableSpec(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.text import title_case
-from vouchmark.functions.times import known_zone, parse_date, parse_timestamp, to_local_time
+from vouchmark.functions.times import known_zone, parse_any_timestamp, parse_date, parse_timestamp, to_local_time
 from vouchmark.operators.joins import crowded_keys, lookup_join
 from vouchmark.operators.reduce import dedupe_rows
 from vouchmark.sources.files import Location
-from vouchmark.sources.schemas import TABLES
+from vouchmark.sources.schemas import ROW_NUMBER, SOURCE_TABLES, TABLES
 
 Source = str | Mapping[str, DataFrame]
 
@@ -26,6 +27,26 @@ class SourceError(ValueError):
     """The input can't be used: a table or column is missing, or a strict run met a faulty value."""
 
 
+@dataclass(frozen=True)
+class InputOptions:
+    """What to accept beyond the exports' usual form.
+
+    ``any_time_format``
+        Also read times with a blank for the ``T``, with any fraction, and with an offset or without a zone.
+    ``columns_by_name``
+        Find a CSV file's columns by the names in its header, in any order and among others.
+    ``whole_row_copies``
+        Don't trust the ids of Parquet tables or DataFrames: as in CSV, only wholly equal rows are copies.
+    """
+
+    any_time_format: bool = False
+    columns_by_name: bool = False
+    whole_row_copies: bool = False
+
+
+USUAL_INPUT = InputOptions()
+
+
 class Tables:
     """The input tables, from a folder that holds ``<table>.parquet`` or from given DataFrames.
 
@@ -35,8 +56,9 @@ class Tables:
     # The column that tells distinct referrals apart.
     referral_key = "referral_id"
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(self, spark: SparkSession, source: Source, reading: InputOptions = USUAL_INPUT) -> None:
         self.spark = spark
+        self.reading = reading
         self._source = source
         self._opened: dict[str, DataFrame] = {}
         self._crowded: dict[tuple[str, ...], DataFrame] = {}
@@ -49,7 +71,7 @@ class Tables:
 
     def parsed(self, name: str) -> DataFrame:
         """The rows with UTC times and a ``file_order``. Unreadable times and unknown zones are null."""
-        return parse_rows(self.raw(name), name)
+        return parse_rows(self.raw(name), name, self.reading)
 
     def normalized(self, name: str) -> DataFrame:
         """The parsed rows with their names, payment statuses and payment types in title case."""
@@ -97,7 +119,7 @@ class UnkeyedTables(Tables):
     referral_key = FILE_ORDER
 
     def parsed(self, name: str) -> DataFrame:
-        return self.raw(name).withColumns(parsed_columns(name))
+        return self.raw(name).withColumns(parsed_columns(name, self.reading))
 
     def normalized(self, name: str) -> DataFrame:
         return dedupe_rows(super().normalized(name), FILE_ORDER)
@@ -136,19 +158,34 @@ class BatchTables(Tables):
         return super().crowded(name, column)
 
 
-def parsed_columns(name: str) -> dict[str, Column]:
+def open_tables(spark: SparkSession, source: Source, reading: InputOptions) -> Tables:
+    """The seven source tables, read as the options say."""
+    tables = Tables(spark, source, reading)
+    if not reading.whole_row_copies:
+        return tables
+
+    def in_file_order(name: str) -> DataFrame:
+        rows = tables.raw(name)
+        tie_break = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("tie_break")
+        return rows.withColumn(FILE_ORDER, F.struct(TABLES[name].order, tie_break)).drop(ROW_NUMBER)
+
+    return UnkeyedTables(spark, {name: in_file_order(name) for name in SOURCE_TABLES}, reading)
+
+
+def parsed_columns(name: str, reading: InputOptions = USUAL_INPUT) -> dict[str, Column]:
     """How each of a table's time, day and zone columns is read."""
     spec = TABLES[name]
+    read_time, read_day = [parse_any_timestamp] * 2 if reading.any_time_format else (parse_timestamp, parse_date)
     return {
-        **{column: parse_timestamp(F.col(column)) for column in spec.times},
-        **{column: parse_date(F.col(column)) for column in spec.days},
+        **{column: read_time(F.col(column)) for column in spec.times},
+        **{column: read_day(F.col(column)) for column in spec.days},
         **({spec.zone: known_zone(spec.zone)} if spec.zone else {}),
     }
 
 
-def parse_rows(rows: DataFrame, name: str) -> DataFrame:
+def parse_rows(rows: DataFrame, name: str, reading: InputOptions = USUAL_INPUT) -> DataFrame:
     """Type the times and zones of a batch or stream of the named table, and add its ``file_order``."""
-    return rows.withColumns({**parsed_columns(name), FILE_ORDER: F.col(TABLES[name].order)})
+    return rows.withColumns({**parsed_columns(name, reading), FILE_ORDER: F.col(TABLES[name].order)})
 
 
 def title_rows(rows: DataFrame, name: str) -> DataFrame:
