@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.csv_files import HEADERS, referral_line, write_files
 from tests.odd_rows import odd_tables
+from tests.plans import plan_of
 from tests.rows import configured, log_entry, payment, referral, write_table, write_tables
 from vouchmark import sqlspec
 from vouchmark.streaming.alerts import ReferrerSessions, TransactionReuse
 from vouchmark.streaming.audit import CsvIngest, ReferralAudit
+from vouchmark.streaming.job import on_days_of
 from vouchmark.streaming.payments import PaymentMatch
 from vouchmark.streaming.state import HourlyReferrals, MemberSnapshot, RewardLogState
 
@@ -124,6 +126,16 @@ def test_a_late_referral_merges_two_sessions(spark, tmp_path):
     assert merged.collect() == [("ana", at("01:00"), at("01:39"), 7)]
 
 
+def test_a_spree_can_cross_midnight_and_a_batch_reads_only_its_own_days(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ReferrerSessions)
+    assert feed.deliver([made("a", "23:41:00"), made("b", "23:50:00"), made("noon", "12:00:00")]).collect() == []
+    after_midnight = referral("c", referral_at="2024-05-11T00:00:00Z")
+    assert feed.deliver([after_midnight]).collect() == [("ana", at("23:41"), datetime(2024, 5, 11), 3)]
+    table = feed.new_job().table
+    assert "EqualTo(day,2024-05-11)" in plan_of(table.read(lambda rows: rows.where(on_days_of(table.read_newest()))))
+    assert feed.new_job().alerts.read_newest().count() == 1
+
+
 def test_reuse_alerts_are_corrected_when_the_owner_arrives_late(spark, tmp_path):
     owner = referral("owner", referrer_id="bo")
     second, third, fourth = referral("2nd"), referral("3rd"), referral("4th")
@@ -168,3 +180,10 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
         (f"user_referrals/{file}.csv", name, at("03:00:00.250")) for file, name in ("as", "br", "br")
     ]
     assert sorted(row.reason for row in feed.new_job().rejected.read().collect()) == ["bad_header", "bad_shape"]
+
+
+def test_csv_files_that_spark_would_hide_are_loaded_once_too(spark, tmp_path):
+    feed, names = Feed(spark, tmp_path, CsvIngest), ["user_referrals/.b.csv", "user_referrals/_late.csv"]
+    for count, name in enumerate(names, 1):
+        write_files(feed.inbox, {name: [HEADERS["user_referrals"], referral_line(name)]})
+        assert sorted(row.file_name for row in feed.deliver().collect()) == names[:count]

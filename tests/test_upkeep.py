@@ -5,11 +5,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.plans import written_plans
 from tests.rows import frame, payment, referral, update, write_tables
 from vouchmark import sqlspec
-from vouchmark.plans.upkeep.backfill import publish_months
+from vouchmark.plans.upkeep.backfill import publish_months, report_monthly_backfill
 from vouchmark.plans.upkeep.refresh import report_incremental_refresh
 from vouchmark.plans.upkeep.versions import referral_upsert
+from vouchmark.sources import store
+from vouchmark.sources.files import Location
 from vouchmark.sources.store import AppendTable, KeyedTable
 
 LATER, LATEST = "2024-06-01T00:00:00Z", "2024-06-02T00:00:00Z"
@@ -27,7 +30,7 @@ def test_a_batch_replaces_all_rows_of_its_keys_before_and_after_compaction(spark
         assert table.add(f"batch-{number}", frame(spark, rows, "key string, n bigint"))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_same_rows(KeyedTable(spark, str(tmp_path), key=["key"]).read().collect(), expected)
-    assert list(tmp_path.glob("*-compacted"))
+    assert list(tmp_path.glob("*-compacted-*"))
     assert not table.add("batch-1", frame(spark, [("a", 9)], "key string, n bigint"))
 
 
@@ -42,9 +45,9 @@ def test_compaction_keeps_appended_rows_and_their_labels(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), compact_every=2)
     for number in (0, 1, 2, 1):
         table.add(f"batch-{number}", spark.range(number, number + 2))
-    assert list(tmp_path.glob("*-compacted"))
+    assert list(tmp_path.glob("*-compacted-*"))
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 1, 2, 2, 3]
-    assert sorted(row.id for row in table.read_batch("batch-1").collect()) == [1, 2]
+    assert sorted(row.id for row in table.read_newest().collect()) == [2, 3]
 
 
 def test_a_batch_that_fails_halfway_is_invisible_and_can_be_retried(spark, tmp_path):
@@ -57,6 +60,37 @@ def test_a_batch_that_fails_halfway_is_invisible_and_can_be_retried(spark, tmp_p
     assert sorted(row.id for row in table.read().collect()) == list(range(11))
 
 
+def test_a_long_history_leaves_few_folders_and_a_manifest_of_fixed_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "REMEMBERED_LABELS", 3)
+    AppendTable(spark, str(tmp_path)).add("earlier-run", spark.range(-1, 0, 1, 1))
+    table = AppendTable(spark, str(tmp_path), compact_every=3)
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(Location, "_glob")
+        for number in range(16):
+            table.add(f"batch-{number}", spark.range(number, number + 1, 1, 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(-1, 16))
+    assert table.labels() == ["batch-13", "batch-14", "batch-15"]
+    assert len(list(tmp_path.glob("0*"))) <= 7
+    assert "earlier-run" in table.unused_folders()[0]
+
+
+def test_upsert_notices_a_changed_export_of_the_same_length(spark, tmp_path):
+    a, b, output = update("a", 1), update("b", 1), str(tmp_path / "out")
+    referral_upsert(spark, write_tables(tmp_path / "first", referral_updates=[a, a]), output)
+    corrected = write_tables(tmp_path / "second", referral_updates=[a, b])
+    assert sorted(row.referral_id for row in referral_upsert(spark, corrected, output).collect()) == ["a", "b"]
+    stored = files_in(output)
+    referral_upsert(spark, write_tables(tmp_path / "resent", referral_updates=[b, a, b]), output)
+    assert files_in(output) == stored
+
+
+def test_upsert_scans_the_updates_twice_however_many_days_are_due(spark, tmp_path):
+    with written_plans() as plans:
+        referral_upsert(spark, write_tables(tmp_path, referral_updates=[update("a", day) for day in range(1, 6)]))
+    assert len(plans) == 7
+    assert sum("referral_updates.parquet" in plan for plan in plans) == 1
+
+
 def test_upsert_ends_the_same_after_a_stop_late_rows_and_a_replay(spark, tmp_path):
     loaded = [referral("tie"), referral("stale"), referral("undated", updated_at="?"), referral("untouched")]
     updates = [
@@ -70,7 +104,9 @@ def test_upsert_ends_the_same_after_a_stop_late_rows_and_a_replay(spark, tmp_pat
     referral_upsert(
         spark, write_tables(tmp_path / "partial", user_referrals=loaded, referral_updates=updates[2:]), output
     )
-    next(Path(output).glob("referral_table/*export-2024-06-03*/_SUCCESS")).unlink()
+    # The run is made to look as if it had stopped while it was recording the last day.
+    [manifest] = [file for file in Path(output).glob("referral_table/*.json") if "2024-06-03" in file.read_text()]
+    Location(spark, str(manifest)).write_text(manifest.read_text()[:50])
 
     whole = write_tables(tmp_path / "whole", user_referrals=loaded, referral_updates=updates * 2)
     merged = referral_upsert(spark, whole, output)
@@ -134,3 +170,21 @@ def test_a_backfill_writes_only_the_months_that_are_due(spark, tmp_path):
 
     assert publish_months(report.where("month(referral_at) > 1"), folder, ["2025-01"], redo=True) == ["2025-01"]
     assert spark.read.parquet(folder).count() == 3
+
+
+def test_the_backfill_job_resumes_redoes_and_joins_nothing_when_nothing_is_due(spark, tmp_path):
+    times = ["2024-04-30T20:00:00Z", "2024-06-30T10:00:00Z", "?"]
+    rows = [referral(f"r{number}", referral_at=time) for number, time in enumerate(times)]
+    source, output = write_tables(tmp_path / "in", user_referrals=rows), str(tmp_path / "out")
+
+    def first_ids(folder, **settings):
+        months = report_monthly_backfill(spark, folder, output, **settings)
+        return dict(months.select("referral_month", "min_details_id").collect())
+
+    assert first_ids(source, months=["2024-06"]) == {"2024-06": 102}
+    assert first_ids(source) == {"2024-05": 101, "2024-06": 102, "unknown": 103}
+    with written_plans() as plans:
+        first_ids(source)
+    assert plans == []
+    grown = write_tables(tmp_path / "grown", user_referrals=[*rows, referral("earliest", row_no=0)])
+    assert first_ids(grown, months=["2024-06"], redo=True) == {"2024-05": 101, "2024-06": 103, "unknown": 103}

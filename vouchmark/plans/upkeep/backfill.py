@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import materialize, new_folder, output_folder, scratch_scope
+from vouchmark.workspace import output_folder, scratch_scope
 
 MONTH = "referral_month"
 UNKNOWN_MONTH = "unknown"
@@ -35,7 +36,7 @@ def publish_months(
     afterwards, so a stop leaves it either complete or due to be written again. Other months aren't touched.
     """
     spark = report.sparkSession
-    rows, complete = report.withColumn(MONTH, _month()), complete_months(spark, folder)
+    rows, complete = report.withColumn(MONTH, _month(F.col("referral_at"))), complete_months(spark, folder)
     if months is not None:
         rows = rows.where(F.col(MONTH).isin(list(months)))
         complete = [month for month in complete if month in months]
@@ -83,27 +84,29 @@ def report_monthly_backfill(
 ) -> DataFrame:
     """Publish the report month by month, so that a stopped backfill resumes and one month can be redone.
 
-    Rows keep the ids that they have in the whole report. The result measures every complete month.
+    Rows keep the ids that they have in the whole report, but only the referrals around the months that are due are
+    audited, and none if no month is. The result measures every complete month.
     """
-    folder = f"{output_folder(spark, output_dir)}/report_by_month"
-    publish_months(build_report(Tables(spark, source), options), folder, months, redo)
+    folder, tables = f"{output_folder(spark, output_dir)}/report_by_month", Tables(spark, source)
+    complete, found_empty = complete_months(spark, folder), Location(spark, f"{folder}/_found_empty.txt")
+    # A month that turned out to have no rows is looked at again only when the referrals near it change.
+    nearby = tables.parsed("user_referrals").withColumn(MONTH, F.explode(_possible_months())).groupBy(MONTH)
+    fingerprints = nearby.agg(F.sum(F.xxhash64("referral_at", "referrer_id").cast("decimal(38)"))).collect()
+    states, empty = {month: f"{month}:{value}" for month, value in fingerprints}, found_empty.read_text().split()
+    unsettled = [month for month in states if month not in complete and states[month] not in empty]
+    due = [month for month in ({*states, *complete} if redo else unsettled) if months is None or month in months]
+    if due:
+        report = build_report(tables, options, only=F.arrays_overlap(_possible_months(), F.lit(due)))
+        written = publish_months(report, folder, due, redo)
+        empty += [states[month] for month in due if month not in written]
+    found_empty.write_text("\n".join(sorted(set(empty))))
     return measure_months(spark, folder)
 
 
-@scratch_scope()
-def backfill_rehearsal(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse recovery on the shared storage: stop a backfill early, resume it, redo one month, and measure.
-
-    The result equals that of an undisturbed backfill if the storage swaps folders the way the backfill needs.
-    """
-    folder = new_folder(spark, "rehearsal")
-    report = materialize(build_report(Tables(spark, source)))
-    first, last = report.agg(F.min(_month()), F.max(_month())).first()
-    publish_months(report, folder, [first])
-    publish_months(report, folder)
-    publish_months(report, folder, [last], redo=True)
-    return measure_months(spark, folder)
+def _possible_months() -> Column:
+    """The months in which a UTC time can be shown, whatever the zone."""
+    return F.array_distinct(F.array(*(_month(F.col("referral_at") + timedelta(days=days)) for days in (-1, 1))))
 
 
-def _month() -> Column:
-    return F.coalesce(month_label(F.col("referral_at")), F.lit(UNKNOWN_MONTH))
+def _month(time: Column) -> Column:
+    return F.coalesce(month_label(time), F.lit(UNKNOWN_MONTH))

@@ -12,10 +12,18 @@ from vouchmark.plans.audit.enrichment import add_verdict_inputs
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import REPORT_COLUMNS, ROW_ID, audit, content_columns, with_row_ids
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
-from vouchmark.plans.upkeep.versions import VERSION, loaded_versions, superseding, updated_versions
+from vouchmark.plans.upkeep.versions import (
+    VERSION,
+    loaded_versions,
+    pending_exports,
+    superseding,
+    updated_versions,
+    versions_of_days,
+)
+from vouchmark.sources.files import Location
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import BatchTables, Source, Tables, title_rows
-from vouchmark.workspace import materialize, materialize_counted, output_folder, scratch_scope
+from vouchmark.workspace import broadcast_if_few, materialize, materialize_counted, output_folder, scratch_scope
 
 
 @scratch_scope()
@@ -24,24 +32,29 @@ def report_incremental_refresh(
 ) -> DataFrame:
     """Keep the report in the stored table ``report_table``, and apply the referral exports to it.
 
-    The first run stores the whole report. Every run then audits the referrals for which the exports hold a
-    newer version than the stored one, and replaces all their rows in one batch, under new ids. Other rows keep
-    theirs. A stopped run stores nothing, and a repeated one finds nothing newer.
+    The first run stores the whole report. Every run then takes the exports that ``report_exports.txt`` doesn't list
+    yet, audits the referrals for which they hold a newer version than the stored one, and replaces all their rows in
+    one batch, under new ids. Other rows keep theirs, and are never shuffled. A stopped run stores nothing, and a
+    repeated one finds nothing newer.
     """
-    tables = Tables(spark, source)
-    stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/report_table", key=["referral_id"])
+    tables, folder = Tables(spark, source), output_folder(spark, output_dir)
+    stored = KeyedTable(spark, f"{folder}/report_table", key=["referral_id"])
+    record = Location(spark, f"{folder}/report_exports.txt")
+    applied = record.read_text().split() if stored.labels() else []
     if not stored.labels():
         loaded = loaded_versions(tables).dropDuplicates(["referral_id"])
         stored.add("load", _report_rows(loaded, tables, options))
 
-    current = stored.read()
-    changed, changes = materialize_counted(
-        superseding(updated_versions(tables), current.select("referral_id", "version.*"))
-    )
-    if changes:
-        next_id = current.agg(F.max(ROW_ID) + 1).first()[0] or options.first_id
-        rows = _report_rows(changed, BatchTables(spark, source, changed), replace(options, first_id=next_id))
-        stored.add(f"refresh-{next_id}", rows)
+    if pending := pending_exports(tables, applied):
+        updates = versions_of_days(tables, pending)
+        updated = broadcast_if_few(updates.select("referral_id").distinct())
+        held = stored.read(only=lambda rows: rows.join(updated, "referral_id", "left_semi"))
+        changed, changes = materialize_counted(superseding(updates, held.select("referral_id", "version.*")))
+        if changes:
+            next_id = stored.read_newest().agg(F.max(ROW_ID) + 1).first()[0] or options.first_id
+            rows = _report_rows(changed, BatchTables(spark, source, changed), replace(options, first_id=next_id))
+            stored.add(f"refresh-{next_id}", rows)
+        record.write_text("\n".join([*applied, *pending.values()]))
     return stored.read().select(*REPORT_COLUMNS)
 
 

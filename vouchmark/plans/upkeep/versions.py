@@ -7,17 +7,21 @@ which versions are seen, which is what makes replays and restarts harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.sources.schemas import ROW_NUMBER, TABLES
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import output_folder
+from vouchmark.workspace import materialize_parts, output_folder, scratch_scope
 
 # ``update_no`` is an update's row number and null for the loaded row. Nulls sort first.
 VERSION = ("updated_at", "update_no")
 
+_UNDATED = "undated"
+
 
 def loaded_versions(tables: Tables) -> DataFrame:
     """The parsed rows of the first load, shaped like updates."""
@@ -31,11 +35,11 @@ def updated_versions(tables: Tables) -> DataFrame:
     return tables.parsed("referral_updates").withColumn("update_no", F.col(ROW_NUMBER))
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """Each referral's winner among the given versions, whole."""
-    content = F.struct(*(name for name in versions.columns if name != "referral_id"))
-    winners = versions.groupBy("referral_id").agg(F.max_by(content, F.struct(*VERSION)).alias("winner"))
-    return winners.select("referral_id", "winner.*")
+def winning_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each referral's winner among the given versions, whole; or its winner ``per`` value of some columns."""
+    keys = ["referral_id", *per]
+    content = F.struct(*(name for name in versions.columns if name not in keys))
+    return versions.groupBy(*keys).agg(F.max_by(content, F.struct(*VERSION)).alias("winner")).select(*keys, "winner.*")
 
 
 def superseding(updates: DataFrame, current: DataFrame) -> DataFrame:
@@ -50,17 +54,46 @@ def referral_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/referral_table", key=["referral_id"], version=VERSION)
 
 
+def pending_exports(tables: Tables, applied: Collection[str]) -> dict[str, str]:
+    """The export days, in order, whose label isn't among those ``applied``, each with that label.
+
+    A label holds a fingerprint of the day's distinct rows. Resending or reordering rows doesn't change it, and any
+    new or altered row does.
+    """
+    raw = tables.raw("referral_updates")
+    # A hash skips nulls, so their places are hashed as well.
+    content = F.xxhash64(*raw.columns, *map(F.isnull, raw.columns))
+    rows = raw.select(export_day().alias("day"), content.alias("content")).distinct()
+    days = rows.groupBy("day").agg(F.hex(F.bit_xor("content"))).collect()
+    return {day: label for day, fingerprint in sorted(days) if (label := f"export-{day}-{fingerprint}") not in applied}
+
+
+def export_day() -> Column:
+    """The day of an update's export, as text."""
+    return F.coalesce(F.col("export_date").cast("string"), F.lit(_UNDATED))
+
+
+def versions_of_days(tables: Tables, days: Collection[str]) -> DataFrame:
+    """The updates of some export days. The filter reaches the scan, so input that is laid out by date is pruned."""
+    dates = [F.lit(day).cast("date") for day in days if day != _UNDATED]
+    wanted = F.col("export_date").isin(dates) | F.isnull("export_date") & (_UNDATED in days)
+    return updated_versions(tables).where(wanted)
+
+
+@scratch_scope()
 def referral_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the daily referral exports, one day at a time, into the stored table ``referral_table``.
 
     A merge writes only that day's winners. Run again on the same folder, the job picks up the days that aren't
-    merged yet or have grown since, so it resumes after a stop and takes in new exports.
+    merged yet or have changed since, so it resumes after a stop and takes in new exports. However many days are
+    due, the updates are scanned twice: to find those days, and to reduce them.
     """
     tables = Tables(spark, source)
     stored = referral_table(spark, output_folder(spark, output_dir))
     stored.add("load", winning_versions(loaded_versions(tables)))
-    updates = updated_versions(tables)
-    for day, rows in sorted(updates.groupBy("export_date").count().collect()):
-        export = updates.where(F.col("export_date") == F.lit(day.isoformat()).cast("date"))
-        stored.add(f"export-{day}-of-{rows}-rows", winning_versions(export))
+    if pending := pending_exports(tables, stored.labels()):
+        winners = winning_versions(versions_of_days(tables, pending).withColumn("day", export_day()), per=["day"])
+        of_day = materialize_parts(winners.hint("rebalance", "day"), "day")
+        for day, label in pending.items():
+            stored.add(label, of_day(day))
     return stored.read().select(*TABLES["referral_updates"].exported_columns)

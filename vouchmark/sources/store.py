@@ -1,13 +1,17 @@
 """Stored tables that grow batch by batch and survive a stop at any moment.
 
-Every batch is one Parquet folder, ``<number>-<label>``, which counts only once Spark has marked it complete.
-A batch costs its own size, never the table's, and nothing is overwritten or deleted. One job writes to a
-table at a time.
+Every batch is one Parquet folder, which counts only once a small manifest lists it. The manifest names just the live
+folders and the latest labels, so adding a batch costs the same however many came before. One job writes to a table at
+a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,75 +19,135 @@ from pyspark.sql.types import StructType
 
 from vouchmark.sources.files import Location
 
+# A stream only ever repeats its last batch. This many labels also cover some years of daily loads.
+REMEMBERED_LABELS = 2_000
+
 _COMPACTED = "compacted"
 _BATCH = "_batch"
 
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """``live`` lists the folders that hold the rows, oldest first. ``newest`` is the last label's, live or not."""
+
+    number: int = 0
+    live: list[str] = field(default_factory=list)
+    labels: list[str] = field(default_factory=list)
+    newest: str = ""
+    schema: str = ""
+
 
 class AppendTable:
     """A table whose rows are those of all its batches.
 
-    After every ``compact_every`` batches they are folded into one, provided that the table has grown by a
-    quarter since it last was. That keeps the rewriting to a fixed multiple of what was added.
+    Whenever it has ``compact_every`` live folders, the recent ones are folded into one, together with each older one
+    that is at most four times their size. So a row is rewritten a logarithmic number of times. A folder that this
+    object wrote is removed one compaction after it was superseded, which leaves readers time to finish. Folders of
+    earlier runs are never removed; ``unused_folders`` lists those that can go.
+
+    Folded rows are sorted by ``cluster_by``, so that a filter on that column skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 50) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_every: int = 50, cluster_by: str | None = None
+    ) -> None:
         self._spark = spark
+        self._cluster_by = cluster_by
         self._folder = folder
-        self._location = Location(spark, folder)
         self._compact_every = compact_every
-        self._schema: StructType | None = None
+        self._written: set[str] = set()
+        self._superseded: set[str] = set()
 
     def labels(self) -> list[str]:
-        """The labels of the stored batches, oldest first."""
-        return [label for name in self._location.complete_children() if (label := _label(name)) != _COMPACTED]
+        """The labels of the latest batches, oldest first."""
+        return self._manifest().labels
 
     def add(self, label: str, rows: DataFrame) -> bool:
-        """Store a batch, unless one with this label is there already. Tell whether it was stored now."""
-        if label in self.labels():
+        """Store a batch, unless it is among the ``labels`` already. Tell whether it was stored now."""
+        manifest = self._manifest()
+        if label in manifest.labels:
             return False
-        self._write(label, rows)
-        if self._compaction_is_due():
-            self.compact()
+        name, labels = self._write(manifest, label, rows), [*manifest.labels, label][-REMEMBERED_LABELS:]
+        schema = manifest.schema or rows.schema.json()
+        self._commit(replace(manifest, live=[*manifest.live, name], labels=labels, newest=name, schema=schema))
+        if len(manifest.live) + 1 >= self._compact_every:
+            self._fold(self._folders_worth_folding())
         return True
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches don't change the returned DataFrame."""
-        return self._scan(self._live_batches()).drop(_BATCH)
+        manifest = self._manifest()
+        return self._rows(manifest, manifest.live)
 
-    def read_batch(self, label: str) -> DataFrame:
-        """The rows that were added under a label."""
-        return self._scan([name for name in self._location.complete_children() if _label(name) == label]).drop(_BATCH)
+    def read_newest(self) -> DataFrame:
+        """The rows that were added under the last label."""
+        manifest = self._manifest()
+        return self._scan(manifest, [manifest.newest]).drop(_BATCH)
 
     def compact(self) -> None:
-        """Fold the batches into one. Readers then skip every folder with a lower number."""
-        if len(self._live_batches()) > 1:
-            self._write(_COMPACTED, self.read())
-
-    def _compaction_is_due(self) -> bool:
-        batches = self._live_batches()
-        if len(batches) % self._compact_every:
-            return False
-        base, *added = (Location(self._spark, f"{self._folder}/{name}").size() for name in batches)
-        return 4 * sum(added) >= base
-
-    def _write(self, label: str, rows: DataFrame) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._location.children()), default=0)
-        numbered = rows.withColumn(_BATCH, F.lit(number))
-        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/{number:09d}-{label}")
-        self._schema = numbered.schema
-
-    def _live_batches(self) -> list[str]:
-        names = self._location.complete_children()
-        start = max((place for place, name in enumerate(names) if _label(name) == _COMPACTED), default=0)
-        return names[start:]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            raise FileNotFoundError(f"No such batch has been stored in {self._folder}.")
-        paths = [f"{self._folder}/{name}" for name in names]
-        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        """Fold all the batches into one."""
+        self._fold(len(self._manifest().live))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were superseded, or left behind by a stop. Nothing reads them any more."""
+        manifest = self._manifest()
+        used = {*manifest.live, manifest.newest}
+        return [name for name in self._at("").children() if name[0].isdigit() and name not in used]
+
+    def _rows(self, manifest: _Manifest, names: Sequence[str]) -> DataFrame:
+        return self._scan(manifest, names).drop(_BATCH)
+
+    def _folders_worth_folding(self) -> int:
+        sizes = [self._at(name).size() for name in self._manifest().live]
+        count = max(2, len(sizes) // 2)
+        while count < len(sizes) and sizes[-count - 1] <= 4 * sum(sizes[-count:]):
+            count += 1
+        return count
+
+    def _fold(self, count: int) -> None:
+        manifest = self._manifest()
+        if count < 2:
+            return
+        rows = self._rows(manifest, manifest.live[-count:])
+        name = self._write(manifest, _COMPACTED, rows.orderBy(self._cluster_by) if self._cluster_by else rows)
+        self._commit(replace(manifest, live=[*manifest.live[:-count], name]))
+        for retired in self._superseded - {manifest.newest}:
+            self._at(retired).remove()
+            self._written.remove(retired)
+        self._superseded = self._written - {*manifest.live[:-count], name}
+
+    def _write(self, manifest: _Manifest, label: str, rows: DataFrame) -> str:
+        name = f"{manifest.number + 1:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn(_BATCH, F.lit(manifest.number + 1)).write.parquet(f"{self._folder}/{name}")
+        self._written.add(name)
+        return name
+
+    def _commit(self, manifest: _Manifest) -> None:
+        """Two files take turns, so a stop in the middle of writing one leaves the manifest before it."""
+        number = manifest.number + 1
+        self._at(f"manifest-{number % 2}.json").write_text(json.dumps(asdict(manifest) | {"number": number}))
+
+    def _manifest(self) -> _Manifest:
+        whole = [_Manifest()]
+        for turn in range(2):
+            with suppress(json.JSONDecodeError):
+                whole.append(_Manifest(**json.loads(self._at(f"manifest-{turn}.json").read_text())))
+        return max(whole, key=lambda manifest: manifest.number)
+
+    def _scan(self, manifest: _Manifest, names: Sequence[str]) -> DataFrame:
+        if not manifest.live:
+            raise FileNotFoundError(f"No batch has been stored in {self._folder}.")
+        schema = StructType.fromJson(json.loads(manifest.schema)).add(_BATCH, "integer")
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{name}" for name in names))
+
+    def _at(self, name: str) -> Location:
+        return Location(self._spark, f"{self._folder}/{name}")
 
 
 class KeyedTable(AppendTable):
@@ -100,27 +164,24 @@ class KeyedTable(AppendTable):
         key: Sequence[str],
         version: Sequence[str] = (),
         compact_every: int = 50,
+        cluster_by: str | None = None,
     ) -> None:
-        super().__init__(spark, folder, compact_every)
+        super().__init__(spark, folder, compact_every, cluster_by)
         self._key = key
         self._version = version
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``only`` in some of the key columns.
+    def read(self, only: Selection = _everything) -> DataFrame:
+        """The current rows, or just those that ``only`` selects by their keys, which it does while they are scanned."""
+        manifest = self._manifest()
+        return self._rows(manifest, manifest.live, only)
 
-        Of the oldest batch, usually most of the table, only the keys that later batches touched are compared.
-        """
-
-        def scan(names: Sequence[str]) -> DataFrame:
-            rows = self._scan(names)
-            return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
-
-        batches = self._live_batches()
-        base = scan(batches[:1])
-        if len(batches) == 1:
+    def _rows(self, manifest: _Manifest, names: Sequence[str], only: Selection = _everything) -> DataFrame:
+        """Of the oldest batch, usually most of the table, only the keys that later batches touched are compared."""
+        base = only(self._scan(manifest, names[:1]))
+        if len(names) == 1:
             return base.drop(_BATCH)
         key, rank = F.struct(*self._key), F.struct(*self._version, _BATCH)
-        changes = scan(batches[1:])
+        changes = only(self._scan(manifest, names[1:]))
         changed_keys = changes.select(key.alias("_key")).distinct()
         same_key = key == F.col("_key")
         if self._version:
@@ -128,7 +189,3 @@ class KeyedTable(AppendTable):
         best = changes.groupBy(key.alias("_key")).agg(F.max(rank).alias("_rank"))
         winners = changes.join(best, same_key & (rank == F.col("_rank")), "left_semi")
         return base.join(changed_keys, same_key, "left_anti").unionByName(winners).drop(_BATCH)
-
-
-def _label(folder_name: str) -> str:
-    return folder_name.partition("-")[2]

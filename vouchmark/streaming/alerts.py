@@ -4,106 +4,120 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.functions.numbers import is_true
 from vouchmark.functions.times import floor_to_minutes
-from vouchmark.operators.joins import crowded_keys, lookup_join
+from vouchmark.operators.joins import salted_join
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import parse_rows
-from vouchmark.streaming.job import StreamJob
+from vouchmark.streaming.job import StreamJob, on_days_of
 
 SESSION_GAP_MINUTES = 10
 SPREE_REFERRALS = 3
 
+_GAP = timedelta(minutes=SESSION_GAP_MINUTES)
+_REFERRER_DAY = ["referrer_id", "day"]
+
 
 class ReferrerSessions(StreamJob):
     """Alert on sprees: three or more referrals by one member, each within ten minutes of the one before.
 
     Referrals in the same ten-minute slot always share a session, so the stream only keeps each slot's first
     time, last time and count. However busy a referrer is, their slots are bounded by the calendar. After a
-    batch, the slots of the referrers in it are chained into sessions, which replace those referrers' alerts.
+    batch, only the referrers' days that it changed are read and chained into sessions, which replace those days'
+    alerts. A session close to midnight is stored whatever its size, and joined with the next day's when it is read.
     """
 
     inputs = ("user_referrals",)
-    key = ("referrer_id", "slot")
+    key = ("referrer_id", "day", "slot")
+    cluster_by = "day"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", key=["referrer_id"])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", key=_REFERRER_DAY)
 
     def transform(self, referrals: DataFrame) -> DataFrame:
         time = F.col("referral_at")
+        slot = floor_to_minutes(time, SESSION_GAP_MINUTES)
         return (
             parse_rows(referrals, "user_referrals")
             .select("referral_id", "referrer_id", time)
             .dropna()
             .dropDuplicates(["referral_id"])
-            .groupBy("referrer_id", floor_to_minutes(time, SESSION_GAP_MINUTES).alias("slot"))
+            .groupBy("referrer_id", time.cast("date").alias("day"), slot.alias("slot"))
             .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("referrals"))
         )
 
     def store(self, label: str, batch: DataFrame) -> None:
         super().store(label, batch)
-        active = self.table.read_batch(label).select("referrer_id").distinct()
-        sessions = _sessions(self.table.read(only=active))
-        self.alerts.add(label, sessions.where(F.col("referrals") >= SPREE_REFERRALS))
+        changed = self.table.read_newest().select(*_REFERRER_DAY)
+        on_changed_days = on_days_of(changed)
+        slots = self.table.read(only=lambda rows: rows.where(on_changed_days).join(changed, _REFERRER_DAY, "left_semi"))
+        near_midnight = (F.col("first_at") - _GAP).cast("date") != (F.col("last_at") + _GAP).cast("date")
+        self.alerts.add(label, _sessions(slots, _REFERRER_DAY).where(_is_spree() | near_midnight))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return _sessions(self.alerts.read(), ["referrer_id"]).where(_is_spree())
 
 
 class TransactionReuse(StreamJob):
     """Alert as soon as a second referral cites a payment, however long after the first.
 
-    The payment's owner is its first referral in file order. When an earlier owner arrives late, all of that
-    payment's alerts are written again; otherwise only the new ones are.
+    The payment's owner is its first referral in file order. The stream's state holds each payment's owner, so no batch
+    reads an earlier one. An alert names a reused payment and its owner, and is written again when an earlier owner
+    arrives. The result lists the other referrals of each alert.
     """
 
     inputs = ("user_referrals",)
+    key = ("transaction_id", "referral_id")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", key=["referral_id"])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", key=["transaction_id"])
 
     def transform(self, referrals: DataFrame) -> DataFrame:
-        citations = referrals.select("transaction_id", "row_no", "referral_id", "referrer_id")
-        return citations.where(F.isnotnull("transaction_id")).dropDuplicates(["referral_id"])
+        """One row per citation, and one without a ``referral_id`` for all of a payment's citations together."""
+        citation = F.struct("row_no", "referral_id", "referrer_id").alias("citation")
+        alone_and_together = F.explode(F.array("referral_id", F.lit(None))).alias("referral_id")
+        return (
+            referrals.where(F.isnotnull("transaction_id"))
+            .select("transaction_id", citation, alone_and_together)
+            .groupBy(*self.key)
+            .agg(F.min("citation").alias("first"), (F.min("citation") < F.max("citation")).alias("reused"))
+        )
 
     def store(self, label: str, batch: DataFrame) -> None:
-        super().store(label, batch.withColumn("arrived_in", F.lit(label)))
-        cited = self.table.read_batch(label).select("transaction_id").distinct()
-        stored = self.table.read()
-        crowded = crowded_keys(stored, "transaction_id", "referral_id")
-        citations = lookup_join(stored, cited, "transaction_id", "left_semi", "referral_id", crowded)
-        owners = citations.groupBy("transaction_id").agg(
-            F.min(F.struct("row_no", "referral_id", "referrer_id", "arrived_in")).alias("owner")
-        )
-        is_news = (F.col("arrived_in") == label) | (F.col("owner.arrived_in") == label)
-        alerts = (
-            lookup_join(citations, owners, "transaction_id", "inner", "referral_id", crowded)
-            .where(is_news & (F.col("referral_id") != F.col("owner.referral_id")))
+        super().store(label, batch)
+        reused = self.table.read_newest().where(F.col("reused") & F.isnull("referral_id"))
+        self.alerts.add(label, reused.select("transaction_id", F.col("first").alias("owner")))
+
+    def result(self) -> DataFrame:
+        citations = self.table.read(only=lambda rows: rows.where(F.isnotnull("referral_id")))
+        return (
+            salted_join(citations, self.alerts.read(), "transaction_id", "inner", "referral_id")
+            .where(F.col("referral_id") != F.col("owner.referral_id"))
             .select(
                 "referral_id",
                 "transaction_id",
                 F.col("owner.referral_id").alias("owner_referral_id"),
-                is_true(F.col("referrer_id") == F.col("owner.referrer_id")).alias("same_referrer"),
+                is_true(F.col("first.referrer_id") == F.col("owner.referrer_id")).alias("same_referrer"),
             )
         )
-        self.alerts.add(label, alerts)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+
+def _is_spree() -> Column:
+    return F.col("referrals") >= SPREE_REFERRALS
 
 
-def _sessions(slots: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy("referrer_id").orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(so_far)
+def _sessions(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Chain each key's spans of ``first_at, last_at, referrals``, which don't overlap."""
+    so_far = Window.partitionBy(*keys).orderBy("first_at")
     return (
-        slots.withColumn("opens", pause > timedelta(minutes=SESSION_GAP_MINUTES))
+        spans.withColumn("opens", F.col("first_at") - F.lag("last_at").over(so_far) > _GAP)
         .withColumn("session", F.count_if("opens").over(so_far))
-        .groupBy("referrer_id", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import audit, content_columns
-from vouchmark.sources.csv_exports import TEXT_OPTIONS, CsvLoad, located_lines
+from vouchmark.sources.csv_exports import TEXT_OPTIONS, CsvLoad, located_lines, reveal_hidden_files, revealed_lines
+from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import TABLES
 from vouchmark.sources.store import AppendTable
 from vouchmark.sources.tables import FILE_ORDER, BatchTables, Source, parse_rows, parsed_columns, title_rows
@@ -33,7 +37,7 @@ class ReferralAudit(StreamJob):
     def store(self, label: str, batch: DataFrame) -> None:
         # The joins run on the stored batch, outside the stream, where adaptive execution can split hot keys.
         super().store(label, batch)
-        arrived = self.table.read_batch(label)
+        arrived = self.table.read_newest()
         tables = BatchTables(self.spark, self._source, arrived)
         self.report.add(label, audit(arrived, tables, self._options).select(*content_columns()))
 
@@ -49,11 +53,19 @@ class CsvIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.rejected = AppendTable(spark, f"{folder}/rejected_lines")
+        self._reveal: Callable[[], bool] | None = None
 
     def arrivals(self, inbox: str) -> list[DataFrame]:
-        """The lines of the CSV files that land in ``<inbox>/user_referrals``. A batch always holds whole files."""
-        text = self.spark.readStream.options(**FILE_OPTIONS | TEXT_OPTIONS).text(f"{inbox}/{_REFERRALS}")
-        return [located_lines(text, inbox)]
+        """The lines of the CSV files that land in ``<inbox>/user_referrals``. A batch always holds whole files.
+
+        Files whose names Spark would hide are looked for at the start and after every batch.
+        """
+        copies = f"{self.folder}/revealed"
+        Location(self.spark, copies).make_folder()
+        self._reveal = partial(reveal_hidden_files, self.spark, inbox, copies, _REFERRALS)
+        self._reveal()
+        text = self.spark.readStream.options(**FILE_OPTIONS | TEXT_OPTIONS).text
+        return [located_lines(text(f"{inbox}/{_REFERRALS}"), inbox).unionByName(revealed_lines(text(copies), copies))]
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -63,6 +75,8 @@ class CsvIngest(StreamJob):
         load = CsvLoad(batch)
         self.rejected.add(label, load.rejected())
         self.table.add(label, load.accepted(_REFERRALS).withColumns(parsed_columns(_REFERRALS)))
+        if self._reveal:
+            self._reveal()
 
     def result(self) -> DataFrame:
         return self.table.read().select(f"{FILE_ORDER}.file_name", *TABLES[_REFERRALS].exported_columns)

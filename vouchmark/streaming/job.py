@@ -10,8 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchmark.sources.schemas import TABLES
@@ -34,17 +36,19 @@ class StreamJob(ABC):
     """A streaming query whose batches go into a stored table.
 
     ``inputs`` names the tables that arrive as streams. With a ``key``, the query is an aggregate and each batch
-    replaces the stored rows of the keys that it changed; without one, batches are appended.
+    replaces the stored rows of the keys that it changed; without one, batches are appended. A job that
+    looks back at stored rows finds them by the date in its ``cluster_by`` column.
     """
 
     inputs: tuple[str, ...]
     key: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        path = f"{folder}/table"
-        self.table = KeyedTable(spark, path, self.key) if self.key else AppendTable(spark, path)
+        kind = partial(KeyedTable, key=self.key) if self.key else AppendTable
+        self.table = kind(spark, f"{folder}/table", cluster_by=self.cluster_by)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -83,6 +87,14 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
+def on_days_of(batch: DataFrame, before: int = 0, after: int = 0) -> Column:
+    """A filter for the scan: ``day`` is one of a batch's, or so many days from one. The calendar bounds their list."""
+    day = F.unix_date("day")
+    days = batch.select("day").distinct().select(F.explode(F.sequence(day - before, day + after)).alias("number"))
+    numbers = days.agg(F.collect_set("number")).first()[0]
+    return F.expr(f"day IN ({', '.join(f'date_from_unix_date({number})' for number in numbers) or 'NULL'})")
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user left open. A query copies them when it starts, so they can go again."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchmark.operators.joins import salted_join
 from vouchmark.plans.audit.cleaning import is_paid
+from vouchmark.sources.store import AppendTable
 from vouchmark.sources.tables import parse_rows
-from vouchmark.streaming.job import StreamJob
+from vouchmark.streaming.job import StreamJob, on_days_of
 
 PAYMENT_TERM = timedelta(days=30)
 
@@ -17,43 +19,38 @@ PAYMENT_TERM = timedelta(days=30)
 class PaymentMatch(StreamJob):
     """Match referrals with the completed payments that follow within thirty days, whichever arrives first.
 
-    A stream-stream join can't split a hot key at run time, so a payment id is split beforehand: by thirty-day
-    period, and into ``lanes`` that share out its referrals and each hold a copy of its payment times. The number
-    of lanes is part of the state and can't be changed once the job has run.
+    The stream only removes repeats and stores both kinds of row, a payment being one without a ``referral_id``. Each
+    batch is then joined with the stored rows of the days within its reach. Unlike a stream-stream join, that one can
+    split a hot payment id over as many tasks as it needs.
     """
 
     inputs = ("user_referrals", "paid_transactions")
+    cluster_by = "day"
 
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._lanes = lanes
+        self.matches = AppendTable(spark, f"{folder}/matches")
 
     def transform(self, referrals: DataFrame, payments: DataFrame) -> DataFrame:
-        made_at, paid_at = F.col("referral_at"), F.col("transaction_at")
-        waiting = parse_rows(referrals, "user_referrals").select("referral_id", "transaction_id", made_at).dropna()
-        paid = parse_rows(payments, "paid_transactions").where(is_paid()).select("transaction_id", paid_at).dropna()
-        waiting_split = (
-            waiting.dropDuplicates(["referral_id"])
-            .withColumn("lane", F.pmod(F.hash("referral_id"), F.lit(self._lanes)))
-            .withColumn("period", F.explode(F.array(_period(made_at), _period(made_at) + 1)))
-        )
-        paid_split = (
-            paid.distinct()
-            .withColumn("period", _period(paid_at))
-            .withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
-        )
-        matches = waiting_split.join(paid_split, ["transaction_id", "period", "lane"]).where(
-            (paid_at > made_at) & (paid_at <= made_at + PAYMENT_TERM)
-        )
-        # Each referral is also stored without a payment, so that it can be reported if none ever comes.
-        return matches.select(*waiting.columns, paid_at).unionByName(waiting, allowMissingColumns=True)
+        made = parse_rows(referrals, "user_referrals").selectExpr("referral_id", "transaction_id", "referral_at AS at")
+        paid = parse_rows(payments, "paid_transactions").where(is_paid())
+        paid = paid.selectExpr("transaction_id", "transaction_at AS at")
+        both = made.dropna().unionByName(paid.dropna(), allowMissingColumns=True)
+        return both.distinct().withColumn("day", F.col("at").cast("date"))
+
+    def store(self, label: str, batch: DataFrame) -> None:
+        super().store(label, batch.withColumn("arrived_in", F.lit(label)))
+        new = self.table.read_newest()
+        in_reach = self.table.read().where(on_days_of(new, PAYMENT_TERM.days, PAYMENT_TERM.days))
+        earlier = in_reach.where(F.col("arrived_in") != label)
+        self.matches.add(label, _matches(new, in_reach).unionByName(_matches(earlier, new)))
 
     def result(self) -> DataFrame:
         """One row per referral and matching payment time, and one for each referral that has no match yet."""
-        rows = self.table.read().withColumn("matched", F.isnotnull("transaction_at"))
-        matches = rows.where("matched")
-        waiting = rows.where(~F.col("matched")).dropDuplicates(["referral_id"])
-        return matches.unionByName(waiting.join(matches.select("referral_id").distinct(), "referral_id", "left_anti"))
+        matches = self.matches.read().withColumn("matched", F.lit(True))
+        matched_ids = matches.select("referral_id").distinct()
+        waiting = _referrals(self.table.read()).join(matched_ids, "referral_id", "left_anti")
+        return matches.unionByName(waiting.withColumn("matched", F.lit(False)), allowMissingColumns=True)
 
     def overdue(self, now_utc: datetime) -> DataFrame:
         """The referrals whose thirty days have run out unpaid."""
@@ -61,5 +58,12 @@ class PaymentMatch(StreamJob):
         return self.result().where(~F.col("matched") & (F.col("referral_at") < deadline))
 
 
-def _period(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / PAYMENT_TERM.days)
+def _referrals(stored: DataFrame) -> DataFrame:
+    return stored.where(F.isnotnull("referral_id")).selectExpr("referral_id", "transaction_id", "at AS referral_at")
+
+
+def _matches(with_referrals: DataFrame, with_payments: DataFrame) -> DataFrame:
+    payments = with_payments.where(F.isnull("referral_id")).selectExpr("transaction_id", "at AS transaction_at")
+    made_at, paid_at = F.col("referral_at"), F.col("transaction_at")
+    joined = salted_join(_referrals(with_referrals), payments, "transaction_id", "inner", "referral_id")
+    return joined.where((paid_at > made_at) & (paid_at <= made_at + PAYMENT_TERM))
