@@ -1,15 +1,19 @@
+import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import records
-from tests.rows import configured, member, payment, referral, write_tables
+from tests.rows import configured, frame, member, payment, referral, write_tables
+from vouchmark.plans.models.anomalies import referrer_anomaly_scores
 from vouchmark.plans.models.forecast import club_referral_forecast, extrapolate
 from vouchmark.plans.models.people import person_resolution
-from vouchmark.plans.models.scores import fraud_score_model, referral_success_model, referrer_anomaly_scores
+from vouchmark.plans.models.scores import fraud_score_model, referral_success_model
 from vouchmark.plans.models.segments import referrer_segments
+from vouchmark.plans.models.signals import phone_signs
 from vouchmark.sources.schemas import TABLES
 
 OTHER_SPLIT = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -99,25 +103,50 @@ def test_extrapolation_follows_trend_and_weekday_but_stays_above_zero():
     assert extrapolate(np.arange(70.0)[::-1], 28).min() == 0
 
 
-def test_an_abuser_outscores_a_busy_desk_and_ordinary_members(spark, tmp_path):
-    def ordinary(referrer, number):
-        name = f"{referrer}-{number}"
-        made_at = f"2024-05-{1 + number % 9:02}T{1 + number // 9 * 2:02}:00:00Z"
-        return referral(name, referrer_id=referrer, referee_phone=name, transaction_id=name, referral_at=made_at)
-
-    honest = [ordinary(f"member {n}", n % 40) for n in range(60)] + [ordinary("desk", n) for n in range(45)]
-    abusive = [referral(f"fake {n}", referrer_id="abuser", referee_phone="one phone") for n in range(6)]
-    rows = honest + abusive
-    folder = write_tables(
-        tmp_path,
-        user_referrals=rows,
-        user_logs=[member(row["referrer_id"]) for row in rows],
-        paid_transactions=[payment(row["transaction_id"]) for row in rows],
-    )
-    top, *others = referrer_anomaly_scores(spark, folder).orderBy("anomaly_score", ascending=False).collect()
-    assert (top.referrer_id, top.main_sign_rate) == ("abuser", 1.0)
-    assert top.main_sign in ("in_burst", "shared_phone", "shared_payment")
-    assert {(row.anomaly_score, row.main_sign) for row in others} == {(0.0, None)}
+def test_a_phone_is_a_warning_sign_however_often_it_is_given(spark):
+    rows = [(f"{uses}-{n}", f"phone {uses}", "ana") for uses in (1, 49, 50, 5_000) for n in range(uses)]
+    rows += [(f"desk-{n}", "placeholder", f"member {n}") for n in range(300)] + [("none", None, "ana")]
+    referrals = frame(spark, rows, "referral_id string, referee_phone string, referrer_id string")
+    signs = referrals.join(phone_signs(referrals), "referral_id").drop("referral_id", "referrer_id").distinct()
+    assert {row[0]: row[1:] for row in signs.collect()} == {
+        None: (False, False, 0, 0),
+        "phone 1": (False, False, 0, 0),
+        "phone 49": (True, True, 5, 0),
+        "phone 50": (True, True, 5, 0),
+        "phone 5000": (True, True, 12, 0),
+        "placeholder": (True, False, 8, 8),
+    }
+
+
+def test_patterns_that_no_rule_names_outscore_a_busy_desk_and_ordinary_members(spark, tmp_path):
+    rng, referrals, payments = random.Random(1), [], []
+
+    def refer(referrer, times, minute=None, delay=None, **changes):
+        for _ in range(times):
+            name, offset = f"person {len(referrals)}", timedelta(minutes=rng.randrange(500_000))
+            made_at = datetime(2024, 1, 1) + offset
+            made_at = made_at if minute is None else made_at.replace(minute=minute)
+            paid_at = made_at + (delay or timedelta(minutes=rng.randrange(60, 5_000)))
+            details = dict.fromkeys(["referee_name", "referee_phone", "transaction_id"], name) | changes
+            stamps = dict.fromkeys(["referral_at", "updated_at"], f"{made_at.isoformat()}Z")
+            referrals.append(referral(name, referrer_id=referrer, **stamps, **details))
+            payments.append(payment(name, transaction_at=f"{paid_at.isoformat()}Z"))
+
+    refer("desk", 300)
+    for number in range(100):
+        refer(f"member {number}", 1 + number % 8)
+    refer("on the hour", 25, minute=0)
+    refer("pays at once", 6, delay=timedelta(seconds=5))
+    refer("one phone", 6, referee_phone="same")
+    folder = write_tables(tmp_path, user_referrals=referrals, paid_transactions=payments)
+    needed = ("user_referrals", "paid_transactions", "user_referral_logs", "user_logs")
+    scores = referrer_anomaly_scores(spark, {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in needed})
+    top = scores.orderBy("anomaly_score", ascending=False).take(3)
+    assert {row.referrer_id: row.main_measure for row in top} == {
+        "on the hour": "minute_of_hour_cosine",
+        "pays at once": "minutes_to_payment",
+        "one phone": "repeated_phones",
+    }
 
 
 def test_people_are_linked_by_name_and_context_but_by_neither_alone(spark, tmp_path):
@@ -135,9 +164,16 @@ def test_people_are_linked_by_name_and_context_but_by_neither_alone(spark, tmp_p
         referral("r2", referee_name="mira solan", referee_phone="burner"),
         referral("r3", referee_id="later", referee_name="mira solan", referral_at="2024-07-01T00:00:00Z"),
         referral("r4", referee_id="sibling"),
+        referral("r5", referee_id="twice met 1", referee_name="Ayu", referee_phone="own", referrer_id="bo"),
+        referral("r6", referee_id="twice met 2", referee_name="Ayo", referee_phone="own", referrer_id="bo"),
     ]
+    crowd = [f"crowd {number}" for number in range(300)]
+    for number, person in enumerate(crowd):
+        name = "Dewi Lestari" if number < 40 else f"stranger {number}"
+        referrals.append(referral(person, referee_id=person, referee_name=name, referee_phone="0", referrer_id=person))
     found = person_resolution(spark, write_tables(tmp_path, user_logs=members, user_referrals=referrals)).collect()
-    alone = {name: (name, 1) for name in ("sibling", "namesake", "short 1", "short 2", "later")}
+    alone = {name: (name, 1) for name in ("sibling", "namesake", "short 1", "short 2", "later", *crowd)}
     together = dict.fromkeys(["a1", "a2", "a3", "referral:r2"], ("a1", 4))
+    together |= dict.fromkeys(["twice met 1", "twice met 2"], ("twice met 1", 2))
     assert {row.identity_id: (row.person_id, row.identities) for row in found} == alone | together
     assert [row.identity_id for row in found if row.is_member and row.is_referee] == ["sibling"]

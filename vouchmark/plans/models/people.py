@@ -6,31 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.text import comparable_name
-from vouchmark.operators.graph.components import connected_components, stars
-from vouchmark.operators.joins import lookup_join, salted_join
+from vouchmark.operators.graph.components import connected_components
+from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reduce import shared_keys
 from vouchmark.operators.similarity import one_edit_links
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import materialize
+from vouchmark.workspace import materialize, materialize_counted
 
-# In a shorter name, one different letter is more likely another name than a slip.
-MIN_FUZZY_LENGTH = 6
+# Evidence is counted in bits, and a link needs this many.
+LINK_BITS = 14.0
+# A phone or a referrer's day with a single name gives this many. Each doubling of its names takes two off.
+_PRIVATE_CONTEXT_BITS = 12.0
+# A name gives as many as it is rare, but a short one can't give many. A changed character takes some off.
+_BITS_PER_CHARACTER = 1.5
+_SLIP_BITS = 4.0
+# Unseen people added to the population, so that names in a small table don't all look common.
+_UNSEEN_PEOPLE = 10_000
 
 
 def person_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Link the ids that stand for one person, despite changed or shared phones and misspelled names.
 
     An *identity* is a member's or referee's id, with every name and phone it ever had; a referee without an id
-    is known as ``referral:<referral_id>``. Two identities are linked if they bear the same name, give or take one
-    character, and either used the same phone or were entered by the same referrer on the same day. A phone alone
-    links nobody, as families and placeholders share them, and neither does a name. Links are followed to any length.
+    is known as ``referral:<referral_id>``. Two identities can be linked if they bear the same name, give or take one
+    character, and either used the same phone or were entered by the same referrer on the same day. The rarer the name,
+    and the fewer other names that phone or day has, the more that weighs. So a private phone links even a common name
+    or a respelling, while a placeholder phone or a busy desk leaves namesakes apart. Links are followed to any length.
 
     One row per identity. ``person_id`` is the person's lowest identity, and ``identities`` their number.
     """
-    sightings = materialize(_sightings(Tables(spark, source)))
+    sightings, sighting_count = materialize_counted(_sightings(Tables(spark, source)))
     shared = shared_keys(sightings, "context", "identity_id")
-    meetings = salted_join(sightings, shared, "context", "left_semi", "identity_id")
-    components = connected_components(_links(materialize(meetings)))
+    meetings = materialize(salted_join(sightings, shared, "context", "left_semi", "identity_id"))
+    components = connected_components(_links(meetings, materialize(_weighed(meetings, sightings, sighting_count))))
     people = components.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("identities"))
     linked = salted_join(components, people, "component", "inner", "node").withColumnRenamed("node", "identity_id")
     return (
@@ -69,10 +77,26 @@ def _sightings(tables: Tables) -> DataFrame:
     return members.where(F.isnotnull("identity_id")).union(referees).distinct()
 
 
-def _links(sightings: DataFrame) -> DataFrame:
-    same_name = stars(sightings, "identity_id", ["context", "name"])
-    respelled = one_edit_links(sightings.where(F.length("name") >= MIN_FUZZY_LENGTH), "context", "name")
-    bearers = sightings.groupBy("context", "name").agg(F.min("identity_id"))
-    for spelling, end in (("name", "src"), ("neighbour", "dst")):
-        respelled = lookup_join(respelled, bearers.toDF("context", spelling, end), ["context", spelling], "inner")
-    return same_name.unionByName(respelled.select("src", "dst"))
+def _weighed(meetings: DataFrame, sightings: DataFrame, sighting_count: int) -> DataFrame:
+    """Per ``context, name``: its lowest bearer, and the bits of evidence that the context and the name each give."""
+    bearers = materialize(meetings.dropna().groupBy("context", "name").agg(F.min("identity_id").alias("bearer")))
+    contexts = bearers.groupBy("context").agg((_PRIVATE_CONTEXT_BITS - 2 * F.log2(F.count("*"))).alias("context_bits"))
+    rarity = F.log2((sighting_count + _UNSEEN_PEOPLE) / F.count("*"))
+    names = sightings.groupBy("name").agg(F.least(rarity, _BITS_PER_CHARACTER * F.length("name")).alias("name_bits"))
+    in_context = salted_join(bearers, contexts, "context", "inner", "name")
+    return lookup_join(in_context, names, "name", "inner", "context", crowded_keys(bearers, "name", "context"))
+
+
+def _links(meetings: DataFrame, weighed: DataFrame) -> DataFrame:
+    place = ["context", "name"]
+    convincing = weighed.where(F.col("context_bits") + F.col("name_bits") >= LINK_BITS).select(*place, "bearer")
+    same_name = salted_join(meetings, convincing, place, "inner", "identity_id").select("identity_id", "bearer")
+
+    others = weighed.selectExpr("context", "name AS neighbour", "bearer AS other", "name_bits AS other_bits")
+    respelled = lookup_join(one_edit_links(weighed, *place), weighed, place, "inner")
+    respelled = lookup_join(respelled, others, ["context", "neighbour"], "inner")
+    # Meeting in several telling contexts adds up, which can carry even the respelling of a short name.
+    in_contexts = F.greatest(F.max("context_bits"), F.sum(F.when(F.col("context_bits") > 0, F.col("context_bits"))))
+    bits = in_contexts + F.max(F.least("name_bits", "other_bits")) - _SLIP_BITS
+    pairs = respelled.groupBy(F.least("bearer", "other").alias("src"), F.greatest("bearer", "other").alias("dst"))
+    return pairs.agg(bits.alias("bits")).where(F.col("bits") >= LINK_BITS).drop("bits").union(same_name)

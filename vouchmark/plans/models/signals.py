@@ -1,4 +1,4 @@
-"""Warning signs on a referral, as booleans that are never null. They use no labels."""
+"""Warning signs on a referral, and the circumstances that they have to be read in. They use no labels."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import crowded_keys, lookup_join
+from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reduce import membership
 from vouchmark.plans.audit.report import judged_rows
 from vouchmark.plans.audit.verdicts import VALID
@@ -21,6 +21,7 @@ WARNING_SIGNS = (
     "made_at_night",
     "self_referral",
     "shared_phone",
+    "own_phone_again",
     "repeat_referee",
     "referee_already_refers",
     "inside_chain",
@@ -30,10 +31,7 @@ WARNING_SIGNS = (
     "granted_twice",
 )
 # Not suspicious in themselves, but they change what the warning signs mean.
-CIRCUMSTANCES = ("has_reward", "is_successful", "referrer_on_file")
-
-# A phone given this often is a stand-in for "no phone", not a person's.
-PLACEHOLDER_USES = 50
+CIRCUMSTANCES = ("has_reward", "is_successful", "referrer_on_file", "phone_uses", "phone_referrers")
 
 _SLOTS_PER_DAY = 48
 _KEPT = ("referrer_id", "referee_id", "referee_name", "referee_phone", "transaction_id", "has_reward", "is_successful")
@@ -43,10 +41,30 @@ def referral_signals(tables: Tables) -> DataFrame:
     """One row per referral: ``referrer_id``, its UTC time ``made_at``, the warning signs and the circumstances."""
     referrals = materialize(_own_signs(tables))
     signs = membership(_comparative_signs(referrals, tables), ["referral_id"])
-    flagged = referrals.join(signs, "referral_id", "left").fillna(False)
+    flagged = referrals.join(signs, "referral_id", "left").join(phone_signs(referrals), "referral_id").fillna(False)
     return flagged.select("referral_id", "referrer_id", "made_at", *WARNING_SIGNS, *CIRCUMSTANCES)
 
 
+def phone_signs(referrals: DataFrame) -> DataFrame:
+    """Per referral, whether others gave its phone too, and whether the same referrer did, however often.
+
+    ``phone_uses`` and ``phone_referrers`` are the binary logarithms of those counts, rounded down. They let a model
+    tell a phone that one member keeps giving from a placeholder that everyone gives.
+    """
+    own = referrals.dropna(subset="referee_phone").groupBy("referee_phone", "referrer_id").count()
+    overall = own.groupBy("referee_phone").agg(F.sum("count").alias("uses"), F.count("*").alias("referrers"))
+    rows = referrals.select("referral_id", "referee_phone", "referrer_id")
+    rows = salted_join(rows, overall.where(F.col("uses") > 1), "referee_phone", "left", "referral_id")
+    pair = ["referee_phone", "referrer_id"]
+    crowded = crowded_keys(referrals, pair, "referral_id")
+    return lookup_join(rows, own.where(F.col("count") > 1), pair, "left", "referral_id", crowded).select(
+        "referral_id",
+        F.isnotnull("uses").alias("shared_phone"),
+        F.isnotnull("count").alias("own_phone_again"),
+        *(F.zeroifnull(F.floor(F.log2(name))).alias(f"phone_{name}") for name in ("uses", "referrers")),
+    )
+
+
 def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     """The referrals that show each of the signs that take other rows to see. Each search moves only its own key."""
 
@@ -64,7 +82,6 @@ def _comparative_signs(referrals: DataFrame, tables: Tables) -> dict[str, DataFr
     return {
         "in_burst": matching(_bursts(referrals)),
         "self_referral": self_matches(referrals, tables.raw("user_logs")),
-        "shared_phone": matching(used("referee_phone", count.between(2, PLACEHOLDER_USES - 1))),
         "shared_payment": matching(used("transaction_id", count > 1)),
         "repeat_referee": matching(used("referee_id", count > 1)),
         "referee_already_refers": of_referrers.where(F.col("refers_since") < F.col("made_at") + timedelta(days=1)),
