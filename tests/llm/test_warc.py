@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from tests.compare import assert_same_rows
 from tests.llm.texts import prose
 from tests.rows import frame
-from vouchmark.llm.jobs import archived_pages
+from vouchmark.llm.__main__ import main
 from vouchmark.llm.warc_reader import read_warc
 from vouchmark.llm.warc_writer import write_warc
 
@@ -38,7 +38,8 @@ def test_odd_pages_come_back_with_their_revisits_resolved(spark, tmp_path):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
-    assert_same_rows(archived_pages(spark, str(tmp_path), str(tmp_path / "o ut")).collect(), expected)
+    main(["archived_pages", str(tmp_path), str(tmp_path / "o ut")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "o ut/archived_pages")).collect(), expected)
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("o ut/warc/*.warc.gz"))
     assert (plain.count(b"\r\nWARC-Type: "), plain.count(b"<p>same</p>")) == (len(pages), 2)
 

@@ -33,17 +33,11 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with byte-level BPE, and give digests of the ids and of the decoded text."""
     vocabulary = ByteVocabulary(read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
-    return token_digests(encode_and_decode(read_table(spark, source, "documents"), vocabulary))
-
-
-def token_digests(coded: DataFrame, *more_columns: str) -> DataFrame:
-    """Per row of ``doc_id, ids, decoded``: the number of ids, and SHA-256 of their decimal list and of the text."""
-    return coded.select(
+    return encode_and_decode(read_table(spark, source, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        *more_columns,
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.llm.arrays import chunks
 from vouchmark.llm.corpus import CHUNK_BYTES, attach, whole_text
-from vouchmark.llm.task_files import create, part_name, start_folder
+from vouchmark.llm.task_files import absolute, create, part_name, start_folder
 from vouchmark.workspace import materialize
 
 PAGE_ID_HEADER = "Page-Id"
@@ -37,7 +37,7 @@ def write_warc(
     others revisit it. Rows that tie for that place are all responses, and a null id is the smallest. A null ``html``
     is an empty payload, and a null ``url`` is ``about:blank``. Other columns are ignored; no rows give no files.
     """
-    payload = whole_text("html").cast("binary")
+    folder, payload = absolute(folder), whole_text("html").cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumns({"size": F.length("payload"), "digest": F.unhex(F.sha1("payload"))})
     originals = (
