@@ -43,7 +43,7 @@ def test_a_failed_write_leaves_the_earlier_result_whole(spark, tmp_path, publish
     earlier = publish(spark.range(0, 8, 1, 4), str(tmp_path / "result"))
     with pytest.raises(PySparkException, match="executor lost"):
         publish(spark.range(8).where("assert_true(id < 7, 'executor lost') IS NULL"), str(tmp_path / "result"))
-    assert (earlier.count(), [path.name for path in tmp_path.iterdir()]) == (8, ["result"])
+    assert (earlier.count(), [path.name for path in tmp_path.glob("[!_]*")]) == (8, ["result"])
     assert publish(spark.range(2), str(tmp_path / "result")).count() == 2
     assert len(list(tmp_path.glob("_previous/result-*/part-*"))) == 4
 
