@@ -1,16 +1,18 @@
 """Dealing a corpus's bigrams into shards of bounded size, as compressed arrays instead of a row per token.
 
-A bigram's *home* is the shard of its rarer word, so most words occur in few shards and a frequent word is spread over
-all of them. A bigram of two very frequent words is *crowded*: only its count, summed per chunk, goes home, while its
-occurrences are scattered by document. Words and documents are identified by 64-bit hashes.
+A chunk of texts sends each of its distinct bigrams to that bigram's shard once, however often it occurs, and keeps a
+*roster* of where they occur. A bigram's shard is that of its rarer word, so most words are known to few shards and a
+frequent word is spread over all of them. A bigram of two very frequent words goes by its own hash instead. Words are
+identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import hash_strings, mix, owners, run_starts, split_words
+from vouchmark.llm.arrays import hash_strings, mix, owners, run_starts, split_words, sums
 from vouchmark.llm.corpus import summarize
 from vouchmark.workspace import materialize
 
-BIGRAM_CHUNK_BYTES = 2**24
+BIGRAM_CHUNK_BYTES = 2**23
 
 # The token after each text, which is also the context of the next text's first word.
 _END = np.uint64(0)
@@ -34,19 +36,26 @@ _MAX_FREQUENT_WORDS = 2**20
 
 
 class Parcel(NamedTuple):
-    """What one chunk of texts sends to one shard.
+    """The bigrams that one chunk sends to one shard, sorted by word, and how often each was ``trained``.
 
-    Its distinct bigrams have a ``context`` and a ``word``, both places in ``words``, and were ``trained`` so often.
-    ``occurrences`` lists the bigrams to be scored, ``lengths`` of them for each of the ``documents`` in turn.
+    A word is given by its rank among the frequent words or, counting on from those, by its place in ``rare_words``.
     """
 
-    words: np.ndarray
+    rare_words: np.ndarray
+    word_steps: np.ndarray
     context: np.ndarray
-    word: np.ndarray
     trained: np.ndarray
-    documents: np.ndarray
-    lengths: np.ndarray
+
+
+class Roster(NamedTuple):
+    """How many ``occurrences`` each bigram of a chunk's parcels has, in the shards' order, and in which ``texts``."""
+
     occurrences: np.ndarray
+    texts: np.ndarray
+
+    def per_text(self, per_bigram: np.ndarray) -> np.ndarray:
+        """The sum over each text's tokens."""
+        return np.bincount(self.texts, np.repeat(per_bigram, self.occurrences))
 
 
 @dataclass(frozen=True)
@@ -55,52 +64,60 @@ class Layout:
 
     shards: int
     frequent: np.ndarray
-    n_crowded: int
-
-    def is_crowded(self, words: np.ndarray) -> np.ndarray:
-        return pd.Index(self.frequent[: self.n_crowded]).get_indexer(words) >= 0
-
-    def deal(self, texts: pa.Array, documents: np.ndarray, trains: np.ndarray) -> Iterator[tuple[int, Parcel]]:
-        """The parcels of a chunk with their shards. Only the texts that ``trains`` marks are counted."""
-        words, word, text = _tokens(texts)
-        context = np.roll(word, 1)
-        rank = pd.Index(self.frequent).get_indexer(words)
-        rarity = np.lexsort((words, np.where(rank < 0, len(self.frequent), rank))).argsort().astype(np.int32)
-        rarer = np.where(rarity[context] > rarity[word], context, word)
-        shard = (words % self.shards).astype(np.min_scalar_type(self.shards))[rarer]
-
-        crowded = self.is_crowded(words)[rarer]
-        bigrams = bigram_keys(words[context[crowded]], words[word[crowded]])
-        shard[crowded] = mix(bigrams ^ documents[text[crowded]]) % self.shards
-        # Each crowded token is listed a second time, after all the others, to be counted at its home.
-        tokens = np.append(np.arange(len(word), dtype=np.int32), np.flatnonzero(crowded).astype(np.int32))
-        shard = np.append(shard, (bigrams % self.shards).astype(shard.dtype))
-
-        order = np.argsort(shard, kind="stable")
-        for entries in np.split(order, np.flatnonzero(run_starts(shard[order]))[1:]):
-            at, scored = tokens[entries], entries < len(word)
-            occurrences, pairs = pd.factorize(context[at].astype(np.int64) << 32 | word[at])
-            places, used = pd.factorize(np.append(pairs >> 32, pairs % 2**32))
-            trained = np.bincount(occurrences[trains[text[at]] & (scored != crowded[at])], minlength=len(pairs))
-            present, lengths = np.unique(text[at[scored]], return_counts=True)
-            parcel = Parcel(words[used], *np.split(places, 2), trained, documents[present], lengths, occurrences[scored])
-            yield int(shard[entries[0]]), parcel
+    very_frequent: int
+
+    def deal(self, texts: pa.Array, trains: np.ndarray) -> tuple[dict[int, Parcel], Roster]:
+        """A chunk's parcels by shard, and its roster. Only the texts that ``trains`` marks are counted."""
+        words, tokens, text = _tokens(texts)
+        numbers = pd.Index(self.frequent).get_indexer(words)
+        rare, places = np.unique(words[numbers < 0], return_inverse=True)
+        numbers[numbers < 0] = len(self.frequent) + places
+        hashes, word = np.append(self.frequent, rare), numbers[tokens]
+        pairs = word << 32 | np.roll(word, 1)
+        order = np.argsort(pairs)
+        order = order[np.argsort(self._shard_of(pairs[order], hashes), kind="stable")]
+
+        text, offsets = text[order], np.flatnonzero(np.append(run_starts(pairs[order]), True))
+        pairs, trained = pairs[order[offsets[:-1]]], sums(trains[text], offsets)
+        shard = self._shard_of(pairs, hashes)
+        bounds = pairwise(np.flatnonzero(np.append(run_starts(shard), True)))
+        parcels = {int(shard[a]): self._parcel(pairs[a:b], trained[a:b], hashes) for a, b in bounds}
+        return parcels, Roster(np.diff(offsets), text)
+
+    def _shard_of(self, pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        word, context = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        rarer = np.maximum(word, context)
+        keys, crowded = hashes[rarer], rarer < self.very_frequent
+        keys[crowded] = bigram_keys(hashes[context[crowded]], hashes[word[crowded]])
+        return (keys % self.shards).astype(np.min_scalar_type(self.shards))
+
+    def _parcel(self, pairs: np.ndarray, trained: np.ndarray, hashes: np.ndarray) -> Parcel:
+        numbers = np.stack([pairs >> 32, pairs % 2**32])
+        is_rare = numbers >= len(self.frequent)
+        rare, places = np.unique(numbers[is_rare], return_inverse=True)
+        numbers[is_rare] = len(self.frequent) + places
+        return Parcel(hashes[rare], np.diff(numbers[0], prepend=0), numbers[1], trained)
 
 
 class Shard:
     """The parcels of a shard, merged. Words and bigrams are sorted, so the parcels' order doesn't matter."""
 
     def __init__(self, parcels: Sequence[Parcel], layout: Layout) -> None:
-        self.parcels = parcels
-        places, self.words = pd.factorize(np.concatenate([parcel.words for parcel in parcels]), sort=True)
-        per_parcel = zip(parcels, np.split(places, np.cumsum([len(parcel.words) for parcel in parcels])))
-        pairs = np.concatenate([place[parcel.context] << 32 | place[parcel.word] for parcel, place in per_parcel])
-        pairs, merged = np.unique(pairs, return_inverse=True)
-        self.context, self.word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        places, rare = pd.factorize(np.concatenate([parcel.rare_words for parcel in parcels]), sort=True)
+        n_frequent, pairs = len(layout.frequent), []
+        for parcel, place in zip(parcels, np.split(places, np.cumsum([len(parcel.rare_words) for parcel in parcels]))):
+            numbers = np.stack([parcel.word_steps.cumsum(), parcel.context])
+            is_rare = numbers >= n_frequent
+            numbers[is_rare] = n_frequent + place[numbers[is_rare] - n_frequent]
+            pairs.append(numbers[0] << 32 | numbers[1])
+        pairs, merged = np.unique(np.concatenate(pairs), return_inverse=True)
+        numbers = np.stack([pairs >> 32, pairs % 2**32])
+        used = np.bincount(numbers.ravel(), minlength=n_frequent + len(rare)) > 0
+
+        self.words = np.append(layout.frequent, rare.view(np.uint64))[used]
+        self.word, self.context = (np.cumsum(used, dtype=np.int32) - 1)[numbers]
         self.customers = tally(merged, np.concatenate([parcel.trained for parcel in parcels]), len(pairs))
-        self.bigrams_of = np.split(merged.astype(np.int32), np.cumsum([len(parcel.word) for parcel in parcels]))
-        crowded_words = layout.is_crowded(self.words)
-        self.crowded = np.flatnonzero(crowded_words[self.context] & crowded_words[self.word])
+        self.bigrams_by_parcel = np.split(merged, np.cumsum([len(parcel.context) for parcel in parcels])[:-1])
 
     def keys_of(self, bigrams: np.ndarray) -> np.ndarray:
         return bigram_keys(self.words[self.context[bigrams]], self.words[self.word[bigrams]])
@@ -116,13 +133,13 @@ def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
         listed = pa.concat_arrays([pa.array(words[often].view(np.int64)), pa.nulls(1, pa.int64())])
         return listed, np.append(counts[often], counts[~often].sum())
 
-    partial = summarize(docs, count, "word long, n long", BIGRAM_CHUNK_BYTES // 2)
+    partial = summarize(docs, count, "word long, n long", BIGRAM_CHUNK_BYTES)
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.zeroifnull(F.sum("n"))).first()[0]
     shards = max(math.ceil(total / shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
     top = counts.dropna().orderBy(F.desc("n"), "word").limit(_MAX_FREQUENT_WORDS).toArrow()
-    n_crowded = int((top["n"].to_numpy() > total / shards / 8).sum())
-    return Layout(shards, top["word"].to_numpy().view(np.uint64), n_crowded)
+    very_frequent = int((top["n"].to_numpy() > total / shards / 8).sum())
+    return Layout(shards, top["word"].to_numpy().view(np.uint64), very_frequent)
 
 
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -135,17 +152,24 @@ def tally(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Arrays of non-negative integers, each in the narrowest type that holds it, for the job's own shuffles."""
-    return zstandard.compress(pickle.dumps([a.astype(np.min_scalar_type(a.max(initial=0))) for a in arrays]), 1)
+    """Integer arrays for the job's own shuffles. Each byte position that an array uses is compressed by itself."""
+    compress, packed = zstandard.ZstdCompressor(level=1).compress, []
+    for array in arrays:
+        wide = array.astype("<u8")
+        used = max(1, math.ceil(int(wide.max(initial=0)).bit_length() / 8))
+        packed.append([compress(wide.view(np.uint8)[byte::8].tobytes()) for byte in range(used)])
+    return pickle.dumps(packed)
 
 
 def unpack(packed: pa.Scalar) -> list[np.ndarray]:
-    return pickle.loads(zstandard.decompress(packed.as_buffer()))
-
-
-def unpack_parcel(packed: pa.Scalar) -> Parcel:
-    parcel = Parcel(*unpack(packed))
-    return parcel._replace(words=parcel.words.astype(np.uint64), documents=parcel.documents.astype(np.uint64))
+    """The inverse of ``pack``, as signed 64-bit integers."""
+    decompress, arrays = zstandard.ZstdDecompressor().decompress, []
+    for planes in pickle.loads(packed.as_buffer()):
+        planes = [np.frombuffer(decompress(plane), np.uint8) for plane in planes]
+        arrays.append(np.zeros(len(planes[0]), "<i8"))
+        for byte, plane in enumerate(planes):
+            arrays[-1].view(np.uint8)[byte::8] = plane
+    return arrays
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

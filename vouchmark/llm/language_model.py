@@ -7,7 +7,8 @@ shards, and the totals per word in *ledgers*. In each Gibbs sweep:
 1. every shard reseats its bigrams, given the totals of the sweep before, and reports its new sums per word;
 2. every ledger adds up the reports, reseats its words in the root, and replies with the totals.
 
-All dishes are thus reseated at once against slightly stale totals, as is usual in distributed Gibbs sampling.
+All dishes are thus reseated at once against slightly stale totals, as is usual in distributed Gibbs sampling. At the
+end each shard answers every chunk of texts with the scores of the bigrams that it sent.
 """
 
 import math
@@ -19,29 +20,35 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import chunks, mix, offsets_of, sums
+from vouchmark.llm.arrays import chunks, mix
 from vouchmark.llm.bigram_shards import (
     BIGRAM_CHUNK_BYTES,
     Layout,
+    Parcel,
+    Roster,
     Shard,
     pack,
     plan_layout,
     tally,
     unpack,
-    unpack_parcel,
 )
-from vouchmark.llm.corpus import whole_text
+from vouchmark.llm.corpus import arrow_schema, whole_text
 from vouchmark.llm.seating import Restaurant
-from vouchmark.operators.joins import salted_join
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import materialize
 
 _SHARDS_PER_LEDGER = 4
-_MESSAGE = "shard long, ledger long, sweep long, body binary"
-_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+# Shards and ledgers are numbered from 0. A chunk's address is negative.
+_MESSAGE = "recipient long, sender long, sweep long, body binary"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
+# A token's log10 probability travels as a multiple of this.
+_SCORE_STEP = -(2.0**-24)
 
 
 @dataclass(frozen=True)
@@ -67,52 +74,38 @@ def score_documents(
     probability 1. Neither partitioning nor ``shard_tokens``, which bounds a task's memory, changes the seating.
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    rows = docs.select("doc_id", is_held_out.alias("held_out"), whole_text().alias("text"))
-    rows = rows.withColumn("document", F.xxhash64("doc_id", "text"))
-    listed = materialize(rows.drop("text"))
-    parts = _partial_scores(rows, model, plan_layout(rows, shard_tokens))
-    copies = listed.select("document", F.lit(1).alias("copies"))
-    per_copy = [(F.sum(name) / F.sum("copies")).cast(kind).alias(name) for name, kind in _SUMS.items()]
-    scores = (
-        parts.unionByName(copies, allowMissingColumns=True)
-        .groupBy("document")
-        .agg(*per_copy, F.max("train_tokens").alias("train_tokens"))
-    )
-    perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity")
-    return salted_join(listed, materialize(scores), "document", "inner", "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", perplexity
-    )
-
-
-def _partial_scores(rows: DataFrame, model: PitmanYor, layout: Layout) -> DataFrame:
-    """Sums per document and shard. All sweeps are one plan, so they share a single shuffle of the parcels."""
+    rows = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), whole_text().alias("text"))
+    layout = plan_layout(rows, shard_tokens)
     sampler = _Sampler(model, layout)
 
-    def by_shard(messages: DataFrame) -> GroupedData:
-        return messages.repartition(layout.shards, "shard").groupBy("shard")
+    # All sweeps are one plan, so they share a single shuffle of the parcels and of the ledgers' keys.
+    dealt = _delivered(rows.mapInArrow(sampler.deal, _MESSAGE), layout.shards)
+    opened = _delivered(dealt.applyInArrow(lambda parcels: sampler.open(parcels), _MESSAGE), sampler.ledgers)
+    replies = [opened.applyInArrow(lambda openings: sampler.add_up(openings, openings), _MESSAGE)]
+    for _ in range(model.burn_in + model.samples):
+        reports = _handled(dealt, _delivered(replies[-1], layout.shards), sampler.reseat)
+        replies.append(_handled(opened, _delivered(reports, sampler.ledgers), sampler.add_up))
+    answers = _handled(dealt, _delivered(union_all(replies[-model.samples :]), layout.shards), sampler.answer)
+    scores = materialize(_handled(dealt, _delivered(answers, layout.shards), _score_chunk, _SCORES))
+    return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
-    def by_ledger(messages: DataFrame) -> GroupedData:
-        return messages.repartition(sampler.ledgers, "ledger").groupBy("ledger")
 
-    def answer(kept: GroupedData, mail: GroupedData, step: Callable, columns: str = _MESSAGE) -> DataFrame:
-        return kept.cogroup(mail).applyInArrow(lambda own, received: step(own, received), columns)
+def _delivered(messages: DataFrame, partitions: int) -> GroupedData:
+    return messages.repartition(partitions, "recipient").groupBy("recipient")
 
-    shards = by_shard(rows.select("document", "held_out", "text").mapInArrow(sampler.deal, "shard long, body binary"))
-    ledgers = by_ledger(shards.applyInArrow(lambda parcels: sampler.open(parcels), _MESSAGE))
-    replies = [ledgers.applyInArrow(lambda openings: sampler.add_up(openings, openings), _MESSAGE)]
-    for _ in range(model.burn_in + model.samples):
-        reports = answer(shards, by_shard(replies[-1]), sampler.reseat)
-        replies.append(answer(ledgers, by_ledger(reports), sampler.add_up))
-    columns = ", ".join(["document long", *map(" ".join, _SUMS.items()), "train_tokens long"])
-    return answer(shards, by_shard(union_all(replies[-model.samples :])), sampler.score, columns)
+
+def _handled(held: GroupedData, mail: GroupedData, step: Callable, columns: str = _MESSAGE) -> DataFrame:
+    """Apply a step to what each recipient holds and its mail, if it has any."""
+    nothing = arrow_schema(columns).empty_table()
+    return held.cogroup(mail).applyInArrow(lambda own, new: step(own, new) if len(new) else nothing, columns)
 
 
 class _Totals(NamedTuple):
     """What the ledgers tell a shard after a sweep.
 
-    The first four have an entry per key, which is a word or a crowded bigram: its count in training, the tables in its
-    restaurant (or a bigram's own), and its customers and tables in the root. ``corpus`` holds the training tokens, the
-    vocabulary, and all the root's customers and tables. ``seating`` is the shard's own, handed back.
+    The first four have an entry per word: its count in training, the tables in its restaurant, and its customers and
+    tables in the root. ``corpus`` holds the training tokens, the vocabulary, and all the root's customers and tables.
+    ``seating`` is the shard's own, handed back.
     """
 
     counts: np.ndarray
@@ -122,6 +115,12 @@ class _Totals(NamedTuple):
     corpus: np.ndarray
     seating: np.ndarray
 
+    @classmethod
+    def of(cls, replies: pa.Table, routes: Sequence[np.ndarray]) -> "_Totals":
+        *per_word, corpora, seatings = zip(*map(unpack, replies.sort_by("sender")["body"]))
+        order = np.argsort(np.concatenate(routes))
+        return cls(*(np.concatenate(parts)[order] for parts in per_word), sum(corpora), np.concatenate(seatings))
+
     def root_chances(self, root: Restaurant) -> np.ndarray:
         _, vocabulary, *whole = self.corpus
         return root.predict((self.root_customers, self.root_tables), whole, 1 / (vocabulary + 1))
@@ -131,26 +130,33 @@ class _Sampler:
     """What the tasks do: deal out a chunk's bigrams, and handle one shard's or one ledger's messages."""
 
     def __init__(self, model: PitmanYor, layout: Layout) -> None:
-        self._model, self._layout = model, layout
+        self._model, self._layout, self._schema = model, layout, arrow_schema(_MESSAGE)
         self.ledgers = math.ceil(layout.shards / _SHARDS_PER_LEDGER)
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A chunk sends its parcels to the shards, and its rows and roster to itself. Its address is their hash."""
         for batch in batches:
             for rows in chunks(pc.binary_length(batch["text"]), BIGRAM_CHUNK_BYTES):
-                documents, held_out, texts = batch[rows].columns
-                dealt = self._layout.deal(texts, documents.to_numpy().view(np.uint64), ~held_out.to_numpy(False))
-                yield pa.RecordBatch.from_pylist([{"shard": shard, "body": pack(parcel)} for shard, parcel in dealt])
+                ids, held_out, texts = batch[rows].columns
+                described = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False), held_out.to_numpy(False)
+                parcels, roster = self._layout.deal(texts, trains=~described[-1])
+                bodies = [pack([*described, *roster]), *map(pack, parcels.values())]
+                chunk = -1 - xxhash.xxh3_64_intdigest(b"".join(bodies)) // 2
+                yield from self._mail(chunk, 0, [chunk, *parcels], bodies).to_batches()
 
     def open(self, parcels: pa.Table) -> pa.Table:
-        """The first report, which alone carries the keys and counts. Tables start at a power of the customers."""
-        shard, keys, routes = self._load(parcels)
+        """A shard's first report, the only one with its words and counts. Tables start at a power of the customers."""
+        if _recipient(parcels) < 0:
+            return self._schema.empty_table()
+        shard, routes = self._load(parcels)
         seating = np.ceil(shard.customers[shard.customers > 1] ** self._model.contexts.discount).astype(np.int64)
-        counts = np.append(tally(shard.word, shard.customers, len(shard.words)), shard.customers[shard.crowded])
-        return _report(parcels, 0, shard, routes, seating, np.zeros(4, np.int64), keys, counts)
+        counts = tally(shard.word, shard.customers, len(shard.words))
+        bodies = _report(shard, routes, seating, np.zeros(4, np.int64), shard.words, counts)
+        return self._mail(_recipient(parcels), 0, range(self.ledgers), bodies)
 
     def reseat(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
-        shard, _, routes = self._load(parcels)
-        totals, sweep = _read_totals(replies, routes), replies["sweep"][0].as_py() + 1
+        shard, routes = self._load(parcels)
+        totals, sweep = _Totals.of(replies, routes), replies["sweep"][0].as_py() + 1
         repeated, root = np.flatnonzero(shard.customers > 1), self._model.root
         word, gain = shard.word[repeated], 1 / (root.strength + totals.corpus[2])
         # Taking a bigram's tables out of the root can empty root tables too, but one stays for it to come back to.
@@ -159,67 +165,58 @@ class _Sampler:
         other_tables = totals.tables[shard.context[repeated]] - totals.seating
         lots = self._lots(shard.keys_of(repeated), sweep)
         seating = self._model.contexts.reseat(shard.customers[repeated], other_tables, parent, gain, lots)
-        return _report(parcels, sweep, shard, routes, seating, totals.corpus)
+        bodies = _report(shard, routes, seating, totals.corpus)
+        return self._mail(_recipient(parcels), sweep, range(self.ledgers), bodies)
 
     def add_up(self, openings: pa.Table, reports: pa.Table) -> pa.Table:
-        reports, sweep = reports.sort_by("shard"), reports["sweep"][0].as_py()
-        *_, keys, counts = zip(*map(unpack, openings.sort_by("shard")["body"]))
+        reports, sweep = reports.sort_by("sender"), reports["sweep"][0].as_py()
+        *_, words, counts = zip(*map(unpack, openings.sort_by("sender")["body"]))
         seatings, corpora, tables, root_customers, *_ = zip(*map(unpack, reports["body"]))
-        places, distinct = pd.factorize(np.concatenate(keys, dtype=np.uint64))
+        places, distinct = pd.factorize(np.concatenate(words).view(np.uint64))
         counts, tables, root_customers = (
             tally(places, np.concatenate(parts), len(distinct)) for parts in (counts, tables, root_customers)
         )
         root_tables = np.minimum(root_customers, 1)
         if sweep:
-            _, vocabulary, _, all_tables = corpora[0].astype(float)
-            lots = self._lots(distinct, sweep)
+            (_, vocabulary, _, all_tables), lots = corpora[0], self._lots(distinct, sweep)
             root_tables = self._model.root.reseat(root_customers, all_tables - 1, 1 / (vocabulary + 1), 0.0, lots)
-        is_word = root_customers > 0
-        corpus = np.array([counts[is_word].sum(), is_word.sum(), root_customers.sum(), root_tables.sum()])
+        corpus = np.array([counts.sum(), np.count_nonzero(counts), root_customers.sum(), root_tables.sum()])
         bodies = [
             pack([counts[at], tables[at], root_customers[at], root_tables[at], corpus, seating])
-            for at, seating in zip(np.split(places, np.cumsum(list(map(len, keys)))), seatings)
+            for at, seating in zip(np.split(places, np.cumsum(list(map(len, words)))), seatings)
         ]
-        return reports.drop_columns("body").append_column("body", pa.array(bodies))
+        return self._mail(_recipient(reports), sweep, reports["sender"].to_pylist(), bodies)
 
-    def score(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
-        shard, _, routes = self._load(parcels)
-        chances, customers, n_words = 0, shard.customers.copy(), len(shard.words)
+    def answer(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        """For each parcel, its bigrams' scores under the average of the sampled seatings, and their words' counts."""
+        (shard, routes), chances = self._load(parcels), 0
         for sweep in sorted(replies["sweep"].unique().to_pylist()):
-            totals = _read_totals(replies.filter(pc.equal(replies["sweep"], sweep)), routes)
-            tables, parent = _tables(shard, totals.seating), totals.root_chances(self._model.root)[shard.word]
-            customers[shard.crowded], tables[shard.crowded] = totals.counts[n_words:], totals.tables[n_words:]
+            totals = _Totals.of(replies.filter(pc.equal(replies["sweep"], sweep)), routes)
             # Every word is followed by some token, so its count is also the number of its restaurant's customers.
             in_context = totals.counts[shard.context], totals.tables[shard.context]
-            chances += self._model.contexts.predict((customers, tables), in_context, parent)
-        train_tokens, vocabulary, _, _ = totals.corpus
-        unigram_scores = np.log10((totals.counts + 1) / (train_tokens + vocabulary + 1))
-        scores = np.log10(chances / self._model.samples)
-
-        bigrams = np.concatenate([merged[parcel.occurrences] for parcel, merged in zip(shard.parcels, shard.bigrams_of)])
-        words, offsets = shard.word[bigrams], offsets_of(np.concatenate([parcel.lengths for parcel in shard.parcels]))
-        return pa.table(
-            {
-                "document": np.concatenate([parcel.documents for parcel in shard.parcels]).view(np.int64),
-                "n_tokens": np.diff(offsets),
-                "n_known": sums((totals.counts > 0)[words], offsets),
-                "base_score": sums(unigram_scores[words], offsets, float),
-                "score": sums(scores[bigrams], offsets, float),
-                "train_tokens": np.full(len(offsets) - 1, train_tokens),
-            }
-        )
-
-    def _load(self, parcels: pa.Table) -> tuple[Shard, np.ndarray, list[np.ndarray]]:
-        """A shard, its keys, and for each ledger the places of the keys that it holds."""
-        shard = Shard(list(map(unpack_parcel, parcels["body"])), self._layout)
-        keys = np.append(shard.words, shard.keys_of(shard.crowded))
-        ledger = (mix(keys) % self.ledgers).astype(np.int64)
+            dish, parent = (shard.customers, _tables(shard, totals.seating)), totals.root_chances(self._model.root)
+            chances += self._model.contexts.predict(dish, in_context, parent[shard.word])
+        scores, counts = np.rint(np.log10(chances / self._model.samples) / _SCORE_STEP), totals.counts[shard.word]
+        bodies = [pack([scores[bigrams], counts[bigrams], totals.corpus]) for bigrams in shard.bigrams_by_parcel]
+        return self._mail(_recipient(parcels), sweep, parcels["sender"].to_pylist(), bodies)
+
+    def _load(self, parcels: pa.Table) -> tuple[Shard, list[np.ndarray]]:
+        """A shard, and for each ledger the places of the shard's words that it holds."""
+        shard = Shard([Parcel(*unpack(body)) for body in parcels["body"]], self._layout)
+        ledger = (mix(shard.words) % self.ledgers).astype(np.int64)
         ends = np.cumsum(np.bincount(ledger, minlength=self.ledgers))
-        return shard, keys, np.split(np.argsort(ledger, kind="stable"), ends[:-1])
+        return shard, np.split(np.argsort(ledger, kind="stable"), ends[:-1])
 
     def _lots(self, keys: np.ndarray, sweep: int) -> np.ndarray:
         return keys ^ mix(np.array([self._model.seed << 20 | sweep]))
 
+    def _mail(self, sender: int, sweep: int, recipients: Sequence[int], bodies: list[bytes]) -> pa.Table:
+        return pa.table([list(recipients), [sender] * len(bodies), [sweep] * len(bodies), bodies], schema=self._schema)
+
+
+def _recipient(mail: pa.Table) -> int:
+    return mail["recipient"][0].as_py()
+
 
 def _tables(shard: Shard, seating: np.ndarray) -> np.ndarray:
     """The tables of all bigrams. A seating lists only those with several customers, since one has no choice."""
@@ -229,33 +226,28 @@ def _tables(shard: Shard, seating: np.ndarray) -> np.ndarray:
 
 
 def _report(
-    parcels: pa.Table,
-    sweep: int,
-    shard: Shard,
-    routes: Sequence[np.ndarray],
-    seating: np.ndarray,
-    corpus: np.ndarray,
-    *more_per_key: np.ndarray,
-) -> pa.Table:
+    shard: Shard, routes: Sequence[np.ndarray], seating: np.ndarray, corpus: np.ndarray, *more_per_word: np.ndarray
+) -> list[bytes]:
     """One message per ledger. Each also carries a part of the seating, which comes back with the reply."""
-    tables, n_words = _tables(shard, seating), len(shard.words)
-    own_tables = np.append(tally(shard.context, tables, n_words), tables[shard.crowded])
-    per_key = own_tables, tally(shard.word, tables, len(own_tables)), *more_per_key
-    bodies = (
-        pack([part, corpus, *(values[route] for values in per_key)])
-        for route, part in zip(routes, np.array_split(seating, len(routes)))
-    )
-    number = parcels["shard"][0].as_py()
-    return pa.Table.from_pylist(
-        [{"shard": number, "ledger": ledger, "sweep": sweep, "body": body} for ledger, body in enumerate(bodies)]
-    )
-
-
-def _read_totals(replies: pa.Table, routes: Sequence[np.ndarray]) -> _Totals:
-    *per_key, corpora, seatings = zip(*map(unpack, replies.sort_by("ledger")["body"]))
-    order = np.argsort(np.concatenate(routes))
-    return _Totals(
-        *(np.concatenate(parts).astype(np.int64)[order] for parts in per_key),
-        corpus=np.sum(corpora, axis=0).astype(np.int64),
-        seating=np.concatenate(seatings).astype(np.int64),
-    )
+    tables = _tables(shard, seating)
+    per_word = *(tally(side, tables, len(shard.words)) for side in (shard.context, shard.word)), *more_per_word
+    parts = np.array_split(seating, len(routes))
+    return [pack([part, corpus, *(values[route] for values in per_word)]) for route, part in zip(routes, parts)]
+
+
+def _score_chunk(own: pa.Table, answers: pa.Table) -> pa.Table:
+    """Add up the answers per text. Wholly equal chunks share an address, and so get every answer once each."""
+    ids, id_is_null, held_out, *places = unpack(own["body"][0])
+    _, one_per_shard = np.unique(answers["sender"].to_numpy(), return_index=True)
+    scores, counts, corpus = map(np.concatenate, zip(*map(unpack, answers["body"].take(one_per_shard))))
+    roster, (train_tokens, vocabulary) = Roster(*places), corpus[:2]
+    columns = {
+        "doc_id": pa.array(ids, mask=id_is_null > 0),
+        "held_out": held_out > 0,
+        "n_tokens": np.bincount(roster.texts),
+        "n_known": roster.per_text(counts > 0).astype(np.int64),
+        "train_tokens": np.full(len(ids), train_tokens),
+        "base_score": roster.per_text(np.log10((counts + 1) / (train_tokens + vocabulary + 1))),
+        "score": roster.per_text(scores) * _SCORE_STEP,
+    }
+    return pa.concat_tables([pa.table(columns)] * len(own))
