@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vouchmark.operators.graph.forest import ending_chains
 from vouchmark.operators.joins import crowded_keys, lookup_join, salted_join
 from vouchmark.operators.reshape import as_rows, union_all
-from vouchmark.workspace import LoopState, materialize, materialize_counted
+from vouchmark.workspace import LoopState, materialize
 
 _ENDS = ("src", "dst")
 
@@ -49,13 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed = len(renamings) // 2
         first = F.min(F.least(_shuffled("src", seed), _shuffled("dst", seed)))["node"]
         neighbourhoods = both_directions(graph).groupBy(F.col("src").alias("node"))
-        renamings.append(materialize_counted(neighbourhoods.agg(first.alias("component"))))
-        renamed = _at_both_ends(graph, remaining, renamings[-1][0], "component")
+        renaming = materialize(neighbourhoods.agg(first.alias("component")))
+        renamings.append((renaming, 2 * remaining))
+        renamed = _at_both_ends(graph, remaining, renaming, "component")
         graph, remaining = state.save(_undirected(renamed.select("src_component", "dst_component").toDF(*_ENDS)))
 
     components, _ = renamings.pop()
-    for renaming, nodes in reversed(renamings):
-        onward = salted_join(renaming, components.toDF("component", "final"), "component", "left", "node", nodes)
+    for renaming, max_nodes in reversed(renamings):
+        onward = salted_join(renaming, components.toDF("component", "final"), "component", "left", "node", max_nodes)
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components)
 
