@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from vouchmark.functions.csv_fields import fits_type, present_value, split_fields
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.operators.reshape import as_rows
+from vouchmark.session import unless_set
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, SourceError, UnkeyedTables
-from vouchmark.workspace import materialize_counted, materialize_parts, scratch_folder
+from vouchmark.workspace import materialize, materialize_counted, materialize_parts, scratch_folder
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -43,12 +45,16 @@ class CsvLoad:
 
     def __init__(self, lines: DataFrame, reading: InputOptions = USUAL_INPUT) -> None:
         """Judge the result of ``located_lines``, which must come straight from the file scan."""
-        self._reading = reading
+        spark, self._reading = lines.sparkSession, reading
+        # Splits follow the number of cores. All passes must see the same ones, even if executors come or go.
+        splitting = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+        self._same_splits = partial(unless_set, spark, splitting)
         placed = lines.withColumn("scan_place", F.monotonically_increasing_id())
-        splits, split_count = materialize_counted(_describe_splits(placed, reading.columns_by_name))
-        joined = placed.join(F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits, _SPLIT)
-        self._lines = joined.withColumn("line_no", F.col("scan_place") + F.col("line_shift"))
-        self._stored = materialize_parts(_parse(self._lines), "part")
+        with self._same_splits():
+            splits, split_count = materialize_counted(_describe_splits(placed, reading.columns_by_name))
+            joined = placed.join(F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits, _SPLIT)
+            self._lines = joined.withColumn("line_no", F.col("scan_place") + F.col("line_shift"))
+            self._stored = materialize_parts(_parse(self._lines), "part")
 
     @classmethod
     def from_folder(
@@ -73,7 +79,8 @@ class CsvLoad:
 
     def lines(self) -> DataFrame:
         """Every line as it is read, with its ``file_name`` and ``line_no``."""
-        return self._lines.select("file_name", "line_no", "line_text")
+        with self._same_splits():
+            return materialize(self._lines.select("file_name", "line_no", "line_text"))
 
     def accepted(self, table: str) -> DataFrame:
         """A table's typed rows, with ``file_order`` made of ``file_name`` and ``line_no``."""

@@ -8,14 +8,13 @@ together in its folder: start it again on that folder and it carries on, losing
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vouchmark.session import unless_set
 from vouchmark.sources.schemas import TABLES
 from vouchmark.sources.store import AppendTable, KeyedTable
 
@@ -73,7 +72,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, number: self.store(f"batch-{number}", batch))
         )
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        # A query copies the settings when it starts, so they can go again.
+        with unless_set(self.spark, _STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str) -> None:
@@ -93,16 +93,3 @@ def on_days_of(batch: DataFrame, before: int = 0, after: int = 0) -> Column:
     days = batch.select("day").distinct().select(F.explode(F.sequence(day - before, day + after)).alias("number"))
     numbers = days.agg(F.collect_set("number")).first()[0]
     return F.expr(f"day IN ({', '.join(f'date_from_unix_date({number})' for number in numbers) or 'NULL'})")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user left open. A query copies them when it starts, so they can go again."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
