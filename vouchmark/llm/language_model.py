@@ -78,8 +78,10 @@ def score_documents(
     layout = plan_layout(rows, shard_tokens)
     sampler = _Sampler(model, layout)
 
+    # Sorted rows give a retried task the same chunks, so that answers already sent still find them.
+    in_order = rows.sortWithinPartitions("doc_id", "held_out", "text")
     # All sweeps are one plan, so they share a single shuffle of the parcels and of the ledgers' keys.
-    dealt = _delivered(rows.mapInArrow(sampler.deal, _MESSAGE), layout.shards)
+    dealt = _delivered(in_order.mapInArrow(sampler.deal, _MESSAGE), layout.shards)
     opened = _delivered(dealt.applyInArrow(lambda parcels: sampler.open(parcels), _MESSAGE), sampler.ledgers)
     replies = [opened.applyInArrow(lambda openings: sampler.add_up(openings, openings), _MESSAGE)]
     for _ in range(model.burn_in + model.samples):
