@@ -16,7 +16,8 @@ from vouchmark.llm.language import drop_unidentified, fit_languages
 from vouchmark.llm.near_duplicates import drop_near_duplicates
 from vouchmark.llm.tokenizing import BYTE_TOKENIZER, read_tokenizer
 from vouchmark.llm.toxicity import drop_toxic, fit_toxicity
-from vouchmark.workspace import LoopState
+from vouchmark.sources.files import Location
+from vouchmark.workspace import new_folder, scratch_scope
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Filters keep all columns, whatever their names; no rows give no rows."""
-    docs, stored = read_table(spark, sf_dir, "documents"), LoopState()
-    for _, stage in STAGES:
-        docs, _ = stored.save(stage(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(folder), Location(spark, folder)
     return docs
