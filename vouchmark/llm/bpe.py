@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from vouchmark.llm.arrays import Pieces, chunks, lists, offsets_of, utf8
 from vouchmark.llm.corpus import CHUNK_BYTES, annotate
 from vouchmark.llm.merge_tree import MergeTable
-from vouchmark.llm.tokenizing import TOKENIZER_CHUNK_BYTES, cut_at_word_edges
+from vouchmark.llm.tokenizing import cut_at_word_edges
 
+# The larger a chunk, the smaller the share of its words that are distinct, but the more memory a task needs.
+_ENCODING_BYTES = 2 * CHUNK_BYTES
 # How byte-level vocabularies split a text into words.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The bytes that such vocabularies write as themselves. The others are written, in order, from U+0100 on.
@@ -84,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     A special token that is spelled out in a text gets its own id. Of pairs with the same rank the leftmost is merged
     first. Every row, repeated or not, is encoded by itself, and a column that already has the name is replaced.
     """
-    return annotate(docs, lambda texts: [vocabulary.encode(texts)], "ids array<int>", TOKENIZER_CHUNK_BYTES)
+    return annotate(docs, lambda texts: [vocabulary.encode(texts)], "ids array<int>", _ENCODING_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -106,7 +108,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
         ids = vocabulary.encode(texts)
         return ids, vocabulary.decode(ids)
 
-    return annotate(docs, both, "ids array<int>, decoded string", TOKENIZER_CHUNK_BYTES)
+    return annotate(docs, both, "ids array<int>, decoded string", _ENCODING_BYTES)
 
 
 def _check_supported(config: dict) -> None:

@@ -48,6 +48,7 @@ def from_text(function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES,
         for texts in batches:
             for rows in chunks(pc.binary_length(texts), chunk_bytes, chunk_rows):
                 yield pa.record_batch(list(function(texts[rows])), schema=schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Without the mark, the optimizer would copy the function into a later filter and run it twice.
     return F.arrow_udf(over_chunks, ddl).asNondeterministic()(whole_text())
@@ -73,6 +74,7 @@ def summarize(docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: in
         for batch in batches:
             for rows in chunks(pc.binary_length(batch["text"]), chunk_bytes):
                 yield pa.record_batch(list(function(batch["text"][rows])), schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return docs.select(whole_text().alias("text")).mapInArrow(over_chunks, ddl)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import byte_set, flat, lists, offsets_of, owners, utf8
+from vouchmark.llm.arrays import byte_set, owners, utf8
 from vouchmark.llm.corpus import from_text, with_fields
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ _ORDERS = 3
 _BUCKET_BITS = 12
 _BUCKETS = 2**_BUCKET_BITS
 _CHUNK_ROWS = 128
+_SPARSE = np.dtype([("bucket", "<u2"), ("value", "<f4")])
 # ASCII characters other than letters all read as a space.
 _FOLDED = np.where(byte_set(bytes([*range(97, 123), *range(128, 256)])), np.arange(256), 32).astype(np.uint32)
 _EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _MIN_STEPS = 20, 64, 1.0, 300
@@ -55,19 +56,17 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000) -> LanguageMode
     Rows without a language or without a letter teach nothing. The sample follows from hashes of the texts, so
     neither row order nor partitioning changes the model.
     """
-    features = from_text(_sparse_vectors, "buckets array<short>, values array<float>", chunk_rows=_CHUNK_ROWS)
+    features = from_text(_sparse_vectors, "vector binary", chunk_rows=_CHUNK_ROWS)
     sample = with_fields(_sample(labelled, sample_rows), features)
-    rows = sample.drop("text").toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
-    if not rows.num_rows:
+    rows = sorted(sample.select("draw", "lang", "vector").collect())
+    if not rows:
         return LanguageModel([UNDETERMINED], np.ones((1, 0)), np.ones((_BUCKETS, 0)), np.ones((1, 0)))
-    languages, labels = np.unique(rows["lang"].to_numpy(), return_inverse=True)
-    (buckets, offsets), (values, _) = (flat(rows[name].combine_chunks()) for name in ("buckets", "values"))
-    vectors = np.zeros((rows.num_rows, _BUCKETS), np.float32)
-    vectors[owners(offsets), buckets] = values
+    languages, labels = np.unique([row.lang for row in rows], return_inverse=True)
+    vectors = [np.frombuffer(row.vector, _SPARSE) for row in rows]
 
     codewords = make_codewords(len(languages))
     weights = _fit_bits(vectors, codewords[labels])
-    right = (vectors @ weights) * codewords[labels] > 0
+    right = np.stack([vector["value"] @ weights[vector["bucket"]] for vector in vectors]) * codewords[labels] > 0
     trust = np.stack([right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
     return LanguageModel(languages.tolist(), codewords, weights.astype(float), trust / trust.sum(axis=1, keepdims=True))
 
@@ -135,20 +134,20 @@ def _vectors(texts: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _sparse_vectors(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    vectors = _vectors(texts)
-    rows, buckets = np.nonzero(vectors)
-    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return lists(buckets.astype(np.int16), offsets), lists(vectors[rows, buckets], offsets)
+def _sparse_vectors(texts: pa.Array) -> list[list[bytes]]:
+    entries = ((np.flatnonzero(vector), vector[vector > 0]) for vector in _vectors(texts))
+    return [[np.rec.fromarrays(entry, _SPARSE).tobytes() for entry in entries]]
 
 
-def _fit_bits(vectors: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _fit_bits(vectors: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
     """One logistic regression per column of ``bits``, all fitted together by AdaGrad."""
     weights = np.zeros((_BUCKETS, bits.shape[1]), np.float32)
     squares, targets, random = np.full_like(weights, 1e-6), (bits > 0).astype(np.float32), np.random.default_rng(0)
     for _ in range(max(_MIN_STEPS, _EPOCHS * len(vectors) // _BATCH_ROWS)):
         rows = random.integers(len(vectors), size=_BATCH_ROWS)
-        batch = vectors[rows]
+        batch = np.zeros((_BATCH_ROWS, _BUCKETS), np.float32)
+        for dense, row in zip(batch, rows):
+            dense[vectors[row]["bucket"]] = vectors[row]["value"]
         gradient = batch.T @ ((1 + np.tanh(batch @ weights / 2)) / 2 - targets[rows]) / _BATCH_ROWS
         squares += gradient**2
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)

@@ -128,7 +128,7 @@ def _sharing_enough(contested: DataFrame, sets: DataFrame, minhash: MinHash) ->
     """The nodes of which enough shingles occur in other groups for a link with one of those to be possible."""
     nodes = attach(sets, contested.select("node", "n_shingles", "component").distinct(), "node", "inner", "node")
     shingles = nodes.select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    shared = attach(shingles, _spanning(shingles, "shingle", "component"), "shingle", "left_semi", "node")
+    shared = salted_join(shingles, _spanning(shingles, "shingle", "component"), "shingle", "left_semi", "node")
     counts = shared.groupBy("node", "n_shingles").count()
     return counts.where(minhash.linked(F.col("count"), F.col("count") + F.col("n_shingles"))).select("node")
 

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import Pieces, flat, lists, mix, offsets_of, owners, ranges, split_words, sums, utf8
+from vouchmark.llm.arrays import Pieces, chunks, flat, lists, mix, offsets_of, owners, ranges, split_words, sums, utf8
 from vouchmark.llm.corpus import annotate, from_text, summarize, whole_text, with_fields
-from vouchmark.llm.deobfuscation import RESTORE_CHUNK_BYTES, Restorer
+from vouchmark.llm.deobfuscation import Restorer
 from vouchmark.llm.minhash import minima, shingle_sets
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import materialize
@@ -66,7 +66,7 @@ def fit_toxicity(
     toxic = rows["toxic"].to_numpy()
     weights = 1 / _near_copies(flat(rows["marks"].combine_chunks())[0].reshape(len(toxic), -1))
     weights *= np.where(toxic, 1, sampled_share.get(True, 1) / sampled_share.get(False, 1))
-    strengths, leak = _fit_noisy_or(*flat(rows["cues"].combine_chunks()), toxic, weights, len(cues))
+    strengths, leak = _fit_noisy_or(rows["cues"].combine_chunks(), toxic, weights, len(cues))
     strong = strengths >= _MIN_STRENGTH
     return ToxicityModel(restorer, cues[strong], strengths[strong], leak)
 
@@ -91,7 +91,7 @@ def _scored(model: ToxicityModel) -> Column:
         scores = -np.expm1(-model.leak - sums(model.strengths[cues], offsets, float))
         return scores, (scores >= 0.5).astype(np.int32)
 
-    return from_text(score, "score double, predicted int", RESTORE_CHUNK_BYTES)
+    return from_text(score, "score double, predicted int")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[DataFrame, dict[bool, float]]:
@@ -170,15 +170,19 @@ def _near_copies(marks: np.ndarray) -> np.ndarray:
     return np.median(counts[numbers.reshape(marks.shape)], axis=1)
 
 
-def _fit_noisy_or(
-    cues: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weights: np.ndarray, n_cues: int
-) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(cue_lists: pa.Array, toxic: np.ndarray, weights: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
     """Expectation maximisation: the blame for each toxic text is shared out among its cues and the leak."""
-    text = owners(offsets)
-    exposure = np.bincount(cues, weights[text], n_cues) + _DOUBT
-    chances, leak = np.bincount(cues, (weights * toxic)[text], n_cues) / exposure / 2, 0.01
+    parts = [(rows, *flat(cue_lists[rows])) for rows in chunks(cue_lists.value_lengths(), 2**16)]
+
+    def per_cue(per_text: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(cues, per_text[rows][owners(offsets)], n_cues) for rows, cues, offsets in parts)
+
+    exposure = per_cue(weights) + _DOUBT
+    chances, leak = per_cue(weights * toxic) / exposure / 2, 0.01
     for _ in range(_ITERATIONS):
-        blame = weights * toxic / -np.expm1(np.log1p(-leak) + sums(np.log1p(-chances)[cues], offsets, float))
-        chances = chances * np.bincount(cues, blame[text], n_cues) / exposure
+        harmless = np.log1p(-chances)
+        all_harmless = np.concatenate([sums(harmless[cues], offsets, float) for _, cues, offsets in parts])
+        blame = weights * toxic / -np.expm1(np.log1p(-leak) + all_harmless)
+        chances = chances * per_cue(blame) / exposure
         leak = (leak * blame.sum() + 0.5) / (weights.sum() + 1 + _DOUBT)
     return -np.log1p(-chances), float(-np.log1p(-leak))
