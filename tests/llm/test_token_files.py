@@ -22,7 +22,7 @@ def bits_per_id(ids):
     return 8 * len(code) / len(ids)
 
 
-@pytest.mark.parametrize("count", [1, 2, 511, 512, 513, 40_000])
+@pytest.mark.parametrize("count", [1, 2, 508, 509, 510, 512, 40_000])
 def test_any_ids_come_back(count):
     random = np.random.default_rng(count)
     for ids in (random.integers(VOCABULARY, size=count), random.choice([0, VOCABULARY - 1], count, p=[0.02, 0.98])):

@@ -18,13 +18,15 @@ from vouchmark.llm.arrays import offsets_of, ranges
 
 MAX_VOCABULARY = 2**19
 
-_LANE_IDS = 512
+# A prime, since lanes that all sat at the same place in some repeating record could learn nothing from each other.
+_LANE_IDS = 509
 # Order 0 shares out 2 ** _BASE_BITS, and the weights of the mix add up to 2 ** _WEIGHT_BITS.
 _BASE_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _BASE_BITS + _WEIGHT_BITS
-_SLOT_BITS = 19
+# Order 2 hashes its contexts into this many slots, and the slots of order 1 follow them.
+_PAIR_SLOTS = 2**19
 # A guess is stored as its id and, in two bits, a confidence. Two confidences and whether they agree make a state.
-_SURE, _STATES = 3, 32
+_STATES = 32
 _REFRESH_STEPS = 64
 _WORD = 2**32
 
@@ -35,60 +37,76 @@ class _Mixer:
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self._counts = np.zeros(vocabulary, np.int64)
         self._outcomes = np.zeros((_STATES, 4), np.int64)
-        self._table = np.zeros(2 << _SLOT_BITS, np.int32)
+        self._table = np.zeros(_PAIR_SLOTS + vocabulary, np.int32)
         self._slots = np.zeros((2, lanes), np.int64)
         self._steps, self._unlearned = 0, []
         self._refresh()
         self._predict()
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each id's share: its weighted order-0 share plus the weight of guesses that name it."""
-        below, named = self._spikes * (self._guesses < ids), self._spikes * (self._guesses == ids)
-        start = self._starts[ids] * self._rest + below[0] + below[1]
-        return start.view(np.uint64), (self._sizes[ids] * self._rest + named[0] + named[1]).view(np.uint64)
-
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose shares hold these points. Taking out the guesses' weights leaves a point of order 0."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        edges, in_order = self._starts[self._guesses] * self._rest, self._guesses[0] <= self._guesses[1]
-        edges[0] += self._spikes[1] * ~in_order
-        edges[1] += self._spikes[0] * in_order
-        passed = np.minimum(np.maximum(points - edges, 0), self._spikes)
-        return self._id_at[(points - passed[0] - passed[1]) // self._rest].astype(np.int64)
-
-    def update(self, ids: np.ndarray) -> None:
-        """A right guess gains confidence. A wrong one loses some, and is replaced once it has none."""
-        right, confidence = self._guesses == ids, self._entries & _SURE
-        adjusted = self._entries + (right & (confidence < _SURE)) - ~right
-        self._table[self._slots] = np.where(right | (confidence > 0), adjusted, ids << 2)
-        self._unlearned.append((ids, self._states * 4 + right[0] + 2 * right[1]))
+            all_ids = np.arange(len(self._shares), dtype=np.min_scalar_type(len(self._shares)))
+            self._id_at = np.repeat(all_ids, np.diff(self._starts))
+        edges = self._starts.take(self._guesses) * self._rest
+        swapped = _if_negative(self._guesses[1] - self._guesses[0])
+        edges[0] += self._spikes[1] & swapped
+        edges[1] += self._spikes[0] & ~swapped
+        passed = np.minimum(np.maximum(points, edges) - edges, self._spikes)
+        return self._id_at.take(((points - passed[0] - passed[1]) / self._rest).astype(np.int64)).astype(np.int32)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each id's share, after which the model learns from the ids.
+
+        A share is the id's weighted order-0 share plus the weight of the guesses that name it. A right guess gains
+        confidence; a wrong one loses some, and is replaced once it has none.
+        """
+        error, places = self._guesses - ids, ids.astype(np.int64)
+        right = _if_negative(np.abs(error) - 1)
+        below, named = self._spikes & _if_negative(error), self._spikes & right
+        shares = self._shares.take(places).view(np.int32)
+        start, size = shares[::2] * self._rest + below[0] + below[1], shares[1::2] * self._rest + named[0] + named[1]
+
+        confidence = self._confidence + (right & 2) - 1
+        replaced = _if_negative(confidence)
+        entries = self._guesses - (error & replaced) << 2 | confidence - (confidence >> 2)
+        self._table[self._slots.ravel()] = entries.ravel()
+        self._unlearned.append((places, self._states << 2 | right[1] & 2 | right[0] & 1))
         self._steps += 1
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
-        self._slots[1] = ((self._slots[0] * 0x9E3779B1 >> 13) + ids) % 2**_SLOT_BITS + 2**_SLOT_BITS
-        self._slots[0] = ids
+        self._slots[1] = self._slots[0] * 0x9E3779B1 + places & _PAIR_SLOTS - 1
+        self._slots[0] = places + _PAIR_SLOTS
         self._predict()
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self) -> None:
-        self._entries = self._table[self._slots].astype(np.int64)
-        self._guesses, confidence = self._entries >> 2, self._entries & _SURE
-        self._states = confidence[0] + 4 * confidence[1] + 16 * (self._guesses[0] == self._guesses[1])
-        weights = self._weights.take(self._states, axis=1)
+        entries = self._table.take(self._slots)
+        self._guesses, self._confidence = entries >> 2, entries & 3
+        self._states = self._confidence[0] << 3 | self._confidence[1] << 1 | (self._guesses[0] == self._guesses[1])
+        weights = self._weights.take(self._states).view(np.uint8).reshape(-1, 2).T.astype(np.int32, order="C")
         self._spikes, self._rest = weights << _BASE_BITS, 2**_WEIGHT_BITS - weights[0] - weights[1]
 
     def _refresh(self) -> None:
-        """Bring order 0 and the weights up to date. Every id keeps a share of at least 1."""
+        """Bring order 0 and the weights up to date. Every id keeps a share of at least 1.
+
+        Values that are looked up together are stored as one: a share's start and size, and the two guesses' weights.
+        """
         if self._unlearned:
             ids, outcomes = map(np.concatenate, zip(*self._unlearned))
             self._counts += np.bincount(ids, minlength=len(self._counts))
             self._outcomes += np.bincount(outcomes, minlength=4 * _STATES).reshape(_STATES, 4)
         evidence = 16 * self._counts + 1
-        self._sizes = 1 + evidence * (2**_BASE_BITS - len(evidence)) // evidence.sum()
-        self._starts, self._id_at, self._unlearned = offsets_of(self._sizes), None, []
-        _, first, second, both = self._outcomes.T
-        earned = np.stack([2 * first + both, 2 * second + both])
-        self._weights = earned * (2**_WEIGHT_BITS - 1) // (2 * self._outcomes.sum(axis=1) + 4)
+        sizes = 1 + evidence * (2**_BASE_BITS - len(evidence)) // evidence.sum()
+        self._starts, self._id_at, self._unlearned = offsets_of(sizes).astype(np.int32), None, []
+        self._shares = np.column_stack([self._starts[:-1], sizes]).astype(np.int32).ravel().view(np.int64)
+        earned, tried = 2 * self._outcomes[:, 1:3] + self._outcomes[:, 3:], self._outcomes.sum(axis=1, keepdims=True)
+        self._weights = (earned * (2**_WEIGHT_BITS - 1) // (2 * tried + 4)).astype(np.uint8).ravel().view(np.uint16)
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """A mask of all ones where a 32-bit value is negative, and of zeros elsewhere."""
+    return values >> 31
 
 
 def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -96,23 +114,24 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     lanes, steps = _shape(len(ids))
     mixer, room = _Mixer(vocabulary, lanes), steps + 2
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, firsts = np.zeros(lanes * room, np.uint64), np.arange(lanes) * room
+    words, carries = np.zeros(lanes * room, np.uint32), []
+    firsts = np.arange(lanes) * room
     ends = firsts.copy()
-    for row in np.pad(ids, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps).T.astype(np.int64, order="C"):
-        start, size = mixer.interval(row)
+    for row in np.pad(ids, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps).T.astype(np.int32, order="C"):
+        start, size = mixer.advance(row)
         unit = width >> _TOTAL_BITS
         skipped, width = unit * start, unit * size
         low += skipped
-        words[ends[low < skipped] - 1] += 1
+        carries.append(ends.take(np.flatnonzero(low < skipped)) - 1)
         narrow = np.flatnonzero(width < _WORD)
-        words[ends[narrow]] = low[narrow] >> 32
-        ends[narrow] += 1
-        low[narrow] <<= 32
+        end, settled = ends[narrow], low[narrow]
+        words[end], low[narrow], ends[narrow] = settled >> 32, settled << 32, end + 1
         width[narrow] <<= 32
-        mixer.update(row)
     words[ends], words[ends + 1] = np.divmod(low, _WORD)
     lengths = ends + 2 - firsts
-    words = words[ranges(firsts, lengths)]
+    words = words[ranges(firsts, lengths)].astype(np.int64)
+    lane, place = np.divmod(np.concatenate(carries), room)
+    np.add.at(words, offsets_of(lengths)[lane] + place, 1)
     while len(carrying := np.flatnonzero(words >= _WORD)):
         words[carrying] -= _WORD
         words[carrying - 1] += 1
@@ -123,20 +142,20 @@ def decode_ids(code: bytes, count: int, vocabulary: int) -> np.ndarray:
     """The inverse of ``encode_ids``."""
     lanes, steps = _shape(count)
     mixer, ids = _Mixer(vocabulary, lanes), np.empty((steps, lanes), np.int32)
-    words = np.frombuffer(code, "<u4", offset=2 * lanes).astype(np.uint64)
+    words = np.frombuffer(code, "<u4", offset=2 * lanes).copy()
     unread = offsets_of(np.frombuffer(code, "<u2", lanes))[:-1] + 2
-    point, width = words[unread - 2] << 32 | words[unread - 1], np.full(lanes, 2**64 - 1, np.uint64)
+    point = words[unread - 2].astype(np.uint64) << 32 | words[unread - 1]
+    width = np.full(lanes, 2**64 - 1, np.uint64)
     for step in range(steps):
         unit = width >> _TOTAL_BITS
-        ids[step] = row = mixer.find((point // unit).view(np.int64))
-        start, size = mixer.interval(row)
+        ids[step] = row = mixer.find((point // unit).astype(np.int32))
+        start, size = mixer.advance(row)
         point -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _WORD)
-        point[narrow] = point[narrow] << 32 | words[unread[narrow]]
-        unread[narrow] += 1
+        place = unread[narrow]
+        point[narrow], unread[narrow] = point[narrow] << 32 | words[place], place + 1
         width[narrow] <<= 32
-        mixer.update(row)
     return ids.T.ravel()[:count]
 
 

@@ -3,26 +3,20 @@
 from __future__ import annotations
 
 import os
-import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from vouchmark.llm.arrays import Pieces, byte_set, cut, utf8
+from vouchmark.llm.arrays import Pieces, cut, utf8
 
 # The vocabulary files that the jobs use.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# The larger a chunk, the smaller the share of its words that are distinct.
-TOKENIZER_CHUNK_BYTES = 2**23
-
-_LETTERS = byte_set(string.ascii_letters.encode())
-_PRINTED = byte_set(bytes(range(33, 127)))
-_PUNCTUATION = byte_set(b".,!\n ")
-# First bytes of characters that can't be white space or open a special token such as <|end|>.
-_WORD_STARTS = _LETTERS | byte_set(string.digits.encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_LOWER_CASE, _DIGITS, _PRINTED = range(0x61, 0x7B), range(0x30, 0x3A), range(0x21, 0x7F)
+# Beyond ASCII, white space starts with one of these bytes or with 0xC2.
+_WIDE_SPACE_STARTS = range(0xE1, 0xE4)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -36,9 +30,16 @@ def cut_at_word_edges(texts: pa.Array) -> Pieces:
     That is before a space that precedes a word, between a letter and punctuation, and after a single line break.
     """
     data, _ = utf8(texts)
-    at = 1 + np.flatnonzero(data[1:-1] <= ord("."))
-    previous, byte, opens_word = data[at - 1], data[at], _WORD_STARTS[data[at + 1]]
+    letter = _within(data | 0x20, _LOWER_CASE)
+    opens_word = letter | _within(data, _DIGITS) | (data > 0xC2) & ~_within(data, _WIDE_SPACE_STARTS)
+    space, line_break = data == ord(" "), data == ord("\n")
+    punctuation = space | line_break | (data == ord(".")) | (data == ord(",")) | (data == ord("!"))
     before = np.zeros(len(data), bool)
-    before[at] = (byte == ord(" ")) & opens_word | _LETTERS[previous] & _PUNCTUATION[byte]
-    before[1 + at[(byte == ord("\n")) & _PRINTED[previous] & opens_word]] = True
+    before[:-1] = space[:-1] & opens_word[1:]
+    before[1:] |= letter[:-1] & punctuation[1:]
+    before[2:] |= _within(data[:-2], _PRINTED) & line_break[1:-1] & opens_word[2:]
     return cut(texts, before)
+
+
+def _within(data: np.ndarray, codes: range) -> np.ndarray:
+    return data - np.uint8(codes.start) < len(codes)
