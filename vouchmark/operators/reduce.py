@@ -21,6 +21,11 @@ def dedupe_rows(rows: DataFrame, order: str, count_as: str | None = None) -> Dat
     return rows.groupBy(*content).agg(F.min(order).alias(order), *counted)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. A hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def nulls_last(column: str, *then: str) -> Column:
     """A value that sorts by ``column`` with its nulls last, then by the other columns, and holds them all."""
     return F.struct(F.isnull(column).alias("missing"), column, *then)

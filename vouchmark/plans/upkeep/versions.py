@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchmark.operators.reduce import row_hash
 from vouchmark.sources.schemas import ROW_NUMBER, TABLES
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import Source, Tables
@@ -61,9 +62,7 @@ def pending_exports(tables: Tables, applied: Collection[str]) -> dict[str, str]:
     new or altered row does.
     """
     raw = tables.raw("referral_updates")
-    # A hash skips nulls, so their places are hashed as well.
-    content = F.xxhash64(*raw.columns, *map(F.isnull, raw.columns))
-    rows = raw.select(export_day().alias("day"), content.alias("content")).distinct()
+    rows = raw.select(export_day().alias("day"), row_hash(raw.columns).alias("content")).distinct()
     days = rows.groupBy("day").agg(F.hex(F.bit_xor("content"))).collect()
     return {day: label for day, fingerprint in sorted(days) if (label := f"export-{day}-{fingerprint}") not in applied}
 
