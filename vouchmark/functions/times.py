@@ -26,6 +26,12 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}T{_CLOCK}Z\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_utc_timestamp(text: Column) -> Column:
+    """Like ``parse_timestamp``, also with a blank for ``T``, six fraction digits, and ``+00:00`` or no zone."""
+    spelling = rf"\A{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|\+00:00)?\z"
+    return F.when(text.rlike(spelling), text.try_cast("timestamp_ntz"))
+
+
 def parse_any_timestamp(text: Column) -> Column:
     """Read any ISO-like day or time: with a blank or ``T``, any fraction, and an offset or none, which means UTC."""
     with_seconds = F.regexp_replace(F.trim(text), r"\A(.{11}\d\d:\d\d)(?!:)", "$1:00")

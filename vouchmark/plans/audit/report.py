@@ -161,7 +161,8 @@ def publish_report(tables: Tables, folder: str, strict: bool, options: AuditOpti
     if strict:
         require_readable(tables)
     report = build_report(tables, options)
-    return publish_csv(report.orderBy(ROW_ID) if in_order else report, f"{folder}/referral_report")
+    rows = report.orderBy(ROW_ID) if in_order else report
+    return publish_csv(rows, f"{folder}/referral_report", fraction_digits=tables.reading.fraction_digits)
 
 
 def publish_loaded_report(

@@ -1,0 +1,70 @@
+"""Loading the well-formed CSV dumps of another system with Spark's own reader.
+
+The files lie in ``<folder>/<table>/``. They carry ``row_no`` or ``id``, so how a table is split into files doesn't
+matter. An empty field is null, ``""`` is empty text, and all other text is kept as it is. Unlike with ``CsvLoad``,
+nothing is set aside: a record that doesn't fit its header stops the load.
+"""
+
+from __future__ import annotations
+
+import csv
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from vouchmark.operators.reshape import union_all
+from vouchmark.sources.csv_exports import TEXT_OPTIONS, reveal_hidden_files
+from vouchmark.sources.files import Location
+from vouchmark.sources.schemas import SOURCE_TABLES
+from vouchmark.sources.sinks import exact_csv_reader
+from vouchmark.sources.tables import SourceError
+from vouchmark.workspace import materialize, scratch_folder
+
+_FILE = "_metadata.file_path"
+
+
+def load_dump(
+    spark: SparkSession, folder: str, table: str, columns_by_name: bool = False, multi_line_fields: bool = False
+) -> DataFrame:
+    """One table's typed rows, parsed once and stored. Files with the same header are read in one scan.
+
+    With ``columns_by_name``, each file can have the columns in its own order, and others among them. With
+    ``multi_line_fields``, a quoted field can hold line breaks; a file can't be split then, and takes one task.
+    """
+    paths, (copies, _) = [f"{folder}/{table}"], scratch_folder(spark)
+    if not Location(spark, paths[0]).exists():
+        raise SourceError(f"Table {table} is missing.")
+    if reveal_hidden_files(spark, paths[0], copies):
+        paths.append(copies)
+    scans = []
+    for header, files in _files_by_header(spark, paths).items():
+        reader = exact_csv_reader(spark, _schema(table, header, min(files), columns_by_name))
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        rows = reader.csv(paths, multiLine=multi_line_fields, lineSep=line_end, recursiveFileLookup=True)
+        # Spark applies this filter to its listing, so files with another header are never opened.
+        scans.append(rows.where(F.col(_FILE).isin(files)).select(*SOURCE_TABLES[table].columns))
+    if not scans:
+        raise SourceError(f"Table {table} has no file with a header.")
+    return materialize(union_all(scans))
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Only each file's first split is used. The result is no larger than Spark's own listing of the files."""
+    starts = spark.read.options(**TEXT_OPTIONS).text(paths).where("_metadata.file_block_start = 0")
+    lines = starts.select(F.col(_FILE).alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return dict(headers.groupBy("header").agg(F.collect_list("file")).collect())
+
+
+def _schema(table: str, header: str, file: str, by_name: bool) -> StructType:
+    """The schema of the files with this header. Unknown columns are named by their place."""
+    declared, names = SOURCE_TABLES[table].columns, next(csv.reader([header]), [])
+    if missing := [name for name in declared if name not in names]:
+        raise SourceError(f"File {file} lacks these columns: {', '.join(missing)}.")
+    if repeated := [name for name in declared if names.count(name) > 1]:
+        raise SourceError(f"File {file} repeats these columns: {', '.join(repeated)}.")
+    if not by_name and names != list(declared):
+        raise SourceError(f"File {file} has its columns in another order, or more of them.")
+    fields = (f"{name} {declared[name]}" if name in declared else f"_{at} string" for at, name in enumerate(names))
+    return StructType.fromDDL(", ".join(fields))

@@ -11,7 +11,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from vouchmark.sources.files import Location
 
@@ -21,19 +22,24 @@ _CSV_FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
 # The reader puts its null token in place of an empty unquoted field. Using Unicode noncharacters for the
 # token keeps it from also taking a quoted empty text for a null.
 _NULL_TOKEN = "\ufdd0\ufdd1"
 
 
-def publish_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), fraction_digits: int = 3) -> DataFrame:
     """Write CSV part files, each with a header. A null is an empty field and empty text is ``""``."""
+    times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss." + "S" * fraction_digits}
     with _replacing(rows.sparkSession, folder) as draft:
-        rows.write.partitionBy(*partition_by).options(**_CSV_FORMAT).csv(draft)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_FORMAT)
-    return reader.csv(folder, multiLine=True, nullValue=_NULL_TOKEN, mode="FAILFAST").select(*rows.columns)
+        rows.write.partitionBy(*partition_by).options(**_CSV_FORMAT, **times).csv(draft)
+    reader = exact_csv_reader(rows.sparkSession, rows.schema).options(**times)
+    return reader.csv(folder, multiLine=True).select(*rows.columns)
+
+
+def exact_csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader that tells null from empty text, keeps outer blanks, and stops at a record that doesn't fit."""
+    return spark.read.schema(schema).options(**_CSV_FORMAT, nullValue=_NULL_TOKEN, mode="FAILFAST")
 
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:

@@ -9,9 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.functions.text import title_case
-from vouchmark.functions.times import known_zone, parse_any_timestamp, parse_date, parse_timestamp, to_local_time
+from vouchmark.functions.times import (
+    known_zone,
+    parse_any_timestamp,
+    parse_date,
+    parse_timestamp,
+    parse_utc_timestamp,
+    to_local_time,
+)
 from vouchmark.operators.joins import crowded_keys, lookup_join
-from vouchmark.operators.reduce import dedupe_rows
+from vouchmark.operators.reduce import dedupe_rows, row_hash
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import ROW_NUMBER, SOURCE_TABLES, TABLES
 
@@ -37,11 +44,19 @@ class InputOptions:
         Find a CSV file's columns by the names in its header, in any order and among others.
     ``whole_row_copies``
         Don't trust the ids of Parquet tables or DataFrames: as in CSV, only wholly equal rows are copies.
+    ``utc_time_spellings``
+        Stricter than ``any_time_format``: only whole UTC times with up to six fraction digits, and days as usual.
     """
 
     any_time_format: bool = False
     columns_by_name: bool = False
     whole_row_copies: bool = False
+    utc_time_spellings: bool = False
+
+    @property
+    def fraction_digits(self) -> int:
+        """How many digits of a second the times that are read can have."""
+        return 6 if self.any_time_format or self.utc_time_spellings else 3
 
 
 USUAL_INPUT = InputOptions()
@@ -166,7 +181,7 @@ def open_tables(spark: SparkSession, source: Source, reading: InputOptions) -> T
 
     def in_file_order(name: str) -> DataFrame:
         rows = tables.raw(name)
-        tie_break = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("tie_break")
+        tie_break = row_hash(rows.columns).alias("tie_break")
         return rows.withColumn(FILE_ORDER, F.struct(TABLES[name].order, tie_break)).drop(ROW_NUMBER)
 
     return UnkeyedTables(spark, {name: in_file_order(name) for name in SOURCE_TABLES}, reading)
@@ -175,7 +190,9 @@ def open_tables(spark: SparkSession, source: Source, reading: InputOptions) -> T
 def parsed_columns(name: str, reading: InputOptions = USUAL_INPUT) -> dict[str, Column]:
     """How each of a table's time, day and zone columns is read."""
     spec = TABLES[name]
-    read_time, read_day = [parse_any_timestamp] * 2 if reading.any_time_format else (parse_timestamp, parse_date)
+    read_time, read_day = parse_utc_timestamp if reading.utc_time_spellings else parse_timestamp, parse_date
+    if reading.any_time_format:
+        read_time = read_day = parse_any_timestamp
     return {
         **{column: read_time(F.col(column)) for column in spec.times},
         **{column: read_day(F.col(column)) for column in spec.days},
