@@ -11,12 +11,14 @@ be huge, so its pairs are never listed:
 Every comparison first looks at the packed signatures, and confirms a promising pair on the full sets.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import flat, lists, offsets_of, ranges, sums
+from vouchmark.llm.arrays import flat, lists, offsets_of, owners, ranges, run_starts, sums
 from vouchmark.llm.corpus import annotate, attach, filter_rows, row_key
 from vouchmark.llm.linked_groups import linked_groups
 from vouchmark.llm.minhash import MinHash, shingle_sets
@@ -26,6 +28,8 @@ from vouchmark.workspace import materialize, materialize_counted
 # A tile is two blocks of about this many shingles. Each set counts for some more, which bounds their number too.
 BLOCK_SHINGLES = 1_000_000
 _SHINGLES_PER_SET = 1_000
+# Tiles go to one task together if their distinct sets fill no more blocks than this.
+_BUNDLE_BLOCKS = 8
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -149,17 +153,37 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
     in_core, cores, others = F.col("component") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
     block = F.when(in_core, others + F.pmod("node", cores)).otherwise(F.pmod("node", others))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + cores) - 1), block)
-    met = planned.distinct().select("node", "component", "roster", block.alias("a"), F.explode(partners).alias("b"))
+    met = planned.distinct().select("*", block.alias("a"), F.explode(partners).alias("b"))
     tile = F.xxhash64("roster", F.least("a", "b"), F.greatest("a", "b"))
-    tiles, count = materialize_counted(met.select("node", "component", tile.alias("tile")))
+    tiles, count = materialize_counted(met.select("node", "n_shingles", "component", "core", tile.alias("tile")))
     if not count:
         return tiles.select("node", "component").toDF("src", "dst")
 
-    def search(members: pa.Table) -> pa.Table:
-        links = np.array(_spanning_links(members, minhash), np.int64).reshape(-1, 2)
+    def search(bundle: pa.Table) -> pa.Table:
+        found = {link for tile in _tiles_of(bundle.combine_chunks()) for link in _spanning_links(tile, minhash)}
+        links = np.array(sorted(found), np.int64).reshape(-1, 2)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
-    return salted_join(tiles, sets, "node", "inner", "tile").groupBy("tile").applyInArrow(search, "src long, dst long")
+    bundles = salted_join(materialize(_bundled(tiles)), sets, "node", "inner", "bundle")
+    return bundles.groupBy("bundle").applyInArrow(search, "src long, dst long")
+
+
+def _bundled(tiles: DataFrame) -> DataFrame:
+    """Each node's ``tiles`` per ``bundle``, so that its set is shuffled once for all of them.
+
+    The tiles around one core mostly hold the same nodes, and form one bundle if they fit. Otherwise each is its own.
+    """
+    nodes = tiles.select("core", "node", "n_shingles").distinct()
+    weights = nodes.groupBy("core").agg(F.sum(F.col("n_shingles") + _SHINGLES_PER_SET).alias("weight"))
+    bundle = F.when(F.col("weight") <= _BUNDLE_BLOCKS * BLOCK_SHINGLES, F.col("core")).otherwise(F.col("tile"))
+    weighed = attach(tiles, weights, "core", "inner", "node")
+    return weighed.groupBy(bundle.alias("bundle"), "node", "component").agg(F.collect_list("tile").alias("tiles"))
+
+
+def _tiles_of(bundle: pa.Table) -> Iterator[pa.Table]:
+    tiles, offsets = flat(bundle["tiles"].combine_chunks())
+    order = np.argsort(tiles, kind="stable")
+    return map(bundle.take, np.split(owners(offsets)[order], np.flatnonzero(run_starts(tiles[order]))[1:]))
 
 
 def _spanning_links(tile: pa.Table, minhash: MinHash) -> list[tuple[int, int]]:
