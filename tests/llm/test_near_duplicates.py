@@ -45,7 +45,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(found.collect(), by_comparing_all_pairs(rows))
 
 
-def test_small_tiles_alone_find_every_link_without_any_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("bundle_blocks", [0, 8])
+def test_small_tiles_alone_find_every_link_without_any_broadcast(spark, monkeypatch, bundle_blocks):
+    monkeypatch.setattr(near_duplicates, "_BUNDLE_BLOCKS", bundle_blocks)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 15_000)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(near_duplicates, "_links_to_smallest", lambda *_: spark.sql("SELECT 0L src, 0L dst"))
