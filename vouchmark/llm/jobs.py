@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder of Parquet tables, with one row of findings per document or page."""
+"""Each corpus operator as a job over a folder of Parquet tables, with its findings as a table."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.llm.bpe import ByteVocabulary, encode_and_decode
+from vouchmark.llm.clustering import cluster_vectors, quantize
 from vouchmark.llm.corpus import in_fold, read_table, whole_text
 from vouchmark.llm.decontamination import flag_contamination
 from vouchmark.llm.deobfuscation import fit_restorer
 from vouchmark.llm.language import fit_languages, identify_languages
 from vouchmark.llm.language_model import score_documents
+from vouchmark.llm.lexical_search import search_documents
 from vouchmark.llm.near_duplicates import near_duplicate_groups
+from vouchmark.llm.packing import cut_pieces, place_pieces
 from vouchmark.llm.quality import judge_quality
 from vouchmark.llm.sharding import assign_shards
 from vouchmark.llm.token_files import read_token_files, write_token_files
@@ -20,6 +23,7 @@ from vouchmark.llm.toxicity import fit_toxicity, score_toxicity
 from vouchmark.llm.warc_reader import read_warc
 from vouchmark.llm.warc_writer import PAGE_ID_HEADER, write_warc
 from vouchmark.operators.joins import salted_join
+from vouchmark.operators.reshape import constant_rows
 from vouchmark.workspace import materialize, output_folder
 
 
@@ -118,6 +122,32 @@ def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFr
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def embedding_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Cluster the embeddings, and give each one's cluster and distance, the inertias and its centroid's digest."""
+    vectors = quantize(read_table(spark, source, "embeddings"), dimensions=64, scale=64)
+    centroids, assigned = cluster_vectors(vectors, clusters=16, iterations=3, seed=1)
+    inertias = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    described = [dict(cluster=n, cluster_inertia=own, centroid=centroids[n].tolist()) for n, own in inertias.items()]
+    clusters = constant_rows(spark, described, "cluster int, cluster_inertia long, centroid array<long>")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        *("vec_id", "cluster", "distance", "cluster_inertia"),
+        F.lit(sum(inertias.values())).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 2,048 tokens, and give every piece's place and the CRC of its ids."""
+    tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    pieces = cut_pieces(read_table(spark, source, "documents"), tokenizer, end_id=0, capacity=2_048)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2_048)
+
+
+def benchmark_search(spark: SparkSession, source: str) -> DataFrame:
+    """Rank all documents for each item of ``benchmark`` by BM25, and list its ten best."""
+    return search_documents(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"), top=10)
+
+
 def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits make eight of base 32, which are then put in the alphabet of RFC 4648."""
     digits = F.concat(*(F.lpad(F.conv(sha1_hex.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)))

@@ -12,7 +12,6 @@ model, so it can be read by itself. Its numbers are little-endian:
 from __future__ import annotations
 
 import math
-import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -23,66 +22,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from vouchmark.llm.arrays import chunks, flat, lists, offsets_of, strings
+from vouchmark.llm.arrays import chunks, lists, offsets_of, strings
 from vouchmark.llm.corpus import arrow_schema, shuffle_partitions, whole_text
 from vouchmark.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
 from vouchmark.llm.task_files import absolute, create, open_file, part_name, start_folder
-from vouchmark.llm.tokenizing import cut_at_word_edges
+from vouchmark.llm.tokenizing import WordTokenizer
 from vouchmark.operators.ordered import running, sum_before
 from vouchmark.workspace import materialize
 
 _MAGIC = b"TOK1"
 _SEAL, _HEADER = "<4sI", "<IIIQQ"
 _BLOCKS = "file string, offset long, length long, n_ids long"
-_MAX_REMEMBERED_BYTES = 2**26
-_LIBRARY_BYTES = 2**13
-# Has every kind of place at which texts are cut.
-_PROBE = "One two,  three.\nFour!! 56 é\n\nseven's "
-
-
-class _WordTokenizer:
-    """Has the tokenizers library encode each distinct word once, and remembers the words of earlier blocks."""
-
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self.vocabulary = self._tokenizer.get_vocab_size()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        ends = [number for token, number in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
-        self._ends_word = np.isin(np.arange(self.vocabulary), ends)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        pieces = cut_at_word_edges(texts)
-        places = pc.index_in(pieces.distinct, self._words).fill_null(-1).to_numpy().copy()
-        is_word = pc.match_substring_regex(pieces.distinct, r"^ ?\pL+$").to_numpy(False) & self._ends_word.any()
-        for kind, ask in ((is_word, self._ask_in_one_text), (~is_word, self._ask_library)):
-            unknown = np.flatnonzero(kind & (places < 0))
-            new, places[unknown] = pieces.distinct.take(unknown), len(self._words) + np.arange(len(unknown))
-            encoded = (ask(new[some]) for some in chunks(pc.binary_length(new), _LIBRARY_BYTES))
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return pieces.expand(*flat(self._ids.take(places)))
-
-    def agrees_with_library(self, text: str) -> bool:
-        return self.encode(pa.array([text]))[0].tolist() == self._ask_library(pa.array([text]))[0].as_py()
-
-    def _ask_in_one_text(self, words: pa.Array) -> pa.Array:
-        """Much quicker than a text per word, and possible where the tokens themselves tell which of them end a word."""
-        ids, _ = flat(self._ask_library(pa.array([" ".join(map(str.lstrip, words.to_pylist()))])))
-        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-        return lists(ids, offsets) if len(offsets) == len(words) + 1 else self._ask_library(words)
-
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
 
 def write_token_files(
@@ -95,16 +46,14 @@ def write_token_files(
     text, and repeated rows are all written. Other columns are ignored, and no rows give an empty index. A tokenizer
     whose tokens reach across words raises ``ValueError``.
     """
-    folder, checked = absolute(folder), _WordTokenizer(tokenizer_json)
-    vocabulary = max(checked.vocabulary, end_id + 1)
-    if vocabulary > MAX_VOCABULARY or not checked.agrees_with_library(_PROBE):
-        raise ValueError(f"The tokenizer must encode word by word, into ids below {MAX_VOCABULARY}.")
+    folder, vocabulary = absolute(folder), max(WordTokenizer(tokenizer_json).vocabulary, end_id + 1)
+    if vocabulary > MAX_VOCABULARY:
+        raise ValueError(f"The ids must be below {MAX_VOCABULARY}.")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, name, blocks = _WordTokenizer(tokenizer_json), part_name(".tok"), []
+        tokenizer, name, blocks = WordTokenizer(tokenizer_json), part_name(".tok"), []
         with create(folder, name) as file:
             for batch in chain([first], batches):
                 for rows in chunks(pc.binary_length(batch["text"]), block_bytes):

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from vouchmark.llm.arrays import Pieces, cut, utf8
+from vouchmark.llm.arrays import Pieces, chunks, cut, flat, lists, utf8
 
 # The vocabulary files that the jobs use.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -17,11 +19,65 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 _LOWER_CASE, _DIGITS, _PRINTED = range(0x61, 0x7B), range(0x30, 0x3A), range(0x21, 0x7F)
 # Beyond ASCII, white space starts with one of these bytes or with 0xC2.
 _WIDE_SPACE_STARTS = range(0xE1, 0xE4)
+_MAX_REMEMBERED_BYTES = 2**26
+_LIBRARY_BYTES = 2**13
+# Has every kind of place at which texts are cut.
+_PROBE = "One two,  three.\nFour!! 56 é\n\nseven's "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise FileNotFoundError(f"Name the folder that holds {name}, or set TOKENIZER_DIR to it.")
+    return Path(folder, name).read_text(encoding="utf-8")
+
+
+class WordTokenizer:
+    """Has the tokenizers library encode each distinct word once, and remembers the words of earlier texts.
+
+    A tokenizer whose tokens reach across words raises ``ValueError``.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self.vocabulary = self._tokenizer.get_vocab_size()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends = [number for token, number in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(self.vocabulary), ends)
+        self._forget()
+        probe = pa.array([_PROBE])
+        if self.encode(probe)[0].tolist() != self._ask_library(probe)[0].as_py():
+            raise ValueError("The tokenizer must encode word by word.")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, and their offsets."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        pieces = cut_at_word_edges(texts)
+        places = pc.index_in(pieces.distinct, self._words).fill_null(-1).to_numpy().copy()
+        is_word = pc.match_substring_regex(pieces.distinct, r"^ ?\pL+$").to_numpy(False) & self._ends_word.any()
+        for kind, ask in ((is_word, self._ask_in_one_text), (~is_word, self._ask_library)):
+            unknown = np.flatnonzero(kind & (places < 0))
+            new, places[unknown] = pieces.distinct.take(unknown), len(self._words) + np.arange(len(unknown))
+            encoded = (ask(new[some]) for some in chunks(pc.binary_length(new), _LIBRARY_BYTES))
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        return pieces.expand(*flat(self._ids.take(places)))
+
+    def _ask_in_one_text(self, words: pa.Array) -> pa.Array:
+        """Much quicker than a text per word, and possible where the tokens themselves tell which of them end a word."""
+        ids, _ = flat(self._ask_library(pa.array([" ".join(map(str.lstrip, words.to_pylist()))])))
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return lists(ids, offsets) if len(offsets) == len(words) + 1 else self._ask_library(words)
+
+    def _ask_library(self, texts: pa.Array) -> pa.Array:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
 
 def cut_at_word_edges(texts: pa.Array) -> Pieces:
