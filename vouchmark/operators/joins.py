@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when a key is hot or missing. All of them are lazy."""
+"""Equi-joins that stay balanced when a key is hot or missing."""
 
 from __future__ import annotations
 
@@ -61,15 +61,20 @@ def salted_join(
     return lookup_join(table, lookup, on, how, spread_by, crowded_keys(table, on, spread_by, row_count))
 
 
-def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: DataFrame | None) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, crowded: DataFrame | None, lazy: bool = True
+) -> DataFrame:
     """A left ``lookup_join`` for a lookup that can itself have very many distinct rows per key.
 
     Adaptive execution can't split the right side of a left join. So such a key's lookup rows are dealt into parts of
     a thousand or more, which different tasks join. A row is copied once per part, far fewer times than it matches.
     The last column of the lookup takes no part in the search, so that it can be an aggregate over the others.
+    Unless it is ``lazy``, that search runs at once.
     """
     content = lookup.columns[:-1]
     wide = crowded_keys(lookup, key, content)
+    if not lazy and (wide := found_now(wide)) is None:
+        return lookup_join(rows, lookup, key, "left", spread_by, crowded)
     part = F.pmod(F.hash(*content), "_parts")
     dealt = _with_parts(lookup, [key], wide).withColumns({"_part": part, "_found": F.lit(True)})
     copies = _with_parts(rows, [key], wide).withColumns({"_part": _each_part(), "_whole": F.col("_parts") == 1})
@@ -94,6 +99,12 @@ def crowded_keys(table: DataFrame, on: Names, spread_by: Names, row_count: int |
     return busiest.limit(_KEYS_PER_PARTITION * partitions).select(*keys, parts.alias("_parts"))
 
 
+def found_now(crowded: DataFrame) -> DataFrame | None:
+    """Run a search for ``crowded_keys`` once. Later plans hold its few rows, or no salting at all if there are none."""
+    found = crowded.toArrow()
+    return crowded.sparkSession.createDataFrame(found, crowded.schema) if found.num_rows else None
+
+
 def _with_parts(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
     partners = [f"_crowded_{key}" for key in keys[: len(crowded.columns) - 1]]
     condition = reduce(and_, (F.col(key) == F.col(partner) for key, partner in zip(keys, partners)))

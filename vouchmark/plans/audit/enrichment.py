@@ -65,7 +65,7 @@ def join_payment(referrals: DataFrame, tables: Tables) -> DataFrame:
         .withColumnsRenamed({"transaction_at": "transaction_at_utc", FILE_ORDER: "payment_order"})
     )
     crowded = tables.crowded("user_referrals", "transaction_id")
-    return fan_out_join(referrals, payments, "transaction_id", tables.referral_key, crowded)
+    return fan_out_join(referrals, payments, "transaction_id", tables.referral_key, crowded, tables.lazy)
 
 
 def join_reward_log(referrals: DataFrame, tables: Tables) -> DataFrame:

@@ -166,7 +166,7 @@ def referral_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def unnumbered_report(spark: SparkSession, source: Source) -> DataFrame:
     """List the report's rows without their ids. Building this runs no job, and filters on a referral reach its scan."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, lazy=True)
     return audit(tables.normalized("user_referrals").distinct(), tables).select(*content_columns())
 
 

@@ -17,7 +17,7 @@ from vouchmark.functions.times import (
     parse_utc_timestamp,
     to_local_time,
 )
-from vouchmark.operators.joins import crowded_keys, lookup_join
+from vouchmark.operators.joins import crowded_keys, found_now, lookup_join
 from vouchmark.operators.reduce import dedupe_rows, row_hash
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import ROW_NUMBER, SOURCE_TABLES, TABLES
@@ -46,12 +46,15 @@ class InputOptions:
         Don't trust the ids of Parquet tables or DataFrames: as in CSV, only wholly equal rows are copies.
     ``utc_time_spellings``
         Stricter than ``any_time_format``: only whole UTC times with up to six fraction digits, and days as usual.
+    ``multi_line_fields``
+        A line break inside a quoted CSV field belongs to the field, and doesn't end the record.
     """
 
     any_time_format: bool = False
     columns_by_name: bool = False
     whole_row_copies: bool = False
     utc_time_spellings: bool = False
+    multi_line_fields: bool = False
 
     @property
     def fraction_digits(self) -> int:
@@ -65,18 +68,22 @@ USUAL_INPUT = InputOptions()
 class Tables:
     """The input tables, from a folder that holds ``<table>.parquet`` or from given DataFrames.
 
-    A table is opened, and its columns are checked, when a job first asks for it.
+    A table is opened, and its columns are checked, when a job first asks for it. It is searched for crowded keys once,
+    when a join first needs them. ``lazy`` tables run nothing early, and leave that search in the plan of every join.
     """
 
     # The column that tells distinct referrals apart.
     referral_key = "referral_id"
 
-    def __init__(self, spark: SparkSession, source: Source, reading: InputOptions = USUAL_INPUT) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, reading: InputOptions = USUAL_INPUT, lazy: bool = False
+    ) -> None:
         self.spark = spark
         self.reading = reading
+        self.lazy = lazy
         self._source = source
         self._opened: dict[str, DataFrame] = {}
-        self._crowded: dict[tuple[str, ...], DataFrame] = {}
+        self._crowded: dict[tuple[str, ...], DataFrame | None] = {}
 
     def raw(self, name: str) -> DataFrame:
         """The rows as they were exported."""
@@ -105,7 +112,8 @@ class Tables:
         columns = _REFERENCES if name == "user_referrals" and column in _REFERENCES else (column,)
         if (name, *columns) not in self._crowded:
             values = self.parsed(name).select(F.explode(F.array(*columns)).alias("value"), FILE_ORDER)
-            self._crowded[name, *columns] = crowded_keys(values, "value", FILE_ORDER)
+            search = crowded_keys(values, "value", FILE_ORDER)
+            self._crowded[name, *columns] = search if self.lazy else found_now(search)
         return self._crowded[name, *columns]
 
     def join_to_referrals(self, referrals: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
