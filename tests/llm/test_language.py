@@ -1,3 +1,9 @@
+import math
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -53,3 +59,35 @@ def test_decoding_corrects_a_wrong_bit(languages):
     for flip in 1 - 2 * np.eye(codewords.shape[1]):
         assert decoder.decode(5.0 * codewords * flip).argmax(axis=1).tolist() == list(range(languages))
     assert np.allclose(decoder.decode(np.zeros((1, codewords.shape[1]))), 1 / languages)
+
+
+def test_scripts_that_training_never_saw_are_ambiguous(spark):
+    latin = fit_languages(documents(spark, [row for row in TRAINING if row[2] != "cc"]))
+    texts = ["Сегодня хорошая погода, пойдём гулять. " * 5, "今天天气很好，我们去公园散步吧。" * 5]
+    texts.append(f"{prose(1)} 北京")
+    found = identify_languages(documents(spark, enumerate(texts)), latin).collect()
+    assert [row.ambiguous for row in found] == [True, True, False]
+
+
+def test_of_tied_languages_the_first_by_name_wins(spark, model):
+    found = identify_languages(documents(spark, [(1, "word")]), replace(model, weights=0 * model.weights)).first()
+    assert (found.lang_pred, found.ambiguous) == ("aa", True)
+
+
+def test_predictions_equal_counting_and_decoding_by_hand(spark, model):
+    def by_hand(text):
+        data = b"   " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode())
+        grams = (int.from_bytes((data + b"  ")[at : at + n]) for at in range(len(data)) for n in (1, 2, 3))
+        counts = Counter(gram * 0x9E3779B1 % 2**32 >> 20 for gram in grams)
+        norm = math.hypot(*map(math.log1p, counts.values()))
+        scores = sum(math.log1p(count) / norm * model.weights[bucket] for bucket, count in counts.items())
+        odds = [
+            math.exp(-2 * sum(t * math.log1p(math.exp(-bit * s)) for t, bit, s in zip(trust, codeword, scores)))
+            for trust, codeword in zip(model.trust, model.codewords)
+        ]
+        return model.languages[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), rel=1e-5)
+
+    mixes = product((1, 9), SYLLABLES, SYLLABLES)
+    texts = [f"{prose(n, n, one)}, {prose(n, 4, other).upper()}!" for n, one, other in mixes]
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    assert [(row.lang_pred, row.score) for row in found] == list(map(by_hand, texts))

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ from tests.llm.texts import documents, odd_rows, prose
 from tests.rows import frame
 from vouchmark.llm import quantiles
 from vouchmark.llm.jobs import document_quality
-from vouchmark.llm.quality import judge_quality
+from vouchmark.llm.quality import RULES, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,3 +66,38 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+def test_a_source_sets_its_own_standard_without_a_step_at_any_size(spark):
+    rows = [(number, prose(number), "aa", "books") for number in range(1_500)]
+    rows += [(-1, " | ".join(prose(n).split()), "aa", f"{size}") for size in (2, 12, 99, 100) for n in range(size)]
+    kept = Counter(row.source for row in judge_quality(documents(spark, rows)).where("kept").collect())
+    assert kept == {"books": 1_500, "12": 12, "99": 99, "100": 100}
+
+
+def test_verdicts_equal_fences_worked_out_from_sorted_lists(spark, medium_dir):
+    rows = judge_quality(spark.read.parquet(f"{medium_dir}/documents.parquet")).collect()
+    sound, growth, broken = [row for row in rows if not row.base_failed], 1.01 / 0.99, set()
+
+    def with_prior(rule, peers, wider):
+        ratios = (row[rule.count] / row[rule.per] for row in peers)
+        own = [2 * growth ** math.ceil(math.log(ratio, growth)) / (growth + 1) if ratio else 0 for ratio in ratios]
+        return sorted(own + [wider[math.ceil((n + 0.5) * len(wider) / 20) - 1] for n in range(20) if wider])
+
+    for rule in RULES:
+        corpus = with_prior(rule, sound, [])
+        for lang, source in {(row.lang, row.source) for row in sound}:
+            language = [row for row in sound if row.lang == lang]
+            group = [row for row in language if row.source == source]
+            peers = with_prior(rule, group, with_prior(rule, language, corpus))
+            first, third = np.quantile(peers, [0.25, 0.75], method="inverted_cdf")
+            reach = 3 * max(third - first, rule.min_spread)
+            low = first - reach if rule.two_sided else 0
+            broken |= {row.doc_id for row in group if not low <= row[rule.count] / row[rule.per] <= third + reach}
+    assert broken and {row.doc_id for row in rows if row.kept} == {row.doc_id for row in sound} - broken
+
+
+def test_a_tie_with_the_fence_passes(spark):
+    rows = [(number, prose(number) + "#" * (number == 0)) for number in range(9)]
+    rejected = judge_quality(documents(spark, rows), RULES[1:2], fence=0).where("NOT kept")
+    assert [row.doc_id for row in rejected.collect()] == [0]

@@ -1,5 +1,9 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
+
+import pytest
+import xxhash
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
@@ -33,13 +37,14 @@ def test_sample_documents_are_balanced_with_equal_texts_together(spark, medium_d
     assert max(map(len, homes.values())) == 1
 
 
-def test_a_text_on_a_third_of_the_rows_is_dealt_out_and_odd_rows_get_slots(spark):
+@pytest.mark.parametrize("shards, homes", [(3, [1]), (5, [2, 3])])
+def test_a_text_on_a_third_of_the_rows_takes_the_shards_it_needs_and_odd_rows_get_slots(spark, shards, homes):
     rows = [(number, prose(number if number % 3 else "hot", 200), "aa", "web") for number in range(3_000)] + odd_rows()
-    found = assign_shards(documents(spark, rows, ["shard", "size", "row", "a.b"]), shards=3).collect()
+    found = assign_shards(documents(spark, rows, ["shard", "size", "row", "a.b"]), shards=shards).collect()
     assert_same_rows([(row.doc_id, row.size) for row in found], [(r[0], len((r[1] or "").encode()) + 1) for r in rows])
     assert_gapless(found)
     assert {row["a.b"] for row in found} == {"junk"}
-    assert len({row.shard for row in found if row.doc_id in range(0, 3_000, 3)}) > 1
+    assert len({row.shard for row in found if row.doc_id in range(0, 3_000, 3)}) in homes
     totals = shard_bytes(found).values()
     assert max(totals) - min(totals) <= max(row.size for row in found)
 
@@ -53,3 +58,57 @@ def test_written_shards_reach_the_target_and_are_boxes_in_the_metadata(spark, tm
 
 def test_no_documents_give_no_rows(spark):
     assert assign_shards(documents(spark, []), shards=2).collect() == []
+
+
+def plain_tree(rows, shards):
+    """Each id's shard, by recursion over lists of ``point, hash, ids``."""
+    texts = defaultdict(list)
+    for doc_id, text, lang, source in rows:
+        texts[text].append(((lang, source, len(text.encode()) + 1), doc_id))
+    hashes = {text: (xxhash.xxh64_intdigest(text.encode(), 42) + 2**63) % 2**64 for text in texts}
+    everything = [(min(own)[0], hashes[text], sorted(doc_id for _, doc_id in own)) for text, own in texts.items()]
+
+    def weights(groups):
+        return [point[2] * len(ids) for point, _, ids in groups]
+
+    def extents(groups):
+        langs, sources, sizes = zip(*(point for point, _, _ in groups))
+        return len(set(langs)) - 1, len(set(sources)) - 1, max(sizes) - min(sizes)
+
+    def grow(groups, first, leaves):
+        if leaves == 1 or not groups:
+            return {doc_id: first for _, _, ids in groups for doc_id in ids}
+        widths = [own / (whole or 1) for own, whole in zip(extents(groups), extents(everything))]
+        groups = sorted(groups, key=lambda group: (group[0][widths.index(max(widths))], group[:2]))
+        target, fair = sum(weights(groups)) / leaves * (leaves // 2), sum(weights(everything)) / shards
+        rooms = [target - before for before in accumulate(weights(groups), initial=0)]
+        median = sum(weight for weight, room in zip(weights(groups), rooms) if 0 < room <= weight <= fair)
+        left, right = [], []
+        for (point, key, ids), weight, room in zip(groups, weights(groups), rooms):
+            whole = len(ids) * (0 < room <= weight or room - median > weight / 2)
+            taken = whole if weight <= fair else max(0, int((room - median) / point[2] + 0.5))
+            left += [(point, key, ids[:taken])] * bool(ids[:taken])
+            right += [(point, key, ids[taken:])] * bool(ids[taken:])
+        return grow(left, first, leaves // 2) | grow(right, first + leaves // 2, leaves - leaves // 2)
+
+    return grow(everything, 0, shards)
+
+
+@pytest.mark.parametrize("shards, copies, homes", [(8, (2, 60, 72, 110), [1, 1, 1, 1]), (5, (220, 3), [2, 1])])
+def test_leaves_equal_a_plain_tree_and_copies_part_only_if_no_shard_holds_them(spark, shards, copies, homes):
+    texts = [f"copy {count}".ljust(100) for count in copies for _ in range(count)]
+    texts += [str(number).ljust(60 + number % 81) for number in range(1_000 - len(texts))]
+    rows = [(number, text, "abc"[len(text) % 3], f"s{number % 7}") for number, text in enumerate(texts)]
+    found = assign_shards(documents(spark, rows), shards=shards).collect()
+    assert {row.doc_id: row.shard for row in found} == plain_tree(rows, shards)
+    assert [len({r.shard for r in found if texts[r.doc_id].strip() == f"copy {count}"}) for count in copies] == homes
+    assert max(shard_bytes(found).values()) < 1.1 * sum(row.size for row in found) / shards
+
+
+def test_odd_rows_are_each_written_once(spark, tmp_path):
+    rows = odd_rows() + [(1, prose("hot", 4_000), "aa", "web")] * 40
+    write_shards(documents(spark, rows, ["shard", "row", "document"]), str(tmp_path / "odd"), shards=2)
+    written = spark.read.parquet(str(tmp_path / "odd")).drop("shard").collect()
+    assert_same_rows(written, [(*row, "junk", "junk") for row in rows])
+    write_shards(documents(spark, []), str(tmp_path / "none"))
+    assert not list(tmp_path.glob("none/shard=*"))

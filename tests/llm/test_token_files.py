@@ -72,3 +72,10 @@ def test_the_sample_documents_come_back_with_the_ids_of_the_library(spark, data_
         expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(stored_tokens(spark, folder).collect()) == expected
+
+
+def test_files_are_cut_by_bytes_where_long_texts_have_neighbouring_ids(spark, tmp_path):
+    rows = [(number, "word " * (2_000 if number < 100 else 10)) for number in range(3_000)]
+    write_token_files(documents(spark, rows), str(tmp_path), read_tokenizer(WORD_TOKENIZER), 2, file_bytes=100_000)
+    sizes = spark.read.parquet(str(tmp_path / "index")).groupBy("file").sum("n_ids").collect()
+    assert max(size for _, size in sizes) <= 100_000 / 5 + 2_001

@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from tests.compare import assert_same_rows
 from tests.llm.texts import prose
 from tests.rows import frame
+from vouchmark.llm import corpus
 from vouchmark.llm.__main__ import main
 from vouchmark.llm.warc_reader import read_warc
 from vouchmark.llm.warc_writer import write_warc
@@ -68,3 +69,20 @@ def test_damage_at_the_start_of_a_split_is_reported(spark, tmp_path):
 def test_small_payloads_are_not_revisited_and_no_pages_give_no_records(spark, tmp_path, rows):
     write_warc(frame(spark, [(n, "u", "tiny", None) for n in range(rows)], PAGES), str(tmp_path), min_revisit_bytes=5)
     assert [row.headers["warc-type"] for row in read_warc(spark, str(tmp_path)).collect()] == ["response"] * rows
+
+
+def test_hidden_and_nested_archives_are_read(spark, tmp_path):
+    names = [".d é.warc.gz", "_b.warc.gz", "_old/k=1/e.warc.gz", "a.warc.gz", "seg1/c.warc.gz"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(member(name.encode()))
+    assert sorted(row.payload.decode() for row in read_warc(spark, str(tmp_path)).collect()) == names
+
+
+def test_repeated_rows_get_their_own_record_ids_without_any_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    rows = [(page_id, "u", html, None) for page_id, html in [(1, "a"), (2, "a"), (None, "b"), (3, "c")] * 3]
+    write_warc(frame(spark, [*rows, (4, "u", "d", None)], PAGES), str(tmp_path))
+    records = {row.headers["warc-record-id"]: row for row in read_warc(spark, str(tmp_path)).collect()}
+    targets = [row.headers["warc-refers-to"] for row in records.values() if "warc-refers-to" in row.headers]
+    assert (len(records), [records[target].payload for target in targets]) == (13, [b"a"] * 3)

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vouchmark.llm.arrays import chunks
+from vouchmark.llm.bloom import sift
 from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import materialize_counted
 
@@ -80,11 +81,21 @@ def summarize(docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: in
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spread_by: str = "doc_id") -> DataFrame:
-    """Join a narrow lookup to wide or skewed rows: by broadcast if its count allows, or else with hot keys salted."""
-    stored, count = materialize_counted(lookup)
+    """Join a narrow lookup to wide or skewed rows, which should come from a stored table.
+
+    The lookup is broadcast if its count allows. Otherwise a Bloom filter of its keys is, and only the rows that pass
+    it are shuffled, with hot keys salted.
+    """
+    return attach_stored(rows, *materialize_counted(lookup), key, how, spread_by)
+
+
+def attach_stored(rows: DataFrame, stored: DataFrame, count: int, key: str, how: str, spread_by: str) -> DataFrame:
+    """``attach`` for a lookup that is stored already, and has at most ``count`` rows."""
     if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
-    return salted_join(rows, stored, key, how, spread_by)
+    passing, others = sift(rows, stored, key, count, helper=_free_name(rows))
+    joined = salted_join(passing, stored, key, how, spread_by)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
 
 
 def row_key() -> Column:

@@ -8,7 +8,8 @@ far as it was right for that language in training, so a few wrong bits don't cha
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +29,40 @@ _CHUNK_ROWS = 128
 _SPARSE = np.dtype([("bucket", "<u2"), ("value", "<f4")])
 # ASCII characters other than letters all read as a space.
 _FOLDED = np.where(byte_set(bytes([*range(97, 123), *range(128, 256)])), np.arange(256), 32).astype(np.uint32)
+# The first bytes of letters in UTF-8, by script: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, those of India and
+# Thai, Georgian and Ethiopic, kana, Han, Hangul.
+_FIRST_BYTES = (
+    [*range(65, 91), *range(97, 123), *range(0xC3, 0xCA)],
+    *(range(0xCE, 0xD0), range(0xD0, 0xD4), range(0xD4, 0xD7), [0xD7], range(0xD8, 0xE0), [0xE0]),
+    *([0xE1], [0xE3], range(0xE4, 0xEA), range(0xEA, 0xEE)),
+)
+_SCRIPTS = np.stack([byte_set(bytes(first)) for first in _FIRST_BYTES], axis=1).astype(float)
+_MIN_SCRIPT_SHARE = 0.05
 _EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _MIN_STEPS = 20, 64, 1.0, 300
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``trust`` have a row per language; they and ``weights`` have a column per bit."""
+    """``codewords`` and ``trust`` have a row per language; they and ``weights`` have a column per bit.
+
+    ``scripts`` marks the scripts in which any of the languages is written.
+    """
 
     languages: list[str]
     codewords: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    scripts: np.ndarray = field(default_factory=lambda: np.ones(len(_FIRST_BYTES), bool))
 
-    def decode(self, bit_scores: np.ndarray) -> np.ndarray:
-        """Each language's probability, from the weighted logistic loss between the bit scores and its codeword."""
+    def distances(self, bit_scores: np.ndarray) -> np.ndarray:
+        """The weighted logistic loss between the bit scores and each language's codeword."""
         loss_if_set, loss_if_clear = np.logaddexp(0, -bit_scores), np.logaddexp(0, bit_scores)
         is_set = self.codewords > 0
-        distances = loss_if_set @ (self.trust * is_set).T + loss_if_clear @ (self.trust * ~is_set).T
+        return loss_if_set @ (self.trust * is_set).T + loss_if_clear @ (self.trust * ~is_set).T
+
+    def decode(self, bit_scores: np.ndarray) -> np.ndarray:
+        """Each language's probability."""
+        distances = self.distances(bit_scores)
         # Codewords differ in about half their bits, so twice a difference in distance is about a log-odds.
         odds = np.exp(2 * (distances.min(axis=1, keepdims=True) - distances))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -56,9 +74,9 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000) -> LanguageMode
     Rows without a language or without a letter teach nothing. The sample follows from hashes of the texts, so
     neither row order nor partitioning changes the model.
     """
-    features = from_text(_sparse_vectors, "vector binary", chunk_rows=_CHUNK_ROWS)
+    features = from_text(_sparse_vectors, "vector binary, scripts binary", chunk_rows=_CHUNK_ROWS)
     sample = with_fields(_sample(labelled, sample_rows), features)
-    rows = sorted(sample.select("draw", "lang", "vector").collect())
+    rows = sorted(sample.select("draw", "lang", "vector", "scripts").collect())
     if not rows:
         return LanguageModel([UNDETERMINED], np.ones((1, 0)), np.ones((_BUCKETS, 0)), np.ones((1, 0)))
     languages, labels = np.unique([row.lang for row in rows], return_inverse=True)
@@ -68,12 +86,19 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000) -> LanguageMode
     weights = _fit_bits(vectors, codewords[labels])
     right = np.stack([vector["value"] @ weights[vector["bucket"]] for vector in vectors]) * codewords[labels] > 0
     trust = np.stack([right[labels == label].sum(axis=0) + 1 for label in range(len(languages))])
-    return LanguageModel(languages.tolist(), codewords, weights.astype(float), trust / trust.sum(axis=1, keepdims=True))
+    # A script belongs to a language if it makes up a noticeable part of that language's average text.
+    shares = np.stack([np.frombuffer(row.scripts, np.uint8) for row in rows])
+    usual = np.max([shares[labels == label].mean(axis=0) for label in range(len(languages))], axis=0) / 255
+    trust = trust / trust.sum(axis=1, keepdims=True)
+    return LanguageModel(languages.tolist(), codewords, weights.astype(float), trust, usual >= _MIN_SCRIPT_SHARE)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.1) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, its ``margin`` over the runner-up, and whether it is ``ambiguous``.
 
+    It is ambiguous if the margin is small, if even the nearest codeword is no nearer than coin tosses would be, or if
+    most of the text is in scripts that none of the languages uses, where the bits mean nothing.
+
     A text that is null or has no letter is ``und`` with score 0, and is ambiguous. A model that learned from nothing
     calls every other text ``und`` too, but unambiguously. Of tied languages the first by name wins. Every row, repeated
     or not, is judged by its whole text alone, and columns that already have these names are replaced.
@@ -99,11 +124,14 @@ def _identified(model: LanguageModel, min_margin: float) -> Column:
     names = np.array(model.languages, object)
 
     def identify(texts: pa.Array) -> tuple:
-        shares = model.decode(_vectors(texts) @ model.weights)
+        bit_scores = _vectors(texts) @ model.weights
+        shares = model.decode(bit_scores)
         shares *= pc.match_substring_regex(texts, r"\pL").to_numpy(False)[:, None]
         second, best = np.sort(np.pad(shares, ((0, 0), (1, 0))), axis=1)[:, -2:].T
         predicted = np.where(best > 0, names[shares.argmax(axis=1)], UNDETERMINED)
-        return predicted, best, best - second, (best == 0) | (best - second < min_margin)
+        far = model.distances(bit_scores).min(axis=1) >= math.log(2)
+        foreign = _script_shares(texts) @ ~model.scripts > 0.5
+        return predicted, best, best - second, (best == 0) | (best - second < min_margin) | far | foreign
 
     columns = "lang_pred string, score double, margin double, ambiguous boolean"
     return from_text(identify, columns, chunk_rows=_CHUNK_ROWS)
@@ -136,7 +164,15 @@ def _vectors(texts: pa.Array) -> np.ndarray:
 
 def _sparse_vectors(texts: pa.Array) -> list[list[bytes]]:
     entries = ((np.flatnonzero(vector), vector[vector > 0]) for vector in _vectors(texts))
-    return [[np.rec.fromarrays(entry, _SPARSE).tobytes() for entry in entries]]
+    scripts = np.rint(255 * _script_shares(texts)).astype(np.uint8)
+    return [[np.rec.fromarrays(entry, _SPARSE).tobytes() for entry in entries], list(map(bytes, scripts))]
+
+
+def _script_shares(texts: pa.Array) -> np.ndarray:
+    """Per text, the share of its letters in each script."""
+    data, offsets = utf8(texts)
+    counts = np.stack([np.bincount(data[start:stop], minlength=256) for start, stop in pairwise(offsets)]) @ _SCRIPTS
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
 def _fit_bits(vectors: list[np.ndarray], bits: np.ndarray) -> np.ndarray:

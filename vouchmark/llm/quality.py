@@ -66,7 +66,7 @@ def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     fence: float = 3.0,
-    min_peers: int = 100,
+    prior_documents: int = 20,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -81,7 +81,7 @@ def judge_quality(
     measured = materialize(measure_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")).withColumns(
         {"base_failed": (F.col("n_words") < min_words) | too_repetitive, "group": F.struct("lang", "source")}
     )
-    limits = adaptive_limits(measured.where(~F.col("base_failed")), rules, fence, min_peers)
+    limits = adaptive_limits(measured.where(~F.col("base_failed")), rules, fence, prior_documents)
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high")))).alias("limits")
     joined = attach(measured, limits.groupBy(F.struct("lang", "source").alias("group")).agg(by_rule), "group")
 
@@ -94,25 +94,22 @@ def judge_quality(
     return judged.select("doc_id", "lang", "source", *COUNTS, "base_failed", "broken_rules", kept.alias("kept"))
 
 
-def adaptive_limits(measured: DataFrame, rules: Sequence[Rule], fence: float, min_peers: int) -> DataFrame:
+def adaptive_limits(measured: DataFrame, rules: Sequence[Rule], fence: float, prior_documents: int) -> DataFrame:
     """``lang, source, rule, low, high`` for measured documents; ``low`` is null for a one-sided rule.
 
-    A group of fewer than ``min_peers`` documents takes the merged sketches of its language instead, or failing that
-    those of the whole corpus.
+    Every group's sketch is merged with that of its language, weighted as ``prior_documents``, and the language's
+    likewise with that of the corpus. So a group's own documents count more the more of them there are.
     """
     ratios = as_rows([dict(rule=F.lit(rule.name), ratio=rule.ratio) for rule in rules])
     keys = ["rule", "language", "source"]
     values = measured.select(F.struct("lang").alias("language"), "source", ratios)
     sketches = materialize(quantiles.sketch(values, keys, "ratio"))
 
-    def quartiles(name: str, level: Sequence[str]) -> DataFrame:
-        found = quantiles.quantiles(quantiles.merge(sketches, level), level, first=0.25, third=0.75)
-        return found.select(*level, F.struct("count", "first", "third").alias(name))
-
-    wider = quartiles("of_language", keys[:2]).join(F.broadcast(quartiles("of_corpus", keys[:1])), "rule")
-    enough = [F.when(F.col(name)["count"] >= min_peers, F.col(name)) for name in ("of_group", "of_language")]
-    chosen = quartiles("of_group", keys).join(wider, keys[:2]).withColumn("peers", F.coalesce(*enough, "of_corpus"))
-    first, third, rule = F.col("peers.first"), F.col("peers.third"), F.col("rule")
+    peers = quantiles.merge(sketches, keys[:1])
+    for level in (keys[:2], keys):
+        peers = quantiles.merge_with_parent(quantiles.merge(sketches, level), level, peers, prior_documents)
+    chosen = quantiles.quantiles(peers, keys, first=0.25, third=0.75)
+    first, third, rule = F.col("first"), F.col("third"), F.col("rule")
     min_spread = F.coalesce(*(F.when(rule == each.name, each.min_spread) for each in rules))
     reach = fence * F.greatest(third - first, min_spread)
     low = F.when(rule.isin([each.name for each in rules if each.two_sided]), first - reach)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vouchmark.llm.corpus import attach
+
 RELATIVE_ERROR = 0.01
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
@@ -27,6 +29,17 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def merge_with_parent(sketches: DataFrame, keys: Sequence[str], parents: DataFrame, weight: int) -> DataFrame:
+    """Merge each sketch with the one that shares all its keys but the last, scaled to hold ``weight`` values."""
+    above = Window.partitionBy(*keys[:-1])
+    reached, total = F.sum("count").over(above.orderBy("bucket")), F.sum("count").over(above)
+    scaled = F.round(reached * weight / total) - F.round((reached - F.col("count")) * weight / total)
+    parent = F.struct(*keys[:-1]).alias("parent")
+    priors = parents.select(parent, "bucket", scaled.cast("long").alias("count")).where(F.col("count") > 0)
+    inherited = attach(sketches.select(*keys, parent).distinct(), priors, "parent", "inner", keys[-1])
+    return merge(sketches.unionByName(inherited.drop("parent")), keys)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per key, the ``count`` of values and a column for each named quantile, within ``RELATIVE_ERROR``."""
     whole = Window.partitionBy(*keys)

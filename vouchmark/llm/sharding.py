@@ -18,6 +18,7 @@ from pyspark.sql.types import NumericType
 from vouchmark.llm.corpus import attach, row_key
 from vouchmark.operators.joins import salted_join
 from vouchmark.operators.ordered import running, sequential_id, sum_before
+from vouchmark.operators.reshape import as_rows
 from vouchmark.workspace import LoopState, materialize
 
 # Bounds what is broadcast about the nodes of a level.
@@ -32,10 +33,11 @@ def assign_shards(
 ) -> DataFrame:
     """The rows without their text, but with its ``size`` (UTF-8 bytes plus 1), a ``shard`` and a gapless ``slot``.
 
-    Nodes are cut until the leaves have about ``target_bytes``, or until there are ``shards`` of them. Equal texts stay
-    together, unless they would fill half a shard and are then dealt out by id. A null text is like an empty one, null
-    metadata sorts first, and ties are broken by hashes. Repeated rows each get a slot, columns that already have these
-    three names are replaced, and no rows give none. A shard stays empty if there are too few texts to fill it.
+    Nodes are cut until the leaves have about ``target_bytes``, or until there are ``shards`` of them. At every cut,
+    equal texts go to the same side, however many they are, if one shard can hold them. A text of any length stays
+    whole, a null text is like an empty one, null metadata sorts first, and ties are broken by hashes. Repeated
+    rows each get a slot, columns that already have these three names are replaced, and no rows give none. A shard stays
+    empty if there are too few texts to fill it.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = docs.drop("shard", "slot").withColumn("size", F.length(text).cast("long") + 1)
@@ -47,54 +49,90 @@ def assign_shards(
     shards = shards or max(1, math.ceil(total / target_bytes))
     if shards > MAX_SHARDS:
         raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} that are supported.")
-    rows = _with_units(rows, total / shards / 2)
-    units = rows.groupBy("unit").agg(F.sum("row.size").alias("weight"), F.min("point").alias("point"))
-    leaves = _grow(units.select("unit", "weight", "point.*"), shards)
-    placed = salted_join(rows, leaves, "unit", "inner", "row").select("row", "row.doc_id", "text_hash", "shard")
+    groups = rows.groupBy("text_hash").agg(
+        F.max("row.size").alias("size"), F.count("*").alias("copies"), F.min("point").alias("point")
+    )
+    leaves = _grow(groups.select("text_hash", "size", "copies", "point.*"), shards, total / shards)
+    placed = _in_leaves(rows.select("row", "row.doc_id", "text_hash"), leaves, total / shards)
     numbered = sequential_id(placed, "slot", ["doc_id", "text_hash"], keys=["shard"], start=0)
     return numbered.select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, target_bytes: int = 2**30, shards: int | None = None) -> None:
-    """Write the documents as Parquet into a new folder, each in the ``shard=<n>`` that ``assign_shards`` gives it."""
+    """Write the documents as Parquet into a new folder, each in the ``shard=<n>`` that ``assign_shards`` gives it.
+
+    Every row is written once with all its columns, whatever their names or nulls and however long its text; only a
+    column ``shard`` is replaced. Rows that agree in id and text all go to the first of their shards. No rows give an
+    empty folder.
+    """
     keyed = docs.drop("shard").select(F.struct("*").alias("document"), row_key())
     assigned = assign_shards(docs.select("doc_id", "text", "lang", "source", row_key()), target_bytes, shards)
-    placed = attach(keyed, assigned.select("row", "shard").distinct(), "row", spread_by="row")
+    placed = attach(keyed, assigned.groupBy("row").agg(F.min("shard").alias("shard")), "row", "inner", "row")
     ordered = placed.repartition("shard").sortWithinPartitions("shard", "row")
     ordered.select("document.*", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def _with_units(rows: DataFrame, max_weight: float) -> DataFrame:
-    """A ``unit`` is what stays together. Fewer than two texts per shard can be too heavy for that."""
-    weights = rows.groupBy("text_hash").agg((F.sum("row.size") > max_weight).alias("heavy"))
-    marked = rows.join(F.broadcast(materialize(weights.where("heavy"))), "text_hash", "left")
-    return marked.withColumn("unit", F.xxhash64("text_hash", F.when(F.col("heavy"), F.col("row.doc_id"))))
-
+def _grow(groups: DataFrame, shards: int, shard_bytes: float) -> DataFrame:
+    """The ``shard`` of each group of equal texts, or of each run of its ``copies`` from ``first_copy`` on.
 
-def _grow(units: DataFrame, shards: int) -> DataFrame:
-    """``unit, shard``. On the way, a node is known by its first ``shard`` and the number of ``leaves`` below it."""
-    axes, state = units.columns[2:], LoopState()
-    units, _ = state.save(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
-    extents = [_extent(units, axis) for axis in axes]
-    widths = [extent / (whole or 1) for extent, whole in zip(extents, units.agg(*extents).first())]
+    On the way, a node is known by its first ``shard`` and the number of ``leaves`` below it.
+    """
+    axes, state = groups.columns[3:], LoopState()
+    root = {"first_copy": F.lit(0).cast("long"), "shard": F.lit(0), "leaves": F.lit(shards)}
+    groups, _ = state.save(groups.withColumns(root))
+    extents = [_extent(groups, axis) for axis in axes]
+    widths = [extent / (whole or 1) for extent, whole in zip(extents, groups.agg(*extents).first())]
     widest = F.array_position(F.array(*widths), F.array_max(F.array(*widths))) - 1
-    leaves, left_leaves = F.col("leaves"), F.shiftright("leaves", 1)
-    goes_left = (F.col("before") + F.col("weight") / 2) / F.col("total") < left_leaves / leaves
-    child = {
-        "shard": F.col("shard") + F.when(goes_left, 0).otherwise(left_leaves),
-        "leaves": F.when(goes_left, left_leaves).otherwise(leaves - left_leaves),
-    }
+    left_bytes = F.sum(_weight()) / F.max("leaves") * F.shiftright(F.max("leaves"), 1)
     along = {f"along_{axis}": F.when(F.col("widest") == number, F.col(axis)) for number, axis in enumerate(axes)}
     for _ in range((shards - 1).bit_length()):
-        nodes = units.groupBy("shard").agg(F.sum("weight").alias("total"), widest.alias("widest"))
-        lined_up = units.join(F.broadcast(nodes), "shard").withColumns(along)
-        summed = running(lined_up, ["shard"], [*along, *axes, "unit"], before=sum_before(F.col("weight")))
-        units, _ = state.save(summed.withColumns(child).select(*units.columns))
-    return units.select("unit", "shard")
-
-
-def _extent(units: DataFrame, axis: str) -> Column:
+        nodes = groups.groupBy("shard").agg(left_bytes.alias("left_bytes"), widest.alias("widest"))
+        lined_up = groups.join(F.broadcast(nodes), "shard").withColumns(along)
+        summed = running(lined_up, ["shard"], [*along, *axes, "text_hash"], before=sum_before(_weight()))
+        groups, _ = state.save(_cut(summed, shard_bytes).select(*groups.columns))
+    return groups
+
+
+def _cut(groups: DataFrame, shard_bytes: float) -> DataFrame:
+    """The group at the median goes left whole. As many bytes as it overshoots by go right from just before it."""
+    fits, room, copies = _weight() <= shard_bytes, F.col("left_bytes") - F.col("before"), F.col("copies")
+    is_median = fits & (room > 0) & (room <= _weight())
+    medians = groups.where(is_median).select("shard", _weight().alias("median_weight"))
+    room -= F.zeroifnull("median_weight")
+    fitting_copies = F.least(F.greatest(F.floor(room / F.col("size") + 0.5), F.lit(0)), copies)
+    going_left = F.when(~fits, fitting_copies).when(is_median | (room > _weight() / 2), copies).otherwise(0)
+    first, shard, leaves, left_leaves = F.col("first_copy"), F.col("shard"), F.col("leaves"), F.shiftright("leaves", 1)
+    left = (first, going_left, shard, left_leaves)
+    right = (first + going_left, copies - going_left, shard + left_leaves, leaves - left_leaves)
+    names = ("first_copy", "copies", "shard", "leaves")
+    sides = as_rows(dict(zip(names, side)) for side in (left, right))
+    halves = groups.join(F.broadcast(medians), "shard", "left").select(*groups.drop(*names).columns, sides)
+    return halves.where(copies > 0)
+
+
+def _in_leaves(rows: DataFrame, leaves: DataFrame, shard_bytes: float) -> DataFrame:
+    """Add each row's ``shard``. Fewer groups than shards were cut; their rows are numbered to find their runs."""
+    cut = F.broadcast(leaves.where(F.col("first_copy") > 0).select("text_hash"))
+    homes = leaves.join(cut, "text_hash", "left_anti").select("text_hash", "shard")
+    numbered = sequential_id(rows.join(cut, "text_hash", "left_semi"), "copy", ["doc_id"], ["text_hash"], start=0)
+
+    def stretch(copy: Column, size: str) -> Column:
+        return F.floor(copy * F.col(size) / shard_bytes)
+
+    first, last = F.col("first_copy"), F.col("first_copy") + F.col("copies") - 1
+    runs = leaves.join(cut, "text_hash", "left_semi")
+    runs = runs.withColumn("stretch", F.explode(F.sequence(stretch(first, "size"), stretch(last, "size"))))
+    nearby = numbered.withColumn("stretch", stretch(F.col("copy"), "row.size"))
+    dealt = nearby.join(F.broadcast(runs), ["text_hash", "stretch"]).where(F.col("copy").between(first, last))
+    return salted_join(rows, homes, "text_hash", "inner", "doc_id").unionByName(dealt.select(*rows.columns, "shard"))
+
+
+def _weight() -> Column:
+    return F.col("size") * F.col("copies")
+
+
+def _extent(groups: DataFrame, axis: str) -> Column:
     """How far a node reaches along an axis: the range of a number, or else how many different values it has but one."""
-    if isinstance(units.schema[axis].dataType, NumericType):
+    if isinstance(groups.schema[axis].dataType, NumericType):
         return F.zeroifnull(F.max(axis).cast("double") - F.min(axis).cast("double"))
-    return F.approx_count_distinct(F.xxhash64(axis), rsd=0.1) - 1
+    return F.count_distinct(F.xxhash64(axis)) - 1

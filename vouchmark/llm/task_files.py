@@ -1,8 +1,10 @@
-"""Binary files that tasks write and read themselves, on any file system that Arrow can open."""
+"""Binary files that tasks write and read themselves, on any file system that Arrow can open.
+
+Paths must be ``Location.qualified``, so that one without a scheme means to a task what it means to Spark.
+"""
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,11 +16,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 
-def absolute(folder: str) -> str:
-    """A name for the folder that doesn't depend on an executor's working directory."""
-    return folder if _has_scheme(folder) else os.path.abspath(folder)
-
-
 def start_folder(folder: str) -> None:
     """Make a folder for part files. One that holds anything is refused, since old parts would mix with the new."""
     system, path = _locate(folder)
@@ -48,11 +45,5 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def _has_scheme(location: str) -> bool:
-    return re.match(r"\w+:/", location) is not None
-
-
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if _has_scheme(location):
-        return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe=":/@"))
-    return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe=":/@"))

@@ -11,6 +11,7 @@ model, so it can be read by itself. Its numbers are little-endian:
 
 from __future__ import annotations
 
+import json
 import math
 import struct
 import zlib
@@ -20,15 +21,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vouchmark.llm.arrays import chunks, lists, offsets_of, strings
-from vouchmark.llm.corpus import arrow_schema, shuffle_partitions, whole_text
+from vouchmark.llm.corpus import arrow_schema, row_key, shuffle_partitions, whole_text
 from vouchmark.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
-from vouchmark.llm.task_files import absolute, create, open_file, part_name, start_folder
+from vouchmark.llm.task_files import create, open_file, part_name, start_folder
 from vouchmark.llm.tokenizing import WordTokenizer
 from vouchmark.operators.ordered import running, sum_before
+from vouchmark.sources.files import Location
 from vouchmark.workspace import materialize
 
 _MAGIC = b"TOK1"
@@ -46,7 +49,8 @@ def write_token_files(
     text, and repeated rows are all written. Other columns are ignored, and no rows give an empty index. A tokenizer
     whose tokens reach across words raises ``ValueError``.
     """
-    folder, vocabulary = absolute(folder), max(WordTokenizer(tokenizer_json).vocabulary, end_id + 1)
+    folder = Location(docs.sparkSession, folder).qualified()
+    vocabulary = max(WordTokenizer(tokenizer_json).vocabulary, end_id + 1)
     if vocabulary > MAX_VOCABULARY:
         raise ValueError(f"The ids must be below {MAX_VOCABULARY}.")
 
@@ -63,12 +67,10 @@ def write_token_files(
                     blocks.append({"file": name, "offset": offset, "length": length, "n_ids": len(ids)})
         yield pa.RecordBatch.from_pylist(blocks)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / file_bytes))
-    order = "doc_id", F.xxhash64("text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), row_key())
     start_folder(folder)
-    written = texts.repartitionByRange(files, *order).sortWithinPartitions(*order).mapInArrow(write_part, _BLOCKS)
+    files, file = _cut_into_files(texts, file_bytes)
+    written = texts.repartitionById(files, file).sortWithinPartitions("row").drop("row").mapInArrow(write_part, _BLOCKS)
     index = running(materialize(written), [], ["file", "offset"], start=sum_before(F.col("n_ids")))
     index.write.parquet(f"{folder}/index")
 
@@ -79,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     The ids are an array or, if ``packed``, little-endian 32-bit integers. A damaged block fails the job.
     """
     columns = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    folder, schema = absolute(folder), arrow_schema(columns)
+    folder, schema = Location(spark, folder).qualified(), arrow_schema(columns)
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
@@ -93,6 +95,23 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return spark.read.parquet(f"{folder}/index").repartition(shuffle_partitions(spark)).mapInArrow(read_blocks, columns)
 
 
+def _cut_into_files(texts: DataFrame, file_bytes: int) -> tuple[int, Column]:
+    """The number of files, and each row's. A running sum of the sizes gives the key at which each file begins."""
+    sizes = materialize(texts.select("row", (F.octet_length("text").cast("long") + 1).alias("size")))
+    total = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    wanted = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / file_bytes))
+    summed = running(sizes, [], ["row"], before=sum_before(F.col("size")))
+    firsts = summed.groupBy(F.floor(F.col("before") / total * wanted)).agg(F.min("row").alias("row"))
+    keys = firsts.select("row").distinct().orderBy("row").toArrow()["row"].to_pylist()
+    starts = F.from_json(F.lit(json.dumps(keys)), ArrayType(sizes.schema["row"].dataType))
+
+    def bisect(file: Column, step: Column) -> Column:
+        return F.when(F.get(starts, file + step) <= F.col("row"), file + step).otherwise(file)
+
+    steps = F.array(*(F.lit(2**power) for power in range(len(keys).bit_length(), -1, -1)))
+    return max(1, len(keys)), F.aggregate(steps, F.lit(0), bisect)
+
+
 def _pack(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
     gaps = np.diff(doc_ids.fill_null(0).to_numpy(), prepend=0)
     table = zlib.compress(np.stack([gaps, doc_ids.is_null().to_numpy(False), lengths]).astype("<i8"))

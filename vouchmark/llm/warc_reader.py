@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from vouchmark.llm.corpus import CHUNK_BYTES, arrow_schema, shuffle_partitions
 from vouchmark.llm.task_files import open_file
+from vouchmark.operators.reshape import constant_rows
+from vouchmark.sources.files import Location
+from vouchmark.sources.listing import HiddenFiles
 
 _COLUMNS = "file string, offset long, headers map<string,string>, http_head binary, payload binary"
+_SUFFIX = ".warc.gz"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
@@ -40,15 +44,15 @@ class _Record(NamedTuple):
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2**22) -> DataFrame:
-    """The records of all ``*.warc.gz`` files in a folder, each once, whatever ``split_bytes`` is.
+    """The records of all ``*.warc.gz`` files under a folder, each once, whatever ``split_bytes`` is.
 
     A row has the ``file`` and ``offset`` of its member, its ``headers`` by lower-case name, and its block as
     ``http_head`` (empty unless the block is an HTTP message) and ``payload``. A folder without archives gives no rows.
-    A damaged archive fails the job; no record is skipped silently.
+    Subfolders are read, and so are names that start with _ or a dot, but not Hadoop's ``_temporary`` folders of
+    unfinished output. A record of any length comes whole. A damaged archive fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    splits = files.where(F.col("length") > 0).select("path", starts.alias("start"))
+    splits = _archives(spark, folder).where(F.col("length") > 0).select("path", starts.alias("start"))
     schema = arrow_schema(_COLUMNS)
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +69,14 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2**22) -> Dat
     return splits.repartition(shuffle_partitions(spark)).mapInArrow(read_splits, _COLUMNS)
 
 
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, length`` of those that Spark lists and those that it hides."""
+    listed = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    hidden = (Location(spark, f"{folder}/{name}") for name in HiddenFiles(spark, folder, _SUFFIX).find())
+    described = [dict(path=file.qualified(), length=file.size()) for file in hidden]
+    return listed.select("path", "length").union(constant_rows(spark, described, "path string, length long"))
+
+
 def _owned_rows(path: str, start: int, stop: int) -> Iterator[dict]:
     with open_file(path) as file:
         archive = _Archive(file, path)

@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchmark.functions.numbers import is_true
 from vouchmark.llm.arrays import chunks
-from vouchmark.llm.corpus import CHUNK_BYTES, attach, whole_text
-from vouchmark.llm.task_files import absolute, create, part_name, start_folder
-from vouchmark.workspace import materialize
+from vouchmark.llm.corpus import CHUNK_BYTES, attach, attach_stored, whole_text
+from vouchmark.llm.task_files import create, part_name, start_folder
+from vouchmark.sources.files import Location
+from vouchmark.workspace import materialize, materialize_counted
 
 PAGE_ID_HEADER = "Page-Id"
 
@@ -35,18 +37,13 @@ def write_warc(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the
     others revisit it. Rows that tie for that place are all responses, and a null id is the smallest. A null ``html``
-    is an empty payload, and a null ``url`` is ``about:blank``. Other columns are ignored; no rows give no files.
+    is an empty payload, and a null ``url`` is ``about:blank``. A page of any length is one record, and repeated
+    rows get records with different ids. Other columns are ignored; no rows give no files.
     """
-    folder, payload = absolute(folder), whole_text("html").cast("binary")
+    folder, payload = Location(pages.sparkSession, folder).qualified(), whole_text("html").cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumns({"size": F.length("payload"), "digest": F.unhex(F.sha1("payload"))})
-    originals = (
-        rows.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    planned = attach(rows, originals.drop("copies"), "digest", spread_by="page_id")
+    planned = _with_originals(rows, min_revisit_bytes)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,22 +53,49 @@ def write_warc(
         with create(folder, name) as archive:
             for batch in chain([first], batches):
                 for chunk in chunks(pc.binary_length(batch["payload"]), CHUNK_BYTES):
-                    size += sum(archive.write(_member(date, **page)) for page in batch[chunk].to_pylist())
-                records += batch.num_rows
+                    for page in batch[chunk].to_pylist():
+                        size += archive.write(_member(date, f"{name}:{records}", **page))
+                        records += 1
         yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     start_folder(folder)
     return materialize(planned.mapInArrow(write_part, "file string, records long, bytes long"))
 
 
+def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the id of the ``original`` of a payload that repeats, and mark the one row that revisits are ``led_to``."""
+    pages = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "page_id").count()
+    last = F.max(F.struct("page_id", "count"))
+    payloads = pages.groupBy("digest").agg(F.sum("count"), last["page_id"], last["count"] > 1)
+    repeated = payloads.toDF("digest", "copies", "original", "tied").where(F.col("copies") > 1)
+    originals, count = materialize_counted(repeated.drop("copies"))
+    joined = attach_stored(rows, originals, count, "digest", "left", "page_id")
+    planned = joined.withColumn("led_to", is_true(F.col("page_id") == F.col("original")))
+    if originals.where("tied").isEmpty():
+        return planned.drop("tied")
+    in_tie = F.col("led_to") & F.col("tied")
+    tied = materialize(planned.where(in_tie).withColumn("turn", F.monotonically_increasing_id()))
+    settled = attach(tied, tied.groupBy("digest").agg(F.min("turn").alias("first")), "digest", "inner", "turn")
+    settled = settled.withColumn("led_to", F.col("turn") == F.col("first")).drop("turn", "first")
+    return planned.where(~in_tie).unionByName(settled).drop("tied")
+
+
 def _member(
-    date: str, page_id: int | None, url: str | None, payload: bytes, size: int, digest: bytes, original: int | None
+    date: str,
+    place: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    size: int,
+    digest: bytes,
+    original: int | None,
+    led_to: bool,
 ) -> bytes:
     is_revisit = original not in (None, page_id)
     block = _HTTP_HEAD % size + (b"" if is_revisit else payload)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": _record_id(page_id if led_to else place, digest),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=string.punctuation),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(digest).decode(),
@@ -85,6 +109,6 @@ def _member(
     return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", compresslevel=6, mtime=0)
 
 
-def _record_id(page_id: int | None, digest: bytes) -> str:
-    """An id that a revisit in any other task can work out for itself."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest.hex()}')}>"
+def _record_id(name: int | str, digest: bytes) -> str:
+    """An original is named by its page, so that a revisit in any other task can work its id out. Others by place."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{name}:{digest.hex()}')}>"
