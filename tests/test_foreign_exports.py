@@ -3,17 +3,21 @@
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.csv_files import write_files
 from vouchmark.plans.audit.foreign import foreign_export_audit
-from vouchmark.sources.foreign_exports import load_dump
+from vouchmark.sources.csv_exports import DUMP, CsvLoad
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import InputOptions, SourceError
 
 STATUSES = "user_referral_statuses"
 
 
+def load_dump(spark, folder, table, **options):
+    load = CsvLoad.without_loss(spark, folder, [table], InputOptions(**options), DUMP)
+    return load.accepted(table).drop("file_order")
+
+
 def test_each_file_has_its_own_layout_and_text_survives(spark, tmp_path):
     files = {
         f"{STATUSES}/a b.csv": ["id,description,created_at", '1," é\n""x"", ",', '2,"",NA'],
@@ -41,6 +45,6 @@ def test_microseconds_are_published_and_a_faulty_file_leaves_the_report_whole(sp
     with pytest.raises(SourceError, match=r"bad\.csv lacks these columns: description"):
         run()
     write_files(tmp_path / "in", {f"{STATUSES}/bad.csv": ["id,description,created_at,note", "1,too short"]})
-    with pytest.raises(Py4JJavaError, match=r"bad\.csv"):
+    with pytest.raises(SourceError, match=r"bad\.csv, line 2"):
         run()
     assert report.collect() == [(datetime(2024, 5, 10, 10, 0, 0, 123456), None)]

@@ -1,3 +1,4 @@
+import time
 from datetime import datetime
 
 import pytest
@@ -187,3 +188,27 @@ def test_csv_files_that_spark_would_hide_are_loaded_once_too(spark, tmp_path):
     for count, name in enumerate(names, 1):
         write_files(feed.inbox, {name: [HEADERS["user_referrals"], referral_line(name)]})
         assert sorted(row.file_name for row in feed.deliver().collect()) == names[:count]
+
+
+def test_a_running_ingest_finds_a_lone_hidden_file_and_loads_an_upload_only_under_its_final_name(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CsvIngest(spark, str(tmp_path / "job"), settle_seconds=1.5)
+    (inbox / "user_referrals").mkdir(parents=True)
+    query, lines = job.start(*job.arrivals(str(inbox)), every="100 milliseconds"), [HEADERS["user_referrals"]]
+
+    def files_once_loaded(rows):
+        deadline = time.time() + 120
+        while time.time() < deadline and not (job.table.labels() and job.result().count() >= rows):
+            time.sleep(0.2)
+        return dict(job.result().groupBy("file_name").count().collect())
+
+    try:
+        for _ in range(20):
+            lines.append(referral_line("r"))
+            write_files(inbox, {"user_referrals/.a.csv": lines})
+            time.sleep(0.2)
+        (inbox / "user_referrals/.a.csv").rename(inbox / "user_referrals/a.csv")
+        assert files_once_loaded(20) == {"user_referrals/a.csv": 20}
+        write_files(inbox, {"user_referrals/_late.csv": lines[:2]})
+        assert files_once_loaded(21) == {"user_referrals/a.csv": 20, "user_referrals/_late.csv": 1}
+    finally:
+        query.stop()

@@ -20,14 +20,29 @@ TYPE_PATTERNS = {
 }
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+# Whole fields, in which text can follow the closing quote, and then one whose quote stays open.
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields with their quoting undone, or null if a quoted field is unclosed or runs on."""
+def split_fields(line: Column, blank_is_null: bool = False) -> Column:
+    """A record's fields with their quoting undone, or null if a quoted field is unclosed or runs on.
+
+    With ``blank_is_null``, a field without any character is null, and only ``""`` is empty text.
+    """
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(fields, _unquote))
+    plain, quoted = F.split(line, ","), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    if blank_is_null:
+        plain, quoted = (F.transform(fields, lambda field: F.when(field != "", field)) for fields in (plain, quoted))
+    return F.when(~line.contains('"'), plain).when(well_formed, F.transform(quoted, _unquote))
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
+    """Whether a quoted field is open at the end of a line that begins a record, or that continues such a field."""
+    if starts_inside:
+        return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_LEFT_OPEN})')
+    return line.contains('"') & line.rlike(rf"\A{_LEFT_OPEN}")
 
 
 def present_value(field: Column) -> Column:
@@ -43,6 +58,12 @@ def fits_type(value: Column, type_name: Column) -> Column:
     return verdict
 
 
+def fits_wide_type(value: Column, type_name: Column) -> Column:
+    """Like ``fits_type``, but a number can have 19 digits, as long as it fits in 64 bits."""
+    is_long = (type_name == "bigint") & value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull()
+    return fits_type(value, type_name) | is_long
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -34,3 +34,8 @@ def comparable_club(club: Column | str) -> Column:
 def extract_number(text: Column | str) -> Column:
     """The first run of digits as a double, or null. Signs, decimals and units are ignored."""
     return F.regexp_substr(text, F.lit("[0-9]+")).cast("double")
+
+
+def unescape_path(path: Column | str) -> Column:
+    """A path or file name as it is on disk, from the escaped form in a scan's ``_metadata``."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

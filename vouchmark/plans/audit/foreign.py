@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import referral_report
-from vouchmark.session import unless_set
-from vouchmark.sources.foreign_exports import load_dump
+from vouchmark.sources.csv_exports import DUMP, CsvLoad
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import USUAL_INPUT, InputOptions
-from vouchmark.workspace import concurrently, scratch_scope
-
-# A parser that skips the unknown columns can't tell that a record has too few or too many fields.
-_WHOLE_RECORDS = {"spark.sql.csv.parser.columnPruning.enabled": "false"}
+from vouchmark.workspace import scratch_scope
 
 
 @scratch_scope()
@@ -24,17 +20,14 @@ def foreign_export_audit(
     strict: bool = False,
     options: AuditOptions = DEFAULTS,
     reading: InputOptions = USUAL_INPUT,
-    multi_line_fields: bool = False,
 ) -> DataFrame:
     """Audit another system's CSV dumps, one folder per table, and publish the report as CSV in ``referral_report``.
 
-    Columns in any order, other spellings of UTC times and quoted fields that span lines are separate options. A file
-    that lacks a needed column stops the run, which names both and leaves an earlier report as it was.
+    The dumps carry ``row_no`` or ``id``, so how a table is split into files doesn't matter. An empty field is null,
+    ``""`` is empty text, and all other text is kept as it is. Columns in any order, other spellings of UTC times and
+    quoted fields that span lines are separate options. A file that lacks a needed column, or a record that doesn't fit
+    its header, stops the run, which names it and leaves an earlier report as it was.
     """
-
-    def load(table: str) -> DataFrame:
-        return load_dump(spark, source, table, reading.columns_by_name, multi_line_fields)
-
-    with unless_set(spark, _WHOLE_RECORDS):
-        loaded = dict(zip(SOURCE_TABLES, concurrently(spark, load, SOURCE_TABLES)))
+    load = CsvLoad.without_loss(spark, source, list(SOURCE_TABLES), reading, DUMP)
+    loaded = {name: load.accepted(name) for name in SOURCE_TABLES}
     return referral_report(spark, loaded, output_dir, strict, options, reading)

@@ -15,7 +15,7 @@ from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.sinks import publish_csv, publish_parquet
-from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, Source, SourceError, Tables, open_tables
+from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, Source, Tables, open_tables
 from vouchmark.workspace import output_folder, scratch_scope
 
 ROW_ID = "referral_details_id"
@@ -169,8 +169,8 @@ def publish_loaded_report(
     load: CsvLoad, folder: str, strict: bool, options: AuditOptions, in_order: bool = False
 ) -> DataFrame:
     """Write the report on a load's accepted lines, and its other lines into ``rejected_lines``."""
-    if strict and (line := load.rejected().first()):
-        raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
+    if strict:
+        load.require_all_accepted()
     report = publish_report(load.tables(), folder, strict, options, in_order)
     publish_parquet(load.rejected(), f"{folder}/rejected_lines")
     return report

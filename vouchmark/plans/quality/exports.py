@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.csv_fields import TYPE_PATTERNS, present_value, split_fields
 from vouchmark.sources.csv_exports import CsvLoad
+from vouchmark.sources.csv_records import CsvRecords
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import FILE_ORDER, InputOptions, Source, Tables
-from vouchmark.workspace import concurrently, output_folder
+from vouchmark.sources.text_files import text_lines
+from vouchmark.workspace import concurrently, materialize, output_folder
 
 
 def csv_load_audit(
-    spark: SparkSession, source: str, output_dir: str | None = None, columns_by_name: bool = False
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    columns_by_name: bool = False,
+    multi_line_fields: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV exports into typed tables and account for every line of every file.
 
     Accepted rows go to ``loaded/<table>`` with their file order, and the others to ``rejected_lines``.
     """
     folder = output_folder(spark, output_dir)
-    load = CsvLoad.from_folder(spark, source, reading=InputOptions(columns_by_name=columns_by_name))
+    reading = InputOptions(columns_by_name=columns_by_name, multi_line_fields=multi_line_fields)
+    load = CsvLoad.from_folder(spark, source, reading=reading)
     outputs = {f"loaded/{name}": load.accepted(name) for name in SOURCE_TABLES} | {"rejected_lines": load.rejected()}
     concurrently(spark, lambda name: publish_parquet(outputs[name], f"{folder}/{name}"), outputs)
     return load.audit()
 
 
-def csv_referrals(spark: SparkSession, source: str) -> DataFrame:
+def csv_referrals(spark: SparkSession, source: str, multi_line_fields: bool = False) -> DataFrame:
     """List the referral rows that a folder of CSV exports yields, each with its file and line number."""
-    rows = CsvLoad.from_folder(spark, source, "user_referrals").accepted("user_referrals")
+    reading = InputOptions(multi_line_fields=multi_line_fields)
+    rows = CsvLoad.from_folder(spark, source, "user_referrals", reading).accepted("user_referrals")
     return rows.select(f"{FILE_ORDER}.*", *SOURCE_TABLES["user_referrals"].exported_columns)
 
 
@@ -77,6 +85,6 @@ def csv_infer_schema(spark: SparkSession, source: Source) -> DataFrame:
     return infer_column_types(Tables(spark, source).raw("export_lines"))
 
 
-def csv_folder_schema(spark: SparkSession, source: str) -> DataFrame:
+def csv_folder_schema(spark: SparkSession, source: str, multi_line_fields: bool = False) -> DataFrame:
     """Infer the column types of each CSV file under a folder, from all its values."""
-    return infer_column_types(CsvLoad.from_folder(spark, source).lines())
+    return infer_column_types(CsvRecords(text_lines(spark, source), multi_line_fields).store(materialize))

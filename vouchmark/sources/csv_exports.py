@@ -1,60 +1,74 @@
-"""Loading raw CSV exports, with an outcome for every line.
+"""Loading CSV exports, with an outcome for every record.
 
-The files lie in ``<folder>/<table>/<name>.csv``, or in ``<folder>/<table>.csv`` where a table has only one.
-A record is one line. Large files are read in splits, side by side. A first pass, which parses nothing, leaves one
-row per split to carry the line numbers and the header across them. The second stores each table's rows, typed.
+The files lie in ``<folder>/<table>/<name>.csv``, or in ``<folder>/<table>.csv`` where a table has only one. All of them
+are parsed in one scan, which stores each table's rows, typed.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.functions.csv_fields import fits_type, present_value, split_fields
+from vouchmark.functions.csv_fields import fits_type, fits_wide_type, present_value, split_fields
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.operators.reshape import as_rows
-from vouchmark.session import unless_set
+from vouchmark.sources.csv_records import CsvRecords
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, SourceError, UnkeyedTables
-from vouchmark.workspace import materialize, materialize_counted, materialize_parts, scratch_folder
-
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+from vouchmark.sources.text_files import text_lines
+from vouchmark.workspace import materialize_parts
 
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_header", "bad_shape", "bad_type")
 
-_LAYOUTS = {name: spec.exported_columns for name, spec in SOURCE_TABLES.items()}
 _NOT_ACCEPTED = "other"
-_SPLIT = ["file_name", "split_start"]
-_MAX_BROADCAST_SPLITS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a system writes its exports: the columns of each table, and which text ``fits`` a type.
+
+    With ``spelled_nulls``, words such as ``null`` and ``NA`` are missing values. Otherwise only an empty field without
+    quotes is one.
+    """
+
+    layouts: Mapping[str, Mapping[str, str]]
+    fits: Callable[[Column, Column], Column]
+    spelled_nulls: bool = True
+
+    def per_table(self, describe: Callable[[Mapping[str, str]], list[str]]) -> Column:
+        """What ``describe`` says about the layout of a row's ``table_name``; null for an unknown table."""
+        pairs = ((name, describe(columns)) for name, columns in self.layouts.items())
+        return F.try_element_at(F.create_map(*(F.lit(item) for pair in pairs for item in pair)), "table_name")
+
+
+# The clubs' raw exports, in which a number of more than 18 digits is junk.
+RAW_EXPORT = Dialect({name: spec.exported_columns for name, spec in SOURCE_TABLES.items()}, fits_type)
+# The scheme's own export, whose ids take all 64 bits.
+FLAT_EXPORT = Dialect(RAW_EXPORT.layouts, fits_wide_type)
+# A database dump, which has the row numbers and tells null from every text.
+DUMP = Dialect({name: spec.columns for name, spec in SOURCE_TABLES.items()}, fits_wide_type, spelled_nulls=False)
 
 
 class CsvLoad:
-    """The lines of some export files, each judged against the declared schema of its table.
+    """The records of some export files, each judged against the declared schema of its table.
 
-    A file whose first line isn't exactly its table's header is rejected whole (``bad_header``); with
-    ``columns_by_name`` it only has to name all the columns. Otherwise a line is rejected for broken quoting or a
+    A file whose first record isn't exactly its table's header is rejected whole (``bad_header``); with
+    ``columns_by_name`` it only has to name each column once. Otherwise a record is rejected for broken quoting or a
     wrong number of fields (``bad_shape``), or for junk in a number or boolean (``bad_type``). Empty lines have no
     outcome. Times and zones stay text.
     """
 
-    def __init__(self, lines: DataFrame, reading: InputOptions = USUAL_INPUT) -> None:
-        """Judge the result of ``located_lines``, which must come straight from the file scan."""
-        spark, self._reading = lines.sparkSession, reading
-        # Splits follow the number of cores. All passes must see the same ones, even if executors come or go.
-        splitting = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-        self._same_splits = partial(unless_set, spark, splitting)
-        placed = lines.withColumn("scan_place", F.monotonically_increasing_id())
-        with self._same_splits():
-            splits, split_count = materialize_counted(_describe_splits(placed, reading.columns_by_name))
-            joined = placed.join(F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits, _SPLIT)
-            self._lines = joined.withColumn("line_no", F.col("scan_place") + F.col("line_shift"))
-            self._stored = materialize_parts(_parse(self._lines), "part")
+    def __init__(self, lines: DataFrame, reading: InputOptions = USUAL_INPUT, dialect: Dialect = RAW_EXPORT) -> None:
+        """Judge the result of ``text_lines``, which must come straight from the file scan."""
+        records = CsvRecords(lines, reading.multi_line_fields)
+        self._reading, self._dialect = reading, dialect
+        self._files = _judge_headers(records.headers, dialect, reading.columns_by_name)
+        self._stored = records.store(lambda rows: materialize_parts(_parse(rows, dialect), "part"), self._files)
 
     @classmethod
     def from_folder(
@@ -62,12 +76,7 @@ class CsvLoad:
     ) -> CsvLoad:
         """Load every file under a folder, or only those of one table."""
         entries = [name for name in (table, f"{table}.csv") if table and Location(spark, f"{folder}/{name}").exists()]
-        paths = [f"{folder}/{name}" for name in entries] if table else [folder]
-        lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(paths), folder)
-        copies, _ = scratch_folder(spark)
-        if reveal_hidden_files(spark, folder, copies, table):
-            lines = lines.unionByName(revealed_lines(spark.read.options(**TEXT_OPTIONS).text(copies), copies))
-        return cls(lines, reading)
+        return cls(text_lines(spark, folder, entries if table else None), reading)
 
     @classmethod
     def of_all_tables(cls, spark: SparkSession, folder: str, reading: InputOptions = USUAL_INPUT) -> CsvLoad:
@@ -77,30 +86,51 @@ class CsvLoad:
             raise SourceError(f"These tables are missing: {', '.join(missing)}.")
         return cls.from_folder(spark, folder, reading=reading)
 
-    def lines(self) -> DataFrame:
-        """Every line as it is read, with its ``file_name`` and ``line_no``."""
-        with self._same_splits():
-            return materialize(self._lines.select("file_name", "line_no", "line_text"))
+    @classmethod
+    def without_loss(
+        cls, spark: SparkSession, folder: str, entries: list[str], reading: InputOptions, dialect: Dialect
+    ) -> CsvLoad:
+        """Load these files or subfolders, one per table, and accept every record or none.
+
+        ``SourceError`` names an entry that is missing or has no header, or the first file or record that doesn't fit.
+        """
+        if missing := [name for name in entries if not Location(spark, f"{folder}/{name}").exists()]:
+            raise SourceError(f"These are missing from {folder}: {', '.join(missing)}.")
+        load = cls(text_lines(spark, folder, entries), reading, dialect)
+        first_misfit = F.min(F.when(~F.col("header_ok"), F.struct("file_name", "lacking", "repeated")))
+        headed, misfit = load._files.agg(F.collect_set("table_name"), first_misfit).first()
+        if empty := [name for name in entries if name.removesuffix(".csv") not in headed]:
+            raise SourceError(f"There is no header in {', '.join(empty)}.")
+        if misfit:
+            raise SourceError(f"File {misfit.file_name} {_header_fault(misfit.lacking, misfit.repeated)}.")
+        load.require_all_accepted()
+        return load
+
+    def require_all_accepted(self) -> None:
+        """Raise ``SourceError`` with the place of the first rejected record, if there is one."""
+        if line := self.rejected().orderBy("file_name", "line_no").first():
+            raise SourceError(f"{line.reason} in {line.file_name}, line {line.line_no}")
 
     def accepted(self, table: str) -> DataFrame:
         """A table's typed rows, with ``file_order`` made of ``file_name`` and ``line_no``."""
+        layout = self._dialect.layouts[table]
         return self._stored(table).select(
-            *(F.col(_slot(at, kind)).alias(name) for at, (name, kind) in enumerate(_LAYOUTS[table].items())),
+            *(F.col(_slot(at, kind)).alias(name) for at, (name, kind) in enumerate(layout.items())),
             F.struct("file_name", "line_no").alias(FILE_ORDER),
         )
 
     def tables(self) -> UnkeyedTables:
         """The accepted rows of all seven source tables, ready for the audit."""
         tables = {name: self.accepted(name) for name in SOURCE_TABLES}
-        return UnkeyedTables(self._lines.sparkSession, tables, self._reading)
+        return UnkeyedTables(self._files.sparkSession, tables, self._reading)
 
     def rejected(self) -> DataFrame:
-        """The lines set aside, with their place, text and reason."""
+        """The records set aside, with their place, text and reason."""
         rows = self._stored(_NOT_ACCEPTED).where(F.isnotnull("outcome"))
         return rows.select("file_name", "line_no", "line_text", F.col("outcome").alias("reason"))
 
     def audit(self) -> DataFrame:
-        """Per file, the lines with each outcome and the missing values in its accepted lines."""
+        """Per file, the records with each outcome and the missing values in its accepted records."""
         files = self._stored(*SOURCE_TABLES, _NOT_ACCEPTED).groupBy("file_name", "header_ok")
         counts = files.agg(
             *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, *REJECTIONS)),
@@ -109,78 +139,42 @@ class CsvLoad:
         return counts.select("file_name", _table_name().alias("table_name"), *counts.columns[1:])
 
 
-def located_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Give each line of a text scan or stream its file, relative to ``folder``, and the start of its split."""
-    depth = Location(text.sparkSession, folder).depth()
-    relative = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-    return text.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.expr("TRIM(TRAILING chr(13) FROM value)").alias("line_text"),
-    )
-
-
-def reveal_hidden_files(spark: SparkSession, folder: str, copies: str, table: str | None = None) -> bool:
-    """Spark skips names that start with _ or a dot. Copy such CSV files, once, to names that it reads.
-
-    Every name on a copy's path gets an x in front. Tell whether there are any.
-    """
-    hidden = Location(spark, folder).hidden_files(".csv")
-    wanted = [name for name in hidden if table in (None, name.partition("/")[0])]
-    for name in wanted:
-        target = f"{copies}/x{name.replace('/', '/x')}"
-        if not Location(spark, target).exists():
-            draft = Location(spark, f"{copies}/_{uuid.uuid4().hex}")
-            Location(spark, f"{folder}/{name}").copy_to(draft)
-            draft.rename(target)
-    return bool(wanted)
-
+def _judge_headers(headers: DataFrame, dialect: Dialect, by_name: bool) -> DataFrame:
+    """Per file: whether its header fits, its ``width``, and the ``places`` of the table's columns in it."""
+    named = headers.withColumns({"table_name": _table_name(), "names": split_fields(F.col("header"))})
+    declared, names = dialect.per_table(list), F.coalesce("names", F.array())
+    faults = {
+        "lacking": F.array_except(declared, names),
+        "repeated": F.filter(declared, lambda name: F.size(names) - F.size(F.array_remove(names, name)) > 1),
+    }
+    fits = F.size(F.concat(*faults.values())) == 0 if by_name else F.col("header") == F.array_join(declared, ",")
+    places = F.transform(declared, lambda name: F.array_position(names, name).cast("int") - 1)
+    judged = named.withColumns({"header_ok": is_true(fits), "width": F.size(names), "places": places, **faults})
+    return judged.drop("header", "names")
 
-def revealed_lines(text: DataFrame, copies: str) -> DataFrame:
-    """``located_lines`` of those copies, under the names of their originals."""
-    return located_lines(text, copies).withColumn("file_name", F.regexp_replace("file_name", r"(\A|/)x", "$1"))
 
+def _header_fault(lacking: list[str], repeated: list[str]) -> str:
+    if lacking or repeated:
+        return f"{'lacks' if lacking else 'repeats'} these columns: {', '.join(lacking or repeated)}"
+    return "has its columns in another order, or more of them"
 
-def _describe_splits(placed: DataFrame, by_name: bool) -> DataFrame:
-    """Per split: what to add to ``scan_place`` to get the line number, and what its file's header says.
 
-    That is whether it fits, its ``width``, and the ``places`` of the table's columns in it.
-    """
-    splits = placed.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.min("scan_place").alias("first_place"),
-        F.min_by("line_text", "scan_place").alias("first_line"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    headed = splits.select(
-        *_SPLIT,
-        (lines_before + 1 - F.col("first_place")).alias("line_shift"),
-        _table_name().alias("table_name"),
-        F.first("first_line").over(so_far).alias("header"),
-    )
-    declared, names = _per_table(list), split_fields(F.col("header"))
-    places = F.transform(declared, lambda name: F.array_position(names, name).cast("int") - 1)
-    fits = F.array_min(places) >= 0 if by_name else F.col("header") == F.array_join(declared, ",")
-    verdicts = {"header_ok": is_true(fits), "width": F.array_size(names), "places": places}
-    return headed.withColumns(verdicts).drop("header")
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    """An accepted line becomes typed values in the ``part`` of its table. Only other lines keep their text."""
-    line, types = F.col("line_text"), _per_table(lambda columns: list(columns.values()))
-    fields = lines.select("*", as_rows([dict(fields=split_fields(line))]))
-    values = F.transform("places", lambda place: present_value(F.get("fields", place)))
+def _parse(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """An accepted record becomes typed values in the ``part`` of its table. Only other records keep their text."""
+    line, types = F.col("line_text"), dialect.per_table(lambda columns: list(columns.values()))
+    fields = records.select("*", as_rows([dict(fields=split_fields(line, blank_is_null=not dialect.spelled_nulls))]))
+    read = present_value if dialect.spelled_nulls else F.lit
+    values = F.transform("places", lambda place: read(F.get("fields", place)))
     outcome = (
         F.when((line == "") | (F.col("line_no") == 1), None)
         .when(~F.col("header_ok"), "bad_header")
         .when(~is_true(F.array_size("fields") == F.col("width")), "bad_shape")
-        .when(F.array_contains(F.zip_with("values", types, fits_type), False), "bad_type")
+        .when(F.array_contains(F.zip_with("values", types, dialect.fits), False), "bad_type")
         .otherwise(ACCEPTED)
     )
     judged = fields.select("*", as_rows([dict(values=values)])).select("*", as_rows([dict(outcome=outcome)]))
     accepted = is_true(F.col("outcome") == ACCEPTED)
-    slots = sorted({place for columns in _LAYOUTS.values() for place in enumerate(columns.values())})
+    slots = sorted({place for columns in dialect.layouts.values() for place in enumerate(columns.values())})
     return judged.select(
         *("file_name", "line_no", "header_ok", "outcome"),
         F.when(accepted, F.col("table_name")).otherwise(_NOT_ACCEPTED).alias("part"),
@@ -197,8 +191,3 @@ def _slot(place: int, kind: str) -> str:
 
 def _table_name() -> Column:
     return F.regexp_replace("file_name", r"(?s)/.*|\.csv\z", "")
-
-
-def _per_table(describe: Callable[[dict[str, str]], list[str]]) -> Column:
-    pairs = ((name, describe(columns)) for name, columns in _LAYOUTS.items())
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in pairs for item in pair)), "table_name")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import closing
+import os
+from contextlib import closing, suppress
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -23,6 +25,14 @@ class Location:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Spark resolves it."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The same, with special characters escaped."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def size(self) -> int:
         """The bytes in all the files under the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -35,24 +45,16 @@ class Location:
         """The names of the subfolders that were written to the end."""
         return sorted(path.getParent().getName() for path in self._matches(f"*/{SUCCESS_MARKER}"))
 
-    def hidden_files(self, suffix: str) -> list[str]:
-        """The relative paths of such files under the folder that Spark's readers would skip for a leading _ or dot.
+    def entries(self, limit: int | None = None) -> list[str] | None:
+        """The names in the folder, those of subfolders with a slash behind; None if they are more than the limit."""
+        found = self._system.listStatus(self._path) if self._system.isDirectory(self._path) else []
+        if limit is not None and len(found) > limit:
+            return None
+        return [entry.getPath().getName() + "/" * entry.isDirectory() for entry in found]
 
-        Files that a Hadoop job is still writing are left out.
-        """
-        found, depth, own_depth = set(), 1, self.depth()
-        while len(self._glob("/".join("*" * depth))):
-            for hidden in range(depth):
-                pattern = "/".join("[._]*" if level == hidden else "*" for level in range(depth)) + suffix
-                paths = (entry.getPath().toUri().getPath() for entry in self._glob(pattern) if entry.isFile())
-                found.update(path.split("/", own_depth + 1)[-1] for path in paths)
-            depth += 1
-        return sorted(name for name in found if "_temporary" not in name.split("/"))
-
-    def copy_to(self, target: Location) -> None:
-        """Copy a file."""
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+    def modified_at(self) -> float | None:
+        """When it last changed, in seconds since 1970; None if it doesn't exist."""
+        return self._system.getFileStatus(self._path).getModificationTime() / 1000 if self.exists() else None
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -98,6 +100,21 @@ class Location:
         if self._system.exists(path) or not self._system.rename(self._path, path):
             raise OSError(f"Could not rename {self._path.toString()} to {target}.")
 
+    def put_in_place_of(self, target: str) -> None:
+        """Make this file the new content of another, in one step. Repeating the call finishes one that was stopped."""
+        path = self._system.makeQualified(self._new_path(target))
+        if path.toUri().getScheme() == "file":
+            # On local disks Hadoop would first remove the target. It also keeps a checksum in a file beside each.
+            new, old = (Path(each.toUri().getPath()) for each in (self._path, path))
+            for name in ("{}", ".{}.crc"):
+                with suppress(FileNotFoundError):
+                    os.replace(new.with_name(name.format(new.name)), old.with_name(name.format(old.name)))
+        elif self.exists():
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = SparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(path.toUri(), self._system.getConf()).rename(self._path, path, options)
+
     def remove(self) -> None:
         """Delete the folder. Only for tables that this run made itself."""
         self._system.delete(self._path, True)
@@ -110,7 +127,4 @@ class Location:
             return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
 
     def _matches(self, pattern: str) -> list:
-        return [entry.getPath() for entry in self._glob(pattern)]
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._new_path(self._path, pattern)) or []
+        return [entry.getPath() for entry in self._system.globStatus(self._new_path(self._path, pattern)) or []]

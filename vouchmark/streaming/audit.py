@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
 from vouchmark.plans.audit.report import audit, content_columns
-from vouchmark.sources.csv_exports import TEXT_OPTIONS, CsvLoad, located_lines, reveal_hidden_files, revealed_lines
-from vouchmark.sources.files import Location
+from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.schemas import TABLES
 from vouchmark.sources.store import AppendTable
 from vouchmark.sources.tables import FILE_ORDER, BatchTables, Source, parse_rows, parsed_columns, title_rows
+from vouchmark.sources.text_files import TEXT_OPTIONS, hidden_lines, located_lines
+from vouchmark.streaming.hidden_arrivals import HiddenArrivals
 from vouchmark.streaming.job import FILE_OPTIONS, StreamJob
 from vouchmark.workspace import scratch_scope
 
@@ -46,37 +46,51 @@ class ReferralAudit(StreamJob):
 
 
 class CsvIngest(StreamJob):
-    """Pick up referral CSV files as they land, type their rows and set bad lines aside, each file exactly once."""
+    """Pick up referral CSV files as they land, type their rows and set bad lines aside, each file exactly once.
+
+    A file whose name starts with _ or a dot may be an upload in progress. It is loaded once it has kept that name and
+    gone unchanged for ``settle_seconds``, which should be longer than an uploader ever pauses.
+    """
 
     inputs = (_REFERRALS,)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settle_seconds: float = 10.0) -> None:
         super().__init__(spark, folder)
         self.rejected = AppendTable(spark, f"{folder}/rejected_lines")
-        self._reveal: Callable[[], bool] | None = None
+        self._settle_seconds = settle_seconds
+        self._hidden: HiddenArrivals | None = None
 
     def arrivals(self, inbox: str) -> list[DataFrame]:
         """The lines of the CSV files that land in ``<inbox>/user_referrals``. A batch always holds whole files.
 
-        Files whose names Spark would hide are looked for at the start and after every batch.
+        A notice of hidden files adds no lines, but it starts a batch, which then loads them.
         """
-        copies = f"{self.folder}/revealed"
-        Location(self.spark, copies).make_folder()
-        self._reveal = partial(reveal_hidden_files, self.spark, inbox, copies, _REFERRALS)
-        self._reveal()
+        self._hidden = HiddenArrivals(self.spark, inbox, _REFERRALS, self.folder, self._settle_seconds)
+        self._hidden.announce_backlog()
         text = self.spark.readStream.options(**FILE_OPTIONS | TEXT_OPTIONS).text
-        return [located_lines(text(f"{inbox}/{_REFERRALS}"), inbox).unionByName(revealed_lines(text(copies), copies))]
+        notices = located_lines(text(self._hidden.notices), self._hidden.notices).where(F.isnull("line_text"))
+        return [located_lines(text(f"{inbox}/{_REFERRALS}"), inbox).unionByName(notices)]
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        query = super().start(*streams, every=every)
+        if every and self._hidden:
+            self._hidden.announce_while(query)
+        return query
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
 
-    @scratch_scope()
     def store(self, label: str, batch: DataFrame) -> None:
-        load = CsvLoad(batch)
+        self._load(label, batch)
+        for number, names in self._hidden.unloaded() if self._hidden else ():
+            if names:
+                self._load(f"notice-{number}", hidden_lines(self.spark, self._hidden.inbox, names))
+
+    @scratch_scope()
+    def _load(self, label: str, lines: DataFrame) -> None:
+        load = CsvLoad(lines)
         self.rejected.add(label, load.rejected())
         self.table.add(label, load.accepted(_REFERRALS).withColumns(parsed_columns(_REFERRALS)))
-        if self._reveal:
-            self._reveal()
 
     def result(self) -> DataFrame:
         return self.table.read().select(f"{FILE_ORDER}.file_name", *TABLES[_REFERRALS].exported_columns)
