@@ -4,12 +4,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import reachable
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
 from tests.rows import frame
-from vouchmark.llm import corpus, linked_groups, near_duplicates
+from vouchmark.llm import corpus, linked_groups, near_duplicates, tiles
 from vouchmark.llm.arrays import flat
 from vouchmark.llm.minhash import MinHash, shingle_sets
 from vouchmark.llm.near_duplicates import near_duplicate_groups
@@ -45,16 +46,40 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(found.collect(), by_comparing_all_pairs(rows))
 
 
-@pytest.mark.parametrize("bundle_blocks", [0, 8])
-def test_small_tiles_alone_find_every_link_without_any_broadcast(spark, monkeypatch, bundle_blocks):
-    monkeypatch.setattr(near_duplicates, "_BUNDLE_BLOCKS", bundle_blocks)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 15_000)
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+@pytest.mark.parametrize("block_shingles, max_broadcast", [(4_000, 10**6), (15_000, 0)])
+def test_the_filters_and_small_tiles_alone_find_every_link(spark, monkeypatch, block_shingles, max_broadcast):
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast)
     monkeypatch.setattr(near_duplicates, "_links_to_smallest", lambda *_: spark.sql("SELECT 0L src, 0L dst"))
-    rows = list(enumerate(hard_texts()[20:]))
+    rows = list(enumerate(hard_texts()))
     assert_same_rows(near_duplicate_groups(documents(spark, rows)).collect(), by_comparing_all_pairs(rows))
 
 
+def test_twice_the_template_pages_shuffle_about_twice_the_sets(spark, monkeypatch):
+    """Pages share 164 of 204 words, so no two are linked. One in a hundred has few words of its own, and those are."""
+    shuffled = []
+
+    def count_sets(name, per_row):
+        step = getattr(near_duplicates, name)
+
+        def counting(*arguments):
+            rows = step(*arguments)
+            shuffled[-1] += rows.agg(F.zeroifnull(F.sum(per_row))).first()[0]
+            return rows
+
+        monkeypatch.setattr(near_duplicates, name, counting)
+
+    count_sets("_likeliest_pairs", F.lit(2))
+    count_sets("plan_tiles", F.size("tiles"))
+    own = F.expr("transform(sequence(1, IF(id % 100 = 0, 20, 40)), n -> concat(id, '-', n))")
+    for pages in (20_000, 40_000):
+        shuffled.append(0)
+        docs = spark.range(pages).select("id", F.concat_ws(" ", F.lit(prose("page", 164)), own)).toDF("doc_id", "text")
+        dropped = near_duplicate_groups(docs).where("NOT kept").collect()
+        assert sorted((row.doc_id, row.component_id) for row in dropped) == [(n, 0) for n in range(100, pages, 100)]
+    assert shuffled[1] <= 2.1 * shuffled[0] <= 2.1 * 5 * 20_000
+
+
 def test_chains_and_hubs_are_connected_across_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(linked_groups, "LINKS_PER_TASK", 60)
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 400)

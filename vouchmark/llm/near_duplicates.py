@@ -3,33 +3,31 @@
 Documents with the same shingle set are one *node*, and nodes that share a band key are in one *bucket*. A bucket can
 be huge, so its pairs are never listed:
 
-1. Each member is compared with the bucket's smallest set only. That joins nearly all groups, at linear cost.
-2. Where a bucket still spans several groups, members that share too few shingles with other groups are set aside.
-   This is exact, and it clears the buckets that a common passage fills with unrelated documents.
-3. The rest are compared across groups in tiles of bounded size, which return only links that join two groups.
+1. Each node is compared with the smallest set of each of its buckets, and the likeliest of those pairs are confirmed.
+   That joins nearly all groups, at linear cost.
+2. The nodes of buckets that still span several groups go through the exact filters of ``prefix_filter``, which clear
+   the buckets that a common passage or template fills with unrelated documents.
+3. What is left is compared across groups in ``tiles``, which find every link that the first step didn't.
 
 Every comparison first looks at the packed signatures, and confirms a promising pair on the full sets.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import flat, lists, offsets_of, owners, ranges, run_starts, sums
-from vouchmark.llm.corpus import annotate, attach, filter_rows, row_key
+from vouchmark.llm.arrays import lists
+from vouchmark.llm.corpus import annotate, attach, attach_stored, filter_rows, row_key
 from vouchmark.llm.linked_groups import linked_groups
 from vouchmark.llm.minhash import MinHash, shingle_sets
+from vouchmark.llm.prefix_filter import differs, find_arenas
+from vouchmark.llm.tiles import links_in_tiles, plan_tiles
 from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import materialize, materialize_counted
 
-# A tile is two blocks of about this many shingles. Each set counts for some more, which bounds their number too.
-BLOCK_SHINGLES = 1_000_000
-_SHINGLES_PER_SET = 1_000
-# Tiles go to one task together if their distinct sets fill no more blocks than this.
-_BUNDLE_BLOCKS = 8
+# How many of a node's pairs the first step confirms. It shares the work between the steps, and changes no result.
+_FIRST_TRIES = 2
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -37,7 +35,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A row is kept if that id is its own. A text that is null or has no word has an empty set and is linked with
     nothing. Repeated rows each get a row, and a null id loses to any other. Other columns are ignored, and an empty
-    table gives no rows. Shingles and sets are identified by 64-bit hashes.
+    table gives no rows. Texts of any length are compared whole. Shingles and sets are identified by 64-bit hashes.
     """
     return _grouped(docs, minhash).select("row.doc_id", "n_shingles", "component_id", "kept")
 
@@ -85,8 +83,11 @@ def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataF
 
     labelled = materialize(_with_components(members, components))
     contested = attach(labelled, _spanning(labelled, "bucket", "component"), "bucket", "left_semi", "node")
-    hopeful = attach(contested, _sharing_enough(contested, sets, minhash), "node", "left_semi", "bucket")
-    merged = linked_groups(_links_in_tiles(materialize(hopeful), sets, minhash))
+    arenas = find_arenas(materialize(contested.drop("bucket").distinct()), sets, minhash)
+    arenas, count = materialize_counted(arenas)
+    if not count:
+        return components
+    merged = linked_groups(links_in_tiles(plan_tiles(arenas), sets, minhash))
     nodes = labelled.select(F.col("node").alias("member"), F.col("component").alias("node")).distinct()
     final = _with_components(nodes, merged, "member").select(F.col("member").alias("node"), "component")
     return final.where(F.col("node") != F.col("component"))
@@ -94,7 +95,7 @@ def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataF
 
 def _spanning(rows: DataFrame, key: str, column: str) -> DataFrame:
     """The keys whose rows differ in the column."""
-    return rows.groupBy(key).agg((F.min(column) != F.max(column)).alias("differ")).where("differ").select(key)
+    return rows.groupBy(key).agg(differs(column).alias("differ")).where("differ").select(key)
 
 
 def _with_components(rows: DataFrame, components: DataFrame, spread_by: str | None = None) -> DataFrame:
@@ -109,99 +110,31 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFram
         shingles, offsets = shingle_sets(texts, minhash.shingle_words)
         return *minhash.sketch(shingles, offsets)[:2], lists(shingles.view(np.int64), offsets)
 
-    texts = filter_rows(docs, wanted.groupBy("node").agg(F.min("row").alias("row")), "left_semi").select("text")
-    found = annotate(texts.distinct(), full_set, "node long, signature array<long>, shingles array<long>")
-    return materialize(found.drop("text"))
-
+    chosen, nodes = materialize_counted(wanted.groupBy("node").agg(F.min("row").alias("row")).select("row"))
+    texts = attach_stored(docs.select(row_key(), "text"), chosen, nodes, "row", "left_semi", "row").select("text")
+    found = annotate(texts, full_set, "node long, signature array<long>, shingles array<long>")
+    sets, count = materialize_counted(found.drop("text"))
+    # Only a row that is repeated whole gives a set twice, so this shuffle is rarely needed.
+    return sets if count == nodes else materialize(sets.dropDuplicates(["node"]))
 
-def _links_to_smallest(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    def at_both_ends(pairs: DataFrame, column: str) -> DataFrame:
-        src, dst = (sets.select("node", column).toDF(end, f"{end}_{column}") for end in ("src", "dst"))
-        return salted_join(materialize(pairs.select("src", "dst")), dst, "dst", "inner", "src").join(src, "src")
 
+def _likeliest_pairs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """``node, dst``, where ``dst`` is the smallest set of one of the node's buckets."""
     smallest = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node"))["node"].alias("dst"))
-    pairs = attach(members, smallest, "bucket", "inner", "node").select(F.col("node").alias("src"), "dst")
-    signed = at_both_ends(pairs.where(F.col("src") != F.col("dst")).distinct(), "signature")
-    promising = signed.where(minhash.estimate(signed.src_signature, signed.dst_signature) >= minhash.least_estimate)
-    common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
-    both_sizes = F.size("src_shingles").cast("long") + F.size("dst_shingles")
-    return at_both_ends(promising, "shingles").where(minhash.linked(common, both_sizes)).select("src", "dst")
-
-
-def _sharing_enough(contested: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes of which enough shingles occur in other groups for a link with one of those to be possible."""
-    nodes = attach(sets, contested.select("node", "n_shingles", "component").distinct(), "node", "inner", "node")
-    shingles = nodes.select("node", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    shared = salted_join(shingles, _spanning(shingles, "shingle", "component"), "shingle", "left_semi", "node")
-    counts = shared.groupBy("node", "n_shingles").count()
-    return counts.where(minhash.linked(F.col("count"), F.col("count") + F.col("n_shingles"))).select("node")
-
-
-def _links_in_tiles(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between the groups of each bucket. Blocks of its heaviest group, the *core*, never meet each other."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum(F.col("n_shingles") + _SHINGLES_PER_SET).alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    plans = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("core"),
-        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("other_blocks"),
-        F.bit_xor("roster").alias("roster"),
-    )
-    # Buckets of different bands often have the same roster of members, and are then searched once.
-    planned = attach(members, plans.where(F.col("other_blocks") > 0), "bucket", "inner", "node").drop("bucket")
-    in_core, cores, others = F.col("component") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
-    block = F.when(in_core, others + F.pmod("node", cores)).otherwise(F.pmod("node", others))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + cores) - 1), block)
-    met = planned.distinct().select("*", block.alias("a"), F.explode(partners).alias("b"))
-    tile = F.xxhash64("roster", F.least("a", "b"), F.greatest("a", "b"))
-    tiles, count = materialize_counted(met.select("node", "n_shingles", "component", "core", tile.alias("tile")))
-    if not count:
-        return tiles.select("node", "component").toDF("src", "dst")
-
-    def search(bundle: pa.Table) -> pa.Table:
-        found = {link for tile in _tiles_of(bundle.combine_chunks()) for link in _spanning_links(tile, minhash)}
-        links = np.array(sorted(found), np.int64).reshape(-1, 2)
-        return pa.table({"src": links[:, 0], "dst": links[:, 1]})
-
-    bundles = salted_join(materialize(_bundled(tiles)), sets, "node", "inner", "bundle")
-    return bundles.groupBy("bundle").applyInArrow(search, "src long, dst long")
+    pairs = attach(members, smallest, "bucket", "inner", "node").select("node", "dst").where("node != dst").distinct()
+    signatures = sets.select("node", "signature")
+    signed = salted_join(materialize(pairs), signatures.toDF("dst", "other"), "dst", "inner", "node")
+    estimate = minhash.estimate(F.col("signature"), F.col("other"))
+    promising = signed.join(signatures, "node").where(estimate >= minhash.least_estimate).groupBy("node")
+    best_first = F.sort_array(F.collect_list(F.struct(estimate, "dst")), asc=False)["dst"]
+    return promising.agg(F.slice(best_first, 1, _FIRST_TRIES).alias("dst")).withColumn("dst", F.explode("dst"))
 
 
-def _bundled(tiles: DataFrame) -> DataFrame:
-    """Each node's ``tiles`` per ``bundle``, so that its set is shuffled once for all of them.
-
-    The tiles around one core mostly hold the same nodes, and form one bundle if they fit. Otherwise each is its own.
-    """
-    nodes = tiles.select("core", "node", "n_shingles").distinct()
-    weights = nodes.groupBy("core").agg(F.sum(F.col("n_shingles") + _SHINGLES_PER_SET).alias("weight"))
-    bundle = F.when(F.col("weight") <= _BUNDLE_BLOCKS * BLOCK_SHINGLES, F.col("core")).otherwise(F.col("tile"))
-    weighed = attach(tiles, weights, "core", "inner", "node")
-    return weighed.groupBy(bundle.alias("bundle"), "node", "component").agg(F.collect_list("tile").alias("tiles"))
-
-
-def _tiles_of(bundle: pa.Table) -> Iterator[pa.Table]:
-    tiles, offsets = flat(bundle["tiles"].combine_chunks())
-    order = np.argsort(tiles, kind="stable")
-    return map(bundle.take, np.split(owners(offsets)[order], np.flatnonzero(run_starts(tiles[order]))[1:]))
-
-
-def _spanning_links(tile: pa.Table, minhash: MinHash) -> list[tuple[int, int]]:
-    """Just enough links between groups to connect what the tile's pairs connect."""
-    shingles, offsets = flat(tile["shingles"].combine_chunks())
-    signatures = flat(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
-    groups, sizes = tile["component"].to_numpy().copy(), np.diff(offsets)
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    shared, holder, links = sums(np.bincount(codes)[codes] > 1, offsets), np.zeros(len(codes), int), []
-    for one in range(1, len(tile)):
-        possible = minhash.linked(np.minimum(shared[:one], shared[one]), sizes[:one] + sizes[one])
-        others = np.flatnonzero(possible & (groups[:one] != groups[one]))
-        others = others[minhash.estimate_many(signatures[others], signatures[one]) >= minhash.least_estimate]
-        if not len(others):
-            continue
-        holder[codes[offsets[one] : offsets[one + 1]]] = one
-        common = sums(holder[codes[ranges(offsets[others], sizes[others])]] == one, offsets_of(sizes[others]))
-        joined = np.unique(groups[others[minhash.linked(common, sizes[others] + sizes[one])]])
-        links += [(group, groups[one]) for group in joined]
-        groups[np.isin(groups, joined)] = groups[one]
-    return links
+def _links_to_smallest(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    pairs, count = materialize_counted(_likeliest_pairs(members, sets, minhash))
+    full = sets.select("node", "shingles")
+    own = attach_stored(full, pairs, count, "node", "inner", "node")
+    smallest = attach_stored(full.toDF("dst", "other"), pairs.select("dst"), count, "dst", "left_semi", "dst")
+    common = F.size(F.array_intersect("shingles", "other")).cast("long")
+    linked = minhash.linked(common, F.size("shingles").cast("long") + F.size("other"))
+    return salted_join(own, smallest, "dst", "inner", "node", count).where(linked).selectExpr("node AS src", "dst")
