@@ -1,3 +1,8 @@
+import math
+import random
+import re
+from itertools import accumulate, product
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -53,10 +58,100 @@ def test_odd_rows_each_get_a_verdict(spark, benchmark):
     two_items = f"{prose('long', 60_000)} {question()} {prose('item', 22)}"
     rows = odd_rows() + [(None, question()), (9007, two_items), (9007, two_items)]
     found = flag_contamination(documents(spark, rows, ["row", "words", "item_id"]), benchmark).collect()
-    clean = [(row[0], False, 0, None, 0, False) for row in odd_rows()]
-    assert_same_rows(found, clean + [(None, True, 1, 1, 22, False)] + [(9007, True, 2, 1, 22, False)] * 2)
+    clean = [(row[0], False, None, 0, False) for row in odd_rows()]
+    assert_same_rows(found, clean + [(None, True, 1, 22, False)] + [(9007, True, 1, 22, False)] * 2)
 
 
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).collect() == []
     assert not flag_contamination(documents(spark, [(1, question())]), frame(spark, [], ITEMS)).first().contaminated
+
+
+def test_short_unspaced_and_slot_heavy_items_are_found_and_an_opening_word_is_no_name(spark):
+    items = [
+        "小明有5个苹果，吃了2个，还剩几个苹果？",
+        "Who wrote Moby Dick?",
+        "Tom has 5 kg, Ann has 7 kg, Sam has 9 kg. Total?",
+        question(),
+        "What is the capital of France?",
+        "Wer ist der beste Spieler von Lyon?",
+        "yes",
+    ]
+    leaked = [
+        "题目：小明有5个苹果，吃了2个，还剩几个苹果？答案如下",
+        "小明有12个苹果，吃了7个，还剩几个苹果？",
+        items[1],
+        "Lea has 2 lbs, Omar has 11 lbs, Kai has 4 lbs. Total?",
+        question("Mary Ann", "John Smith"),
+        question("Mary-Ann Smith", "John Smith", again="Mary-Ann", once_more="John"),
+        "What is the capital of New Zealand?",
+    ]
+    clean = ["Ottawa is the capital of Canada.", "Anna ist der beste Spieler von Ulm.", "und wer ist das", "yes"]
+    texts = [*map(within_prose, leaked), "Yes!", *map(within_prose, clean)]
+    found = flag_contamination(documents(spark, enumerate(texts)), frame(spark, list(enumerate(items)), ITEMS))
+    assert [row.item_id for row in sorted(found.collect())] == [0, 0, 1, 2, 3, 3, 4, 6] + [None] * len(clean)
+
+
+@pytest.mark.parametrize("preamble_words, in_documents", [(12, 12), (30, 30), (30, 11)])
+def test_a_shared_preamble_costs_documents_plus_items(spark, monkeypatch, preamble_words, in_documents):
+    preamble, joined, check = prose("preamble", preamble_words).split(), [], decontamination._covered_words
+    monkeypatch.setattr(decontamination, "_covered_words", lambda rows: joined.append(rows.count()) or check(rows))
+    items = [(n, " ".join([*preamble, prose(f"item {n}", 20, "bb")])) for n in range(200)]
+    rows = [(n, " ".join([*preamble[-in_documents:], prose(n, 20)])) for n in range(500)] + [(500, items[77][1])]
+    flagged = flag_contamination(documents(spark, rows), frame(spark, items, ITEMS)).where("contaminated").collect()
+    assert sorted(row.item_id for row in flagged) == [0] * 500 * (in_documents >= 13) + [77]
+    assert sum(joined) <= 2 * preamble_words * (len(rows) + len(items))
+
+
+def by_trying_every_alignment(text, item):
+    """The words that a leak covers and whether any was changed, or None."""
+
+    def read(text, as_template):
+        spans = re.findall(r"[A-Z][a-z]+(?: [A-Z][a-z]+)*|\w+" if as_template else r"\w+", text)
+        kinds = ["#" if span.isdigit() else "@" if span[0].isupper() else span for span in spans]
+        kinds = ["%" if before == "#" and kind in ("kg", "km") else kind for before, kind in zip(["", *kinds], kinds)]
+        return [(kind if as_template else span.lower(), span.lower().split()) for kind, span in zip(kinds, spans)]
+
+    def clash(one, other):
+        parted = one[1] == other[1] and not set(one[2]) & set(other[2])
+        merged = one[0] == "@" and one[2] == other[2] and not set(one[1]) & set(other[1])
+        return one[0] == other[0] and one[0] in "#%@" and (parted or merged)
+
+    changed, telling, words = {}, False, re.findall(r"\w+", item)
+    for as_template in (False, True):
+        own, other = read(item, as_template), read(text, as_template)
+        width, places = min(8, len(own)), [0, *accumulate(len(filling) for _, filling in own)]
+        for shift in range(-len(own), len(other)):
+            facing = ((at, *own[at], *other[at + shift]) for at in range(len(own)) if 0 <= at + shift < len(other))
+            pairs = {at: (kind, was, now) for at, kind, was, same, now in facing if kind == same}
+            windows = [range(at, at + width) for at in pairs if set(range(at, at + width)) <= set(pairs)]
+            seen = [pairs[at] for at in set().union(*windows)]
+            telling |= any(kind not in "#%@" for kind, _, _ in seen)
+            sound = (window for window in windows if not any(clash(pairs[at], each) for at in window for each in seen))
+            for at in set().union(*sound):
+                for place in range(places[at], places[at + 1]):
+                    changed[place] = changed.get(place, True) and pairs[at][1] != pairs[at][2]
+    enough = len(changed) >= max(min(13, math.ceil(len(words) / 2)), min(8, len(words)))
+    if enough and telling and sum(len(words[place]) + 1 for place in changed if not changed[place]) >= 12:
+        return len(changed), any(changed.values())
+
+
+def test_leaks_and_flags_equal_a_search_of_all_alignments(spark):
+    rng, kinds = random.Random(3), (["Ann", "Bo", "Cy Lee", "Di"], ["1", "2", "30"], ["kg", "km"], ["to", "has", "of"])
+    phrases = [[rng.choice(rng.choices(kinds, [2, 3, 1, 5])[0]) for _ in range(rng.randint(3, 11))] for _ in range(12)]
+
+    def varied(words):
+        swaps = {word: rng.choice(kind) for kind in kinds[:3] for word in kind if rng.random() < 0.3}
+        return [swaps.get(word, word) if rng.random() < 0.96 else rng.choice(kinds[0] + kinds[1]) for word in words]
+
+    made = [sum(rng.sample(phrases, rng.randint(1, 4)), []) for _ in range(25)]
+    items = list(enumerate(map(" ".join, made)))
+    parts = (varied(rng.choice(made)[rng.randint(0, 6) :][: rng.randint(8, 25)]) for _ in range(120))
+    rows = [(number, " ".join([*part, prose(number, 12)])) for number, part in enumerate(parts)]
+    pairs = ((row[0], item[0], by_trying_every_alignment(row[1], item[1])) for row, item in product(rows, items))
+    expected = [(doc_id, item_id, *leak) for doc_id, item_id, leak in pairs if leak]
+
+    docs, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
+    assert_same_rows(find_leaks(docs, benchmark).drop("item_words").collect(), expected)
+    flagged = {row.doc_id for row in flag_contamination(docs, benchmark).where("contaminated").collect()}
+    assert flagged == {leak[0] for leak in expected} and 20 < len(flagged) < 100

@@ -1,10 +1,11 @@
 """Finding benchmark items in documents, even when their numbers, names and units were changed.
 
-A text's *template* has a typed placeholder, or *slot*, for each number, each unit after a number, and each capitalised
-word. Windows of the documents' templates are hash-joined with those of the items. The windows that line up one item
-with one place in a document must then fill their slots consistently: what was the same in the item stays the same, and
-different names stay different. The plain lower-case words go through the same join, so that a copy is found whatever
-its case. Everything here is built from Spark's own functions.
+Windows of the documents' templates are hash-joined with those of the items. So are windows of their plain words, so
+that a copy is found whatever its case. The windows that line up one item with one place in a document must then fill
+their slots consistently: what was the same in the item stays the same, and different names stay different.
+
+Benchmarks repeat instructions and whole templates in many items. So documents are joined to *classes* of equal windows,
+and never to all the items of a class. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,65 +13,63 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchmark.llm.corpus import attach, filter_rows, row_key, whole_text
+from vouchmark.llm.corpus import attach, attach_stored, filter_rows, row_key
+from vouchmark.llm.templates import COMMON_OPENERS, NAME, PLAIN, UNITS, is_slot, ordinary_openers, readings, words_of
 from vouchmark.operators.joins import salted_join
 from vouchmark.operators.reshape import as_rows
-from vouchmark.workspace import materialize_counted
-
-# Units of length, mass, volume, time, money and data, and a few others. Each may also end in "s" or "es".
-UNITS = (
-    *("mm", "cm", "m", "km", "meter", "metre", "centimeter", "kilometer", "kilometre", "inch", "foot", "feet", "ft"),
-    *("yard", "mile", "mg", "g", "kg", "gram", "kilogram", "ton", "tonne", "ounce", "oz", "pound", "lb"),
-    *("ml", "l", "liter", "litre", "cup", "pint", "gallon"),
-    *("ms", "sec", "second", "min", "minute", "h", "hour", "day", "week", "month", "year"),
-    *("cent", "dollar", "euro", "yen", "rupee", "usd", "eur", "byte", "kb", "mb", "gb", "tb"),
-    *("percent", "degree", "mph", "kph", "watt", "volt", "joule", "calorie"),
-)
+from vouchmark.workspace import materialize, materialize_counted
+
 # Windows carry their words, so fewer of them are broadcast than of other lookups.
 MAX_BROADCAST_WINDOWS = 200_000
 
-_NUMBER, _UNIT, _NAME = "#", "%", "@"
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}"
-
 
 @dataclass(frozen=True)
 class Matching:
     """An item has leaked if consistent windows cover ``min_words`` of its words, or ``min_share`` of them.
 
-    An item shorter than ``window`` is one window. One shorter than ``min_item_words`` could turn up in any text by
-    chance, and matches nothing.
+    That must be a ``window`` at least, or all of a shorter item. An ordinary word that is capitalised only because it
+    opens a sentence isn't covered by another word in its place. Items of every length are searched, but a row of slots
+    or a word such as "yes" can turn up anywhere. So some window must have a plain word, and the unchanged words, with a
+    blank each, must take ``min_unchanged_bytes`` or make up half of the document.
     """
 
     window: int = 8
     min_words: int = 13
     min_share: float = 0.5
-    min_item_words: int = 5
+    min_unchanged_bytes: int = 12
     units: Sequence[str] = UNITS
 
+    @property
+    def needed_words(self) -> Column:
+        words = F.col("item.item_words")
+        enough = F.least(F.lit(self.min_words), F.ceil(self.min_share * words))
+        return F.greatest(enough, F.least(F.lit(self.window), words))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``doc_id, item_id, matched_words, item_words, reparameterised`` for each item that has leaked into a text."""
-    return _leaks(docs, benchmark, matching).select(
-        "row.doc_id", "item_id", "matched_words", "item_words", "reparameterised"
-    )
+    search = _Search(docs, benchmark, matching)
+    leaks = search.verified(search.all_candidates(search.matches))
+    return leaks.select("row.doc_id", "item.item_id", "matched_words", "item.item_words", "reparameterised")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per row: ``doc_id, contaminated, n_items``, and ``item_id, matched_words, reparameterised`` of its longest leak.
+    """Per row: ``doc_id, contaminated``, and ``item_id, matched_words, reparameterised`` of a leak that shows it.
 
-    Of equally long leaks the smallest ``item_id`` is shown. Null and empty texts, on either side, match nothing.
-    Repeated documents each get a row, a repeated item counts once, and null is an id like any other. Other columns are
-    ignored. With an empty benchmark every document is clean, and no documents give no rows.
+    A row is contaminated exactly if ``find_leaks`` lists it. The leak shown is the longest of those that had to be
+    looked at, and of equally long ones that with the smallest ``item_id``. Texts of any length are searched whole; null
+    and empty ones, on either side, match nothing. Repeated documents each get a row, a repeated item counts once, and
+    null is an id like any other. Other columns are ignored. With an empty benchmark every document is clean, and no
+    documents give no rows.
     """
-    longest = F.min(F.struct(-F.col("matched_words"), "item_id", "matched_words", "reparameterised"))
-    found = _leaks(docs, benchmark, matching).groupBy("row").agg(F.count("*").alias("n"), longest.alias("longest"))
+    longest = F.min(F.struct(-F.col("matched_words"), "item.item_id", "matched_words", "reparameterised"))
+    found = _Search(docs, benchmark, matching).some_leaks().groupBy("row").agg(longest.alias("longest"))
     return attach(docs.select("doc_id", row_key()), found, "row").select(
         "doc_id",
-        F.isnotnull("n").alias("contaminated"),
-        F.zeroifnull("n").alias("n_items"),
+        F.isnotnull("longest").alias("contaminated"),
         "longest.item_id",
         F.zeroifnull("longest.matched_words").alias("matched_words"),
         F.col("longest.reparameterised").eqNullSafe(True).alias("reparameterised"),
@@ -79,100 +78,151 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    return filter_rows(docs, _leaks(docs, benchmark, matching), "left_anti")
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    windows, count = materialize_counted(_item_windows(benchmark, matching))
-    widths = sorted(windows.agg(F.collect_set(F.size("template"))).first()[0]) or [matching.window]
-    last_start = F.size("tokens") - widths[0]
-    places = _readings(docs.select(row_key(), "text"), matching).withColumn("at", _each_up_to(last_start))
+    return filter_rows(docs, _Search(docs, benchmark, matching).some_leaks(), "left_anti")
+
+
+class _Search:
+    """The items' windows, their classes, and the ``matches``: the documents' windows that fall in any class."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, matching: Matching) -> None:
+        self._matching = matching
+        self._windows, self._count = materialize_counted(_item_windows(benchmark, docs, matching))
+        telling = self._windows.where(~F.forall("template", is_slot))
+        shared = (F.min("item") != F.max("item")).alias("shared")
+        classes = telling.groupBy("key").agg(F.min("item").alias("item"), F.count("*").alias("members"), shared)
+        self._classes = materialize(classes)
+        widths = sorted(self._windows.agg(F.collect_set(F.size("template"))).first()[0]) or [matching.window]
+        found = self._by_key(_document_windows(docs, widths, matching), self._windows.select("key"), "left_semi", "row")
+        self.matches = materialize(found.distinct())
+
+    def some_leaks(self) -> DataFrame:
+        """At least one leak of every document that has any. The first item of each class settles nearly all."""
+        firsts = self._by_key(self.matches, self._classes.select("key", "item"), "inner", "row")
+        leaks = self.verified(firsts.select("row", "item").distinct())
+        if self._classes.where("shared").isEmpty():
+            return leaks
+        leaks = materialize(leaks)
+        unsettled = attach(self.matches, leaks.select("row"), "row", "left_anti", "key")
+        return leaks.unionByName(self.verified(self.all_candidates(unsettled)))
+
+    def all_candidates(self, matches: DataFrame) -> DataFrame:
+        """``row, item`` where the matched windows would cover enough words if they were all consistent.
+
+        Documents that match the same classes have one ``profile``, and that is expanded to items once for all of them.
+        """
+        keys = matches.select("row", "key").distinct()
+        profiles = materialize(keys.groupBy("row").agg(F.bit_xor("key").alias("profile")))
+        examples = profiles.groupBy("profile").agg(F.min("row").alias("row"))
+        held = materialize(keys.join(examples, "row").drop("row"))
+        anchored = self._by_key(held, materialize(self._anchors()), "inner", "profile").drop("key").distinct()
+        covered = self._with_windows(anchored).join(held, ["profile", "key"]).select("profile", "item", _each_place())
+        counts = covered.distinct().groupBy("profile", "item").count()
+        reaching = counts.where(F.col("count") >= self._matching.needed_words).drop("count")
+        return attach(profiles, reaching, "profile", "inner", "row").select("row", "item")
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """``row, item, matched_words, reparameterised`` for the candidates that are leaks."""
+        words = _covered_words(self._with_windows(candidates).join(self.matches, ["row", "key"]))
+        doc_words, unchanged = F.max("doc_words").alias("doc_words"), ~F.col("changed")
+        places = words.groupBy("row", "item", "place", "bytes").agg(F.min("changed").alias("changed"), doc_words)
+        unchanged_bytes = F.sum(F.col("bytes") * unchanged.cast("int"))
+        telling = (unchanged_bytes >= self._matching.min_unchanged_bytes) | (2 * F.count_if(unchanged) >= doc_words)
+        leaks = places.groupBy("row", "item").agg(
+            F.when(telling, F.count("*")).alias("matched_words"), F.max("changed").alias("reparameterised")
+        )
+        return leaks.where(F.col("matched_words") >= self._matching.needed_words)
+
+    def _anchors(self) -> DataFrame:
+        """``key, item`` without each item's commonest windows, as far as those can't make a leak by themselves."""
+        sized = self._by_key(self._windows, self._classes.select("key", "members"), "left", "item")
+        most = F.max(F.coalesce("members", F.lit(self._count + 1))).alias("most")
+        places = sized.select("item", "members", _each_place()).groupBy("item", "place").agg(most)
+        turn = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("most")))
+        limits = places.withColumn("turn", turn).where(F.col("turn") == self._matching.needed_words)
+        return sized.join(limits, "item").where(F.col("members") <= F.col("most")).select("key", "item").distinct()
+
+    def _by_key(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
+        return attach_stored(rows, lookup, self._count, "key", how, spread_by)
+
+    def _with_windows(self, candidates: DataFrame) -> DataFrame:
+        if self._count <= MAX_BROADCAST_WINDOWS:
+            return candidates.join(F.broadcast(self._windows), "item")
+        return salted_join(materialize(candidates), self._windows, "item", "inner", candidates.columns[0])
+
+
+def _document_windows(docs: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
+    texts = readings(docs.select(row_key(), "text"), matching.units)
     keys = [_window_key(width) for width in widths]
-    keyed = places.select(
+    return texts.withColumn("at", _each_up_to(F.size("tokens") - widths[0])).select(
         "row",
         "at",
-        F.slice("words", F.col("at") + 1, matching.window).alias("now"),
+        F.slice("fillings", F.col("at") + 1, matching.window).alias("now"),
+        F.when(F.col("reading") == PLAIN, F.size("tokens")).alias("doc_words"),
         (F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]).alias("key"),
     )
-    if count <= MAX_BROADCAST_WINDOWS:
-        matches = keyed.join(F.broadcast(windows), "key")
-    else:
-        matches = salted_join(keyed, windows, "key", "inner", "row")
-
-    covered = _consistent_places(matches).groupBy("row", "item", "place").agg(F.min("changed").alias("changed"))
-    leaks = covered.groupBy("row", "item").agg(F.count("*").alias("matched_words"), F.max("changed").alias("changed"))
-    enough = F.least(F.lit(matching.min_words), matching.min_share * F.col("item.item_words"))
-    return leaks.where(F.col("matched_words") >= enough).select(
-        "row", "item.item_id", "item.item_words", "matched_words", F.col("changed").alias("reparameterised")
-    )
 
 
-def _readings(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Two rows per text, with its ``words`` and, as ``tokens``, once its template and once its lower-case words.
-
-    The one-row generators keep the optimizer from computing these arrays anew for every window.
-    """
-    others = [name for name in texts.columns if name != "text"]
-    words = texts.select(*others, as_rows([dict(words=F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0))]))
-    plain = F.array_join("words", " ")
-    template = F.regexp_replace(plain, r"\p{N}[^ ]*", _NUMBER)
-    unit = "|".join(rf"\Q{unit}\E" for unit in matching.units)
-    template = F.regexp_replace(template, rf"{_NUMBER} (?i:(?:{unit})(?:e?s)?)(?![^ ])", f"{_NUMBER} {_UNIT}")
-    template = F.regexp_replace(template, r"\p{Lu}(?<![^ ].)\p{Ll}[^ ]*", _NAME)
-    readings = F.array(*(F.split(F.lower(reading), " ") for reading in (template, plain)))
-    return words.withColumn("tokens", F.explode(readings))
+def _item_windows(benchmark: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """A window covers ``n_words`` of its item from ``first_word`` on; a name of several words is one token."""
+    items = materialize(benchmark.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text").distinct())
+    read = readings(items, matching.units)
+    read = read.select("*", as_rows([dict(item_words=F.size(words_of(F.array_join("fillings", " "))))]))
+    windows = read.withColumn("at", _each_up_to(F.greatest(F.size("tokens") - matching.window, F.lit(0)))).select(
+        *("item", "item_words", "reading", F.col("at").alias("item_at"), _window_key(matching.window).alias("key")),
+        F.slice("tokens", F.col("at") + 1, matching.window).alias("template"),
+        F.slice("fillings", F.col("at") + 1, matching.window).alias("was"),
+    )
+    earlier = Window.partitionBy("item", "reading").orderBy("item_at").rowsBetween(Window.unboundedPreceding, -1)
+    return windows.join(ordinary_openers(items, docs), "item", "left").select(
+        *("key", F.struct("item.*", "item_words").alias("item"), "reading", "item_at", "template", "was"),
+        F.zeroifnull(F.sum(F.size(words_of(F.col("was")[0]))).over(earlier)).alias("first_word"),
+        F.size(words_of(F.array_join("was", " "))).alias("n_words"),
+        F.array_intersect("was", F.coalesce("openers", F.array())).alias("openers"),
+    )
 
 
 def _each_up_to(last: Column) -> Column:
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
-def _window_key(width: int) -> Column:
-    """The hash of the tokens from ``at`` on. Places past the end don't change it."""
-    return F.xxhash64(*(F.get("tokens", F.col("at") + step) for step in range(width)))
-
-
-def _is_slot(token: Column) -> Column:
-    return token.isin(_NUMBER, _UNIT, _NAME)
+def _each_place() -> Column:
+    return F.explode(F.sequence("first_word", F.col("first_word") + F.col("n_words") - 1)).alias("place")
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows that are at least half plain words. Others would match any table of figures or list of names."""
-    items = _readings(benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), "text"), matching)
-    length, first = F.size("words"), F.col("at") + 1
-    last_start = F.when(length >= matching.min_item_words, F.greatest(length - matching.window, F.lit(0)))
-    windows = items.withColumn("at", _each_up_to(last_start)).select(
-        _window_key(matching.window).alias("key"),
-        F.struct("item_id", "text_hash", length.alias("item_words")).alias("item"),
-        F.col("at").alias("item_at"),
-        F.slice("tokens", first, matching.window).alias("template"),
-        F.slice("words", first, matching.window).alias("was"),
-    )
-    return windows.where(2 * F.size(F.filter("template", _is_slot)) <= F.size("template")).distinct()
+def _window_key(width: int) -> Column:
+    """The hash of the tokens from ``at`` on. Places past the end don't change it."""
+    return F.xxhash64("reading", *(F.get("tokens", F.col("at") + step) for step in range(width)))
 
 
-def _consistent_places(matches: DataFrame) -> DataFrame:
-    """``row, item, place, changed`` for each word of an item in a window whose slots conflict with no other."""
+def _covered_words(matches: DataFrame) -> DataFrame:
+    """The ``place`` and ``bytes`` of each item word in a window with no slot in conflict, and if it was ``changed``."""
 
-    def filling(kind: Column, at: Column) -> Column:
-        return F.struct(kind.alias("kind"), *(F.lower(F.get(side, at)).alias(side) for side in ("was", "now")))
+    def token(kind: Column, at: Column) -> Column:
+        was, now = F.get("was", at), F.get("now", at)
+        no_name = F.array_contains("openers", was) | was.isin(*COMMON_OPENERS) | now.isin(*COMMON_OPENERS)
+        counts = (was == now) | (kind != NAME) | ~no_name
+        return F.struct(kind.alias("kind"), was.alias("was"), now.alias("now"), counts.alias("counts"))
 
     def in_conflict(one: Column) -> Column:
         def clashes(other: Column) -> Column:
-            same_before, same_now = one["was"] == other["was"], one["now"] == other["now"]
-            merged_names = (one["kind"] == _NAME) & same_now & ~same_before
-            return (one["kind"] == other["kind"]) & (same_before & ~same_now | merged_names)
+            # A name is often shortened later on, so fillings differ only if they have no word in common.
+            differed, differs = (~F.arrays_overlap(words_of(one[x]), words_of(other[x])) for x in ("was", "now"))
+            merged_names = (one["kind"] == NAME) & (one["now"] == other["now"]) & differed
+            return (one["kind"] == other["kind"]) & ((one["was"] == other["was"]) & differs | merged_names)
+
+        return is_slot(one["kind"]) & F.exists("slots", clashes)
 
-        return F.exists("slots", clashes)
+    def words(token: Column) -> Column:
+        facts = (token["was"] != token["now"]).alias("changed"), token["counts"].alias("counts")
+        return F.transform(words_of(token["was"]), lambda word: F.struct(F.octet_length(word).alias("bytes"), *facts))
 
-    slots = F.filter(F.transform("template", filling), lambda slot: _is_slot(slot["kind"]))
-    places = F.sequence("item_at", F.col("item_at") + F.size("template") - 1)
-    # An alignment has at most two windows for each word of its item.
-    alignments = matches.groupBy("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set(F.struct(places.alias("places"), slots.alias("slots"))).alias("windows")
+    # An alignment has at most one window for each word of its item.
+    alignments = matches.groupBy("row", "item", "reading", "doc_words", F.col("at") - F.col("item_at")).agg(
+        F.collect_list(F.struct("first_word", F.transform("template", token).alias("tokens"))).alias("windows")
     )
-    alignments = alignments.select("*", as_rows([dict(slots=F.array_distinct(F.flatten("windows.slots")))]))
-    sound = F.filter("windows", lambda window: ~F.exists(window["slots"], in_conflict))
-    changed = F.exists("slots", lambda slot: slot["was"] != slot["now"])
-    place = F.explode(F.array_distinct(F.flatten(sound["places"])))
-    return alignments.select("row", "item", changed.alias("changed"), place.alias("place"))
+    slots = F.array_distinct(F.filter(F.flatten("windows.tokens"), lambda each: is_slot(each["kind"])))
+    sound = F.inline(F.filter("windows", lambda window: ~F.exists(window["tokens"], in_conflict)))
+    windows = alignments.select("*", as_rows([dict(slots=slots)])).select("row", "item", "doc_words", sound)
+    covered = windows.select("*", F.posexplode(F.flatten(F.transform("tokens", words))).alias("step", "word"))
+    place, size = (F.col("first_word") + F.col("step")).alias("place"), (F.col("word.bytes") + 1).alias("bytes")
+    return covered.where("word.counts").select("row", "item", "doc_words", place, size, "word.changed")
