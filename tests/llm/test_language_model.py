@@ -1,15 +1,23 @@
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
+from vouchmark.llm import routing
 from vouchmark.llm.arrays import mix
+from vouchmark.llm.bigram_shards import plan_layout
 from vouchmark.llm.jobs import document_perplexity
 from vouchmark.llm.language_model import PitmanYor, score_documents
+from vouchmark.llm.packed_columns import HASHED
+from vouchmark.llm.routing import Router
 from vouchmark.llm.seating import Restaurant
 
 
@@ -78,3 +86,86 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     [row] = score_documents(documents(spark, [(1, "a b")]), held_out=F.lit(True)).collect()
     assert row == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
     assert score_documents(documents(spark, [])).collect() == []
+
+
+def test_draws_can_be_exact_at_any_count():
+    restaurant, given, draws = Restaurant(0.8, 5.0, exact_customers=math.inf), (3, 0.2, 1e-7), 2_000
+    drawn = restaurant.reseat(np.full(draws, 6_000), *given, mix(np.arange(draws)))
+    errors = np.bincount(drawn - 1, minlength=6_000) / draws - chances_of_tables(restaurant, 6_000, *given)
+    assert np.abs(errors.cumsum()).max() < 0.04
+
+
+def by_seating_every_customer(training, texts, model, sweeps):
+    """The textbook sampler, with a list of table sizes per context and word. The root is the context None."""
+    rng, tables = random.Random(0), defaultdict(lambda: defaultdict(list))
+    base = 1 / (len({token for text in training for token in tokens(text)}) + 1)
+
+    def weights(context, word):
+        """Those of the word's tables and then of a new one, and their sum over all words."""
+        own, sizes = (model.contexts if context else model.root), sum(tables[context].values(), [])
+        new = (own.strength + own.discount * len(sizes)) * (chance(None, word) if context else base)
+        return [size - own.discount for size in tables[context][word]] + [new], own.strength + sum(sizes)
+
+    def chance(context, word):
+        of_tables, total = weights(context, word)
+        return sum(of_tables) / total
+
+    def move(context, word, step):
+        sizes = tables[context][word]
+        odds = weights(context, word)[0] if step > 0 else sizes
+        [table], before = rng.choices(range(len(odds)), odds), len(sizes)
+        sizes[table : table + 1] = filter(None, [sum(sizes[table : table + 1]) + step])
+        if context and len(sizes) != before:
+            move(None, word, step)
+
+    def bigrams(text):
+        return list(pairwise(["end", *tokens(text)]))
+
+    customers, average = [bigram for text in training for bigram in bigrams(text)], Counter()
+    for sweep in range(-20, sweeps):
+        for bigram in customers:
+            for step in (1,) if sweep == -20 else (-1, 1):
+                move(*bigram, step)
+        average.update({bigram: (sweep >= 0) * chance(*bigram) / sweeps for text in texts for bigram in bigrams(text)})
+    return [sum(math.log10(average[bigram]) for bigram in bigrams(text)) for text in texts]
+
+
+def test_sampled_scores_agree_with_a_sampler_that_seats_every_customer(spark):
+    rng, model = random.Random(1), PitmanYor(Restaurant(0.6, 2.0), Restaurant(0.5, 1.0), burn_in=2, samples=6)
+    phrases = ["a b", "a b", "a b c", "c d e", "d e", "b f g", "h", "i j", "e a"]
+    texts = [" ".join(rng.choices(phrases, k=8)) for _ in range(30)] + ["j i h g f e d c b a", "a new b word"]
+    found = sorted(score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 26, model).collect())
+    expected = by_seating_every_customer(texts[:26], texts, model, sweeps=200)
+    assert [row.score for row in found] == pytest.approx(expected, rel=0.025)
+
+
+@pytest.mark.parametrize("max_fan_out", [3, 512])
+def test_every_entry_reaches_its_recipient_in_order_over_any_number_of_hops(monkeypatch, max_fan_out):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", max_fan_out)
+    rng, router = np.random.default_rng(0), Router(40)
+    values = [0, 7, 2**40, HASHED - 1, HASHED, 2**63 - 1]
+    sent = {n * 1_003: (rng.integers(50, size=200), rng.choice(values, 200), np.arange(200) // 90) for n in range(45)}
+
+    def by_station(messages):
+        stations = defaultdict(list)
+        for station, body in messages:
+            stations[station].append(pa.scalar(body))
+        return stations
+
+    mail = by_station(message for sender, columns in sent.items() for message in router.send(sender, *columns))
+    for hop in range(2, router.hops + 1):
+        mail = by_station(message for bodies in mail.values() for message in router.relay(bodies[::-1], hop))
+    found = [(recipient, *entry) for recipient in sorted(mail) for entry in zip(*router.receive(mail[recipient]))]
+    entries = [(recipient, sender, *rest) for sender, columns in sent.items() for recipient, *rest in zip(*columns)]
+    assert found == sorted(entries, key=lambda entry: entry[:2])
+
+
+def test_a_chunk_sends_about_the_same_bytes_to_a_hundred_thousand_shards(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.1/documents.parquet"))
+    layout, texts = plan_layout(docs, 10**6), docs.limit(3_000).toArrow()["text"].combine_chunks()
+
+    def sizes(shards):
+        bigrams, _ = replace(layout, shards=shards).deal(texts, np.ones(len(texts), bool))
+        return [len(body) for _, body in Router(shards).send(0, *bigrams)]
+
+    assert sum(sizes(100_000)) < 1.4 * sum(sizes(64)) and len(sizes(100_000)) <= 317

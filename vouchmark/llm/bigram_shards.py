@@ -1,54 +1,48 @@
-"""Dealing a corpus's bigrams into shards of bounded size, as compressed arrays instead of a row per token.
+"""Dealing a corpus's bigrams into shards of bounded size.
 
 A chunk of texts sends each of its distinct bigrams to that bigram's shard once, however often it occurs, and keeps a
 *roster* of where they occur. A bigram's shard is that of its rarer word, so most words are known to few shards and a
-frequent word is spread over all of them. A bigram of two very frequent words goes by its own hash instead. Words are
-identified by 64-bit hashes.
+frequent word is spread over all of them. A bigram of two very frequent words goes by its own hash instead. A frequent
+word's *id* is its rank, and any other's a 62-bit hash.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchmark.llm.arrays import hash_strings, mix, owners, run_starts, split_words, sums
 from vouchmark.llm.corpus import summarize
+from vouchmark.llm.packed_columns import HASHED
 from vouchmark.workspace import materialize
 
 BIGRAM_CHUNK_BYTES = 2**23
 
 # The token after each text, which is also the context of the next text's first word.
-_END = np.uint64(0)
+_END = HASHED
 # How many frequent words a layout can know. All others count as equally rare, which only costs shuffle bytes.
 _MAX_FREQUENT_WORDS = 2**20
 
 
-class Parcel(NamedTuple):
-    """The bigrams that one chunk sends to one shard, sorted by word, and how often each was ``trained``.
+class Bigrams(NamedTuple):
+    """A chunk's distinct bigrams, sorted by shard and word, and how often each was ``trained``."""
 
-    A word is given by its rank among the frequent words or, counting on from those, by its place in ``rare_words``.
-    """
-
-    rare_words: np.ndarray
-    word_steps: np.ndarray
+    shard: np.ndarray
+    word: np.ndarray
     context: np.ndarray
     trained: np.ndarray
 
 
 class Roster(NamedTuple):
-    """How many ``occurrences`` each bigram of a chunk's parcels has, in the shards' order, and in which ``texts``."""
+    """How many ``occurrences`` each of a chunk's ``Bigrams`` has, and in which ``texts``."""
 
     occurrences: np.ndarray
     texts: np.ndarray
@@ -66,8 +60,8 @@ class Layout:
     frequent: np.ndarray
     very_frequent: int
 
-    def deal(self, texts: pa.Array, trains: np.ndarray) -> tuple[dict[int, Parcel], Roster]:
-        """A chunk's parcels by shard, and its roster. Only the texts that ``trains`` marks are counted."""
+    def deal(self, texts: pa.Array, trains: np.ndarray) -> tuple[Bigrams, Roster]:
+        """Only the texts that ``trains`` marks are counted."""
         words, tokens, text = _tokens(texts)
         numbers = pd.Index(self.frequent).get_indexer(words)
         rare, places = np.unique(words[numbers < 0], return_inverse=True)
@@ -78,50 +72,23 @@ class Layout:
         order = order[np.argsort(self._shard_of(pairs[order], hashes), kind="stable")]
 
         text, offsets = text[order], np.flatnonzero(np.append(run_starts(pairs[order]), True))
-        pairs, trained = pairs[order[offsets[:-1]]], sums(trains[text], offsets)
-        shard = self._shard_of(pairs, hashes)
-        bounds = pairwise(np.flatnonzero(np.append(run_starts(shard), True)))
-        parcels = {int(shard[a]): self._parcel(pairs[a:b], trained[a:b], hashes) for a, b in bounds}
-        return parcels, Roster(np.diff(offsets), text)
+        pairs, ids = pairs[order[offsets[:-1]]], np.append(np.arange(len(self.frequent)), rare)
+        shard, trained = self._shard_of(pairs, hashes).astype(np.int64), sums(trains[text], offsets)
+        return Bigrams(shard, ids[pairs >> 32], ids[pairs.astype(np.int32)], trained), Roster(np.diff(offsets), text)
+
+    def hashes_of(self, ids: np.ndarray) -> np.ndarray:
+        """Unlike the ids, these don't depend on the layout."""
+        hashes, ranked = ids.copy(), ids < HASHED
+        hashes[ranked] = self.frequent[ids[ranked]]
+        return hashes
 
     def _shard_of(self, pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         word, context = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         rarer = np.maximum(word, context)
-        keys, crowded = hashes[rarer], rarer < self.very_frequent
+        keys, crowded = hashes[rarer].view(np.uint64), rarer < self.very_frequent
         keys[crowded] = bigram_keys(hashes[context[crowded]], hashes[word[crowded]])
         return (keys % self.shards).astype(np.min_scalar_type(self.shards))
 
-    def _parcel(self, pairs: np.ndarray, trained: np.ndarray, hashes: np.ndarray) -> Parcel:
-        numbers = np.stack([pairs >> 32, pairs % 2**32])
-        is_rare = numbers >= len(self.frequent)
-        rare, places = np.unique(numbers[is_rare], return_inverse=True)
-        numbers[is_rare] = len(self.frequent) + places
-        return Parcel(hashes[rare], np.diff(numbers[0], prepend=0), numbers[1], trained)
-
-
-class Shard:
-    """The parcels of a shard, merged. Words and bigrams are sorted, so the parcels' order doesn't matter."""
-
-    def __init__(self, parcels: Sequence[Parcel], layout: Layout) -> None:
-        places, rare = pd.factorize(np.concatenate([parcel.rare_words for parcel in parcels]), sort=True)
-        n_frequent, pairs = len(layout.frequent), []
-        for parcel, place in zip(parcels, np.split(places, np.cumsum([len(parcel.rare_words) for parcel in parcels]))):
-            numbers = np.stack([parcel.word_steps.cumsum(), parcel.context])
-            is_rare = numbers >= n_frequent
-            numbers[is_rare] = n_frequent + place[numbers[is_rare] - n_frequent]
-            pairs.append(numbers[0] << 32 | numbers[1])
-        pairs, merged = np.unique(np.concatenate(pairs), return_inverse=True)
-        numbers = np.stack([pairs >> 32, pairs % 2**32])
-        used = np.bincount(numbers.ravel(), minlength=n_frequent + len(rare)) > 0
-
-        self.words = np.append(layout.frequent, rare.view(np.uint64))[used]
-        self.word, self.context = (np.cumsum(used, dtype=np.int32) - 1)[numbers]
-        self.customers = tally(merged, np.concatenate([parcel.trained for parcel in parcels]), len(pairs))
-        self.bigrams_by_parcel = np.split(merged, np.cumsum([len(parcel.context) for parcel in parcels])[:-1])
-
-    def keys_of(self, bigrams: np.ndarray) -> np.ndarray:
-        return bigram_keys(self.words[self.context[bigrams]], self.words[self.word[bigrams]])
-
 
 def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
     """Plan for about ``shard_tokens`` per shard, from a count of all tokens and of the words that chunks repeat."""
@@ -130,7 +97,7 @@ def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
         words, tokens, _ = _tokens(texts)
         counts = np.bincount(tokens)
         often = counts >= 4
-        listed = pa.concat_arrays([pa.array(words[often].view(np.int64)), pa.nulls(1, pa.int64())])
+        listed = pa.concat_arrays([pa.array(words[often]), pa.nulls(1, pa.int64())])
         return listed, np.append(counts[often], counts[~often].sum())
 
     partial = summarize(docs, count, "word long, n long", BIGRAM_CHUNK_BYTES)
@@ -139,11 +106,11 @@ def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
     shards = max(math.ceil(total / shard_tokens), docs.sparkSession.sparkContext.defaultParallelism)
     top = counts.dropna().orderBy(F.desc("n"), "word").limit(_MAX_FREQUENT_WORDS).toArrow()
     very_frequent = int((top["n"].to_numpy() > total / shards / 8).sum())
-    return Layout(shards, top["word"].to_numpy().view(np.uint64), very_frequent)
+    return Layout(shards, top["word"].to_numpy(), very_frequent)
 
 
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts) ^ words)
+    return mix(mix(contexts) ^ words.view(np.uint64))
 
 
 def tally(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -151,30 +118,9 @@ def tally(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, counts, size).astype(np.int64)
 
 
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Integer arrays for the job's own shuffles. Each byte position that an array uses is compressed by itself."""
-    compress, packed = zstandard.ZstdCompressor(level=1).compress, []
-    for array in arrays:
-        wide = array.astype("<u8")
-        used = max(1, math.ceil(int(wide.max(initial=0)).bit_length() / 8))
-        packed.append([compress(wide.view(np.uint8)[byte::8].tobytes()) for byte in range(used)])
-    return pickle.dumps(packed)
-
-
-def unpack(packed: pa.Scalar) -> list[np.ndarray]:
-    """The inverse of ``pack``, as signed 64-bit integers."""
-    decompress, arrays = zstandard.ZstdDecompressor().decompress, []
-    for planes in pickle.loads(packed.as_buffer()):
-        planes = [np.frombuffer(decompress(plane), np.uint8) for plane in planes]
-        arrays.append(np.zeros(len(planes[0]), "<i8"))
-        for byte, plane in enumerate(planes):
-            arrays[-1].view(np.uint8)[byte::8] = plane
-    return arrays
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words; and per token, end marks included, its word and its text."""
+    """The hashes of the distinct words; and per token, end marks included, its word and its text."""
     split = split_words(pc.ascii_lower(texts))
     tokens = np.insert(split.codes, split.offsets[1:], len(split.distinct))
     text = owners(split.offsets + np.arange(len(split.offsets))).astype(np.int32)
-    return np.append(hash_strings(split.distinct), _END), tokens, text
+    return np.append(hash_strings(split.distinct).view(np.int64) % HASHED + HASHED, _END), tokens, text

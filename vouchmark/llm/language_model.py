@@ -1,65 +1,48 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model of the whole corpus (Teh, 2006).
 
 Every word has a restaurant for the words that follow it, and all of these share one parent, the root, whose own base
-is uniform over the vocabulary and one unknown word. No part of the model is broadcast or collected. Bigrams live in
-shards, and the totals per word in *ledgers*. In each Gibbs sweep:
+is uniform over the vocabulary and one unknown word. No part of the model is broadcast or collected. Bigram counts are
+stored once, in shards, and the totals per word in *ledgers*. In each Gibbs sweep:
 
 1. every shard reseats its bigrams, given the totals of the sweep before, and reports its new sums per word;
 2. every ledger adds up the reports, reseats its words in the root, and replies with the totals.
 
 All dishes are thus reseated at once against slightly stale totals, as is usual in distributed Gibbs sampling. At the
-end each shard answers every chunk of texts with the scores of the bigrams that it sent.
+end each shard answers every chunk of texts with the scores of the bigrams that it sent. All exchanges go through
+relays, and every step is stored, so a lost executor costs part of one step.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from __future__ import annotations
+
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from vouchmark.llm.arrays import chunks, mix
-from vouchmark.llm.bigram_shards import (
-    BIGRAM_CHUNK_BYTES,
-    Layout,
-    Parcel,
-    Roster,
-    Shard,
-    pack,
-    plan_layout,
-    tally,
-    unpack,
-)
-from vouchmark.llm.corpus import arrow_schema, whole_text
-from vouchmark.llm.seating import Restaurant
+from vouchmark.llm.bigram_shards import plan_layout
+from vouchmark.llm.corpus import whole_text
+from vouchmark.llm.gibbs_tasks import RECORD, Corpus, GibbsTasks, Kind
+from vouchmark.llm.seating import PitmanYor
 from vouchmark.operators.reshape import union_all
-from vouchmark.workspace import materialize
+from vouchmark.session import unless_set
+from vouchmark.sources.files import Location
+from vouchmark.workspace import materialize, scratch_folder
 
-_SHARDS_PER_LEDGER = 4
-# Shards and ledgers are numbered from 0. A chunk's address is negative.
-_MESSAGE = "recipient long, sender long, sweep long, body binary"
+_RECORD = from_arrow_schema(RECORD)
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
-# A token's log10 probability travels as a multiple of this.
-_SCORE_STEP = -(2.0**-24)
-
-
-@dataclass(frozen=True)
-class PitmanYor:
-    """After ``burn_in`` sweeps, predictions are averaged over the seatings of ``samples`` more."""
-
-    contexts: Restaurant = Restaurant(discount=0.85, strength=20.0)
-    root: Restaurant = Restaurant(discount=0.7, strength=20.0)
-    burn_in: int = 1
-    samples: int = 2
-    seed: int = 0
+# No step reads an earlier one's shuffle, so those files can go as soon as the step is stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Records are large and compressed already.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 2**24,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def score_documents(
@@ -69,187 +52,89 @@ def score_documents(
 
     The result has ``doc_id, held_out, n_tokens``, how many of those training saw (``n_known``), all ``train_tokens``,
     the text's log10 probability under an add-one unigram model (``base_score``) and under this one (``score``), and its
-    ``perplexity``. A null or empty text has only the end mark. Repeated rows each count and each get a row, other
-    columns are ignored, and no rows give none. With nothing to learn from, every token is the unknown word and has
-    probability 1. Neither partitioning nor ``shard_tokens``, which bounds a task's memory, changes the seating.
+    ``perplexity``. A text of any length is scored whole, and a null or empty one has only the end mark. Repeated rows
+    each count and each get a row, other columns are ignored, and no rows give none. With nothing to learn from, every
+    token is the unknown word and has probability 1. Neither partitioning nor ``shard_tokens``, which bounds a task's
+    memory, changes the seating.
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     rows = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), whole_text().alias("text"))
-    layout = plan_layout(rows, shard_tokens)
-    sampler = _Sampler(model, layout)
-
-    # Sorted rows give a retried task the same chunks, so that answers already sent still find them.
-    in_order = rows.sortWithinPartitions("doc_id", "held_out", "text")
-    # All sweeps are one plan, so they share a single shuffle of the parcels and of the ledgers' keys.
-    dealt = _delivered(in_order.mapInArrow(sampler.deal, _MESSAGE), layout.shards)
-    opened = _delivered(dealt.applyInArrow(lambda parcels: sampler.open(parcels), _MESSAGE), sampler.ledgers)
-    replies = [opened.applyInArrow(lambda openings: sampler.add_up(openings, openings), _MESSAGE)]
-    for _ in range(model.burn_in + model.samples):
-        reports = _handled(dealt, _delivered(replies[-1], layout.shards), sampler.reseat)
-        replies.append(_handled(opened, _delivered(reports, sampler.ledgers), sampler.add_up))
-    answers = _handled(dealt, _delivered(union_all(replies[-model.samples :]), layout.shards), sampler.answer)
-    scores = materialize(_handled(dealt, _delivered(answers, layout.shards), _score_chunk, _SCORES))
+    tasks = GibbsTasks(model, docs.sparkSession.sparkContext.broadcast(plan_layout(rows, shard_tokens)))
+    with unless_set(docs.sparkSession, _FREE_SHUFFLES):
+        chunks = _Step(rows.mapInArrow(tasks.deal, _RECORD))
+        bigrams = _delivered(tasks, chunks)
+        shards = _Step(_at_stations([bigrams[Kind.MAIL]], tasks.shards, tasks.open_shard))
+        bigrams.discard()
+        answers = _delivered(tasks, _sample_and_answer(tasks, model, shards))
+        held = [chunks[Kind.ROSTER], answers[Kind.MAIL]]
+        scores = materialize(_at_stations(held, tasks.shards, tasks.score_chunk, answers.corpus, columns=_SCORES))
+    chunks.discard()
+    answers.discard()
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
-def _delivered(messages: DataFrame, partitions: int) -> GroupedData:
-    return messages.repartition(partitions, "recipient").groupBy("recipient")
-
+class _Step:
+    """The records that one step made, stored by kind, and what is known about the ``corpus`` after it."""
 
-def _handled(held: GroupedData, mail: GroupedData, step: Callable, columns: str = _MESSAGE) -> DataFrame:
-    """Apply a step to what each recipient holds and its mail, if it has any."""
-    nothing = arrow_schema(columns).empty_table()
-    return held.cogroup(mail).applyInArrow(lambda own, new: step(own, new) if len(new) else nothing, columns)
-
-
-class _Totals(NamedTuple):
-    """What the ledgers tell a shard after a sweep.
-
-    The first four have an entry per word: its count in training, the tables in its restaurant, and its customers and
-    tables in the root. ``corpus`` holds the training tokens, the vocabulary, and all the root's customers and tables.
-    ``seating`` is the shard's own, handed back.
-    """
-
-    counts: np.ndarray
-    tables: np.ndarray
-    root_customers: np.ndarray
-    root_tables: np.ndarray
-    corpus: np.ndarray
-    seating: np.ndarray
+    def __init__(self, records: DataFrame, corpus: Corpus | None = None) -> None:
+        self._spark, self.corpus = records.sparkSession, corpus
+        self._folder, _ = scratch_folder(self._spark)
+        records.write.partitionBy("kind").options(**_LARGE_ROWS).parquet(self._folder)
 
     @classmethod
-    def of(cls, replies: pa.Table, routes: Sequence[np.ndarray]) -> "_Totals":
-        *per_word, corpora, seatings = zip(*map(unpack, replies.sort_by("sender")["body"]))
-        order = np.argsort(np.concatenate(routes))
-        return cls(*(np.concatenate(parts)[order] for parts in per_word), sum(corpora), np.concatenate(seatings))
-
-    def root_chances(self, root: Restaurant) -> np.ndarray:
-        _, vocabulary, *whole = self.corpus
-        return root.predict((self.root_customers, self.root_tables), whole, 1 / (vocabulary + 1))
-
-
-class _Sampler:
-    """What the tasks do: deal out a chunk's bigrams, and handle one shard's or one ledger's messages."""
-
-    def __init__(self, model: PitmanYor, layout: Layout) -> None:
-        self._model, self._layout, self._schema = model, layout, arrow_schema(_MESSAGE)
-        self.ledgers = math.ceil(layout.shards / _SHARDS_PER_LEDGER)
-
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A chunk sends its parcels to the shards, and its rows and roster to itself. Its address is their hash."""
-        for batch in batches:
-            for rows in chunks(pc.binary_length(batch["text"]), BIGRAM_CHUNK_BYTES):
-                ids, held_out, texts = batch[rows].columns
-                described = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False), held_out.to_numpy(False)
-                parcels, roster = self._layout.deal(texts, trains=~described[-1])
-                bodies = [pack([*described, *roster]), *map(pack, parcels.values())]
-                chunk = -1 - xxhash.xxh3_64_intdigest(b"".join(bodies)) // 2
-                yield from self._mail(chunk, 0, [chunk, *parcels], bodies).to_batches()
-
-    def open(self, parcels: pa.Table) -> pa.Table:
-        """A shard's first report, the only one with its words and counts. Tables start at a power of the customers."""
-        if _recipient(parcels) < 0:
-            return self._schema.empty_table()
-        shard, routes = self._load(parcels)
-        seating = np.ceil(shard.customers[shard.customers > 1] ** self._model.contexts.discount).astype(np.int64)
-        counts = tally(shard.word, shard.customers, len(shard.words))
-        bodies = _report(shard, routes, seating, np.zeros(4, np.int64), shard.words, counts)
-        return self._mail(_recipient(parcels), 0, range(self.ledgers), bodies)
-
-    def reseat(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
-        shard, routes = self._load(parcels)
-        totals, sweep = _Totals.of(replies, routes), replies["sweep"][0].as_py() + 1
-        repeated, root = np.flatnonzero(shard.customers > 1), self._model.root
-        word, gain = shard.word[repeated], 1 / (root.strength + totals.corpus[2])
-        # Taking a bigram's tables out of the root can empty root tables too, but one stays for it to come back to.
-        seated = totals.root_customers[word] - root.discount * totals.root_tables[word]
-        parent = totals.root_chances(root)[word] - gain * np.minimum(totals.seating, seated + root.discount)
-        other_tables = totals.tables[shard.context[repeated]] - totals.seating
-        lots = self._lots(shard.keys_of(repeated), sweep)
-        seating = self._model.contexts.reseat(shard.customers[repeated], other_tables, parent, gain, lots)
-        bodies = _report(shard, routes, seating, totals.corpus)
-        return self._mail(_recipient(parcels), sweep, range(self.ledgers), bodies)
-
-    def add_up(self, openings: pa.Table, reports: pa.Table) -> pa.Table:
-        reports, sweep = reports.sort_by("sender"), reports["sweep"][0].as_py()
-        *_, words, counts = zip(*map(unpack, openings.sort_by("sender")["body"]))
-        seatings, corpora, tables, root_customers, *_ = zip(*map(unpack, reports["body"]))
-        places, distinct = pd.factorize(np.concatenate(words).view(np.uint64))
-        counts, tables, root_customers = (
-            tally(places, np.concatenate(parts), len(distinct)) for parts in (counts, tables, root_customers)
-        )
-        root_tables = np.minimum(root_customers, 1)
-        if sweep:
-            (_, vocabulary, _, all_tables), lots = corpora[0], self._lots(distinct, sweep)
-            root_tables = self._model.root.reseat(root_customers, all_tables - 1, 1 / (vocabulary + 1), 0.0, lots)
-        corpus = np.array([counts.sum(), np.count_nonzero(counts), root_customers.sum(), root_tables.sum()])
-        bodies = [
-            pack([counts[at], tables[at], root_customers[at], root_tables[at], corpus, seating])
-            for at, seating in zip(np.split(places, np.cumsum(list(map(len, words)))), seatings)
-        ]
-        return self._mail(_recipient(reports), sweep, reports["sender"].to_pylist(), bodies)
-
-    def answer(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
-        """For each parcel, its bigrams' scores under the average of the sampled seatings, and their words' counts."""
-        (shard, routes), chances = self._load(parcels), 0
-        for sweep in sorted(replies["sweep"].unique().to_pylist()):
-            totals = _Totals.of(replies.filter(pc.equal(replies["sweep"], sweep)), routes)
-            # Every word is followed by some token, so its count is also the number of its restaurant's customers.
-            in_context = totals.counts[shard.context], totals.tables[shard.context]
-            dish, parent = (shard.customers, _tables(shard, totals.seating)), totals.root_chances(self._model.root)
-            chances += self._model.contexts.predict(dish, in_context, parent[shard.word])
-        scores, counts = np.rint(np.log10(chances / self._model.samples) / _SCORE_STEP), totals.counts[shard.word]
-        bodies = [pack([scores[bigrams], counts[bigrams], totals.corpus]) for bigrams in shard.bigrams_by_parcel]
-        return self._mail(_recipient(parcels), sweep, parcels["sender"].to_pylist(), bodies)
-
-    def _load(self, parcels: pa.Table) -> tuple[Shard, list[np.ndarray]]:
-        """A shard, and for each ledger the places of the shard's words that it holds."""
-        shard = Shard([Parcel(*unpack(body)) for body in parcels["body"]], self._layout)
-        ledger = (mix(shard.words) % self.ledgers).astype(np.int64)
-        ends = np.cumsum(np.bincount(ledger, minlength=self.ledgers))
-        return shard, np.split(np.argsort(ledger, kind="stable"), ends[:-1])
-
-    def _lots(self, keys: np.ndarray, sweep: int) -> np.ndarray:
-        return keys ^ mix(np.array([self._model.seed << 20 | sweep]))
-
-    def _mail(self, sender: int, sweep: int, recipients: Sequence[int], bodies: list[bytes]) -> pa.Table:
-        return pa.table([list(recipients), [sender] * len(bodies), [sweep] * len(bodies), bodies], schema=self._schema)
-
-
-def _recipient(mail: pa.Table) -> int:
-    return mail["recipient"][0].as_py()
-
-
-def _tables(shard: Shard, seating: np.ndarray) -> np.ndarray:
-    """The tables of all bigrams. A seating lists only those with several customers, since one has no choice."""
-    tables = np.minimum(shard.customers, 1)
-    tables[shard.customers > 1] = seating
-    return tables
-
-
-def _report(
-    shard: Shard, routes: Sequence[np.ndarray], seating: np.ndarray, corpus: np.ndarray, *more_per_word: np.ndarray
-) -> list[bytes]:
-    """One message per ledger. Each also carries a part of the seating, which comes back with the reply."""
-    tables = _tables(shard, seating)
-    per_word = *(tally(side, tables, len(shard.words)) for side in (shard.context, shard.word)), *more_per_word
-    parts = np.array_split(seating, len(routes))
-    return [pack([part, corpus, *(values[route] for values in per_word)]) for route, part in zip(routes, parts)]
-
-
-def _score_chunk(own: pa.Table, answers: pa.Table) -> pa.Table:
-    """Add up the answers per text. Wholly equal chunks share an address, and so get every answer once each."""
-    ids, id_is_null, held_out, *places = unpack(own["body"][0])
-    _, one_per_shard = np.unique(answers["sender"].to_numpy(), return_index=True)
-    scores, counts, corpus = map(np.concatenate, zip(*map(unpack, answers["body"].take(one_per_shard))))
-    roster, (train_tokens, vocabulary) = Roster(*places), corpus[:2]
-    columns = {
-        "doc_id": pa.array(ids, mask=id_is_null > 0),
-        "held_out": held_out > 0,
-        "n_tokens": np.bincount(roster.texts),
-        "n_known": roster.per_text(counts > 0).astype(np.int64),
-        "train_tokens": np.full(len(ids), train_tokens),
-        "base_score": roster.per_text(np.log10((counts + 1) / (train_tokens + vocabulary + 1))),
-        "score": roster.per_text(scores) * _SCORE_STEP,
-    }
-    return pa.concat_tables([pa.table(columns)] * len(own))
+    def of_ledgers(cls, records: DataFrame) -> _Step:
+        step = cls(records)
+        sums = (F.zeroifnull(F.sum(F.col("sums")[at])) for at in range(len(Corpus._fields)))
+        step.corpus = Corpus(*step[Kind.SUMS].agg(*sums).first())
+        return step
+
+    def __getitem__(self, kind: Kind) -> DataFrame:
+        return self._spark.read.schema(_RECORD).parquet(self._folder).where(F.col("kind") == int(kind))
+
+    def discard(self, kind: Kind | None = None) -> None:
+        """Free the room of all the records, or of one kind."""
+        Location(self._spark, self._folder if kind is None else f"{self._folder}/kind={int(kind)}").remove()
+
+
+def _sample_and_answer(tasks: GibbsTasks, model: PitmanYor, shards: _Step) -> _Step:
+    seatings = [shards]
+    totals = [_Step.of_ledgers(_at_stations([_relayed(tasks, shards)], tasks.ledgers, tasks.open_ledger))]
+    for sweep in range(1, model.burn_in + model.samples + 1):
+        corpus = totals[-1].corpus
+        held = [shards[Kind.DISHES], seatings[-1][Kind.SEATING], _relayed(tasks, totals[-1])]
+        seatings.append(_Step(_at_stations(held, tasks.shards, tasks.reseat_shard, sweep, corpus)))
+        held = [totals[0][Kind.WORDS], _relayed(tasks, seatings[-1])]
+        totals.append(_Step.of_ledgers(_at_stations(held, tasks.ledgers, tasks.reseat_ledger, sweep, corpus)))
+    for spent in seatings + totals[: -model.samples]:
+        spent.discard(Kind.MAIL)
+    shards.discard(Kind.DISHES)
+
+    samples = {sweep: totals[sweep].corpus for sweep in range(model.burn_in + 1, len(totals))}
+    sampled = [part for sweep in samples for part in (seatings[sweep][Kind.SEATING], _relayed(tasks, totals[sweep]))]
+    held = [shards[Kind.COUNTS], *sampled]
+    answers = _Step(_at_stations(held, tasks.shards, tasks.answer, samples), totals[-1].corpus)
+    for spent in seatings + totals:
+        spent.discard()
+    return answers
+
+
+def _relayed(tasks: GibbsTasks, step: _Step) -> DataFrame:
+    """A step's mail, addressed to its recipients."""
+    mail = step[Kind.MAIL]
+    for hop in range(2, tasks.router.hops + 1):
+        mail = _at_stations([mail], tasks.shards, tasks.relay, hop)
+    return mail
+
+
+def _delivered(tasks: GibbsTasks, step: _Step) -> _Step:
+    """Mail with an entry per bigram is relayed in a step of its own, so that fewer copies of it exist at a time."""
+    delivered = _Step(_relayed(tasks, step), step.corpus)
+    step.discard(Kind.MAIL)
+    return delivered
+
+
+def _at_stations(
+    records: list[DataFrame], partitions: int, task: Callable[..., pa.Table], *arguments: object, columns: str = ""
+) -> DataFrame:
+    stations = union_all(records).repartition(partitions, "station").groupBy("station")
+    return stations.applyInArrow(lambda held: task(held, *arguments), columns or _RECORD)

@@ -14,19 +14,21 @@ import numpy as np
 
 from vouchmark.llm.arrays import mix
 
-# Up to this many customers a draw is exact. Beyond, the conditional is close to a normal distribution.
-MAX_EXACT_CUSTOMERS = 2_048
-
 # The weight of a new table for some dishes, given how many tables each has taken.
 Appeal = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Restaurant:
-    """The parameters that all restaurants of one level share. ``discount`` lies strictly between 0 and 1."""
+    """The parameters that all restaurants of one level share. ``discount`` lies strictly between 0 and 1.
+
+    An exact draw takes time in the square of a dish's customers. Above ``exact_customers``, where the conditional is
+    all but normal, that normal distribution is drawn from instead. With ``math.inf`` every draw is exact.
+    """
 
     discount: float
     strength: float
+    exact_customers: float = 2_048
 
     def predict(
         self, dish: tuple[np.ndarray, np.ndarray], whole: tuple[np.ndarray, np.ndarray], parent: np.ndarray | float
@@ -52,7 +54,8 @@ class Restaurant:
 
         tables, repeated = np.minimum(customers, 1), np.flatnonzero(customers > 1)
         repeated = repeated[np.argsort(customers[repeated])]
-        *by_count, large = np.split(repeated, np.searchsorted(customers[repeated], range(3, MAX_EXACT_CUSTOMERS + 2)))
+        most = customers[customers <= self.exact_customers].max(initial=1)
+        *by_count, large = np.split(repeated, np.searchsorted(customers[repeated], np.arange(3, most + 2)))
         # Generalised Stirling numbers: the log weight of all the ways to seat the customers at 1, 2, ... tables.
         ways = np.zeros(1)
         for seated, dishes in enumerate(by_count, 1):
@@ -85,6 +88,17 @@ class Restaurant:
         return 1 + after_first, appeal, after_first - customers / (1 + (1 - self.discount) * np.expm1(tilt))
 
 
+@dataclass(frozen=True)
+class PitmanYor:
+    """After ``burn_in`` sweeps, predictions are averaged over the seatings of ``samples`` more."""
+
+    contexts: Restaurant = Restaurant(discount=0.85, strength=20.0)
+    root: Restaurant = Restaurant(discount=0.7, strength=20.0)
+    burn_in: int = 1
+    samples: int = 2
+    seed: int = 0
+
+
 def _draw_exactly(ways: np.ndarray, appeal: Appeal, lots: np.ndarray) -> np.ndarray:
     odds = np.tile(ways[:, None], len(lots))
     odds[1:] += np.log(appeal(np.arange(1, len(ways))[:, None])).cumsum(axis=0)
