@@ -1,5 +1,8 @@
 """The insults and their disguises are made up for these tests."""
 
+import math
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -8,8 +11,8 @@ import pytest
 
 from tests.llm.texts import documents, odd_rows, prose
 from tests.rows import frame
-from vouchmark.llm import deobfuscation
-from vouchmark.llm.deobfuscation import fit_restorer, restore_texts
+from vouchmark.llm import deobfuscation, toxicity
+from vouchmark.llm.deobfuscation import Channel, Restorer, fit_restorer, joined, restore_texts
 from vouchmark.llm.jobs import document_toxicity
 from vouchmark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -25,6 +28,10 @@ DISGUISES = {
     "dulllllard": "dullard",
     "block​head": "blockhead",
     "b-l-0-c-k-h-3-4-d": "blockhead",
+    "n. i. t. w. i. t": "nitwit",
+    "d - u - l - l - a - r - d": "dullard",
+    "n  i  t  w  1  t": "nitwit",
+    "n ~~ i.t  w _ i...t": "nitwit",
 }
 
 
@@ -46,7 +53,7 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert found[-1].endswith(" nitwit")
 
 
-@pytest.mark.parametrize("span", ["n1tw!t", "k 4 t 0", "m!!r@", "$$uu.n3"])
+@pytest.mark.parametrize("span", ["n1tw!t", "k 4 t 0", "m!!r@", "$$uu.n3", "k. 4. t - 0"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     restorer = model.restorer
     lattice = restorer._lattice(*deobfuscation._code_points(pa.array([span])))
@@ -60,7 +67,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
         return total
 
     cheapest = min(map(cost, product(*(np.flatnonzero(np.isfinite(costs)) for costs in lattice.costs))))
-    assert cost(restorer._viterbi(lattice, np.array([0]), np.array([len(span)]))) == pytest.approx(cheapest, rel=1e-5)
+    assert cost(restorer._viterbi(lattice, np.array([0]), lattice.offsets[1:])) == pytest.approx(cheapest, rel=1e-5)
 
 
 def test_one_disguised_insult_is_caught_even_at_the_end_of_a_long_text(spark, model):
@@ -88,3 +95,50 @@ def test_held_out_labels_are_predicted(spark, data_root):
     rows = scored.where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.015
+
+
+def restored(restorer, texts):
+    return joined(restorer.restore(pa.array(texts))).to_pylist()
+
+
+def test_a_word_is_restored_alike_at_every_offset_of_a_span(model):
+    offsets = [*range(240, 260), *range(2_030, 2_050), *range(4_080, 4_100)]
+    for disguise in ("b-l-0-c-k-h-3-4-d", "niiiitw!t", "du11ard"):
+        [alone] = restored(model.restorer, [f"={disguise}="])
+        found = restored(model.restorer, ["=" * offset + f"{disguise}=" for offset in offsets])
+        assert found == ["=" * (offset - 1) + alone for offset in offsets] and alone.strip("=") in INSULTS
+
+
+def test_long_and_short_spans_take_the_same_paths(model, monkeypatch):
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice(list("kkaaAtoi1!04$  ..-é"), size)) for size in range(200)] + ["o" * 300_000]
+    side_by_side = restored(model.restorer, texts[:-1])
+    monkeypatch.setattr(deobfuscation, "_SHORT_SPAN", 1)
+    assert restored(model.restorer, texts)[:-1] == side_by_side
+
+
+def test_a_tie_keeps_the_text_as_it_is():
+    indifferent, texts = Restorer(np.zeros(32**4, np.float32), Channel(*[0] * 7)), [*DISGUISES, "n.1." * 200]
+    assert restored(indifferent, texts) == texts
+
+
+def test_scores_equal_a_noisy_or_worked_out_word_by_word(spark, model):
+    chances = dict(zip(model.cues.tolist(), -np.expm1(-model.strengths)))
+
+    def by_hand(text):
+        harmless = math.exp(-model.leak)
+        for word, times in Counter(re.findall(r"[^\W\d_]+", text.lower())).items():
+            for cue in toxicity._cues_of(pa.array([word]))[0].tolist():
+                harmless *= (1 - chances.get(cue, 0)) ** math.log2(1 + times)
+        return pytest.approx(1 - harmless)
+
+    texts = ["", prose(1), "Nitwits!", "dull " * 2, "dull " * 3, "dull " * 40, f"{prose(2)} bl0cks, nitwit"]
+    found = [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    assert found == list(map(by_hand, restored(model.restorer, texts))) and found[3] < found[4] < found[5]
+
+
+def test_a_word_of_two_letters_can_be_a_cue(spark, model):
+    docs = documents(spark, [(number, prose(number) + " qx" * (number < 30)) for number in range(120)])
+    labels = frame(spark, [(number, int(number < 30)) for number in range(5, 115)], LABELS)
+    found = score_toxicity(docs, fit_toxicity(docs, labels, model.restorer)).where("predicted = 1").collect()
+    assert sorted(row.doc_id for row in found) == list(range(30))

@@ -8,7 +8,11 @@ are in nats.
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import Pieces, byte_set, cut, offsets_of, owners, run_starts, split_words, strings, sums, utf8
+from vouchmark.llm.arrays import (
+    Pieces,
+    byte_set,
+    cut,
+    mix,
+    offsets_of,
+    owners,
+    run_starts,
+    split_words,
+    strings,
+    sums,
+    utf8,
+)
 from vouchmark.llm.corpus import CHUNK_BYTES, annotate, summarize
 
 # The letters that a digit or sign can stand for.
@@ -34,29 +50,42 @@ _CONTEXTS = 2 ** (_BITS * (_ORDER - 1))
 _DROPPED = -1
 _LOWER_CASE = 0x20
 _READINGS = 4
-# A longer span is decoded in lattices of this many characters, which bounds the steps of one search.
-_MAX_LATTICE = 2_048
+# Spans up to this long are decoded side by side, and longer ones one by one. Both ways find the same path.
+_SHORT_SPAN = 256
+# Costs are multiples of this, so their sums are exact. A far smaller one on every change settles ties.
+_COST_STEP, _ANY_CHANGE = 2.0**-10, 2.0**-22
+# Single characters between punctuation and spacers.
+_LONE = r"^{0}?\S(?:{0}+\S)*{0}*\s*$".format(rf"[\pP{re.escape(''.join(SPACERS.split()))}]")
 _WHITE_SPACE = byte_set(b" \t\n\v\f\r")
 
 
 @dataclass(frozen=True)
 class Channel:
-    """What each disguise costs. ``stray`` is the cost of taking a digit or sign before a letter at face value."""
+    """What each disguise costs. ``stray`` is the cost of taking a digit or sign before a letter at face value.
+
+    A run of spacers of any length counts as one. It is ``irregular`` if it equals neither of the runs beside it.
+    """
 
     leet: float = 1.5
     stray: float = 4.0
     spacer_after_lone_letter: float = 0.3
     spacer: float = 5.0
+    irregular: float = 1.0
     stretched_letter: float = 0.7
     doubled_letter: float = 7.0
 
 
 class _Lattice(NamedTuple):
-    """A row per character and a column per reading. A reading that doesn't exist costs infinitely much."""
+    """A row per character or run of spacers, and a column per reading. One that doesn't exist costs infinitely much.
+
+    ``rows`` gives each character's row, and ``offsets`` the rows of each span.
+    """
 
     points: np.ndarray
     symbols: np.ndarray
     costs: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -70,22 +99,30 @@ class Restorer:
         """The texts as restored spans. Each distinct span is decoded once, and only if it has several readings."""
         spans = _spans(texts)
         points, offsets = _code_points(spans.distinct)
-        lattice, lengths = self._lattice(points, offsets), np.diff(offsets)
-        doubtful = sums(np.isfinite(lattice.costs[:, 1]) | np.isfinite(lattice.costs[:, -1]), offsets) > 0
-        choices = self._viterbi(lattice, offsets[:-1][doubtful], lengths[doubtful])
-        read, left = lattice.points[np.arange(len(points)), choices], choices != _READINGS - 1
+        lattice = self._lattice(points, offsets)
+        starts, lengths = lattice.offsets[:-1], np.diff(lattice.offsets)
+        doubtful = sums(np.isfinite(lattice.costs[:, 1]) | np.isfinite(lattice.costs[:, -1]), lattice.offsets) > 0
+        short, long = doubtful & (lengths <= _SHORT_SPAN), doubtful & (lengths > _SHORT_SPAN)
+        choices = self._viterbi(lattice, starts[short], lengths[short])
+        for start, length in zip(starts[long].tolist(), lengths[long].tolist()):
+            for row, reading in self._changes_in_long_span(lattice, range(start, start + length)):
+                choices[row] = reading
+        choices = choices[lattice.rows]
+        read, left = np.where(choices, lattice.points[lattice.rows, choices], points), choices != _READINGS - 1
         widths = (1 + (read > 0x7F) + (read > 0x7FF) + (read > 0xFFFF)) * left
         data = np.frombuffer(read[left].tobytes().decode("utf-32-le").encode(), np.uint8)
         return spans._replace(distinct=strings(data, offsets_of(widths)[offsets]))
 
     def _lattice(self, points: np.ndarray, offsets: np.ndarray) -> _Lattice:
+        rows, offsets, points, styles = _with_runs_of_spacers_as_one(points, offsets)
         channel, span, symbols = self.channel, owners(offsets), _symbols(points)
         is_letter = symbols > 0
         letters_before = offsets_of(is_letter)
         follows_letters = letters_before[:-1] > letters_before[offsets[:-1]][span]
         precedes_letters = letters_before[1:] < letters_before[offsets[1:]][span]
         shape = len(points), _READINGS
-        lattice = _Lattice(np.zeros(shape, "<u4"), np.full(shape, _DROPPED, "i1"), np.full(shape, np.inf, "f4"))
+        readings = np.zeros(shape, "<u4"), np.full(shape, _DROPPED, "i1"), np.full(shape, np.inf, "f4")
+        lattice = _Lattice(*readings, rows, offsets)
         lattice.points[:, 0], lattice.symbols[:, 0], lattice.costs[:, 0] = points, symbols, 0
 
         signs = np.flatnonzero(~is_letter & (follows_letters | precedes_letters))
@@ -100,28 +137,27 @@ class Restorer:
             return np.roll(marks, -step) & (np.roll(np.append(span, [-1, -1]), -step)[:-2] == span)
 
         readable = is_letter | np.isfinite(lattice.costs[:, 1])
-        spacing = np.isin(points, list(map(ord, SPACERS))) & neighbour(readable, -1) & neighbour(readable, 1)
+        spacing = (styles != 0) & neighbour(readable, -1) & neighbour(readable, 1)
         after_word = neighbour(readable, -2)[spacing]
         lattice.costs[spacing, -1] = np.where(after_word, channel.spacer, channel.spacer_after_lone_letter)
+        as_before = spacing & neighbour(spacing, -2) & (np.roll(styles, 2) == styles)
+        lattice.costs[spacing & ~as_before & ~np.roll(as_before, -2), -1] += channel.irregular
         repeats = neighbour(readable, -1) & readable & (np.roll(points, 1) | _LOWER_CASE == points | _LOWER_CASE)
         stretched = (neighbour(repeats, -1) | neighbour(repeats, 1))[repeats]
         lattice.costs[repeats, -1] = np.where(stretched, channel.stretched_letter, channel.doubled_letter)
-        return lattice
+        return lattice._replace(costs=_in_steps(lattice.costs))
 
     def _viterbi(self, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best reading of every character. All spans advance together; a state is a place and a context."""
-        ends = np.zeros(len(lattice.costs), bool)
+        at, ends = starts, np.zeros(len(lattice.costs), bool)
         ends[starts + lengths - 1] = True
-        long = lengths > _MAX_LATTICE
-        restarts = [np.arange(_MAX_LATTICE, n, _MAX_LATTICE) + start for start, n in zip(starts[long], lengths[long])]
-        at = np.concatenate([starts, *restarts])
-        ends[at[len(starts) :] - 1] = True
         context, cost, states, trail = np.zeros(len(at), int), np.zeros(len(at)), np.arange(len(at)), []
         while len(at):
             source, reading = np.nonzero(np.isfinite(lattice.costs[at]))
             at, context, symbol = at[source], context[source], lattice.symbols[at[source], reading]
             spelled, gram = symbol != _DROPPED, context << _BITS | np.maximum(symbol, 0)
             cost = cost[source] + lattice.costs[at, reading] + spelled * self.spelling_costs[gram]
+            cost += (reading > 0) * _ANY_CHANGE
             context = np.where(spelled, gram % _CONTEXTS * (symbol > 0), context)
             cost += ends[at] * self.spelling_costs[context << _BITS]
             context *= ~ends[at]
@@ -138,6 +174,29 @@ class Restorer:
             states = parents[states]
         return choices
 
+    def _changes_in_long_span(self, lattice: _Lattice, rows: range) -> Iterator[tuple[int, int]]:
+        """The same search for one span, a chunk of rows at a time. Each context carries its cost and its changes on."""
+        spelling, states = memoryview(self.spelling_costs), {0: (0.0, None)}
+        for start in rows[:: 16 * _SHORT_SPAN]:
+            chunk = slice(start, min(start + 16 * _SHORT_SPAN, rows.stop))
+            channel_costs = lattice.costs[chunk] + _ANY_CHANGE * (np.arange(_READINGS) > 0)
+            for row, symbols, costs in zip(count(start), lattice.symbols[chunk].tolist(), channel_costs.tolist()):
+                arcs = [arc for arc in zip(count(), symbols, costs) if arc[-1] < math.inf]
+                before, states = sorted(states.items()), {}
+                for (context, (cost, changes)), (reading, symbol, channel_cost) in product(before, arcs):
+                    cost += channel_cost
+                    if symbol != _DROPPED:
+                        gram = context << _BITS | symbol
+                        cost, context = cost + spelling[gram], gram % _CONTEXTS if symbol else 0
+                    if row == rows[-1]:
+                        cost, context = cost + spelling[context << _BITS], 0
+                    if context not in states or cost < states[context][0]:
+                        states[context] = cost, (row, reading, changes) if reading else changes
+        _, changes = states[0]
+        while changes:
+            *change, changes = changes
+            yield change
+
 
 def fit_restorer(docs: DataFrame, channel: Channel = Channel()) -> Restorer:
     """Count the character 4-grams of all texts, and smooth them by Witten-Bell interpolation.
@@ -153,7 +212,7 @@ def fit_restorer(docs: DataFrame, channel: Channel = Channel()) -> Restorer:
         seen = counts.reshape(-1, *[alphabet] * order).sum(axis=0)
         novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
         chances = (seen + novelty * chances) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    costs = -np.log(chances).ravel().astype(np.float32)
+    costs = _in_steps(-np.log(chances).ravel().astype(np.float32))
     costs[0] = 0
     return Restorer(costs, channel)
 
@@ -170,15 +229,31 @@ def joined(spans: Pieces) -> pa.Array:
 
 
 def _spans(texts: pa.Array) -> Pieces:
-    """Words with the blank that follows them. Lone characters in a row stay together, since they may spell a word."""
-    starts = np.roll(_WHITE_SPACE[utf8(texts)[0]], 1)
+    """Words with the blanks that follow them. Lone characters in a row stay together, since they may spell a word."""
+    blank = _WHITE_SPACE[utf8(texts)[0]]
+    starts = np.roll(blank, 1) & ~blank
     words = cut(texts, starts)
-    lone = pc.match_substring_regex(words.distinct, r"^\pP?\S\pP*\s?$").to_numpy(False)[words.codes]
+    lone = pc.match_substring_regex(words.distinct, _LONE).to_numpy(False)[words.codes]
     positions = offsets_of(pc.binary_length(words.distinct).to_numpy()[words.codes])
     starts[positions[1:-1][lone[:-1] & lone[1:]]] = False
     return cut(texts, starts)
 
 
+def _with_runs_of_spacers_as_one(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each character's row, the spans' offsets in rows, and per row its first character and a hash of its spacers."""
+    is_spacer = np.isin(points, list(map(ord, SPACERS)))
+    opens_row = ~(is_spacer & np.roll(is_spacer, 1))
+    opens_row[offsets[:-1]] = True
+    counted = offsets_of(opens_row)
+    rows = counted[1:] - 1
+    styles = np.bincount(rows[is_spacer], 1 + (mix(points[is_spacer]) >> np.uint64(44)), counted[-1])
+    return rows, counted[offsets], points[opens_row], styles
+
+
+def _in_steps(costs: np.ndarray) -> np.ndarray:
+    return np.rint(costs / _COST_STEP) * _COST_STEP
+
+
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
     return points, offsets_of(pc.utf8_length(texts).to_numpy())

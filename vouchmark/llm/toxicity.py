@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The scorer is a noisy OR over *cues*, which are whole words and beginnings of words. Each time a text has a cue, that
-makes it toxic with the cue's own probability. So one insult counts as much in a long text as in a short one, and a
-learned stem also catches forms of a word that no labelled text had.
+The scorer is a noisy OR over *cues*, which are whole words and beginnings of words. Each word with a cue makes a
+text toxic with the cue's own probability; a word that occurs ``n`` times counts ``log2(1 + n)`` times. So one insult
+counts as much in a long text as in a short one, and a learned stem also catches forms that no labelled text had.
 """
 
 from __future__ import annotations
@@ -16,17 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchmark.llm.arrays import Pieces, chunks, flat, lists, mix, offsets_of, owners, ranges, split_words, sums, utf8
+from vouchmark.llm.arrays import (
+    Pieces,
+    chunks,
+    flat,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    split_words,
+    sums,
+    utf8,
+)
 from vouchmark.llm.corpus import annotate, from_text, summarize, whole_text, with_fields
 from vouchmark.llm.deobfuscation import Restorer
 from vouchmark.llm.minhash import minima, shingle_sets
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import materialize
 
-# A cue has at least this many bytes of a lower-case word, counting the blank after it.
-_MIN_CUE_BYTES = 4
-# Repeating a word adds to the evidence only this many times.
-_MAX_REPEATS = 2
+# Every whole word is a cue, and so is each of its beginnings from this many bytes on.
+_STEM_BYTES = 4
 # The log-likelihood ratio, in nats, from which a cue is considered.
 _MIN_EVIDENCE = 4.0
 # Each cue is taken to have been seen in this many more clean texts, so those that others explain fade away.
@@ -45,28 +56,28 @@ class ToxicityModel:
     leak: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, restorer: Restorer, sample_rows: int = 10_000, max_cues: int = 20_000
-) -> ToxicityModel:
-    """Learn up to ``max_cues`` cues from at most ``sample_rows`` texts with a label of ``doc_id, toxic``, half of each.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, restorer: Restorer, sample_rows: int = 10_000) -> ToxicityModel:
+    """Learn from at most ``sample_rows`` texts with a label of ``doc_id, toxic``, half of each.
 
     Null labels and ids teach nothing, and a document with contradicting labels counts as toxic. Without any toxic
     example the model has no cues, and scores every text alike and below one half.
     """
     sample, sampled_share = _sample(docs, labels, sample_rows)
-    cues = _candidate_cues(sample, restorer, max_cues)
+    cues = _candidate_cues(sample, restorer)
 
-    def describe(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def describe(texts: pa.Array) -> tuple[pa.Array, ...]:
         marks = minima(*shingle_sets(texts, 5), permutations=9).view(np.int64)
-        return lists(*_cues_present(restorer.restore(texts), cues)), pa.array(marks.tolist())
+        present, times, offsets = _cues_present(restorer.restore(texts), cues)
+        return lists(present, offsets), lists(times, offsets), pa.array(marks.tolist())
 
-    rows = annotate(sample, describe, "cues array<int>, marks array<long>").drop("text").toArrow().sort_by("draw")
+    columns = "cues array<int>, times array<float>, marks array<long>"
+    rows = annotate(sample, describe, columns).drop("text").toArrow().sort_by("draw").combine_chunks()
     if not rows.num_rows:
         return ToxicityModel(restorer, cues, np.zeros(0), 0.0)
     toxic = rows["toxic"].to_numpy()
     weights = 1 / _near_copies(flat(rows["marks"].combine_chunks())[0].reshape(len(toxic), -1))
     weights *= np.where(toxic, 1, sampled_share.get(True, 1) / sampled_share.get(False, 1))
-    strengths, leak = _fit_noisy_or(rows["cues"].combine_chunks(), toxic, weights, len(cues))
+    strengths, leak = _fit_noisy_or(rows.to_batches()[0], weights, len(cues))
     strong = strengths >= _MIN_STRENGTH
     return ToxicityModel(restorer, cues[strong], strengths[strong], leak)
 
@@ -87,8 +98,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _scored(model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        cues, offsets = _cues_present(model.restorer.restore(texts), model.cues)
-        scores = -np.expm1(-model.leak - sums(model.strengths[cues], offsets, float))
+        cues, times, offsets = _cues_present(model.restorer.restore(texts), model.cues)
+        scores = -np.expm1(-model.leak - sums(model.strengths[cues] * times, offsets, float))
         return scores, (scores >= 0.5).astype(np.int32)
 
     return from_text(score, "score double, predicted int")
@@ -110,14 +121,14 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[DataF
     return texts.where(F.col("draw") <= F.lit(last_draw)), shares
 
 
-def _candidate_cues(sample: DataFrame, restorer: Restorer, max_cues: int) -> np.ndarray:
+def _candidate_cues(sample: DataFrame, restorer: Restorer) -> np.ndarray:
     """The cues whose texts are toxic more often than chance would allow."""
 
     def count_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = _words(restorer.restore(texts))
+        words, _ = _words(restorer.restore(texts))
         found, offsets = _cues_of(words.distinct)
         numbers, cues = pd.factorize(found)
-        return cues, np.bincount(_without_repeats(*words.expand(numbers, offsets), 1)[0], minlength=len(cues))
+        return cues, np.bincount(_counted(*words.expand(numbers, offsets))[0], minlength=len(cues))
 
     rate = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     partial = union_all(
@@ -131,19 +142,21 @@ def _candidate_cues(sample: DataFrame, restorer: Restorer, max_cues: int) -> np.
 
     evidence = F.when(toxic_texts > texts * rate, surprise(toxic_texts, rate) + surprise(texts - toxic_texts, 1 - rate))
     ranked = partial.groupBy("cue").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return ranked.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()["cue"].to_numpy()
+    return np.sort(ranked.select("cue").toArrow()["cue"].to_numpy())
 
 
-def _words(spans: Pieces) -> Pieces:
-    """The lower-case runs of letters in each text."""
+def _words(spans: Pieces) -> tuple[Pieces, np.ndarray]:
+    """The different lower-case runs of letters in each text, and how often each occurs there."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(spans.distinct), r"[^\pL\pM ]", " "))
-    return Pieces(words.distinct, *_without_repeats(*spans.expand(words.codes, words.offsets), _MAX_REPEATS))
+    codes, counts, offsets = _counted(*spans.expand(words.codes, words.offsets))
+    return Pieces(words.distinct, codes, offsets), counts
 
 
-def _without_repeats(codes: np.ndarray, offsets: np.ndarray, allowed: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs, kept = np.sort(owners(offsets) << 32 | codes), np.ones(len(codes), bool)
-    kept[allowed:] = pairs[allowed:] != pairs[:-allowed]
-    return pairs[kept].astype(np.int32), offsets_of(kept)[offsets]
+def _counted(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different codes of each list, their counts, and their offsets."""
+    pairs = np.sort(owners(offsets) << 32 | codes)
+    first = run_starts(pairs)
+    return pairs[first].astype(np.int32), np.diff(np.flatnonzero(first), append=len(pairs)), offsets_of(first)[offsets]
 
 
 def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,16 +165,18 @@ def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, lengths = np.insert(data, offsets[1:], ord(" ")), np.diff(offsets) + 1
     places, offsets = ranges(0, lengths), offsets_of(lengths)
     running = offsets_of(mix(places << 8 | data).view(np.int64))
-    long_enough = places >= _MIN_CUE_BYTES - 1
+    long_enough = (places >= _STEM_BYTES - 1) | (data == ord(" "))
     return (running[1:] - np.repeat(running[offsets[:-1]], lengths))[long_enough], offsets_of(long_enough)[offsets]
 
 
-def _cues_present(spans: Pieces, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the positions in ``cues`` of those that its words have."""
-    words = _words(spans)
+def _cues_present(spans: Pieces, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text, as lists: the positions in ``cues`` of those that its words have, and how many times each counts."""
+    words, counts = _words(spans)
     found, offsets = _cues_of(words.distinct)
     numbers = pd.Index(cues).get_indexer(found)
-    return words.expand(numbers[numbers >= 0].astype(np.int32), offsets_of(numbers >= 0)[offsets])
+    by_word = offsets_of(numbers >= 0)[offsets]
+    present, by_text = words.expand(numbers[numbers >= 0].astype(np.int32), by_word)
+    return present, np.log2(1 + np.repeat(counts, np.diff(by_word)[words.codes]), dtype=np.float32), by_text
 
 
 def _near_copies(marks: np.ndarray) -> np.ndarray:
@@ -170,18 +185,19 @@ def _near_copies(marks: np.ndarray) -> np.ndarray:
     return np.median(counts[numbers.reshape(marks.shape)], axis=1)
 
 
-def _fit_noisy_or(cue_lists: pa.Array, toxic: np.ndarray, weights: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(texts: pa.RecordBatch, weights: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
     """Expectation maximisation: the blame for each toxic text is shared out among its cues and the leak."""
-    parts = [(rows, *flat(cue_lists[rows])) for rows in chunks(cue_lists.value_lengths(), 2**16)]
+    toxic, slices = texts["toxic"].to_numpy(False), chunks(texts["cues"].value_lengths(), 2**16)
+    parts = [(rows, flat(texts["cues"][rows])[0], *flat(texts["times"][rows])) for rows in slices]
 
     def per_cue(per_text: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(cues, per_text[rows][owners(offsets)], n_cues) for rows, cues, offsets in parts)
+        return sum(np.bincount(cues, per_text[rows][owners(ends)] * times, n_cues) for rows, cues, times, ends in parts)
 
     exposure = per_cue(weights) + _DOUBT
     chances, leak = per_cue(weights * toxic) / exposure / 2, 0.01
     for _ in range(_ITERATIONS):
         harmless = np.log1p(-chances)
-        all_harmless = np.concatenate([sums(harmless[cues], offsets, float) for _, cues, offsets in parts])
+        all_harmless = np.concatenate([sums(harmless[cues] * times, ends, float) for _, cues, times, ends in parts])
         blame = weights * toxic / -np.expm1(np.log1p(-leak) + all_harmless)
         chances = chances * per_cue(blame) / exposure
         leak = (leak * blame.sum() + 0.5) / (weights.sum() + 1 + _DOUBT)
