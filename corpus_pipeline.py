@@ -21,27 +21,43 @@ from vouchmark.workspace import new_folder, scratch_scope
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are of ambiguous language. The model learns from their ``lang``."""
+    """Drop texts that are null, have no letter, or are of ambiguous language. The model learns from their ``lang``.
+
+    Texts of any length are judged whole, repeated rows stay or go together, and a tie between languages is ambiguous.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are toxic once restored. The model learns from those that ``labels`` covers."""
+    """Drop texts that are toxic once restored. The model learns from those that ``labels`` covers.
+
+    Texts of any length are judged whole, and repeated rows stay or go together. Null and empty texts have the lowest
+    score that there is. A score of exactly one half is toxic.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels"), fit_restorer(docs)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row with the smallest id. Texts without words are in no group."""
+    """Of each group of near duplicates, keep one row with the smallest id. Texts of any length count whole.
+
+    Null and empty texts are in no group. Of rows that are repeated or that tie for the smallest id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts into which an item of ``benchmark`` has leaked. Null and empty texts stay."""
+    """Drop texts into which an item of ``benchmark`` has leaked. Null and empty texts stay.
+
+    Texts of any length are searched whole, and repeated rows stay or go together. Just enough words make a leak.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for every row. A null or empty text has no ids."""
+    """``doc_id, n_tokens, ids`` for every row, repeated or not. A null or empty text has no ids.
+
+    Texts of any length are encoded whole. Of merges that tie in rank, the leftmost comes first.
+    """
     encoded = encode(docs, ByteVocabulary(read_tokenizer(BYTE_TOKENIZER)))
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
 

@@ -39,6 +39,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     library = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
     encoded = [(row[0], len(ids := library.encode(row[1]).ids), ids) for row in rows]
     assert_same_rows(corpus_pipeline.STAGES[-1][1](spark, docs, source).collect(), encoded)
+    assert_same_rows(corpus_pipeline.run(spark, source).collect(), encoded)
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
