@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
-from vouchmark.llm import routing
+from vouchmark.llm import routing, seating
 from vouchmark.llm.arrays import mix
 from vouchmark.llm.bigram_shards import plan_layout
 from vouchmark.llm.jobs import document_perplexity
@@ -88,11 +88,22 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert score_documents(documents(spark, [])).collect() == []
 
 
-def test_draws_can_be_exact_at_any_count():
-    restaurant, given, draws = Restaurant(0.8, 5.0, exact_customers=math.inf), (3, 0.2, 1e-7), 2_000
-    drawn = restaurant.reseat(np.full(draws, 6_000), *given, mix(np.arange(draws)))
-    errors = np.bincount(drawn - 1, minlength=6_000) / draws - chances_of_tables(restaurant, 6_000, *given)
-    assert np.abs(errors.cumsum()).max() < 0.04
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.85, 0.95])
+@pytest.mark.parametrize("given", [(0, 1e-7, 1e-9), (900, 0.02, 1e-5), (1e4, 1e-4, 1e-4), (0, 0.99, 0), (1e9, 0.05, 0)])
+def test_the_integrals_give_the_same_conditional_as_the_recurrence(monkeypatch, discount, given):
+    restaurant, drawn_from, draw = Restaurant(discount, 20.0), [], seating._odds_of_many
+    monkeypatch.setattr(seating, "_odds_of_many", lambda *dish: drawn_from.append(draw(*dish)) or drawn_from[-1])
+    restaurant.reseat(np.array([2_048, 2_049]), *given, mix(np.arange(2)))
+    [(first, odds)] = drawn_from
+    errors = chances_of_tables(restaurant, 2_049, *given)
+    errors[first - 1 :][: len(odds)] -= np.exp(odds - np.logaddexp.reduce(odds))
+    assert np.abs(errors).sum() < 1e-6
+
+
+def test_a_trillion_customers_are_seated_in_proportion_to_a_billion():
+    customers = np.array([10**9, 10**12])
+    fewer, more = Restaurant(0.85, 20.0).reseat(customers, customers / 100, 0.02, 0.0, mix(np.arange(2)))
+    assert more == pytest.approx(1_000 * fewer, rel=0.01)
 
 
 def by_seating_every_customer(training, texts, model, sweeps):

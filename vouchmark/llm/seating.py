@@ -2,7 +2,8 @@
 
 Each token is a customer who orders its word, the *dish*, and sits at a table that serves it. Each table is in turn a
 customer of the parent restaurant. Predictions depend on a seating only through its numbers of tables, so a Gibbs step
-reseats all the customers of a dish at once and keeps just that number.
+reseats all the customers of a dish at once and keeps just that number. It is drawn from its exact conditional, however
+many the customers are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vouchmark.llm.arrays import mix
+from vouchmark.llm.arrays import mix, run_starts
+from vouchmark.llm.stirling import Coefficients, nodes_between
+
+# Up to this many customers, the weights of their seatings come from a recurrence. Beyond, they are integrals.
+_TABULATED = 2_048
+# A number of tables whose chance is this many nats below the best is rarer than the random numbers can resolve.
+_NEGLIGIBLE = 40
+_NARROW_ENOUGH = 500
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
 # The weight of a new table for some dishes, given how many tables each has taken.
 Appeal = Callable[[np.ndarray], np.ndarray]
@@ -20,15 +29,10 @@ Appeal = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Restaurant:
-    """The parameters that all restaurants of one level share. ``discount`` lies strictly between 0 and 1.
-
-    An exact draw takes time in the square of a dish's customers. Above ``exact_customers``, where the conditional is
-    all but normal, that normal distribution is drawn from instead. With ``math.inf`` every draw is exact.
-    """
+    """The parameters that all restaurants of one level share. ``discount`` lies strictly between 0 and 1."""
 
     discount: float
     strength: float
-    exact_customers: float = 2_048
 
     def predict(
         self, dish: tuple[np.ndarray, np.ndarray], whole: tuple[np.ndarray, np.ndarray], parent: np.ndarray | float
@@ -54,7 +58,7 @@ class Restaurant:
 
         tables, repeated = np.minimum(customers, 1), np.flatnonzero(customers > 1)
         repeated = repeated[np.argsort(customers[repeated])]
-        most = customers[customers <= self.exact_customers].max(initial=1)
+        most = customers[customers <= _TABULATED].max(initial=1)
         *by_count, large = np.split(repeated, np.searchsorted(customers[repeated], np.arange(3, most + 2)))
         # Generalised Stirling numbers: the log weight of all the ways to seat the customers at 1, 2, ... tables.
         ways = np.zeros(1)
@@ -62,31 +66,14 @@ class Restaurant:
             joining = ways + np.log(seated - self.discount * np.arange(1, seated + 1))
             ways = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, ways))
             if len(dishes):
-                tables[dishes] = _draw_exactly(ways, appeal_for(dishes), lots[dishes])
-        tables[large] = self._draw_normally(customers[large].astype(float), appeal_for(large), lots[large])
+                tables[dishes] = 1 + _draw(_odds_of_few(ways, appeal_for(dishes)), lots[dishes])
+        coefficients = Coefficients(self.discount) if len(large) else None
+        alike = np.flatnonzero(run_starts(customers[large], other_tables[large], parent[large]))
+        for dishes in np.split(large, alike)[1:]:
+            first, odds = _odds_of_many(coefficients, int(customers[dishes[0]]), appeal_for(dishes[:1]))
+            tables[dishes] = first + _draw(odds[:, None], lots[dishes])
         return tables
 
-    def _draw_normally(self, customers: np.ndarray, appeal: Appeal, lots: np.ndarray) -> np.ndarray:
-        """Find the likeliest number of tables by bisection, and draw around it."""
-        low, high = np.full(len(customers), -30.0), np.full(len(customers), 6.0)
-        for _ in range(50):
-            middle = (low + high) / 2
-            mode, needed, variance = self._saddle_point(customers, np.exp(middle))
-            too_few = appeal(mode) > needed
-            low, high = np.where(too_few, low, middle), np.where(too_few, middle, high)
-        precision = 1 / np.maximum(variance, 1e-9) - np.log(appeal(mode + 1) / appeal(mode))
-        normal = np.sqrt(-2 * np.log(_uniform(lots))) * np.cos(2 * np.pi * _uniform(mix(lots)))
-        return np.clip(np.rint(mode + normal / np.sqrt(np.maximum(precision, 1 / mode**2))), 1, customers)
-
-    def _saddle_point(self, customers: np.ndarray, tilt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A number of tables, the appeal of a new table at which it is the likeliest, and its variance there.
-
-        The larger the ``tilt``, the larger the tables. These are the saddle-point forms of the Stirling numbers.
-        """
-        appeal = customers * np.exp(self.discount * tilt) / np.expm1(tilt)
-        after_first = -appeal * np.expm1(-self.discount * tilt) / self.discount
-        return 1 + after_first, appeal, after_first - customers / (1 + (1 - self.discount) * np.expm1(tilt))
-
 
 @dataclass(frozen=True)
 class PitmanYor:
@@ -99,11 +86,39 @@ class PitmanYor:
     seed: int = 0
 
 
-def _draw_exactly(ways: np.ndarray, appeal: Appeal, lots: np.ndarray) -> np.ndarray:
-    odds = np.tile(ways[:, None], len(lots))
-    odds[1:] += np.log(appeal(np.arange(1, len(ways))[:, None])).cumsum(axis=0)
+def _odds_of_few(ways: np.ndarray, appeal: Appeal) -> np.ndarray:
+    """The log odds of 1, 2, ... tables, with a column per dish."""
+    opened = np.log(appeal(np.arange(1, len(ways))[:, None])).cumsum(axis=0)
+    return ways[:, None] + np.pad(opened, ((1, 0), (0, 0)))
+
+
+def _odds_of_many(coefficients: Coefficients, customers: int, appeal: Appeal) -> tuple[int, np.ndarray]:
+    """The least number of tables that isn't negligible, and the log odds from there to the greatest that isn't."""
+
+    def opening(tables: np.ndarray) -> np.ndarray:
+        return np.log(appeal(tables) / (coefficients.discount * (tables + 1)))
+
+    first, last, narrowed = 1, customers, True
+    while narrowed and last - first > _NARROW_ENOUGH:
+        nodes = nodes_between(first, last)
+        odds = coefficients.logs(customers, nodes) + np.append(0, _sums_between(opening, nodes).cumsum())
+        likely = np.flatnonzero(odds > odds.max() - _NEGLIGIBLE)
+        first, last = nodes[np.clip([likely[0] - 1, likely[-1] + 1], 0, len(nodes) - 1)].tolist()
+        narrowed = 2 * (last - first) < nodes[-1] - nodes[0]
+    opened = np.append(0, opening(np.arange(first, last)).cumsum())
+    return first, coefficients.logs_between(customers, first, last) + opened
+
+
+def _sums_between(term: Callable[[np.ndarray], np.ndarray], nodes: np.ndarray) -> np.ndarray:
+    """About the sum of a smooth term from each node to just before the next."""
+    gaps = np.diff(nodes)
+    return term(nodes[:-1, None] - 0.5 + gaps[:, None] * (_POINTS + 1) / 2) @ _WEIGHTS * gaps / 2
+
+
+def _draw(odds: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """For each column of log odds, a row."""
     cumulative = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
-    return 1 + (cumulative < _uniform(lots) * cumulative[-1]).sum(axis=0)
+    return (cumulative < _uniform(lots) * cumulative[-1]).sum(axis=0)
 
 
 def _uniform(lots: np.ndarray) -> np.ndarray:
