@@ -83,3 +83,10 @@ def test_a_quote_that_is_never_closed_names_its_file(spark, tmp_path):
     files = {"good.csv": 'a,"b\nc"\n', "cut.csv": 'a,"b"\n1,"open\n' + '2,""\n' * 200}
     with pytest.raises(SourceError, match=r"cut\.csv has a quote that is never closed"):
         read_records(spark, tmp_path, files, 100)
+
+
+def test_a_stray_quote_that_swallows_many_splits_names_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    files = {"good.csv": 'a,"b\nc"\n' * 200, "stray.csv": '1,"open\n' + "2,b\n" * 300 + '3,"c"\n'}
+    with pytest.raises(SourceError, match=r"stray\.csv has a quote that stays open"):
+        read_records(spark, tmp_path, files, 200)

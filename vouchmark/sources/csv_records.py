@@ -30,6 +30,8 @@ from vouchmark.workspace import materialize, materialize_counted
 Stored = TypeVar("Stored")
 
 MAX_BROADCAST_SPLITS = 1_000_000
+# A record that spans more than this comes from a stray quote, and would only bring down the task that holds it.
+MAX_RECORD_BYTES = 2**29
 
 _SPLIT = ["file_name", "split_start"]
 # The lines of a block are summed up in the bits of one number.
@@ -40,7 +42,8 @@ class CsvRecords:
     """The records in the result of ``text_lines``, which must come straight from the file scan.
 
     A record is one line or, with ``multi_line_fields``, runs on until its quoted fields are closed. A file that ends
-    inside such a field raises ``SourceError``. Neither the size of the splits nor where they fall changes a record.
+    inside such a field, or has a record that no task could hold, raises ``SourceError`` before anything is shuffled.
+    Neither the size of the splits nor where they fall changes a record.
     """
 
     def __init__(self, lines: DataFrame, multi_line_fields: bool = False) -> None:
@@ -71,13 +74,16 @@ class CsvRecords:
             return write(records if files is None else self._attach(records, files, ["file_name"]))
 
     def _plan_joining(self) -> None:
-        unclosed, tasks, long_headers = self._splits.agg(
+        unclosed, overlong, tasks, long_headers = self._splits.agg(
             F.min(F.when(F.col("unclosed"), F.col("file_name"))),
+            F.min(F.when(F.col("open_bytes") > MAX_RECORD_BYTES, F.col("file_name"))),
             F.max(F.when(F.col("multi_line"), F.col("task") + 1)),
             F.bool_or(ends_inside_quotes(F.col("first_line"))),
         ).first()
         if unclosed:
             raise SourceError(f"File {unclosed} has a quote that is never closed.")
+        if overlong:
+            raise SourceError(f"File {overlong} has a quote that stays open for more than {MAX_RECORD_BYTES} bytes.")
         self._joining_tasks = tasks
         if long_headers:
             first = self.store(lambda records: materialize(records.where(F.col("line_no") == 1)))
@@ -98,15 +104,18 @@ def _describe_splits(lines: DataFrame, multi_line_fields: bool) -> DataFrame:
         return lines.groupBy(*_SPLIT).agg(*_extent(F.count("*"))).select(*_SPLIT, "first_line", line_shift)
 
     splits = _with_quote_state(_quoting_of_splits(lines), in_file)
+    splits = splits.withColumn("split_end", F.lead("split_start").over(in_file))
     # The upper bits of a place are the number of the task that read it.
     task, last_place = F.shiftright("place", 33).cast("int"), F.col("place") + F.col("lines") - 1
     begins_record = ~F.col("starts_inside") | (F.col("first_closing") < last_place)
+    open_since = F.max(F.when(begins_record, F.col("split_end"))).over(_earlier(in_file))
     return splits.select(
         *(*_SPLIT, "first_line", line_shift, task.alias("task")),
         (F.col("starts_inside") | F.col("opens_field")).alias("multi_line"),
         F.when(F.col("starts_inside"), F.coalesce("first_closing", last_place)).alias("handed_until"),
         F.last(F.when(begins_record, task), ignorenulls=True).over(_earlier(in_file)).alias("handed_to"),
-        (F.col("ends_inside") & F.lead("split_start").over(in_file).isNull()).alias("unclosed"),
+        (F.col("split_start") - open_since).alias("open_bytes"),
+        (F.col("ends_inside") & F.isnull("split_end")).alias("unclosed"),
     )
 
 

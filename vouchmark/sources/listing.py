@@ -21,7 +21,7 @@ from vouchmark.sources.files import Location
 
 # A level with more folders or more entries than this goes to the executors.
 MAX_LOCAL_FOLDERS = 32
-MAX_LOCAL_ENTRIES = 2_000
+MAX_LOCAL_ENTRIES = 5_000
 
 _MAX_TASKS = 10_000
 # Spark makes an exception for names that look like partitions, and for folders named like Parquet's summaries.
@@ -65,7 +65,8 @@ class HiddenFiles:
 
     def _list(self, folders: list[str]) -> dict[str, _Folder]:
         trusted_until = time.time() - _TIME_STEP if self._uri.partition(":")[0] in _TIMED_FOLDERS else 0
-        listed = self._list_here(folders, MAX_LOCAL_ENTRIES) if len(folders) <= MAX_LOCAL_FOLDERS else None
+        entries_each = MAX_LOCAL_ENTRIES // max(len(folders), 1)
+        listed = self._list_here(folders, entries_each) if len(folders) <= MAX_LOCAL_FOLDERS else None
         if listed is None:
             arrow_root = self._arrow_root()
             listed = self._list_on_executors(folders, *arrow_root) if arrow_root else self._list_here(folders)

@@ -8,6 +8,7 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator
+from itertools import count, takewhile
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -73,7 +74,7 @@ class HiddenArrivals:
 
     def unloaded(self) -> Iterator[tuple[int, list[str]]]:
         """The number and the files of each notice that isn't loaded. It counts as loaded once the next is asked for."""
-        for number in range(self._loaded_count(), self._count):
+        for number in takewhile(lambda number: self._notice(number).exists(), count(self._loaded_count())):
             names = self._names_in(number)
             yield number, [name for name in names if Location(self._spark, f"{self.inbox}/{name}").exists()]
             self._receipt(number).write_text("")
@@ -81,8 +82,11 @@ class HiddenArrivals:
     def _loaded_count(self) -> int:
         return next((n for n in range(self._count, 0, -1) if self._receipt(n - 1).exists()), 0)
 
+    def _notice(self, number: int) -> Location:
+        return Location(self._spark, f"{self.notices}/{number}")
+
     def _receipt(self, number: int) -> Location:
         return Location(self._spark, f"{self._receipts}/{number}")
 
     def _names_in(self, number: int) -> list[str]:
-        return json.loads(Location(self._spark, f"{self.notices}/{number}").read_text())
+        return json.loads(self._notice(number).read_text())
