@@ -66,15 +66,16 @@ def test_details_are_gone_from_every_file_and_the_verdicts_stay(spark, tmp_path,
 
 def test_only_files_with_something_to_erase_are_rewritten(spark, tmp_path, source):
     closed_account_erasure(spark, source, str(tmp_path))
-    updates = tmp_path / "store/referral_updates.parquet"
+    store, updates = tmp_path / "store", tmp_path / "store/referral_updates.parquet"
     write_table(updates / "clean.parquet", "referral_updates", [update("b", 2, referee_name="bo")])
-    before = contents(tmp_path / "store")
+    before = contents(store)
     late = update("a", 2, referee_id="cy", referee_name="secret")
     write_table(updates / "late é.parquet", "referral_updates", [late])
-    erase_stored_accounts(spark, str(tmp_path / "store"))
-    after = contents(tmp_path / "store")
-    assert ({path: after[path] for path in before}, files_with_secrets(tmp_path / "store")) == (before, [])
-    assert spark.read.parquet(str(updates)).count() == 3
+    assert ("referral_updates", "referee_name", 3, 2, 1) in erase_stored_accounts(spark, str(store)).collect()
+    after = contents(store)
+    assert all(after[path] == before[path] for path in before if path.parent.suffix == ".parquet")
+    erase_stored_accounts(spark, str(store))
+    assert (contents(store), files_with_secrets(store)) == (after, [])
 
 
 def test_a_run_that_stops_between_a_file_and_its_checksum_is_finished_by_the_next(spark, tmp_path, source, monkeypatch):

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchmark.functions.numbers import total
 from vouchmark.operators.joins import salted_join
-from vouchmark.operators.reshape import as_rows, union_all
+from vouchmark.operators.reshape import as_rows, constant_rows, union_all
 from vouchmark.plans.audit.report import ROW_ID, build_report
 from vouchmark.plans.audit.snapshots import latest_members
 from vouchmark.sources.editable import EditableTable
 from vouchmark.sources.schemas import TABLES
+from vouchmark.sources.store import AppendTable
 from vouchmark.sources.tables import Source, SourceError, Tables, parse_rows
 from vouchmark.workspace import MAX_BROADCAST_KEYS, concurrently, materialize_counted, output_folder, scratch_scope
 
 REPORT = "referral_report"
 
+_COUNTED = ["table_name", "column_name", "file"]
 _REFEREE = {"referee_id": ("referee_name", "referee_phone")}
 # Per stored table, each column that names an account, with the columns that hold that person's details.
 PERSONAL_COLUMNS = {
@@ -58,7 +62,7 @@ class PersonalStore:
         table = partial(EditableTable, spark, drafts=f"{folder.rstrip('/')}-drafts")
         self._spark = spark
         self._tables = {name: table(f"{folder}/{name}.parquet") for name in PERSONAL_COLUMNS}
-        self._first_counts = table(f"{folder}/first_counts.parquet")
+        self._first_counts = AppendTable(spark, f"{folder}/first_counts")
 
     @scratch_scope()
     def fill(self, tables: Tables) -> None:
@@ -77,7 +81,7 @@ class PersonalStore:
             raise SourceError(f"The store lacks these tables: {', '.join(missing)}.")
         for table in self._tables.values():
             table.finish_stopped_edit()
-        self._first_counts.create(self._value_counts)
+        self._note_new_files()
         members = latest_members(parse_rows(self._tables["user_logs"].read(), "user_logs"))
         closed = _ClosedAccounts(members.where("is_deleted").select("user_id"))
 
@@ -87,20 +91,41 @@ class PersonalStore:
         concurrently(self._spark, erase, self._tables)
 
     def account(self) -> DataFrame:
-        """Per name or phone column: the table's rows, the values erased since it was stored, and the values kept."""
-        first = self._first_counts.read().select("table_name", "column_name", F.col("kept_values").alias("at_first"))
-        erased = (F.col("at_first") - F.col("kept_values")).alias("erased_values")
-        counts = self._value_counts().join(first, ["table_name", "column_name"])
-        return counts.select("table_name", "column_name", "row_count", erased, "kept_values")
+        """Per name or phone column: the table's rows, the values erased since they were stored, and the values kept."""
+        columns = [dict(table_name=name, column_name=column) for name in self._tables for column in _details(name)]
+        listed = constant_rows(self._spark, columns, "table_name string, column_name string")
+        files = self._value_counts().unionByName(listed, allowMissingColumns=True)
+        return files.groupBy(*listed.columns).agg(
+            total("rows").alias("row_count"),
+            total(F.col("at_first") - F.col("present")).alias("erased_values"),
+            total("present").alias("kept_values"),
+        )
+
+    def _note_new_files(self) -> None:
+        """Record how many values each file holds before it is first erased from."""
+        unknown = self._value_counts().where(F.isnull("at_first")).select(*_COUNTED, F.col("present").alias("at_first"))
+        new, count = materialize_counted(unknown)
+        if count:
+            self._first_counts.add(uuid.uuid4().hex, new)
 
     def _value_counts(self) -> DataFrame:
+        """Per file and column: the ``rows``, the values ``present`` now, and those that were ``at_first`` if known."""
+
         def of_table(name: str) -> DataFrame:
-            columns = [column for details in PERSONAL_COLUMNS[name].values() for column in details]
-            counts = self._tables[name].read().agg(F.count("*").alias("rows"), *(F.count(c).alias(c) for c in columns))
-            kept = as_rows(dict(table_name=name, column_name=column, kept_values=F.col(column)) for column in columns)
-            return counts.select(kept, F.col("rows").alias("row_count"))
+            files = self._tables[name].read().groupBy(F.col("_metadata.file_name").alias("file"))
+            counts = files.agg(F.count("*").alias("rows"), *(F.count(each).alias(each) for each in _details(name)))
+            columns = as_rows(dict(table_name=name, column_name=each, present=F.col(each)) for each in _details(name))
+            return counts.select(columns, "file", "rows")
+
+        now = union_all(map(of_table, self._tables))
+        if not self._first_counts.labels():
+            return now.withColumn("at_first", F.lit(None).cast("long"))
+        return now.join(self._first_counts.read(), _COUNTED, "left")
+
 
-        return union_all(map(of_table, self._tables))
+def _details(table: str) -> dict[str, str]:
+    """Each name or phone column, with the column that says whose it is."""
+    return {detail: key for key, details in PERSONAL_COLUMNS[table].items() for detail in details}
 
 
 class _ClosedAccounts:
@@ -109,13 +134,12 @@ class _ClosedAccounts:
 
     def exposing(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows that still show a detail of a closed account."""
-        keys = PERSONAL_COLUMNS[table]
-        shown = (F.col(f"{key}_closed") & F.isnotnull(detail) for key in keys for detail in keys[key])
+        shown = (F.col(f"{key}_closed") & F.isnotnull(detail) for detail, key in _details(table).items())
         return self._marked(table, rows).where(reduce(or_, shown))
 
     def erased(self, table: str, rows: DataFrame) -> DataFrame:
         """All the rows, without those details. The columns keep their descriptions."""
-        keys = {detail: key for key, details in PERSONAL_COLUMNS[table].items() for detail in details}
+        keys = _details(table)
         kept = [
             F.when(F.isnull(f"{key}_closed"), F.col(detail)).alias(detail, metadata=rows.schema[detail].metadata)
             for detail, key in keys.items()

@@ -60,6 +60,7 @@ class EditableTable:
         self.finish_stopped_edit()
         table, file_name = self.read(), unescape_path("_metadata.file_name")
         concerned = to_change(table.withColumn(FILE, file_name)).select(FILE).distinct()
+        # These are no more than Spark's own listing of the table holds.
         names = sorted(name for (name,) in concerned.collect())
         for start in range(0, len(names), _FILES_PER_EDIT):
             paths = [f"{self._folder}/{name}" for name in names[start : start + _FILES_PER_EDIT]]
