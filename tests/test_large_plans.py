@@ -32,6 +32,8 @@ def as_if_large(spark, monkeypatch):
         "member_history",
         "referral_lineage",
         "fraud_rings",
+        "referral_bursts",
+        "similar_referee_names",
     ],
 )
 def test_salted_joins_and_many_slices_change_no_result(spark, mixed_dir, as_if_large, name):

@@ -336,6 +336,39 @@ EXAMPLES = {
         },
         [("2024-05", 0, 2, 2, 2, 1.0), ("2024-05", 8, 2, 1, 1, 0.5)],
     ),
+    "fraud_check_accuracy": Example(
+        {
+            # All but the last are pending and so valid. "paid" and "again" cite one payment; the burst ends with b4.
+            "user_referrals": [
+                referral(name, user_referral_status_id=PENDING, referral_reward_id=None, transaction_id=None)
+                | {"referrer_id": name} | changes
+                for name, changes in {
+                    **{f"b{n}": dict(referrer_id="busy", referral_at=text(1, 0, n)) for n in range(5)},
+                    "x": dict(referee_id="y", referee_phone="555"),
+                    "y": dict(referee_id="x"),
+                    "me": dict(referee_id="me", referee_phone="555"),
+                    "paid": dict(transaction_id="pay"),
+                    "again": dict(transaction_id="pay", user_referral_status_id=SUCCESSFUL),
+                }.items()
+            ],
+            "referral_reviews": [
+                {"id": number, "referral_id": name, "is_fraud": verdict}
+                for number, (name, verdict) in enumerate(
+                    [("b0", True), ("x", True), ("y", True), ("y", None), ("paid", True), ("paid", False)]
+                    + [("again", True), ("ghost", True)]
+                )
+            ],
+        },
+        [
+            ("invalid", 1, 1, 0, 3, 0, 1.0, 0.25),
+            ("burst", 1, 0, 0, 4, 0, None, 0.0),
+            ("self", 1, 0, 0, 4, 0, None, 0.0),
+            ("reused_payment", 2, 1, 1, 3, 0, 0.5, 0.25),
+            ("shared_phone", 2, 1, 0, 3, 0, 1.0, 0.25),
+            ("circle", 2, 2, 0, 2, 1, 1.0, 0.5),
+            ("any", 6, 3, 1, 1, 1, 0.75, 0.75),
+        ],
+    ),
     "referral_bursts": Example(
         {"user_referrals": twice(*(referral(f"r{n}", referral_at=text(1, n // 4, n % 4 * 15)) for n in range(5)))},
         [("r4", "ana", may(1, 1), 5, may(1))],

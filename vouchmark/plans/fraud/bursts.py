@@ -7,17 +7,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, found_now, lookup_join
 from vouchmark.operators.timeline import trailing_counts
 from vouchmark.sources.tables import Source, Tables
 
 
 def referral_bursts(spark: SparkSession, source: Source, min_referrals: int = 5) -> DataFrame:
     """Flag each referral that is at least the fifth by its referrer within the hour up to it."""
-    referrals = Tables(spark, source).distinct("user_referrals", "referrer_id", "referral_at").dropna()
+    tables, moment = Tables(spark, source), ["referrer_id", "referral_at"]
+    referrals = tables.distinct("user_referrals", *moment).dropna()
     bursts = (
         trailing_counts(referrals, "referrer_id", "referral_at", timedelta(hours=1))
         .where(F.col("events") >= min_referrals)
         .withColumnsRenamed({"events": "referrals_in_hour", "first": "hour_first_at"})
     )
-    return lookup_join(referrals, bursts, ["referrer_id", "referral_at"], "inner")
+    crowded = found_now(crowded_keys(tables.parsed("user_referrals"), moment, "referral_id"))
+    return lookup_join(referrals, bursts, moment, "inner", "referral_id", crowded)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchmark.functions.numbers import is_true
 from vouchmark.functions.text import comparable_name
 from vouchmark.functions.times import millis_between
-from vouchmark.operators.joins import lookup_join, salted_join
+from vouchmark.operators.joins import crowded_keys, found_now, lookup_join, salted_join
 from vouchmark.operators.ordered import sequential_id
 from vouchmark.operators.reduce import membership, nulls_last
 from vouchmark.operators.similarity import one_edit_neighbours
@@ -123,8 +123,9 @@ def similar_referee_names(spark: SparkSession, source: Source) -> DataFrame:
     referrals = Tables(spark, source).raw("user_referrals")
     named = referrals.select("referral_id", "referrer_id", comparable_name("referee_name").alias("name"))
     similar = one_edit_neighbours(named, "referrer_id", "name")
+    crowded = found_now(crowded_keys(named, ["referrer_id", "name"], "referral_id"))
     return (
-        lookup_join(named, similar, ["referrer_id", "name"], "inner")
+        lookup_join(named, similar, ["referrer_id", "name"], "inner", "referral_id", crowded)
         .groupBy(*similar.columns)
         .agg(F.count_distinct("referral_id").alias("referrals"))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchmark.operators.graph.components import both_directions, connected_components, stars, strong_components
 from vouchmark.operators.graph.spread import nearest_seeds
-from vouchmark.operators.joins import lookup_join, salted_join
+from vouchmark.operators.joins import crowded_keys, found_now, lookup_join, salted_join
 from vouchmark.plans.audit.snapshots import review_labels
 from vouchmark.plans.network.links import links
 from vouchmark.sources.tables import Source, Tables
@@ -29,7 +29,8 @@ def referral_cycles(spark: SparkSession, source: Source) -> DataFrame:
     arrows = links(Tables(spark, source)).select("referrer_id", "referee_id", "referral_id").toDF("src", "dst", "id")
     members = materialize(strong_components(arrows))
     from_member = salted_join(arrows, members.toDF("src", "component"), "src", "inner", "id")
-    inside = lookup_join(from_member, members.toDF("dst", "component"), ["dst", "component"], "left_semi")
+    hubs = found_now(crowded_keys(arrows, "dst", "id"))
+    inside = lookup_join(from_member, members.toDF("dst", "component"), ["dst", "component"], "left_semi", "id", hubs)
     # Everyone in a circle refers someone else in it, so its inner referrals name all its people.
     people = inside.groupBy("component", F.col("src").alias("node")).agg(F.count_distinct("id").alias("referrals"))
     return _with_group_totals(people).toDF("person_id", "circle_id", "circle_size", "inner_referrals")
