@@ -1,9 +1,14 @@
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
-from vouchmark.llm import bloom, corpus
-from vouchmark.llm.tokenizing import WORD_TOKENIZER, read_tokenizer
+from vouchmark.llm import bloom, corpus, tokenizing
+from vouchmark.llm.arrays import lists
+from vouchmark.llm.tokenizing import WORD_TOKENIZER, WordTokenizer, read_tokenizer
 
 
 def test_the_filter_passes_every_listed_key_and_few_others(spark):
@@ -26,3 +31,15 @@ def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
         read_tokenizer(WORD_TOKENIZER)
+
+
+def test_remembered_words_give_the_ids_of_the_library(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 200_000)
+    rng, definition = random.Random(0), read_tokenizer(WORD_TOKENIZER)
+    parts = [*map(chr, range(256)), *["the", "Na", " ", " ", "é"] * 40]
+    parts += ["'s", "ΟΣ", "İ", "e\u0301", "猫", "<|endoftext|>"]
+    tokenizer, library = WordTokenizer(definition), Tokenizer.from_str(definition)
+    for _ in range(10):
+        texts = ["".join(rng.choices(parts, k=size)) for size in range(150)]
+        expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+        assert lists(*tokenizer.encode(pa.array(texts))).to_pylist() == expected

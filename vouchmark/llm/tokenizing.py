@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from vouchmark.llm.arrays import Pieces, chunks, cut, flat, lists, utf8
+from vouchmark.llm.arrays import Pieces, byte_set, chunks, cut, flat, hash_strings, lists, utf8
 
 # The vocabulary files that the jobs use.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -19,8 +22,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 _LOWER_CASE, _DIGITS, _PRINTED = range(0x61, 0x7B), range(0x30, 0x3A), range(0x21, 0x7F)
 # Beyond ASCII, white space starts with one of these bytes or with 0xC2.
 _WIDE_SPACE_STARTS = range(0xE1, 0xE4)
+# Left out are the apostrophe, and signs that special tokens are written with.
+_PUNCTUATION = byte_set(b" \n!#$%&*,.?").tobytes()
 _MAX_REMEMBERED_BYTES = 2**26
-_LIBRARY_BYTES = 2**13
+_LIBRARY_BYTES, _WORDS_PER_TEXT = 2**14, 32
 # Has every kind of place at which texts are cut.
 _PROBE = "One two,  three.\nFour!! 56 é\n\nseven's "
 
@@ -46,38 +51,93 @@ class WordTokenizer:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         ends = [number for token, number in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
         self._ends_word = np.isin(np.arange(self.vocabulary), ends)
-        self._forget()
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
         probe = pa.array([_PROBE])
-        if self.encode(probe)[0].tolist() != self._ask_library(probe)[0].as_py():
-            raise ValueError("The tokenizer must encode word by word.")
+        for spellings in (self._letter_spellings(), {}):
+            self._spellings, self._memory = spellings, _Memory()
+            if self.encode(probe)[0].tolist() == self._ask_library(probe)[0].as_py():
+                return
+        raise ValueError("The tokenizer must encode word by word.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and their offsets."""
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+        if self._memory.size > _MAX_REMEMBERED_BYTES:
+            self._memory = _Memory()
         pieces = cut_at_word_edges(texts)
-        places = pc.index_in(pieces.distinct, self._words).fill_null(-1).to_numpy().copy()
-        is_word = pc.match_substring_regex(pieces.distinct, r"^ ?\pL+$").to_numpy(False) & self._ends_word.any()
-        for kind, ask in ((is_word, self._ask_in_one_text), (~is_word, self._ask_library)):
-            unknown = np.flatnonzero(kind & (places < 0))
-            new, places[unknown] = pieces.distinct.take(unknown), len(self._words) + np.arange(len(unknown))
-            encoded = (ask(new[some]) for some in chunks(pc.binary_length(new), _LIBRARY_BYTES))
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return pieces.expand(*flat(self._ids.take(places)))
-
-    def _ask_in_one_text(self, words: pa.Array) -> pa.Array:
+        places = self._memory.find(pieces.distinct)
+        for pattern, ask in self._ways_to_ask():
+            unknown = np.flatnonzero(places < 0)
+            unknown = unknown[pc.match_substring_regex(pieces.distinct.take(unknown), pattern).to_numpy(False)]
+            if len(new := pieces.distinct.take(unknown)):
+                encoded = [ask(new[some]) for some in chunks(pc.binary_length(new), _LIBRARY_BYTES)]
+                places[unknown] = self._memory.add(new, encoded)
+        return pieces.expand(*flat(self._memory.ids.take(places)))
+
+    def _ways_to_ask(self) -> Iterator[tuple[str, Callable[[pa.Array], pa.Array]]]:
+        """The quickest first, each with a pattern for the pieces that it serves."""
+        if self._spellings:
+            yield f"^ ?[{''.join(map(chr, self._spellings))}]+$", partial(self._ask_together, spelled=True)
+        if self._ends_word.any():
+            yield r"^ ?\pL+$", partial(self._ask_together, spelled=False)
+        yield "", self._ask_library
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model gets for each Latin letter. Words of these needn't go through the steps before the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content.strip() for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or not self._ends_word.any() or any(map(str.isalpha, added)):
+            return {}
+        letters = filter(str.isalpha, map(chr, range(256)))
+        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in letters}
+        return {ord(letter): parts[0][0][1:-1] for letter, parts in split.items() if len(parts) == 1}
+
+    def _ask_together(self, words: pa.Array, spelled: bool) -> pa.Array:
         """Much quicker than a text per word, and possible where the tokens themselves tell which of them end a word."""
-        ids, _ = flat(self._ask_library(pa.array([" ".join(map(str.lstrip, words.to_pylist()))])))
+        groups = lists(pc.ascii_ltrim(words, " "), np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)))
+        texts, tokenizer = pc.binary_join(groups, pa.scalar(" ", words.type)).to_pylist(), self._tokenizer
+        if spelled:
+            texts, tokenizer = [text.translate(self._spellings) for text in texts], self._model_alone
+        ids, _ = flat(_encode(tokenizer, texts))
         offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
         return lists(ids, offsets) if len(offsets) == len(words) + 1 else self._ask_library(words)
 
     def _ask_library(self, texts: pa.Array) -> pa.Array:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return _encode(self._tokenizer, texts.to_pylist())
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+class _Memory:
+    """Pieces with their ``ids``. They are found by sorted hashes, so that a lookup never goes through all of them."""
+
+    def __init__(self) -> None:
+        self._pieces, self.ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        return self._pieces.nbytes + self.ids.nbytes
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each piece, or -1."""
+        hashes, of_piece = np.unique(hash_strings(pieces), return_inverse=True)
+        places = self._places[np.searchsorted(self._hashes, hashes)][of_piece]
+        return np.where(pc.equal(self._pieces.take(places), pieces).to_numpy(False), places, -1)
+
+    def add(self, pieces: pa.Array, ids: list[pa.Array]) -> np.ndarray:
+        """Return their places."""
+        hashes, places = hash_strings(pieces), len(self._pieces) + np.arange(len(pieces))
+        order = np.argsort(hashes)
+        before = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, before, hashes[order])
+        self._places = np.insert(self._places, before, places[order])
+        self._pieces, self.ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self.ids, *ids])
+        return places
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 def cut_at_word_edges(texts: pa.Array) -> Pieces:
@@ -89,7 +149,9 @@ def cut_at_word_edges(texts: pa.Array) -> Pieces:
     letter = _within(data | 0x20, _LOWER_CASE)
     opens_word = letter | _within(data, _DIGITS) | (data > 0xC2) & ~_within(data, _WIDE_SPACE_STARTS)
     space, line_break = data == ord(" "), data == ord("\n")
-    punctuation = space | line_break | (data == ord(".")) | (data == ord(",")) | (data == ord("!"))
+    punctuation = np.frombuffer(data.tobytes().translate(_PUNCTUATION), bool)
+    # The two bytes of an accented Latin letter; the signs for times and divided by lie among them.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     before = np.zeros(len(data), bool)
     before[:-1] = space[:-1] & opens_word[1:]
     before[1:] |= letter[:-1] & punctuation[1:]
