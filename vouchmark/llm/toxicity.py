@@ -39,7 +39,7 @@ from vouchmark.workspace import materialize
 # Every whole word is a cue, and so is each of its beginnings from this many bytes on.
 _STEM_BYTES = 4
 # The log-likelihood ratio, in nats, from which a cue is considered.
-_MIN_EVIDENCE = 4.0
+_MIN_EVIDENCE = 3.0
 # Each cue is taken to have been seen in this many more clean texts, so those that others explain fade away.
 _DOUBT = 1.0
 _ITERATIONS = 30
