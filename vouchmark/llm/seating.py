@@ -19,7 +19,7 @@ from vouchmark.llm.stirling import Coefficients, nodes_between
 # Up to this many customers, the weights of their seatings come from a recurrence. Beyond, they are integrals.
 _TABULATED = 2_048
 # A number of tables whose chance is this many nats below the best is rarer than the random numbers can resolve.
-_NEGLIGIBLE = 40
+_NEGLIGIBLE = 45
 _NARROW_ENOUGH = 500
 _POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
@@ -101,7 +101,7 @@ def _odds_of_many(coefficients: Coefficients, customers: int, appeal: Appeal) ->
     first, last, narrowed = 1, customers, True
     while narrowed and last - first > _NARROW_ENOUGH:
         nodes = nodes_between(first, last)
-        odds = coefficients.logs(customers, nodes) + np.append(0, _sums_between(opening, nodes).cumsum())
+        odds = coefficients.rough_logs(customers, nodes) + np.append(0, _sums_between(opening, nodes).cumsum())
         likely = np.flatnonzero(odds > odds.max() - _NEGLIGIBLE)
         first, last = nodes[np.clip([likely[0] - 1, likely[-1] + 1], 0, len(nodes) - 1)].tolist()
         narrowed = 2 * (last - first) < nodes[-1] - nodes[0]

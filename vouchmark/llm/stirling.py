@@ -48,8 +48,14 @@ class Coefficients:
         integral = (integrand * speed).real @ self._weights * end[:, 0] / (2 * np.pi)
         return np.log(integral) + (at_saddle.real + customers * saddle)[:, 0]
 
+    def rough_logs(self, customers: int, tables: np.ndarray) -> np.ndarray:
+        """The same within a few nats, from the height and width of the peak alone."""
+        saddle, width = self._saddle_point(customers, tables)
+        at_saddle = tables * self._log_f(saddle)
+        return at_saddle + customers * saddle + np.log(width * np.minimum(-at_saddle, 1))
+
     def logs_between(self, customers: int, first: int, last: int) -> np.ndarray:
-        """The same for a whole range, from a polynomial wherever one fits more nodes than it has terms."""
+        """The exact ones for a whole range, from a polynomial wherever one fits more nodes than it has terms."""
         nodes, tables = nodes_between(first, last), np.arange(first, last + 1)
         if len(nodes) <= _DEGREE + 4:
             return self.logs(customers, tables)
