@@ -159,7 +159,7 @@ def test_a_table_can_be_a_partitioned_folder_or_a_view(spark, cases_dir, tmp_pat
     expected = member_snapshot(spark, cases_dir).collect()
     for source in (str(tmp_path), {"user_logs": spark.table("members")}):
         assert_same_rows(member_snapshot(spark, source).collect(), expected)
-        assert Tables(spark, source).crowded("user_logs", "user_id").isEmpty()
+        assert Tables(spark, source).crowded("user_logs", "user_id") is None
 
 
 def test_a_snapshot_mixes_rows_and_a_row_without_expiry_sorts_last(spark, tmp_path):

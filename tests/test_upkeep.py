@@ -65,7 +65,8 @@ def test_a_long_history_leaves_few_folders_and_a_manifest_of_fixed_size(spark, t
     AppendTable(spark, str(tmp_path)).add("earlier-run", spark.range(-1, 0, 1, 1))
     table = AppendTable(spark, str(tmp_path), compact_every=3)
     with monkeypatch.context() as without_listing:
-        without_listing.delattr(Location, "_glob")
+        without_listing.delattr(Location, "_matches")
+        without_listing.delattr(Location, "entries")
         for number in range(16):
             table.add(f"batch-{number}", spark.range(number, number + 1, 1, 1))
     assert sorted(row.id for row in table.read().collect()) == list(range(-1, 16))
