@@ -17,16 +17,18 @@ from vouchmark.workspace import materialize, materialize_counted
 
 LINKS_PER_TASK = 500_000
 
+_NAMES = "node long, component long"
+
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node, component`` for both ends of every ``src, dst`` link. A component is named after one of its nodes."""
     links, count = materialize_counted(links)
     tasks = max(1, math.ceil(count / LINKS_PER_TASK))
     arcs = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    # Ranges keep a node's links together, unless there are so many that they have to be split.
-    local = arcs.repartitionByRange(tasks, "src", "dst").mapInArrow(_rename_locally, "node long, component long")
     if tasks == 1:
-        return materialize(local)
+        return materialize(arcs.coalesce(1).mapInArrow(_rename_locally, _NAMES))
+    # Ranges keep a node's links together, unless there are so many that they have to be split.
+    local = arcs.repartitionByRange(tasks, "src", "dst").mapInArrow(_rename_locally, _NAMES)
     names = materialize(local.groupBy("node").agg(F.min("component").alias("component")))
     renamed = links
     for end, other in (("src", "dst"), ("dst", "src")):
