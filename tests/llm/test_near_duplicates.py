@@ -70,6 +70,7 @@ def test_twice_the_template_pages_shuffle_about_twice_the_sets(spark, monkeypatc
         monkeypatch.setattr(near_duplicates, name, counting)
 
     count_sets("_likeliest_pairs", F.lit(2))
+    count_sets("deal_hands", F.lit(1))
     count_sets("plan_tiles", F.size("tiles"))
     own = F.expr("transform(sequence(1, IF(id % 100 = 0, 20, 40)), n -> concat(id, '-', n))")
     for pages in (20_000, 40_000):

@@ -22,7 +22,7 @@ from vouchmark.llm.corpus import annotate, attach, attach_stored, filter_rows, r
 from vouchmark.llm.linked_groups import linked_groups
 from vouchmark.llm.minhash import MinHash, shingle_sets
 from vouchmark.llm.prefix_filter import differs, find_arenas
-from vouchmark.llm.tiles import links_in_tiles, plan_tiles
+from vouchmark.llm.tiles import deal_hands, links_in_tiles, plan_tiles
 from vouchmark.operators.joins import salted_join
 from vouchmark.workspace import materialize, materialize_counted
 
@@ -87,10 +87,19 @@ def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataF
     arenas, count = materialize_counted(arenas)
     if not count:
         return components
-    merged = linked_groups(links_in_tiles(plan_tiles(arenas), sets, minhash))
-    nodes = labelled.select(F.col("node").alias("member"), F.col("component").alias("node")).distinct()
-    final = _with_components(nodes, merged, "member").select(F.col("member").alias("node"), "component")
-    return final.where(F.col("node") != F.col("component"))
+    hands = deal_hands(arenas)
+    merged = linked_groups(links_in_tiles(hands, sets, minhash))
+    nodes = _merge(labelled.select("node", "component").distinct(), merged)
+    tiles, count = materialize_counted(plan_tiles(_merge(hands.where(F.col("hands") > 1), merged)))
+    if count:
+        nodes = _merge(nodes, linked_groups(links_in_tiles(tiles, sets, minhash)))
+    return nodes.where(F.col("node") != F.col("component"))
+
+
+def _merge(nodes: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rename the nodes' components as ``linked_groups`` of those components says."""
+    renamed = attach(nodes, merged.toDF("component", "merged"), "component", spread_by="node")
+    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _spanning(rows: DataFrame, key: str, column: str) -> DataFrame:

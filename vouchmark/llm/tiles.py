@@ -1,7 +1,9 @@
 """Comparing the sets of an arena in *tiles* of bounded size, which return only links that join two groups.
 
-A small arena is one tile. A large one is cut into blocks, and a tile is two of them. Most pairs of blocks need none:
-those that both lie in the arena's heaviest group, its *core*, and those in which no set hosts.
+First every arena is dealt at random into small *hands*, each of which is a tile. That settles a small arena, and in a
+large one joins all but the most stubborn members, at linear cost. What still spans groups is then cut into blocks, and
+a tile is two of them. Most pairs of blocks need none: those that both lie in the arena's heaviest group, its *core*,
+and those in which no set hosts.
 """
 
 import numpy as np
@@ -22,8 +24,16 @@ _FINEST_BLOCK = 1 / 32
 _MEETS = ((0, 1, 2, 3), (0, 2), (0, 1), (0,))
 
 
+def deal_hands(members: DataFrame) -> DataFrame:
+    """Add to the stored result of ``find_arenas`` each arena's number of ``hands``, and a node's own as ``tiles``."""
+    weight = F.greatest(F.col("n_shingles") + _SHINGLES_PER_SET, F.lit(_FINEST_BLOCK * BLOCK_SHINGLES))
+    hands = members.groupBy("arena").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("hands"))
+    hand = F.xxhash64("arena", F.pmod(F.xxhash64("arena", "node"), "hands"))
+    return attach(members, hands, "arena", "inner", "node").withColumn("tiles", F.array(hand))
+
+
 def plan_tiles(members: DataFrame) -> DataFrame:
-    """``node, component`` and the ``tiles`` that get its set, for the stored result of ``find_arenas``."""
+    """``node, component`` and the ``tiles`` in which it meets all the members that it could be linked to."""
     kinds, weight = range(len(_MEETS)), F.col("n_shingles") + _SHINGLES_PER_SET
     groups = members.groupBy("arena", "component").agg(
         F.sum(weight).alias("weight"), F.sum(weight * F.col("hosts").cast("int")).alias("hosting")
@@ -33,7 +43,7 @@ def plan_tiles(members: DataFrame) -> DataFrame:
     weights = outside_hosts, outside - outside_hosts, core["hosting"], core["weight"] - core["hosting"]
     size = F.least(F.greatest(outside, F.lit(_FINEST_BLOCK * BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES))
     blocks = F.when(F.sum("weight") > 2 * size, F.array(*(F.ceil(of_kind / size) for of_kind in weights)))
-    plans = groups.groupBy("arena").agg(core["component"].alias("core"), blocks.alias("blocks"))
+    plans = groups.groupBy("arena").agg(F.when(outside > 0, core["component"]).alias("core"), blocks.alias("blocks"))
 
     kind = 2 * (F.col("component") == F.col("core")).cast("int") + (~F.col("hosts")).cast("int")
     own = F.pmod("node", F.get("blocks", kind)) * len(kinds) + kind
@@ -46,7 +56,7 @@ def plan_tiles(members: DataFrame) -> DataFrame:
     partners = F.array_remove(F.concat(*map(blocks_met, kinds)), own)
     paired = F.transform(partners, lambda other: F.xxhash64("arena", F.least(own, other), F.greatest(own, other)))
     tiles = F.when(F.isnull("blocks"), F.array("arena")).otherwise(paired)
-    planned = attach(members, plans, "arena", "inner", "node")
+    planned = attach(members, plans.dropna(subset="core"), "arena", "inner", "node")
     return planned.select("node", "component", tiles.alias("tiles")).where(F.size("tiles") > 0)
 
 
@@ -57,7 +67,8 @@ def links_in_tiles(planned: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
         links = np.array(_spanning_links(tile, minhash), np.int64).reshape(-1, 2)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
-    copies = attach(sets, planned, "node", "inner", "node").withColumn("tile", F.explode("tiles")).drop("tiles", "node")
+    wanted = attach(sets, planned.select("node", "component", "tiles"), "node", "inner", "node")
+    copies = wanted.withColumn("tile", F.explode("tiles")).drop("tiles", "node")
     return copies.groupBy("tile").applyInArrow(search, "src long, dst long")
 
 
