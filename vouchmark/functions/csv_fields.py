@@ -50,18 +50,16 @@ def present_value(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUES), field)
 
 
-def fits_type(value: Column, type_name: Column) -> Column:
+def fits_type(value: Column, type_name: str) -> Column:
     """Whether a field can be read as the named type. Missing values fit every type."""
-    verdict = F.when(value.isNull() | (type_name == "string"), True)
-    for name, pattern in TYPE_PATTERNS.items():
-        verdict = verdict.when(type_name == name, value.rlike(pattern))
-    return verdict
+    return F.lit(True) if type_name == "string" else value.isNull() | value.rlike(TYPE_PATTERNS[type_name])
 
 
-def fits_wide_type(value: Column, type_name: Column) -> Column:
+def fits_wide_type(value: Column, type_name: str) -> Column:
     """Like ``fits_type``, but a number can have 19 digits, as long as it fits in 64 bits."""
-    is_long = (type_name == "bigint") & value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull()
-    return fits_type(value, type_name) | is_long
+    if type_name != "bigint":
+        return fits_type(value, type_name)
+    return value.isNull() | value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull()
 
 
 def _unquote(field: Column) -> Column:

@@ -6,8 +6,11 @@ are parsed in one scan, which stores each table's rows, typed.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +40,13 @@ class Dialect:
     """
 
     layouts: Mapping[str, Mapping[str, str]]
-    fits: Callable[[Column, Column], Column]
+    fits: Callable[[Column, str], Column]
     spelled_nulls: bool = True
 
-    def per_table(self, describe: Callable[[Mapping[str, str]], list[str]]) -> Column:
-        """What ``describe`` says about the layout of a row's ``table_name``; null for an unknown table."""
-        pairs = ((name, describe(columns)) for name, columns in self.layouts.items())
-        return F.try_element_at(F.create_map(*(F.lit(item) for pair in pairs for item in pair)), "table_name")
+    def column_names(self) -> Column:
+        """Those of a row's ``table_name``; null for an unknown table."""
+        pairs = (F.lit(item) for name, columns in self.layouts.items() for item in (name, list(columns)))
+        return F.try_element_at(F.create_map(*pairs), "table_name")
 
 
 # The clubs' raw exports, in which a number of more than 18 digits is junk.
@@ -142,7 +145,7 @@ class CsvLoad:
 def _judge_headers(headers: DataFrame, dialect: Dialect, by_name: bool) -> DataFrame:
     """Per file: whether its header fits, its ``width``, and the ``places`` of the table's columns in it."""
     named = headers.withColumns({"table_name": _table_name(), "names": split_fields(F.col("header"))})
-    declared, names = dialect.per_table(list), F.coalesce("names", F.array())
+    declared, names = dialect.column_names(), F.coalesce("names", F.array())
     faults = {
         "lacking": F.array_except(declared, names),
         "repeated": F.filter(declared, lambda name: F.size(names) - F.size(F.array_remove(names, name)) > 1),
@@ -161,26 +164,32 @@ def _header_fault(lacking: list[str], repeated: list[str]) -> str:
 
 def _parse(records: DataFrame, dialect: Dialect) -> DataFrame:
     """An accepted record becomes typed values in the ``part`` of its table. Only other records keep their text."""
-    line, types = F.col("line_text"), dialect.per_table(lambda columns: list(columns.values()))
+    line, width = F.col("line_text"), max(map(len, dialect.layouts.values()))
     fields = records.select("*", as_rows([dict(fields=split_fields(line, blank_is_null=not dialect.spelled_nulls))]))
-    read = present_value if dialect.spelled_nulls else F.lit
-    values = F.transform("places", lambda place: read(F.get("fields", place)))
+    values = [F.get("fields", F.get("places", at)) for at in range(width)]
+    if dialect.spelled_nulls:
+        values = list(map(present_value, values))
+    # A value goes only to the slot of its own type, since a cast that fails is very slow.
+    tables_by_slot = defaultdict(list)
+    for table, columns in dialect.layouts.items():
+        for slot in enumerate(columns.values()):
+            tables_by_slot[slot].append(table)
+    slots = {slot: F.when(F.col("table_name").isin(names), values[slot[0]]) for slot, names in tables_by_slot.items()}
     outcome = (
         F.when((line == "") | (F.col("line_no") == 1), None)
         .when(~F.col("header_ok"), "bad_header")
         .when(~is_true(F.array_size("fields") == F.col("width")), "bad_shape")
-        .when(F.array_contains(F.zip_with("values", types, dialect.fits), False), "bad_type")
-        .otherwise(ACCEPTED)
+        .when(reduce(and_, (dialect.fits(text, kind) for (_, kind), text in slots.items())), ACCEPTED)
+        .otherwise("bad_type")
     )
-    judged = fields.select("*", as_rows([dict(values=values)])).select("*", as_rows([dict(outcome=outcome)]))
     accepted = is_true(F.col("outcome") == ACCEPTED)
-    slots = sorted({place for columns in dialect.layouts.values() for place in enumerate(columns.values())})
-    return judged.select(
+    missing = F.size("places") - sum(value.isNotNull().cast("int") for value in values)
+    return fields.select("*", as_rows([dict(outcome=outcome)])).select(
         *("file_name", "line_no", "header_ok", "outcome"),
         F.when(accepted, F.col("table_name")).otherwise(_NOT_ACCEPTED).alias("part"),
         F.when(~accepted, line).alias("line_text"),
-        F.when(accepted, F.size("values") - F.size(F.array_compact("values"))).alias("missing_values"),
-        *(F.when(accepted, F.get("values", at).try_cast(kind)).alias(_slot(at, kind)) for at, kind in slots),
+        F.when(accepted, missing).alias("missing_values"),
+        *(F.when(accepted, text.cast(kind)).alias(_slot(at, kind)) for (at, kind), text in slots.items()),
     )
 
 
