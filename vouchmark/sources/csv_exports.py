@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vouchmark.functions.csv_fields import fits_type, fits_wide_type, present_value, split_fields
 from vouchmark.functions.numbers import is_true, total
 from vouchmark.operators.reshape import as_rows
+from vouchmark.session import unless_set
 from vouchmark.sources.csv_records import CsvRecords
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
@@ -29,6 +30,8 @@ ACCEPTED = "accepted"
 REJECTIONS = ("bad_header", "bad_shape", "bad_type")
 
 _NOT_ACCEPTED = "other"
+# Fused into one method, the parsing would be too long for the JVM to compile.
+_COMPILED_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ class CsvLoad:
         records = CsvRecords(lines, reading.multi_line_fields)
         self._reading, self._dialect = reading, dialect
         self._files = _judge_headers(records.headers, dialect, reading.columns_by_name)
-        self._stored = records.store(lambda rows: materialize_parts(_parse(rows, dialect), "part"), self._files)
+        with unless_set(lines.sparkSession, _COMPILED_CODE):
+            self._stored = records.store(lambda rows: materialize_parts(_parse(rows, dialect), "part"), self._files)
 
     @classmethod
     def from_folder(
