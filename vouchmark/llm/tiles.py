@@ -69,7 +69,8 @@ def links_in_tiles(planned: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
 
     wanted = attach(sets, planned.select("node", "component", "tiles"), "node", "inner", "node")
     copies = wanted.withColumn("tile", F.explode("tiles")).drop("tiles", "node")
-    return copies.groupBy("tile").applyInArrow(search, "src long, dst long")
+    # Ranges give every task about as many sets, where a hash would put several large tiles in one.
+    return copies.repartitionByRange("tile").groupBy("tile").applyInArrow(search, "src long, dst long")
 
 
 def _spanning_links(tile: pa.Table, minhash: MinHash) -> list[tuple[int, int]]:
