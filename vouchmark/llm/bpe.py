@@ -86,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     A special token that is spelled out in a text gets its own id. Of pairs with the same rank the leftmost is merged
     first. Every row, repeated or not, is encoded by itself, and a column that already has the name is replaced.
     """
-    return annotate(docs, lambda texts: [vocabulary.encode(texts)], "ids array<int>", _ENCODING_BYTES)
+    return annotate(docs, lambda texts: [vocabulary.encode(texts)], "ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

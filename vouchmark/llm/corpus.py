@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -41,6 +43,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. An executor keeps several idle workers, and each would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def from_text(function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES, chunk_rows: int = 10_000) -> Column:
     """A struct of the columns that ``function`` computes from chunks of texts. Only the text goes to Python."""
     schema = arrow_schema(ddl)
@@ -49,7 +58,7 @@ def from_text(function: TextFunction, ddl: str, chunk_bytes: int = CHUNK_BYTES,
         for texts in batches:
             for rows in chunks(pc.binary_length(texts), chunk_bytes, chunk_rows):
                 yield pa.record_batch(list(function(texts[rows])), schema=schema).to_struct_array()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     # Without the mark, the optimizer would copy the function into a later filter and run it twice.
     return F.arrow_udf(over_chunks, ddl).asNondeterministic()(whole_text())
@@ -75,7 +84,7 @@ def summarize(docs: DataFrame, function: TextFunction, ddl: str, chunk_bytes: in
         for batch in batches:
             for rows in chunks(pc.binary_length(batch["text"]), chunk_bytes):
                 yield pa.record_batch(list(function(batch["text"][rows])), schema=schema)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return docs.select(whole_text().alias("text")).mapInArrow(over_chunks, ddl)
 

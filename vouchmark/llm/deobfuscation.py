@@ -43,6 +43,8 @@ LEET = {
 }
 # Characters that can be put inside a word to break it up: blanks, punctuation, and some that are invisible.
 SPACERS = " \t*,-./_~\u00ad\u00b7\u200b\u200c\u200d"
+# Lattices take much memory, so less text is restored at a time than other operators work on.
+RESTORED_BYTES = CHUNK_BYTES // 2
 
 # The language model sees four symbols of five bits: 0 outside words, 1 to 26 for a to z, the rest for other letters.
 _ORDER, _BITS = 4, 5
@@ -203,7 +205,7 @@ def fit_restorer(docs: DataFrame, channel: Channel = Channel()) -> Restorer:
 
     There are about a million possible 4-grams, so the model's size doesn't depend on the corpus.
     """
-    partial = summarize(docs, _count_grams, "gram int, count long", 2 * CHUNK_BYTES)
+    partial = summarize(docs, _count_grams, "gram int, count long")
     found = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts, alphabet = np.zeros(_CONTEXTS << _BITS), 2**_BITS
     counts[found["gram"].to_numpy()] = found["count"].to_numpy()
@@ -219,7 +221,7 @@ def fit_restorer(docs: DataFrame, channel: Channel = Channel()) -> Restorer:
 
 def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
     """Add, or replace, the ``restored`` form of each whole text: empty for a null one. Ties keep a text as it is."""
-    return annotate(docs, lambda texts: [joined(restorer.restore(texts))], "restored string")
+    return annotate(docs, lambda texts: [joined(restorer.restore(texts))], "restored string", RESTORED_BYTES)
 
 
 def joined(spans: Pieces) -> pa.Array:

@@ -31,7 +31,7 @@ from vouchmark.llm.arrays import (
     utf8,
 )
 from vouchmark.llm.corpus import annotate, from_text, summarize, whole_text, with_fields
-from vouchmark.llm.deobfuscation import Restorer
+from vouchmark.llm.deobfuscation import RESTORED_BYTES, Restorer
 from vouchmark.llm.minhash import minima, shingle_sets
 from vouchmark.operators.reshape import union_all
 from vouchmark.workspace import materialize
@@ -71,7 +71,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, restorer: Restorer, sample_
         return lists(present, offsets), lists(times, offsets), pa.array(marks.tolist())
 
     columns = "cues array<int>, times array<float>, marks array<long>"
-    rows = annotate(sample, describe, columns).drop("text").toArrow().sort_by("draw").combine_chunks()
+    rows = annotate(sample, describe, columns, RESTORED_BYTES).drop("text").toArrow().sort_by("draw").combine_chunks()
     if not rows.num_rows:
         return ToxicityModel(restorer, cues, np.zeros(0), 0.0)
     toxic = rows["toxic"].to_numpy()
@@ -102,7 +102,7 @@ def _scored(model: ToxicityModel) -> Column:
         scores = -np.expm1(-model.leak - sums(model.strengths[cues] * times, offsets, float))
         return scores, (scores >= 0.5).astype(np.int32)
 
-    return from_text(score, "score double, predicted int")
+    return from_text(score, "score double, predicted int", RESTORED_BYTES)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[DataFrame, dict[bool, float]]:
@@ -132,8 +132,8 @@ def _candidate_cues(sample: DataFrame, restorer: Restorer) -> np.ndarray:
 
     rate = sample.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     partial = union_all(
-        summarize(sample.where(sample.toxic == side), count_texts, "cue long, n long").withColumn("toxic", F.lit(side))
-        for side in (False, True)
+        summarize(texts, count_texts, "cue long, n long", RESTORED_BYTES).withColumn("toxic", F.lit(side))
+        for side, texts in ((False, sample.where(~sample.toxic)), (True, sample.where(sample.toxic)))
     )
     texts, toxic_texts = F.sum("n"), F.sum(F.col("n") * F.col("toxic").cast("int"))
 
