@@ -1,13 +1,14 @@
-"""The physical plans of a job, including those of the tables that it writes on the way."""
+"""The physical plans of a job, including those of the tables that it writes on the way, and the load of its tasks."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
 
@@ -38,3 +39,21 @@ def watching_writers() -> Iterator[None]:
 
     with patch.object(DataFrameWriter, "__init__", record):
         yield
+
+
+@contextmanager
+def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """Gather, for every stage that the block runs, how many shuffled rows each of its tasks read."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = scheduler.statusStore().taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        stages.append([task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()])

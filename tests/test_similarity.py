@@ -1,10 +1,21 @@
 import random
 
+import pytest
+
 from tests.brute_force import one_edit_apart, reachable
 from tests.compare import assert_same_rows
-from tests.rows import frame
+from tests.plans import shuffle_reads
+from tests.rows import configured, frame
+from vouchmark.operators import joins
 from vouchmark.operators.similarity import one_edit_links, one_edit_neighbours
 
+# Nothing but the operator's own salting can split a key under these.
+UNAIDED = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 32,
+}
+
 
 def sample_texts():
     rng = random.Random(5)
@@ -14,7 +25,9 @@ def sample_texts():
     return sorted(short | {("s", text) for text in edits})
 
 
-def test_neighbours_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("crowded_rows", [2, joins.CROWDED_ROWS])
+def test_neighbours_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", crowded_rows)
     texts = sample_texts()
     expected = []
     for scope, text in texts:
@@ -31,3 +44,15 @@ def test_links_are_true_and_connect_every_similar_pair(spark):
     assert all(one_edit_apart(*link) for link in links)
     connected = reachable(links + [link[::-1] for link in links])
     assert all(other in connected[text] for text in texts for other in texts if one_edit_apart(text, other))
+
+
+def test_a_repeated_text_and_a_crowded_half_and_stem_are_all_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 250)
+    base, letters = "abcdefghijklmnopqrst", [chr(0x4E00 + number) for number in range(200)]
+    longer = [base[:at] + letter + base[at:] for at in range(len(base) + 1) for letter in letters]
+    rows = frame(spark, [("desk", text) for text in longer + [base] * len(longer)], "scope string, text string")
+    with configured(spark, UNAIDED), shuffle_reads(spark) as stages:
+        found = {row.text: row.neighbours for row in one_edit_neighbours(rows, "scope", "text").collect()}
+    assert found == {base: len(longer)} | dict.fromkeys(longer, len(letters))
+    shares = [max(tasks) / sum(tasks) for tasks in stages if sum(tasks) >= len(longer)]
+    assert shares and max(shares) < 0.2

@@ -4,6 +4,9 @@ Two texts differ by one replaced character exactly when deleting the same positi
 *stem*, and by one inserted character exactly when the shorter is a stem of the longer. So every text lists its
 stems and only texts that share one ever meet. Stems travel as 128-bit hashes, which keeps the shuffle
 proportional to a text's length and not to its square.
+
+Repeated texts are reduced before anything else. A half or stem that very many different texts have, as numbered
+placeholder names do, is salted in every join.
 """
 
 from __future__ import annotations
@@ -11,17 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.joins import crowded_keys, found_now, lookup_join
 from vouchmark.operators.reduce import shared_keys
 from vouchmark.operators.reshape import as_rows
-from vouchmark.workspace import materialize
+from vouchmark.workspace import materialize, materialize_counted
 
 _WHOLE = 0
 
 
 def one_edit_neighbours(rows: DataFrame, scope: str, text: str) -> DataFrame:
     """Per scope and text that has neighbours: their number, ``neighbours``, and the lowest, ``first_neighbour``."""
-    members = _shared_stems(rows, scope, text)
+    members, crowded = _shared_stems(rows, scope, text)
     # The texts of a slot differ in a single character, so a slot is never larger than the alphabet.
     slot = _slot().orderBy(text).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lowest, second = F.first(text).over(slot), F.nth_value(text, 2).over(slot)
@@ -31,7 +34,7 @@ def one_edit_neighbours(rows: DataFrame, scope: str, text: str) -> DataFrame:
         (F.count("*").over(slot) - 1).alias("neighbours"),
         F.when(F.col(text) == lowest, second).otherwise(lowest).alias("neighbour"),
     )
-    resized = _deletions(members, scope, text).select(
+    resized = _deletions(members, scope, text, crowded).select(
         scope,
         as_rows(
             {text: F.col(one), "neighbours": 1, "neighbour": F.col(other)}
@@ -48,23 +51,26 @@ def one_edit_neighbours(rows: DataFrame, scope: str, text: str) -> DataFrame:
 
 def one_edit_links(rows: DataFrame, scope: str, text: str) -> DataFrame:
     """Links from a text to a ``neighbour``: few, but enough to connect any two texts that are one edit apart."""
-    members = _shared_stems(rows, scope, text)
+    members, crowded = _shared_stems(rows, scope, text)
     replaced = members.where(F.col("position") != _WHOLE).select(
         scope, text, F.min(text).over(_slot()).alias("neighbour")
     )
-    return replaced.where(F.col(text) != F.col("neighbour")).unionByName(_deletions(members, scope, text))
+    return replaced.where(F.col(text) != F.col("neighbour")).unionByName(_deletions(members, scope, text, crowded))
+
 
+def _shared_stems(rows: DataFrame, scope: str, text: str) -> tuple[DataFrame, DataFrame | None]:
+    """The stems that several texts of a scope have, each with those texts and the deleted ``position``.
 
-def _shared_stems(rows: DataFrame, scope: str, text: str) -> DataFrame:
-    """The stems that several texts of a scope have, each with those texts and the deleted ``position``."""
+    The second result lists the crowded stems, if there are any.
+    """
     whole, position = F.col(text), F.col("position")
-    texts = materialize(_sharing_a_half(rows, scope, text).withColumn("text_id", _digest(scope, whole)))
+    texts, count = materialize_counted(_sharing_a_half(rows, scope, text).withColumn("text_id", _digest(scope, whole)))
     shortened = F.when(position == _WHOLE, whole).otherwise(F.overlay(whole, F.lit(""), position, 1))
     stems = texts.withColumn("position", F.explode(F.sequence(F.lit(_WHOLE), F.length(text)))).select(
         "text_id", "position", _digest(scope, shortened).alias("stem")
     )
-    shared = shared_keys(stems, "stem", "text_id")
-    return materialize(stems.join(shared, "stem", "left_semi").join(texts, "text_id").drop("text_id"))
+    shared, crowded = _with_shared_key(stems, "stem", "text_id", count)
+    return materialize(shared.join(texts, "text_id").drop("text_id")), crowded
 
 
 def _sharing_a_half(rows: DataFrame, scope: str, text: str) -> DataFrame:
@@ -79,16 +85,24 @@ def _sharing_a_half(rows: DataFrame, scope: str, text: str) -> DataFrame:
         for shorter in (length, length - 1)
         for side, end in enumerate((F.left, F.right))
     ]
-    keyed = rows.select(scope, text).dropna().withColumn("half", F.explode(F.array(*halves)))
-    shared = shared_keys(keyed, "half", text)
-    return lookup_join(keyed, shared, "half", "left_semi").select(scope, text).distinct()
+    texts, count = materialize_counted(rows.select(scope, text).dropna().distinct())
+    sharing, _ = _with_shared_key(texts.withColumn("half", F.explode(F.array(*halves))), "half", text, count)
+    return sharing.select(scope, text).distinct()
+
+
+def _with_shared_key(keyed: DataFrame, key: str, holder: str, holders: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key has several holders, and the keys that had to be salted to find them."""
+    crowded = crowded_keys(keyed, key, holder, holders)
+    if crowded is not None:
+        crowded = found_now(crowded)
+    return lookup_join(keyed, shared_keys(keyed, key, holder), key, "left_semi", holder, crowded), crowded
 
 
-def _deletions(members: DataFrame, scope: str, text: str) -> DataFrame:
+def _deletions(members: DataFrame, scope: str, text: str, crowded: DataFrame | None) -> DataFrame:
     """Each text with every ``neighbour`` that is one character shorter. A stem is the whole of one text at most."""
     shorter = members.where(F.col("position") == _WHOLE).select("stem", F.col(text).alias("neighbour"))
     longer = members.where(F.col("position") != _WHOLE).select("stem", scope, text).distinct()
-    return longer.join(shorter, "stem").drop("stem")
+    return lookup_join(longer, shorter, "stem", "inner", text, crowded).drop("stem")
 
 
 def _slot() -> WindowSpec:
