@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
 from tests.rows import frame
 from vouchmark import sqlspec
+from vouchmark.llm import lexical_search
 from vouchmark.llm.jobs import benchmark_search
 from vouchmark.llm.lexical_search import search_documents
 
@@ -47,6 +49,16 @@ def test_odd_rows_rank_as_by_scoring_every_pair(spark, block_bytes):
     assert_same_rows(found.collect(), list(by_scoring_every_pair(rows, items, 4)))
 
 
+def test_blocks_share_a_scan_for_the_statistics_until_their_terms_outgrow_a_block(spark):
+    texts = ["ant bee cow", "ant cow bee", "ant cow doe", "bee cow ant", "bee doe ant", "cow ant doe"]
+    texts += ["elk fox gnu", "hen jay koi"]
+    rows = items = list(enumerate(texts))
+    with patch.object(lexical_search, "_statistics", wraps=lexical_search._statistics) as statistics:
+        found = search_documents(documents(spark, rows), frame(spark, items, ITEMS), top=3, block_bytes=24).collect()
+    assert_same_rows(found, list(by_scoring_every_pair(rows, items, 3)))
+    assert statistics.call_count == 2
+
+
 @pytest.mark.parametrize("texts, queries", [([], ["a"]), (["a"], []), (["-"], ["a"]), (["a"], [""])])
 def test_without_terms_on_either_side_nothing_is_found(spark, texts, queries):
     rows, items = list(enumerate(texts)), list(enumerate(queries))

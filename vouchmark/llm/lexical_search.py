@@ -67,9 +67,9 @@ class _ItemMatcher:
     def __init__(self, texts: list[str]) -> None:
         holders: dict[bytes, list[int]] = {}
         for item, text in enumerate(texts):
-            for term in dict.fromkeys(text.encode().translate(_FOLDED).split()):
+            for term in dict.fromkeys(_terms(text)):
                 holders.setdefault(term, []).append(item)
-        self.n_items, self.n_terms = len(texts), len(holders)
+        self.n_items, self.n_terms, self.terms = len(texts), len(holders), list(holders)
         self.holders = np.fromiter(chain.from_iterable(holders.values()), np.int32)
         self.n_holders = np.fromiter(map(len, holders.values()), np.int64)
         self.first_holder = offsets_of(self.n_holders)
@@ -123,23 +123,53 @@ def search_documents(
     Repeated documents each count and each get a rank; a repeated item counts once, and different texts under one
     ``item_id`` are ranked apart. Other columns are ignored, and an empty table on either side gives no rows.
 
-    Items are taken in blocks of about ``block_bytes`` of text, which bounds the broadcast. Each block scans all texts.
+    Items are taken in blocks of about ``block_bytes`` of text, which bounds the broadcast. Each block scans all texts,
+    of any length, whole. Blocks share the scan for the statistics while their distinct terms fit in as many bytes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     distinct = items.select("item_id", whole_text().alias("text")).distinct()
     counted = running(distinct, [], ["item_id", "text"], item=count_before(), at=sum_before(F.octet_length("text") + 1))
     numbered = materialize(counted.withColumn("block", F.floor(F.col("at") / block_bytes)))
-    hits = [constant_rows(docs.sparkSession, [], f"{_HITS}, rank int")]
-    for (block,) in numbered.select("block").distinct().collect():
-        chosen = numbered.where(F.col("block") == block).select("item", "text").toArrow().sort_by("item")
-        matcher = docs.sparkSession.sparkContext.broadcast(_ItemMatcher(chosen["text"].to_pylist()))
-        leaders = _leaders(texts, matcher, _statistics(texts, matcher), bm25, top)
-        ranked = top_per_group(leaders, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], top, "rank")
-        hits.append(materialize(ranked.withColumn("item", F.col("item") + chosen["item"][0].as_py())))
-        matcher.destroy()
+    hits, context = [constant_rows(docs.sparkSession, [], f"{_HITS}, rank int")], docs.sparkSession.sparkContext
+    for blocks, vocabulary in _vocabularies(numbered, block_bytes):
+        counter = context.broadcast(_ItemMatcher([b" ".join(vocabulary).decode()]))
+        corpus, places = _statistics(texts, counter), {term: at for at, term in enumerate(counter.value.terms)}
+        counter.destroy()
+        for block in blocks:
+            first_item, item_texts = _block_items(numbered, block)
+            matcher = context.broadcast(_ItemMatcher(item_texts))
+            weights = corpus.weights[[places[term] for term in matcher.value.terms]]
+            leaders = _leaders(texts, matcher, corpus._replace(weights=weights), bm25, top)
+            ranked = top_per_group(leaders, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], top, "rank")
+            hits.append(materialize(ranked.withColumn("item", F.col("item") + first_item)))
+            matcher.destroy()
     return union_all(hits).join(numbered.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score")
 
 
+def _terms(text: str) -> list[bytes]:
+    return text.encode().translate(_FOLDED).split()
+
+
+def _block_items(numbered: DataFrame, block: int) -> tuple[int, list[str]]:
+    """The number of a block's first item, and the texts of all of them in order."""
+    chosen = numbered.where(F.col("block") == block).select("item", "text").toArrow().sort_by("item")
+    return chosen["item"][0].as_py(), chosen["text"].to_pylist()
+
+
+def _vocabularies(numbered: DataFrame, max_bytes: int) -> Iterator[tuple[list[int], set[bytes]]]:
+    """Runs of blocks with their distinct terms, which take more than ``max_bytes`` only if those of one block do."""
+    blocks, vocabulary = [], set()
+    for (block,) in sorted(numbered.select("block").distinct().collect()):
+        terms = set(_terms(" ".join(_block_items(numbered, block)[1])))
+        if blocks and sum(len(term) + 1 for term in vocabulary | terms) > max_bytes:
+            yield blocks, vocabulary
+            blocks, vocabulary = [], set()
+        blocks.append(block)
+        vocabulary |= terms
+    if blocks:
+        yield blocks, vocabulary
+
+
 def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in chunks(pc.binary_length(batch["text"]), CHUNK_BYTES))
 
