@@ -55,4 +55,4 @@ def test_a_repeated_text_and_a_crowded_half_and_stem_are_all_spread(spark, monke
         found = {row.text: row.neighbours for row in one_edit_neighbours(rows, "scope", "text").collect()}
     assert found == {base: len(longer)} | dict.fromkeys(longer, len(letters))
     shares = [max(tasks) / sum(tasks) for tasks in stages if sum(tasks) >= len(longer)]
-    assert shares and max(shares) < 0.2
+    assert shares and max(shares) < 2 / UNAIDED["spark.sql.shuffle.partitions"]
