@@ -5,6 +5,8 @@ from unittest.mock import patch
 import pytest
 
 from tests.rows import PENDING, member, payment, referral, update, write_table, write_tables
+from tests.shuffles import large_source, wide_shuffles, written_rows
+from vouchmark.operators import joins
 from vouchmark.plans.upkeep.edits import referral_version_audit
 from vouchmark.plans.upkeep.restatement import late_source_restatement
 from vouchmark.sources.store import KeyedTable
@@ -66,3 +68,23 @@ def test_a_delivery_survives_a_stop_and_a_replay_and_touches_only_its_referrals(
     assert {row.referral_id for row in corrections.read().collect()} == {"late", "refunded", "resent"}
     with pytest.raises(SourceError, match="and no other"):
         apply("source")
+
+
+def test_each_step_of_a_restatement_shuffles_whole_referrals_at_most_once(spark, tmp_path):
+    with large_source(spark, tmp_path) as source, written_rows() as written:
+        late_source_restatement(spark, source, delivery={"user_logs": source["user_logs"]})
+        assert max(map(wide_shuffles, written)) == 1
+
+
+def test_referrals_are_marked_alike_when_their_payments_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 1)
+    source = write_tables(
+        tmp_path / "source",
+        user_referrals=[referral(name, transaction_id=name) for name in ("doubled", "resent")] * 2,
+        paid_transactions=[payment("doubled"), payment("resent")],
+    )
+    late = [payment("doubled", timezone_transaction="Asia/Bangkok"), payment("resent")]
+    write_table(tmp_path / "late" / "paid_transactions.parquet", "paid_transactions", late)
+    rows = sorted(late_source_restatement(spark, source, delivery=str(tmp_path / "late")).collect())
+    assert [(row.referral_id, row.restated) for row in rows] == [("doubled", True)] * 2 + [("resent", False)]
+    assert rows[0] == rows[1]

@@ -54,9 +54,16 @@ _NUMBERED_BY = [
 ]
 
 
-def audit(referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS) -> DataFrame:
-    """Enrich and judge distinct, normalized referrals. The result has every report column but the row id."""
-    return add_verdict(enrich(referrals, tables, options), options)
+def audit(
+    referrals: DataFrame, tables: Tables, options: AuditOptions = DEFAULTS, sent: DataFrame | None = None
+) -> DataFrame:
+    """``enrich`` and judge distinct, normalized referrals. The result has every report column but the row id."""
+    return add_verdict(enrich(referrals, tables, options, sent), options)
+
+
+def audit_all(tables: Tables) -> DataFrame:
+    """``audit`` every referral of the tables."""
+    return audit(tables.referrals(), tables, sent=tables.parsed("user_referrals"))
 
 
 def judged_rows(tables: Tables, with_reward_log: bool = False, with_channel: bool = False) -> DataFrame:
@@ -149,8 +156,7 @@ def referral_report_from_csv(
 
 def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish each report column's name, type, meaning and a real example, as CSV in ``data_dictionary``."""
-    tables = Tables(spark, source)
-    judged = audit(tables.deduplicated("user_referrals"), tables)
+    judged = audit_all(Tables(spark, source))
     # Any report with rows holds the first id, so the rows needn't be numbered to show an example of it.
     rows = judged.withColumn(ROW_ID, F.lit(DEFAULTS.first_id).cast("bigint"))
     return publish_dictionary(rows, output_folder(spark, output_dir))

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.reduce import row_hash
-from vouchmark.plans.audit.report import audit, content_columns
+from vouchmark.operators.sieve import Sieve, without_keys
+from vouchmark.plans.audit.enrichment import fans_out_widely
+from vouchmark.plans.audit.report import audit, audit_all, content_columns
 from vouchmark.sources.files import Location
 from vouchmark.sources.schemas import SOURCE_TABLES
 from vouchmark.sources.store import AppendTable, KeyedTable
-from vouchmark.sources.tables import BatchTables, Source, SourceError, Tables
+from vouchmark.sources.tables import HANDLE, BatchTables, Source, SourceError, Tables
 from vouchmark.workspace import materialize, output_folder, scratch_scope
 
 LATE_TABLES = [name for name, spec in SOURCE_TABLES.items() if spec.joined_from]
 
+_DIGEST = ("digest_high", "digest_low")
+
 
 def late_source_restatement(
     spark: SparkSession, source: Source, output_dir: str | None = None, delivery: Source = ""
@@ -49,8 +53,7 @@ class RestatedReport:
     def store_first(self) -> None:
         """Audit all referrals, unless that was done before."""
         if not self._first.labels():
-            rows = audit(self._tables.deduplicated("user_referrals"), self._tables)
-            self._first.add("load", rows.select(*content_columns()))
+            self._first.add("load", audit_all(self._tables).select(*content_columns()))
 
     @scratch_scope()
     def apply(self, name: str, rows: DataFrame) -> None:
@@ -63,35 +66,59 @@ class RestatedReport:
         self._late[name].add(label, rows)
         concerned = materialize(self._concerned(name, rows))
         tables = BatchTables(self._tables.spark, {table: self._so_far(table) for table in SOURCE_TABLES}, concerned)
-        fresh = materialize(audit(concerned, tables).select(*content_columns()))
-        first = self._first.read().join(concerned.select("referral_id"), "referral_id", "left_semi")
-        self._corrections.add(label, _mark_restated(fresh, first))
+        referrals = concerned.withColumn(HANDLE, tables.handle()).dropDuplicates([HANDLE])
+        fresh = audit(referrals, tables, sent=concerned).select(HANDLE, *content_columns())
+        first = Sieve(concerned.select("referral_id")).passing(self._first.read()).withColumn(HANDLE, tables.handle())
+        self._corrections.add(label, _mark_restated(fresh, first, fans_out_widely(tables)))
 
     def read(self) -> DataFrame:
         """The report as it stands now."""
         first = self._first.read().withColumn("restated", F.lit(False))
         if not self._corrections.labels():
             return first
-        corrected = self._corrections.read()
-        return first.join(corrected.select("referral_id").distinct(), "referral_id", "left_anti").unionByName(corrected)
+        # A referral that isn't restated has just the rows that the first report holds.
+        corrected = self._corrections.read().where("restated")
+        return without_keys(first, corrected.select("referral_id").distinct()).unionByName(corrected)
 
     def _concerned(self, name: str, rows: DataFrame) -> DataFrame:
-        spec, referrals = SOURCE_TABLES[name], self._tables.normalized("user_referrals")
-        keys = materialize(rows.select(F.col(spec.join_key).alias(spec.joined_from)).distinct())
-        citing = self._tables.join_to_referrals(referrals, keys, spec.joined_from, "left_semi")
-        return citing.dropDuplicates(["referral_id"])
+        """The referrals that point at some of the rows, repeats included."""
+        spec = SOURCE_TABLES[name]
+        keys = materialize(rows.select(F.col(spec.join_key).alias(spec.joined_from)).dropna().distinct())
+        referrals = Sieve(keys).passing(self._tables.normalized("user_referrals"))
+        return self._tables.join_to_referrals(referrals, keys, spec.joined_from, "left_semi")
 
     def _so_far(self, name: str) -> DataFrame:
         rows, late = self._tables.raw(name), self._late.get(name)
         return rows.unionByName(late.read()) if late and late.labels() else rows
 
 
-def _mark_restated(fresh: DataFrame, first: DataFrame) -> DataFrame:
-    """A referral is restated if some row occurs more often on one side than on the other."""
-    signed = fresh.withColumn("sign", F.lit(1)).unionByName(first.withColumn("sign", F.lit(-1)))
-    balances = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("balance"))
-    verdicts = balances.groupBy("referral_id").agg(F.bool_or(F.col("balance") != 0).alias("restated"))
-    return lookup_join(fresh, verdicts, "referral_id")
+def _mark_restated(fresh: DataFrame, first: DataFrame, spread: bool) -> DataFrame:
+    """A referral is restated if the digests of its rows add up differently on the two sides.
+
+    The audit leaves a referral's rows in one task, where they are added up, unless it had to ``spread`` them.
+    """
+    fresh, sums = _with_digest(fresh), [F.sum(name) for name in _DIGEST]
+    if spread:
+        fresh = materialize(fresh)
+        sides = [rows.groupBy(HANDLE).agg(F.array(*sums)) for rows in (fresh, _with_digest(first))]
+        totals = sides[0].toDF(HANDLE, "now").join(sides[1].toDF(HANDLE, "before"), HANDLE, "left")
+        compared = lookup_join(fresh, totals, HANDLE)
+    else:
+        now = F.array(*(total.over(Window.partitionBy(HANDLE)) for total in sums))
+        before = _with_digest(first).groupBy(HANDLE).agg(F.array(*sums).alias("before"))
+        compared = fresh.withColumn("now", now).join(before, HANDLE, "left")
+    return compared.select(*content_columns(), (~F.col("now").eqNullSafe(F.col("before"))).alias("restated"))
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add 120 bits of the SHA-256 of each row's content, as two numbers whose sums don't overflow."""
+    digest = F.sha2(F.concat(*(_delimited(F.col(name).cast("string")) for name in content_columns())), 256)
+    parts = (F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(20)") for start in (1, 16))
+    return rows.withColumn("digest", digest).withColumns(dict(zip(_DIGEST, parts))).drop("digest")
+
+
+def _delimited(text: Column) -> Column:
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
 def _delivered_tables(spark: SparkSession, delivery: Source) -> list[str]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchmark.sources.files import Location
+from vouchmark.workspace import compact_writer
 
 # A stream only ever repeats its last batch. This many labels also cover some years of daily loads.
 REMEMBERED_LABELS = 2_000
@@ -124,7 +125,7 @@ class AppendTable:
 
     def _write(self, manifest: _Manifest, label: str, rows: DataFrame) -> str:
         name = f"{manifest.number + 1:09d}-{label}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(_BATCH, F.lit(manifest.number + 1)).write.parquet(f"{self._folder}/{name}")
+        compact_writer(rows.withColumn(_BATCH, F.lit(manifest.number + 1))).parquet(f"{self._folder}/{name}")
         self._written.add(name)
         return name
 

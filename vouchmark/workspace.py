@@ -18,7 +18,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.sources.files import Location
@@ -64,6 +64,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet, with the session's codec or else Zstandard, which unlike Snappy also shrinks random ids."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     return _write_scratch(rows)[0]
@@ -81,7 +87,7 @@ def materialize_parts(rows: DataFrame, by: str) -> Callable[..., DataFrame]:
     """
     spark, schema = rows.sparkSession, rows.drop(by).schema
     folder, location = scratch_folder(spark)
-    rows.write.partitionBy(by).parquet(folder)
+    compact_writer(rows).partitionBy(by).parquet(folder)
     written = set(location.children())
 
     def scan(*values: str) -> DataFrame:
@@ -139,5 +145,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Location]:
     folder, table = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    compact_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), table
