@@ -7,13 +7,14 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import plan_of, written_plans
 from tests.rows import FAILED, NO_DAYS, PENDING, TOWEL, configured, log_entry, member, payment, referral, write_tables
+from tests.shuffles import large_source, wide_shuffles
 from vouchmark import sqlspec
 from vouchmark.plans.audit import steps
 from vouchmark.plans.audit.options import AuditOptions
 from vouchmark.plans.audit.report import REPORT_COLUMNS, audit, build_report, data_dictionary, referral_report
 from vouchmark.plans.audit.snapshots import member_snapshot
 from vouchmark.sources.schemas import SOURCE_TABLES
-from vouchmark.sources.tables import InputOptions, SourceError, Tables
+from vouchmark.sources.tables import InputOptions, SourceError, Tables, open_tables
 
 NO_REWARD, NO_PAYMENT = {"referral_reward_id": None}, {"transaction_id": None}
 
@@ -223,3 +224,9 @@ def test_the_dictionary_describes_the_report_with_real_examples(spark, mixed_dir
     }
     for entry in entries:
         assert readers[entry.data_type](entry.example) in {row[entry.position - 1] for row in report}
+
+
+@pytest.mark.parametrize("unkeyed", [False, True])
+def test_the_report_shuffles_whole_referrals_once(spark, tmp_path, unkeyed):
+    with large_source(spark, tmp_path) as source:
+        assert wide_shuffles(build_report(open_tables(spark, source, InputOptions(whole_row_copies=unkeyed)))) == 1

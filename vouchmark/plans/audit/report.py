@@ -15,7 +15,7 @@ from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.quality.faults import require_readable
 from vouchmark.sources.csv_exports import CsvLoad
 from vouchmark.sources.sinks import publish_csv, publish_parquet
-from vouchmark.sources.tables import FILE_ORDER, USUAL_INPUT, InputOptions, Source, Tables, open_tables
+from vouchmark.sources.tables import FILE_ORDER, HANDLE, USUAL_INPUT, InputOptions, Source, Tables, open_tables
 from vouchmark.workspace import output_folder, scratch_scope
 
 ROW_ID = "referral_details_id"
@@ -48,10 +48,7 @@ REPORT_COLUMNS = {
 _ON_INSTANT_BASIS = {"transaction_at": "When the cited payment was taken, on the clock of the club that took it."}
 
 _ROW_ORDER = [FILE_ORDER, "referral_id", "status_order", "reward_order", "payment_order"]
-_NUMBERED_BY = [
-    *(FILE_ORDER, "referral_id", "referral_source"),
-    *("user_referral_status_id", "referral_reward_id", "transaction_id"),
-]
+_MULTIPLYING = ["user_referral_status_id", "referral_reward_id", "transaction_id"]
 
 
 def audit(
@@ -95,23 +92,24 @@ def content_columns() -> list[str]:
     return [name for name in REPORT_COLUMNS if name != ROW_ID]
 
 
-def build_report(tables: Tables, options: AuditOptions = DEFAULTS, only: Column | None = None) -> DataFrame:
+def build_report(
+    tables: Tables, options: AuditOptions = DEFAULTS, only: Column | None = None
+) -> DataFrame:
     """The report, or its rows for ``only`` the referrals that meet a condition, with their ids in the whole.
 
     The joins that can multiply rows decide the ids. They run on a referral's keys alone, and just those narrow rows
-    are sorted and stored. Each column carries its description as a comment, which Parquet and catalogs keep.
+    are sorted and stored. The wide rows are shuffled once. Each column carries its description as a comment, which
+    Parquet and catalogs keep.
     """
-    referrals, key = tables.deduplicated("user_referrals"), tables.referral_key
-    lead = F.when(F.col("referral_source") == enrichment.LEAD_SOURCE, F.col("referee_id"))
-    narrow = referrals.select(*_NUMBERED_BY, lead.alias("referee_id"))
-    for join in (add_channel, enrichment.join_status, enrichment.join_reward, enrichment.join_payment):
-        narrow = join(narrow, tables)
-    known = [name for name in referrals.columns if name not in _ROW_ORDER]
-    numbered = sequential_id(narrow.drop(*known), ROW_ID, _ROW_ORDER, start=options.first_id)
-
-    chosen = referrals if only is None else referrals.where(only)
-    wide = enrichment.join_referrer(join_reward_log(chosen, tables), tables)
-    rows = lookup_join(numbered.drop(*(name for name in _ROW_ORDER if name != key)), wide, key, "inner")
+    chosen, sent = tables.referrals(), tables.parsed("user_referrals")
+    if only is not None:
+        chosen, sent = tables.referrals(only), tables.normalized("user_referrals").where(only)
+    wide = enrichment.look_up_background(chosen, sent, tables)
+    numbered = _numbered_claims(tables, options.first_id, only)
+    if enrichment.fans_out_widely(tables):
+        rows = lookup_join(numbered, wide, HANDLE, "inner")
+    else:
+        rows = wide.join(numbered, HANDLE)
     shown = enrichment.show_grant_time(enrichment.show_local_times(rows, options), options)
     return _with_descriptions(add_verdict(shown, options), options)
 
@@ -188,6 +186,17 @@ def publish_dictionary(report: DataFrame, folder: str, options: AuditOptions = D
     return publish_csv(entries, f"{folder}/data_dictionary")
 
 
+def _numbered_claims(tables: Tables, first_id: int, only: Column | None) -> DataFrame:
+    """The id, ``referral_handle``, status, reward and payment of each wanted report row."""
+    wanted = (F.lit(True) if only is None else only).alias("wanted")
+    narrow = tables.deduplicated("user_referrals").select(FILE_ORDER, "referral_id", *_MULTIPLYING, wanted)
+    narrow = enrichment.join_reward(enrichment.join_status(narrow, tables), tables)
+    narrow = enrichment.join_payment(narrow, tables)
+    numbered = sequential_id(narrow.drop(*_MULTIPLYING), ROW_ID, _ROW_ORDER, start=first_id)
+    kept = numbered.where(F.col("wanted") & F.isnotnull(tables.referral_key))
+    return kept.withColumn(HANDLE, tables.handle()).drop(*_ROW_ORDER, "wanted")
+
+
 def _with_descriptions(rows: DataFrame, options: AuditOptions) -> DataFrame:
     texts = REPORT_COLUMNS | (_ON_INSTANT_BASIS if options.time_basis == "instant" else {})
     return rows.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in texts.items()))
