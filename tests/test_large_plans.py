@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import configured
+from tests.rows import configured, frame, member, write_tables
 from vouchmark import sqlspec
 from vouchmark.catalog import batch_jobs
 from vouchmark.operators import joins
@@ -46,3 +46,9 @@ def test_a_verdict_reads_neither_names_nor_the_tables_it_does_not_need(spark, mi
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert "transaction_type" in plan
     assert not [column for column in ("referee_name", "phone_number", "lead_id", "is_reward_granted") if column in plan]
+
+
+def test_a_batch_too_large_to_broadcast_still_cuts_the_tables_down(spark, tmp_path, as_if_large):
+    folder = write_tables(tmp_path, user_logs=[member(f"m{number // 2}") for number in range(200)])
+    batch = frame(spark, [("m7",), ("stranger",), (None,)], "referrer_id string")
+    assert [row.user_id for row in BatchTables(spark, folder, batch).parsed("user_logs").collect()] == ["m7", "m7"]
