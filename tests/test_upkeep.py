@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.plans import written_plans
-from tests.rows import frame, payment, referral, update, write_tables
+from tests.rows import frame, member, payment, referral, update, write_tables
 from vouchmark import sqlspec
+from vouchmark.plans.audit import enrichment
 from vouchmark.plans.upkeep.backfill import publish_months, report_monthly_backfill
 from vouchmark.plans.upkeep.refresh import report_incremental_refresh
 from vouchmark.plans.upkeep.versions import referral_upsert
@@ -189,3 +191,21 @@ def test_the_backfill_job_resumes_redoes_and_joins_nothing_when_nothing_is_due(s
     assert plans == []
     grown = write_tables(tmp_path / "grown", user_referrals=[*rows, referral("earliest", row_no=0)])
     assert first_ids(grown, months=["2024-06"], redo=True) == {"2024-05": 101, "2024-06": 103, "unknown": 103}
+
+
+def test_a_single_month_joins_only_its_members_and_the_payments_that_bear_on_its_ids(spark, tmp_path):
+    june = referral("june", referral_at="2024-06-10T03:00:00Z", referrer_id="bo", transaction_id="own")
+    source = write_tables(
+        tmp_path,
+        user_referrals=[referral("a", row_no=-2, transaction_id="twice"), referral("b", row_no=-1), june],
+        user_logs=[member(), member("bo")],
+        paid_transactions=[payment(), payment("own"), payment("twice"), payment("twice", transaction_status="VOID")],
+    )
+    with (
+        patch.object(enrichment, "payment_versions", wraps=enrichment.payment_versions) as payments,
+        patch.object(enrichment, "latest_members", wraps=enrichment.latest_members) as members,
+    ):
+        [month] = report_monthly_backfill(spark, source, months=["2024-06"]).collect()
+    assert (month.report_rows, month.min_details_id) == (1, 104)
+    assert {row.transaction_id for row in payments.call_args.args[0].collect()} == {"own", "twice"}
+    assert [row.user_id for row in members.call_args.args[0].collect()] == ["bo"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vouchmark.operators.joins import lookup_join
 from vouchmark.operators.ordered import sequential_id
 from vouchmark.operators.profiling import describe
+from vouchmark.operators.sieve import Sieve
 from vouchmark.plans.audit import enrichment
 from vouchmark.plans.audit.enrichment import add_channel, add_verdict_inputs, enrich, join_reward_log
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
@@ -101,10 +102,11 @@ def build_report(
     are sorted and stored. The wide rows are shuffled once. Each column carries its description as a comment, which
     Parquet and catalogs keep.
     """
-    chosen, sent = tables.referrals(), tables.parsed("user_referrals")
+    chosen, sent, near = tables.referrals(), tables.parsed("user_referrals"), tables
     if only is not None:
         chosen, sent = tables.referrals(only), tables.normalized("user_referrals").where(only)
-    wide = enrichment.look_up_background(chosen, sent, tables)
+        near = tables.seen_from(sent)
+    wide = enrichment.look_up_background(chosen, sent, near)
     numbered = _numbered_claims(tables, options.first_id, only)
     if enrichment.fans_out_widely(tables):
         rows = lookup_join(numbered, wide, HANDLE, "inner")
@@ -191,7 +193,15 @@ def _numbered_claims(tables: Tables, first_id: int, only: Column | None) -> Data
     wanted = (F.lit(True) if only is None else only).alias("wanted")
     narrow = tables.deduplicated("user_referrals").select(FILE_ORDER, "referral_id", *_MULTIPLYING, wanted)
     narrow = enrichment.join_reward(enrichment.join_status(narrow, tables), tables)
-    narrow = enrichment.join_payment(narrow, tables)
+    if only is None:
+        narrow = enrichment.join_payment(narrow, tables)
+    else:
+        # Other referrals only take up ids, so their payment matters just if it has several rows.
+        repeated = tables.raw("paid_transactions").groupBy("transaction_id").count().where(F.col("count") > 1)
+        cited = tables.normalized("user_referrals").where(only).select("transaction_id")
+        sieve = Sieve(cited.union(repeated.drop("count")).dropna())
+        paid = enrichment.join_payment(sieve.passing(narrow), tables, sieve)
+        narrow = paid.unionByName(sieve.failing(narrow), allowMissingColumns=True)
     numbered = sequential_id(narrow.drop(*_MULTIPLYING), ROW_ID, _ROW_ORDER, start=first_id)
     kept = numbered.where(F.col("wanted") & F.isnotnull(tables.referral_key))
     return kept.withColumn(HANDLE, tables.handle()).drop(*_ROW_ORDER, "wanted")

@@ -15,7 +15,7 @@ from vouchmark.plans.audit.verdicts import VALID
 from vouchmark.sources.files import Location
 from vouchmark.sources.sinks import publish_parquet
 from vouchmark.sources.tables import Source, Tables
-from vouchmark.workspace import output_folder, scratch_scope
+from vouchmark.workspace import compact_writer, output_folder, scratch_scope
 
 MONTH = "referral_month"
 UNKNOWN_MONTH = "unknown"
@@ -43,7 +43,7 @@ def publish_months(
     if not redo:
         rows = rows.where(~F.col(MONTH).isin(complete))
     seen = Observation()
-    writer = rows.observe(seen, F.collect_set(MONTH).alias("months")).write.partitionBy(MONTH)
+    writer = compact_writer(rows.observe(seen, F.collect_set(MONTH).alias("months"))).partitionBy(MONTH)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
     # A redone month that has lost all its rows wasn't swapped by that write, and must not keep the old ones.
     emptied = [month for month in complete if redo and month not in seen.get["months"]]
