@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.plans import written_plans
 from tests.rows import frame, member, payment, referral, update, write_tables
+from tests.shuffles import large_source, wide_shuffles, written_rows
 from vouchmark import sqlspec
 from vouchmark.plans.audit import enrichment
 from vouchmark.plans.upkeep.backfill import publish_months, report_monthly_backfill
@@ -209,3 +210,18 @@ def test_a_single_month_joins_only_its_members_and_the_payments_that_bear_on_its
     assert (month.report_rows, month.min_details_id) == (1, 104)
     assert {row.transaction_id for row in payments.call_args.args[0].collect()} == {"own", "twice"}
     assert [row.user_id for row in members.call_args.args[0].collect()] == ["bo"]
+
+
+def test_the_first_stored_report_shuffles_whole_referrals_once(spark, tmp_path):
+    with large_source(spark, tmp_path) as source, written_rows() as written:
+        report_incremental_refresh(spark, source)
+        assert sum(map(wide_shuffles, written)) == 1
+
+
+def test_changes_too_large_to_broadcast_replace_exactly_their_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("vouchmark.operators.sieve.WORDS", 1)
+    table, keys = KeyedTable(spark, str(tmp_path), ["key"]), [None, *range(200)]
+    table.add("first", frame(spark, [(key, "old") for key in keys], "key bigint, value string"))
+    table.add("second", frame(spark, [(key, "new") for key in keys[:20]], "key bigint, value string"))
+    assert_same_rows(table.read().collect(), [(key, "new" if key in keys[:20] else "old") for key in keys])

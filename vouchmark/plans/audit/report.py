@@ -94,26 +94,26 @@ def content_columns() -> list[str]:
 
 
 def build_report(
-    tables: Tables, options: AuditOptions = DEFAULTS, only: Column | None = None
+    tables: Tables, options: AuditOptions = DEFAULTS, only: Column | None = None, **further: Column
 ) -> DataFrame:
     """The report, or its rows for ``only`` the referrals that meet a condition, with their ids in the whole.
 
     The joins that can multiply rows decide the ids. They run on a referral's keys alone, and just those narrow rows
     are sorted and stored. The wide rows are shuffled once. Each column carries its description as a comment, which
-    Parquet and catalogs keep.
+    Parquet and catalogs keep. ``further`` columns are computed from the normalized referrals.
     """
     chosen, sent, near = tables.referrals(), tables.parsed("user_referrals"), tables
     if only is not None:
         chosen, sent = tables.referrals(only), tables.normalized("user_referrals").where(only)
         near = tables.seen_from(sent)
-    wide = enrichment.look_up_background(chosen, sent, near)
+    wide = enrichment.look_up_background(chosen.withColumns(further), sent, near)
     numbered = _numbered_claims(tables, options.first_id, only)
     if enrichment.fans_out_widely(tables):
         rows = lookup_join(numbered, wide, HANDLE, "inner")
     else:
         rows = wide.join(numbered, HANDLE)
     shown = enrichment.show_grant_time(enrichment.show_local_times(rows, options), options)
-    return _with_descriptions(add_verdict(shown, options), options)
+    return _with_descriptions(add_verdict(shown, options), options, *further)
 
 
 @scratch_scope()
@@ -207,6 +207,6 @@ def _numbered_claims(tables: Tables, first_id: int, only: Column | None) -> Data
     return kept.withColumn(HANDLE, tables.handle()).drop(*_ROW_ORDER, "wanted")
 
 
-def _with_descriptions(rows: DataFrame, options: AuditOptions) -> DataFrame:
+def _with_descriptions(rows: DataFrame, options: AuditOptions, *further: str) -> DataFrame:
     texts = REPORT_COLUMNS | (_ON_INSTANT_BASIS if options.time_basis == "instant" else {})
-    return rows.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in texts.items()))
+    return rows.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in texts.items()), *further)

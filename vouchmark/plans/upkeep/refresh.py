@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchmark.operators.joins import lookup_join
+from vouchmark.operators.sieve import Sieve
 from vouchmark.plans.audit.enrichment import add_verdict_inputs
 from vouchmark.plans.audit.options import DEFAULTS, AuditOptions
-from vouchmark.plans.audit.report import REPORT_COLUMNS, ROW_ID, audit, content_columns, with_row_ids
+from vouchmark.plans.audit.report import REPORT_COLUMNS, ROW_ID, audit, build_report, content_columns, with_row_ids
 from vouchmark.plans.audit.verdicts import VALID, add_verdict
 from vouchmark.plans.upkeep.versions import (
     VERSION,
@@ -23,7 +24,7 @@ from vouchmark.plans.upkeep.versions import (
 from vouchmark.sources.files import Location
 from vouchmark.sources.store import KeyedTable
 from vouchmark.sources.tables import BatchTables, Source, Tables, title_rows
-from vouchmark.workspace import broadcast_if_few, materialize, materialize_counted, output_folder, scratch_scope
+from vouchmark.workspace import materialize, materialize_counted, output_folder, scratch_scope
 
 
 @scratch_scope()
@@ -42,13 +43,12 @@ def report_incremental_refresh(
     record = Location(spark, f"{folder}/report_exports.txt")
     applied = record.read_text().split() if stored.labels() else []
     if not stored.labels():
-        loaded = loaded_versions(tables).dropDuplicates(["referral_id"])
-        stored.add("load", _report_rows(loaded, tables, options))
+        version = F.struct("updated_at", F.lit(None).cast("bigint").alias("update_no"))
+        stored.add("load", build_report(tables, options, version=version))
 
     if pending := pending_exports(tables, applied):
         updates = versions_of_days(tables, pending)
-        updated = broadcast_if_few(updates.select("referral_id").distinct())
-        held = stored.read(only=lambda rows: rows.join(updated, "referral_id", "left_semi"))
+        held = stored.read(only=Sieve(updates.select("referral_id")).passing)
         changed, changes = materialize_counted(superseding(updates, held.select("referral_id", "version.*")))
         if changes:
             next_id = stored.read_newest().agg(F.max(ROW_ID) + 1).first()[0] or options.first_id

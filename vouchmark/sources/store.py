@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchmark.operators.sieve import without_keys
 from vouchmark.sources.files import Location
 from vouchmark.workspace import compact_writer
 
 # A stream only ever repeats its last batch. This many labels also cover some years of daily loads.
 REMEMBERED_LABELS = 2_000
+# Spark broadcasts the keys of later batches up to about this size. Beyond it, it would shuffle the oldest batch whole.
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 _COMPACTED = "compacted"
 _BATCH = "_batch"
@@ -189,4 +192,8 @@ class KeyedTable(AppendTable):
             changes = changes.unionByName(base.join(changed_keys, same_key, "left_semi"))
         best = changes.groupBy(key.alias("_key")).agg(F.max(rank).alias("_rank"))
         winners = changes.join(best, same_key & (rank == F.col("_rank")), "left_semi")
-        return base.join(changed_keys, same_key, "left_anti").unionByName(winners).drop(_BATCH)
+        if sum(self._at(name).size() for name in names[1:]) <= MAX_BROADCAST_BYTES:
+            untouched = base.join(changed_keys, same_key, "left_anti")
+        else:
+            untouched = without_keys(base.withColumn("_key", key), changed_keys).drop("_key")
+        return untouched.unionByName(winners).drop(_BATCH)

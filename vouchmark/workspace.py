@@ -97,12 +97,6 @@ def materialize_parts(rows: DataFrame, by: str) -> Callable[..., DataFrame]:
     return scan
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store some narrow rows, and mark them for broadcast if their count allows. Else a join will shuffle them."""
-    stored, count = materialize_counted(keys)
-    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
-
-
 class LoopState:
     """The state of an iterative job. Each save writes a new table and removes the one that it replaces."""
 
