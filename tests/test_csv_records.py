@@ -90,3 +90,18 @@ def test_a_stray_quote_that_swallows_many_splits_names_its_file(spark, tmp_path,
     files = {"good.csv": 'a,"b\nc"\n' * 200, "stray.csv": '1,"open\n' + "2,b\n" * 300 + '3,"c"\n'}
     with pytest.raises(SourceError, match=r"stray\.csv has a quote that stays open"):
         read_records(spark, tmp_path, files, 200)
+
+
+def test_only_the_lines_at_the_ends_of_splits_are_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, join_lines = [], csv_records._join_lines
+
+    def counting(lines, tasks):
+        shuffled.append(lines.count())
+        return join_lines(lines, tasks)
+
+    monkeypatch.setattr(csv_records, "_join_lines", counting)
+    text = "id,text,mark\n" + "".join(f'{number},"first\n\né\nlast",end\n' for number in range(1_000))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = read_records(spark, tmp_path, {"a.csv": text}, len(text) // 4)
+    assert sorted(row[:3] for row in found) == list(records_by_csv_module("a.csv", text))
+    assert sum(shuffled) <= 20

@@ -8,19 +8,24 @@ then ``turns`` it some number of times. Runs of runs do the same. So:
 2. a window over these few rows gives each split its first line number and the state in which it begins;
 3. a split that begins inside a field hands the rest of that record to the task in which the record began.
 
-Every task then holds whole records. Only splits that have a field of several lines are shuffled, once. A quote opens
-a field only at the field's start; elsewhere it is plain text, so counting quotes wouldn't do.
+Every task then holds whole records. It joins the lines of those inside a split as it reads them, so only the lines at
+a split's two ends are shuffled, once. A quote opens a field only at the field's start; elsewhere it is plain text, so
+counting quotes wouldn't do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vouchmark.functions.csv_fields import ends_inside_quotes
+from vouchmark.functions.numbers import is_true
 from vouchmark.operators.joins import salted_join
 from vouchmark.operators.reshape import as_rows
 from vouchmark.session import unless_set
@@ -67,12 +72,20 @@ class CsvRecords:
         lines = self._attach(self._lines, self._splits.drop("first_line"), _SPLIT)
         lines = lines.withColumn("line_no", F.col("place") + F.col("line_shift"))
         if self._joining_tasks:
-            joined = _join_lines(lines.where("multi_line"), self._joining_tasks)
+            joined = self._joined(lines.where("multi_line"))
             lines = joined.unionByName(lines.where(~F.col("multi_line")).select(*joined.columns))
         records = lines.select("file_name", "line_no", _without_line_end("line_text").alias("line_text"))
         with unless_set(self._spark, self._splitting):
             return write(records if files is None else self._attach(records, files, ["file_name"]))
 
+    def _joined(self, lines: DataFrame) -> DataFrame:
+        if self._split_count > MAX_BROADCAST_SPLITS:
+            # Attaching so many splits may have shuffled the lines out of their order.
+            return _join_lines(lines, self._joining_tasks)
+        place = F.col("place")
+        inner = is_true(place <= F.col("last_ending")) & ~is_true(place <= F.col("handed_until"))
+        return _join_as_read(lines.where(inner)).unionByName(_join_lines(lines.where(~inner), self._joining_tasks))
+
     def _plan_joining(self) -> None:
         unclosed, overlong, tasks, long_headers = self._splits.agg(
             F.min(F.when(F.col("unclosed"), F.col("file_name"))),
@@ -110,7 +123,7 @@ def _describe_splits(lines: DataFrame, multi_line_fields: bool) -> DataFrame:
     begins_record = ~F.col("starts_inside") | (F.col("first_closing") < last_place)
     open_since = F.max(F.when(begins_record, F.col("split_end"))).over(_earlier(in_file))
     return splits.select(
-        *(*_SPLIT, "first_line", line_shift, task.alias("task")),
+        *(*_SPLIT, "first_line", "last_ending", line_shift, task.alias("task")),
         (F.col("starts_inside") | F.col("opens_field")).alias("multi_line"),
         F.when(F.col("starts_inside"), F.coalesce("first_closing", last_place)).alias("handed_until"),
         F.last(F.when(begins_record, task), ignorenulls=True).over(_earlier(in_file)).alias("handed_to"),
@@ -131,11 +144,15 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
 
 
 def _quoting_of_splits(lines: DataFrame) -> DataFrame:
-    """Only the turns from the last fixing line on count. Tasks reduce their lines to blocks before the shuffle."""
+    """Only the turns from the last fixing line on count. Tasks reduce their lines to blocks before the shuffle.
+
+    ``last_ending`` is the last line that ends a record in whichever state it begins.
+    """
     bit, block = (F.col("place") % _BLOCK_LINES).cast("int"), F.col("place") - F.col("place") % _BLOCK_LINES
     blocks = _with_quoting(lines).groupBy(*_SPLIT, block.alias("block")).agg(
         *_extent(F.count("*")),
         F.min(F.when(F.col("closes"), F.col("place"))).alias("first_closing"),
+        F.max(F.when(F.col("closes") & ~F.col("opens"), F.col("place"))).alias("last_ending"),
         F.max(F.when(F.col("fixes"), bit)).alias("fixing_bit"),
         F.bit_or(F.call_function("shiftleft", F.col("turns"), bit)).alias("turning_bits"),
     )
@@ -145,6 +162,7 @@ def _quoting_of_splits(lines: DataFrame) -> DataFrame:
     return counted.groupBy(*_SPLIT).agg(
         *_extent(F.sum("lines")),
         F.min("first_closing").alias("first_closing"),
+        F.max("last_ending").alias("last_ending"),
         F.bool_or(F.isnotnull("fixing_bit")).alias("fixes"),
         F.sum("turns").alias("turns"),
         F.bool_or(F.col("turning_bits") != 0).alias("opens_field"),
@@ -159,6 +177,30 @@ def _with_quote_state(runs: DataFrame, in_order: WindowSpec) -> DataFrame:
     return stated.withColumn("ends_inside", (F.col("starts_inside") & ~F.col("fixes")) != (F.col("turns") % 2 == 1))
 
 
+def _join_as_read(lines: DataFrame) -> DataFrame:
+    """Join the lines of whole records, which each task holds in order. Text travels as bytes: it may not be UTF-8."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            held = pa.Table.from_batches([*unfinished, batch])
+            fixes, turns = held["fixes"].to_numpy(), held["turns"].to_numpy()
+            turned = np.cumsum(turns)
+            when_fixed = np.maximum.accumulate(np.where(fixes, turned - turns, 0))
+            bounds = np.append(0, np.flatnonzero((turned - when_fixed) % 2 == 0) + 1)
+            if len(bounds) > 1:
+                texts = held["line_text"].combine_chunks()
+                records = pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), pa.scalar(b"\n", texts.type))
+                starts = held.select(["file_name", "line_no"]).take(bounds[:-1])
+                yield from starts.append_column("line_text", records).to_batches()
+            unfinished = held.slice(bounds[-1]).to_batches()
+
+    text = F.col("line_text")
+    marked = _with_quoting(lines).select("file_name", "line_no", text.cast("binary"), "fixes", "turns")
+    records = marked.mapInArrow(join, "file_name string, line_no long, line_text binary")
+    return records.withColumn("line_text", text.cast("string"))
+
+
 def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
     """The window and the grouping both use the one shuffle, in which only handed lines change their task."""
     task = F.when(F.col("place") <= F.col("handed_until"), F.col("handed_to")).otherwise(F.col("task"))
