@@ -8,13 +8,15 @@ import pytest
 
 from tests.compare import records
 from tests.rows import configured, frame, member, payment, referral, write_tables
+from tests.shuffles import large_source, wide_shuffles, written_rows
 from vouchmark.plans.models.anomalies import referrer_anomaly_scores
 from vouchmark.plans.models.forecast import club_referral_forecast, extrapolate
 from vouchmark.plans.models.people import person_resolution
 from vouchmark.plans.models.scores import fraud_score_model, referral_success_model
 from vouchmark.plans.models.segments import referrer_segments
-from vouchmark.plans.models.signals import phone_signs
+from vouchmark.plans.models.signals import phone_signs, referral_signals
 from vouchmark.sources.schemas import TABLES
+from vouchmark.sources.tables import Tables
 
 OTHER_SPLIT = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -177,3 +179,9 @@ def test_people_are_linked_by_name_and_context_but_by_neither_alone(spark, tmp_p
     together |= dict.fromkeys(["twice met 1", "twice met 2"], ("twice met 1", 2))
     assert {row.identity_id: (row.person_id, row.identities) for row in found} == alone | together
     assert [row.identity_id for row in found if row.is_member and row.is_referee] == ["sibling"]
+
+
+def test_the_warning_signs_shuffle_whole_referrals_once(spark, tmp_path):
+    with large_source(spark, tmp_path) as source, written_rows() as written:
+        referral_signals(Tables(spark, source))
+        assert wide_shuffles(written[0]) == 1
