@@ -86,7 +86,7 @@ class PersonalStore:
         closed = _ClosedAccounts(members.where("is_deleted").select("user_id"))
 
         def erase(name: str) -> None:
-            self._tables[name].edit(partial(closed.exposing, name), partial(closed.erased, name))
+            self._tables[name].edit(partial(closed.exposing, name), partial(closed.erased, name), closed.are_many)
 
         concurrently(self._spark, erase, self._tables)
 
@@ -130,7 +130,8 @@ def _details(table: str) -> dict[str, str]:
 
 class _ClosedAccounts:
     def __init__(self, ids: DataFrame) -> None:
-        self._ids, self._count = materialize_counted(ids.withColumn("closed", F.lit(True)))
+        self._ids, count = materialize_counted(ids.withColumn("closed", F.lit(True)))
+        self.are_many = count > MAX_BROADCAST_KEYS
 
     def exposing(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows that still show a detail of a closed account."""
@@ -149,7 +150,7 @@ class _ClosedAccounts:
     def _marked(self, table: str, rows: DataFrame) -> DataFrame:
         for key in PERSONAL_COLUMNS[table]:
             closed = self._ids.toDF(key, f"{key}_closed")
-            if self._count <= MAX_BROADCAST_KEYS:
+            if not self.are_many:
                 rows = rows.join(F.broadcast(closed), key, "left")
             else:
                 rows = salted_join(rows, closed, key, "left", ROW_ID if table == REPORT else TABLES[table].order)

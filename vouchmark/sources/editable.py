@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from vouchmark.functions.text import unescape_path
 from vouchmark.sources.files import Location
+from vouchmark.workspace import compact_writer
 
 FILE = "_file"
 
 # Bounds the journal, and the work that a stop can cost.
 _FILES_PER_EDIT = 20_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class EditableTable:
     """``drafts`` is a folder on the same file system as the table, in which files are written before they join it."""
@@ -39,7 +42,7 @@ class EditableTable:
         """Store the rows, whole or not at all, unless the table is there already."""
         if not self.exists():
             with self._draft() as draft:
-                rows().write.parquet(draft)
+                compact_writer(rows()).parquet(draft)
                 Location(self._spark, draft).rename(self._folder)
 
     def read(self) -> DataFrame:
@@ -52,10 +55,11 @@ class EditableTable:
                 Location(self._spark, draft).put_in_place_of(f"{self._folder}/{name}")
             self._journal.write_text("")
 
-    def edit(self, to_change: Callable[[DataFrame], DataFrame], changed: Callable[[DataFrame], DataFrame]) -> None:
+    def edit(self, to_change: Step, changed: Step, shuffles: bool = True) -> None:
         """Rewrite the files that hold rows which ``to_change`` selects, with all their rows as ``changed`` gives them.
 
-        Both get rows with the further column ``FILE``, and must keep it.
+        Both get rows with the further column ``FILE``, and must keep it. Unless ``changed`` ``shuffles`` them, a file
+        is rewritten by the task that reads it, and only files that several tasks read have to be gathered again.
         """
         self.finish_stopped_edit()
         table, file_name = self.read(), unescape_path("_metadata.file_name")
@@ -66,18 +70,26 @@ class EditableTable:
             paths = [f"{self._folder}/{name}" for name in names[start : start + _FILES_PER_EDIT]]
             rows = self._spark.read.schema(table.schema).parquet(*paths).withColumn(FILE, F.hex(file_name))
             with self._draft() as draft:
-                files = changed(rows).select(*table.columns, FILE).repartition(2 * len(paths), FILE)
-                files.write.partitionBy(FILE).option("maxRecordsPerFile", 0).parquet(draft)
-                drafted = dict(self._drafted_files(draft))
+                files = changed(rows).select(*table.columns, FILE)
+                parts = self._write(files.repartition(2 * len(paths), FILE) if shuffles else files, f"{draft}/read")
+                if split := [path for pieces in parts.values() if len(pieces) > 1 for path in pieces]:
+                    pieces = self._spark.read.schema(files.schema).option("basePath", f"{draft}/read").parquet(*split)
+                    parts |= self._write(pieces.repartition(len(split), FILE), f"{draft}/gathered")
+                drafted = {name: path for name, [path] in parts.items()}
             self._journal.write_text(json.dumps(drafted))
             self.finish_stopped_edit()
             Location(self._spark, draft).remove()
 
-    def _drafted_files(self, draft: str) -> Iterator[tuple[str, str]]:
-        for part in Location(self._spark, draft).children():
-            if part.startswith(f"{FILE}="):
-                [file] = Location(self._spark, f"{draft}/{part}").children()
-                yield bytes.fromhex(part.removeprefix(f"{FILE}=")).decode(), f"{draft}/{part}/{file}"
+    def _write(self, files: DataFrame, folder: str) -> dict[str, list[str]]:
+        """Write the rows, and tell in which pieces each of the table's files has its own."""
+        compact_writer(files).partitionBy(FILE).option("maxRecordsPerFile", 0).parquet(folder)
+        return {
+            bytes.fromhex(part.removeprefix(f"{FILE}=")).decode(): [
+                f"{folder}/{part}/{piece}" for piece in Location(self._spark, f"{folder}/{part}").children()
+            ]
+            for part in Location(self._spark, folder).children()
+            if part.startswith(f"{FILE}=")
+        }
 
     @contextmanager
     def _draft(self) -> Iterator[str]:
