@@ -230,3 +230,20 @@ def test_the_dictionary_describes_the_report_with_real_examples(spark, mixed_dir
 def test_the_report_shuffles_whole_referrals_once(spark, tmp_path, unkeyed):
     with large_source(spark, tmp_path) as source:
         assert wide_shuffles(build_report(open_tables(spark, source, InputOptions(whole_row_copies=unkeyed)))) == 1
+
+
+def test_the_unnumbered_report_shuffles_whole_referrals_twice_and_only_those_that_are_wanted(spark, tmp_path):
+    with large_source(spark, tmp_path) as source:
+        rows = steps.unnumbered_report(spark, source).where("referee_phone = '1'")
+        assert wide_shuffles(rows) == 2
+        assert "EqualTo(referee_phone,1)" in plan_of(rows)
+
+
+def test_different_rows_under_one_id_each_get_their_own_referrer(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        user_referrals=[referral(key, referrer_id=name) for key in ("r", None) for name in ("ana", "bo")] * 2,
+        user_logs=[member(name, name=name) for name in ("ana", "bo")],
+    )
+    found = steps.unnumbered_report(spark, folder).select("referral_id", "referrer_id", "referrer_name").collect()
+    assert_same_rows(found, [(key, name, name.title()) for key in ("r", None) for name in ("ana", "bo")])
